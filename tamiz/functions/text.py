@@ -13,9 +13,9 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzáéíóúüñ"
 
 # Unicode White_Space and the four ASCII separators, as characters and as a pattern.
 WHITE_SPACE = (
-    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0 "
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     + "".join(map(chr, range(0x2000, 0x200B)))
-    + "    　"
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _ODD_SPACING = f"[{_SPACES}](?:[{_SPACES}]++|(?<! ))"

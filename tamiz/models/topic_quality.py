@@ -133,6 +133,8 @@ def carry_names(old: TopicModel, new: TopicModel, min_similarity: float = 0.7) -
 
     Similarity is the probability mass that two topics put on the same terms, from 0 to 1.
     """
+    if not new.vocabulary.terms:
+        return []
     _, new_ids, old_ids = np.intersect1d(new.vocabulary.terms, old.vocabulary.terms, return_indices=True)
     similarity = np.minimum(new.term_weights[:, None, new_ids], old.term_weights[None, :, old_ids]).sum(axis=2)
     partners: dict[int, int] = {}

@@ -10,7 +10,7 @@ from tamiz.cluster import materialize
 from tamiz.operators.lookup import Lookup
 
 # monotonically_increasing_id() is the partition number above this many bits and the row number below.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -29,11 +29,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     partition plus the sizes of the partitions before it.
     """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = np.cumsum([start, *(sizes.get(before, 0) for before in range(max(sizes, default=0)))])
     offset = F.get(F.expr(f"array({', '.join(f'{value}L' for value in offsets)})"), partition)
-    return placed.withColumn(name, offset + F.col(name) % 2**_ROW_BITS)
+    return placed.withColumn(name, offset + F.col(name) % 2**ROW_BITS)
 
 
 def number_within(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:

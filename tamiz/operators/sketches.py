@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.cluster import materialize
 from tamiz.functions import text
 from tamiz.settings import CLASS_NAMES, OVERALL
 
@@ -59,18 +60,20 @@ def estimated_vocabulary_size(reviews: DataFrame) -> DataFrame:
 def frequent_terms(reviews: DataFrame, min_share: float = 0.001, tolerance: float = 0.0002) -> DataFrame:
     """The terms of `words` that make up `min_share` of all occurrences, with estimated counts.
 
-    No such term is missed, and none below `min_share - tolerance` is reported. The frequent-items
-    sketch miscounts by under 3.5 / capacity of the total, which is kept within half the tolerance.
+    No such term is missed, and none below `min_share - tolerance` is reported. Each merge group's
+    frequent-items sketch misses a count by under half the tolerance of that group's terms, both for
+    the terms it lists and for those it leaves out, so the sum over the groups does as well.
     """
-    capacity = round(3.5 / (tolerance / 2))
-    most_reported = round(1 / (min_share - tolerance)) + 1
-    partial = (
+    listed = round(4 / tolerance)
+    groups = materialize(
         reviews.select(F.explode(text.words_and_pairs("words")).alias("term"))
         .groupBy(_merge_group())
-        .agg(F.count("*").alias("terms"), F.expr(f"approx_top_k_accumulate(term, {capacity}) AS sketch"))
+        .agg(F.count("*").alias("terms"), F.expr(f"approx_top_k(term, {listed}, {round(3.5 * listed)}) AS frequent"))
     )
+    total = groups.agg(F.sum("terms")).first()[0] or 0
     return (
-        partial.selectExpr("sum(terms) AS total_terms", f"approx_top_k_combine(sketch, {capacity}) AS sketch")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (term, estimated_count)", "total_terms")
-        .where(F.col("estimated_count") >= F.col("total_terms") * (min_share - tolerance / 2))
+        groups.selectExpr("inline(frequent) AS (term, count)")
+        .groupBy("term")
+        .agg(F.sum("count").alias("estimated_count"), F.lit(total).cast("long").alias("total_terms"))
+        .where(F.col("estimated_count") >= total * (min_share - tolerance / 2))
     )

@@ -15,6 +15,9 @@ NAIVE_BAYES = "Naive Bayes"
 GRU = "GRU"
 CHALLENGER = "Challenger"
 
+# Reviews per class in each split of the balanced dataset.
+SAMPLE_SIZES = {"train": 3000, "validation": 500, "test": 500}
+
 CONFIDENCE_THRESHOLD = 0.60
 PUBLISHED_DECIMALS = 4
 WORD_VECTOR_SIZE = 300

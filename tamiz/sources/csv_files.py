@@ -29,3 +29,9 @@ def read_csv(spark: SparkSession, schema: StructType | str, path: str) -> DataFr
     null_marker = uuid.uuid4().hex
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(path, multiLine=True, nullValue=null_marker, mode="FAILFAST", enforceSchema=False)
+
+
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV from another tool, with either line ending, as text columns named by its header."""
+    options = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
+    return spark.read.options(**options).csv(path, multiLine=True)

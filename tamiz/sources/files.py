@@ -4,6 +4,7 @@ import json
 import re
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from tamiz.errors import MissingArtifact
@@ -14,6 +15,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_editable(spark: SparkSession, path: str):
+    """On a local disk Hadoop keeps a checksum beside each file, which an edit by hand would break."""
+    system, location = _locate(spark, path)
+    has_checksums = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return system.getRawFileSystem() if has_checksums else system, location
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
@@ -29,7 +37,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. An existing file is an error, never replaced."""
-    system, location = _locate(spark, path)
+    system, location = _locate_editable(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -44,7 +52,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
-    system, location = _locate(spark, path)
+    system, location = _locate_editable(spark, path)
     if not system.exists(location):
         raise MissingArtifact(f"{path} does not exist")
     stream = system.open(location)

@@ -26,7 +26,7 @@ SCHEMAS = {
 }
 
 MAX_STOP_WORDS = 50_000
-_SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
+SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class Tables:
         """
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(self.spark, self.path(name)) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        if files.size_in_bytes(self.spark, self.path(name)) < cores * SPREAD_BELOW_BYTES_PER_CORE:
             return rows.repartition(cores, rows.columns[0])
         return rows
 

@@ -41,12 +41,20 @@ def _exact_part(row: dict) -> str:
     return repr([value for value in row.values() if not isinstance(value, float | list | dict)])
 
 
+def _identical(left: pa.Table, right: pa.Table) -> bool:
+    """A shortcut for large results, which are slow to turn into Python objects."""
+    if left.column_names != right.column_names:
+        return False
+    left, right = (side.sort_by(left.column_names[0]) for side in (left, right))
+    return all(mine.cast(theirs.type).equals(theirs) for mine, theirs in zip(left.columns, right.columns))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | pa.Table | Iterable[dict]) -> None:
     """Both sides hold the same rows, with the same columns in the same order."""
-    left, right = (
-        sorted(rows_of(side) if isinstance(side, DataFrame | pa.Table) else side, key=_exact_part)
-        for side in (actual, expected)
-    )
+    sides = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    if all(isinstance(side, pa.Table) for side in sides) and _identical(*sides):
+        return
+    left, right = (sorted(rows_of(side) if isinstance(side, pa.Table) else side, key=_exact_part) for side in sides)
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
     for row, expected_row in zip(left, right):
         assert _is_close(row, expected_row), f"{str(row)[:600]}\ninstead of\n{str(expected_row)[:600]}"
