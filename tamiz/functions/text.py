@@ -20,12 +20,17 @@ WHITE_SPACE = (
 _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _ODD_SPACING = f"[{_SPACES}](?:[{_SPACES}]++|(?<! ))"
 
+# Printable Latin-1 without '>' holds no tag and no white space but the plain space.
+_PLAIN_CHARACTERS = r"\A[ -=?-~\xa1-\xff]*\z"
+
 # The second branch consumes a '<' that is never closed, so a text full of them takes linear time.
 _TAG_OR_UNCLOSED_REST = "<[^>]++>|(<[^>]++)"
 
 # Java looks behind by whole code points only if the pattern itself holds one above U+FFFF.
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
-_NEGATION = f"(?<!{_WORD_CHARACTER})(?:{'|'.join(NEGATIONS)})(?!{_WORD_CHARACTER})"
+# Checking the first two letters up front rules out most positions at half the cost.
+_LIKE_A_NEGATION = "".join(f"[{''.join(word[place] for word in NEGATIONS)}]" for place in (0, 1))
+_NEGATION = f"(?={_LIKE_A_NEGATION})(?<!{_WORD_CHARACTER})(?:{'|'.join(NEGATIONS)})(?!{_WORD_CHARACTER})"
 
 # Anything but space, tab, line feed and ASCII punctuation; the apostrophe belongs to its word.
 _NEURAL_TOKEN = r"""[^ \t\n!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+"""
@@ -53,7 +58,9 @@ def may_hold_tag(text: Column | str) -> Column:
 def clean(text: Column | str) -> Column:
     """Turn tags into spaces, collapse white space and trim. Everything else is left as typed."""
     stripped = F.when(may_hold_tag(text), F.regexp_replace(text, _TAG_OR_UNCLOSED_REST, "$1 "))
-    return F.trim(F.regexp_replace(F.coalesce(stripped, text), _ODD_SPACING, " "))
+    needs_work = F.contains(text, F.lit("  ")) | ~F.rlike(text, F.lit(_PLAIN_CHARACTERS))
+    collapsed = F.when(needs_work, F.regexp_replace(F.coalesce(stripped, text), _ODD_SPACING, " "))
+    return F.trim(F.coalesce(collapsed, text))
 
 
 def word_count(cleaned: Column | str) -> Column:

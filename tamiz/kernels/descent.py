@@ -24,19 +24,16 @@ class Architecture(Protocol):
     def shapes(self, vector_size: int) -> dict[str, tuple[int, int]]:
         """The classifier's own tensors, for word vectors of this size."""
 
-    def initial_weights(self, vector_size: int, vector_norm: float, random: np.random.Generator) -> Weights:
-        """Where training starts, for word vectors of this size and typical length."""
+    def initial_weights(self, vectors: Weights, random: np.random.Generator) -> Weights:
+        """The starting values of everything that training changes, given `embedding` and `found`."""
 
     def probabilities(self, weights: Weights, ids: np.ndarray) -> np.ndarray:
-        """A row of class probabilities per sequence, in the precision of the classifier's tensors."""
+        """A row of class probabilities per sequence, at least as precise as the classifier's tensors."""
 
     def gradients(
-        self, weights: Weights, ids: np.ndarray, labels: np.ndarray, kept: np.ndarray, of_embedding: bool
+        self, weights: Weights, ids: np.ndarray, labels: np.ndarray, random: np.random.Generator
     ) -> tuple[np.ndarray, dict[str, Gradient]]:
-        """The probabilities, and the gradients of their mean log loss.
-
-        `kept` holds a dropout factor per sequence and vector dimension.
-        """
+        """The probabilities during training, and the gradients of their mean log loss."""
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -45,19 +42,11 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def output_layer(weights: Weights, features: np.ndarray) -> np.ndarray:
-    """Class probabilities from a row of features per sequence."""
-    return softmax(features @ weights["output_kernel"] + weights["output_bias"])
-
-
-def output_gradients(
-    features: np.ndarray, probabilities: np.ndarray, labels: np.ndarray
-) -> tuple[np.ndarray, dict[str, Gradient]]:
-    """The gradients of the mean log loss at the output layer: of its scores, and of its weights."""
-    d_scores = probabilities.copy()
-    d_scores[np.arange(len(labels)), labels] -= 1
-    d_scores /= len(labels)
-    return d_scores, {"output_kernel": Gradient(features.T @ d_scores), "output_bias": Gradient(d_scores.sum(axis=0))}
+def score_gradient(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the mean log loss with respect to the scores behind the softmax."""
+    gradient = probabilities.copy()
+    gradient[np.arange(len(labels)), labels] -= 1
+    return gradient / len(labels)
 
 
 def tally(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:

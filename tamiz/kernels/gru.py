@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tamiz.kernels.batches import PADDING_ID
-from tamiz.kernels.descent import Gradient, Weights, output_gradients, output_layer
+from tamiz.kernels.descent import Gradient, Weights, score_gradient, softmax
 from tamiz.settings import CLASS_IDS, GRU_UNITS
 
 _UPDATE = np.s_[:, :GRU_UNITS]
@@ -46,11 +46,38 @@ def _advance(weights: Weights, state: np.ndarray, projected: np.ndarray) -> tupl
     return previous, gates, candidate, recurrent[_CANDIDATE]
 
 
+def _output(weights: Weights, state: np.ndarray) -> np.ndarray:
+    return softmax(state @ weights["output_kernel"] + weights["output_bias"])
+
+
+def _through_time(weights: Weights, tape: list[tuple], d_state: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Per packed position: the state before it, and the gradients of its input and recurrent products."""
+    states = np.empty((size, GRU_UNITS), d_state.dtype)
+    d_projected, d_recurrent = np.empty((2, size, 3 * GRU_UNITS), d_state.dtype)
+    for step, previous, gates, candidate, recalled in reversed(tape):
+        d_now = d_state[: len(previous)]
+        d_candidate = d_now * (1 - gates[_UPDATE]) * (1 - candidate * candidate)
+        d_gates = np.hstack([d_now * (previous - candidate), d_candidate * recalled]) * gates * (1 - gates)
+        np.concatenate([d_gates, d_candidate], axis=1, out=d_projected[step])
+        np.concatenate([d_gates, d_candidate * gates[_RESET]], axis=1, out=d_recurrent[step])
+        states[step] = previous
+        d_now[:] = d_now * gates[_UPDATE] + d_recurrent[step] @ weights["recurrent_kernel"].T
+    return states, d_projected, d_recurrent
+
+
 @dataclass(frozen=True)
 class Gru:
-    """The recurrent `Architecture`. Its state runs on through the padding unless `skip_padding`."""
+    """The recurrent `Architecture`.
+
+    Its state runs on through the padding unless `skip_padding`. Skipping saves two thirds of the steps
+    and spares the network from learning to remember a short review across them. Both dropouts hold
+    their mask for a whole sequence (Gal and Ghahramani, 2016).
+    """
 
     skip_padding: bool
+    input_dropout: float = 0.0
+    dimension_dropout: float = 0.0
+    learn_embedding: bool = False
 
     def shapes(self, vector_size: int) -> dict[str, tuple[int, int]]:
         return {
@@ -62,12 +89,25 @@ class Gru:
             "output_bias": (1, len(CLASS_IDS)),
         }
 
-    def initial_weights(self, vector_size: int, vector_norm: float, random: np.random.Generator) -> Weights:
-        spreads = {"input_kernel": 0.3 / vector_norm, "recurrent_kernel": 0.04, "output_kernel": 0.125}
-        weights = {name: random.normal(0, spreads.get(name, 0), shape) for name, shape in self.shapes(vector_size).items()}
+    def initial_weights(self, vectors: Weights, random: np.random.Generator) -> Weights:
+        embedding = vectors["embedding"]
+        typical_norm = np.linalg.norm(embedding) / np.sqrt(max(vectors["found"].sum(), 1)) or 1.0
+        spreads = {"input_kernel": 0.3 / typical_norm, "recurrent_kernel": 0.04, "output_kernel": 0.125}
+        weights = {
+            name: random.normal(0, spreads.get(name, 0), shape).astype(np.float32)
+            for name, shape in self.shapes(embedding.shape[1]).items()
+        }
         # Units start with memories of 2 to 100 words (Tallec and Ollivier, 2018).
         weights["input_bias"][_UPDATE] = np.log(random.uniform(2, 100, GRU_UNITS))
-        return {name: matrix.astype(np.float32) for name, matrix in weights.items()}
+        if self.learn_embedding:
+            weights["embedding"] = embedding
+        return weights
+
+    def _dropout(self, random: np.random.Generator, shape: tuple[int, int]) -> np.ndarray:
+        kept = np.ones(shape, np.float32)
+        for rate in (self.dimension_dropout, self.input_dropout):
+            kept *= (random.random(shape, np.float32) >= rate) / np.float32(1 - rate)
+        return kept
 
     def _lengths(self, ids: np.ndarray) -> np.ndarray:
         return (ids != PADDING_ID).sum(axis=1) if self.skip_padding else np.full(len(ids), ids.shape[1])
@@ -86,37 +126,32 @@ class Gru:
             for step in packed.steps:
                 _advance(weights, state, projected[inputs[step]])
             final[chunk[packed.order]] = state
-        return output_layer(weights, final)
+        return _output(weights, final)
 
     def gradients(
-        self, weights: Weights, ids: np.ndarray, labels: np.ndarray, kept: np.ndarray, of_embedding: bool
+        self, weights: Weights, ids: np.ndarray, labels: np.ndarray, random: np.random.Generator
     ) -> tuple[np.ndarray, dict[str, Gradient]]:
         packed = _pack(self._lengths(ids))
-        words, kept = ids[packed.sequence, packed.position], kept[packed.sequence]
+        words = ids[packed.sequence, packed.position]
+        kept = self._dropout(random, (len(ids), weights["embedding"].shape[1]))[packed.sequence]
         vectors = weights["embedding"][words] * kept
         projected = vectors @ weights["input_kernel"] + weights["input_bias"]
         state = np.zeros((len(ids), GRU_UNITS), projected.dtype)
         tape = [(step, *_advance(weights, state, projected[step])) for step in packed.steps]
-        probabilities = output_layer(weights, state)
+        probabilities = _output(weights, state)
 
-        d_scores, gradients = output_gradients(state, probabilities, labels[packed.order])
+        d_scores = score_gradient(probabilities, labels[packed.order])
         d_state = d_scores @ weights["output_kernel"].T
-        d_projected, d_recurrent = np.empty_like(projected), np.empty_like(projected)
-        states = np.empty((len(words), GRU_UNITS), projected.dtype)
-        for step, previous, gates, candidate, recalled in reversed(tape):
-            d_now = d_state[: len(previous)]
-            d_candidate = d_now * (1 - gates[_UPDATE]) * (1 - candidate * candidate)
-            d_gates = np.hstack([d_now * (previous - candidate), d_candidate * recalled]) * gates * (1 - gates)
-            np.concatenate([d_gates, d_candidate], axis=1, out=d_projected[step])
-            np.concatenate([d_gates, d_candidate * gates[_RESET]], axis=1, out=d_recurrent[step])
-            states[step] = previous
-            d_now[:] = d_now * gates[_UPDATE] + d_recurrent[step] @ weights["recurrent_kernel"].T
-
-        gradients["input_kernel"] = Gradient(vectors.T @ d_projected)
-        gradients["input_bias"] = Gradient(d_projected.sum(axis=0))
-        gradients["recurrent_kernel"] = Gradient(states.T @ d_recurrent)
-        gradients["recurrent_bias"] = Gradient(d_recurrent.sum(axis=0))
-        if of_embedding:
+        states, d_projected, d_recurrent = _through_time(weights, tape, d_state, len(words))
+        gradients = {
+            "input_kernel": Gradient(vectors.T @ d_projected),
+            "input_bias": Gradient(d_projected.sum(axis=0)),
+            "recurrent_kernel": Gradient(states.T @ d_recurrent),
+            "recurrent_bias": Gradient(d_recurrent.sum(axis=0)),
+            "output_kernel": Gradient(state.T @ d_scores),
+            "output_bias": Gradient(d_scores.sum(axis=0)),
+        }
+        if self.learn_embedding:
             gradients["embedding"] = _sum_per_word(words, d_projected @ weights["input_kernel"].T * kept)
         return probabilities[np.argsort(packed.order)], gradients
 

@@ -4,43 +4,71 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tamiz.kernels.descent import Gradient, Weights, output_gradients, output_layer, softmax
+from tamiz.kernels.descent import Gradient, Weights, score_gradient, softmax
 from tamiz.settings import CLASS_IDS
 
+_VECTORS_AT_ONCE = 2048
 
-def mean_vectors(vectors: np.ndarray, found: np.ndarray, ids: np.ndarray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+
+def mean_vectors(weights: Weights, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per sequence, how many of its ids have a vector, and the mean of those vectors (zeros if none)."""
-    usable = found[ids]
+    usable = weights["found"][ids]
     counts = usable.sum(axis=1)
-    means = np.zeros((len(ids), vectors.shape[1]), dtype)
+    means = np.zeros((len(ids), weights["embedding"].shape[1]))
     for count in np.unique(counts[counts > 0]):
         rows = np.flatnonzero(counts == count)
-        for chunk in np.array_split(rows, 1 + len(rows) * count // 2048):
+        for chunk in np.array_split(rows, 1 + len(rows) * count // _VECTORS_AT_ONCE):
             words = ids[chunk][usable[chunk]].reshape(-1, count)
-            means[chunk] = vectors[words].sum(axis=1, dtype=dtype) / count
+            means[chunk] = weights["embedding"][words].mean(axis=1, dtype=float)
     return counts, means
 
 
+class _Pooling:
+    """Averaging as a sparse matrix between sequences and their distinct words.
+
+    The model is linear, so a word can be scored first. That leaves three numbers to average per
+    position instead of a whole vector.
+    """
+
+    def __init__(self, weights: Weights, ids: np.ndarray):
+        self.n_sequences = len(ids)
+        self.sequence, position = np.nonzero(weights["found"][ids])
+        words, self.word = np.unique(ids[self.sequence, position], return_inverse=True)
+        self.vectors = weights["embedding"][words]
+        self.share = 1 / np.bincount(self.sequence)[self.sequence]
+
+    def _multiply(self, values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+        return np.column_stack([np.bincount(target, column[source] * self.share, size) for column in values.T])
+
+    def probabilities(self, weights: Weights) -> np.ndarray:
+        scores = self._multiply(self.vectors @ weights["output_kernel"], self.word, self.sequence, self.n_sequences)
+        return softmax(scores + weights["output_bias"])
+
+    def kernel_gradient(self, d_scores: np.ndarray) -> np.ndarray:
+        d_word_scores = self._multiply(d_scores, self.sequence, self.word, len(self.vectors))
+        return self.vectors.T @ d_word_scores.astype(self.vectors.dtype)
+
+
 @dataclass(frozen=True)
 class PooledLogistic:
-    """The `Architecture` that ignores word order. Its word vectors always stay frozen."""
+    """The `Architecture` that ignores word order. Its word vectors stay frozen."""
 
     def shapes(self, vector_size: int) -> dict[str, tuple[int, int]]:
         return {"output_kernel": (vector_size, len(CLASS_IDS)), "output_bias": (1, len(CLASS_IDS))}
 
-    def initial_weights(self, vector_size: int, vector_norm: float, random: np.random.Generator) -> Weights:
-        return {name: np.zeros(shape, np.float32) for name, shape in self.shapes(vector_size).items()}
+    def initial_weights(self, vectors: Weights, random: np.random.Generator) -> Weights:
+        return {name: np.zeros(shape, np.float32) for name, shape in self.shapes(vectors["embedding"].shape[1]).items()}
 
     def probabilities(self, weights: Weights, ids: np.ndarray) -> np.ndarray:
-        # The model is linear, so scoring each word first leaves three numbers to average, not hundreds.
-        used = np.flatnonzero(np.bincount(ids.ravel()))
-        word_scores = np.zeros((len(weights["found"]), len(CLASS_IDS)), weights["output_kernel"].dtype)
-        word_scores[used] = weights["embedding"][used] @ weights["output_kernel"]
-        return softmax(mean_vectors(word_scores, weights["found"], ids, word_scores.dtype)[1] + weights["output_bias"])
+        return _Pooling(weights, ids).probabilities(weights)
 
     def gradients(
-        self, weights: Weights, ids: np.ndarray, labels: np.ndarray, kept: np.ndarray, of_embedding: bool
+        self, weights: Weights, ids: np.ndarray, labels: np.ndarray, random: np.random.Generator
     ) -> tuple[np.ndarray, dict[str, Gradient]]:
-        features = mean_vectors(weights["embedding"], weights["found"], ids, kept.dtype)[1] * kept
-        probabilities = output_layer(weights, features)
-        return probabilities, output_gradients(features, probabilities, labels)[1]
+        pooling = _Pooling(weights, ids)
+        probabilities = pooling.probabilities(weights)
+        d_scores = score_gradient(probabilities, labels)
+        return probabilities, {
+            "output_kernel": Gradient(pooling.kernel_gradient(d_scores)),
+            "output_bias": Gradient(d_scores.sum(axis=0)),
+        }

@@ -76,7 +76,7 @@ def pooled(ids: Column, vectors: Weights) -> Column:
 
     @F.arrow_udf("struct<n_vectors: int, vector: array<double>>")
     def mean_vector(batch: pa.Array) -> pa.Array:
-        counts, means = mean_vectors(vectors["embedding"], vectors["found"], as_matrix(batch, len(batch[0])), float)
+        counts, means = mean_vectors(vectors, as_matrix(batch, len(batch[0])))
         return pa.StructArray.from_arrays([counts.astype(np.int32), as_lists(means)], ["n_vectors", "vector"])
 
     return mean_vector(ids)

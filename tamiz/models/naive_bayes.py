@@ -64,7 +64,8 @@ class NaiveBayes:
                 raise InvalidInput("there are no train reviews to fit Naive Bayes on")
             flagged_scopes = [replace(scope, reviews=f"in_{i}") for i, scope in enumerate(scopes)]
             tfidf = Tfidf.fit(reviews, list(map(sum, class_reviews)), flagged_scopes)
-            terms = materialize(tfidf.weigh(reviews).groupBy("term").agg(*(F.expr(_term_sums(i)) for i in fits)))
+            summed = tfidf.weigh(reviews).groupBy("term_key").agg(*(F.expr(_weight_sums(i)) for i in fits))
+            terms = materialize(summed.join(tfidf.terms.rows, "term_key").selectExpr("term", *map(_term_entry, fits)))
 
         sums = (f"struct({_per_class(f'coalesce(sum(fit_{i}.weight_sums[{{c}}]), 0D)')}, count(fit_{i}))" for i in fits)
         n_bytes, *totals = terms.agg(broadcast_size("term"), *map(F.expr, sums)).first()
@@ -167,7 +168,9 @@ def _array_sum(array: str) -> str:
     return f"({' + '.join(f'{array}[{c}]' for c in CLASS_IDS)})"
 
 
-def _term_sums(i: int) -> str:
-    weight_sums = _per_class(f"sum(if(in_{i} AND sentiment_id = {{c}}, weight_{i}, 0D))")
-    entry = f"struct(max(doc_freq_{i}) AS doc_freq, max(idf_{i}) AS idf, {weight_sums} AS weight_sums)"
-    return f"if(max(idf_{i}) IS NULL, NULL, {entry}) AS fit_{i}"
+def _weight_sums(i: int) -> str:
+    return _per_class(f"sum(if(in_{i} AND sentiment_id = {{c}}, weight_{i}, 0D))") + f" AS sums_{i}"
+
+
+def _term_entry(i: int) -> str:
+    return f"if(idf_{i} IS NULL, NULL, struct(doc_freq_{i} AS doc_freq, idf_{i} AS idf, sums_{i} AS weight_sums)) AS fit_{i}"

@@ -20,12 +20,12 @@ def classify_with_both(
 ) -> DataFrame:
     """Add each model's probabilities and class, such as `p_nb`, `nb_id`, `p_gru` and `gru_id`.
 
-    `key` must be unique and filled.
+    `key` must be unique and filled. Both sides of the join grow with the data, so neither is broadcast.
     """
     other = decisions.short_name(rival.name)
     return (
         reviews.withColumn(f"p_{other}", rival.probabilities(text))
-        .join(naive_bayes.classify(reviews.select(key, text), text, "p_nb"), key)
+        .join(naive_bayes.classify(reviews.select(key, text), text, "p_nb").hint("merge"), key)
         .withColumns({f"{model}_id": likeliest(f"p_{model}") for model in ("nb", other)})
     )
 

@@ -34,7 +34,10 @@ def with_words(reviews: DataFrame, text: str = "text_raw") -> DataFrame:
 
 @dataclass(frozen=True)
 class Tfidf:
-    """Fitted vocabularies. Scope i owns `doc_freq_i` and `idf_i`, the latter null for a term it lacks."""
+    """Fitted vocabularies. Scope i owns `doc_freq_i` and `idf_i`, the latter null for a term it lacks.
+
+    Each term also has a unique `term_key`, a number that is cheaper to sort and shuffle than its text.
+    """
 
     terms: Lookup
     n_reviews: Sequence[int]
@@ -57,7 +60,8 @@ class Tfidf:
             idfs.append(f"if({kept}, ln({1 + n} / (1 + doc_freq_{i})) + 1, NULL) AS idf_{i}")
         table = distinct_terms(train).groupBy("term").agg(*counts).selectExpr("*", *idfs)
         in_some_scope = " OR ".join(f"idf_{i} IS NOT NULL" for i in range(len(scopes)))
-        return cls(Lookup.of(table.where(in_some_scope), "term"), n_reviews)
+        keyed = table.where(in_some_scope).withColumn("term_key", F.monotonically_increasing_id())
+        return cls(Lookup.of(keyed, "term"), n_reviews)
 
     def vocabulary(self, scope: int = 0) -> DataFrame:
         """The `term`, `doc_freq` and `idf` of one scope."""

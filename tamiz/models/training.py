@@ -77,10 +77,7 @@ class _ShardWork:
             order = random.permutation(len(ids))
             n_steps = math.ceil(len(ids) / self.settings.batch_size)
             for rows in (order[step::n_steps] for step in range(n_steps)):
-                kept = self._dropout(random, (len(rows), weights["embedding"].shape[1]))
-                probabilities, gradients = self.architecture.gradients(
-                    weights, ids[rows], labels[rows], kept, self.settings.learn_embedding
-                )
+                probabilities, gradients = self.architecture.gradients(weights, ids[rows], labels[rows], random)
                 optimiser.step(gradients)
                 running += tally(probabilities, labels[rows])
         return np.concatenate([running, *(running[0] * matrix.ravel() for matrix in optimiser.weights.values())])
@@ -95,14 +92,6 @@ class _ShardWork:
                 total += tally(self.architecture.probabilities(weights, ids), labels)
         return tallies.ravel()
 
-    def _dropout(self, random: np.random.Generator, shape: tuple[int, int]) -> np.ndarray:
-        """Both dropouts hold their mask for a whole sequence (Gal and Ghahramani, 2016)."""
-        kept = np.ones(shape, np.float32)
-        for rate in (self.settings.dimension_dropout, self.settings.input_dropout):
-            if rate:
-                kept *= (random.random(shape, np.float32) >= rate) / np.float32(1 - rate)
-        return kept
-
 
 def train_classifier(
     prepared: DataFrame, architecture: Architecture, index: WordIndex, vectors: Weights, settings: TrainingSettings
@@ -116,7 +105,7 @@ def train_classifier(
     if not n_train:
         raise InvalidInput("there are no train reviews to train a classifier on")
 
-    weights = _initial_weights(architecture, vectors, settings)
+    weights = architecture.initial_weights(vectors, np.random.default_rng(SEED))
     frozen = prepared.sparkSession.sparkContext.broadcast({name: v for name, v in vectors.items() if name not in weights})
     work = _ShardWork(architecture, frozen, index.settings.max_length, settings)
     ids = index.encode(neural_tokens("text_raw")).alias("ids")
@@ -145,13 +134,6 @@ def train_classifier(
     return Training(model, history, best.epoch, n_train, n_validation)
 
 
-def _initial_weights(architecture: Architecture, vectors: Weights, settings: TrainingSettings) -> Weights:
-    embedding = vectors["embedding"]
-    norm = float(np.linalg.norm(embedding)) / math.sqrt(max(vectors["found"].sum(), 1))
-    weights = architecture.initial_weights(embedding.shape[1], norm or 1.0, np.random.default_rng(SEED))
-    return weights | {"embedding": embedding} if settings.learn_embedding else weights
-
-
 def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
     pieces = np.split(flat.astype(np.float32), np.cumsum([matrix.size for matrix in weights.values()]))
     return {name: piece.reshape(matrix.shape) for (name, matrix), piece in zip(weights.items(), pieces)}

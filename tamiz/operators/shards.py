@@ -14,7 +14,9 @@ from tamiz.cluster import cached, task_count
 from tamiz.settings import SEED
 
 FAN_IN = 32
-_ROWS_PER_SHARD = 500_000
+_MAX_ROWS_PER_SHARD = 500_000
+# A shard with fewer rows would take too few training steps per epoch, however many cores are free.
+_MIN_ROWS_PER_SHARD = 500
 
 Summary = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
@@ -41,7 +43,8 @@ class Shards:
 @contextmanager
 def shards_of(reviews: DataFrame, n_reviews: int) -> Iterator[Shards]:
     """Deal about `n_reviews` rows into shards by `review_id`; a recomputed shard is the same shard."""
-    count = task_count(reviews.sparkSession, n_reviews, _ROWS_PER_SHARD)
+    most_useful = max(n_reviews // _MIN_ROWS_PER_SHARD, 1)
+    count = min(task_count(reviews.sparkSession, n_reviews, _MAX_ROWS_PER_SHARD), most_useful)
     dealt = reviews.repartition(count, "review_id").sortWithinPartitions(F.xxhash64(F.lit(SEED), "review_id"))
     with cached(dealt.drop("review_id")) as rows:
         yield Shards(rows, count)

@@ -9,8 +9,8 @@ from tamiz.settings import CLASS_NAMES, OVERALL
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 _HLL_BITS = 14
-# Estimated percentiles are off by at most one part in this many of the ranks.
-_PERCENTILE_ACCURACY = 2000
+# A quantile sketch of this size is off by less than 0.2% of the ranks.
+_QUANTILE_SKETCH_SIZE = 2000
 # Sketches meet in this many groups first, so that no task merges one from every scan task.
 _MERGE_GROUPS = 256
 
@@ -21,18 +21,32 @@ def _merge_group() -> Column:
 
 def estimated_audit(prepared: DataFrame) -> DataFrame:
     """Row count, estimated distinct texts and estimated word-count percentiles, per split and overall."""
-    scoped = prepared.select(
+    measured = prepared.select(
         "split", text.short_digest("text_raw").alias("digest"), text.word_count("text_raw").alias("words")
-    ).selectExpr(f"explode(array(split, '{OVERALL}')) AS split", "digest", "words", "true AS is_review")
-    even_if_empty = prepared.sparkSession.sql(f"SELECT '{OVERALL}' AS split")
-    percentiles = f"percentile_approx(words, array(0.5, 0.75, 0.95), {_PERCENTILE_ACCURACY})"
-    figures = (
-        "count(is_review) AS n_rows",
-        f"hll_sketch_estimate(hll_sketch_agg(digest, {_HLL_BITS})) AS distinct_texts",
-        *(f"{percentiles}[{position}] AS p{percent}_words" for position, percent in enumerate((50, 75, 95))),
-        "max(words) AS words_max",
     )
-    return scoped.unionByName(even_if_empty, allowMissingColumns=True).groupBy("split").agg(*map(F.expr, figures))
+    sketches = measured.groupBy("split", _merge_group()).agg(
+        F.count("*").alias("n_rows"),
+        F.hll_sketch_agg("digest", _HLL_BITS).alias("texts"),
+        F.expr(f"kll_sketch_agg_bigint(words, {_QUANTILE_SKETCH_SIZE}) AS lengths"),
+        F.max("words").alias("words_max"),
+    )
+    even_if_empty = prepared.sparkSession.sql(f"SELECT '{OVERALL}' AS split, 0L AS n_rows")
+    merged = (
+        sketches.withColumn("split", F.expr(f"explode(array(split, '{OVERALL}'))"))
+        .unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("split")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("hll_sketch_estimate(hll_union_agg(texts, true)) AS distinct_texts"),
+            F.expr(f"kll_merge_agg_bigint(lengths, {_QUANTILE_SKETCH_SIZE}) AS lengths"),
+            F.max("words_max").alias("words_max"),
+        )
+    )
+    percentiles = (
+        f"if(words_max IS NULL, NULL, int(kll_sketch_get_quantile_bigint(lengths, {p / 100}D))) AS p{p}_words"
+        for p in (50, 75, 95)
+    )
+    return merged.selectExpr("split", "n_rows", "distinct_texts", *percentiles, "words_max")
 
 
 def estimated_vocabulary_size(reviews: DataFrame) -> DataFrame:

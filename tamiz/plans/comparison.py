@@ -1,6 +1,7 @@
 """Jobs that set Naive Bayes against the imported GRU, and that read the results of past runs."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from tamiz.sources.versions import Versions
 def _scored(spark: SparkSession, data_dir: str, choose: Callable[[Inputs], DataFrame] = Inputs.leak_free_test) -> DataFrame:
     """The chosen reviews with both models' probabilities and predicted classes."""
     inputs = Inputs(spark, data_dir)
-    return classify_with_both(*together(spark, inputs.naive_bayes, inputs.imported_gru, lambda: choose(inputs)))
+    import_gru = partial(inputs.imported_gru, inputs.checked_network())
+    return classify_with_both(*together(spark, inputs.naive_bayes, import_gru, partial(choose, inputs)))
 
 
 def _test_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

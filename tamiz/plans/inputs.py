@@ -25,6 +25,8 @@ from tamiz.sources.tensors import collect_tensors
 
 log = logging.getLogger(__name__)
 
+_IMPORTED = Gru(skip_padding=False)
+
 
 def model_store(spark: SparkSession, output_dir: str | None) -> ModelStore:
     """The artifact folder of a job."""
@@ -79,7 +81,9 @@ class Inputs:
 
     def submissions(self, *columns: str) -> DataFrame:
         """Each submission once, however often it was sent: its id, its text and the given columns."""
-        return self.tables.read_spread("submissions").select("submission_id", "text", *columns).distinct()
+        # Joins add this filter to their own branch; stating it here lets the branches share one shuffle.
+        sent = self.tables.read_spread("submissions").where("submission_id IS NOT NULL")
+        return sent.select("submission_id", "text", *columns).distinct()
 
     def readable_submissions(self, *columns: str) -> DataFrame:
         """The submissions whose text is neither null nor blank."""
@@ -108,12 +112,10 @@ class Inputs:
         log.info("%.1f%% of the %d indexed words have a pretrained vector", embedding.coverage_pct(vectors), len(index.words))
         return index, vectors
 
-    def imported_gru(self) -> SequenceClassifier:
-        """The network of `network_weights`, checked, over this corpus's word index and vectors."""
-        architecture = Gru(skip_padding=False)
-        tensors, indexed_vectors = together(
-            self.spark,
-            lambda: collect_tensors(self.tables.read("network_weights"), architecture.shapes(WORD_VECTOR_SIZE)),
-            self.indexed_vectors,
-        )
-        return SequenceClassifier(architecture, *indexed_vectors, tensors)
+    def checked_network(self) -> Weights:
+        """The tensors of `network_weights`. Jobs call this first, so a bad network fails before any fit."""
+        return collect_tensors(self.tables.read("network_weights"), _IMPORTED.shapes(WORD_VECTOR_SIZE))
+
+    def imported_gru(self, network: Weights) -> SequenceClassifier:
+        """A network trained elsewhere, over this corpus's word index and vectors."""
+        return SequenceClassifier(_IMPORTED, *self.indexed_vectors(), network)

@@ -15,9 +15,10 @@ from tamiz.operators import evaluation
 from tamiz.plans.inputs import Inputs, model_store
 from tamiz.settings import (
     CHALLENGER_TRAINING,
-    FROZEN_GRU_TRAINING,
+    DIMENSION_DROPOUT,
+    GRU_TRAINING,
+    INPUT_DROPOUT,
     LEARNED_EMBEDDING_SIZE,
-    OWN_GRU_TRAINING,
     SEED,
     SHORT_SEQUENCES,
 )
@@ -33,13 +34,15 @@ def _train_challenger(inputs: Inputs) -> Training:
 
 
 def _train_frozen_gru(inputs: Inputs) -> Training:
-    return train_classifier(inputs.prepared, Gru(skip_padding=True), *inputs.indexed_vectors(), FROZEN_GRU_TRAINING)
+    network = Gru(skip_padding=True, input_dropout=INPUT_DROPOUT, dimension_dropout=DIMENSION_DROPOUT)
+    return train_classifier(inputs.prepared, network, *inputs.indexed_vectors(), GRU_TRAINING)
 
 
 def _train_own_gru(inputs: Inputs) -> Training:
     index = inputs.word_index(SHORT_SEQUENCES)
     vectors = embedding.untrained(index, LEARNED_EMBEDDING_SIZE, np.random.default_rng(SEED))
-    return train_classifier(inputs.prepared, Gru(skip_padding=True), index, vectors, OWN_GRU_TRAINING)
+    network = Gru(skip_padding=True, input_dropout=INPUT_DROPOUT, learn_embedding=True)
+    return train_classifier(inputs.prepared, network, index, vectors, GRU_TRAINING)
 
 
 # The classifiers that can be trained to rival Naive Bayes.
@@ -73,7 +76,7 @@ def gru_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the validation and test reviews with the imported GRU, giving each class's probability."""
     inputs = Inputs(spark, data_dir)
     reviews = inputs.held_out.select("review_id", "split", "sentiment_id", "text_raw")
-    return evaluation.predictions(inputs.imported_gru().classify(reviews))
+    return evaluation.predictions(inputs.imported_gru(inputs.checked_network()).classify(reviews))
 
 
 def train_gru_frozen_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str |
     models = together(
         spark,
         lambda: store.load_or_fit(NaiveBayes, NAIVE_BAYES, inputs.naive_bayes),
-        lambda: store.load_or_fit(SequenceClassifier, GRU, inputs.imported_gru),
+        lambda: store.load_or_fit(SequenceClassifier, GRU, lambda: inputs.imported_gru(inputs.checked_network())),
     )
     folder = f"{store.folder}/confusion_stream"
     submissions.start_live_confusion(replay(inputs.tables, "submissions", folder), *models, folder).awaitTermination()

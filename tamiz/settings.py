@@ -58,17 +58,14 @@ class TrainingSettings:
     """How a classifier is trained in epochs.
 
     Training stops after `patience` epochs without a lower validation loss; the learning rate is
-    halved after each of them. With `remeasure_train` the train figures of an epoch come from an
+    halved after two of them. With `remeasure_train` the train figures of an epoch come from an
     extra pass with its final weights; otherwise they are averaged over its mini-batches.
     """
 
     learning_rate: float
-    batch_size: int = 64
+    batch_size: int = 128
     max_epochs: int = 20
     patience: int = 3
-    input_dropout: float = 0.0
-    dimension_dropout: float = 0.0
-    learn_embedding: bool = False
     remeasure_train: bool = False
 
 
@@ -82,6 +79,9 @@ TOPICS = TopicSettings()
 
 GRU_UNITS = 64
 LEARNED_EMBEDDING_SIZE = 100
-FROZEN_GRU_TRAINING = TrainingSettings(learning_rate=0.01, input_dropout=0.3, dimension_dropout=0.2)
-OWN_GRU_TRAINING = TrainingSettings(learning_rate=0.01, input_dropout=0.3, learn_embedding=True)
-CHALLENGER_TRAINING = TrainingSettings(learning_rate=0.02, batch_size=128, remeasure_train=True)
+INPUT_DROPOUT = 0.3
+DIMENSION_DROPOUT = 0.2
+
+# Averaging the tasks' weights damps their noise, which allows far larger steps than on one machine.
+GRU_TRAINING = TrainingSettings(learning_rate=0.02)
+CHALLENGER_TRAINING = TrainingSettings(learning_rate=0.05, batch_size=64, remeasure_train=True)

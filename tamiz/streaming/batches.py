@@ -45,7 +45,9 @@ def start(stream: DataFrame, folder: str, write: Callable[[DataFrame, str], None
                     write(batch, path)
 
     writer = stream.writeStream.foreachBatch(publish_once).option("checkpointLocation", f"{folder}/progress")
-    with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
+    # State partitions are never merged at run time, and each has a fixed cost in every batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
+    with _unless_configured(stream.sparkSession, _STATE_ON_DISK | one_per_core):
         return writer.trigger(**trigger).start()
 
 

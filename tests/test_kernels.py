@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tamiz.kernels import batches, lda
-from tamiz.kernels.descent import tally
+from tamiz.kernels.descent import softmax, tally
 from tamiz.kernels.gru import Gru
-from tamiz.kernels.pooled import PooledLogistic
+from tamiz.kernels.pooled import PooledLogistic, mean_vectors
 from tests import brute_force
 
 IDS = np.array([[3, 1, 3, 0, 0], [0, 0, 0, 0, 0], [2, 4, 5, 1, 2], [4, 0, 0, 0, 0]])
@@ -29,22 +29,33 @@ def test_batched_gru_equals_one_sequence_at_a_time(skip_padding):
     np.testing.assert_allclose(gru.probabilities(weights, ids), expected, rtol=1e-10)
 
 
-@pytest.mark.parametrize("architecture", [Gru(skip_padding=False), Gru(skip_padding=True), PooledLogistic()])
+@pytest.mark.parametrize(
+    "architecture",
+    [Gru(skip_padding=False), Gru(skip_padding=True, input_dropout=0.3, learn_embedding=True), PooledLogistic()],
+)
 def test_gradients_equal_finite_differences(architecture):
     weights, rng = random_weights(architecture), np.random.default_rng(2)
-    kept = 2.0 * rng.integers(0, 2, (len(IDS), 7))
+
+    def with_fixed_dropout(at: dict[str, np.ndarray]):
+        return architecture.gradients(at, IDS, LABELS, np.random.default_rng(3))
 
     def loss(name: str, change: np.ndarray) -> float:
-        probabilities = architecture.gradients(weights | {name: weights[name] + change}, IDS, LABELS, kept, False)[0]
+        probabilities = with_fixed_dropout(weights | {name: weights[name] + change})[0]
         return tally(probabilities, LABELS)[1] / len(IDS)
 
-    gradients = architecture.gradients(weights, IDS, LABELS, kept, True)[1]
-    assert set(gradients) >= set(architecture.shapes(7))
+    gradients = with_fixed_dropout(weights)[1]
+    assert set(gradients) == set(architecture.initial_weights(weights, rng))
     for name, (values, rows) in gradients.items():
         direction = 1e-6 * rng.normal(size=weights[name].shape)
         assert (values * direction[rows]).sum() == pytest.approx((loss(name, direction) - loss(name, -direction)) / 2, 1e-5)
 
 
+def test_the_challenger_is_a_linear_model_of_the_pooled_vectors():
+    weights = random_weights(PooledLogistic())
+    expected = softmax(mean_vectors(weights, IDS)[1] @ weights["output_kernel"] + weights["output_bias"])
+    np.testing.assert_allclose(PooledLogistic().probabilities(weights, IDS), expected, rtol=1e-12)
+
+
 def test_padding_and_unknown_words():
     tokens = pa.array([["sliced off"], ["b", "x"], [], ["a", "a", "b", "a"]]).slice(1)
     assert batches.padded_ids(tokens, pa.array(["<OOV>", "a", "b"]), 4).to_pylist() == [[3, 1, 0, 0], [0] * 4, [2, 2, 3, 2]]

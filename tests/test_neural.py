@@ -16,12 +16,12 @@ from tamiz.models.store import ModelStore
 from tamiz.models.training import train_classifier
 from tamiz.plans import neural
 from tamiz.plans.inputs import Inputs
-from tamiz.settings import CHALLENGER_TRAINING, FROZEN_GRU_TRAINING
+from tamiz.settings import CHALLENGER_TRAINING, GRU_TRAINING
 from tests import awkward_data
 from tests.comparing import by_sql, rows_of
 
 PROBABILITIES = ["p_negativo", "p_neutro", "p_positivo"]
-TWO_EPOCHS = replace(FROZEN_GRU_TRAINING, max_epochs=2)
+TWO_EPOCHS = replace(GRU_TRAINING, max_epochs=2)
 
 
 def accuracy_over_commonest_class(rows, data_dir: str) -> float:
@@ -78,7 +78,7 @@ def test_training_repeats_exactly_whatever_the_row_order_and_test_reviews(spark,
         inputs = Inputs(spark, data_dir)
         index, vectors = inputs.indexed_vectors()
         before = vectors["embedding"].copy()
-        model = train_classifier(inputs.prepared, Gru(skip_padding=True), index, vectors, TWO_EPOCHS).model
+        model = train_classifier(inputs.prepared, Gru(True, input_dropout=0.3), index, vectors, TWO_EPOCHS).model
         np.testing.assert_array_equal(model.vectors["embedding"], before)
         return model.tensors
 
