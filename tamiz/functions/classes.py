@@ -1,5 +1,7 @@
 """Sentiment classes: from stars, to names, and out of an array of probabilities."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def class_counts(class_column: str) -> list[Column]:
     return [F.expr(f"count_if({class_column} = {c}) AS {name}") for c, name in enumerate(per_class("n"))]
 
 
+def class_array(element: Callable[[int], str]) -> Column:
+    """An array in class order, from a function that gives the SQL expression for a class id."""
+    return F.expr(f"array({', '.join(map(element, CLASS_IDS))})")
+
+
+def softmax(scores: str) -> Column:
+    """An array column of log scores as probabilities. The top score is taken off first, lest all underflow."""
+    odds = [f"exp({scores}[{c}] - array_max({scores}))" for c in CLASS_IDS]
+    return class_array(lambda c: f"{odds[c]} / ({' + '.join(odds)})")
+
+
 def likeliest(probabilities: Column | str) -> Column:
     """The position, from 0, of the first greatest probability."""
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")

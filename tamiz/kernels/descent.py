@@ -6,6 +6,8 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+TALLY_SIZE = 3
+
 
 class Gradient(NamedTuple):
     """The gradient of some rows of a weight matrix; it is zero for the others."""

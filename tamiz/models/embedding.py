@@ -24,13 +24,13 @@ def found_vectors(index: WordIndex, lines: DataFrame, size: int = WORD_VECTOR_SI
 
 def matrix_table(index: WordIndex, lines: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
     """One row per id from 0 to the vocabulary limit; an id without a vector gets zeros."""
-    spark = lines.sparkSession
+    spark, zeros = lines.sparkSession, f"array_repeat(0F, {size})"
     return (
         spark.range(index.settings.max_vocab_size + 1)
         .selectExpr("int(id) AS idx")
         .join(F.broadcast(index.table(spark)), "idx", "left")
         .join(found_vectors(index, lines, size).drop("word"), "idx", "left")
-        .selectExpr("idx", "word", "vector IS NOT NULL AS found", f"coalesce(vector, array_repeat(0F, {size})) AS vector")
+        .selectExpr("idx", "word", "vector IS NOT NULL AS found", f"coalesce(vector, {zeros}) AS vector")
     )
 
 

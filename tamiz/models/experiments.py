@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from tamiz.cluster import small_table
 from tamiz.functions import text
 from tamiz.functions.classes import likeliest
-from tamiz.models.naive_bayes import NaiveBayes, classify_with_each
+from tamiz.models.assessment import predict
+from tamiz.models.naive_bayes import NaiveBayes
 from tamiz.models.tfidf import Scope
 from tamiz.operators import evaluation
 
-_TUNING_SCHEMA = "max_ngram INT, smoothing_pct INT, vocabulary_size BIGINT, accuracy DOUBLE, f1_macro DOUBLE, is_best BOOLEAN"
-_FOLD_SCHEMA = "fold INT, fit_reviews BIGINT, held_reviews BIGINT, vocabulary_size BIGINT, accuracy DOUBLE, f1_macro DOUBLE"
+_FIGURES = "vocabulary_size BIGINT, accuracy DOUBLE, f1_macro DOUBLE"
+_TUNING_SCHEMA = f"max_ngram INT, smoothing_pct INT, {_FIGURES}, is_best BOOLEAN"
+_FOLD_SCHEMA = f"fold INT, fit_reviews BIGINT, held_reviews BIGINT, {_FIGURES}"
 
 
 def _judge(trials: Sequence[tuple[NaiveBayes, str]], reviews: DataFrame) -> list[tuple[float, float]]:
     """Accuracy and macro F1 of each model over the reviews that meet its SQL condition."""
     models = {f"model_{i}": model for i, (model, _) in enumerate(trials)}
-    classified = classify_with_each(models, reviews.select("review_id", "sentiment_id", "text_raw"))
+    classified = NaiveBayes.classify_with_each(models, reviews.select("review_id", "sentiment_id", "text_raw"))
     predicted = classified.withColumns({name: likeliest(name) for name in models})
     judged = {name: f"if({condition}, {name}, NULL)" for name, (_, condition) in zip(models, trials)}
     rows = evaluation.matrices(predicted, judged).selectExpr("model", *evaluation.HEADLINE_FIGURES).collect()
@@ -29,7 +31,9 @@ def _judge(trials: Sequence[tuple[NaiveBayes, str]], reviews: DataFrame) -> list
     return [figures[name] for name in models]
 
 
-def tune(train: DataFrame, validation: DataFrame, max_ngrams: Sequence[int], smoothing_pcts: Sequence[int]) -> DataFrame:
+def tune(
+    train: DataFrame, validation: DataFrame, max_ngrams: Sequence[int], smoothing_pcts: Sequence[int]
+) -> DataFrame:
     """Judge every pairing of term length and smoothing. Ties go to more smoothing, then to longer terms."""
     fits = NaiveBayes.fit_many(train, [Scope(max_ngram=max_ngram) for max_ngram in max_ngrams])
     grid = {(n, pct): replace(fit, alpha=pct / 100) for n, fit in zip(max_ngrams, fits) for pct in smoothing_pcts}
@@ -59,8 +63,8 @@ def compare_fits(models: Mapping[str, NaiveBayes], test: DataFrame) -> DataFrame
     """Per named model and class: the reviews it was fitted on, and its counts and F1 on `test`."""
 
     def report(name: str, model: NaiveBayes) -> DataFrame:
-        predicted = evaluation.predictions(model.classify(test.select("review_id", "sentiment_id", "text_raw")))
-        classes = evaluation.class_report(evaluation.matrices(predicted, {name: "predicted_id"}, label="trained_on"))
+        matrix = evaluation.matrices(predict(model, test), {name: "predicted_id"}, label="trained_on")
+        classes = evaluation.class_report(matrix)
         train_reviews = F.get(F.lit(model.totals.class_reviews), "sentiment_id").cast("long").alias("train_reviews")
         return classes.select("trained_on", "sentiment_id", train_reviews, "support", "predicted", "correct", "f1")
 

@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.cluster import cached, materialize
 from tamiz.errors import InvalidInput
+from tamiz.functions.classes import class_array, softmax
 from tamiz.models.tfidf import Scope, Tfidf, raw_weight, with_words
 from tamiz.operators.lookup import Lookup, broadcast_size
 from tamiz.operators.ranking import top_per_group
@@ -34,8 +35,10 @@ class Totals:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A fitted model. Its share of `terms` is the struct `column`: doc_freq, idf and weight_sums.
+    """A fitted model.
 
+    Models that were fitted together share the table `terms`. Each owns one struct `column` of it,
+    with a term's `doc_freq`, `idf` and per-class `weight_sums`, or null if the model lacks the term.
     Only sums are stored. Probabilities follow from them, so `alpha` can change without a refit.
     """
 
@@ -54,22 +57,13 @@ class NaiveBayes:
     @classmethod
     def fit_many(cls, train: DataFrame, scopes: Sequence[Scope]) -> list["NaiveBayes"]:
         """Fit one model per scope, all in the same two passes over the terms."""
-        fits = range(len(scopes))
-        flags = (f"({scope.reviews}) AS in_{i}" for i, scope in enumerate(scopes))
-        flagged = train.selectExpr("review_id", "sentiment_id", "text_raw", *flags)
-        with cached(with_words(flagged)) as reviews:
-            class_reviews = reviews.selectExpr(*(_per_class(f"count_if(in_{i} AND sentiment_id = {{c}})") for i in fits))
-            class_reviews = list(class_reviews.first())
-            if not all(map(sum, class_reviews)):
-                raise InvalidInput("there are no train reviews to fit Naive Bayes on")
-            flagged_scopes = [replace(scope, reviews=f"in_{i}") for i, scope in enumerate(scopes)]
-            tfidf = Tfidf.fit(reviews, list(map(sum, class_reviews)), flagged_scopes)
-            summed = tfidf.weigh(reviews).groupBy("term_key").agg(*(F.expr(_weight_sums(i)) for i in fits))
-            terms = materialize(summed.join(tfidf.terms.rows, "term_key").selectExpr("term", *map(_term_entry, fits)))
-
-        sums = (f"struct({_per_class(f'coalesce(sum(fit_{i}.weight_sums[{{c}}]), 0D)')}, count(fit_{i}))" for i in fits)
-        n_bytes, *totals = terms.agg(broadcast_size("term"), *map(F.expr, sums)).first()
-        return [cls(terms, f"fit_{i}", Totals(class_reviews[i], *totals[i], n_bytes)) for i in fits]
+        with cached(with_words(train.select("review_id", "sentiment_id", "text_raw"))) as reviews:
+            class_reviews = _count_classes(reviews, scopes)
+            tfidf = Tfidf.fit(reviews, [sum(counts) for counts in class_reviews], scopes)
+            terms = materialize(_sum_weights(reviews, tfidf, scopes))
+        columns = terms.columns[1:]
+        sums = terms.agg(*map(_over_all_terms, columns)).first()
+        return [cls(terms, column, Totals(counts, *sums[column])) for column, counts in zip(columns, class_reviews)]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write vocabulary, idf and model into one new folder."""
@@ -84,93 +78,114 @@ class NaiveBayes:
         packed = terms.selectExpr("term", "struct(doc_freq, idf, weight_sums) AS fit")
         return cls(packed, "fit", Totals(**saved["totals"]), saved["alpha"])
 
-    @property
-    def log_priors(self) -> dict[int, float]:
-        """The log of each class's unsmoothed share of the train reviews, for classes that have any."""
-        counts = self.totals.class_reviews
-        return {c: math.log(n / sum(counts)) for c, n in enumerate(counts) if n}
-
-    def log_prob(self, c: int) -> str:
-        """SQL over `terms` for the smoothed log probability of a term in class `c`."""
-        divisor = self.totals.class_weights[c] + self.alpha * self.totals.n_terms
-        return f"ln(try_divide({self.column}.weight_sums[{c}] + {self.alpha}D, {divisor}D))"
-
     def vocabulary(self) -> DataFrame:
         """One row per term, with `doc_freq`, `idf` and the `weight_sums` of the classes."""
-        return self.terms.where(f"{self.column} IS NOT NULL").select("term", f"{self.column}.*")
+        return self.terms.where(F.isnotnull(self.column)).select("term", f"{self.column}.*")
 
     def table(self) -> DataFrame:
-        """The model in long form: one row per trained class and term."""
-        classes = (
-            f"struct({c} AS sentiment_id, term, {self.column}.weight_sums[{c}] AS weight_sum,"
-            f" {self.log_prob(c)} AS log_prob, {log_prior}D AS log_prior)"
-            for c, log_prior in self.log_priors.items()
+        """The model in long form: one row per term and class that has train reviews."""
+        rows = self.vocabulary().select(
+            "term",
+            self._log_probs("weight_sums").alias("log_probs"),
+            F.posexplode("weight_sums").alias("sentiment_id", "weight_sum"),
+        )
+        return rows.where(F.col("sentiment_id").isin(self._trained_classes())).select(
+            "sentiment_id",
+            "term",
+            "weight_sum",
+            F.get("log_probs", "sentiment_id").alias("log_prob"),
+            F.get(class_array(self._log_prior), "sentiment_id").alias("log_prior"),
         )
-        return self.terms.where(f"{self.column} IS NOT NULL").selectExpr(f"inline(array({', '.join(classes)}))")
 
     def telling_terms(self, k: int) -> DataFrame:
         """Per class, the `k` terms whose log probability leads that of every other class by most."""
+        trained = self._trained_classes()
 
         def margin(c: int) -> str:
-            rivals = ", ".join(self.log_prob(other) for other in self.log_priors if other != c)
-            return f"struct({c} AS sentiment_id, {self.log_prob(c)} - array_max(array({rivals})) AS margin)"
-
-        margins = self.terms.selectExpr(
-            "term", f"{self.column}.doc_freq", f"inline(array({', '.join(map(margin, self.log_priors))}))"
-        ).where("margin IS NOT NULL")
+            rivals = ", ".join(f"log_probs[{other}]" for other in trained if other != c)
+            return f"log_probs[{c}] - array_max(array({rivals}))" if c in trained and rivals else "double(NULL)"
+
+        margins = (
+            self.vocabulary()
+            .withColumn("log_probs", self._log_probs("weight_sums"))
+            .select("term", "doc_freq", F.posexplode(class_array(margin)).alias("sentiment_id", "margin"))
+            .where("margin IS NOT NULL")
+        )
         # Rounding makes terms with equal sums tie, whatever order the sums were added in.
         ranked = top_per_group(margins, "sentiment_id", [F.round("margin", 9).desc(), "term"], k, "term_rank")
         return ranked.select("sentiment_id", "term_rank", "term", "margin", "doc_freq")
 
     def classify(self, reviews: DataFrame, text: str = "text_raw", output: str = "probabilities") -> DataFrame:
-        """Replace the text by an array of class probabilities. See `classify_with_each`."""
-        return classify_with_each({output: self}, reviews, text)
+        """Replace the text by an array of class probabilities. Without known terms, these are the priors.
+
+        The other columns of `reviews` must tell its rows apart and should be short: they are the key by
+        which a review's terms are added up again.
+        """
+        return self.classify_with_each({output: self}, reviews, text)
+
+    @staticmethod
+    def classify_with_each(models: Mapping[str, "NaiveBayes"], reviews: DataFrame, text: str = "text_raw") -> DataFrame:
+        """Like `classify`, with one output column per named model. All come from one `fit_many`."""
+        shared = next(iter(models.values()))
+        entries = shared.terms.select("term", *(entry for name in models for entry in models[name]._entries(name)))
+        table = Lookup(entries, "term", shared.totals.n_bytes * len(models))
+        return (
+            table.join(with_words(reviews, text), expand=partial(term_frequencies, keep_empty=True))
+            .groupBy(*(column for column in reviews.columns if column != text))
+            .agg(*(model._scores(name).alias(name) for name, model in models.items()))
+            .withColumns({name: softmax(name) for name in models})
+        )
 
+    def _trained_classes(self) -> list[int]:
+        return [c for c in CLASS_IDS if self.totals.class_reviews[c]]
 
-def classify_with_each(models: Mapping[str, NaiveBayes], reviews: DataFrame, text: str = "text_raw") -> DataFrame:
-    """Replace the text by one column of probabilities per model; the models come from one `fit_many`.
+    def _log_prior(self, c: int) -> str:
+        share = self.totals.class_reviews[c] / sum(self.totals.class_reviews)
+        return f"double('{math.log(share) if share else -math.inf}')"
+
+    def _log_probs(self, weight_sums: str) -> Column:
+        divisors = [weight + self.alpha * self.totals.n_terms for weight in self.totals.class_weights]
+        return class_array(lambda c: f"ln(try_divide({weight_sums}[{c}] + {self.alpha}D, {divisors[c]}D))")
+
+    def _entries(self, prefix: str) -> list[Column]:
+        """What scoring needs of a term, as flat columns: `<prefix>_idf` and a log probability per class."""
+        log_probs = self._log_probs(f"{self.column}.weight_sums")
+        idf = F.col(f"{self.column}.idf").alias(f"{prefix}_idf")
+        return [idf, *(log_probs[c].alias(f"{prefix}_{c}") for c in CLASS_IDS)]
+
+    def _scores(self, prefix: str) -> Column:
+        """Aggregate over a review's terms and their `_entries`. Dividing last gives the unit length."""
+        weight = raw_weight(f"{prefix}_idf")
+        length = f"sqrt(sum({weight} * {weight}))"
+        return class_array(lambda c: f"{self._log_prior(c)} + coalesce(sum({weight} * {prefix}_{c}) / {length}, 0)")
 
-    The other columns of `reviews` must tell its rows apart and should be short: they are the key by
-    which a review's terms are added up again. A text without known terms gets the class priors.
-    """
-    entries, sums, scores = [], [], []
-    for name, model in models.items():
-        weight = raw_weight(f"{name}_idf")
-        entries += [f"{model.column}.idf AS {name}_idf", *(f"{model.log_prob(c)} AS {name}_{c}" for c in CLASS_IDS)]
-        sums.append(f"sqrt(sum({weight} * {weight})) AS {name}_length")
-        sums += [f"sum({weight} * {name}_{c}) AS {name}_{c}" for c in CLASS_IDS]
-        priors = model.log_priors
-        per_class = (
-            f"{priors[c]}D + coalesce({name}_{c} / {name}_length, 0D)" if c in priors else "double('-inf')"
-            for c in CLASS_IDS
-        )
-        scores.append(f"array({', '.join(per_class)}) AS {name}")
 
-    shared = next(iter(models.values()))
-    table = Lookup(shared.terms.selectExpr("term", *entries), "term", shared.totals.n_bytes * len(models))
-    carried = [name for name in reviews.columns if name != text]
-    return (
-        table.join(with_words(reviews, text), expand=partial(term_frequencies, keep_empty=True))
-        .groupBy(*carried)
-        .agg(*map(F.expr, sums))
-        .selectExpr(*carried, *scores)
-        .selectExpr(*carried, *(_per_class(f"exp({name}[{{c}}] - array_max({name}))") + f" AS {name}" for name in models))
-        .selectExpr(*carried, *(_per_class(f"{name}[{{c}}] / {_array_sum(name)}") + f" AS {name}" for name in models))
-    )
+def _count_classes(reviews: DataFrame, scopes: Sequence[Scope]) -> list[list[int]]:
+    def in_scope(scope: Scope) -> Column:
+        return class_array(lambda c: f"count_if(({scope.reviews}) AND sentiment_id = {c})")
 
+    counts = list(reviews.agg(*map(in_scope, scopes)).first())
+    if not all(map(sum, counts)):
+        raise InvalidInput("there are no train reviews to fit Naive Bayes on")
+    return counts
 
-def _per_class(template: str) -> str:
-    """SQL for an array with one element per class, which stands for `{c}` in the template."""
-    return f"array({', '.join(template.format(c=c) for c in CLASS_IDS)})"
 
+def _sum_weights(reviews: DataFrame, tfidf: Tfidf, scopes: Sequence[Scope]) -> DataFrame:
+    """The `terms` table of the models, with a column `fit_i` per scope."""
 
-def _array_sum(array: str) -> str:
-    return f"({' + '.join(f'{array}[{c}]' for c in CLASS_IDS)})"
+    def weight_sums(i: int) -> Column:
+        return class_array(lambda c: f"sum(if(({scopes[i].reviews}) AND sentiment_id = {c}, weight_{i}, 0))")
 
+    def entry(i: int) -> Column:
+        fields = f"doc_freq_{i} AS doc_freq, idf_{i} AS idf, sums_{i} AS weight_sums"
+        return F.expr(f"if(idf_{i} IS NULL, NULL, struct({fields})) AS fit_{i}")
 
-def _weight_sums(i: int) -> str:
-    return _per_class(f"sum(if(in_{i} AND sentiment_id = {{c}}, weight_{i}, 0D))") + f" AS sums_{i}"
+    fits = range(len(scopes))
+    summed = tfidf.weigh(reviews).groupBy("term_key").agg(*(weight_sums(i).alias(f"sums_{i}") for i in fits))
+    return summed.join(tfidf.terms.rows, "term_key").select("term", *map(entry, fits))
 
 
-def _term_entry(i: int) -> str:
-    return f"if(idf_{i} IS NULL, NULL, struct(doc_freq_{i} AS doc_freq, idf_{i} AS idf, sums_{i} AS weight_sums)) AS fit_{i}"
+def _over_all_terms(column: str) -> Column:
+    """Aggregate: the class weights, term count and broadcast size of one model."""
+    class_weights = class_array(lambda c: f"coalesce(sum({column}.weight_sums[{c}]), 0)")
+    return F.struct(class_weights, F.count(column), broadcast_size("term", 2 + len(CLASS_IDS))).alias(column)

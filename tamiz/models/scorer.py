@@ -16,7 +16,11 @@ from tamiz.operators import decisions
 
 
 def classify_with_both(
-    naive_bayes: NaiveBayes, rival: SequenceClassifier, reviews: DataFrame, key: str = "review_id", text: str = "text_raw"
+    naive_bayes: NaiveBayes,
+    rival: SequenceClassifier,
+    reviews: DataFrame,
+    key: str = "review_id",
+    text: str = "text_raw",
 ) -> DataFrame:
     """Add each model's probabilities and class, such as `p_nb`, `nb_id`, `p_gru` and `gru_id`.
 
@@ -56,7 +60,8 @@ class Scorer:
         fields |= decisions.flags(self.champion, self.rival.name)
         scored = classify_with_both(self.naive_bayes, self.rival, reviews, key, text)
         is_scored = F.isnull("error")
-        return scored.select(*carried, "error", *(F.when(is_scored, value).alias(name) for name, value in fields.items()))
+        unless_error = (F.when(is_scored, value).alias(name) for name, value in fields.items())
+        return scored.select(*carried, "error", *unless_error)
 
     def score_texts(self, spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
         """Decision records for a few texts at hand, each with its `position` and `text`."""

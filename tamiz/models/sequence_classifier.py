@@ -83,10 +83,12 @@ class SequenceClassifier:
         settings = files.read_json(spark, f"{folder}/model.json")
         architecture = _ARCHITECTURES[settings["model"]](**settings["architecture"])
         size = settings["vector_size"]
+        stored_words = read_table(spark, _WORDS_SCHEMA, f"{folder}/words")
+        stored_tensors = read_table(spark, TENSOR_SCHEMA, f"{folder}/network_weights")
         words, tensors = together(
             spark,
-            lambda: read_table(spark, _WORDS_SCHEMA, f"{folder}/words").toArrow().sort_by("idx"),
-            lambda: collect_tensors(read_table(spark, TENSOR_SCHEMA, f"{folder}/network_weights"), architecture.shapes(size)),
+            lambda: stored_words.toArrow().sort_by("idx"),
+            lambda: collect_tensors(stored_tensors, architecture.shapes(size)),
         )
         index = WordIndex(words["word"].combine_chunks(), SequenceSettings(**settings["sequences"]))
         return cls(architecture, index, embedding.as_weights(words.drop_null(), index, size), tensors)

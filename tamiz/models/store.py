@@ -5,28 +5,25 @@ of each model and holds their metrics and the champion. Scoring reads only relea
 sees a mix of two training runs, and a run that stops early changes nothing.
 """
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any, Generic, NamedTuple, TypeVar
+from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.cluster import together
 from tamiz.errors import MissingArtifact
+from tamiz.models.assessment import Document, champion_record, evaluate
 from tamiz.models.naive_bayes import NaiveBayes
 from tamiz.models.scorer import Scorer
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.topics import TopicModel
 from tamiz.models.training import Training
-from tamiz.operators import evaluation
-from tamiz.operators.decisions import short_name
 from tamiz.sources import files, metric_files
 from tamiz.sources.metric_files import model_slug
 from tamiz.sources.versions import Versions
 
 Model = TypeVar("Model", NaiveBayes, SequenceClassifier, TopicModel)
-Document = dict[str, Any]
 
 
 class Saved(NamedTuple, Generic[Model]):
@@ -36,26 +33,6 @@ class Saved(NamedTuple, Generic[Model]):
     version: str
 
 
-def evaluate(model: NaiveBayes | SequenceClassifier, test: DataFrame) -> Document:
-    """A classifier's metrics on prepared reviews, in the layout of a metric file."""
-    started = time.monotonic()
-    predicted = evaluation.predictions(model.classify(test.select("review_id", "sentiment_id", "text_raw")))
-    document = describe(model.name, predicted)
-    return document | {"inference_time_s": round((time.monotonic() - started) / max(document["test_reviews"], 1), 6)}
-
-
-def describe(model_name: str, predicted: DataFrame) -> Document:
-    """The metrics of existing predictions, in the layout of a metric file."""
-    return metric_files.to_document(evaluation.summary(evaluation.matrices(predicted, {model_name: "predicted_id"})).first())
-
-
-def champion_record(naive_bayes: Document, rival: Document) -> Document:
-    """The better model by published macro F1, with both scores. A tie goes to Naive Bayes."""
-    scores = {f"f1_macro_{short_name(metrics['model'])}": metrics["f1_macro"] for metrics in (naive_bayes, rival)}
-    best = max(naive_bayes, rival, key=lambda metrics: metrics["f1_macro"])
-    return {"champion": best["model"], **scores, "test_reviews": best["test_reviews"]}
-
-
 @dataclass(frozen=True)
 class ModelStore:
     """One artifact folder."""
@@ -112,10 +89,11 @@ class ModelStore:
         versions = {"naive_bayes": naive_bayes.version, "rival": rival.version, "topics": topics and topics.version}
         if not topics and self.releases.all():
             versions["topics"] = files.read_json(self.spark, f"{self.releases.latest()}/models.json")["topics"]
+        comparison = {document["model"]: document for document in metrics}
         with self.releases.publish() as path:
             for document in metrics:
                 metric_files.write_document(self.spark, path, document)
-            files.write_json(self.spark, f"{path}/comparison.json", {document["model"]: document for document in metrics})
+            files.write_json(self.spark, f"{path}/comparison.json", comparison)
             files.write_json(self.spark, f"{path}/champion.json", champion_record(*metrics))
             files.write_json(self.spark, f"{path}/models.json", versions)
         return path

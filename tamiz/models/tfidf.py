@@ -21,7 +21,7 @@ _REVIEWS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class Scope:
-    """What one fit sees: the reviews that meet a SQL condition, and terms of up to `max_ngram` words."""
+    """What one fit sees: reviews whose `review_id` meets a SQL condition, and terms of up to `max_ngram` words."""
 
     reviews: str = "true"
     max_ngram: int = 2

@@ -20,11 +20,8 @@ from tamiz.sources.tables import topic_key
 def typical_reviews(model: TopicModel, train: DataFrame, k: int) -> DataFrame:
     """Per topic, the `k` distinct texts with the greatest share of it."""
     texts = train.groupBy("text_raw").agg(F.min("review_id").alias("review_id"))
-    shares = (
-        model.mix(texts)
-        .where("known_terms > 0")
-        .selectExpr("review_id", "text_raw", "known_terms AS n_terms", "posexplode(topic_probs) AS (topic_id, topic_share)")
-    )
+    mixed = model.mix(texts).where("known_terms > 0").withColumnRenamed("known_terms", "n_terms")
+    shares = mixed.selectExpr("* EXCEPT (topic_probs)", "posexplode(topic_probs) AS (topic_id, topic_share)")
     ranked = top_per_group(shares, "topic_id", [F.desc("topic_share"), "review_id"], k, "example_rank")
     return ranked.select("topic_id", "example_rank", "review_id", "topic_share", "text_raw", "n_terms")
 
@@ -104,16 +101,23 @@ def compare_sizes(models: Sequence[TopicModel], held_out: DataFrame) -> list[Siz
     if not models[0].vocabulary.terms:
         return []
     leading = [model.leading_terms() for model in models]
-    surprises, scores = together(
+    term_lists = [terms for of_model in leading for terms in of_model]
+    perplexity, coherence = together(
         held_out.sparkSession,
         lambda: perplexities(models, held_out),
-        lambda: coherences(sum(leading, []), with_topic_words(held_out, models[0].stop_words)),
+        lambda: coherences(term_lists, with_topic_words(held_out, models[0].stop_words)),
     )
-    per_model = np.split(scores, np.cumsum([model.n_topics for model in models]))
-    best = None if None in surprises else surprises.index(min(surprises))
+    coherence = np.split(coherence, np.cumsum([model.n_topics for model in models]))
+    best = None if None in perplexity else perplexity.index(min(perplexity))
     return [
-        SizeReport(len(terms), surprises[i], float(per_model[i].mean()), len(np.unique(terms)) / np.size(terms), i == best)
-        for i, terms in enumerate(leading)
+        SizeReport(
+            n_topics=model.n_topics,
+            perplexity=perplexity[i],
+            mean_coherence=float(coherence[i].mean()),
+            distinct_term_share=len(np.unique(leading[i])) / np.size(leading[i]),
+            is_best=i == best,
+        )
+        for i, model in enumerate(models)
     ]
 
 

@@ -48,19 +48,21 @@ def with_topic_words(reviews: DataFrame, stop_words: Sequence[str], text: str =
 
 @dataclass(frozen=True)
 class TopicVocabulary:
-    """The most frequent terms, in code point order, and how many train reviews they came from."""
+    """The most frequent terms in code point order, the train reviews, and how many of those had no words."""
 
     table: pa.Table
     n_reviews: int
+    n_empty: int
 
     @classmethod
     def fit(cls, train: DataFrame, pruning: Pruning = TOPIC_PRUNING) -> "TopicVocabulary":
         """Fit on the `words` of the train reviews."""
-        n_reviews = train.count()
+        n_reviews, n_empty = train.selectExpr("count(*)", "count_if(size(words) = 0)").first()
+        log.info("%d of %d train texts are empty after stop-word removal", n_empty, n_reviews)
         eligible = F.col("doc_freq").between(pruning.min_reviews, pruning.max_reviews(n_reviews))
         kept = term_statistics(train).where(eligible).orderBy(F.desc("occurrences"), "term").limit(pruning.max_terms)
         table = kept.select("term", "doc_freq", "occurrences").toArrow().sort_by("term")
-        return cls(table.add_column(1, "term_id", pa.array(range(len(table)), pa.int32())), n_reviews)
+        return cls(table.add_column(1, "term_id", pa.array(range(len(table)), pa.int32())), n_reviews, n_empty)
 
     @property
     def terms(self) -> list[str]:
@@ -114,7 +116,6 @@ class TopicModel:
         """Fit one model per number of topics, all in the same passes."""
         with cached(with_topic_words(train, stop_words).select("review_id", "words")) as reviews:
             vocabulary = TopicVocabulary.fit(reviews)
-            log.info("%d train texts are empty after stop-word removal", reviews.where("size(words) = 0").count())
             fits = [np.random.default_rng(SEED).gamma(100, 0.01, (k, len(vocabulary.table))) for k in topic_counts]
             with shards_of(vocabulary.bags(reviews), vocabulary.n_reviews) as shards:
                 for _ in range(passes if vocabulary.terms else 0):
@@ -127,7 +128,12 @@ class TopicModel:
         """Write the model, each topic's leading terms, and the topic names for a person to edit."""
         terms = self.vocabulary.table.append_column("pseudo_counts", as_lists(self.pseudo_counts.T))
         spark.createDataFrame(terms, _TERMS_SCHEMA).write.parquet(f"{folder}/terms")
-        settings = {"n_topics": self.n_topics, "n_reviews": self.vocabulary.n_reviews, "stop_words": self.stop_words}
+        settings = {
+            "n_topics": self.n_topics,
+            "n_reviews": self.vocabulary.n_reviews,
+            "n_empty": self.vocabulary.n_empty,
+            "stop_words": self.stop_words,
+        }
         leading = {topic_key(topic): terms for topic, terms in enumerate(self.leading_terms())}
         files.write_json(spark, f"{folder}/model.json", settings)
         files.write_json(spark, f"{folder}/topic_terms.json", leading)
@@ -139,8 +145,9 @@ class TopicModel:
         settings = files.read_json(spark, f"{folder}/model.json")
         terms = read_table(spark, _TERMS_SCHEMA, f"{folder}/terms").toArrow().sort_by("term_id")
         pseudo_counts = as_matrix(terms["pseudo_counts"].combine_chunks(), settings["n_topics"]).T
-        vocabulary = TopicVocabulary(terms.drop_columns("pseudo_counts"), settings["n_reviews"])
-        return cls(settings["stop_words"], vocabulary, pseudo_counts, files.read_json(spark, f"{folder}/topic_names.json"))
+        vocabulary = TopicVocabulary(terms.drop_columns("pseudo_counts"), settings["n_reviews"], settings["n_empty"])
+        names = files.read_json(spark, f"{folder}/topic_names.json")
+        return cls(settings["stop_words"], vocabulary, pseudo_counts, names)
 
     def named(self, topic_names: Mapping[str, str | None]) -> "TopicModel":
         """The same topics under other names."""

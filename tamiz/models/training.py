@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from tamiz.errors import InvalidInput
 from tamiz.functions.text import neural_tokens
 from tamiz.kernels.batches import as_matrix
-from tamiz.kernels.descent import Adam, Architecture, Weights, tally
+from tamiz.kernels.descent import TALLY_SIZE, Adam, Architecture, Weights, tally
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.word_index import WordIndex
-from tamiz.operators.shards import shards_of
+from tamiz.operators.shards import Shards, shards_of
 from tamiz.settings import SEED, TrainingSettings
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ class _ShardWork:
     architecture: Architecture
     frozen: Broadcast
     length: int
-    settings: TrainingSettings
+    batch_size: int
 
     def _examples(self, batch: pa.RecordBatch, train: bool) -> tuple[np.ndarray, np.ndarray]:
         chosen = batch["is_train"].to_numpy(zero_copy_only=False) == train
@@ -71,11 +71,11 @@ class _ShardWork:
         random = np.random.default_rng([SEED, epoch, TaskContext.get().partitionId()])
         optimiser = Adam({name: matrix.copy() for name, matrix in start.items()}, learning_rate)
         weights = self.frozen.value | optimiser.weights
-        running = np.zeros(3)
+        running = np.zeros(TALLY_SIZE)
         for batch in batches:
             ids, labels = self._examples(batch, train=True)
             order = random.permutation(len(ids))
-            n_steps = math.ceil(len(ids) / self.settings.batch_size)
+            n_steps = math.ceil(len(ids) / self.batch_size)
             for rows in (order[step::n_steps] for step in range(n_steps)):
                 probabilities, gradients = self.architecture.gradients(weights, ids[rows], labels[rows], random)
                 optimiser.step(gradients)
@@ -85,7 +85,7 @@ class _ShardWork:
     def measure(self, trained: Weights, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The tally of the shard's train rows, followed by that of its validation rows."""
         weights = self.frozen.value | trained
-        tallies = np.zeros((2, 3))
+        tallies = np.zeros((2, TALLY_SIZE))
         for batch in batches:
             for total, train in zip(tallies, (True, False)):
                 ids, labels = self._examples(batch, train)
@@ -105,35 +105,43 @@ def train_classifier(
     if not n_train:
         raise InvalidInput("there are no train reviews to train a classifier on")
 
-    weights = architecture.initial_weights(vectors, np.random.default_rng(SEED))
-    frozen = prepared.sparkSession.sparkContext.broadcast({name: v for name, v in vectors.items() if name not in weights})
-    work = _ShardWork(architecture, frozen, index.settings.max_length, settings)
+    initial = architecture.initial_weights(vectors, np.random.default_rng(SEED))
+    frozen = {name: matrix for name, matrix in vectors.items() if name not in initial}
+    shared = prepared.sparkSession.sparkContext.broadcast(frozen)
+    work = _ShardWork(architecture, shared, index.settings.max_length, settings.batch_size)
     ids = index.encode(neural_tokens("text_raw")).alias("ids")
-    history, best, best_weights, learning_rate = [], None, weights, settings.learning_rate
-
     with shards_of(examples.select("review_id", "is_train", "sentiment_id", ids), n_train + n_validation) as shards:
-        measured = shards if settings.remeasure_train else replace(shards, rows=shards.rows.where("NOT is_train"))
-        for number in range(1, settings.max_epochs + 1):
-            running, summed = np.split(shards.sum(partial(work.learn, weights, number, learning_rate)), [3])
-            weights = _shaped_like(weights, summed / running[0])
-            remeasured, validation = np.split(measured.sum(partial(work.measure, weights)), 2)
-            epoch = _epoch(number, remeasured if settings.remeasure_train else running, validation)
-            history.append(epoch)
-            log.info("%s", epoch)
-
-            if best is None or not n_validation or epoch.val_loss < best.val_loss:
-                best, best_weights = epoch, weights
-            elif number - best.epoch == settings.patience:
-                break
-            elif number - best.epoch == _STALE_EPOCHS_TO_SLOW_DOWN:
-                learning_rate /= 2
-    frozen.unpersist()
-
-    learnt = {name: best_weights.pop(name) for name in vectors if name in best_weights}
-    model = SequenceClassifier(architecture, index, vectors | learnt, best_weights)
+        history, best, weights = _run_epochs(shards, work, initial, settings)
+    shared.unpersist()
+
+    learnt_vectors = {name: weights.pop(name) for name in vectors if name in weights}
+    model = SequenceClassifier(architecture, index, vectors | learnt_vectors, weights)
     return Training(model, history, best.epoch, n_train, n_validation)
 
 
+def _run_epochs(
+    shards: Shards, work: _ShardWork, weights: Weights, settings: TrainingSettings
+) -> tuple[list[Epoch], Epoch, Weights]:
+    """All epochs that were run, the best of them, and its weights."""
+    measured = shards if settings.remeasure_train else replace(shards, rows=shards.rows.where("NOT is_train"))
+    history, best, best_weights, learning_rate = [], None, weights, settings.learning_rate
+    for number in range(1, settings.max_epochs + 1):
+        running, summed = np.split(shards.sum(partial(work.learn, weights, number, learning_rate)), [TALLY_SIZE])
+        weights = _shaped_like(weights, summed / running[0])
+        remeasured, validation = np.split(measured.sum(partial(work.measure, weights)), 2)
+        epoch = _epoch(number, remeasured if settings.remeasure_train else running, validation)
+        history.append(epoch)
+        log.info("%s", epoch)
+
+        if best is None or epoch.val_loss is None or epoch.val_loss < best.val_loss:
+            best, best_weights = epoch, weights
+        elif number - best.epoch == settings.patience:
+            break
+        elif number - best.epoch == _STALE_EPOCHS_TO_SLOW_DOWN:
+            learning_rate /= 2
+    return history, best, best_weights
+
+
 def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
     pieces = np.split(flat.astype(np.float32), np.cumsum([matrix.size for matrix in weights.values()]))
     return {name: piece.reshape(matrix.shape) for (name, matrix), piece in zip(weights.items(), pieces)}

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions import text
@@ -11,47 +11,53 @@ from tamiz.functions.metrics import ratio
 from tamiz.settings import CLASS_IDS, CLASS_NAMES, OVERALL, SPLITS
 
 
+def _copies_in(split: str) -> Column:
+    """Aggregate over the copies of one text: their count, classes and labels within a split or overall."""
+    inside = "true" if split == OVERALL else f"split = '{split}'"
+    fields = (
+        f"'{split}' AS split",
+        f"count_if({inside}) AS copies",
+        *(f"count_if({inside} AND sentiment_id = {c}) AS {name}" for c, name in enumerate(per_class("n"))),
+        f"min(if({inside}, label_original, NULL)) AS least_label",
+        f"max(if({inside}, label_original, NULL)) AS greatest_label",
+    )
+    return F.expr(f"struct({', '.join(fields)})")
+
+
+def _distinct_texts(prepared: DataFrame) -> DataFrame:
+    """One row per distinct text and split that has it, and one for the text overall."""
+    lengths = (text.word_count("text_raw").alias("words"), F.length("text_raw").alias("chars"))
+    per_split = F.array(*map(_copies_in, (*SPLITS, OVERALL)))
+    texts = prepared.groupBy(text.digest("text_raw"), *lengths).agg(per_split.alias("per_split"))
+    return texts.select("words", "chars", F.inline("per_split")).where("copies > 0")
+
+
 def audit(prepared: DataFrame) -> DataFrame:
     """Size, missing and repeated texts, class balance, lengths and labels: per split and overall.
 
     The one large shuffle carries a row per distinct text, as a digest with its counts, so copies
     collapse before they move. Percentiles are exact and held as counts per distinct length.
     """
-    class_columns = per_class("n")
-
-    def copies_in(scope: str) -> str:
-        inside = "true" if scope == OVERALL else f"split = '{scope}'"
-        classes = (f"count_if({inside} AND sentiment_id = {c}) AS {name}" for c, name in enumerate(class_columns))
-        return f"""struct('{scope}' AS split, count_if({inside}) AS copies, {", ".join(classes)},
-            min(if({inside}, label_original, NULL)) AS least_label,
-            max(if({inside}, label_original, NULL)) AS greatest_label)"""
-
-    per_text = prepared.groupBy(
-        text.digest("text_raw"), text.word_count("text_raw").alias("words"), F.length("text_raw").alias("chars")
-    ).agg(F.expr(f"array({', '.join(map(copies_in, (*SPLITS, OVERALL)))}) AS scopes"))
-    even_if_empty = prepared.sparkSession.sql(f"SELECT '{OVERALL}' AS split, 0L AS copies")
-    scoped = per_text.selectExpr("words", "chars", "inline(scopes)").where("copies > 0")
-
-    def percentile(position: int) -> str:
-        return f"percentile(words, array(0.5, 0.75, 0.95), copies)[{position}]"
-
+    percentiles = "percentile(words, array(0.5, 0.75, 0.95), copies)"
     figures = (
         "sum(copies) AS n_rows",
         "sum(if(chars IS NULL, copies, 0)) AS null_texts",
         "sum(if(chars = 0, copies, 0)) AS empty_texts",
         "sum(greatest(copies - 1, 0)) AS duplicates",
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in class_columns),
-        "sum(words * copies) / sum(if(words IS NULL, NULL, copies)) AS words_mean",
-        f"{percentile(0)} AS words_median",
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in per_class("n")),
+        "sum(words * copies) / sum(copies) FILTER (WHERE words IS NOT NULL) AS words_mean",
+        f"{percentiles}[0] AS words_median",
         # True values are whole hundredths; rounding first keeps 41.999999 from being cut to 41.
-        f"int(round({percentile(1)}, 2)) AS p75_words",
-        f"int(round({percentile(2)}, 2)) AS p95_words",
+        f"int(round({percentiles}[1], 2)) AS p75_words",
+        f"int(round({percentiles}[2], 2)) AS p95_words",
         "max(words) AS words_max",
-        "sum(chars * copies) / sum(if(chars IS NULL, NULL, copies)) AS chars_mean",
+        "sum(chars * copies) / sum(copies) FILTER (WHERE chars IS NOT NULL) AS chars_mean",
         "max(chars) AS chars_max",
         "concat(min(least_label), '-', max(greatest_label)) AS label_range",
     )
-    return scoped.unionByName(even_if_empty, allowMissingColumns=True).groupBy("split").agg(*map(F.expr, figures))
+    even_if_empty = prepared.sparkSession.sql(f"SELECT '{OVERALL}' AS split, 0L AS copies")
+    texts = _distinct_texts(prepared).unionByName(even_if_empty, allowMissingColumns=True)
+    return texts.groupBy("split").agg(*map(F.expr, figures))
 
 
 def null_profile(table: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def repeated_texts(prepared: DataFrame) -> DataFrame:
 
 def length_histogram(prepared: DataFrame) -> DataFrame:
     """Reviews per split and word count, with the share of the split that is at most that long."""
-    lengths = prepared.select("split", text.word_count("text_raw").alias("n_words"), F.length("text_raw").alias("chars"))
+    lengths = prepared.withColumns({"n_words": text.word_count("text_raw"), "chars": F.length("text_raw")})
     bins = lengths.groupBy("split", "n_words").agg(
         F.count("chars").alias("n_reviews"), F.avg("chars").alias("chars_mean"), F.max("chars").alias("chars_max")
     )

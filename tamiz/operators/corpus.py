@@ -63,7 +63,7 @@ def upsert(tracked: DataFrame, lines: DataFrame) -> DataFrame:
     newest = [F.max("line_id").alias("new_line_id"), F.max_by(F.struct(*_CONTENT), "line_id").alias("content")]
     changes = materialize(lines.groupBy("review_id").agg(*newest))
     changed_ids = changes.drop("content")
-    if fits_broadcast(tracked.sparkSession, changed_ids.agg(broadcast_size("review_id")).first()[0]):
+    if fits_broadcast(tracked.sparkSession, changed_ids.agg(broadcast_size("review_id", n_columns=2)).first()[0]):
         changed_ids = F.broadcast(changed_ids)
 
     supersedes = F.expr("new_line_id IS NOT NULL AND (line_id IS NULL OR line_id < new_line_id)")

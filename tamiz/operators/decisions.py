@@ -70,15 +70,17 @@ def display(records: DataFrame, key: str, rival: str = GRU) -> DataFrame:
 
 def review_queue(records: DataFrame) -> DataFrame:
     """The flagged submissions, numbered within their day of arrival with the most doubtful first."""
+    reason = "CASE WHEN NOT flag_duda THEN 'low_confidence' WHEN flag_baja_confianza THEN 'both' ELSE 'doubt' END"
     flagged = records.where("flag_duda OR flag_baja_confianza").select(
         "submission_id",
         utc_day("received_at").alias("received_day"),
-        F.expr("CASE WHEN NOT flag_duda THEN 'low_confidence' WHEN flag_baja_confianza THEN 'both' ELSE 'doubt' END AS reason"),
+        F.expr(reason).alias("reason"),
         "sentimiento",
         "confianza",
         *(name for name in records.columns if name.startswith("prediccion_")),
     )
     urgency = F.expr("array_position(array('both', 'doubt', 'low_confidence'), reason)")
+    order = [urgency, "confianza", "submission_id"]
     # Sorting reads its input twice, so the scores are stored first.
-    queue = number_within(materialize(flagged), "received_day", [urgency, "confianza", "submission_id"], "queue_position")
+    queue = number_within(materialize(flagged), "received_day", order, "queue_position")
     return queue.select("submission_id", "received_day", "queue_position", *flagged.columns[2:])

@@ -9,17 +9,19 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.cluster import materialize, small_table
 from tamiz.functions import metrics, text
 from tamiz.functions.classes import is_unsure
 from tamiz.operators.corpus import category
+from tamiz.operators.decisions import short_name
 from tamiz.operators.evaluation import champion
-from tamiz.settings import NAIVE_BAYES, PUBLISHED_DECIMALS
+from tamiz.settings import PUBLISHED_DECIMALS
 
 _MODELS = ("nb", "gru")
 
 
-def _both_matrices() -> list[str]:
-    return [f"{metrics.confusion_matrix('sentiment_id', f'{model}_id')} AS {model}" for model in _MODELS]
+def _both_matrices(count: str = "1") -> list[str]:
+    return [f"{metrics.confusion_matrix('sentiment_id', f'{model}_id', count)} AS {model}" for model in _MODELS]
 
 
 def _champion_of_matrices() -> str:
@@ -42,57 +44,43 @@ def by_category(scored: DataFrame) -> DataFrame:
 
 
 def by_flags(scored: DataFrame) -> DataFrame:
-    """Errors for each combination of the doubt and low-confidence flags.
+    """Errors for each combination of the doubt and low-confidence flags, empty ones included.
 
-    The champion is chosen on these same reviews, so one pass counts for either outcome and the
-    winner's counts are picked afterwards.
+    The champion is chosen on these same reviews. They are read once, into counts of the 108 kinds of
+    outcome, which settle both the champion and its flags.
     """
-    nb_wrong, gru_wrong = (f"{model}_id != sentiment_id" for model in _MODELS)
-
-    def if_champion(model: str) -> str:
-        conditions = {
-            "n_reviews": "true",
-            "nb_errors": nb_wrong,
-            "gru_errors": gru_wrong,
-            "champion_errors": f"{model}_id != sentiment_id",
-            "both_wrong": f"{nb_wrong} AND {gru_wrong}",
-        }
-        rows = []
-        for doubt, unsure in product((False, True), repeat=2):
-            inside = f"(nb_id != gru_id) = {doubt} AND {model}_unsure = {unsure}"
-            counts = (f"coalesce(sum(if({inside} AND {met}, count, 0)), 0) AS {name}" for name, met in conditions.items())
-            rows.append(f"struct({doubt} AS flag_duda, {unsure} AS flag_baja_confianza, {', '.join(counts)})")
-        return f"array({', '.join(rows)}) AS if_{model}_wins"
-
     unsure = (is_unsure(f"p_{model}").alias(f"{model}_unsure") for model in _MODELS)
-    kinds = scored.groupBy("sentiment_id", "nb_id", "gru_id", *unsure).count()
-    weighted = (f"{metrics.confusion_matrix('sentiment_id', f'{model}_id', 'count')} AS {model}" for model in _MODELS)
+    outcomes = materialize(scored.groupBy("sentiment_id", "nb_id", "gru_id", *unsure).count())
+    best = short_name(outcomes.selectExpr(*_both_matrices("count")).selectExpr(_champion_of_matrices()).first()[0])
+    counted = {
+        "n_reviews": "count > 0",
+        "nb_errors": "nb_id != sentiment_id",
+        "gru_errors": "gru_id != sentiment_id",
+        "champion_errors": f"{best}_id != sentiment_id",
+        "both_wrong": "sentiment_id NOT IN (nb_id, gru_id)",
+    }
+    combinations = product((False, True), repeat=2)
+    every_row = small_table(scored.sparkSession, combinations, "flag_duda BOOLEAN, flag_baja_confianza BOOLEAN")
     return (
-        kinds.selectExpr(*weighted, *map(if_champion, _MODELS))
-        .selectExpr(f"inline(if({_champion_of_matrices()} = '{NAIVE_BAYES}', if_nb_wins, if_gru_wins))")
+        outcomes.selectExpr("*", "nb_id != gru_id AS flag_duda", f"{best}_unsure AS flag_baja_confianza")
+        .unionByName(every_row, allowMissingColumns=True)
+        .groupBy(every_row.columns)
+        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counted.items()))
         .selectExpr("*", f"{metrics.ratio('champion_errors', 'n_reviews')} AS error_rate")
     )
 
 
-def with_slices(prepared: DataFrame) -> DataFrame:
-    """Add the slice of each kind that a review falls in: by length, by negations and by label."""
-    counted = prepared.withColumns(
-        {"tokens": F.size(text.neural_tokens("text_raw")), "negations": text.negation_count("text_raw")}
-    )
-    return counted.selectExpr(
-        "* EXCEPT (tokens, negations)",
-        """map(
-            'length', CASE WHEN tokens <= 2 THEN '0-2' WHEN tokens <= 35 THEN '3-35'
-                           WHEN tokens <= 72 THEN '36-72' ELSE '73+' END,
-            'negation', if(negations < 2, string(negations), '2+'),
-            'label', string(label_original)) AS slices""",
-    )
-
-
 def by_slice(scored: DataFrame) -> DataFrame:
-    """Errors and disagreements per slice of `with_slices`."""
+    """Errors and disagreements per slice. Each review counts once by length, by negations and by label."""
+    slices = """map(
+        'length', CASE WHEN tokens <= 2 THEN '0-2' WHEN tokens <= 35 THEN '3-35'
+                       WHEN tokens <= 72 THEN '36-72' ELSE '73+' END,
+        'negation', if(negations < 2, string(negations), '2+'),
+        'label', string(label_original))"""
     return (
-        scored.selectExpr("*", "explode(slices) AS (slice_kind, slice_name)")
+        scored.withColumn("tokens", F.size(text.neural_tokens("text_raw")))
+        .withColumn("negations", text.negation_count("text_raw"))
+        .selectExpr("*", f"explode({slices}) AS (slice_kind, slice_name)")
         .groupBy("slice_kind", "slice_name")
         .agg(
             F.count("*").alias("n_reviews"),

@@ -86,14 +86,13 @@ def champion(f1_naive_bayes: str, f1_rival: str, rival: str = GRU) -> str:
 
 
 def run_champions(stored_metrics: DataFrame) -> DataFrame:
-    """Per stored run: both macro F1s, the champion, and both models' metrics as a `comparison` map."""
+    """Per stored run: both macro F1s, the champion, and both models' metrics as a `comparison` struct."""
     figures = F.struct(*(name for name in stored_metrics.columns if name not in ("run_name", "usable")))
+    side_by_side = (F.max(F.when(F.col("model") == name, figures)).alias(name) for name in (NAIVE_BAYES, GRU))
     runs = stored_metrics.groupBy("run_name").agg(
         F.expr(f"max(f1_macro) FILTER (WHERE model = '{NAIVE_BAYES}') AS f1_macro_nb"),
         F.expr(f"max(f1_macro) FILTER (WHERE model = '{GRU}') AS f1_macro_gru"),
-        F.struct(*(F.max(F.when(F.col("model") == name, figures)).alias(name) for name in (NAIVE_BAYES, GRU))).alias(
-            "comparison"
-        ),
+        F.struct(*side_by_side).alias("comparison"),
     )
     return runs.selectExpr("run_name", f"{champion('f1_macro_nb', 'f1_macro_gru')} AS champion", "* EXCEPT (run_name)")
 

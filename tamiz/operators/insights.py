@@ -4,9 +4,12 @@ the time it is joined, ranked or windowed.
 `classified` always means submissions with their `probabilities` and `predicted_id`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tamiz.cluster import small_table
 from tamiz.functions.classes import class_counts
 from tamiz.functions.metrics import ratio
 from tamiz.functions.utc import utc_day
@@ -16,16 +19,16 @@ from tamiz.operators.ranking import top_per_group
 from tamiz.operators.terms import distinct_terms
 
 
-def sentiment_figures() -> list[Column]:
+def _sentiment_figures() -> list[Column]:
     """Aggregates over `predicted_id`: reviews in all and per class, and the share of negative ones."""
-    negative_share = ratio("count_if(predicted_id = 0)", "count(predicted_id)")
-    return [F.count("predicted_id").alias("n_reviews"), *class_counts("predicted_id"), F.expr(f"{negative_share} AS negative_share")]
+    negative_share = F.expr(ratio("count_if(predicted_id = 0)", "count(predicted_id)")).alias("negative_share")
+    return [F.count("predicted_id").alias("n_reviews"), *class_counts("predicted_id"), negative_share]
 
 
 def by_product(classified: DataFrame, prepared: DataFrame) -> DataFrame:
     """Each product's predicted sentiment and stars, next to its record among the labelled reviews."""
     recent = classified.groupBy("product_id").agg(
-        *sentiment_figures(),
+        *_sentiment_figures(),
         F.avg(F.array_max("probabilities")).alias("mean_confidence"),
         F.expr("avg(stars) FILTER (WHERE stars BETWEEN 1 AND 5) AS mean_stars"),
     )
@@ -37,7 +40,7 @@ def by_product(classified: DataFrame, prepared: DataFrame) -> DataFrame:
 
 def worst_per_category(classified: DataFrame, k: int) -> DataFrame:
     """The `k` products of each category with the most negative submissions."""
-    products = classified.groupBy(category(), "product_id").agg(*sentiment_figures()).where("n_negativo > 0")
+    products = classified.groupBy(category(), "product_id").agg(*_sentiment_figures()).where("n_negativo > 0")
     order = [F.desc("n_negativo"), "n_reviews", "product_id"]
     return top_per_group(products, "product_category", order, k, "product_rank").select(
         "product_category", "product_rank", "product_id", "n_reviews", "n_negativo", "negative_share"
@@ -46,10 +49,18 @@ def worst_per_category(classified: DataFrame, k: int) -> DataFrame:
 
 def daily_trend(classified: DataFrame, prior_days: int) -> DataFrame:
     """Sentiment per category and day submitted, with the `prior_days` before it for comparison."""
-    days = classified.groupBy(category(), utc_day("submitted_at").alias("submitted_day")).agg(*sentiment_figures())
+    days = classified.groupBy(category(), utc_day("submitted_at").alias("submitted_day")).agg(*_sentiment_figures())
     before = Window.partitionBy("product_category").orderBy(F.unix_date("submitted_day")).rangeBetween(-prior_days, -1)
     reviews, negative = F.sum("n_reviews").over(before), F.sum("n_negativo").over(before)
-    return days.withColumns({"prior_reviews": F.coalesce(reviews, F.lit(0)), "prior_negative_share": negative / reviews})
+    prior = {"prior_reviews": F.coalesce(reviews, F.lit(0)), "prior_negative_share": negative / reviews}
+    return days.withColumns(prior)
+
+
+def by_topic(classified: DataFrame, assigned: DataFrame, topic_ids: Iterable[int]) -> DataFrame:
+    """Sentiment per topic, given each submission's `tema_id` in `assigned`. Every topic gets a row."""
+    both = classified.join(assigned.select("submission_id", "tema_id").hint("merge"), "submission_id")
+    every_topic = small_table(classified.sparkSession, zip(topic_ids), "tema_id INT")
+    return both.unionByName(every_topic, allowMissingColumns=True).groupBy("tema_id").agg(*_sentiment_figures())
 
 
 def complaint_terms(reviews: DataFrame, k: int) -> DataFrame:
@@ -63,7 +74,7 @@ def complaint_terms(reviews: DataFrame, k: int) -> DataFrame:
     totals = Lookup.of(by_kind(reviews, "total").where("negative_total > 0 AND other_total > 0"), "product_category")
     terms = by_kind(distinct_terms(reviews), "reviews", "term").where("negative_reviews > 0")
     # Within a category all gaps have one denominator, so their numerators order them exactly.
-    numerator = "CAST(negative_reviews AS DECIMAL(18)) * other_total - CAST(other_reviews AS DECIMAL(18)) * negative_total"
+    numerator = "negative_reviews::DECIMAL(18) * other_total - other_reviews::DECIMAL(18) * negative_total"
     gaps = totals.join(terms, "inner").withColumn("numerator", F.expr(numerator)).where("numerator > 0")
     return top_per_group(gaps, "product_category", [F.desc("numerator"), "term"], k, "term_rank").selectExpr(
         "product_category",

@@ -12,15 +12,16 @@ from tamiz.settings import SEED
 BROADCAST_SETTING = "spark.tamiz.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
-_BYTES_PER_ROW = 80
-_HOT_KEY_SAMPLE = 0.01
+_ROW_OVERHEAD_BYTES = 40
+_SAMPLE_FRACTION = 0.01
+_FEW_FACTS = 20_000_000
 _MAX_HOT_KEYS = 100_000
 _MAX_HOT_KEY_BYTES = 256
 
 
-def broadcast_size(key: str) -> Column:
-    """Aggregate: the bytes that a table of `key` and a few numbers takes when broadcast."""
-    return F.expr(f"coalesce(sum(octet_length({key})), 0) + {_BYTES_PER_ROW} * count(*)")
+def broadcast_size(key: str, n_columns: int) -> Column:
+    """Aggregate: the bytes needed to broadcast a table whose only variable-size column is `key`."""
+    return F.expr(f"coalesce(sum(octet_length({key})), 0) + {_ROW_OVERHEAD_BYTES + 8 * n_columns} * count(*)")
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -40,7 +41,7 @@ class Lookup:
     def of(cls, rows: DataFrame, key: str) -> "Lookup":
         """Compute `rows` once and measure them."""
         stored = materialize(rows)
-        return cls(stored, key, stored.agg(broadcast_size(key)).first()[0])
+        return cls(stored, key, stored.agg(broadcast_size(key, len(rows.columns))).first()[0])
 
     @property
     def is_small(self) -> bool:
@@ -56,9 +57,12 @@ class Lookup:
     ) -> DataFrame:
         """`expand(facts)` joined to the table on its key; `how` is "left" or "inner".
 
-        A small table is broadcast. For a large one, a sample of the facts tells the hot keys, whose
-        rows meet a bounded broadcast where they are; only rows of the remaining, rare keys are
-        shuffled. The sample decides the route of a row, never the result.
+        There are three routes. A sample of the facts helps to choose, but never changes the result.
+
+        - A small table is broadcast.
+        - For few facts, such as a micro-batch, only the entries they need are broadcast.
+        - Otherwise rows with a hot key meet a bounded broadcast where they are, and only rows with
+          the remaining, rare keys are shuffled.
 
         `expand` turns a fact into many keyed rows, such as a review into its terms. With `cluster_by`,
         a partition count and a column, the result is partitioned that way, and facts are moved
@@ -72,15 +76,26 @@ class Lookup:
         if self.is_small:
             return keyed.join(F.broadcast(self.rows), self.key, how)
 
-        hot_keys = self._hot_keys(expand(facts.sample(_HOT_KEY_SAMPLE, SEED)))
-        is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
-        hot_entries = F.broadcast(self.rows.join(hot_keys, is_hot, "left_semi"))
-        hot = keyed.join(hot_keys, is_hot, "left_semi").join(hot_entries, self.key, how)
-        rare = keyed.join(hot_keys, is_hot, "left_anti").join(self.rows, self.key, how)
+        wanted = F.col(self.key).alias("wanted")
+        sampled = materialize(expand(facts.sample(_SAMPLE_FRACTION, SEED)).groupBy(wanted).count())
+        if (sampled.agg(F.sum("count")).first()[0] or 0) <= _FEW_FACTS * _SAMPLE_FRACTION:
+            needed = Lookup.of(expand(facts).select(wanted).distinct(), "wanted")
+            if needed.is_small:
+                return keyed.join(self._entries_for(needed.rows), self.key, how)
+
+        hot_keys = _hottest(sampled)
+        hot = self._among(keyed, hot_keys, "left_semi").join(self._entries_for(hot_keys), self.key, how)
+        rare = self._among(keyed, hot_keys, "left_anti").join(self.rows, self.key, how)
         return hot.unionByName(clustered(rare))
 
-    def _hot_keys(self, sample: DataFrame) -> DataFrame:
-        counts = sample.groupBy(F.col(self.key).alias("hot_key")).count()
-        short = counts.where(f"hot_key IS NULL OR octet_length(hot_key) <= {_MAX_HOT_KEY_BYTES}")
-        hottest = short.where("count > 1").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-        return F.broadcast(materialize(hottest.select("hot_key")))
+    def _among(self, rows: DataFrame, few_keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(few_keys), F.col(self.key).eqNullSafe(F.col("wanted")), how)
+
+    def _entries_for(self, few_keys: DataFrame) -> DataFrame:
+        return F.broadcast(self._among(self.rows, few_keys, "left_semi"))
+
+
+def _hottest(sampled: DataFrame) -> DataFrame:
+    """The most frequent sampled keys, null included, bounded in number and in length."""
+    repeated = sampled.where(f"count > 1 AND coalesce(octet_length(wanted), 0) <= {_MAX_HOT_KEY_BYTES}")
+    return materialize(repeated.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("wanted"))

@@ -1,5 +1,6 @@
 """An exact, repeatable sample with a chosen number of reviews per split and class."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from tamiz.cluster import materialize
 from tamiz.operators.ranking import number_rows
 from tamiz.settings import CLASS_IDS, SEED, SPLITS
 
+log = logging.getLogger(__name__)
+
 STRATA = tuple(product(SPLITS, CLASS_IDS))
 
 
@@ -74,6 +77,8 @@ def draw(prepared: DataFrame, wanted: Mapping[tuple[str, int], int], seed: int =
         .drop("stratum", "lot")
     )
     lacking = {stratum: n - size for stratum, n, size in zip(STRATA, asked, sizes) if n > size}
+    if lacking:
+        log.warning("the sample is short; reviews lacking per split and class: %s", lacking)
     return Sample(reviews, dict(zip(STRATA, taken)), lacking)
 
 

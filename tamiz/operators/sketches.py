@@ -51,10 +51,12 @@ def estimated_audit(prepared: DataFrame) -> DataFrame:
 
 def estimated_vocabulary_size(reviews: DataFrame) -> DataFrame:
     """Exact occurrences and estimated distinct terms of `words`, per `sentiment_label` and term length."""
-    terms = reviews.select(
-        "sentiment_label", _merge_group(), F.size("words").alias("first_pair"), text.words_and_pairs("words").alias("terms")
-    ).selectExpr("* EXCEPT (terms)", "posexplode_outer(terms) AS (position, term)")
-    sketches = terms.groupBy("sentiment_label", F.expr("if(position < first_pair, 1, 2) AS n_words"), "merge_group").agg(
+    terms = (
+        reviews.select("sentiment_label", F.size("words").alias("length"), text.words_and_pairs("words").alias("terms"))
+        .selectExpr("sentiment_label", "length", "posexplode_outer(terms) AS (position, term)")
+        .withColumn("n_words", F.expr("if(position < length, 1, 2)"))
+    )
+    sketches = terms.groupBy("sentiment_label", "n_words", _merge_group()).agg(
         F.count("term").alias("occurrences"), F.hll_sketch_agg(text.short_digest("term"), _HLL_BITS).alias("sketch")
     )
     every_row = reviews.sparkSession.sql(

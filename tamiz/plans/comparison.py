@@ -15,7 +15,9 @@ from tamiz.sources.tables import Tables
 from tamiz.sources.versions import Versions
 
 
-def _scored(spark: SparkSession, data_dir: str, choose: Callable[[Inputs], DataFrame] = Inputs.leak_free_test) -> DataFrame:
+def _scored(
+    spark: SparkSession, data_dir: str, choose: Callable[[Inputs], DataFrame] = Inputs.leak_free_test
+) -> DataFrame:
     """The chosen reviews with both models' probabilities and predicted classes."""
     inputs = Inputs(spark, data_dir)
     import_gru = partial(inputs.imported_gru, inputs.checked_network())
@@ -58,7 +60,7 @@ def doubt_signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break both classifiers' test errors down by text length, number of negations and original label."""
-    return error_analysis.by_slice(error_analysis.with_slices(_scored(spark, data_dir)))
+    return error_analysis.by_slice(_scored(spark, data_dir))
 
 
 def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

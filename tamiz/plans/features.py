@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip markup and normalise white space in every raw review, and measure what is left."""
-    cleaned = Tables(spark, data_dir).read_spread("reviews_raw").select("review_id", text.clean("text").alias("text_raw"))
+    raw = Tables(spark, data_dir).read_spread("reviews_raw")
+    cleaned = raw.select("review_id", text.clean("text").alias("text_raw"))
     return cleaned.withColumns({"n_words": text.word_count("text_raw"), "n_chars": F.length("text_raw")})
 
 
@@ -79,7 +80,8 @@ def topic_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
     """Fit and save the topic model's vocabulary: the most frequent content words and pairs of train."""
     inputs = Inputs(spark, data_dir)
     vocabulary = TopicVocabulary.fit(with_topic_words(inputs.train, inputs.tables.stop_words()))
-    return publish_table(spark.createDataFrame(vocabulary.table), f"{output_folder(spark, output_dir)}/topic_vocabulary")
+    table = spark.createDataFrame(vocabulary.table)
+    return publish_table(table, f"{output_folder(spark, output_dir)}/topic_vocabulary")
 
 
 def topic_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +126,16 @@ def token_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every review as a fixed number of word ids, with unknown words marked."""
     inputs = Inputs(spark, data_dir)
-    return inputs.prepared.withColumn("tokens", text.neural_tokens("text_raw")).select(
-        "review_id", "split", "sentiment_id", inputs.word_index().encode("tokens").alias("ids"), F.size("tokens").alias("n_tokens")
-    )
+    ids = inputs.word_index().encode("tokens").alias("ids")
+    reviews = inputs.prepared.withColumn("tokens", text.neural_tokens("text_raw"))
+    return reviews.select("review_id", "split", "sentiment_id", ids, F.size("tokens").alias("n_tokens"))
 
 
 def sequence_settings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the short and the long sequence settings by how much text each of them loses."""
     inputs = Inputs(spark, data_dir)
-    return index_coverage.sequence_losses(inputs.prepared, inputs.word_index().table(spark), [SHORT_SEQUENCES, LONG_SEQUENCES])
+    index = inputs.word_index().table(spark)
+    return index_coverage.sequence_losses(inputs.prepared, index, [SHORT_SEQUENCES, LONG_SEQUENCES])
 
 
 def parse_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +156,8 @@ def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the word index, and of the running train text, has a pretrained vector."""
     inputs = Inputs(spark, data_dir)
     counts = materialize(word_counts(inputs.train))
-    return embedding.coverage(WordIndex.of(counts, LONG_SEQUENCES), counts, inputs.tables.read_spread("word_vector_lines"))
+    index = WordIndex.of(counts, LONG_SEQUENCES)
+    return embedding.coverage(index, counts, inputs.tables.read_spread("word_vector_lines"))
 
 
 def pooled_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.cluster import output_folder, together
+from tamiz.cluster import materialize, output_folder
 from tamiz.functions.text import has_content
 from tamiz.kernels.descent import Weights
 from tamiz.kernels.gru import Gru
@@ -39,13 +39,12 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str, prepared: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
-        if prepared is not None:
-            self.prepared = prepared
+        self._prepared = prepared
 
     @cached_property
     def prepared(self) -> DataFrame:
-        """The valid reviews of all splits, cleaned and classed."""
-        return prepare(self.tables.read_spread("reviews_raw"))
+        """The valid reviews of all splits, cleaned and classed: those given, or else those of the folder."""
+        return prepare(self.tables.read_spread("reviews_raw")) if self._prepared is None else self._prepared
 
     @property
     def train(self) -> DataFrame:
@@ -74,10 +73,10 @@ class Inputs:
         return Inputs(self.spark, self.tables.folder, prepare(merged))
 
     def leak_free_test(self) -> DataFrame:
-        """The test reviews whose text train lacks: the one set that all models are judged on."""
+        """The test reviews whose text train lacks: the one set that all models are judged on, stored once."""
         leaks = Leaks(self.test, self.train)
         log.info("removed %d test reviews whose text is also in train", leaks.count())
-        return leaks.removed()
+        return materialize(leaks.removed())
 
     def submissions(self, *columns: str) -> DataFrame:
         """Each submission once, however often it was sent: its id, its text and the given columns."""
@@ -109,7 +108,7 @@ class Inputs:
         """Fit the word index and look up its pretrained vectors."""
         index = self.word_index()
         vectors = embedding.pretrained(index, self.tables.read_spread("word_vector_lines"))
-        log.info("%.1f%% of the %d indexed words have a pretrained vector", embedding.coverage_pct(vectors), len(index.words))
+        log.info("%.1f%% of the indexed words have a pretrained vector", embedding.coverage_pct(vectors))
         return index, vectors
 
     def checked_network(self) -> Weights:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize, together
 from tamiz.functions.classes import likeliest
+from tamiz.models.naive_bayes import NaiveBayes
 from tamiz.models.topics import NO_TOPIC_ID, with_topic_words
 from tamiz.models.word_index import WordIndex, word_counts
 from tamiz.operators import index_coverage, insights, sketches
@@ -13,10 +14,14 @@ from tamiz.plans.inputs import Inputs
 from tamiz.settings import LONG_SEQUENCES
 
 
+def _classify(model: NaiveBayes, submissions: DataFrame) -> DataFrame:
+    return model.classify(submissions, "text").withColumn("predicted_id", likeliest("probabilities"))
+
+
 def _classified(inputs: Inputs, needed: str, *others: str) -> DataFrame:
     """Naive Bayes's view of each readable submission that has a value in the column `needed`."""
     submissions = inputs.readable_submissions(needed, *others).where(F.isnotnull(needed))
-    return inputs.naive_bayes().classify(submissions, "text").withColumn("predicted_id", likeliest("probabilities"))
+    return _classify(inputs.naive_bayes(), submissions)
 
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +45,9 @@ def topic_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     classifier, topics = together(spark, inputs.naive_bayes, inputs.topic_model)
     topics = topics.named(inputs.tables.topic_names(topics.n_topics))
-    assigned = topics.assign(inputs.readable_submissions(), "text").select("submission_id", "tema_id", "text")
-    classified = classifier.classify(assigned, "text").select("tema_id", likeliest("probabilities").alias("predicted_id"))
-    every_topic = spark.range(NO_TOPIC_ID, topics.n_topics, numPartitions=1).selectExpr("int(id) AS tema_id")
-    counts = classified.unionByName(every_topic, allowMissingColumns=True).groupBy("tema_id").agg(*insights.sentiment_figures())
+    submissions = inputs.readable_submissions()
+    topic_ids = range(NO_TOPIC_ID, topics.n_topics)
+    counts = insights.by_topic(_classify(classifier, submissions), topics.assign(submissions, "text"), topic_ids)
     return counts.select("tema_id", topics.topic_name("tema_id").alias("tema_nombre"), *counts.columns[1:])
 
 

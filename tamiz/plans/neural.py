@@ -9,9 +9,9 @@ from tamiz.cluster import materialize, small_table, together
 from tamiz.kernels.gru import Gru
 from tamiz.kernels.pooled import PooledLogistic
 from tamiz.models import embedding
-from tamiz.models.store import ModelStore, describe
+from tamiz.models.assessment import describe, predict
+from tamiz.models.store import ModelStore
 from tamiz.models.training import Training, train_classifier
-from tamiz.operators import evaluation
 from tamiz.plans.inputs import Inputs, model_store
 from tamiz.settings import (
     CHALLENGER_TRAINING,
@@ -46,13 +46,17 @@ def _train_own_gru(inputs: Inputs) -> Training:
 
 
 # The classifiers that can be trained to rival Naive Bayes.
-RIVALS = {"challenger": _train_challenger, "gru_frozen_vectors": _train_frozen_gru, "gru_own_embeddings": _train_own_gru}
+RIVALS = {
+    "challenger": _train_challenger,
+    "gru_frozen_vectors": _train_frozen_gru,
+    "gru_own_embeddings": _train_own_gru,
+}
 
 
 def _train_and_test(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame:
     training, test = together(inputs.spark, lambda: RIVALS[rival](inputs), inputs.leak_free_test)
     saved = store.save_trained(training)
-    predicted = materialize(evaluation.predictions(saved.model.classify(test.select("review_id", "sentiment_id", "text_raw"))))
+    predicted = materialize(predict(saved.model, test))
     details = {
         "training_epochs": len(training.history),
         "vector_coverage_pct": embedding.coverage_pct(saved.model.vectors),
@@ -75,8 +79,7 @@ def _learning_curves(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame
 def gru_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the validation and test reviews with the imported GRU, giving each class's probability."""
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.held_out.select("review_id", "split", "sentiment_id", "text_raw")
-    return evaluation.predictions(inputs.imported_gru(inputs.checked_network()).classify(reviews))
+    return predict(inputs.imported_gru(inputs.checked_network()), inputs.held_out, "split")
 
 
 def train_gru_frozen_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,7 +99,7 @@ def challenger_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     """Train and save the challenger, a logistic regression on pooled vectors, and classify all splits."""
     inputs = Inputs(spark, data_dir)
     saved = model_store(spark, output_dir).save_trained(_train_challenger(inputs))
-    return evaluation.predictions(saved.model.classify(inputs.prepared.select("review_id", "split", "sentiment_id", "text_raw")))
+    return predict(saved.model, inputs.prepared, "split")
 
 
 def challenger_training_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 -- uses: text_forms
 SELECT text, term, count(*) AS tf
 FROM (
-    SELECT text, unnest(classic_words || [classic_words[i] || ' ' || classic_words[i + 1] FOR i IN range(1, len(classic_words))]) AS term
-    FROM text_forms
+    SELECT text, unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS term
+    FROM (SELECT text, classic_words AS words FROM text_forms)
 )
 GROUP BY ALL

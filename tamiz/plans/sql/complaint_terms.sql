@@ -10,7 +10,8 @@ WITH categories AS (
     GROUP BY ALL
 )
 SELECT product_category,
-       (row_number() OVER (PARTITION BY product_category ORDER BY other_reviews * a - negative_reviews * b, term))::INT AS term_rank,
+       (row_number() OVER (PARTITION BY product_category ORDER BY other_reviews * a - negative_reviews * b, term))::INT
+           AS term_rank,
        term, negative_reviews, other_reviews, negative_reviews / a - other_reviews / b AS share_gap
 FROM counts JOIN categories USING (product_category)
 WHERE negative_reviews * b > other_reviews * a

@@ -5,12 +5,15 @@ WITH objects AS (
     FROM delivery_lines
 ), typed AS (
     SELECT line_id,
-           if(json_type(record, 'review_id') LIKE '%BIGINT', try_cast(record ->> 'review_id' AS BIGINT), NULL) AS review_id,
+           if(json_type(record, 'review_id') LIKE '%BIGINT', try_cast(record ->> 'review_id' AS BIGINT), NULL)
+               AS review_id,
            if(json_type(record, 'text') = 'VARCHAR', record ->> 'text', NULL) AS text,
            if(json_type(record, 'label') LIKE '%BIGINT', try_cast(record ->> 'label' AS INT), NULL) AS label,
            split,
-           if(json_type(record, 'product_id') LIKE '%BIGINT', try_cast(record ->> 'product_id' AS BIGINT), NULL) AS product_id,
-           if(json_type(record, 'product_category') = 'VARCHAR', record ->> 'product_category', NULL) AS product_category,
+           if(json_type(record, 'product_id') LIKE '%BIGINT', try_cast(record ->> 'product_id' AS BIGINT), NULL)
+               AS product_id,
+           if(json_type(record, 'product_category') = 'VARCHAR', record ->> 'product_category', NULL)
+               AS product_category,
            record
     FROM objects
 )

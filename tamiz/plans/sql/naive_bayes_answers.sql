@@ -1,6 +1,7 @@
 -- uses: naive_bayes_fits, prepared, classic_terms, cleaned_texts
 WITH questions AS (
-    SELECT unnest(CASE split WHEN 'train' THEN ['fold_' || (review_id % 5 + 5) % 5] ELSE ['whole', 'words_only'] END) AS fit,
+    SELECT unnest(CASE split WHEN 'train' THEN ['fold_' || (review_id % 5 + 5) % 5] ELSE ['whole', 'words_only'] END)
+               AS fit,
            coalesce(text_raw, '') AS text
     FROM prepared
     UNION

@@ -13,7 +13,11 @@ WITH train AS (FROM prepared WHERE split = 'train'), members AS (
     WHERE fit != 'words_only' OR NOT contains(term, ' ')
 ), weights AS (
     SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY fit, review_id)) AS weight
-    FROM (SELECT *, (1 + ln(tf)) * (ln((1 + n) / (1 + doc_freq)) + 1) AS raw FROM counted WHERE doc_freq BETWEEN 2 AND 0.95 * n)
+    FROM (
+        SELECT *, (1 + ln(tf)) * (ln((1 + n) / (1 + doc_freq)) + 1) AS raw
+        FROM counted
+        WHERE doc_freq BETWEEN 2 AND 0.95 * n
+    )
 ), priors AS (
     SELECT fit, sentiment_id, (sum(count(*)) OVER (PARTITION BY fit))::BIGINT AS n, ln(count(*) / n) AS log_prior
     FROM members

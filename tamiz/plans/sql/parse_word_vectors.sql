@@ -3,7 +3,8 @@ WITH pieces AS (
     FROM word_vector_lines
 ), numbers AS (
     SELECT piece[1] AS word, line_no,
-           [try_cast(x AS FLOAT) FOR x IN piece[2:] IF regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')] AS vector
+           [try_cast(x AS FLOAT) FOR x IN piece[2:]
+            IF regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')] AS vector
     FROM pieces
     WHERE len(piece) = 301 AND piece[1] != ''
 )

@@ -8,5 +8,6 @@ WITH dimensions AS (
     FROM (SELECT review_id, dimension, count(*) AS n, avg(value) AS mean FROM dimensions GROUP BY ALL)
     GROUP BY review_id
 )
-SELECT review_id, coalesce(n_vectors, 0)::INT AS n_vectors, coalesce(vector, list_resize([]::DOUBLE[], 300, 0)) AS vector
+SELECT review_id, coalesce(n_vectors, 0)::INT AS n_vectors,
+       coalesce(vector, list_resize([]::DOUBLE[], 300, 0)) AS vector
 FROM padded_sequences LEFT JOIN means USING (review_id)

@@ -1,7 +1,8 @@
 -- uses: cleaned_texts
 WITH lowered AS (
     -- lower() lacks the two context rules of full case mapping: dotted I and final sigma.
-    SELECT text, lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\p{Lu}|\p{Ll})Σ($|\PL)', '\1ς\2', 'g')) AS small
+    SELECT text,
+           lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\p{Lu}|\p{Ll})Σ($|\PL)', '\1ς\2', 'g')) AS small
     FROM (SELECT text FROM cleaned_texts UNION SELECT text_raw FROM cleaned_texts)
 ), marked AS (
     SELECT *, array_to_string([

@@ -4,7 +4,8 @@ WITH arrivals AS (
     FROM submissions
 ), words AS (
     SELECT month_start, word, idx, count(*) AS n
-    FROM (SELECT month_start, unnest(tokens) AS word FROM arrivals JOIN text_forms USING (text)) LEFT JOIN token_index USING (word)
+    FROM (SELECT month_start, unnest(tokens) AS word FROM arrivals JOIN text_forms USING (text))
+    LEFT JOIN token_index USING (word)
     GROUP BY ALL
 )
 SELECT month_start, n_submissions, coalesce(sum(n), 0)::BIGINT AS n_tokens,

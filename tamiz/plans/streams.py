@@ -55,12 +55,14 @@ def stream_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def stream_merge_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the stored raw corpus current by upserting delivered lines as they arrive, in any order."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/merge_stream"
-    deliveries.start_merge(replay(tables, "delivery_lines", folder), tables.read("reviews_raw"), folder).awaitTermination()
+    lines = replay(tables, "delivery_lines", folder)
+    deliveries.start_merge(lines, tables.read("reviews_raw"), folder).awaitTermination()
     return deliveries.read_merged(spark, folder).drop("status")
 
 
 def stream_leakage_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert as soon as a delivery makes train and test share a text that they did not share."""
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/leakage_stream"
-    deliveries.start_leakage_watch(replay(inputs.tables, "delivery_lines", folder), inputs.prepared, folder).awaitTermination()
+    lines = replay(inputs.tables, "delivery_lines", folder)
+    deliveries.start_leakage_watch(lines, inputs.prepared, folder).awaitTermination()
     return deliveries.read_alerts(spark, folder)

@@ -9,7 +9,9 @@ from tamiz.plans.inputs import Inputs, model_store
 from tamiz.settings import TOPICS
 from tamiz.sources.tables import topic_key
 
-_COUNT_CHOICE_SCHEMA = "n_topics INT, perplexity DOUBLE, mean_coherence DOUBLE, distinct_term_share DOUBLE, is_best BOOLEAN"
+_COUNT_CHOICE_SCHEMA = (
+    "n_topics INT, perplexity DOUBLE, mean_coherence DOUBLE, distinct_term_share DOUBLE, is_best BOOLEAN"
+)
 _CARRIED_NAME_SCHEMA = (
     "topic_id INT, old_topic_id INT, similarity DOUBLE, topic_name STRING, needs_review BOOLEAN, terms ARRAY<STRING>"
 )
@@ -50,7 +52,7 @@ def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.topic_model()
     leading = [terms for terms in model.leading_terms() if terms]
     scores = topic_quality.coherences(leading, with_topic_words(inputs.train, model.stop_words))
-    rows = [(topic, terms, score, model.vocabulary.n_reviews) for topic, (terms, score) in enumerate(zip(leading, scores))]
+    rows = [(topic, leading[topic], score, model.vocabulary.n_reviews) for topic, score in enumerate(scores)]
     return small_table(spark, rows, "topic_id INT, terms ARRAY<STRING>, coherence DOUBLE, n_reviews BIGINT")
 
 

@@ -49,8 +49,11 @@ def to_table(spark: SparkSession, documents: Iterable[dict[str, Any]]) -> DataFr
     """The published metrics of some metric files, one row each."""
     ratios = ", ".join(f"{name} DOUBLE" for name in (*_RATIOS, *per_class("f1")))
     schema = StructType.fromDDL(f"model STRING, test_reviews BIGINT, {ratios}, confusion_matrix ARRAY<ARRAY<BIGINT>>")
-    rows = [document | dict(zip(per_class("f1"), map(document["f1_per_class"].get, CLASS_NAMES))) for document in documents]
-    return small_table(spark, [[row[name] for name in schema.names] for row in rows], schema)
+    rows = []
+    for document in documents:
+        f1s = {column: document["f1_per_class"][name] for column, name in zip(per_class("f1"), CLASS_NAMES)}
+        rows.append([(document | f1s)[column] for column in schema.names])
+    return small_table(spark, rows, schema)
 
 
 def write_document(spark: SparkSession, folder: str, document: dict[str, Any]) -> None:

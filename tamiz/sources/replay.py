@@ -9,22 +9,25 @@ from tamiz.sources.tables import Tables
 from tamiz.sources.versions import Versions
 
 _BYTES_PER_FILE = 16 * 2**20
+_MAX_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
-def replay(tables: Tables, name: str, stream_folder: str, batches: int = 3) -> DataFrame:
-    """Stream every row of a table, in about `batches` micro-batches.
+def replay(tables: Tables, name: str, stream_folder: str, min_batches: int = 3) -> DataFrame:
+    """Stream every row of a table, in micro-batches of a size that the cluster handles with ease.
 
     A table of many files is streamed in place. Any other is first cut into files under
     `stream_folder`, once, so that a restarted stream finds the same files again.
     """
-    spark, path = tables.spark, tables.path(name)
-    table = tables.read(name)
-    n_files = len(table.inputFiles())
-    if n_files < batches:
-        n_files = batches * math.ceil(max(files.size_in_bytes(spark, path), 1) / batches / _BYTES_PER_FILE)
-        staged = Versions(spark, f"{stream_folder}/arrivals")
-        if not staged.all():
-            with staged.publish() as version:
-                table.repartition(n_files).write.parquet(version)
+    spark, path, table = tables.spark, tables.path(name), tables.read(name)
+    n_bytes, n_files = max(files.size_in_bytes(spark, path), 1), len(table.inputFiles())
+    staged = Versions(spark, f"{stream_folder}/arrivals")
+    if n_files < min_batches and not staged.all():
+        with staged.publish() as version:
+            table.repartition(min_batches * math.ceil(n_bytes / min_batches / _BYTES_PER_FILE)).write.parquet(version)
+    if staged.all():
         path = staged.latest()
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(path)
+        n_files = len(files.find(spark, path, "*.parquet"))
+
+    batch_bytes = spark.sparkContext.defaultParallelism * _MAX_BATCH_BYTES_PER_CORE
+    files_per_batch = max(n_files // max(min_batches, math.ceil(n_bytes / batch_bytes)), 1)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

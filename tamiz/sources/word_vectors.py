@@ -19,6 +19,7 @@ def parse(lines: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
     """Every line as `line_no`, `word`, `vector` and `like_header`; a damaged line has no vector."""
     well_formed = F.col("line").rlike(rf"\A[^ ]++(?: {_NUMBER}){{{size}}}+\z")
     numbers = F.when(well_formed, F.slice(F.split("line", " "), 2, size).cast("array<float>"))
+    is_finite = F.expr("greatest(array_max(vector), -array_min(vector)) < float('inf')")
     return (
         lines.withColumn("line", F.rtrim("line", F.lit(WHITE_SPACE)))
         .select(
@@ -28,7 +29,7 @@ def parse(lines: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
             # A one-row generator keeps Spark from repeating the parse in later filters.
             F.explode(F.array(numbers)).alias("vector"),
         )
-        .withColumn("vector", F.expr("if(greatest(array_max(vector), -array_min(vector)) < float('inf'), vector, NULL)"))
+        .withColumn("vector", F.when(is_finite, F.col("vector")))
     )
 
 

@@ -18,8 +18,9 @@ Trigger = Mapping[str, Any]
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a stream running.
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tamiz.cluster import cached, together
+from tamiz.cluster import together
 from tamiz.functions import text
 from tamiz.operators import corpus
 from tamiz.operators.lookup import Lookup
@@ -59,7 +59,8 @@ def _current(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     next_batch = files.read_json(spark, f"{snapshot}/snapshot.json")["next_batch"]
     pending = [batch for batch in published_batches(spark, folder).all() if version_number(batch) >= next_batch]
     changes = read_table(spark, deliveries.ACCEPTED_SCHEMA, *(f"{batch}/changes" for batch in pending))
-    return corpus.upsert(read_table(spark, corpus.TRACKED_SCHEMA, f"{snapshot}/reviews"), changes), next_batch + len(pending)
+    stored = read_table(spark, corpus.TRACKED_SCHEMA, f"{snapshot}/reviews")
+    return corpus.upsert(stored, changes), next_batch + len(pending)
 
 
 def read_merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +99,9 @@ def _new_leaks(sightings: DataFrame) -> DataFrame:
     return texts.where("train_reviews > 0 AND test_reviews > 0 AND NOT already_shared")
 
 
-def start_leakage_watch(lines: DataFrame, stored: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_leakage_watch(
+    lines: DataFrame, stored: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Alert on each text that deliveries put into both train and test, given the `stored` prepared reviews.
 
     Who has which text is kept as digests. A batch looks up only the texts it touches, and writes an
@@ -116,8 +119,10 @@ def start_leakage_watch(lines: DataFrame, stored: DataFrame, folder: str, trigge
             lambda: Lookup.of(arrived.select("digest").distinct(), "digest"),
             lambda: arrived.drop("text_raw").write.parquet(f"{path}/sightings"),
         )
-        known = read_table(spark, _SIGHTING_SCHEMA, index.latest(), *_parts(spark, folder, "sightings"), f"{path}/sightings")
-        alerts = _new_leaks(touched.join(known, "inner")).join(arrived.select("digest", "text_raw").distinct(), "digest")
+        delivered_so_far = [*_parts(spark, folder, "sightings"), f"{path}/sightings"]
+        known = read_table(spark, _SIGHTING_SCHEMA, index.latest(), *delivered_so_far)
+        texts = arrived.select("digest", "text_raw").distinct()
+        alerts = _new_leaks(touched.join(known, "inner")).join(texts, "digest")
         alerts.select("text_raw", "train_reviews", "test_reviews").write.parquet(f"{path}/alerts")
         if n_alerts := read_table(spark, _ALERT_SCHEMA, f"{path}/alerts").count():
             log.warning("a delivery makes train and test share %d texts; see %s/alerts", n_alerts, path)

@@ -13,7 +13,15 @@ from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.operators import evaluation
 from tamiz.settings import GRU, NAIVE_BAYES
 from tamiz.sources.versions import read_table
-from tamiz.streaming.batches import CATCH_UP, Trigger, first_sightings, published_batches, read_totals, start, start_totals
+from tamiz.streaming.batches import (
+    CATCH_UP,
+    Trigger,
+    first_sightings,
+    published_batches,
+    read_totals,
+    start,
+    start_totals,
+)
 
 _KEY = "submission_id"
 
@@ -82,7 +90,7 @@ def read_live_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_audit(submissions: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Audit each day's arrivals: every row, the first copy of each submission, the first of each text."""
-    arrivals = submissions.select(_KEY, "stars", utc_day("received_at").alias("received_day"), text.clean("text").alias("text"))
+    arrivals = submissions.withColumns({"received_day": utc_day("received_at"), "text": text.clean("text")})
     rows = arrivals.selectExpr("received_day", "1L AS n_rows")
     measured = arrivals.select(_KEY, "received_day", "stars", text.word_count("text").alias("words"))
     new_submissions = first_sightings(measured, _KEY).selectExpr(
@@ -96,7 +104,8 @@ def start_audit(submissions: DataFrame, folder: str, trigger: Trigger = CATCH_UP
     )
     digests = arrivals.select("received_day", text.digest("text").alias("digest"))
     new_texts = first_sightings(digests, "received_day", "digest").selectExpr("received_day", "1L AS distinct_texts")
-    events = rows.unionByName(new_submissions, allowMissingColumns=True).unionByName(new_texts, allowMissingColumns=True)
+    events = rows.unionByName(new_submissions, allowMissingColumns=True)
+    events = events.unionByName(new_texts, allowMissingColumns=True)
     return start_totals(events, folder, lambda batch: batch, ["received_day"], trigger, maxima=["words_max"])
 
 

@@ -85,14 +85,15 @@ def submissions() -> list[tuple]:
     """A third of the rows are copies of one submission."""
     rng = random.Random(2)
     start = datetime(2025, 1, 27, 22, 45, tzinfo=UTC)
-    delays = [timedelta(seconds=5), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=9), -timedelta(1)]
+    delays = [timedelta(seconds=seconds) for seconds in (5, 3600, 3600.000001, 9 * 86400, -86400)]
     texts = [_review_text(rng, rng.randrange(3)) for _ in range(120)] + ODD_TEXTS * 2 + [HOT_TEXT] * 10
     rows = []
     for number, text in enumerate(texts):
         received = start + timedelta(minutes=rng.randrange(20_000))
         submitted = None if number % 17 == 16 else received - rng.choice(delays)
         stars, product = rng.choice([None, 0, 1, 2, 3, 4, 5, 6]), rng.choice([None, 999, *range(30)])
-        rows.append((2**40 - 3 * number, text, stars, product, rng.choice(["ropa", "ropa", "", None]), submitted, received))
+        category = rng.choice(["ropa", "ropa", "", None])
+        rows.append((2**40 - 3 * number, text, stars, product, category, submitted, received))
     rows.append((1, None, 3, 1, "ropa", None, datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=UTC)))
     rows += rng.choices(rows, k=12) + [rows[0]] * 80
     return rng.sample(rows, len(rows))
@@ -101,8 +102,9 @@ def submissions() -> list[tuple]:
 def delivery_lines() -> list[tuple]:
     rng = random.Random(3)
     known = [row[0] for row in reviews()]
+    splits = ["train", "train", "validation", "test"]
     lines = [
-        (rng.choice(["train", "train", "validation", "test"]), {"review_id": review_id, "text": _review_text(rng, 2), "label": 4})
+        (rng.choice(splits), {"review_id": review_id, "text": _review_text(rng, 2), "label": 4})
         for review_id in rng.choices([*known[:25], *range(25)], k=60)
     ]
     lines += [
@@ -118,7 +120,9 @@ def delivery_lines() -> list[tuple]:
         ("dev", {"review_id": 107, "text": "archivo suelto", "label": 2}),
     ]
     wrong = [{"review_id": "1"}, {"review_id": 1.0}, {"review_id": 2**63}, {"review_id": None}, {}, [], None, 5]
-    wrong += [{"review_id": 1, **field} for field in ({"label": 2**31}, {"label": "2"}, {"text": 5}, {"product_id": True})]
+    wrong += [
+        {"review_id": 1, **field} for field in ({"label": 2**31}, {"label": "2"}, {"text": 5}, {"product_id": True})
+    ]
     texts = [(split, json.dumps(record)) for split, record in lines + [("train", record) for record in wrong]]
     texts += [("train", broken) for broken in (None, "", '{"review_id": 1', '{"review_id": 1} x', "{'review_id': 1}")]
     rows = [(10 * n - 200, f"d{n % 3}/{split}.jsonl", line) for n, (split, line) in enumerate(texts)]
@@ -158,7 +162,9 @@ def metric_files() -> list[tuple]:
         "confusion_matrix": [[1, 2, 3], [4, 5, 6], [7, 8, 2**40]],
         "training_epochs": 7,
     }
-    mistyped = {"f1_macro": 1, "accuracy": "0.5", "f1_per_class": [1], "confusion_matrix": [["1"]], "training_epochs": 2.5}
+    mistyped = {
+        "f1_macro": 1, "accuracy": "0.5", "f1_per_class": [1], "confusion_matrix": [["1"]], "training_epochs": 2.5
+    }
     runs = {
         "tie": (full, full),
         "nested/gru_wins": (full, mistyped),

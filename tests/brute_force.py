@@ -1,6 +1,7 @@
 """The rules once more, one row at a time in plain Python, for results that SQL cannot state."""
 
 import re
+import string
 from collections import Counter
 from functools import cache
 from itertools import pairwise
@@ -29,7 +30,8 @@ def classic(text: str) -> str:
 
 
 def topic_words(text: str | None, stop_words) -> list[str]:
-    return [word for word in re.findall("[a-záéíóúüñ]+", (text or "").lower()) if len(word) > 2 and word not in stop_words]
+    words = re.findall("[a-záéíóúüñ]+", (text or "").lower())
+    return [word for word in words if len(word) > 2 and word not in stop_words]
 
 
 def topic_terms(text: str | None, stop_words) -> Counter:
@@ -38,9 +40,8 @@ def topic_terms(text: str | None, stop_words) -> Counter:
 
 
 def tokens(text: str | None) -> list[str]:
-    spaced = "".join(
-        " " if c in "\t\n" or ("!" <= c <= "~" and not c.isalnum() and c != "'") else c for c in (text or "").lower().strip()
-    )
+    separators = "\t\n" + string.punctuation.replace("'", "")
+    spaced = "".join(" " if c in separators else c for c in (text or "").lower().strip())
     return [token for token in spaced.split(" ") if token]
 
 
@@ -92,9 +93,8 @@ def confusion_cells(rows: list[dict]) -> list[dict]:
         for truth, predicted in np.ndindex(3, 3):
             of_class = [row[f"{model}_id"] for row in rows if row["sentiment_id"] == truth]
             n = of_class.count(predicted)
-            cells.append(
-                {"model": name, "true_id": truth, "predicted_id": predicted, "n_reviews": n, "row_share": share(n, len(of_class))}
-            )
+            cell = {"model": name, "true_id": truth, "predicted_id": predicted}
+            cells.append(cell | {"n_reviews": n, "row_share": share(n, len(of_class))})
     return cells
 
 
@@ -103,19 +103,25 @@ class Judged:
 
     def __init__(self, data_dir: str):
         self._naive_bayes = {
-            row["text"]: [row[f"p_{name.lower()}"] for name in CLASSES] for row in rows_of(by_sql("text_sentiments", data_dir))
+            row["text"]: [row[f"p_{name.lower()}"] for name in CLASSES]
+            for row in rows_of(by_sql("text_sentiments", data_dir))
         }
         self._in_use = {row["word"] for row in rows_of(by_sql("token_index", data_dir)) if row["in_use"]}
-        self._vectors = {row["word"]: np.array(row["vector"]) for row in rows_of(by_sql("parse_word_vectors", data_dir))}
+        self._vectors = {
+            row["word"]: np.array(row["vector"]) for row in rows_of(by_sql("parse_word_vectors", data_dir))
+        }
         self._tensors = {
-            row["tensor"]: np.reshape(row["weights"], (row["n_rows"], row["n_cols"])) for row in table(data_dir, "network_weights")
+            row["tensor"]: np.reshape(row["weights"], (row["n_rows"], row["n_cols"]))
+            for row in table(data_dir, "network_weights")
         }
         prepared = rows_of(by_sql("prepared", data_dir))
         kept = set(by_sql("leak_free_test_set", data_dir)["review_id"].to_pylist())
         once = {row["submission_id"]: row for row in table(data_dir, "submissions")}
         self.held_out = [row | self._answers(row["text_raw"]) for row in prepared if row["split"] != "train"]
         self.test = [row for row in self.held_out if row["review_id"] in kept]
-        self.submissions = [row | self._answers(row["text"]) if (row["text"] or "").strip() else row for row in once.values()]
+        self.submissions = [
+            row | self._answers(row["text"]) if (row["text"] or "").strip() else row for row in once.values()
+        ]
         self.readable_submissions = [row for row in self.submissions if "p_nb" in row]
 
     def _answers(self, text: str | None) -> dict:

@@ -63,7 +63,9 @@ def test_a_corpus_with_the_wrong_columns_is_refused(spark, data_with):
 def test_a_merge_can_be_interrupted_and_repeated(spark, awkward_dir, out, monkeypatch):
     upsert = corpus.upsert
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(corpus, "upsert", lambda *sides: upsert(*sides).where("assert_true(review_id != 100, 'power cut') IS NULL"))
+        patch.setattr(
+            corpus, "upsert", lambda *sides: upsert(*sides).where("assert_true(review_id != 100, 'power cut') IS NULL")
+        )
         datasets.merge_deliveries(spark, awkward_dir, out)
     untouched = spark.read.parquet(str(latest(spark, out, "merged") / "reviews")).drop("line_id", "status")
     assert_same_rows(untouched, awkward_data.as_arrow("reviews_raw", awkward_data.reviews()))
@@ -72,7 +74,9 @@ def test_a_merge_can_be_interrupted_and_repeated(spark, awkward_dir, out, monkey
 
 
 def test_the_balanced_dataset(spark, awkward_dir, out):
-    records = sorted(rows_of(datasets.build_balanced_dataset(spark, awkward_dir, out)), key=lambda row: row["record_id"])
+    records = sorted(
+        rows_of(datasets.build_balanced_dataset(spark, awkward_dir, out)), key=lambda row: row["record_id"]
+    )
     strata = [(split, c) for split, c, n in awkward_data.tables()["sample_sizes"] if split != "dev" for _ in range(n)]
     assert [(row["record_id"], row["split"], row["sentiment_id"]) for row in records] == [
         (f"r{position:06d}", *stratum) for position, stratum in enumerate(strata)
@@ -93,7 +97,9 @@ def test_the_balanced_dataset(spark, awkward_dir, out):
 def test_a_short_stratum_gives_all_it_has_and_nothing_is_published(spark, data_with, out, caplog):
     data_dir = data_with(sample_sizes=[("test", 0, 2**31 - 1), ("train", 1, 0), ("train", 2, -5)])
     records = datasets.build_balanced_dataset(spark, data_dir, out)
-    assert_same_rows(records.select("review_id"), Inputs(spark, data_dir).test.where("sentiment_id = 0").select("review_id"))
+    assert_same_rows(
+        records.select("review_id"), Inputs(spark, data_dir).test.where("sentiment_id = 0").select("review_id")
+    )
     assert "('test', 0)" in caplog.text
     assert not Path(out).exists()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tamiz import cluster
 from tamiz.operators import shards
-from tamiz.operators.lookup import Lookup
+from tamiz.operators.lookup import BROADCAST_SETTING, Lookup
 from tamiz.operators.ranking import number_rows, number_within
 from tests.comparing import assert_same_rows
 
@@ -24,7 +24,9 @@ def largest_share_of_one_task(rows) -> float:
 @pytest.fixture
 def facts(spark):
     """A quarter each: one key that the table has, one that it lacks, null, and rare keys."""
-    return spark.range(0, 40_000, 1, 8).selectExpr("id", "array('10', 'unknown', NULL, string(id div 4))[id % 4] AS key")
+    return spark.range(0, 40_000, 1, 8).selectExpr(
+        "id", "array('10', 'unknown', NULL, string(id div 4))[id % 4] AS key"
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -34,7 +36,19 @@ def test_a_large_lookup_is_exact_and_spreads_its_hot_keys(spark, facts, configur
         lookup = Lookup.of(table, "key")
         assert not lookup.is_small
         assert_same_rows(lookup.join(facts, how), facts.join(table, "key", how))
-        assert largest_share_of_one_task(lookup.join(facts, how)) < 0.15 < largest_share_of_one_task(facts.join(table, "key", how))
+        assert largest_share_of_one_task(lookup.join(facts, how)) < 0.15
+        assert largest_share_of_one_task(facts.join(table, "key", how)) > 0.25
+
+
+def test_few_facts_fetch_their_entries_instead_of_shuffling_a_large_table(spark, facts, configured, capsys):
+    table, few = spark.range(0, 10_000, 2).selectExpr("string(id) AS key", "id AS value"), facts.where("id < 400")
+    with configured({BROADCAST_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lookup = Lookup.of(table, "key")
+        assert not lookup.is_small
+        joined = lookup.join(few)
+        joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(joined, few.join(table, "key", "left"))
 
 
 def test_numbering_equals_a_window_but_uses_many_tasks(spark, configured):

@@ -3,8 +3,9 @@ import pytest
 
 from tamiz.cluster import small_table
 from tamiz.errors import InvalidInput
+from tamiz.models.assessment import champion_record, describe
 from tamiz.models.naive_bayes import NaiveBayes
-from tamiz.models.store import ModelStore, champion_record, describe
+from tamiz.models.store import ModelStore
 from tamiz.operators import decisions
 from tamiz.plans import naive_bayes
 from tests import awkward_data, brute_force
@@ -32,7 +33,8 @@ def test_known_matrices_give_their_known_metrics_and_champion(spark):
         ratios = [document[name] for name in ("accuracy", "precision_macro", "recall_macro", "f1_macro", "f1_weighted")]
         assert (document["confusion_matrix"], ratios + list(document["f1_per_class"].values())) == (matrix, figures)
         documents.append(document)
-    assert champion_record(*documents) == {"champion": "GRU", "f1_macro_nb": 0.6388, "f1_macro_gru": 0.6391, "test_reviews": 1498}
+    scores = {"f1_macro_nb": 0.6388, "f1_macro_gru": 0.6391}
+    assert champion_record(*documents) == {"champion": "GRU", **scores, "test_reviews": 1498}
     assert champion_record(documents[0], documents[1] | {"f1_macro": 0.6388})["champion"] == "Naive Bayes"
 
 
@@ -40,7 +42,8 @@ def test_percentages_round_half_up_as_decimals(spark):
     record = spark.sql(
         """SELECT 1 AS id, string(NULL) AS error, 'POSITIVO' AS sentimiento, 1.0D AS confianza,
             map('NEGATIVO', 0.0005D, 'NEUTRO', 0.0D, 'POSITIVO', 0.1235D) AS probabilidades, '' AS prediccion_nb,
-            '' AS prediccion_gru, '' AS champion, 0 AS tema_id, '' AS tema_nombre, true AS flag_duda, true AS flag_baja_confianza"""
+            '' AS prediccion_gru, '' AS champion, 0 AS tema_id, '' AS tema_nombre,
+            true AS flag_duda, true AS flag_baja_confianza"""
     )
     shown = decisions.display(record, "id").first()
     assert shown.sentimiento_txt == "POSITIVO (confianza: 100.0%)"
@@ -57,7 +60,9 @@ def test_a_refresh_replaces_the_saved_model_as_a_whole(spark, awkward_dir, out):
     rows_before = rows_of(before)
     refreshed = naive_bayes.naive_bayes_refresh(spark, awkward_dir, out)
     assert not refreshed.where("is_new_term").isEmpty()
-    assert_same_rows(ModelStore(spark, out).latest(NaiveBayes, NaiveBayes.name).model.table(), refreshed.drop("is_new_term"))
+    assert_same_rows(
+        ModelStore(spark, out).latest(NaiveBayes, NaiveBayes.name).model.table(), refreshed.drop("is_new_term")
+    )
     assert_same_rows(before, rows_before)
 
 

@@ -16,7 +16,9 @@ LABELS = np.array([0, 2, 1, 2])
 
 def random_weights(architecture) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(0)
-    weights = {name: rng.normal(0, 0.3, shape) for name, shape in (architecture.shapes(7) | {"embedding": (6, 7)}).items()}
+    weights = {
+        name: rng.normal(0, 0.3, shape) for name, shape in (architecture.shapes(7) | {"embedding": (6, 7)}).items()
+    }
     return weights | {"found": np.arange(6) > 1}
 
 
@@ -25,7 +27,9 @@ def test_batched_gru_equals_one_sequence_at_a_time(skip_padding):
     gru, rng = Gru(skip_padding), np.random.default_rng(1)
     weights = random_weights(gru)
     ids = rng.integers(1, 6, (300, 9)) * (np.arange(9) < rng.integers(0, 10, (300, 1)))
-    expected = [brute_force.run_gru(weights, weights["embedding"][row[row > 0] if skip_padding else row]) for row in ids]
+    expected = [
+        brute_force.run_gru(weights, weights["embedding"][row[row > 0] if skip_padding else row]) for row in ids
+    ]
     np.testing.assert_allclose(gru.probabilities(weights, ids), expected, rtol=1e-10)
 
 
@@ -47,7 +51,8 @@ def test_gradients_equal_finite_differences(architecture):
     assert set(gradients) == set(architecture.initial_weights(weights, rng))
     for name, (values, rows) in gradients.items():
         direction = 1e-6 * rng.normal(size=weights[name].shape)
-        assert (values * direction[rows]).sum() == pytest.approx((loss(name, direction) - loss(name, -direction)) / 2, 1e-5)
+        rise = (loss(name, direction) - loss(name, -direction)) / 2
+        assert (values * direction[rows]).sum() == pytest.approx(rise, 1e-5)
 
 
 def test_the_challenger_is_a_linear_model_of_the_pooled_vectors():
@@ -58,7 +63,8 @@ def test_the_challenger_is_a_linear_model_of_the_pooled_vectors():
 
 def test_padding_and_unknown_words():
     tokens = pa.array([["sliced off"], ["b", "x"], [], ["a", "a", "b", "a"]]).slice(1)
-    assert batches.padded_ids(tokens, pa.array(["<OOV>", "a", "b"]), 4).to_pylist() == [[3, 1, 0, 0], [0] * 4, [2, 2, 3, 2]]
+    ids = batches.padded_ids(tokens, pa.array(["<OOV>", "a", "b"]), 4)
+    assert ids.to_pylist() == [[3, 1, 0, 0], [0] * 4, [2, 2, 3, 2]]
 
 
 def test_exp_digamma_matches_the_slope_of_log_gamma():

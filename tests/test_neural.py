@@ -37,7 +37,8 @@ def saved_document(out: str, pattern: str) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("job", "settings"), [(neural.train_gru_frozen_vectors, (20000, 72)), (neural.train_gru_own_embeddings, (10000, 35))]
+    ("job", "settings"),
+    [(neural.train_gru_frozen_vectors, (20000, 72)), (neural.train_gru_own_embeddings, (10000, 35))],
 )
 def test_a_trained_gru_beats_guessing_on_held_out_reviews(spark, corpus_dir, out, job, settings):
     rows = job(spark, corpus_dir, out).toArrow().to_pandas()
@@ -69,7 +70,8 @@ def test_training_stops_early_and_saves_the_best_epoch(spark, data_with, out):
     for split, prefix in ((inputs.train, "train"), (inputs.validation, "val")):
         rows = saved.classify(split).collect()
         assert best[f"{prefix}_reviews"] == len(rows)
-        assert best[f"{prefix}_loss"] == pytest.approx(-np.log([row.probabilities[row.sentiment_id] for row in rows]).mean(), 1e-5)
+        of_truth = [row.probabilities[row.sentiment_id] for row in rows]
+        assert best[f"{prefix}_loss"] == pytest.approx(-np.log(of_truth).mean(), 1e-5)
         assert best[f"{prefix}_accuracy"] == np.mean([np.argmax(row.probabilities) == row.sentiment_id for row in rows])
 
 
@@ -88,7 +90,8 @@ def test_training_repeats_exactly_whatever_the_row_order_and_test_reviews(spark,
 
 @pytest.mark.parametrize("architecture", [Gru(skip_padding=True), Gru(skip_padding=False), PooledLogistic()])
 def test_a_model_of_a_few_textless_reviews_survives_saving(spark, data_with, out, architecture):
-    inputs = Inputs(spark, data_with(reviews_raw=[(1, None, 0, "train", 1, ""), (2, "", 0, "train", 1, "")], word_vector_lines=[]))
+    textless = [(1, None, 0, "train", 1, ""), (2, "", 0, "train", 1, "")]
+    inputs = Inputs(spark, data_with(reviews_raw=textless, word_vector_lines=[]))
     training = train_classifier(inputs.prepared, architecture, *inputs.indexed_vectors(), TWO_EPOCHS)
     assert (training.best_epoch, training.history[-1].val_loss) == (2, None)
     loaded = ModelStore(spark, out).save_trained(training).model

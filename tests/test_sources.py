@@ -109,7 +109,11 @@ def test_lines_are_numbered_in_file_order_across_files_and_blocks(spark, tmp_pat
 
 def test_a_processed_csv_from_another_tool_becomes_a_raw_corpus(spark, out):
     with open(out, "w", newline="", encoding="utf-8") as file:
-        rows = [("record_id", "split", "text_raw", "label_original"), ("r0", "train", 'dos\n"líneas"', 5), ("r1", "test", "NA", "x")]
+        rows = [
+            ("record_id", "split", "text_raw", "label_original"),
+            ("r0", "train", 'dos\n"líneas"', 5),
+            ("r1", "test", "NA", "x"),
+        ]
         csv.writer(file).writerows(rows)
     reviews = external.reviews_csv(spark, out, lowest_label=1)
     assert reviews.dtypes == small_table(spark, [], SCHEMAS["reviews_raw"]).dtypes
@@ -117,6 +121,8 @@ def test_a_processed_csv_from_another_tool_becomes_a_raw_corpus(spark, out):
 
 
 def test_written_metric_files_read_back_as_a_usable_run(spark, out):
-    metric_files.write_document(spark, f"{out}/run_1", {"model": "GRU", "f1_macro": 0.5, "f1_per_class": {"NEUTRO": 0.25}})
+    metric_files.write_document(
+        spark, f"{out}/run_1", {"model": "GRU", "f1_macro": 0.5, "f1_per_class": {"NEUTRO": 0.25}}
+    )
     row = metric_files.parse(external.run_folders(spark, out)).first()
     assert (row.run_name, row.model, row.usable, row.f1_neutro) == ("run_1", "GRU", True, 0.25)

@@ -59,7 +59,9 @@ def test_a_restarted_merge_quarantines_each_bad_line_once(spark, after_two_crash
 
 
 def test_restarted_scoring_keeps_one_record_per_submission(spark, after_two_crashes, awkward_dir, out):
-    assert_same_rows(after_two_crashes(streams.stream_score_submissions), scoring.score_submissions(spark, awkward_dir, out))
+    assert_same_rows(
+        after_two_crashes(streams.stream_score_submissions), scoring.score_submissions(spark, awkward_dir, out)
+    )
 
 
 def test_restarted_live_confusion(after_two_crashes, awkward_dir):

@@ -11,8 +11,8 @@ from tamiz.operators.terms import term_frequencies
 from tests import brute_force
 
 # Made-up fragments that sit on the edges of the rules.
-FRAGMENTS = [*"<>/_'¿!²2ñÑİΣa-\\$", *text.WHITE_SPACE, "\u200b", "\u0301", "\u180e", "𝐀", "😀", "\0", "<br>", "caja", "CON"]
-FRAGMENTS += [*text.NEGATIONS, "NO", "JAMÁS", " ", " ", " "]
+FRAGMENTS = [*"<>/_'¿!²2ñÑİΣa-\\$", *text.WHITE_SPACE, "\u200b", "\u0301", "\u180e", "𝐀", "😀", "\0"]
+FRAGMENTS += [*text.NEGATIONS, "NO", "JAMÁS", "<br>", "caja", "CON", " ", " ", " "]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join), min_size=150, max_size=150)
 
 
@@ -61,8 +61,9 @@ def test_pairs_are_taken_after_single_letters_are_dropped(spark):
 
 
 def test_huge_texts_are_processed_whole_in_linear_time(spark):
-    distinct_words = "array_join(transform(sequence(1, 100000), n -> translate(string(n + 10), '0123456789', 'abcdefghij')), ' ')"
-    huge = spark.range(3).selectExpr(f"array(concat('>', repeat('<', 1000000)), concat(repeat(' ', 1000000), 'fin'), {distinct_words})[id] AS text")
+    spelt_numbers = "transform(sequence(1, 100000), n -> translate(string(n + 10), '0123456789', 'abcdefghij'))"
+    texts = f"array('>' || repeat('<', 1000000), repeat(' ', 1000000) || 'fin', array_join({spelt_numbers}, ' '))"
+    huge = spark.range(3).selectExpr(f"{texts}[id] AS text")
     started = time.monotonic()
     words = huge.select(text.classic_words(text.clean("text")).alias("words"))
     assert term_frequencies(words).agg(F.sum("tf")).first()[0] == 1 + 199_999
@@ -72,8 +73,8 @@ def test_huge_texts_are_processed_whole_in_linear_time(spark):
 
 @pytest.mark.parametrize("lowest", [0, 1])
 def test_both_rating_scales_map_to_the_same_classes(spark, lowest):
-    sentiment = classes.class_of_rating("id", lowest)
-    rows = spark.range(lowest - 1, lowest + 6).select(classes.class_name(sentiment), classes.class_id(classes.class_name(sentiment)))
+    name = classes.class_name(classes.class_of_rating("id", lowest))
+    rows = spark.range(lowest - 1, lowest + 6).select(name, classes.class_id(name))
     negative, neutral, positive, unknown = ("NEGATIVO", 0), ("NEUTRO", 1), ("POSITIVO", 2), (None, None)
     assert list(map(tuple, rows.collect())) == [unknown, negative, negative, neutral, positive, positive, unknown]
 

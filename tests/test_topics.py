@@ -16,7 +16,8 @@ from tests import awkward_data, brute_force
 from tests.awkward_data import STOP_WORDS
 from tests.comparing import assert_same_rows, by_sql, rows_of
 
-NAMES = {-1: "no determinable (texto insuficiente)", 0: "Envío", 1: "Tallas y 'telas'", 2: "Tema 2", 3: "Tema 3", 4: "Tema 4"}
+NAMES = {-1: "no determinable (texto insuficiente)", 0: "Envío", 1: "Tallas y 'telas'"}
+NAMES |= {topic: f"Tema {topic}" for topic in (2, 3, 4)}
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,9 @@ def train(awkward_dir) -> list[dict]:
 def three_themes_dir(data_with) -> str:
     rng = np.random.default_rng(0)
     texts = [" ".join(rng.choice(awkward_data.THEMES[number % 3], 12)) for number in range(600)]
-    return data_with(reviews_raw=[(n, text, 2, "train" if n % 5 else "validation", None, None) for n, text in enumerate(texts)])
+    return data_with(
+        reviews_raw=[(n, text, 2, "train" if n % 5 else "validation", None, None) for n, text in enumerate(texts)]
+    )
 
 
 def test_planted_themes_are_recovered(spark, three_themes_dir):
@@ -109,7 +112,9 @@ def test_example_reviews_are_the_most_typical_distinct_texts(spark, awkward_dir,
     expected = [
         (topic, rank, row.review_id, row.topic_probs[topic], row.text_raw, row.known_terms)
         for topic in range(5)
-        for rank, row in enumerate(sorted(texts.values(), key=lambda row: (-row.topic_probs[topic], row.review_id))[:10], 1)
+        for rank, row in enumerate(
+            sorted(texts.values(), key=lambda row: (-row.topic_probs[topic], row.review_id))[:10], 1
+        )
     ]
     assert sorted(map(tuple, topics.topic_example_reviews(spark, awkward_dir).collect())) == expected
 
@@ -124,7 +129,8 @@ def test_coherence(spark, awkward_dir, train):
         return math.log(share(a, b) / share(a) / share(b)) / -math.log(share(a, b)) if share(a, b) else -1
 
     rows = topics.topic_coherence(spark, awkward_dir).collect()
-    assert [(row.topic_id, len(row.terms), row.n_reviews) for row in rows] == [(topic, 10, len(train)) for topic in range(5)]
+    assert [row.topic_id for row in rows] == list(range(5))
+    assert {(len(row.terms), row.n_reviews) for row in rows} == {(10, len(train))}
     for row in rows:
         vectors = np.array([[npmi(a, b) for b in row.terms] for a in row.terms])
         cosines = [vector @ sum(vectors) / math.hypot(*vector) / math.hypot(*sum(vectors)) for vector in vectors]
@@ -133,13 +139,17 @@ def test_coherence(spark, awkward_dir, train):
 
 def test_topic_sentiment_matrix(spark, awkward_dir):
     topic_of = dict(topics.topic_assignment(spark, awkward_dir).select("submission_id", "tema_id").collect())
-    counts = Counter((topic_of[row["submission_id"]], row["nb_id"]) for row in brute_force.judged(awkward_dir).readable_submissions)
+    counts = Counter(
+        (topic_of[row["submission_id"]], row["nb_id"]) for row in brute_force.judged(awkward_dir).readable_submissions
+    )
     expected = []
     for topic, name in NAMES.items():
         classes = {f"n_{label.lower()}": counts[topic, c] for c, label in enumerate(brute_force.CLASSES)}
         total = sum(classes.values())
         negative_share = brute_force.share(counts[topic, 0], total)
-        expected.append({"tema_id": topic, "tema_nombre": name, "n_reviews": total, **classes, "negative_share": negative_share})
+        expected.append(
+            {"tema_id": topic, "tema_nombre": name, "n_reviews": total, **classes, "negative_share": negative_share}
+        )
     assert_same_rows(insights.topic_sentiment_matrix(spark, awkward_dir), expected)
 
 
