@@ -1,5 +1,6 @@
 """What all streams share: each micro-batch is published exactly once, and resends count once."""
 
+import threading
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from types import MappingProxyType
@@ -18,6 +19,7 @@ Trigger = Mapping[str, Any]
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a stream running.
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
+_STARTING = threading.Lock()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -94,11 +96,13 @@ def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    """Lend the session the settings it lacks. A stream copies them when it starts."""
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
