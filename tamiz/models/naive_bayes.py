@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tamiz.cluster import cached, materialize
 from tamiz.errors import InvalidInput
 from tamiz.functions.classes import class_array, softmax
-from tamiz.models.tfidf import Scope, Tfidf, raw_weight, with_words
+from tamiz.models.tfidf import Scope, Tfidf, raw_weight, review_partitioning, with_words
 from tamiz.operators.lookup import Lookup, broadcast_size
 from tamiz.operators.ranking import top_per_group
 from tamiz.operators.terms import term_frequencies
@@ -57,9 +57,12 @@ class NaiveBayes:
     @classmethod
     def fit_many(cls, train: DataFrame, scopes: Sequence[Scope]) -> list["NaiveBayes"]:
         """Fit one model per scope, all in the same two passes over the terms."""
-        with cached(with_words(train.select("review_id", "sentiment_id", "text_raw"))) as reviews:
-            class_reviews = _count_classes(reviews, scopes)
-            tfidf = Tfidf.fit(reviews, [sum(counts) for counts in class_reviews], scopes)
+        class_reviews = _count_classes(train, scopes)
+        n_reviews = [sum(counts) for counts in class_reviews]
+        # Texts are a third the size of their word lists, so they are what gets shuffled.
+        texts = train.repartition(*review_partitioning(train.sparkSession, max(n_reviews)))
+        with cached(with_words(texts.select("review_id", "sentiment_id", "text_raw"))) as reviews:
+            tfidf = Tfidf.fit(reviews, n_reviews, scopes)
             terms = materialize(_sum_weights(reviews, tfidf, scopes))
         columns = terms.columns[1:]
         sums = terms.agg(*map(_over_all_terms, columns)).first()

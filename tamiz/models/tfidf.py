@@ -7,7 +7,7 @@ vocabularies, each over its own scope of the reviews, can be fitted and applied
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamiz.cluster import task_count
@@ -32,6 +32,11 @@ def with_words(reviews: DataFrame, text: str = "text_raw") -> DataFrame:
     return reviews.withColumn("words", classic_words(text)).drop(text)
 
 
+def review_partitioning(spark: SparkSession, n_reviews: int) -> tuple[int, str]:
+    """How `Tfidf.weigh` partitions its input. Reviews that come that way are not shuffled again."""
+    return task_count(spark, n_reviews, _REVIEWS_PER_TASK), "review_id"
+
+
 @dataclass(frozen=True)
 class Tfidf:
     """Fitted vocabularies. Scope i owns `doc_freq_i` and `idf_i`, the latter null for a term it lacks.
@@ -70,8 +75,8 @@ class Tfidf:
 
     def weigh(self, reviews: DataFrame) -> DataFrame:
         """One row per `review_id` and known term of its `words`, with `tf` and a `weight_i` per scope."""
-        tasks = task_count(reviews.sparkSession, max(self.n_reviews), _REVIEWS_PER_TASK)
-        rows = self.terms.join(reviews, "inner", expand=term_frequencies, cluster_by=(tasks, "review_id"))
+        by_review = review_partitioning(reviews.sparkSession, max(self.n_reviews))
+        rows = self.terms.join(reviews, "inner", expand=term_frequencies, cluster_by=by_review)
         raw = rows.selectExpr("*", *(f"{raw_weight(f'idf_{i}')} AS weight_{i}" for i in range(len(self.n_reviews))))
         review = Window.partitionBy("review_id")
         weights = {f"weight_{i}": F.col(f"weight_{i}") for i in range(len(self.n_reviews))}

@@ -9,9 +9,14 @@ from tamiz.functions.classes import class_name, class_of_rating
 from tamiz.operators.lookup import broadcast_size, fits_broadcast
 from tamiz.settings import SPLITS
 
+PREPARED_SCHEMA = (
+    "review_id BIGINT, split STRING, text_raw STRING, label_original INT, sentiment_id INT, sentiment_label STRING,"
+    " product_id BIGINT, product_category STRING"
+)
 PREPARED_COLUMNS = ("review_id", "split", "text_raw", "label_original", "sentiment_id", "sentiment_label")
+PRODUCT_COLUMNS = ("product_id", "product_category")
 
-_CONTENT = ("text", "label", "split", "product_id", "product_category")
+_CONTENT = ("text", "label", "split", *PRODUCT_COLUMNS)
 TRACKED_SCHEMA = (
     "review_id BIGINT, text STRING, label INT, split STRING, product_id BIGINT, product_category STRING,"
     " line_id BIGINT, status STRING"

@@ -51,13 +51,20 @@ def estimated_audit(prepared: DataFrame) -> DataFrame:
 
 def estimated_vocabulary_size(reviews: DataFrame) -> DataFrame:
     """Exact occurrences and estimated distinct terms of `words`, per `sentiment_label` and term length."""
-    terms = (
-        reviews.select("sentiment_label", F.size("words").alias("length"), text.words_and_pairs("words").alias("terms"))
-        .selectExpr("sentiment_label", "length", "posexplode_outer(terms) AS (position, term)")
-        .withColumn("n_words", F.expr("if(position < length, 1, 2)"))
+    # Pairs are hashed from their two words, which spares building their text.
+    hashes = reviews.selectExpr("*", "posexplode_outer(words) AS (position, word)").selectExpr(
+        "sentiment_label",
+        "if(position >= 0, xxhash64(word), NULL) AS hash_1",
+        "if(position >= 1, xxhash64(words[position - 1], word), NULL) AS hash_2",
     )
-    sketches = terms.groupBy("sentiment_label", "n_words", _merge_group()).agg(
-        F.count("term").alias("occurrences"), F.hll_sketch_agg(text.short_digest("term"), _HLL_BITS).alias("sketch")
+    per_length = ", ".join(
+        f"struct({n} AS n_words, count(hash_{n}) AS occurrences, hll_sketch_agg(hash_{n}, {_HLL_BITS}) AS sketch)"
+        for n in (1, 2)
+    )
+    sketches = (
+        hashes.groupBy("sentiment_label", _merge_group())
+        .agg(F.expr(f"array({per_length}) AS per_length"))
+        .select("sentiment_label", F.inline("per_length"))
     )
     every_row = reviews.sparkSession.sql(
         f"SELECT explode(array{CLASS_NAMES}) AS sentiment_label, explode(array(1, 2)) AS n_words, 0L AS occurrences"

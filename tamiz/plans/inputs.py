@@ -16,15 +16,18 @@ from tamiz.models.store import ModelStore
 from tamiz.models.tfidf import Tfidf, with_words
 from tamiz.models.topics import TopicModel
 from tamiz.models.word_index import WordIndex, word_counts
-from tamiz.operators.corpus import prepare, track, upsert
+from tamiz.operators import sampling
+from tamiz.operators.corpus import PREPARED_SCHEMA, prepare, track, upsert
 from tamiz.operators.leakage import Leaks
 from tamiz.settings import LONG_SEQUENCES, WORD_VECTOR_SIZE, SequenceSettings
 from tamiz.sources import deliveries
-from tamiz.sources.tables import Tables
+from tamiz.sources.tables import Tables, spread
 from tamiz.sources.tensors import collect_tensors
+from tamiz.sources.versions import Versions, read_table
 
 log = logging.getLogger(__name__)
 
+PREPARED_FOLDER = "prepared"
 _IMPORTED = Gru(skip_padding=False)
 
 
@@ -41,10 +44,28 @@ class Inputs:
         self.tables = Tables(spark, data_dir)
         self._prepared = prepared
 
+    def published_path(self) -> str | None:
+        """Where `prepare_reviews` has published its table in the data folder, if it has."""
+        versions = Versions(self.spark, f"{self.tables.folder}/{PREPARED_FOLDER}").all()
+        return f"{versions[-1]}/reviews" if versions else None
+
+    def read_prepared(self, for_text_work: bool) -> DataFrame:
+        """The valid reviews of all splits, cleaned and classed; spread over all cores `for_text_work`.
+
+        Unless they were given, they come from the published table, of which a job reads only its own
+        splits, or else straight from the raw corpus.
+        """
+        if self._prepared is not None:
+            return self._prepared
+        if path := self.published_path():
+            stored = read_table(self.spark, PREPARED_SCHEMA, path)
+            return spread(stored, path) if for_text_work else stored
+        return prepare(self.tables.read_spread("reviews_raw") if for_text_work else self.tables.read("reviews_raw"))
+
     @cached_property
     def prepared(self) -> DataFrame:
-        """The valid reviews of all splits, cleaned and classed: those given, or else those of the folder."""
-        return prepare(self.tables.read_spread("reviews_raw")) if self._prepared is None else self._prepared
+        """The prepared reviews of all splits, ready for work on every text."""
+        return self.read_prepared(for_text_work=True)
 
     @property
     def train(self) -> DataFrame:
@@ -66,11 +87,23 @@ class Inputs:
         """The validation and test reviews."""
         return self.prepared.where("split IN ('validation', 'test')")
 
-    def after_deliveries(self) -> "Inputs":
-        """The same inputs with the good delivered lines merged into the corpus."""
+    def merged_raw(self) -> DataFrame:
+        """The raw corpus with the good delivered lines applied."""
         lines = deliveries.accepted(deliveries.parse(self.tables.read_spread("delivery_lines")))
-        merged = upsert(track(self.tables.read_spread("reviews_raw")), lines)
-        return Inputs(self.spark, self.tables.folder, prepare(merged))
+        return upsert(track(self.tables.read_spread("reviews_raw")), lines).drop("line_id", "status")
+
+    def after_deliveries(self) -> "Inputs":
+        """The same inputs over the merged corpus."""
+        return Inputs(self.spark, self.tables.folder, prepare(self.merged_raw()))
+
+    def balanced_sample(self) -> sampling.Sample:
+        """Draw the class-balanced sample that `sample_sizes` asks for."""
+        return sampling.draw(self.read_prepared(for_text_work=False), self.tables.sample_sizes())
+
+    def only_balanced(self) -> "Inputs":
+        """The same inputs over the balanced sample alone."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return Inputs(self.spark, self.tables.folder, self.balanced_sample().reviews.repartition(cores, "review_id"))
 
     def leak_free_test(self) -> DataFrame:
         """The test reviews whose text train lacks: the one set that all models are judged on, stored once."""

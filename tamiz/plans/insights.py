@@ -9,7 +9,6 @@ from tamiz.models.naive_bayes import NaiveBayes
 from tamiz.models.topics import NO_TOPIC_ID, with_topic_words
 from tamiz.models.word_index import WordIndex, word_counts
 from tamiz.operators import index_coverage, insights, sketches
-from tamiz.operators.corpus import prepare
 from tamiz.plans.inputs import Inputs
 from tamiz.settings import LONG_SEQUENCES
 
@@ -27,7 +26,7 @@ def _classified(inputs: Inputs, needed: str, *others: str) -> DataFrame:
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each product's new reviews by predicted sentiment, next to its record in the labelled corpus."""
     inputs = Inputs(spark, data_dir)
-    return insights.by_product(_classified(inputs, "product_id", "stars"), prepare(inputs.tables.read("reviews_raw")))
+    return insights.by_product(_classified(inputs, "product_id", "stars"), inputs.read_prepared(for_text_work=False))
 
 
 def worst_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tamiz.functions import text
 from tamiz.operators import audit, leakage, sketches
-from tamiz.operators.corpus import prepare
 from tamiz.plans.inputs import Inputs
 from tamiz.sources import deliveries
 from tamiz.sources.tables import Tables
@@ -43,8 +42,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each split's class balance, and how far a class falls short of the balanced sample's needs."""
-    tables = Tables(spark, data_dir)
-    return audit.class_balance(prepare(tables.read("reviews_raw")), tables.sample_sizes())
+    inputs = Inputs(spark, data_dir)
+    return audit.class_balance(inputs.read_prepared(for_text_work=False), inputs.tables.sample_sizes())
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

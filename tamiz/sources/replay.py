@@ -8,10 +8,16 @@ from tamiz.sources import files
 from tamiz.sources.tables import Tables
 from tamiz.sources.versions import Versions
 
-_BYTES_PER_FILE = 16 * 2**20
+_MIN_FILE_BYTES = 2**17
+_MAX_FILE_BYTES = 16 * 2**20
 _MAX_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
+def _files_for(n_bytes: float, cores: int) -> int:
+    """A file per core, unless those would be tiny or large."""
+    return max(min(cores, math.ceil(n_bytes / _MIN_FILE_BYTES)), math.ceil(n_bytes / _MAX_FILE_BYTES))
+
+
 def replay(tables: Tables, name: str, stream_folder: str, min_batches: int = 3) -> DataFrame:
     """Stream every row of a table, in micro-batches of a size that the cluster handles with ease.
 
@@ -20,14 +26,15 @@ def replay(tables: Tables, name: str, stream_folder: str, min_batches: int = 3)
     """
     spark, path, table = tables.spark, tables.path(name), tables.read(name)
     n_bytes, n_files = max(files.size_in_bytes(spark, path), 1), len(table.inputFiles())
+    cores = spark.sparkContext.defaultParallelism
     staged = Versions(spark, f"{stream_folder}/arrivals")
     if n_files < min_batches and not staged.all():
         with staged.publish() as version:
-            table.repartition(min_batches * math.ceil(n_bytes / min_batches / _BYTES_PER_FILE)).write.parquet(version)
+            table.repartition(min_batches * _files_for(n_bytes / min_batches, cores)).write.parquet(version)
     if staged.all():
         path = staged.latest()
         n_files = len(files.find(spark, path, "*.parquet"))
 
-    batch_bytes = spark.sparkContext.defaultParallelism * _MAX_BATCH_BYTES_PER_CORE
-    files_per_batch = max(n_files // max(min_batches, math.ceil(n_bytes / batch_bytes)), 1)
+    n_batches = max(min_batches, math.ceil(n_bytes / cores / _MAX_BATCH_BYTES_PER_CORE))
+    files_per_batch = max(n_files // n_batches, 1)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -26,7 +26,24 @@ SCHEMAS = {
 }
 
 MAX_STOP_WORDS = 50_000
-SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
+
+# With less input per core than the first size a scan leaves cores idle; with more than the second, never.
+_FEW_BYTES_PER_CORE = 2 * 2**20
+_AMPLE_BYTES_PER_CORE = 128 * 2**20
+
+
+def scan_occupies(scan: DataFrame, path: str, cores: int) -> bool:
+    """Whether the scan of a path gives rows to nearly all of `cores` tasks."""
+    bytes_per_core = files.size_in_bytes(scan.sparkSession, path) / cores
+    if not _FEW_BYTES_PER_CORE < bytes_per_core < _AMPLE_BYTES_PER_CORE:
+        return bytes_per_core >= _AMPLE_BYTES_PER_CORE
+    return scan.select(F.spark_partition_id()).distinct().count() > 0.8 * cores
+
+
+def spread(scan: DataFrame, path: str) -> DataFrame:
+    """Deal a table with too few row groups out to all cores, by its id. Any other is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan_occupies(scan, path, cores) else scan.repartition(cores, scan.columns[0])
 
 
 @dataclass(frozen=True)
@@ -45,16 +62,8 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """A table that is about to get costly per-row work, such as text processing.
-
-        A small table has too few row groups to occupy every core, so it is spread by its id. A large
-        one is scanned in parallel as it is, without a shuffle.
-        """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(self.spark, self.path(name)) < cores * SPREAD_BELOW_BYTES_PER_CORE:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+        """A table that is about to get costly per-row work, such as text processing."""
+        return spread(self.read(name), self.path(name))
 
     def check_schema(self, name: str) -> None:
         """Refuse a stored table that lacks a declared column or holds it with another type."""

@@ -10,7 +10,7 @@ import pytest
 
 from tamiz.errors import FailedExport, InvalidInput
 from tamiz.operators import corpus, sampling
-from tamiz.plans import datasets, quality
+from tamiz.plans import datasets, naive_bayes, quality
 from tamiz.plans.inputs import Inputs
 from tamiz.sources.versions import Versions
 from tests import awkward_data
@@ -52,6 +52,14 @@ def test_every_row_is_stored_or_quarantined_once_even_after_a_rerun(spark, awkwa
     assert {path.name for path in version.glob("reviews/split=*")} == {"split=train", "split=validation", "split=test"}
 
 
+def test_jobs_read_a_corpus_that_was_prepared_into_the_data_folder(spark, data_with):
+    data_dir = data_with()
+    datasets.prepare_reviews(spark, data_dir, output_dir=data_dir, with_deliveries=True)
+    assert all("/prepared/" in path for path in Inputs(spark, data_dir).train.inputFiles())
+    refreshed = by_sql("naive_bayes_refresh", data_dir).drop_columns("is_new_term")
+    assert_same_rows(naive_bayes.naive_bayes_model(spark, data_dir), refreshed)
+
+
 def test_a_corpus_with_the_wrong_columns_is_refused(spark, data_with):
     path = f"{data_with()}/reviews_raw.parquet"
     reviews = pq.read_table(path).drop_columns("split")

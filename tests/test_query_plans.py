@@ -11,7 +11,7 @@ from tamiz.sources import tables
 @pytest.fixture
 def plan_of(spark, small_dir, capsys, monkeypatch):
     """A job's plan as it is for a large input, which is not spread before use."""
-    monkeypatch.setattr(tables, "SPREAD_BELOW_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(tables, "scan_occupies", lambda *_: True)
 
     def explain(name: str) -> str:
         JOBS[name](spark, small_dir).explain("formatted")
