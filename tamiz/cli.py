@@ -1,4 +1,4 @@
-"""The command line: load files as tables, run jobs, analyse single texts and score a live folder."""
+"""The command line: load files as tables, run jobs, and score single texts, a table or a live folder."""
 
 import argparse
 import inspect
@@ -15,6 +15,7 @@ from tamiz.errors import InvalidInput, MissingArtifact
 from tamiz.models.store import ModelStore
 from tamiz.operators import decisions
 from tamiz.plans.catalog import JOBS
+from tamiz.sources.csv_files import read_foreign_csv
 from tamiz.sources.external import READERS
 from tamiz.sources.tables import SCHEMAS, Tables
 from tamiz.streaming.batches import CATCH_UP
@@ -79,6 +80,16 @@ def _analyse(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _score(arguments: argparse.Namespace) -> int:
+    """Score a CSV or Parquet table with the released models, keeping its other columns."""
+    spark = _session()
+    scorer = ModelStore(spark, arguments.artifacts).scorer()
+    is_csv = arguments.input.lower().endswith(".csv")
+    rows = read_foreign_csv(spark, arguments.input) if is_csv else spark.read.parquet(arguments.input)
+    scorer.annotate(rows, arguments.column, arguments.clean_first).write.parquet(arguments.save)
+    return 0
+
+
 def _watch(arguments: argparse.Namespace) -> int:
     """Score the Parquet files of submissions that arrive in a folder, with the released models."""
     spark = _session()
@@ -98,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    _, load, run, analyse, watch = map(command, (_jobs, _load, _run, _analyse, _watch))
+    _, load, run, analyse, score, watch = map(command, (_jobs, _load, _run, _analyse, _score, _watch))
     load.add_argument("table", choices=READERS)
     load.add_argument("path", nargs="*", help="the file or folder to read; none for stop_words and sample_sizes")
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -108,9 +119,13 @@ def _parser() -> argparse.ArgumentParser:
     for with_data in (load, run):
         with_data.add_argument("--data", required=True, help="the data folder")
         with_data.add_argument("--set", type=_option, action="append", default=[], metavar="PARAMETER=VALUE")
-    for with_models in (analyse, watch):
+    for with_models in (analyse, score, watch):
         with_models.add_argument("--artifacts", required=True, help="a folder with a release")
     analyse.add_argument("texts", nargs="+")
+    score.add_argument("input")
+    score.add_argument("--column", default="text", help="the column that holds the reviews")
+    score.add_argument("--clean-first", action="store_true", help="strip markup before scoring")
+    score.add_argument("--save", required=True, help="the new Parquet folder to write")
     watch.add_argument("--incoming", required=True, help="the folder that files arrive in")
     watch.add_argument("--output", required=True, help="where records and progress are kept")
     watch.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")

@@ -108,7 +108,7 @@ def topic_words(text: Column | str, stop_words: Collection[str]) -> Column:
 
 def neural_text(text: Column | str) -> Column:
     """The text in lower case, without white space at its ends."""
-    return F.trim(F.lower(text), F.lit(WHITE_SPACE))
+    return F.btrim(F.lower(text), F.lit(WHITE_SPACE))
 
 
 def neural_tokens(text: Column | str) -> Column:

@@ -19,6 +19,13 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix, and for each of its rows which of them it is."""
+    as_bytes = matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    _, first, inverse = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix[first], inverse
+
+
 def padded_ids(tokens: pa.Array, words: pa.Array, length: int) -> pa.Array:
     """Token lists of at most `length` as id lists of just that length; `words[0]` has the unknown id."""
     ids = np.full((len(tokens), length), PADDING_ID, dtype=np.int32)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.cluster import small_table
+from tamiz.cluster import materialize, small_table
 from tamiz.functions.classes import likeliest
 from tamiz.functions.text import clean, has_content
 from tamiz.models.naive_bayes import NaiveBayes
@@ -63,6 +63,14 @@ class Scorer:
         unless_error = (F.when(is_scored, value).alias(name) for name, value in fields.items())
         return scored.select(*carried, "error", *unless_error)
 
+    def annotate(self, rows: DataFrame, text: str = "text", clean_first: bool = False) -> DataFrame:
+        """Every row with all its columns, followed by its decision record. No key is needed."""
+        # Generated keys are stored first, or a recomputed partition could number its rows differently.
+        keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
+        tasks = max(keyed.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+        texts = keyed.select("row_key", F.col(text).alias("text")).repartition(tasks, "row_key")
+        return keyed.join(self.score(texts, "row_key", clean_first=clean_first), "row_key").drop("row_key")
+
     def score_texts(self, spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
         """Decision records for a few texts at hand, each with its `position` and `text`."""
         typed = small_table(spark, enumerate(texts), "position BIGINT, text STRING")

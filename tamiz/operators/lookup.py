@@ -15,8 +15,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 40
 _SAMPLE_FRACTION = 0.01
 _FEW_FACTS = 20_000_000
-_MAX_HOT_KEYS = 100_000
-_MAX_HOT_KEY_BYTES = 256
+_MAX_HOT_KEYS = 500_000
+_MAX_HOT_KEY_BYTES = 128
 
 
 def broadcast_size(key: str, n_columns: int) -> Column:
@@ -78,12 +78,13 @@ class Lookup:
 
         wanted = F.col(self.key).alias("wanted")
         sampled = materialize(expand(facts.sample(_SAMPLE_FRACTION, SEED)).groupBy(wanted).count())
-        if (sampled.agg(F.sum("count")).first()[0] or 0) <= _FEW_FACTS * _SAMPLE_FRACTION:
+        n_sampled = sampled.agg(F.sum("count")).first()[0] or 0
+        if n_sampled <= _FEW_FACTS * _SAMPLE_FRACTION:
             needed = Lookup.of(expand(facts).select(wanted).distinct(), "wanted")
             if needed.is_small:
                 return keyed.join(self._entries_for(needed.rows), self.key, how)
 
-        hot_keys = _hottest(sampled)
+        hot_keys = _hot_keys(sampled, n_sampled)
         hot = self._among(keyed, hot_keys, "left_semi").join(self._entries_for(hot_keys), self.key, how)
         rare = self._among(keyed, hot_keys, "left_anti").join(self.rows, self.key, how)
         return hot.unionByName(clustered(rare))
@@ -95,7 +96,7 @@ class Lookup:
         return F.broadcast(self._among(self.rows, few_keys, "left_semi"))
 
 
-def _hottest(sampled: DataFrame) -> DataFrame:
-    """The most frequent sampled keys, null included, bounded in number and in length."""
-    repeated = sampled.where(f"count > 1 AND coalesce(octet_length(wanted), 0) <= {_MAX_HOT_KEY_BYTES}")
-    return materialize(repeated.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("wanted"))
+def _hot_keys(sampled: DataFrame, n_sampled: int) -> DataFrame:
+    """The short keys, null included, above a share of the sample that at most `_MAX_HOT_KEYS` can exceed."""
+    frequent = sampled.where(F.col("count") > max(n_sampled / _MAX_HOT_KEYS, 1))
+    return materialize(frequent.where(f"coalesce(octet_length(wanted), 0) <= {_MAX_HOT_KEY_BYTES}").select("wanted"))

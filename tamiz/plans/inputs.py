@@ -43,11 +43,9 @@ class Inputs:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self._prepared = prepared
-
-    def published_path(self) -> str | None:
-        """Where `prepare_reviews` has published its table in the data folder, if it has."""
-        versions = Versions(self.spark, f"{self.tables.folder}/{PREPARED_FOLDER}").all()
-        return f"{versions[-1]}/reviews" if versions else None
+        # Where `prepare_reviews` has published in the data folder, if it has. All steps read this one version.
+        versions = Versions(spark, f"{data_dir}/{PREPARED_FOLDER}").all()
+        self.published_path = f"{versions[-1]}/reviews" if versions else None
 
     def read_prepared(self, for_text_work: bool) -> DataFrame:
         """The valid reviews of all splits, cleaned and classed; spread over all cores `for_text_work`.
@@ -57,7 +55,7 @@ class Inputs:
         """
         if self._prepared is not None:
             return self._prepared
-        if path := self.published_path():
+        if path := self.published_path:
             stored = read_table(self.spark, PREPARED_SCHEMA, path)
             return spread(stored, path) if for_text_work else stored
         return prepare(self.tables.read_spread("reviews_raw") if for_text_work else self.tables.read("reviews_raw"))

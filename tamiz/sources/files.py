@@ -22,6 +22,12 @@ def _locate_editable(spark: SparkSession, path: str):
     return system.getRawFileSystem() if has_checksums else system, location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)

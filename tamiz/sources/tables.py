@@ -57,9 +57,14 @@ class Tables:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def _existing_path(self, name: str) -> str:
+        if not files.exists(self.spark, self.path(name)):
+            raise InvalidInput(f"the data folder {self.folder} has no table {name}")
+        return self.path(name)
+
     def read(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
 
     def read_spread(self, name: str) -> DataFrame:
         """A table that is about to get costly per-row work, such as text processing."""
@@ -67,7 +72,7 @@ class Tables:
 
     def check_schema(self, name: str) -> None:
         """Refuse a stored table that lacks a declared column or holds it with another type."""
-        stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        stored = dict(self.spark.read.parquet(self._existing_path(name)).dtypes)
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
             for field in StructType.fromDDL(SCHEMAS[name])

@@ -21,7 +21,7 @@ def parse(lines: DataFrame, size: int = WORD_VECTOR_SIZE) -> DataFrame:
     numbers = F.when(well_formed, F.slice(F.split("line", " "), 2, size).cast("array<float>"))
     is_finite = F.expr("greatest(array_max(vector), -array_min(vector)) < float('inf')")
     return (
-        lines.withColumn("line", F.rtrim("line", F.lit(WHITE_SPACE)))
+        lines.withColumn("line", F.expr(f"trim(TRAILING '{WHITE_SPACE}' FROM line)"))
         .select(
             "line_no",
             line_word().alias("word"),

@@ -26,3 +26,5 @@ def test_the_exit_status_tells_a_failed_gate_from_unusable_input(spark, awkward_
     assert cli.main(["run", "clean_text", "--data", awkward_dir, "--set", "k=3"]) == cli.UNUSABLE_INPUT
     assert cli.main(["analyse", "--artifacts", out, "Mal"]) == cli.UNUSABLE_INPUT
     assert "nothing has been published" in capsys.readouterr().err
+    assert cli.main(["run", "clean_text", "--data", out]) == cli.UNUSABLE_INPUT
+    assert "has no table reviews_raw" in capsys.readouterr().err
