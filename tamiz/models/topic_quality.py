@@ -139,7 +139,7 @@ def carry_names(old: TopicModel, new: TopicModel, min_similarity: float = 0.7) -
     """
     if not new.vocabulary.terms:
         return []
-    _, new_ids, old_ids = np.intersect1d(new.vocabulary.terms, old.vocabulary.terms, return_indices=True)
+    new_ids, old_ids = new.vocabulary.shared_ids(old.vocabulary)
     similarity = np.minimum(new.term_weights[:, None, new_ids], old.term_weights[None, :, old_ids]).sum(axis=2)
     partners: dict[int, int] = {}
     for topic, old_topic in sorted(np.ndindex(similarity.shape), key=lambda pair: -similarity[pair]):

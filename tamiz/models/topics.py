@@ -6,7 +6,7 @@ topics-by-terms matrix, bounded by the vocabulary limit, leaves a task.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
@@ -69,6 +69,10 @@ class TopicVocabulary:
         """The terms, by term id."""
         return self.table["term"].to_pylist()
 
+    def shared_ids(self, other: "TopicVocabulary") -> tuple[np.ndarray, np.ndarray]:
+        """For the terms that both vocabularies have: their ids in this one, and in the other."""
+        return np.intersect1d(self.terms, other.terms, return_indices=True)[1:]
+
     def bag(self) -> Column:
         """The known terms of the column `words`, as a struct of ascending `term_ids` and their `counts`.
 
@@ -110,20 +114,23 @@ class TopicModel:
         return cls.fit_many(train, stop_words, [n_topics])[0]
 
     @classmethod
-    def fit_many(
-        cls, train: DataFrame, stop_words: Sequence[str], topic_counts: Sequence[int], passes: int = TOPICS.passes
-    ) -> list["TopicModel"]:
+    def fit_many(cls, train: DataFrame, stop_words: Sequence[str], topic_counts: Sequence[int]) -> list["TopicModel"]:
         """Fit one model per number of topics, all in the same passes."""
-        with cached(with_topic_words(train, stop_words).select("review_id", "words")) as reviews:
-            vocabulary = TopicVocabulary.fit(reviews)
-            fits = [np.random.default_rng(SEED).gamma(100, 0.01, (k, len(vocabulary.table))) for k in topic_counts]
-            with shards_of(vocabulary.bags(reviews), vocabulary.n_reviews) as shards:
-                for _ in range(passes if vocabulary.terms else 0):
-                    counts = shards.sum(partial(_expected_counts, list(map(term_affinities, fits))))
-                    per_model = np.split(counts.reshape(sum(topic_counts), -1), np.cumsum(topic_counts)[:-1])
-                    fits = [expected + 1 / len(expected) for expected in per_model]
+        vocabulary, fits = _fit(train, stop_words, lambda terms: [_random_topics(k, terms) for k in topic_counts])
         return [cls(stop_words, vocabulary, fit, _provisional_names(len(fit))) for fit in fits]
 
+    def refit(self, train: DataFrame) -> "TopicModel":
+        """Fit a new vocabulary and model, starting from these topics so that they move only if the data has."""
+
+        def inherited(vocabulary: TopicVocabulary) -> list[np.ndarray]:
+            start = _random_topics(self.n_topics, vocabulary)
+            new_ids, old_ids = vocabulary.shared_ids(self.vocabulary)
+            start[:, new_ids] = self.pseudo_counts[:, old_ids]
+            return [start]
+
+        vocabulary, (fit,) = _fit(train, self.stop_words, inherited)
+        return TopicModel(self.stop_words, vocabulary, fit, _provisional_names(self.n_topics))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, each topic's leading terms, and the topic names for a person to edit."""
         terms = self.vocabulary.table.append_column("pseudo_counts", as_lists(self.pseudo_counts.T))
@@ -224,6 +231,28 @@ def _provisional_names(n_topics: int) -> dict[str, str]:
     return {topic_key(topic): PROVISIONAL_NAME for topic in range(n_topics)}
 
 
+def _random_topics(n_topics: int, vocabulary: TopicVocabulary) -> np.ndarray:
+    return np.random.default_rng(SEED).gamma(100, 0.01, (n_topics, len(vocabulary.table)))
+
+
+def _fit(
+    train: DataFrame, stop_words: Sequence[str], starts: Callable[[TopicVocabulary], list[np.ndarray]]
+) -> tuple[TopicVocabulary, list[np.ndarray]]:
+    """The vocabulary of the reviews, and the pseudo-counts reached from each of the starting points."""
+    with cached(with_topic_words(train, stop_words).select("review_id", "words")) as reviews:
+        vocabulary = TopicVocabulary.fit(reviews)
+        fits = starts(vocabulary)
+        if not vocabulary.terms:
+            return vocabulary, fits
+        first_topics = np.cumsum([len(fit) for fit in fits[:-1]], dtype=int)
+        with shards_of(vocabulary.bags(reviews), vocabulary.n_reviews) as shards:
+            for _ in range(TOPICS.passes):
+                counts = shards.sum(partial(_expected_counts, [term_affinities(fit) for fit in fits]))
+                per_model = np.split(counts.reshape(-1, len(vocabulary.table)), first_topics)
+                fits = [expected + 1 / len(expected) for expected in per_model]
+    return vocabulary, fits
+
+
 def _expected_counts(models: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     totals = [np.zeros(affinities.shape) for affinities in models]
     for batch in batches:

@@ -70,10 +70,14 @@ def topic_count_choice(spark: SparkSession, data_dir: str, topic_counts: tuple[i
 def topic_names_after_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit and save the topics after the deliveries, passing each name on to the topic that continues it.
 
-    A topic without a close, named predecessor gets a provisional name and `needs_review`.
+    The old topics are the newest saved in `output_dir`, or else those of the corpus before the
+    deliveries. A topic without a close, named predecessor gets a provisional name and `needs_review`.
     """
-    inputs = Inputs(spark, data_dir)
-    old, new = together(spark, inputs.topic_model, lambda: inputs.after_deliveries().topic_model())
+    inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
+    old, merged = together(
+        spark, lambda: store.load_or_fit(TopicModel, TopicModel.name, inputs.topic_model), inputs.after_deliveries
+    )
+    new = old.refit(merged.train)
     carried = topic_quality.carry_names(old.named(inputs.tables.topic_names(old.n_topics)), new)
-    model_store(spark, output_dir).save(new.named({topic_key(row.topic_id): row.topic_name for row in carried}))
+    store.save(new.named({topic_key(row.topic_id): row.topic_name for row in carried}))
     return small_table(spark, carried, _CARRIED_NAME_SCHEMA)

@@ -163,10 +163,20 @@ def test_names_follow_their_topics_when_a_refit_renumbers_them(model):
     assert [row.topic_name for row in carried if not row.needs_review] == ["nombre 3", "nombre 0", "nombre 1"]
 
 
-def test_without_deliveries_a_refit_keeps_every_name(spark, data_with, out):
-    rows = topics.topic_names_after_refit(spark, data_with(delivery_lines=[]), out).collect()
-    assert [(row.old_topic_id, row.similarity) for row in rows] == [(topic, pytest.approx(1)) for topic in range(5)]
-    assert ModelStore(spark, out).latest(TopicModel, TopicModel.name).model.topic_names["topic_0"] == "Envío"
+def test_deliveries_on_the_same_themes_keep_every_given_name(spark, corpus_dir, out):
+    given = {row["topic_key"]: row["topic_name"] for row in brute_force.table(corpus_dir, "topic_names")}
+    rows = topics.topic_names_after_refit(spark, corpus_dir, out).collect()
+    saved = ModelStore(spark, out).latest(TopicModel, TopicModel.name).model.topic_names
+    assert [row.old_topic_id for row in rows] == list(range(5))
+    for row in rows:
+        name = given.get(f"topic_{row.topic_id}")
+        assert row.needs_review == (name is None)
+        assert row.topic_name == saved[f"topic_{row.topic_id}"] == (name or "Revisar tras inspección")
+
+
+def test_a_refit_on_other_themes_keeps_no_name(spark, model, small_dir):
+    old = model.named({f"topic_{topic}": f"nombre {topic}" for topic in range(5)})
+    assert all(row.needs_review for row in topic_quality.carry_names(old, old.refit(Inputs(spark, small_dir).train)))
 
 
 @pytest.mark.parametrize(
