@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAX_TASKS = 200_000
+
 # These make the jobs faster and tidier. No result depends on them.
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -79,8 +81,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
-    """Enough tasks to keep every core busy and every task small."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+    """Enough whole waves of tasks to keep each task small, but no more tasks than a shuffle can track."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * max(math.ceil(n_rows / rows_per_task / cores), 1), _MAX_TASKS)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

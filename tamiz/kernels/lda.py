@@ -6,69 +6,81 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_REVIEWS_AT_ONCE = 500
+_SLOTS_AT_ONCE = 16_000
 
 
 class Bags(NamedTuple):
-    """Reviews as sparse counts: review i owns the next `lengths[i]` term ids and counts."""
+    """Some `rows` of a batch as sparse counts: a column of slots per review, padded with zero counts."""
 
-    lengths: np.ndarray
+    rows: np.ndarray
     term_ids: np.ndarray
     counts: np.ndarray
 
 
 def bag_chunks(term_ids: pa.Array, counts: pa.Array) -> Iterator[Bags]:
-    """Two list columns as chunks small enough to stay in the processor's cache."""
-    for start in range(0, len(term_ids), _REVIEWS_AT_ONCE):
-        ids, values = (column.slice(start, _REVIEWS_AT_ONCE) for column in (term_ids, counts))
-        yield Bags(ids.value_lengths().to_numpy(), ids.flatten().to_numpy(), values.flatten().to_numpy().astype(float))
+    """The reviews that have terms, in chunks of similar length that fit the processor's cache."""
+    lengths = term_ids.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    flat_ids, flat_counts = (np.append(column.flatten().to_numpy(), 0) for column in (term_ids, counts))
+    filled = np.flatnonzero(lengths)
+    size_classes = np.ceil(2 * np.log2(lengths[filled] + 4))
+    for size_class in np.unique(size_classes):
+        rows = filled[size_classes == size_class]
+        slots = np.arange(lengths[rows].max())[:, None]
+        per_chunk = max(_SLOTS_AT_ONCE // len(slots), 1)
+        for chunk in np.split(rows, range(per_chunk, len(rows), per_chunk)):
+            places = np.where(slots < lengths[chunk], starts[chunk] + slots, -1)
+            yield Bags(chunk, flat_ids[places], flat_counts[places])
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
     """exp(digamma(x)) for positive x, from the asymptotic series at x + 4."""
     shifted = x + 3.5
     inverse_square = 1 / (shifted * shifted)
-    series = shifted * (1 + inverse_square * (1 / 24 - inverse_square * 37 / 5760))
+    series = shifted * (1 + inverse_square * (1 / 24 - inverse_square * (37 / 5760)))
     return series * np.exp(-(1 / x + 1 / (x + 1) + 1 / (x + 2) + 1 / (x + 3)))
 
 
 def term_affinities(pseudo_counts: np.ndarray) -> np.ndarray:
-    """exp(E[log p(term | topic)]) under the topics' Dirichlet parameters, topics by terms."""
-    return exp_digamma(pseudo_counts) / exp_digamma(pseudo_counts.sum(axis=1, keepdims=True, initial=1e-9))
+    """exp(E[log p(term | topic)]), topics by terms. Only ratios matter, so each term's greatest is made 1."""
+    expected = exp_digamma(pseudo_counts) / exp_digamma(pseudo_counts.sum(axis=1, keepdims=True, initial=1e-9))
+    return expected / expected.max(axis=0)
 
 
-def infer(affinities: np.ndarray, bags: Bags, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each review's topic mixture (topics by reviews), and each count shared out among the topics.
+def _infer(affinities: np.ndarray, bags: Bags, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mixtures (topics by reviews), and each count shared out (topics by slots by reviews).
 
     Every review starts alike and takes the same number of steps, so its result does not depend on
-    its neighbours. A review without terms keeps the even mixture of the prior.
+    its neighbours. The precision is that of `affinities`.
     """
     prior = 1 / len(affinities)
-    filled = bags.lengths > 0
-    lengths = bags.lengths[filled]
-    starts = np.cumsum(lengths) - lengths
-    of_terms = np.ascontiguousarray(affinities[:, bags.term_ids])
-    concentration = np.ones((len(affinities), len(lengths)))
+    of_slots, counts = affinities.take(bags.term_ids, axis=1), bags.counts.astype(affinities.dtype)
+    concentration = np.ones((len(affinities), 1, len(bags.rows)), affinities.dtype)
+    shares = np.empty_like(of_slots)
     for _ in range(steps):
-        shares = np.repeat(exp_digamma(concentration), lengths, axis=1)
-        shares *= of_terms
-        shares *= bags.counts / shares.sum(axis=0, initial=1e-300)
-        concentration = prior + np.add.reduceat(shares, starts, axis=1)
-    mixtures = np.full((len(affinities), len(filled)), prior)
-    mixtures[:, filled] = concentration / concentration.sum(axis=0)
-    return mixtures, shares
+        np.multiply(of_slots, exp_digamma(concentration), out=shares)
+        shares *= counts / shares.sum(axis=0, initial=1e-30)
+        concentration = prior + shares.sum(axis=1, keepdims=True)
+    return (concentration / concentration.sum(axis=0))[:, 0], shares
+
+
+def mixtures(affinities: np.ndarray, term_ids: pa.Array, counts: pa.Array, steps: int) -> np.ndarray:
+    """Each review's topic mixture, reviews by topics. Without terms it is the even mixture of the prior."""
+    mixed = np.full((len(term_ids), len(affinities)), 1 / len(affinities))
+    for bags in bag_chunks(term_ids, counts):
+        mixed[bags.rows] = _infer(affinities, bags, steps)[0].T
+    return mixed
 
 
 def expected_counts(affinities: np.ndarray, bags: Bags, steps: int) -> np.ndarray:
     """How often each topic is expected to have produced each term in these reviews."""
-    shares = infer(affinities, bags, steps)[1]
-    return np.array([np.bincount(bags.term_ids, topic, affinities.shape[1]) for topic in shares])
+    shares = _infer(affinities, bags, steps)[1]
+    return np.array([np.bincount(bags.term_ids.ravel(), topic.ravel(), affinities.shape[1]) for topic in shares])
 
 
-def completion_log_likelihood(pseudo_counts: np.ndarray, bags: Bags, steps: int) -> np.ndarray:
+def completion_log_likelihood(affinities: np.ndarray, term_weights: np.ndarray, bags: Bags, steps: int) -> np.ndarray:
     """Predict the terms with odd ids from those with even ids: their count and summed log likelihood."""
     hidden = bags.counts * (bags.term_ids % 2)
-    mixtures = infer(term_affinities(pseudo_counts), bags._replace(counts=bags.counts - hidden), steps)[0]
-    of_terms = pseudo_counts[:, bags.term_ids] / pseudo_counts.sum(axis=1, keepdims=True)
-    likelihoods = (np.repeat(mixtures, bags.lengths, axis=1) * of_terms).sum(axis=0)
-    return np.array([hidden.sum(), hidden @ np.log(likelihoods)])
+    mixed = _infer(affinities, bags._replace(counts=bags.counts - hidden), steps)[0]
+    likelihoods = (mixed[:, None] * term_weights[:, bags.term_ids]).sum(axis=0)
+    return np.array([hidden.sum(), (hidden * np.log(likelihoods)).sum()])

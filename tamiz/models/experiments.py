@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import small_table
+from tamiz.cluster import small_table, together
 from tamiz.functions import text
 from tamiz.functions.classes import likeliest
 from tamiz.models.assessment import predict
@@ -20,15 +20,14 @@ _TUNING_SCHEMA = f"max_ngram INT, smoothing_pct INT, {_FIGURES}, is_best BOOLEAN
 _FOLD_SCHEMA = f"fold INT, fit_reviews BIGINT, held_reviews BIGINT, {_FIGURES}"
 
 
-def _judge(trials: Sequence[tuple[NaiveBayes, str]], reviews: DataFrame) -> list[tuple[float, float]]:
-    """Accuracy and macro F1 of each model over the reviews that meet its SQL condition."""
-    models = {f"model_{i}": model for i, (model, _) in enumerate(trials)}
-    classified = NaiveBayes.classify_with_each(models, reviews.select("review_id", "sentiment_id", "text_raw"))
-    predicted = classified.withColumns({name: likeliest(name) for name in models})
-    judged = {name: f"if({condition}, {name}, NULL)" for name, (_, condition) in zip(models, trials)}
-    rows = evaluation.matrices(predicted, judged).selectExpr("model", *evaluation.HEADLINE_FIGURES).collect()
-    figures = {row.model: (row.accuracy, row.f1_macro) for row in rows}
-    return [figures[name] for name in models]
+def _judge(models: Sequence[NaiveBayes], reviews: DataFrame) -> list[tuple[float, float]]:
+    """Accuracy and macro F1 of each model, from one pass over the reviews."""
+    named = {f"model_{i}": model for i, model in enumerate(models)}
+    classified = NaiveBayes.classify_with_each(named, reviews.select("review_id", "sentiment_id", "text_raw"))
+    predicted = classified.withColumns({name: likeliest(name) for name in named})
+    matrices = evaluation.matrices(predicted, {name: name for name in named})
+    figures = {row.model: row[1:] for row in matrices.selectExpr("model", *evaluation.HEADLINE_FIGURES).collect()}
+    return [figures[name] for name in named]
 
 
 def tune(
@@ -37,7 +36,7 @@ def tune(
     """Judge every pairing of term length and smoothing. Ties go to more smoothing, then to longer terms."""
     fits = NaiveBayes.fit_many(train, [Scope(max_ngram=max_ngram) for max_ngram in max_ngrams])
     grid = {(n, pct): replace(fit, alpha=pct / 100) for n, fit in zip(max_ngrams, fits) for pct in smoothing_pcts}
-    figures = dict(zip(grid, _judge([(model, "true") for model in grid.values()], validation)))
+    figures = dict(zip(grid, _judge(list(grid.values()), validation)))
     best = max(grid, key=lambda choice: (round(figures[choice][1], 9), choice[1], choice[0]))
     rows = [(*choice, model.totals.n_terms, *figures[choice], choice == best) for choice, model in grid.items()]
     return small_table(train.sparkSession, rows, _TUNING_SCHEMA)
@@ -51,11 +50,12 @@ def cross_validate(train: DataFrame, n_folds: int) -> DataFrame:
         return small_table(train.sparkSession, [], _FOLD_SCHEMA)
     folds = sorted(sizes)
     models = NaiveBayes.fit_many(train, [Scope(f"{fold_of_review} != {fold}") for fold in folds])
-    figures = _judge([(model, f"{fold_of_review} = {fold}") for fold, model in zip(folds, models)], train)
-    rows = [
-        (fold, sum(model.totals.class_reviews), sizes[fold], model.totals.n_terms, *quality)
-        for fold, model, quality in zip(folds, models, figures)
-    ]
+
+    def report(fold: int, model: NaiveBayes) -> tuple:
+        (figures,) = _judge([model], train.where(f"{fold_of_review} = {fold}"))
+        return fold, sum(model.totals.class_reviews), sizes[fold], model.totals.n_terms, *figures
+
+    rows = together(train.sparkSession, *(partial(report, fold, model) for fold, model in zip(folds, models)))
     return small_table(train.sparkSession, rows, _FOLD_SCHEMA)
 
 

@@ -30,7 +30,7 @@ class Totals:
     class_reviews: list[int]
     class_weights: list[float]
     n_terms: int
-    n_bytes: int
+    term_bytes: int
 
 
 @dataclass(frozen=True)
@@ -129,9 +129,11 @@ class NaiveBayes:
     @staticmethod
     def classify_with_each(models: Mapping[str, "NaiveBayes"], reviews: DataFrame, text: str = "text_raw") -> DataFrame:
         """Like `classify`, with one output column per named model. All come from one `fit_many`."""
-        shared = next(iter(models.values()))
-        entries = shared.terms.select("term", *(entry for name in models for entry in models[name]._entries(name)))
-        table = Lookup(entries, "term", shared.totals.n_bytes * len(models))
+        fits = {model.column: model.totals for model in models.values()}
+        terms = next(iter(models.values())).terms.dropna("all", subset=list(fits))
+        entries = terms.select("term", *(entry for name in models for entry in models[name]._entries(name)))
+        n_bytes = sum(broadcast_size(fit.n_terms, fit.term_bytes, len(entries.columns)) for fit in fits.values())
+        table = Lookup(entries, "term", n_bytes)
         return (
             table.join(with_words(reviews, text), expand=partial(term_frequencies, keep_empty=True))
             .groupBy(*(column for column in reviews.columns if column != text))
@@ -189,6 +191,7 @@ def _sum_weights(reviews: DataFrame, tfidf: Tfidf, scopes: Sequence[Scope]) -> D
 
 
 def _over_all_terms(column: str) -> Column:
-    """Aggregate: the class weights, term count and broadcast size of one model."""
+    """Aggregate: the class weights, term count and summed term length of one model."""
     class_weights = class_array(lambda c: f"coalesce(sum({column}.weight_sums[{c}]), 0)")
-    return F.struct(class_weights, F.count(column), broadcast_size("term", 2 + len(CLASS_IDS))).alias(column)
+    term_bytes = F.expr(f"coalesce(sum(octet_length(term)) FILTER (WHERE {column} IS NOT NULL), 0)")
+    return F.struct(class_weights, F.count(column), term_bytes).alias(column)

@@ -16,7 +16,7 @@ from tamiz.operators.lookup import Lookup
 from tamiz.operators.terms import distinct_terms, term_frequencies
 from tamiz.settings import CLASSIC_PRUNING, Pruning
 
-_REVIEWS_PER_TASK = 250_000
+_REVIEWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tamiz.cluster import together
 from tamiz.functions.text import words_and_pairs
-from tamiz.kernels.lda import bag_chunks, completion_log_likelihood
+from tamiz.kernels.lda import bag_chunks, completion_log_likelihood, term_affinities
 from tamiz.models.topics import MIXTURE_STEPS, PROVISIONAL_NAME, TopicModel, with_topic_words
 from tamiz.operators.ranking import top_per_group
 from tamiz.operators.shards import shards_of
@@ -71,13 +71,13 @@ def perplexities(models: Sequence[TopicModel], held_out: DataFrame) -> list[floa
     topics earn nothing by fitting the very terms they are scored on. The models share a vocabulary.
     The result is None if no review has a term to score.
     """
-    fits = [model.pseudo_counts for model in models]
+    fits = [(term_affinities(model.pseudo_counts), model.term_weights) for model in models]
 
     def score(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros((len(fits), 2))
         for batch in batches:
             for chunk in bag_chunks(batch["term_ids"], batch["counts"]):
-                totals += [completion_log_likelihood(fit, chunk, MIXTURE_STEPS) for fit in fits]
+                totals += [completion_log_likelihood(*fit, chunk, MIXTURE_STEPS) for fit in fits]
         return totals.ravel()
 
     bags = models[0].vocabulary.bags(with_topic_words(held_out, models[0].stop_words))

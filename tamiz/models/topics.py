@@ -20,7 +20,7 @@ from tamiz.cluster import cached
 from tamiz.functions.classes import likeliest
 from tamiz.functions.text import topic_words, words_and_pairs
 from tamiz.kernels.batches import as_lists, as_matrix, sparse_counts
-from tamiz.kernels.lda import bag_chunks, expected_counts, infer, term_affinities
+from tamiz.kernels.lda import bag_chunks, expected_counts, mixtures, term_affinities
 from tamiz.operators.shards import shards_of
 from tamiz.operators.terms import term_statistics
 from tamiz.settings import SEED, TOPIC_PRUNING, TOPICS, Pruning
@@ -198,8 +198,8 @@ class TopicModel:
         @F.arrow_udf("struct<counts: array<int>, mixture: array<double>>")
         def topic_mixture(bags: pa.Array) -> pa.Array:
             term_ids, counts = bags.flatten()
-            mixtures = np.hstack([infer(affinities, chunk, MIXTURE_STEPS)[0] for chunk in bag_chunks(term_ids, counts)])
-            return pa.StructArray.from_arrays([counts, as_lists(mixtures.T)], ["counts", "mixture"])
+            mixed = mixtures(affinities, term_ids, counts, MIXTURE_STEPS)
+            return pa.StructArray.from_arrays([counts, as_lists(mixed)], ["counts", "mixture"])
 
         # Declared nondeterministic only so that Spark does not run it again for each later filter.
         inferred = topic_mixture.asNondeterministic()(self.vocabulary.bag())
@@ -247,7 +247,8 @@ def _fit(
         first_topics = np.cumsum([len(fit) for fit in fits[:-1]], dtype=int)
         with shards_of(vocabulary.bags(reviews), vocabulary.n_reviews) as shards:
             for _ in range(TOPICS.passes):
-                counts = shards.sum(partial(_expected_counts, [term_affinities(fit) for fit in fits]))
+                affinities = [term_affinities(fit).astype(np.float32) for fit in fits]
+                counts = shards.sum(partial(_expected_counts, affinities))
                 per_model = np.split(counts.reshape(-1, len(vocabulary.table)), first_topics)
                 fits = [expected + 1 / len(expected) for expected in per_model]
     return vocabulary, fits

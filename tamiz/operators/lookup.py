@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
@@ -19,9 +19,15 @@ _MAX_HOT_KEYS = 500_000
 _MAX_HOT_KEY_BYTES = 128
 
 
-def broadcast_size(key: str, n_columns: int) -> Column:
-    """Aggregate: the bytes needed to broadcast a table whose only variable-size column is `key`."""
-    return F.expr(f"coalesce(sum(octet_length({key})), 0) + {_ROW_OVERHEAD_BYTES + 8 * n_columns} * count(*)")
+def broadcast_size(n_rows: int, key_bytes: int, n_columns: int) -> int:
+    """The bytes needed to broadcast a table whose only variable-size column is its key."""
+    return key_bytes + n_rows * (_ROW_OVERHEAD_BYTES + 8 * n_columns)
+
+
+def measured_size(rows: DataFrame, key: str) -> int:
+    """The `broadcast_size` of a table, from one scan of its key."""
+    n_rows, key_bytes = rows.selectExpr("count(*)", f"sum(octet_length({key}))").first()
+    return broadcast_size(n_rows, key_bytes or 0, len(rows.columns))
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -41,7 +47,7 @@ class Lookup:
     def of(cls, rows: DataFrame, key: str) -> "Lookup":
         """Compute `rows` once and measure them."""
         stored = materialize(rows)
-        return cls(stored, key, stored.agg(broadcast_size(key, len(rows.columns))).first()[0])
+        return cls(stored, key, measured_size(stored, key))
 
     @property
     def is_small(self) -> bool:

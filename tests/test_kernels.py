@@ -73,7 +73,23 @@ def test_exp_digamma_matches_the_slope_of_log_gamma():
     np.testing.assert_allclose(lda.exp_digamma(points), np.exp(slopes), rtol=1e-5)
 
 
-def test_every_count_is_shared_out_in_full():
-    bags = lda.Bags(np.array([2, 0, 1]), np.array([0, 2, 2]), np.array([1.0, 4.0, 2.0]))
-    affinities = lda.term_affinities(np.array([[5.0, 1.0, 0.5], [0.5, 1.0, 5.0]]))
-    np.testing.assert_allclose(lda.expected_counts(affinities, bags, 10).sum(axis=0), [1, 0, 6])
+def test_chunked_topic_inference_equals_one_review_at_a_time():
+    rng = np.random.default_rng(4)
+    affinities = lda.term_affinities(rng.gamma(0.5, 10, (4, 300)) + 0.25)
+    term_ids = [rng.choice(300, length, replace=False) for length in [0, 300, *rng.integers(0, 60, 1500)]]
+    counts = [rng.integers(1, 4, len(ids)) for ids in term_ids]
+    mixtures, shared_out = [], np.zeros_like(affinities)
+    for ids, times in zip(term_ids, counts):
+        concentration = np.ones(4)
+        for _ in range(7):
+            shares = lda.exp_digamma(concentration)[:, None] * affinities[:, ids]
+            shares *= times / shares.sum(axis=0)
+            concentration = 0.25 + shares.sum(axis=1)
+        mixtures.append(concentration / concentration.sum())
+        shared_out[:, ids] += shares
+
+    columns = pa.array(term_ids), pa.array(counts)
+    expected = sum(lda.expected_counts(affinities, bags, 7) for bags in lda.bag_chunks(*columns))
+    np.testing.assert_allclose(lda.mixtures(affinities, *columns, 7), mixtures)
+    np.testing.assert_allclose(expected, shared_out)
+    assert expected.sum() == pytest.approx(np.concatenate(counts).sum())
