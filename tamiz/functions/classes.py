@@ -41,10 +41,15 @@ def class_array(element: Callable[[int], str]) -> Column:
     return F.expr(f"array({', '.join(map(element, CLASS_IDS))})")
 
 
-def softmax(scores: str) -> Column:
-    """An array column of log scores as probabilities. The top score is taken off first, lest all underflow."""
-    odds = [f"exp({scores}[{c}] - array_max({scores}))" for c in CLASS_IDS]
-    return class_array(lambda c: f"{odds[c]} / ({' + '.join(odds)})")
+def odds(log_scores: str) -> Column:
+    """An array column of log scores as odds against the best, which keeps long texts from underflowing."""
+    return class_array(lambda c: f"exp({log_scores}[{c}] - array_max({log_scores}))")
+
+
+def normalised(weights: str) -> Column:
+    """An array column scaled so that it sums to 1."""
+    total = " + ".join(f"{weights}[{c}]" for c in CLASS_IDS)
+    return class_array(lambda c: f"{weights}[{c}] / ({total})")
 
 
 def likeliest(probabilities: Column | str) -> Column:

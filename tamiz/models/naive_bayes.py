@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tamiz.cluster import cached, materialize
 from tamiz.errors import InvalidInput
-from tamiz.functions.classes import class_array, softmax
+from tamiz.functions.classes import class_array, normalised, odds
 from tamiz.models.tfidf import Scope, Tfidf, raw_weight, review_partitioning, with_words
 from tamiz.operators.lookup import Lookup, broadcast_size
 from tamiz.operators.ranking import top_per_group
@@ -138,7 +138,8 @@ class NaiveBayes:
             table.join(with_words(reviews, text), expand=partial(term_frequencies, keep_empty=True))
             .groupBy(*(column for column in reviews.columns if column != text))
             .agg(*(model._scores(name).alias(name) for name, model in models.items()))
-            .withColumns({name: softmax(name) for name in models})
+            .withColumns({name: odds(name) for name in models})
+            .withColumns({name: normalised(name) for name in models})
         )
 
     def _trained_classes(self) -> list[int]:

@@ -2,32 +2,32 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions import text
 from tamiz.functions.classes import class_name, class_of_rating, per_class
 from tamiz.functions.metrics import ratio
+from tamiz.functions.reshape import Record, as_rows, struct_array
 from tamiz.settings import CLASS_IDS, CLASS_NAMES, OVERALL, SPLITS
 
 
-def _copies_in(split: str) -> Column:
-    """Aggregate over the copies of one text: their count, classes and labels within a split or overall."""
+def _copies_in(split: str) -> Record:
+    """Aggregates over the copies of one text: their count, classes and labels within a split or overall."""
     inside = "true" if split == OVERALL else f"split = '{split}'"
-    fields = (
-        f"'{split}' AS split",
-        f"count_if({inside}) AS copies",
-        *(f"count_if({inside} AND sentiment_id = {c}) AS {name}" for c, name in enumerate(per_class("n"))),
-        f"min(if({inside}, label_original, NULL)) AS least_label",
-        f"max(if({inside}, label_original, NULL)) AS greatest_label",
-    )
-    return F.expr(f"struct({', '.join(fields)})")
+    return {
+        "split": f"'{split}'",
+        "copies": f"count_if({inside})",
+        **{name: f"count_if({inside} AND sentiment_id = {c})" for c, name in enumerate(per_class("n"))},
+        "least_label": f"min(if({inside}, label_original, NULL))",
+        "greatest_label": f"max(if({inside}, label_original, NULL))",
+    }
 
 
 def _distinct_texts(prepared: DataFrame) -> DataFrame:
     """One row per distinct text and split that has it, and one for the text overall."""
     lengths = (text.word_count("text_raw").alias("words"), F.length("text_raw").alias("chars"))
-    per_split = F.array(*map(_copies_in, (*SPLITS, OVERALL)))
+    per_split = F.expr(struct_array(map(_copies_in, (*SPLITS, OVERALL))))
     texts = prepared.groupBy(text.digest("text_raw"), *lengths).agg(per_split.alias("per_split"))
     return texts.select("words", "chars", F.inline("per_split")).where("copies > 0")
 
@@ -79,22 +79,20 @@ def rating_distribution(rows: DataFrame, rating: str, lowest: int) -> DataFrame:
 
 def class_balance(prepared: DataFrame, wanted: Mapping[tuple[str, int], int]) -> DataFrame:
     """Every split and class with its size, its share of the split, and its shortfall against `wanted`."""
-    strata = (
-        f"""struct('{split}' AS split, {c} AS sentiment_id, '{CLASS_NAMES[c]}' AS sentiment_label,
-            count_if(split = '{split}' AND sentiment_id = {c}) AS n_reviews,
-            count_if(split = '{split}') AS in_split, {wanted.get((split, c), 0)}L AS n_wanted)"""
-        for split in SPLITS
-        for c in CLASS_IDS
-    )
-    return prepared.selectExpr(f"inline(array({', '.join(strata)}))").selectExpr(
-        "split",
-        "sentiment_id",
-        "sentiment_label",
-        "n_reviews",
-        f"{ratio('n_reviews', 'in_split')} AS share",
-        "n_wanted",
-        "greatest(n_wanted - n_reviews, 0) AS shortfall",
-    )
+
+    def stratum(split: str, c: int) -> Record:
+        n_reviews, n_wanted = f"count_if(split = '{split}' AND sentiment_id = {c})", wanted.get((split, c), 0)
+        return {
+            "split": f"'{split}'",
+            "sentiment_id": c,
+            "sentiment_label": f"'{CLASS_NAMES[c]}'",
+            "n_reviews": n_reviews,
+            "share": ratio(n_reviews, f"count_if(split = '{split}')"),
+            "n_wanted": f"bigint({n_wanted})",
+            "shortfall": f"greatest({n_wanted} - {n_reviews}, 0)",
+        }
+
+    return prepared.selectExpr(as_rows(stratum(split, c) for split in SPLITS for c in CLASS_IDS))
 
 
 def repeated_texts(prepared: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tamiz.cluster import small_table
 from tamiz.functions import metrics
 from tamiz.functions.classes import likeliest, per_class
+from tamiz.functions.reshape import Record, as_rows
 from tamiz.settings import CLASS_IDS, CLASS_NAMES, GRU, NAIVE_BAYES, PUBLISHED_DECIMALS, SEED
 
 # The two unrounded figures by which experiments are compared, as SQL over the column `matrix`.
@@ -27,10 +28,10 @@ def matrices(predicted: DataFrame, columns: Mapping[str, str], label: str = "mod
     Each input row stands for `count` reviews.
     """
     rows = (
-        f"struct('{name}' AS {label}, {metrics.confusion_matrix('sentiment_id', column, count)} AS matrix)"
+        {label: f"'{name}'", "matrix": metrics.confusion_matrix("sentiment_id", column, count)}
         for name, column in columns.items()
     )
-    return predicted.selectExpr(f"inline(array({', '.join(rows)}))")
+    return predicted.selectExpr(as_rows(rows))
 
 
 def summary(with_matrix: DataFrame) -> DataFrame:
@@ -53,36 +54,36 @@ def summary(with_matrix: DataFrame) -> DataFrame:
 
 def cells(with_matrix: DataFrame) -> DataFrame:
     """Each `matrix` as nine rows: count and share of the true class, empty cells included."""
-    rows = (
-        f"struct({t} AS true_id, {p} AS predicted_id, matrix[{t}][{p}] AS n_reviews,"
-        f" {metrics.ratio(f'matrix[{t}][{p}]', metrics.support('matrix', t))} AS row_share)"
-        for t in CLASS_IDS
-        for p in CLASS_IDS
-    )
-    return with_matrix.selectExpr("*", f"inline(array({', '.join(rows)}))").drop("matrix")
 
+    def cell(truth: int, prediction: int) -> Record:
+        count = f"matrix[{truth}][{prediction}]"
+        row_share = metrics.ratio(count, metrics.support("matrix", truth))
+        return {"true_id": truth, "predicted_id": prediction, "n_reviews": count, "row_share": row_share}
 
-def class_report(with_matrix: DataFrame) -> DataFrame:
-    """Each `matrix` as one row per class, with its counts, precision, recall and F1."""
-    figures = {
-        "support": metrics.support,
-        "predicted": metrics.predicted,
-        "correct": metrics.correct,
-        "class_precision": metrics.precision,
-        "class_recall": metrics.recall,
-        "f1": metrics.f1,
-    }
+    return with_matrix.selectExpr("*", as_rows(cell(t, p) for t in CLASS_IDS for p in CLASS_IDS)).drop("matrix")
 
-    def of_class(c: int) -> str:
-        values = ", ".join(f"{formula('matrix', c)} AS {name}" for name, formula in figures.items())
-        return f"struct({c} AS sentiment_id, '{CLASS_NAMES[c]}' AS sentiment_label, {values})"
 
-    return with_matrix.selectExpr("*", f"inline(array({', '.join(map(of_class, CLASS_IDS))}))").drop("matrix")
+def class_report(with_matrix: DataFrame) -> DataFrame:
+    """Each `matrix` as one row per class, with its counts, precision, recall and F1."""
+    rows = (
+        {
+            "sentiment_id": c,
+            "sentiment_label": f"'{CLASS_NAMES[c]}'",
+            "support": metrics.support("matrix", c),
+            "predicted": metrics.predicted("matrix", c),
+            "correct": metrics.correct("matrix", c),
+            "class_precision": metrics.precision("matrix", c),
+            "class_recall": metrics.recall("matrix", c),
+            "f1": metrics.f1("matrix", c),
+        }
+        for c in CLASS_IDS
+    )
+    return with_matrix.selectExpr("*", as_rows(rows)).drop("matrix")
 
 
-def champion(f1_naive_bayes: str, f1_rival: str, rival: str = GRU) -> str:
+def champion(f1_naive_bayes: str, f1_gru: str) -> str:
     """SQL for the better model's name. A tie goes to Naive Bayes, the cheaper; a missing score to nobody."""
-    return f"CASE {f1_naive_bayes} >= {f1_rival} WHEN true THEN '{NAIVE_BAYES}' WHEN false THEN '{rival}' END"
+    return f"CASE {f1_naive_bayes} >= {f1_gru} WHEN true THEN '{NAIVE_BAYES}' WHEN false THEN '{GRU}' END"
 
 
 def run_champions(stored_metrics: DataFrame) -> DataFrame:
@@ -104,19 +105,21 @@ def threshold_sweep(scored: DataFrame, columns: Mapping[str, str], percents: Seq
         # Rounding keeps a probability that is exactly on a threshold from falling just below it.
         verdicts[f"{column}_confidence"] = F.round(F.array_max(column), 9)
         verdicts[f"{column}_right"] = likeliest(column) == F.col("sentiment_id")
-    rows = (
-        f"struct('{name}' AS model, {percent} AS threshold_pct, count(*) AS n_reviews,"
-        f" count_if({column}_confidence >= {percent} / 100) AS accepted,"
-        f" count_if({column}_confidence >= {percent} / 100 AND {column}_right) AS correct)"
-        for name, column in columns.items()
-        for percent in percents
-    )
-    counts = scored.withColumns(verdicts).selectExpr(f"inline(array({', '.join(rows)}))")
-    return counts.selectExpr(
-        "* EXCEPT (n_reviews)",
-        f"{metrics.ratio('accepted', 'n_reviews')} AS coverage",
-        f"{metrics.ratio('correct', 'accepted')} AS accuracy",
-    )
+
+    def at_threshold(model: str, percent: int) -> Record:
+        is_accepted = f"{columns[model]}_confidence >= {percent} / 100"
+        accepted, correct = f"count_if({is_accepted})", f"count_if({is_accepted} AND {columns[model]}_right)"
+        return {
+            "model": f"'{model}'",
+            "threshold_pct": percent,
+            "accepted": accepted,
+            "correct": correct,
+            "coverage": metrics.ratio(accepted, "count(*)"),
+            "accuracy": metrics.ratio(correct, accepted),
+        }
+
+    rows = (at_threshold(model, percent) for model in columns for percent in percents)
+    return scored.withColumns(verdicts).selectExpr(as_rows(rows))
 
 
 def margin_interval(predicted: DataFrame, first: str, second: str, resamples: int = 20_000) -> DataFrame:

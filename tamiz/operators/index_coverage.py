@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
 from tamiz.functions.metrics import ratio
+from tamiz.functions.reshape import struct_array
 from tamiz.functions.text import neural_tokens
 from tamiz.functions.utc import utc_month
 from tamiz.operators.ranking import top_per_group
@@ -25,16 +26,20 @@ def sequence_losses(prepared: DataFrame, index: DataFrame, choices: Sequence[Seq
         .withColumn("is_first", F.expr("coalesce(position, 0) = 0"))
     )
     rows = (
-        f"""struct({choice.max_vocab_size} AS max_vocab_size, {choice.max_length} AS max_length, split,
-            count_if(is_first) AS n_reviews,
-            count(word) AS n_tokens,
-            count(word) - count_if(idx < {choice.max_vocab_size}) AS unknown_tokens,
-            count_if(position = {choice.max_length}) AS cut_reviews,
-            count_if(position >= {choice.max_length}) AS cut_tokens,
-            sum(if(is_first, greatest({choice.max_length} - length, 0), 0)) AS padding_slots)"""
+        {
+            "max_vocab_size": choice.max_vocab_size,
+            "max_length": choice.max_length,
+            "split": "split",
+            "n_reviews": "count_if(is_first)",
+            "n_tokens": "count(word)",
+            "unknown_tokens": f"count(word) - count_if(idx < {choice.max_vocab_size})",
+            "cut_reviews": f"count_if(position = {choice.max_length})",
+            "cut_tokens": f"count_if(position >= {choice.max_length})",
+            "padding_slots": f"sum(if(is_first, greatest({choice.max_length} - length, 0), 0))",
+        }
         for choice in choices
     )
-    return tokens.groupBy("split").agg(F.expr(f"array({', '.join(rows)}) AS choices")).select(F.inline("choices"))
+    return tokens.groupBy("split").agg(F.expr(struct_array(rows)).alias("choices")).select(F.inline("choices"))
 
 
 def monthly_drift(submissions: DataFrame, seen: DataFrame, in_use: DataFrame, k: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
 from tamiz.functions import text
+from tamiz.functions.reshape import struct_array
 from tamiz.settings import CLASS_NAMES, OVERALL
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
@@ -57,13 +58,13 @@ def estimated_vocabulary_size(reviews: DataFrame) -> DataFrame:
         "if(position >= 0, xxhash64(word), NULL) AS hash_1",
         "if(position >= 1, xxhash64(words[position - 1], word), NULL) AS hash_2",
     )
-    per_length = ", ".join(
-        f"struct({n} AS n_words, count(hash_{n}) AS occurrences, hll_sketch_agg(hash_{n}, {_HLL_BITS}) AS sketch)"
+    per_length = struct_array(
+        {"n_words": n, "occurrences": f"count(hash_{n})", "sketch": f"hll_sketch_agg(hash_{n}, {_HLL_BITS})"}
         for n in (1, 2)
     )
     sketches = (
         hashes.groupBy("sentiment_label", _merge_group())
-        .agg(F.expr(f"array({per_length}) AS per_length"))
+        .agg(F.expr(per_length).alias("per_length"))
         .select("sentiment_label", F.inline("per_length"))
     )
     every_row = reviews.sparkSession.sql(
