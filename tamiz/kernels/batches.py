@@ -26,12 +26,18 @@ def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return matrix[first], inverse
 
 
-def padded_ids(tokens: pa.Array, words: pa.Array, length: int) -> pa.Array:
-    """Token lists of at most `length` as id lists of just that length; `words[0]` has the unknown id."""
-    ids = np.full((len(tokens), length), PADDING_ID, dtype=np.int32)
-    filled = np.arange(length) < tokens.value_lengths().to_numpy()[:, None]
-    ids[filled] = pc.index_in(tokens.flatten(), words).fill_null(0).to_numpy() + UNKNOWN_ID
-    return as_lists(ids)
+def word_ids(tokens: pa.Array, words: pa.Array) -> pa.Array:
+    """Token lists as id lists. `words[0]` has the unknown id, and so has any token that is not listed."""
+    ids = pc.index_in(tokens.flatten(), words).fill_null(0).to_numpy() + UNKNOWN_ID
+    offsets = tokens.offsets.to_numpy()
+    return pa.ListArray.from_arrays(offsets - offsets[0], ids)
+
+
+def as_padded(id_lists: pa.Array, length: int) -> np.ndarray:
+    """Id lists of at most `length` as a matrix of that width, padded at the end."""
+    ids = np.full((len(id_lists), length), PADDING_ID, dtype=np.int32)
+    ids[np.arange(length) < id_lists.value_lengths().to_numpy()[:, None]] = id_lists.flatten().to_numpy()
+    return ids
 
 
 def sparse_counts(terms: pa.Array, vocabulary: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.metrics import ratio
-from tamiz.kernels.batches import as_lists, as_matrix
+from tamiz.kernels.batches import as_lists, as_matrix, as_padded
 from tamiz.kernels.descent import Weights
 from tamiz.kernels.pooled import mean_vectors
 from tamiz.models.word_index import UNKNOWN_WORD, WordIndex
@@ -71,12 +71,13 @@ def untrained(index: WordIndex, size: int, random: np.random.Generator) -> Weigh
     return {"embedding": embedding, "found": np.ones(len(embedding), bool)}
 
 
-def pooled(ids: Column, vectors: Weights) -> Column:
+def pooled(tokens: Column, index: WordIndex, vectors: Weights) -> Column:
     """A struct of `n_vectors`, the positions that have a vector, and `vector`, their mean."""
+    length = index.settings.max_length
 
     @F.arrow_udf("struct<n_vectors: int, vector: array<double>>")
     def mean_vector(batch: pa.Array) -> pa.Array:
-        counts, means = mean_vectors(vectors, as_matrix(batch, len(batch[0])))
+        counts, means = mean_vectors(vectors, as_padded(batch, length))
         return pa.StructArray.from_arrays([counts.astype(np.int32), as_lists(means)], ["n_vectors", "vector"])
 
-    return mean_vector(ids)
+    return mean_vector(index.encode(tokens))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tamiz.cluster import together
 from tamiz.functions.text import neural_tokens
-from tamiz.kernels.batches import as_lists, as_matrix, distinct_rows
+from tamiz.kernels.batches import as_lists, as_padded, distinct_rows
 from tamiz.kernels.descent import Architecture, Weights
 from tamiz.kernels.gru import Gru
 from tamiz.kernels.pooled import PooledLogistic
@@ -47,7 +47,7 @@ class SequenceClassifier:
         @F.arrow_udf("array<double>")
         def class_probabilities(ids: pa.Array) -> pa.Array:
             # Stock phrases recur very often, so each distinct sequence of a batch is run once.
-            sequences, of_row = distinct_rows(as_matrix(ids, length))
+            sequences, of_row = distinct_rows(as_padded(ids, length))
             return as_lists(architecture.probabilities(weights, sequences)[of_row])
 
         # Declared nondeterministic only so that Spark does not run it again for each later filter.

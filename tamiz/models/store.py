@@ -104,7 +104,7 @@ class ModelStore:
         champion = files.read_json(spark, f"{release}/champion.json")["champion"]
         versions = files.read_json(spark, f"{release}/models.json")
         if with_topics and not versions["topics"]:
-            raise MissingArtifact(f"the release {release} has no topic model")
+            raise MissingArtifact(f"{release} has no topic model; run train_topic_model, then release_saved_models")
         naive_bayes, rival, topics = together(
             spark,
             lambda: NaiveBayes.load(spark, f"{self.folder}/{versions['naive_bayes']}"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tamiz.errors import InvalidInput
 from tamiz.functions.text import neural_tokens
-from tamiz.kernels.batches import as_matrix
+from tamiz.kernels.batches import as_padded
 from tamiz.kernels.descent import TALLY_SIZE, Adam, Architecture, Weights, tally
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.word_index import WordIndex
@@ -64,7 +64,7 @@ class _ShardWork:
 
     def _examples(self, batch: pa.RecordBatch, train: bool) -> tuple[np.ndarray, np.ndarray]:
         chosen = batch["is_train"].to_numpy(zero_copy_only=False) == train
-        return as_matrix(batch["ids"], self.length)[chosen], batch["sentiment_id"].to_numpy()[chosen]
+        return as_padded(batch["ids"], self.length)[chosen], batch["sentiment_id"].to_numpy()[chosen]
 
     def learn(self, start: Weights, epoch: int, learning_rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The shard's running tally, followed by its final weights times its row count."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import neural_tokens
-from tamiz.kernels.batches import UNKNOWN_ID, padded_ids
+from tamiz.kernels.batches import PADDING_ID, UNKNOWN_ID, word_ids
 from tamiz.operators.ranking import number_rows
 from tamiz.settings import SequenceSettings
 
@@ -56,15 +56,20 @@ class WordIndex:
         return spark.createDataFrame(pa.table({"word": self.words, "idx": ids}))
 
     def encode(self, tokens: Column | str) -> Column:
-        """Tokens as `max_length` ids, cut or padded at the end.
+        """The ids of the first `max_length` tokens. Padding is left out, as it would triple their size.
 
         The lookup happens inside each task, which spares exploding the tokens and shuffling them
         back together.
         """
-        in_use, length = self.words[: self.settings.max_vocab_size - 1], self.settings.max_length
+        in_use = self.words[: self.settings.max_vocab_size - 1]
 
         @F.arrow_udf("array<int>")
-        def word_ids(batch: pa.Array) -> pa.Array:
-            return padded_ids(batch, in_use, length)
+        def token_ids(batch: pa.Array) -> pa.Array:
+            return word_ids(batch, in_use)
 
-        return word_ids(F.slice(tokens, 1, length))
+        return token_ids(F.slice(tokens, 1, self.settings.max_length))
+
+    def encode_padded(self, tokens: Column | str) -> Column:
+        """Tokens as exactly `max_length` ids, cut or padded at the end."""
+        length = self.settings.max_length
+        return F.slice(F.concat(self.encode(tokens), F.array_repeat(F.lit(PADDING_ID), length)), 1, length)

@@ -49,12 +49,18 @@ def model_comparison_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def champion_margin_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether the gap in macro F1, GRU minus Naive Bayes, is real or within the test set's noise."""
+    """Tell whether the gap in macro F1, GRU minus Naive Bayes, is real or within the test set's noise.
+
+    `margin_low` and `margin_high` bound a 95% paired bootstrap interval; `is_tie` says that it includes 0.
+    """
     return evaluation.margin_interval(_scored(spark, data_dir), "nb_id", "gru_id")
 
 
 def doubt_signal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check on the test set whether the doubt and low-confidence flags catch the champion's mistakes."""
+    """Check on the test set whether the doubt and low-confidence flags catch the champion's mistakes.
+
+    The flags earn their keep if `error_rate` is clearly higher in the flagged rows than in the unflagged one.
+    """
     return error_analysis.by_flags(_scored(spark, data_dir))
 
 
@@ -64,7 +70,11 @@ def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show on the validation reviews how the confidence threshold trades coverage against accuracy."""
+    """Show on the validation reviews how the confidence threshold trades coverage against accuracy.
+
+    A review is `accepted`, and needs no person, if the model's confidence reaches the threshold. Scoring uses
+    60.
+    """
     scored = _scored(spark, data_dir, lambda inputs: inputs.validation)
     return evaluation.threshold_sweep(scored, {NAIVE_BAYES: "p_nb", GRU: "p_gru"}, range(30, 100, 5))
 
@@ -75,12 +85,18 @@ def suspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the metric files of past training runs into one typed table, marking the unusable ones."""
+    """Load the metric files of past training runs into one typed table, marking the unusable ones.
+
+    A file is usable if it is one JSON object with a numeric macro F1. A field of the wrong type reads as null.
+    """
     return metric_files.parse(Tables(spark, data_dir).read("metric_files"))
 
 
 def stored_run_champions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Choose the champion of each past run that has both metric files, and publish the records as JSON."""
+    """Choose the champion of each past run that has both metric files, and publish the records as JSON.
+
+    A run with a missing or unusable file has no champion: neither model wins by default.
+    """
     runs = materialize(evaluation.run_champions(stored_metrics(spark, data_dir)))
     with Versions(spark, f"{output_folder(spark, output_dir)}/run_champions").publish() as version:
         runs.where("champion IS NOT NULL").write.json(version)

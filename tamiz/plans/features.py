@@ -52,7 +52,10 @@ def neural_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every word and word pair of the train reviews, overall and per class, before any pruning."""
+    """Count every word and word pair of the train reviews, overall and per class, before any pruning.
+
+    `occurrences` counts every use of a term; `doc_freq` and the class columns count reviews.
+    """
     statistics = terms.term_statistics(with_words(Inputs(spark, data_dir).train), by_class=True)
     return statistics.selectExpr("term", "if(contains(term, ' '), 2, 1) AS n_words", "* EXCEPT (term)")
 
@@ -63,21 +66,31 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the TF-IDF vocabulary: terms neither rare nor ubiquitous in train, in code point order."""
+    """Fit and save the TF-IDF vocabulary: terms neither rare nor ubiquitous in train, in code point order.
+
+    A term needs at least 2 train reviews and at most 95% of them. With N train reviews, `idf` is ln((1 + N) /
+    (1 + doc_freq)) + 1.
+    """
     numbered = number_rows(Inputs(spark, data_dir).tfidf().vocabulary(), ["term"], "term_id")
     vocabulary = numbered.select("term", "term_id", "doc_freq", "idf")
     return publish_table(vocabulary, f"{output_folder(spark, output_dir)}/tfidf_vocabulary")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the reviews of all splits into unit-length TF-IDF vectors, one row per review and term."""
+    """Turn the reviews of all splits into unit-length TF-IDF vectors, one row per review and term.
+
+    Before scaling, a term weighs (1 + ln tf) * idf. Terms outside the train vocabulary are ignored.
+    """
     inputs = Inputs(spark, data_dir)
     weights = inputs.tfidf().weigh(with_words(inputs.prepared.select("review_id", "text_raw")))
     return weights.selectExpr("review_id", "term", "tf", "weight_0 AS weight")
 
 
 def topic_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the topic model's vocabulary: the most frequent content words and pairs of train."""
+    """Fit and save the topic model's vocabulary: the most frequent content words and pairs of train.
+
+    A term needs at least 5 train reviews and at most 90% of them; the 5,000 most used of those are kept.
+    """
     inputs = Inputs(spark, data_dir)
     vocabulary = TopicVocabulary.fit(with_topic_words(inputs.train, inputs.tables.stop_words()))
     table = spark.createDataFrame(vocabulary.table)
@@ -85,7 +98,10 @@ def topic_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def topic_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the reviews of all splits into the sparse raw counts that the topic model takes."""
+    """Turn the reviews of all splits into the sparse raw counts that the topic model takes.
+
+    `term_ids` are those of `topic_vocabulary`, ascending, and `counts` runs parallel to them.
+    """
     inputs = Inputs(spark, data_dir)
     reviews = with_topic_words(inputs.prepared, inputs.tables.stop_words())
     vocabulary = TopicVocabulary.fit(reviews.where("split = 'train'"))
@@ -115,7 +131,11 @@ def vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Number every train word by falling frequency, and save that index with its sequence settings."""
+    """Number every train word by falling frequency, and save that index with its sequence settings.
+
+    Id 0 is padding and 1 the unknown word. Of equally frequent words, the one in the earliest review comes
+    first. Only words that are `in_use` keep their own id in sequences.
+    """
     index = full_index(word_counts(Inputs(spark, data_dir).train), LONG_SEQUENCES)
     with Versions(spark, f"{output_folder(spark, output_dir)}/token_index").publish() as version:
         index.write.parquet(f"{version}/words")
@@ -124,22 +144,33 @@ def token_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every review as a fixed number of word ids, with unknown words marked."""
+    """Encode every review as a fixed number of word ids, with unknown words marked.
+
+    Sequences are cut, or filled with zeros, at the end; `n_tokens` is the length before that.
+    """
     inputs = Inputs(spark, data_dir)
-    ids = inputs.word_index().encode("tokens").alias("ids")
+    ids = inputs.word_index().encode_padded("tokens").alias("ids")
     reviews = inputs.prepared.withColumn("tokens", text.neural_tokens("text_raw"))
     return reviews.select("review_id", "split", "sentiment_id", ids, F.size("tokens").alias("n_tokens"))
 
 
 def sequence_settings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the short and the long sequence settings by how much text each of them loses."""
+    """Compare the short and the long sequence settings by how much text each of them loses.
+
+    Text is lost as `unknown_tokens`, outside the vocabulary limit, and as `cut_tokens`, beyond the length;
+    `padding_slots` is the price of a longer sequence.
+    """
     inputs = Inputs(spark, data_dir)
     index = inputs.word_index().table(spark)
     return index_coverage.sequence_losses(inputs.prepared, index, [SHORT_SEQUENCES, LONG_SEQUENCES])
 
 
 def parse_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the word-vector file into a typed table with one row per word, and report its damaged lines."""
+    """Load the word-vector file into a typed table with one row per word, and report its damaged lines.
+
+    A line is damaged unless it is a word and 300 finite numbers. If a word is listed twice, its last line
+    counts.
+    """
     parsed = materialize(word_vectors.parse(Tables(spark, data_dir).read_spread("word_vector_lines")))
     if damaged := word_vectors.count_damaged(parsed):
         log.warning("skipped %d damaged lines of the word-vector file", damaged)
@@ -147,7 +178,10 @@ def parse_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every word id its pretrained vector, or zeros if the file has none."""
+    """Give every word id its pretrained vector, or zeros if the file has none.
+
+    Words match exactly, case included. Only the indexed words' lines of the file are parsed.
+    """
     inputs = Inputs(spark, data_dir)
     return embedding.matrix_table(inputs.word_index(), inputs.tables.read_spread("word_vector_lines"))
 
@@ -163,6 +197,5 @@ def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Represent every review by the mean of its words' pretrained vectors: the challenger's features."""
     inputs = Inputs(spark, data_dir)
-    index, vectors = inputs.indexed_vectors()
-    pooled = embedding.pooled(index.encode(text.neural_tokens("text_raw")), vectors)
+    pooled = embedding.pooled(text.neural_tokens("text_raw"), *inputs.indexed_vectors())
     return inputs.prepared.select("review_id", pooled.alias("pooled")).select("review_id", "pooled.*")

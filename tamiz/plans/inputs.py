@@ -103,11 +103,15 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         return Inputs(self.spark, self.tables.folder, self.balanced_sample().reviews.repartition(cores, "review_id"))
 
-    def leak_free_test(self) -> DataFrame:
-        """The test reviews whose text train lacks: the one set that all models are judged on, stored once."""
+    def leaks_into_test(self) -> Leaks:
+        """Find the test reviews whose text is also in train, and report how many there are."""
         leaks = Leaks(self.test, self.train)
-        log.info("removed %d test reviews whose text is also in train", leaks.count())
-        return materialize(leaks.removed())
+        log.info("%d test reviews have a train text and are left out of the leak-free test set", leaks.count())
+        return leaks
+
+    def leak_free_test(self) -> DataFrame:
+        """The one set that all models are judged on, stored so that each of them can read it."""
+        return materialize(self.leaks_into_test().removed())
 
     def submissions(self, *columns: str) -> DataFrame:
         """Each submission once, however often it was sent: its id, its text and the given columns."""

@@ -24,7 +24,10 @@ def _classified(inputs: Inputs, needed: str, *others: str) -> DataFrame:
 
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each product's new reviews by predicted sentiment, next to its record in the labelled corpus."""
+    """Sum up each product's new reviews by predicted sentiment, next to its record in the labelled corpus.
+
+    A `negative_share` well above `corpus_negative_share` points to a product that has got worse.
+    """
     inputs = Inputs(spark, data_dir)
     return insights.by_product(_classified(inputs, "product_id", "stars"), inputs.read_prepared(for_text_work=False))
 
@@ -35,7 +38,10 @@ def worst_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 
 def daily_sentiment_trend(spark: SparkSession, data_dir: str, prior_days: int = 7) -> DataFrame:
-    """Follow each category's daily share of negative reviews against the week before, to spot a rise."""
+    """Follow each category's daily share of negative reviews against the week before, to spot a rise.
+
+    Days are the UTC days of submission, so a late arrival counts on the day it was written.
+    """
     return insights.daily_trend(_classified(Inputs(spark, data_dir), "submitted_at", "product_category"), prior_days)
 
 
@@ -51,7 +57,10 @@ def topic_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find, for each category, the words and word pairs that most set its negative reviews apart."""
+    """Find, for each category, the words and word pairs that most set its negative reviews apart.
+
+    `share_gap` is the share of the category's negative reviews with the term minus that of its other reviews.
+    """
     inputs = Inputs(spark, data_dir)
     return insights.complaint_terms(with_topic_words(inputs.prepared, inputs.tables.stop_words()), k)
 
@@ -63,7 +72,10 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Watch month by month how much submitted text the word index does not know: a sign to retrain."""
+    """Watch month by month how much submitted text the word index does not know: a sign to retrain.
+
+    `unknown_tokens` have no id of their own; `unseen_tokens`, a part of them, never occurred in train at all.
+    """
     inputs = Inputs(spark, data_dir)
     seen = materialize(word_counts(inputs.train))
     in_use = WordIndex.of(seen, LONG_SEQUENCES).table(spark).where(f"idx < {LONG_SEQUENCES.max_vocab_size}")

@@ -77,13 +77,20 @@ def _learning_curves(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame
 
 
 def gru_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the validation and test reviews with the imported GRU, giving each class's probability."""
+    """Classify the validation and test reviews with the imported GRU, giving each class's probability.
+
+    The network comes from `network_weights` and is refused if a tensor is missing or misshapen.
+    """
     inputs = Inputs(spark, data_dir)
     return predict(inputs.imported_gru(inputs.checked_network()), inputs.held_out, "split")
 
 
 def train_gru_frozen_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a GRU on frozen pretrained vectors, save it with its metrics, and classify the leak-free test set."""
+    """Train a GRU on frozen pretrained vectors, save it with its metrics, and classify the leak-free test set.
+
+    Training ends after 20 epochs, or after 3 without a lower validation loss; the best epoch is kept. The
+    learning curves are saved as `history.json` next to the model.
+    """
     return _train_and_test(Inputs(spark, data_dir), model_store(spark, output_dir), "gru_frozen_vectors")
 
 
@@ -103,5 +110,8 @@ def challenger_predictions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def challenger_training_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the challenger, save its best epoch, and return loss and accuracy epoch by epoch."""
+    """Train the challenger, save its best epoch, and return loss and accuracy epoch by epoch.
+
+    A growing gap between train and validation loss shows overfitting. Without both splits there are no rows.
+    """
     return _learning_curves(Inputs(spark, data_dir), model_store(spark, output_dir), "challenger")

@@ -15,22 +15,36 @@ log = logging.getLogger(__name__)
 
 
 def audit_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the prepared corpus per split and overall: size, missing and repeated texts, classes, lengths."""
+    """Audit the prepared corpus per split and overall: size, missing and repeated texts, classes, lengths.
+
+    The overall row has the split 'completo'. `duplicates` counts every copy of a text after the first.
+    `p75_words` and `p95_words` are the usual candidates for the neural models' sequence length.
+    """
     return audit.audit(Inputs(spark, data_dir).prepared)
 
 
 def approx_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit a very large corpus in one scan, with estimated distinct texts and length percentiles."""
+    """Audit a very large corpus in one scan, with estimated distinct texts and length percentiles.
+
+    Row counts and the greatest length are exact. Distinct texts are typically within 1%.
+    """
     return sketches.estimated_audit(Inputs(spark, data_dir).prepared)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null and blank values in each column of the raw corpus, and in total."""
+    """Count null and blank values in each column of the raw corpus, and in total.
+
+    A blank value is a string that is empty or only white space. Nothing is cleaned or validated first.
+    """
     return audit.null_profile(Tables(spark, data_dir).read("reviews_raw"))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the corpus's 0-4 labels and the submissions' 1-5 stars, each with the class it maps to."""
+    """Count the corpus's 0-4 labels and the submissions' 1-5 stars, each with the class it maps to.
+
+    A rating off its scale keeps its row, without a class, so that bad values show. `share` is within the
+    source.
+    """
     tables = Tables(spark, data_dir)
     stars = tables.read("submissions").select("submission_id", "stars").distinct()
     of_corpus = audit.rating_distribution(tables.read("reviews_raw"), "label", lowest=0)
@@ -47,17 +61,27 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the texts that several reviews share, with their splits, and whether their ratings conflict."""
+    """List the texts that several reviews share, with their splits, and whether their ratings conflict.
+
+    `n_classes` above 1 means the same words were rated differently; `leaked` that both train and test have
+    them.
+    """
     return audit.repeated_texts(Inputs(spark, data_dir).prepared)
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of word counts per split, from which a sequence length can be chosen."""
+    """Give the distribution of word counts per split, from which a sequence length can be chosen.
+
+    `cumulative_share` is the share of the split's texts that would fit whole into `n_words` words.
+    """
     return audit.length_histogram(Inputs(spark, data_dir).prepared)
 
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each delivered file how much of it is unreadable, mislabelled, blank or already known."""
+    """Tell for each delivered file how much of it is unreadable, mislabelled, blank or already known.
+
+    Run it before a merge. `known_reviews` are ids that the corpus already has, which the merge would overwrite.
+    """
     tables = Tables(spark, data_dir)
     return audit.delivery_quality(deliveries.parse(tables.read_spread("delivery_lines")), tables.read("reviews_raw"))
 

@@ -25,7 +25,10 @@ def stream_score_submissions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep hourly counts of predicted sentiment, correcting past hours when late reviews come in."""
+    """Keep hourly counts of predicted sentiment, correcting past hours when late reviews come in.
+
+    Hours are in UTC. `n_late` counts submissions that took more than an hour to arrive.
+    """
     inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
     model, folder = store.load_or_fit(NaiveBayes, NAIVE_BAYES, inputs.naive_bayes), f"{store.folder}/hourly_stream"
     submissions.start_hourly_sentiment(replay(inputs.tables, "submissions", folder), model, folder).awaitTermination()
@@ -46,7 +49,11 @@ def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit arriving reviews day by day: resends, missing and repeated texts, bad ratings and lengths."""
+    """Audit arriving reviews day by day: resends, missing and repeated texts, bad ratings and lengths.
+
+    `n_rows` includes resends and `n_submissions` does not. `duplicates` are submissions that repeat a text of
+    the same day.
+    """
     folder = f"{output_folder(spark, output_dir)}/audit_stream"
     submissions.start_audit(replay(Tables(spark, data_dir), "submissions", folder), folder).awaitTermination()
     return submissions.read_audit(spark, folder)
@@ -61,7 +68,10 @@ def stream_merge_deliveries(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_leakage_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert as soon as a delivery makes train and test share a text that they did not share."""
+    """Raise an alert as soon as a delivery makes train and test share a text that they did not share.
+
+    A correction does not withdraw an alert, as a model may already have been trained on the earlier version.
+    """
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/leakage_stream"
     lines = replay(inputs.tables, "delivery_lines", folder)
     deliveries.start_leakage_watch(lines, inputs.prepared, folder).awaitTermination()

@@ -18,7 +18,11 @@ _CARRIED_NAME_SCHEMA = (
 
 
 def train_topic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the topic model, and list each topic's leading terms for a person to name it by."""
+    """Fit and save the topic model, and list each topic's leading terms for a person to name it by.
+
+    `weight` is the term's probability within its topic. The saved `topic_names.json` holds provisional names to
+    edit.
+    """
     model = model_store(spark, output_dir).save(Inputs(spark, data_dir).topic_model()).model
     return model.table(spark).where(f"term_rank <= {TOPICS.leading_terms}").drop("occurrences")
 
@@ -41,13 +45,20 @@ def topic_assignment(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def topic_example_reviews(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Pick the train reviews that are most typical of each topic."""
+    """Pick the train reviews that are most typical of each topic.
+
+    They help to name a topic when its terms alone are unclear. A repeated text is offered once.
+    """
     inputs = Inputs(spark, data_dir)
     return topic_quality.typical_reviews(inputs.topic_model(), inputs.train, k)
 
 
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each topic's leading terms go together in the train reviews."""
+    """Score how well each topic's leading terms go together in the train reviews.
+
+    The score is Cv, at most 1. A low one marks a topic whose terms seldom share a review and may not deserve a
+    name.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.topic_model()
     leading = [terms for terms in model.leading_terms() if terms]

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 from tamiz import cli
 from tamiz.plans.catalog import JOBS
 
@@ -9,6 +12,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_in_the_manual():
+    manual = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text("utf-8")
+    assert re.findall(r"^### (\w+)$", manual, re.MULTILINE) == list(JOBS)
+
+
 def test_from_a_csv_file_to_a_saved_result(spark, tmp_path, out):
     source, data = tmp_path / "reviews.csv", str(tmp_path / "data")
     source.write_text("text,label,split\nLa caja llegó con retraso,1,train\n", "utf-8")

@@ -63,8 +63,8 @@ def test_the_challenger_is_a_linear_model_of_the_pooled_vectors():
 
 def test_padding_and_unknown_words():
     tokens = pa.array([["sliced off"], ["b", "x"], [], ["a", "a", "b", "a"]]).slice(1)
-    ids = batches.padded_ids(tokens, pa.array(["<OOV>", "a", "b"]), 4)
-    assert ids.to_pylist() == [[3, 1, 0, 0], [0] * 4, [2, 2, 3, 2]]
+    ids = batches.as_padded(batches.word_ids(tokens, pa.array(["<OOV>", "a", "b"])), 4)
+    assert ids.tolist() == [[3, 1, 0, 0], [0] * 4, [2, 2, 3, 2]]
 
 
 def test_exp_digamma_matches_the_slope_of_log_gamma():
