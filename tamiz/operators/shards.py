@@ -37,7 +37,9 @@ class Shards:
         while remaining > FAN_IN:
             remaining = math.ceil(remaining / FAN_IN)
             partial_sums = _one_array_per_task(partial_sums.repartition(remaining), _add_up)
-        return _add_up(iter(partial_sums.toArrow().to_batches()))
+        collected = partial_sums.toArrow()
+        # Spark runs no task at all for an empty table.
+        return _add_up(iter(collected.to_batches())) if len(collected) else summarise(iter(()))
 
 
 @contextmanager

@@ -51,6 +51,12 @@ def test_the_planted_number_of_topics_wins(spark, three_themes_dir):
     assert rows[2].distinct_term_share == 1 > rows[3].distinct_term_share
 
 
+def test_without_validation_reviews_no_number_of_topics_wins(spark, data_with):
+    only_train = data_with(reviews_raw=[row for row in awkward_data.reviews() if row[3] == "train"])
+    rows = topics.topic_count_choice(spark, only_train).collect()
+    assert [(row.perplexity, row.is_best) for row in rows] == [(None, False)] * 3
+
+
 def test_topics_explain_the_reviews_better_than_plain_term_frequencies(spark, corpus_dir):
     vocabulary = {row["term"]: row for row in rows_of(by_sql("topic_vocabulary", corpus_dir))}
     weights, overall = np.zeros((5, len(vocabulary))), np.zeros(len(vocabulary))
