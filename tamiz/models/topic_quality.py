@@ -114,7 +114,7 @@ def compare_sizes(models: Sequence[TopicModel], held_out: DataFrame) -> list[Siz
             n_topics=model.n_topics,
             perplexity=perplexity[i],
             mean_coherence=float(coherence[i].mean()),
-            distinct_term_share=len(np.unique(leading[i])) / np.size(leading[i]),
+            distinct_term_share=len(set().union(*leading[i])) / sum(map(len, leading[i])),
             is_best=i == best,
         )
         for i, model in enumerate(models)

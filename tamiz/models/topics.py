@@ -21,7 +21,7 @@ from tamiz.functions.classes import likeliest
 from tamiz.functions.text import topic_words, words_and_pairs
 from tamiz.kernels.batches import as_lists, as_matrix, sparse_counts
 from tamiz.kernels.lda import bag_chunks, expected_counts, mixtures, term_affinities
-from tamiz.operators.shards import shards_of
+from tamiz.operators.shards import Shards, shards_of
 from tamiz.operators.terms import term_statistics
 from tamiz.settings import SEED, TOPIC_PRUNING, TOPICS, Pruning
 from tamiz.sources import files
@@ -48,30 +48,29 @@ def with_topic_words(reviews: DataFrame, stop_words: Sequence[str], text: str =
 
 @dataclass(frozen=True)
 class TopicVocabulary:
-    """The most frequent terms in code point order, the train reviews, and how many of those had no words."""
+    """The most frequent terms, in code point order, and how many train reviews they came from."""
 
     table: pa.Table
     n_reviews: int
-    n_empty: int
 
     @classmethod
     def fit(cls, train: DataFrame, pruning: Pruning = TOPIC_PRUNING) -> "TopicVocabulary":
         """Fit on the `words` of the train reviews."""
-        n_reviews, n_empty = train.selectExpr("count(*)", "count_if(size(words) = 0)").first()
-        log.info("%d of %d train texts are empty after stop-word removal", n_empty, n_reviews)
+        n_reviews = train.count()
         eligible = F.col("doc_freq").between(pruning.min_reviews, pruning.max_reviews(n_reviews))
         kept = term_statistics(train).where(eligible).orderBy(F.desc("occurrences"), "term").limit(pruning.max_terms)
         table = kept.select("term", "doc_freq", "occurrences").toArrow().sort_by("term")
-        return cls(table.add_column(1, "term_id", pa.array(range(len(table)), pa.int32())), n_reviews, n_empty)
+        return cls(table.add_column(1, "term_id", pa.array(range(len(table)), pa.int32())), n_reviews)
 
     @property
     def terms(self) -> list[str]:
         """The terms, by term id."""
         return self.table["term"].to_pylist()
 
-    def shared_ids(self, other: "TopicVocabulary") -> tuple[np.ndarray, np.ndarray]:
+    def shared_ids(self, other: "TopicVocabulary") -> tuple[list[int], list[int]]:
         """For the terms that both vocabularies have: their ids in this one, and in the other."""
-        return np.intersect1d(self.terms, other.terms, return_indices=True)[1:]
+        shared = self.table.join(other.table, "term", join_type="inner", right_suffix="_other").sort_by("term")
+        return shared["term_id"].to_pylist(), shared["term_id_other"].to_pylist()
 
     def bag(self) -> Column:
         """The known terms of the column `words`, as a struct of ascending `term_ids` and their `counts`.
@@ -107,6 +106,7 @@ class TopicModel:
     vocabulary: TopicVocabulary
     pseudo_counts: np.ndarray
     topic_names: Mapping[str, str | None]
+    empty_train_texts: int
 
     @classmethod
     def fit(cls, train: DataFrame, stop_words: Sequence[str], n_topics: int = TOPICS.n_topics) -> "TopicModel":
@@ -116,8 +116,7 @@ class TopicModel:
     @classmethod
     def fit_many(cls, train: DataFrame, stop_words: Sequence[str], topic_counts: Sequence[int]) -> list["TopicModel"]:
         """Fit one model per number of topics, all in the same passes."""
-        vocabulary, fits = _fit(train, stop_words, lambda terms: [_random_topics(k, terms) for k in topic_counts])
-        return [cls(stop_words, vocabulary, fit, _provisional_names(len(fit))) for fit in fits]
+        return _fit(train, stop_words, lambda vocabulary: [_random_topics(k, vocabulary) for k in topic_counts])
 
     def refit(self, train: DataFrame) -> "TopicModel":
         """Fit a new vocabulary and model, starting from these topics so that they move only if the data has."""
@@ -128,8 +127,7 @@ class TopicModel:
             start[:, new_ids] = self.pseudo_counts[:, old_ids]
             return [start]
 
-        vocabulary, (fit,) = _fit(train, self.stop_words, inherited)
-        return TopicModel(self.stop_words, vocabulary, fit, _provisional_names(self.n_topics))
+        return _fit(train, self.stop_words, inherited)[0]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, each topic's leading terms, and the topic names for a person to edit."""
@@ -138,7 +136,7 @@ class TopicModel:
         settings = {
             "n_topics": self.n_topics,
             "n_reviews": self.vocabulary.n_reviews,
-            "n_empty": self.vocabulary.n_empty,
+            "empty_train_texts": self.empty_train_texts,
             "stop_words": self.stop_words,
         }
         leading = {topic_key(topic): terms for topic, terms in enumerate(self.leading_terms())}
@@ -152,9 +150,9 @@ class TopicModel:
         settings = files.read_json(spark, f"{folder}/model.json")
         terms = read_table(spark, _TERMS_SCHEMA, f"{folder}/terms").toArrow().sort_by("term_id")
         pseudo_counts = as_matrix(terms["pseudo_counts"].combine_chunks(), settings["n_topics"]).T
-        vocabulary = TopicVocabulary(terms.drop_columns("pseudo_counts"), settings["n_reviews"], settings["n_empty"])
+        vocabulary = TopicVocabulary(terms.drop_columns("pseudo_counts"), settings["n_reviews"])
         names = files.read_json(spark, f"{folder}/topic_names.json")
-        return cls(settings["stop_words"], vocabulary, pseudo_counts, names)
+        return cls(settings["stop_words"], vocabulary, pseudo_counts, names, settings["empty_train_texts"])
 
     def named(self, topic_names: Mapping[str, str | None]) -> "TopicModel":
         """The same topics under other names."""
@@ -237,21 +235,24 @@ def _random_topics(n_topics: int, vocabulary: TopicVocabulary) -> np.ndarray:
 
 def _fit(
     train: DataFrame, stop_words: Sequence[str], starts: Callable[[TopicVocabulary], list[np.ndarray]]
-) -> tuple[TopicVocabulary, list[np.ndarray]]:
-    """The vocabulary of the reviews, and the pseudo-counts reached from each of the starting points."""
+) -> list[TopicModel]:
+    """Fit the vocabulary, then one model from each of the starting pseudo-counts chosen for it."""
     with cached(with_topic_words(train, stop_words).select("review_id", "words")) as reviews:
+        n_empty = reviews.where("size(words) = 0").count()
+        log.info("%d train texts are empty after stop-word removal", n_empty)
         vocabulary = TopicVocabulary.fit(reviews)
         fits = starts(vocabulary)
-        if not vocabulary.terms:
-            return vocabulary, fits
-        first_topics = np.cumsum([len(fit) for fit in fits[:-1]], dtype=int)
         with shards_of(vocabulary.bags(reviews), vocabulary.n_reviews) as shards:
-            for _ in range(TOPICS.passes):
-                affinities = [term_affinities(fit).astype(np.float32) for fit in fits]
-                counts = shards.sum(partial(_expected_counts, affinities))
-                per_model = np.split(counts.reshape(-1, len(vocabulary.table)), first_topics)
-                fits = [expected + 1 / len(expected) for expected in per_model]
-    return vocabulary, fits
+            for _ in range(TOPICS.passes if vocabulary.terms else 0):
+                fits = _one_pass(shards, fits)
+    return [TopicModel(stop_words, vocabulary, fit, _provisional_names(len(fit)), n_empty) for fit in fits]
+
+
+def _one_pass(shards: Shards, fits: list[np.ndarray]) -> list[np.ndarray]:
+    """Each model's next pseudo-counts: its prior plus the counts it expects in all reviews."""
+    affinities = [term_affinities(fit).astype(np.float32) for fit in fits]
+    counts = np.split(shards.sum(partial(_expected_counts, affinities)), np.cumsum([fit.size for fit in fits]))
+    return [1 / len(fit) + expected.reshape(fit.shape) for fit, expected in zip(fits, counts)]
 
 
 def _expected_counts(models: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> np.ndarray:

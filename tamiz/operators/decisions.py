@@ -22,6 +22,15 @@ def short_name(model: str) -> str:
     return "nb" if model == NAIVE_BAYES else model.lower()
 
 
+def record_schema(rival: str, with_topics: bool) -> str:
+    """The columns of a decision record, for reading stored ones."""
+    other, by_class = short_name(rival), "MAP<STRING, DOUBLE>"
+    topic = "tema_id INT, tema_nombre STRING," if with_topics else ""
+    return f"""error STRING, sentimiento STRING, confianza DOUBLE, probabilidades {by_class},
+        prediccion_nb STRING, prediccion_{other} STRING, probs_nb {by_class}, probs_{other} {by_class},
+        champion STRING, {topic} flag_duda BOOLEAN, flag_baja_confianza BOOLEAN"""
+
+
 def verdict(champion: str, rival: str) -> dict[str, Column]:
     """The champion's answer and both models' views, from the columns `p_<model>` and `<model>_id`."""
     best, models = short_name(champion), ("nb", short_name(rival))

@@ -10,7 +10,7 @@ from tamiz.functions.utc import utc_day, utc_hour
 from tamiz.models.naive_bayes import NaiveBayes
 from tamiz.models.scorer import Scorer, classify_with_both
 from tamiz.models.sequence_classifier import SequenceClassifier
-from tamiz.operators import evaluation
+from tamiz.operators import decisions, evaluation
 from tamiz.settings import GRU, NAIVE_BAYES
 from tamiz.sources.versions import read_table
 from tamiz.streaming.batches import (
@@ -37,7 +37,7 @@ def start_scoring(submissions: DataFrame, scorer: Scorer, folder: str, trigger:
 
 def read_decisions(spark: SparkSession, scorer: Scorer, folder: str) -> DataFrame:
     """All records that `start_scoring` has published."""
-    schema = scorer.score(read_table(spark, f"{_KEY} BIGINT, text STRING"), _KEY).schema
+    schema = f"{_KEY} BIGINT, {decisions.record_schema(scorer.rival.name, scorer.topics is not None)}"
     return read_table(spark, schema, *published_batches(spark, folder).all())
 
 

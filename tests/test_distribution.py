@@ -69,11 +69,29 @@ def test_shard_sums_go_through_a_tree_when_there_are_many(spark, monkeypatch):
     assert total.tolist() == [dealt.count, sum(range(1000))]
 
 
+def test_a_lost_shard_comes_back_with_the_same_rows_in_the_same_order(spark):
+    def fingerprint(batches) -> np.ndarray:
+        ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
+        return np.array([ids @ np.arange(len(ids))])
+
+    in_any_order = spark.range(5000).selectExpr("id AS review_id", "id").repartition(7, F.rand())
+    with shards.shards_of(in_any_order, n_reviews=5000) as dealt:
+        before = dealt.sum(fingerprint)
+        dealt.rows.unpersist(blocking=True)
+        assert dealt.sum(fingerprint) == before
+
+
 def test_outputs_go_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get(cluster.SHARED_FOLDER_SETTING, None) or cluster.shared_folder(spark)
     assert named.rstrip("/") in cluster.output_folder(spark, None)
 
 
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [cluster.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
