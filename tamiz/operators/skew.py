@@ -3,38 +3,45 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.cluster import small_table
+
 ROWS_PER_SALT_SETTING = "spark.tamiz.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 10_000
 
 # Sixteen bytes each. A key that is not among them holds less than one row in this many.
 _MAX_HOT_KEYS = 100_000
 
-
-def rows_per_salt(rows: DataFrame) -> int:
-    """How many rows of one key may meet in a task before the key is split."""
-    return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+# Into how many parts a key is split, by the key's digest.
+HotKeys = dict[int, int]
 
 
-def hot_keys(frequencies: DataFrame, key: str, n_rows: Column) -> DataFrame:
-    """Into how many parts each of the most frequent keys is split, from a table with one row per key.
+def hot_keys(frequencies: DataFrame, key: str, n_rows: Column) -> HotKeys:
+    """The keys with too many rows for one task, from a table with one row per key.
 
     A key is named by its digest, so the result has a fixed size bound however long the keys are.
     """
-    n_salts = F.ceil(n_rows / rows_per_salt(frequencies))
-    hot = frequencies.where(n_salts > 1).groupBy(F.xxhash64(key).alias("_digest"))
-    return hot.agg(F.max(n_salts).alias("_n_salts")).orderBy(F.desc("_n_salts"), "_digest").limit(_MAX_HOT_KEYS)
+    rows_per_salt = int(frequencies.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    hot = frequencies.where(n_rows > rows_per_salt).select(F.xxhash64(key), F.ceil(n_rows / rows_per_salt).alias("n"))
+    return dict(hot.orderBy(F.desc("n")).take(_MAX_HOT_KEYS))
+
+
+def counted_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The `hot_keys` of rows that nobody has counted yet. It costs a pass over them."""
+    return hot_keys(rows.groupBy(key).count(), key, F.col("count"))
 
 
-def salted_join(rows: DataFrame, entries: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, entries: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
     """`rows` joined to `entries` on `key`; `how` is "inner" or "left".
 
-    The rows of each key in `hot` (see `hot_keys`) are dealt out over several salts by a hash of all
-    their columns, and the key's entries are repeated for each salt. `hot` never changes the result.
+    The rows of each `hot` key are dealt out over several salts by a hash of all their columns, and the
+    key's entries are repeated for each salt. `hot` never changes the result.
     """
+    if not hot:
+        return rows.join(entries, key, how)
+    splits = F.broadcast(small_table(rows.sparkSession, hot.items(), "_digest BIGINT, _n_salts BIGINT"))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_digest"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return side.join(splits, F.xxhash64(key) == F.col("_digest"), "left").select(*side.columns, salt.alias("_salt"))
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
     dealt = with_salt(rows, F.when(n_salts > 1, F.pmod(F.xxhash64(*rows.columns), n_salts)).otherwise(0))
