@@ -14,6 +14,7 @@ from tamiz.cluster import materialize
 
 SLICE_SIZE = 2**20
 ROW_KEY = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
+CELLS = "cell BIGINT, value DOUBLE"
 
 _CHUNKS = "row_id BIGINT, doc_id BIGINT, chunk_no INT, before STRING, text STRING, after STRING"
 
@@ -34,11 +35,6 @@ def row_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("row_key")
 
 
-def numbered(rows: DataFrame) -> DataFrame:
-    """`rows` stored in the shared folder under a unique `row_id`, which no retried task can change."""
-    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The rows of `batches`, at most `size` bytes or list items of `column` plus one row at a time."""
     for batch in filter(len, batches):
@@ -66,6 +62,20 @@ def map_slices(
     return rows.mapInArrow(run, schema)
 
 
+def summed(cells: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
+    """Add up rows of `CELLS` in Spark; only the resulting array of this shape is collected."""
+    totals = cells.groupBy("cell").sum("value").toArrow()
+    array = np.zeros(shape)
+    array.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return array
+
+
+def cells_of(array: np.ndarray) -> list[np.ndarray]:
+    """The columns of `CELLS` for the entries of an array that are not zero."""
+    cells = np.flatnonzero(array)
+    return [cells, array.flat[cells].astype(float)]
+
+
 def chunks_of(texts: DataFrame, chunk_chars: int, margin: int) -> DataFrame:
     """Texts cut into numbered chunks, each with up to `margin` characters of what stands before and after it.
 
@@ -82,4 +92,6 @@ def chunks_of(texts: DataFrame, chunk_chars: int, margin: int) -> DataFrame:
                 chunks.append((row["row_id"], row["doc_id"], chunk_no, *parts))
         return zip(*chunks)
 
-    return map_slices(numbered(texts), cut, _CHUNKS).repartition("row_id", "chunk_no")
+    # Stored, so that no retried task can number a row differently.
+    numbered = materialize(texts.withColumn("row_id", F.monotonically_increasing_id()))
+    return map_slices(numbered, cut, _CHUNKS).repartition("row_id", "chunk_no")

@@ -16,7 +16,7 @@ from tamiz.cluster import materialize
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, text_or_empty, texts_of
 from tamiz.llm.kernels.arrays import as_lists, bounds_of, unroll
 from tamiz.llm.kernels.words import ALPHANUMERIC, Words, run_hashes, winnow
-from tamiz.operators.skew import hot_keys, salted_join
+from tamiz.operators.skew import counted_hot_keys, salted_join
 
 CONTAMINATED_PERCENT = 5
 
@@ -117,7 +117,7 @@ def _shared_words(left: str, right: str) -> Column:
 def _extended_hits(marked: DataFrame, item_marks: DataFrame) -> DataFrame:
     """`row_key`, `item_id` and the words `start` to `end` (excluded) of each shared run; they may overlap."""
     marks = marked.select("row_key", F.inline("marks"))
-    hot = hot_keys(marks.groupBy("fingerprint").count(), "fingerprint", F.col("count"))
+    hot = counted_hot_keys(marks, "fingerprint")
     of_items = item_marks.withColumnsRenamed({name: f"item_{name}" for name in ("span", "before", "after")})
     hits = salted_join(marks, of_items, "fingerprint", hot).select(
         "row_key",

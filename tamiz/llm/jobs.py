@@ -7,7 +7,24 @@ and `labels` (doc_id, quality), each stored as `<table>.parquet`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm import decontamination, licenses, quality_classifier, quality_rules, site_templates
+from tamiz.llm import (
+    decontamination,
+    licenses,
+    lm_scoring,
+    near_duplicates,
+    piece_encoding,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    site_templates,
+    token_counts,
+    word_frequencies,
+)
+from tamiz.llm.kernels.pieces import PieceModel
+from tamiz.llm.kernels.similarity import Similarity
+from tamiz.llm.kernels.subwords import Subwords
+from tamiz.llm.kernels.transducers import CountingTransducer
+from tamiz.llm.tokenizer_files import tokenizer_file
 from tamiz.sources.tables import spread
 
 
@@ -25,6 +42,11 @@ def _held_out(n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2).alias("held_out")
 
 
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The SentencePiece model that documents are encoded with."""
+    return PieceModel(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names.
 
@@ -63,6 +85,29 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_lengths(
+    spark: SparkSession, data_dir: str, max_tokens: int = 512, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The bytes and the byte-level BPE tokens of each document, and whether it has more than `max_tokens`."""
+    transducer = CountingTransducer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    counted = token_counts.count_tokens(_texts(spark, data_dir), transducer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The log10 probability of each document by word frequencies (`base_score`) and by self-attention (`score`).
+
+    Both learn from all documents but a held-out seventh.
+    """
+    docs, is_training = _texts(spark, data_dir), ~_held_out(7)
+    subwords = Subwords(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    by_words = word_frequencies.fit_and_score(docs, is_training).withColumnRenamed("score", "base_score")
+    by_attention = lm_scoring.fit_and_score(docs, subwords, is_training).drop("doc_id").dropDuplicates(["row_key"])
+    return by_words.join(by_attention, "row_key").select(
+        "doc_id", _held_out(7), *"n_tokens n_known train_tokens base_score score n_subwords perplexity".split()
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, with a digest of the items they come from."""
     found = decontamination.find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -76,6 +121,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document less the passages of 50 words or more that an earlier one has, and which documents those are."""
+    docs = _texts(spark, data_dir).select("doc_id", "text", F.length("text").alias("chars_before"))
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id",
+        "text",
+        (F.size("passages") > 0).alias("has_repeats"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.zeroifnull(F.col("chars_before") - F.length("text")).cast("long").alias("n_removed_chars"),
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_ids"),
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """For each document, the smallest id among those that chains of near copies connect it with."""
+    return near_duplicates.find_near_duplicates(_texts(spark, data_dir), Similarity(percent)).drop("row_key")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    return piece_encoding.encode(_texts(spark, data_dir), piece_model(tokenizer_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, by a classifier that has not seen the labels of the held-out quarter."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out(4))

@@ -42,24 +42,11 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Words:
+class Numbering:
     """The words of some texts, numbered in one sequence. `bounds` tells where each text's words start."""
 
-    data: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
     bounds: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array, rule: bytes) -> "Words":
-        """Split texts by `BETWEEN_SPACES` or `ALPHANUMERIC`."""
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        # The padding lets eight bytes be read from anywhere in the last word.
-        data = np.frombuffer(b" ".join([*encoded, b" " * 8]).translate(rule), np.uint8)
-        edges = np.flatnonzero(np.diff(data != _SPACE, prepend=False))
-        starts, ends = edges[::2].copy(), edges[1::2].copy()
-        return cls(data, starts, ends, np.searchsorted(starts, bounds_of([len(text) + 1 for text in encoded])))
-
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -75,7 +62,41 @@ class Words:
 
     def starts_run(self, length: int) -> np.ndarray:
         """For each word, whether its text has `length` words from there on."""
-        return np.repeat(self.bounds[1:] - length, self.counts) >= np.arange(len(self.starts))
+        return np.repeat(self.bounds[1:] - length, self.counts) >= np.arange(self.bounds[-1])
+
+    def window_minima(self, gram_hashes: np.ndarray, gram: int, span: int, leftmost: bool = False) -> np.ndarray:
+        """For each run of `span` words, the word at which its smallest `gram`-word hash starts; else -1.
+
+        The rightmost or `leftmost` wins a tie, so the choice depends on nothing but the words of the run.
+        """
+        flip = np.uint64(0) if leftmost else _LOW_HALF
+        smallest = gram_hashes & ~_LOW_HALF | np.arange(len(gram_hashes), dtype=np.uint64) ^ flip
+        width, wanted = 1, span - gram + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            smallest, width = np.minimum(smallest[:-step], smallest[step:]), width + step
+        chosen = np.full(self.bounds[-1], -1)
+        chosen[: len(smallest)] = smallest & _LOW_HALF ^ flip
+        return np.where(self.starts_run(span), chosen, -1)
+
+
+@dataclass(frozen=True)
+class Words(Numbering):
+    """Numbered words, with the bytes of `data` at which each starts and ends."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, rule: bytes) -> "Words":
+        """Split texts by `BETWEEN_SPACES` or `ALPHANUMERIC`."""
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        # The padding lets eight bytes be read from anywhere in the last word.
+        data = np.frombuffer(b" ".join([*encoded, b" " * 8]).translate(rule), np.uint8)
+        edges = np.flatnonzero(np.diff(data != _SPACE, prepend=False))
+        starts, ends = edges[::2].copy(), edges[1::2].copy()
+        return cls(np.searchsorted(starts, bounds_of([len(text) + 1 for text in encoded])), data, starts, ends)
 
     def spellings(self) -> pa.BinaryArray:
         """Every word in UTF-8."""
@@ -97,22 +118,8 @@ class Words:
         np.add.at(hashes, word, scrambled(self.starts[word] + skipped, lengths[word] - skipped))
         return hashes
 
-    def window_minima(self, gram_hashes: np.ndarray, gram: int, span: int) -> np.ndarray:
-        """For each run of `span` words, the word at which its smallest `gram`-word hash starts; else -1.
-
-        The rightmost wins a tie, so the choice depends on nothing but the words of the run.
-        """
-        smallest = (gram_hashes | _LOW_HALF) - np.arange(len(gram_hashes), dtype=np.uint64)
-        width, wanted = 1, span - gram + 1
-        while width < wanted:
-            step = min(width, wanted - width)
-            smallest, width = np.minimum(smallest[:-step], smallest[step:]), width + step
-        chosen = np.full(len(self.starts), -1)
-        chosen[: len(smallest)] = ~smallest & _LOW_HALF
-        return np.where(self.starts_run(span), chosen, -1)
-
 
 def winnow(window_minima: np.ndarray) -> np.ndarray:
-    """The distinct words that `Words.window_minima` chose, in order."""
+    """The distinct words that `Numbering.window_minima` chose, in order."""
     chosen = window_minima[np.diff(window_minima, prepend=-1) != 0]
     return chosen[chosen >= 0]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
-from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
+from tamiz.llm.batches import CELLS, ROW_KEY, cells_of, map_slices, row_key, summed, texts_of
 from tamiz.llm.kernels.arrays import as_lists
 from tamiz.llm.kernels.statistics import N_STATISTICS, document_statistics
 
@@ -94,16 +94,11 @@ def _moments(described: DataFrame, labels: DataFrame) -> np.ndarray:
     def partial_sums(batch: pa.RecordBatch) -> list:
         points = np.column_stack([np.ones(len(batch)), _matrix(batch["statistics"])])
         members = [points[batch["quality"].to_numpy() == label] for label in (0, 1)]
-        sums = np.stack([rows.T @ rows for rows in members]).ravel()
-        return [np.arange(len(sums)), sums]
+        return cells_of(np.stack([rows.T @ rows for rows in members]))
 
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality IN (0, 1)")
     labelled = described.join(known.distinct(), "doc_id").select("quality", "statistics")
-    cells = map_slices(labelled, partial_sums, "cell INT, value DOUBLE", "statistics").groupBy("cell").sum("value")
-    moments = np.zeros((2, width, width))
-    for cell, total in cells.collect():
-        moments.flat[cell] = total
-    return moments
+    return summed(map_slices(labelled, partial_sums, CELLS, "statistics"), (2, width, width))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tamiz.cluster import materialize
 from tamiz.llm.batches import map_slices, text_or_empty
 from tamiz.llm.kernels.markup import read_page
-from tamiz.operators.lookup import broadcast_size, fits_broadcast
+from tamiz.operators.broadcasts import fits_broadcast, measured_size
 from tamiz.operators.skew import hot_keys, salted_join
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -72,9 +72,8 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
 
 def _with_template(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Pages stay where they are if the templates fit a broadcast; else the pages of large sites are salted."""
-    n_sites, n_subtrees = templates.agg(F.count("*"), F.sum(F.array_size("template"))).first()
     entries = templates.select("site", "template")
-    if fits_broadcast(pages.sparkSession, broadcast_size(n_sites, 8 * (n_subtrees or 0), 4)):
+    if fits_broadcast(pages.sparkSession, measured_size(entries)):
         return pages.join(F.broadcast(entries), "site", "left")
     # Pages without a host get negative sites of their own, which match nothing and share no task.
     scattered = pages.withColumn("site", F.coalesce("site", F.xxhash64("page_id", "html").bitwiseOR(-(2**63))))
