@@ -35,7 +35,7 @@ def test_each_rule_catches_its_kind_of_junk_and_prose_passes(spark):
         "": prose(1, 200),
         "too_short": "the " + prose(1, 18),
         "odd_word_length": prose(1, 30) + " " + "x" * 400,
-        "symbols": prose(1, 60).replace(" ", "# "),
+        "symbols": prose(1, 60) + " #$%&" * 5,
         "few_stop_words": " ".join(f"word{n}" for n in range(40)),
         "repeated_lines": "\n".join(f"{line}\nOne\nTwo" for line in lines),
         "bullet_list": "\n".join(f" • {line}" for line in lines),
