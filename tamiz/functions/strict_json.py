@@ -2,15 +2,28 @@
 
 `from_json` alone reads the number 5 into a string field and accepts `{"a": 1} garbage`. Here fields
 are read as variants, which remember their JSON type, and are converted only if that type fits.
+
+Spark's parser also refuses valid JSON that is too deep, or has too long a string or number. A long
+text that it refuses is therefore read a second time in Python, without such limits.
 """
 
-from collections.abc import Iterable
+import json
+import re
+from collections.abc import Collection
+from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Each limit of Spark's parser takes more characters than this to exceed.
+_SHORTEST_OVERSIZED = 1000
+# Values nested deeper than this are checked, but no field is read from them.
+_KEPT_DEPTH = 8
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])', re.DOTALL)
+
 # The variant types that may become each SQL type.
 _JSON_TYPES = {
     "STRING": "STRING",
@@ -21,7 +34,7 @@ _JSON_TYPES = {
 }
 
 
-def whole_object(text: str, fields: Iterable[str]) -> Column:
+def _whole_object(text: str, fields: Collection[str]) -> Column:
     """Generator of one row: the fields as a struct of variants, null unless the text is one JSON object.
 
     The text is parsed as the first element of an array that ends in the text's own hash. Only one
@@ -32,11 +45,80 @@ def whole_object(text: str, fields: Iterable[str]) -> Column:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":'), seal.cast("string"), F.lit("}]"))
     parsed = F.from_json(sealed, f"ARRAY<STRUCT<{schema}, __seal: BIGINT>>", _STANDARD_JSON)
-    return F.explode(
-        F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["__seal"] == seal, F.get(pair, 0)))
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["__seal"] == seal, F.get(pair, 0).dropFields("__seal"))
+
+    return F.explode(F.transform(F.array(parsed), unsealed))
+
+
+def _loads(text: str) -> Any:
+    """Standard JSON only: `int` refuses NaN and Infinity. An integer far beyond 64 bits is read as a float."""
+    return json.loads(text, parse_constant=int, parse_int=lambda digits: (int if len(digits) < 40 else float)(digits))
+
+
+def _load_any_depth(text: str) -> Any:
+    """Parse JSON from the inside out, so that nesting needs no recursion."""
+    open_values: list[list[str]] = [[]]
+    for part in _STRING_OR_BRACKET.split(text):
+        if part in ("[", "{"):
+            open_values.append([])
+        open_values[-1].append(part)
+        if part in ("]", "}") and len(open_values) > 1:
+            value = "".join(open_values.pop())
+            if len(open_values) > _KEPT_DEPTH:
+                _loads(value)
+                value = "[]"
+            open_values[-1].append(value)
+    (whole,) = open_values
+    return _loads("".join(whole))
+
+
+def _second_reading(text: str, fields: Collection[str]) -> dict | None:
+    """The fields of one object as short JSON texts, with the content of strings apart; None if it is no object."""
+    try:
+        document = _load_any_depth(text)
+    except ValueError:
+        return None
+    if not isinstance(document, dict):
+        return None
+    strings = {field: value for field in fields if isinstance(value := document.get(field), str)}
+    return {
+        "texts": {field: json.dumps("" if field in strings else document.get(field)) for field in fields},
+        "strings": {field: value.encode(errors="replace") for field, value in strings.items()},
+    }
+
+
+def with_record(rows: DataFrame, text: str, fields: Collection[str]) -> DataFrame:
+    """Add `record`, the fields as a struct of variants, null unless the column `text` is one JSON object.
+
+    After a second reading, string fields are empty in `record`, and whole in the map `long_strings`.
+    """
+
+    @F.arrow_udf("struct<texts: map<string, string>, strings: map<string, string>>")
+    def read_again(texts: pa.Array) -> pa.Array:
+        kind = pa.struct(dict.fromkeys(("texts", "strings"), pa.map_(pa.string(), pa.string())))
+        return pa.array([text and _second_reading(text, fields) for text in texts.to_pylist()], kind)
+
+    refused = F.expr(f"if(record IS NULL AND length({text}) > {_SHORTEST_OVERSIZED}, {text}, NULL)")
+    # A value that no variant can hold becomes `false`, which is of the wrong type for every field.
+    variants = (f"coalesce(try_parse_json(again.texts['{field}']), false::VARIANT) AS {field}" for field in fields)
+    record = F.expr(f"if(again IS NULL, record, struct({', '.join(variants)}))")
+    return (
+        rows.withColumn("record", _whole_object(text, fields))
+        # Declared nondeterministic only so that Spark does not run it again for each later filter.
+        .withColumn("again", read_again.asNondeterministic()(refused))
+        .withColumns({"record": record, "long_strings": F.col("again.strings")})
+        .drop("again")
     )
 
 
+def typed_field(name: str, sql_type: str) -> str:
+    """SQL for a field that `with_record` has read, as `typed` gives it."""
+    value = typed(f"record.{name}", sql_type)
+    return f"coalesce(long_strings['{name}'], {value})" if sql_type == "STRING" else value
+
+
 def typed(variant: str, sql_type: str) -> str:
     """SQL for the variant as `sql_type`; null if it is of another JSON type or out of range."""
     fits = f"schema_of_variant({variant}) RLIKE '^({_JSON_TYPES[sql_type]})$'"

@@ -33,14 +33,14 @@ def parse(lines: DataFrame) -> DataFrame:
              {mistyped}
              WHEN review_id IS NULL THEN 'missing_review_id' END"""
     return (
-        lines.withColumn("record", strict_json.whole_object("line", LINE_FIELDS))
+        strict_json.with_record(lines, "line", LINE_FIELDS)
         .selectExpr(
             "*",
             f"CASE substring_index(file_name, '/', -1) {file_splits} END AS split",
-            *(f"{strict_json.typed(f'record.{field}', kind)} AS {field}" for field, kind in LINE_FIELDS.items()),
+            *(f"{strict_json.typed_field(field, kind)} AS {field}" for field, kind in LINE_FIELDS.items()),
         )
         .withColumn("reason", F.expr(reason))
-        .drop("record")
+        .drop("record", "long_strings")
     )
 
 

@@ -61,13 +61,18 @@ def write_document(spark: SparkSession, folder: str, document: dict[str, Any]) -
     files.write_json(spark, folder + _file_ending(document["model"]), document)
 
 
+def read_document(spark: SparkSession, folder: str, model: str) -> dict[str, Any]:
+    """Read a model's metric file from a run's folder."""
+    return files.read_json(spark, folder + _file_ending(model))
+
+
 def parse(metric_files: DataFrame, models: tuple[str, ...] = (NAIVE_BAYES, GRU)) -> DataFrame:
     """One typed row per metric file of `models`. A file is usable if it states a macro F1."""
     model = F.coalesce(*(F.when(F.col("file_path").endswith(_file_ending(name)), name) for name in models))
     return (
         metric_files.withColumn("model", model)
         .where("model IS NOT NULL")
-        .withColumn("record", strict_json.whole_object("body", _FIELDS))
+        .transform(strict_json.with_record, "body", _FIELDS)
         .withColumn("usable", F.expr(f"{strict_json.typed(*_COLUMNS['f1_macro'])} IS NOT NULL"))
         .select(
             F.regexp_replace("file_path", r"/[^/]*+\z", "").alias("run_name"),

@@ -126,3 +126,25 @@ def test_written_metric_files_read_back_as_a_usable_run(spark, out):
     )
     row = metric_files.parse(external.run_folders(spark, out)).first()
     assert (row.run_name, row.model, row.usable, row.f1_neutro) == ("run_1", "GRU", True, 0.25)
+
+
+def test_valid_lines_of_any_size_or_depth_are_accepted_and_broken_ones_are_not(spark):
+    deep, padding = "[" * 50_000 + '{"a": "]"}' + "]" * 50_000, "9" * 5000
+    reasons = {
+        json.dumps({"review_id": 1, "label": 2, "text": "ñ" + "a" * 21_000_000}): None,
+        f'{{"review_id": 1, "extra": {deep}, "label": 2, "text": "\\u00f1"}}': None,
+        f'{{"review_id": 1, "extra": {padding}, "label": 2, "text": "ñ", "product_id": null}}': None,
+        f'{{"review_id": 1, "text": {deep}}}': "wrong_type_text",
+        f'{{"review_id": {padding}}}': "wrong_type_review_id",
+        f'{{"review_id": "1", "extra": {deep}}}': "wrong_type_review_id",
+        f'{{"review_id": 1, "extra": {deep}}} more': "not_a_json_object",
+        f'{{"review_id": 1, "extra": {deep.replace(":", "")}}}': "not_a_json_object",
+        f'{{"review_id": 1, "extra": [NaN, {padding}]}}': "not_a_json_object",
+        f'{{"review_id": 1, "extra": {deep[:-1]}}}': "not_a_json_object",
+        deep: "not_a_json_object",
+    }
+    lines = small_table(spark, [(n, "train.jsonl", line) for n, line in enumerate(reasons)], SCHEMAS["delivery_lines"])
+    columns = ("line_id", "reason", "review_id", "label", "left(text, 1)", "length(text)")
+    parsed = sorted(deliveries.parse(lines).selectExpr(*columns).collect())
+    assert [row.reason for row in parsed] == list(reasons.values())
+    assert [row[2:] for row in parsed[:3]] == [(1, 2, "ñ", 21_000_001), (1, 2, "ñ", 1), (1, 2, "ñ", 1)]
