@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.cluster import session_builder
 from tamiz.errors import InvalidInput, MissingArtifact
+from tamiz.models.scorer import Scorer
 from tamiz.models.store import ModelStore
 from tamiz.operators import decisions
 from tamiz.plans.catalog import JOBS
 from tamiz.sources.csv_files import read_foreign_csv
 from tamiz.sources.external import READERS
-from tamiz.sources.tables import SCHEMAS, Tables
+from tamiz.sources.tables import SCHEMAS, Tables, topic_key
 from tamiz.streaming.batches import CATCH_UP
 from tamiz.streaming.submissions import start_scoring
 
@@ -70,10 +71,24 @@ def _run(arguments: argparse.Namespace) -> int:
     return FAILED_CHECK if "passed" in result.columns and not result.first().passed else 0
 
 
+def _name(arguments: argparse.Namespace) -> int:
+    """Name a topic of the released model. All scoring shows that name from then on; nothing is refitted."""
+    store = ModelStore(_session(), arguments.artifacts)
+    topics = store.released_topics()
+    if arguments.topic not in range(topics.model.n_topics):
+        raise InvalidInput(f"the topics are numbered from 0 to {topics.model.n_topics - 1}")
+    store.named_topics(topics, renamed={topic_key(arguments.topic): arguments.name})
+    return 0
+
+
+def _scorer(spark: SparkSession, arguments: argparse.Namespace) -> Scorer:
+    return ModelStore(spark, arguments.artifacts).scorer(tables=arguments.data and Tables(spark, arguments.data))
+
+
 def _analyse(arguments: argparse.Namespace) -> int:
     """Show what the released models make of some texts."""
     spark = _session()
-    scorer = ModelStore(spark, arguments.artifacts).scorer()
+    scorer = _scorer(spark, arguments)
     report = decisions.display(scorer.score_texts(spark, arguments.texts), "position", scorer.rival.name)
     for position, *fields in sorted(report.collect()):
         print(f"> {arguments.texts[position]}", *filter(None, fields), "", sep="\n")
@@ -83,7 +98,7 @@ def _analyse(arguments: argparse.Namespace) -> int:
 def _score(arguments: argparse.Namespace) -> int:
     """Score a CSV or Parquet table with the released models, keeping its other columns."""
     spark = _session()
-    scorer = ModelStore(spark, arguments.artifacts).scorer()
+    scorer = _scorer(spark, arguments)
     is_csv = arguments.input.lower().endswith(".csv")
     rows = read_foreign_csv(spark, arguments.input) if is_csv else spark.read.parquet(arguments.input)
     scorer.annotate(rows, arguments.column, arguments.clean_first).write.parquet(arguments.save)
@@ -93,7 +108,7 @@ def _score(arguments: argparse.Namespace) -> int:
 def _watch(arguments: argparse.Namespace) -> int:
     """Score the Parquet files of submissions that arrive in a folder, with the released models."""
     spark = _session()
-    scorer = ModelStore(spark, arguments.artifacts).scorer()
+    scorer = _scorer(spark, arguments)
     arrivals = spark.readStream.schema(SCHEMAS["submissions"]).parquet(arguments.incoming)
     trigger = {"processingTime": arguments.every} if arguments.every else CATCH_UP
     start_scoring(arrivals, scorer, arguments.output, trigger).awaitTermination()
@@ -109,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    _, load, run, analyse, score, watch = map(command, (_jobs, _load, _run, _analyse, _score, _watch))
+    _, load, run, name, analyse, score, watch = map(command, (_jobs, _load, _run, _name, _analyse, _score, _watch))
     load.add_argument("table", choices=READERS)
     load.add_argument("path", nargs="*", help="the file or folder to read; none for stop_words and sample_sizes")
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -119,8 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     for with_data in (load, run):
         with_data.add_argument("--data", required=True, help="the data folder")
         with_data.add_argument("--set", type=_option, action="append", default=[], metavar="PARAMETER=VALUE")
-    for with_models in (analyse, score, watch):
+    for with_models in (name, analyse, score, watch):
         with_models.add_argument("--artifacts", required=True, help="a folder with a release")
+    for scoring in (analyse, score, watch):
+        scoring.add_argument("--data", help="a data folder whose topic_names table may have been edited")
+    name.add_argument("topic", type=int)
+    name.add_argument("name")
     analyse.add_argument("texts", nargs="+")
     score.add_argument("input")
     score.add_argument("--column", default="text", help="the column that holds the reviews")

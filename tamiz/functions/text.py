@@ -1,5 +1,6 @@
 """Text cleaning, and the three ways a review is cut into words: classic, topic and neural."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -101,9 +102,11 @@ def negation_count(text: Column | str) -> Column:
 
 def topic_words(text: Column | str, stop_words: Collection[str]) -> Column:
     """Content words in text order: runs of three or more letters that are not stop words."""
-    words = _matches(F.lower(text), f"[{LETTERS}]{{3,}}")
-    unwanted = sorted(word for word in stop_words if len(word) >= 3)
-    return F.filter(words, lambda word: ~word.isin(unwanted)) if unwanted else words
+    pattern = f"[{LETTERS}]{{3,}}"
+    words = _matches(F.lower(text), pattern)
+    # As one SQL text, a list of any length reaches Spark in one call, and becomes a hash set there.
+    unwanted = ", ".join(f"'{word}'" for word in sorted(stop_words) if re.fullmatch(pattern, word))
+    return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({unwanted})")) if unwanted else words
 
 
 def neural_text(text: Column | str) -> Column:

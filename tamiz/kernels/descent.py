@@ -58,20 +58,25 @@ def tally(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Updates weights in place, one mini-batch at a time."""
+    """Updates weights in place, one mini-batch at a time.
 
-    def __init__(self, weights: Weights, learning_rate: float):
+    It can take up the mean `squares` of the gradients from `earlier_steps`; only the momentum starts afresh.
+    """
+
+    def __init__(self, weights: Weights, learning_rate: float, squares: Weights, earlier_steps: int):
         self.weights = weights
         self.learning_rate = learning_rate
-        self.moments = {name: np.zeros((2, *matrix.shape), matrix.dtype) for name, matrix in weights.items()}
+        self.means = {name: np.zeros_like(matrix) for name, matrix in weights.items()}
+        self.squares = squares
+        self.earlier_steps = earlier_steps
         self.steps = 0
 
     def step(self, gradients: dict[str, Gradient]) -> None:
         """Move the weights against the gradients. Rows without a gradient rest."""
         self.steps += 1
-        rate = self.learning_rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        rate = self.learning_rate * (1 - 0.999 ** (self.earlier_steps + self.steps)) ** 0.5 / (1 - 0.9**self.steps)
         for name, (values, rows) in gradients.items():
-            means, squares = self.moments[name]
+            means, squares = self.means[name], self.squares[name]
             means[rows] = mean = 0.9 * means[rows] + 0.1 * values
             squares[rows] = square = 0.999 * squares[rows] + 0.001 * values * values
             self.weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-7)

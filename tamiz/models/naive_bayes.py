@@ -13,7 +13,8 @@ from tamiz.cluster import cached, materialize
 from tamiz.errors import InvalidInput
 from tamiz.functions.classes import class_array, normalised, odds
 from tamiz.models.tfidf import Scope, Tfidf, raw_weight, review_partitioning, with_words
-from tamiz.operators.lookup import Lookup, broadcast_size
+from tamiz.operators.broadcasts import flat_size
+from tamiz.operators.lookup import Lookup
 from tamiz.operators.ranking import top_per_group
 from tamiz.operators.terms import term_frequencies
 from tamiz.settings import CLASS_IDS, NAIVE_BAYES
@@ -126,17 +127,26 @@ class NaiveBayes:
         """
         return self.classify_with_each({output: self}, reviews, text)
 
+    def classify_words(self, rows: DataFrame, output: str = "probabilities") -> DataFrame:
+        """Like `classify`, for rows that already have their classic `words` instead of a text."""
+        return self._classify_words({output: self}, rows)
+
     @staticmethod
     def classify_with_each(models: Mapping[str, "NaiveBayes"], reviews: DataFrame, text: str = "text_raw") -> DataFrame:
         """Like `classify`, with one output column per named model. All come from one `fit_many`."""
+        return NaiveBayes._classify_words(models, with_words(reviews, text))
+
+    @staticmethod
+    def _classify_words(models: Mapping[str, "NaiveBayes"], reviews: DataFrame) -> DataFrame:
         fits = {model.column: model.totals for model in models.values()}
         terms = next(iter(models.values())).terms.dropna("all", subset=list(fits))
-        entries = terms.select("term", *(entry for name in models for entry in models[name]._entries(name)))
-        n_bytes = sum(broadcast_size(fit.n_terms, fit.term_bytes, len(entries.columns)) for fit in fits.values())
-        table = Lookup(entries, "term", n_bytes)
+        doc_freq = F.coalesce(*(f"{column}.doc_freq" for column in fits)).alias("doc_freq")
+        entries = terms.select("term", doc_freq, *(entry for name in models for entry in models[name]._entries(name)))
+        n_bytes = sum(flat_size(fit.n_terms, fit.term_bytes, len(entries.columns)) for fit in fits.values())
         return (
-            table.join(with_words(reviews, text), expand=partial(term_frequencies, keep_empty=True))
-            .groupBy(*(column for column in reviews.columns if column != text))
+            Lookup(entries, "term", n_bytes, uses="doc_freq")
+            .join(reviews, expand=partial(term_frequencies, keep_empty=True))
+            .groupBy(*(column for column in reviews.columns if column != "words"))
             .agg(*(model._scores(name).alias(name) for name, model in models.items()))
             .withColumns({name: odds(name) for name in models})
             .withColumns({name: normalised(name) for name in models})

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.cluster import together
+from tamiz.errors import InvalidInput, MissingArtifact
 from tamiz.functions.text import neural_tokens
 from tamiz.kernels.batches import as_lists, as_padded, distinct_rows
 from tamiz.kernels.descent import Architecture, Weights
@@ -81,16 +82,32 @@ class SequenceClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SequenceClassifier":
-        """Load a saved classifier; the vocabulary limit bounds its size."""
+        """Load a saved or exported classifier, and refuse it if a part is missing or does not fit the others."""
         settings = files.read_json(spark, f"{folder}/model.json")
-        architecture = _ARCHITECTURES[settings["model"]](**settings["architecture"])
-        size = settings["vector_size"]
-        stored_words = read_table(spark, _WORDS_SCHEMA, f"{folder}/words")
+        for part in ("words", "network_weights"):
+            if not files.exists(spark, f"{folder}/{part}"):
+                raise MissingArtifact(f"{folder}/{part} does not exist")
+        try:
+            architecture = _ARCHITECTURES[settings["model"]](**settings["architecture"])
+            sequences, size = SequenceSettings(**settings["sequences"]), settings["vector_size"]
+        except (KeyError, TypeError) as problem:
+            raise InvalidInput(f"{folder}/model.json is incomplete: {problem}") from problem
+        stored_words = read_table(spark, _WORDS_SCHEMA, f"{folder}/words").where(f"idx <= {sequences.max_vocab_size}")
         stored_tensors = read_table(spark, TENSOR_SCHEMA, f"{folder}/network_weights")
         words, tensors = together(
             spark,
-            lambda: stored_words.toArrow().sort_by("idx"),
+            lambda: _checked(stored_words.toArrow().sort_by("idx"), size),
             lambda: collect_tensors(stored_tensors, architecture.shapes(size)),
         )
-        index = WordIndex(words["word"].combine_chunks(), SequenceSettings(**settings["sequences"]))
+        index = WordIndex(words["word"].combine_chunks(), sequences)
         return cls(architecture, index, embedding.as_weights(words.drop_null(), index, size), tensors)
+
+
+def _checked(words: pa.Table, vector_size: int) -> pa.Table:
+    if words["word"].null_count or words["idx"].to_pylist() != list(range(1, max(len(words), 1) + 1)):
+        raise InvalidInput("the word index should number its words from 1 without gaps")
+    vectors = words["vector"].combine_chunks().drop_null()
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    if (vectors.value_lengths().to_numpy() != vector_size).any() or not np.isfinite(values).all():
+        raise InvalidInput(f"each word vector should hold {vector_size} finite values")
+    return words

@@ -3,9 +3,13 @@
 Every model is published as an immutable version. A release is published last; it names one version
 of each model and holds their metrics and the champion. Scoring reads only releases, so it never
 sees a mix of two training runs, and a run that stops early changes nothing.
+
+The names of topics are versioned apart from their model, and all scoring reads the newest. A person,
+a refit or a change in the data folder's `topic_names` table can each publish new ones.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Generic, NamedTuple, TypeVar
 
@@ -21,9 +25,22 @@ from tamiz.models.topics import TopicModel
 from tamiz.models.training import Training
 from tamiz.sources import files, metric_files
 from tamiz.sources.metric_files import model_slug
+from tamiz.sources.tables import Tables
 from tamiz.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 Model = TypeVar("Model", NaiveBayes, SequenceClassifier, TopicModel)
+# Writes further files into the folder of a model, which is given as loaded from there.
+Attach = Callable[[Model, str], None]
+
+# Scored before a training run's release is published, to prove that it loads and answers.
+TRIAL_TEXTS = (
+    "Muy contenta con la cafetera: silenciosa y fácil de limpiar.",
+    "La cremallera se rompió el primer día y nadie me contesta.",
+    "Ni bien ni mal; hace su función, aunque el envío tardó.",
+    "Fatal",
+)
 
 
 class Saved(NamedTuple, Generic[Model]):
@@ -48,31 +65,53 @@ class ModelStore:
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/{model_slug(name)}")
 
-    def save(self, model: Model) -> Saved[Model]:
-        """Publish a new version of the model and return it as loaded again."""
+    def save(self, model: Model, *attachments: Attach) -> Saved[Model]:
+        """Write a new version of the model, load it again, add the attachments, and only then publish it."""
         with self._versions(model.name).publish() as path:
             model.save(self.spark, path)
-        return Saved(type(model).load(self.spark, path), path.removeprefix(f"{self.folder}/"))
+            loaded = type(model).load(self.spark, path)
+            for attach in attachments:
+                attach(loaded, path)
+        return Saved(loaded, path.removeprefix(f"{self.folder}/"))
 
-    def save_trained(self, training: Training) -> Saved[SequenceClassifier]:
+    def save_trained(self, training: Training, *attachments: Attach) -> Saved[SequenceClassifier]:
         """Publish the best epoch of a training run, with the run's learning curves next to it."""
-        saved = self.save(training.model)
-        history = {"best_epoch": training.best_epoch, "epochs": [epoch._asdict() for epoch in training.history]}
-        files.write_json(self.spark, f"{self.folder}/{saved.version}/history.json", history)
-        return saved
+
+        def attach_history(_: SequenceClassifier, path: str) -> None:
+            history = {"best_epoch": training.best_epoch, "epochs": [epoch._asdict() for epoch in training.history]}
+            files.write_json(self.spark, f"{path}/history.json", history)
+
+        return self.save(training.model, attach_history, *attachments)
 
     def latest(self, kind: type[Model], name: str) -> Saved[Model]:
         """Load the newest version of the model with this name."""
         path = self._versions(name).latest()
         return Saved(kind.load(self.spark, path), path.removeprefix(f"{self.folder}/"))
 
-    def load_or_fit(self, kind: type[Model], name: str, fit: Callable[[], Model]) -> Model:
+    def load_or_fit(self, kind: type[Model], name: str, fit: Callable[[], Model]) -> Saved[Model]:
         """The newest saved model with this name; if there is none yet, it is fitted and saved first."""
-        return (self.latest(kind, name) if self._versions(name).all() else self.save(fit())).model
-
-    def attach_metrics(self, saved: Saved, metrics: Document) -> None:
-        """Keep a model's metrics next to it."""
-        metric_files.write_document(self.spark, f"{self.folder}/{saved.version}", metrics)
+        return self.latest(kind, name) if self._versions(name).newest() else self.save(fit())
+
+    def publish_names(self, topics_path: str, names: Mapping[str, str | None], table: Mapping | None) -> None:
+        """Give a saved topic model new names. They hold until the `topic_names` table differs from `table`."""
+        with Versions(self.spark, f"{topics_path}/names").publish() as path:
+            files.write_json(self.spark, f"{path}/names.json", {"names": dict(names), "table": table})
+
+    def named_topics(
+        self, topics: Saved[TopicModel], tables: Tables | None = None, renamed: Mapping[str, str] | None = None
+    ) -> TopicModel:
+        """The topics under their newest names, after publishing any change in `tables` and those `renamed`."""
+        path = f"{self.folder}/{topics.version}"
+        newest = Versions(self.spark, f"{path}/names").newest()
+        unpublished = {"names": topics.model.topic_names, "table": None}
+        stored = current = files.read_json(self.spark, f"{newest}/names.json") if newest else unpublished
+        if tables and (table := tables.topic_names(topics.model.n_topics)) != stored["table"]:
+            current = {"names": table, "table": table}
+        if renamed:
+            current = current | {"names": {**current["names"], **renamed}}
+        if current != stored:
+            self.publish_names(path, **current)
+        return topics.model.named(current["names"])
 
     def release(
         self,
@@ -80,14 +119,16 @@ class ModelStore:
         rival: Saved[SequenceClassifier],
         test: DataFrame,
         topics: Saved[TopicModel] | None = None,
+        trial_texts: tuple[str, ...] = (),
     ) -> str:
         """Judge both classifiers on the same reviews, publish a release with the champion, return its path.
 
-        Without `topics`, the topic model of the previous release, if any, stays in use.
+        Without `topics`, the topic model of the previous release, if any, stays in use. With `trial_texts`,
+        the release is published only once it has been loaded and has scored them.
         """
         metrics = together(self.spark, lambda: evaluate(naive_bayes.model, test), lambda: evaluate(rival.model, test))
         versions = {"naive_bayes": naive_bayes.version, "rival": rival.version, "topics": topics and topics.version}
-        if not topics and self.releases.all():
+        if not topics and self.releases.newest():
             versions["topics"] = files.read_json(self.spark, f"{self.releases.latest()}/models.json")["topics"]
         comparison = {document["model"]: document for document in metrics}
         with self.releases.publish() as path:
@@ -96,19 +137,37 @@ class ModelStore:
             files.write_json(self.spark, f"{path}/comparison.json", comparison)
             files.write_json(self.spark, f"{path}/champion.json", champion_record(*metrics))
             files.write_json(self.spark, f"{path}/models.json", versions)
+            if trial_texts:
+                for record in self._load(path).score_texts(self.spark, trial_texts).collect():
+                    log.info("trial: %r is %s, %s", record.text, record.sentimiento, record.tema_nombre)
         return path
 
-    def scorer(self, with_topics: bool = True) -> Scorer:
-        """Load the newest release. Anything missing from it raises `MissingArtifact`."""
-        spark, release = self.spark, self.releases.latest()
-        champion = files.read_json(spark, f"{release}/champion.json")["champion"]
-        versions = files.read_json(spark, f"{release}/models.json")
-        if with_topics and not versions["topics"]:
+    def release_topics(self, topics: Saved[TopicModel]) -> None:
+        """Publish the newest release again with another topic model. Without a release this does nothing."""
+        if previous := self.releases.newest():
+            with self.releases.publish() as path:
+                for source in files.find(self.spark, previous, "*.json"):
+                    name, document = source.rpartition("/")[2], files.read_json(self.spark, source)
+                    changes = {"topics": topics.version} if name == "models.json" else {}
+                    files.write_json(self.spark, f"{path}/{name}", document | changes)
+
+    def released_topics(self, release: str | None = None) -> Saved[TopicModel]:
+        """The topic model of a release, by default of the newest."""
+        release = release or self.releases.latest()
+        if not (version := files.read_json(self.spark, f"{release}/models.json")["topics"]):
             raise MissingArtifact(f"{release} has no topic model; run train_topic_model, then release_saved_models")
+        return Saved(TopicModel.load(self.spark, f"{self.folder}/{version}"), version)
+
+    def scorer(self, with_topics: bool = True, tables: Tables | None = None) -> Scorer:
+        """Load the newest release, its topics as `named_topics` gives them. A missing part raises `MissingArtifact`."""
+        return self._load(self.releases.latest(), with_topics, tables)
+
+    def _load(self, release: str, with_topics: bool = True, tables: Tables | None = None) -> Scorer:
+        spark, versions = self.spark, files.read_json(self.spark, f"{release}/models.json")
         naive_bayes, rival, topics = together(
             spark,
             lambda: NaiveBayes.load(spark, f"{self.folder}/{versions['naive_bayes']}"),
             lambda: SequenceClassifier.load(spark, f"{self.folder}/{versions['rival']}"),
-            lambda: TopicModel.load(spark, f"{self.folder}/{versions['topics']}") if with_topics else None,
+            lambda: self.named_topics(self.released_topics(release), tables) if with_topics else None,
         )
-        return Scorer(naive_bayes, rival, champion, topics)
+        return Scorer(naive_bayes, rival, files.read_json(spark, f"{release}/champion.json")["champion"], topics)

@@ -13,7 +13,7 @@ from tamiz.functions.text import words_and_pairs
 from tamiz.kernels.lda import bag_chunks, completion_log_likelihood, term_affinities
 from tamiz.models.topics import MIXTURE_STEPS, PROVISIONAL_NAME, TopicModel, with_topic_words
 from tamiz.operators.ranking import top_per_group
-from tamiz.operators.shards import shards_of
+from tamiz.operators.shards import busy_shard_count, shards_of
 from tamiz.sources.tables import topic_key
 
 
@@ -81,7 +81,7 @@ def perplexities(models: Sequence[TopicModel], held_out: DataFrame) -> list[floa
         return totals.ravel()
 
     bags = models[0].vocabulary.bags(with_topic_words(held_out, models[0].stop_words))
-    with shards_of(bags, held_out.count()) as shards:
+    with shards_of(bags, busy_shard_count(bags.sparkSession, held_out.count())) as shards:
         totals = shards.sum(score).reshape(-1, 2)
     return [float(np.exp(-log_likelihood / n_terms)) if n_terms else None for n_terms, log_likelihood in totals]
 

@@ -21,7 +21,7 @@ from tamiz.functions.classes import likeliest
 from tamiz.functions.text import topic_words, words_and_pairs
 from tamiz.kernels.batches import as_lists, as_matrix, sparse_counts
 from tamiz.kernels.lda import bag_chunks, expected_counts, mixtures, term_affinities
-from tamiz.operators.shards import Shards, shards_of
+from tamiz.operators.shards import Shards, busy_shard_count, shards_of
 from tamiz.operators.terms import term_statistics
 from tamiz.settings import SEED, TOPIC_PRUNING, TOPICS, Pruning
 from tamiz.sources import files
@@ -130,7 +130,7 @@ class TopicModel:
         return _fit(train, self.stop_words, inherited)[0]
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model, each topic's leading terms, and the topic names for a person to edit."""
+        """Write the model, each topic's leading terms, and the names that the topics have so far."""
         terms = self.vocabulary.table.append_column("pseudo_counts", as_lists(self.pseudo_counts.T))
         spark.createDataFrame(terms, _TERMS_SCHEMA).write.parquet(f"{folder}/terms")
         settings = {
@@ -146,7 +146,7 @@ class TopicModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TopicModel":
-        """Load a saved model, with its names as last edited; the vocabulary limit bounds its size."""
+        """Load a saved model, with the names it was saved with; the vocabulary limit bounds its size."""
         settings = files.read_json(spark, f"{folder}/model.json")
         terms = read_table(spark, _TERMS_SCHEMA, f"{folder}/terms").toArrow().sort_by("term_id")
         pseudo_counts = as_matrix(terms["pseudo_counts"].combine_chunks(), settings["n_topics"]).T
@@ -242,7 +242,7 @@ def _fit(
         log.info("%d train texts are empty after stop-word removal", n_empty)
         vocabulary = TopicVocabulary.fit(reviews)
         fits = starts(vocabulary)
-        with shards_of(vocabulary.bags(reviews), vocabulary.n_reviews) as shards:
+        with shards_of(vocabulary.bags(reviews), busy_shard_count(train.sparkSession, vocabulary.n_reviews)) as shards:
             for _ in range(TOPICS.passes if vocabulary.terms else 0):
                 fits = _one_pass(shards, fits)
     return [TopicModel(stop_words, vocabulary, fit, _provisional_names(len(fit)), n_empty) for fit in fits]

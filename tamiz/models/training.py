@@ -1,15 +1,17 @@
 """Training a sequence classifier across the cluster by parameter averaging (McDonald et al., 2010).
 
-In each epoch every task starts from the same weights and runs mini-batch Adam through its own shard
-of the train reviews; the results are averaged, weighted by shard size. An epoch thus reads every
-review once and moves only one copy of the weights per task. Tasks keep no state and seed their
-randomness from epoch and shard, so a repeated task gives the same answer.
+The train reviews are dealt into shards of a few mini-batches each, and the shards into rounds. In a
+round every shard starts from the same weights and runs Adam in its own task; the results are
+averaged, weighted by shard size. An epoch runs all rounds, and so reads every review once. Shards
+follow from review ids and settings alone, so the same data gives the same model on any cluster.
 """
 
+import copy
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tamiz.cluster import materialize
 from tamiz.errors import InvalidInput
 from tamiz.functions.text import neural_tokens
 from tamiz.kernels.batches import as_padded
@@ -53,44 +57,46 @@ class Training:
     val_reviews: int
 
 
+class _Progress(NamedTuple):
+    """What a round hands to the next: averaged weights, Adam's averaged squares, and the steps behind them."""
+
+    weights: Weights
+    squares: Weights
+    steps: int
+
+
 @dataclass(frozen=True)
 class _ShardWork:
-    """What a task does with its shard: learn from the train rows, or measure both kinds of row."""
+    """What a task does with its shard: learn from it, or measure it."""
 
     architecture: Architecture
     frozen: Broadcast
     length: int
     batch_size: int
 
-    def _examples(self, batch: pa.RecordBatch, train: bool) -> tuple[np.ndarray, np.ndarray]:
-        chosen = batch["is_train"].to_numpy(zero_copy_only=False) == train
-        return as_padded(batch["ids"], self.length)[chosen], batch["sentiment_id"].to_numpy()[chosen]
-
-    def learn(self, start: Weights, epoch: int, learning_rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The shard's running tally, followed by its final weights times its row count."""
-        random = np.random.default_rng([SEED, epoch, TaskContext.get().partitionId()])
-        optimiser = Adam({name: matrix.copy() for name, matrix in start.items()}, learning_rate)
-        weights = self.frozen.value | optimiser.weights
-        running = np.zeros(TALLY_SIZE)
-        for batch in batches:
-            ids, labels = self._examples(batch, train=True)
-            order = random.permutation(len(ids))
-            n_steps = math.ceil(len(ids) / self.batch_size)
-            for rows in (order[step::n_steps] for step in range(n_steps)):
+    def _examples(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return as_padded(batch["ids"], self.length), batch["sentiment_id"].to_numpy()
+
+    def learn(self, start: _Progress, learning_rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """The shard's running tally, followed by its steps, weights and squares, each times its row count."""
+        random = np.random.default_rng([SEED, start.steps, TaskContext.get().partitionId()])
+        own = copy.deepcopy(start)
+        optimiser, running = Adam(own.weights, learning_rate, own.squares, own.steps), np.zeros(TALLY_SIZE)
+        if shard := list(batches):
+            (ids, labels), weights = self._examples(pa.concat_batches(shard)), self.frozen.value | own.weights
+            for rows in np.array_split(random.permutation(len(ids)), math.ceil(len(ids) / self.batch_size)):
                 probabilities, gradients = self.architecture.gradients(weights, ids[rows], labels[rows], random)
                 optimiser.step(gradients)
                 running += tally(probabilities, labels[rows])
-        return np.concatenate([running, *(running[0] * matrix.ravel() for matrix in optimiser.weights.values())])
+        learnt = ([optimiser.steps], *own.weights.values(), *own.squares.values())
+        return np.concatenate([running, *(running[0] * np.ravel(values) for values in learnt)])
 
     def measure(self, trained: Weights, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The tally of the shard's train rows, followed by that of its validation rows."""
-        weights = self.frozen.value | trained
-        tallies = np.zeros((2, TALLY_SIZE))
-        for batch in batches:
-            for total, train in zip(tallies, (True, False)):
-                ids, labels = self._examples(batch, train)
-                total += tally(self.architecture.probabilities(weights, ids), labels)
-        return tallies.ravel()
+        """The tally of the shard's rows."""
+        weights, total = self.frozen.value | trained, np.zeros(TALLY_SIZE)
+        for ids, labels in map(self._examples, batches):
+            total += tally(self.architecture.probabilities(weights, ids), labels)
+        return total
 
 
 def train_classifier(
@@ -100,7 +106,9 @@ def train_classifier(
 
     Without validation reviews all epochs are run and the last is kept.
     """
-    examples = prepared.where("split IN ('train', 'validation')").selectExpr("*", "split = 'train' AS is_train")
+    ids, is_train = index.encode(neural_tokens("text_raw")).alias("ids"), F.expr("split = 'train' AS is_train")
+    examples = prepared.where("split IN ('train', 'validation')").select("review_id", "sentiment_id", ids, is_train)
+    examples = materialize(examples)
     n_train, n_validation = examples.selectExpr("count_if(is_train)", "count_if(NOT is_train)").first()
     if not n_train:
         raise InvalidInput("there are no train reviews to train a classifier on")
@@ -109,9 +117,16 @@ def train_classifier(
     frozen = {name: matrix for name, matrix in vectors.items() if name not in initial}
     shared = prepared.sparkSession.sparkContext.broadcast(frozen)
     work = _ShardWork(architecture, shared, index.settings.max_length, settings.batch_size)
-    ids = index.encode(neural_tokens("text_raw")).alias("ids")
-    with shards_of(examples.select("review_id", "is_train", "sentiment_id", ids), n_train + n_validation) as shards:
-        history, best, weights = _run_epochs(shards, work, initial, settings)
+    with ExitStack() as cache:
+
+        def dealt(rows: DataFrame, n_rows: float) -> Shards:
+            return cache.enter_context(shards_of(rows, max(math.ceil(n_rows / _shard_rows(settings)), 1)))
+
+        n_rounds = min(math.ceil(n_train / _shard_rows(settings) / settings.copies_per_round), settings.max_rounds)
+        turns = (examples.where(f"is_train AND pmod(xxhash64(review_id), {n_rounds}) = {n}") for n in range(n_rounds))
+        rounds = [dealt(rows, n_train / n_rounds) for rows in turns]
+        validation = dealt(examples.where("NOT is_train"), n_validation)
+        history, best, weights = _run_epochs(rounds, validation, work, initial, settings)
     shared.unpersist()
 
     learnt_vectors = {name: weights.pop(name) for name in vectors if name in weights}
@@ -119,17 +134,27 @@ def train_classifier(
     return Training(model, history, best.epoch, n_train, n_validation)
 
 
+def _shard_rows(settings: TrainingSettings) -> int:
+    return settings.steps_per_average * settings.batch_size
+
+
 def _run_epochs(
-    shards: Shards, work: _ShardWork, weights: Weights, settings: TrainingSettings
+    rounds: list[Shards], validation: Shards, work: _ShardWork, weights: Weights, settings: TrainingSettings
 ) -> tuple[list[Epoch], Epoch, Weights]:
     """All epochs that were run, the best of them, and its weights."""
-    measured = shards if settings.remeasure_train else replace(shards, rows=shards.rows.where("NOT is_train"))
+    progress = _Progress(weights, {name: np.zeros_like(matrix) for name, matrix in weights.items()}, 0)
     history, best, best_weights, learning_rate = [], None, weights, settings.learning_rate
     for number in range(1, settings.max_epochs + 1):
-        running, summed = np.split(shards.sum(partial(work.learn, weights, number, learning_rate)), [TALLY_SIZE])
-        weights = _shaped_like(weights, summed / running[0])
-        remeasured, validation = np.split(measured.sum(partial(work.measure, weights)), 2)
-        epoch = _epoch(number, remeasured if settings.remeasure_train else running, validation)
+        of_train = np.zeros(TALLY_SIZE)
+        for shards in rounds:
+            running, summed = np.split(shards.sum(partial(work.learn, progress, learning_rate)), [TALLY_SIZE])
+            weights, squares = (_shaped_like(weights, flat) for flat in np.split(summed[1:] / running[0], 2))
+            progress = _Progress(weights, squares, progress.steps + round(summed[0] / running[0]))
+            of_train += running
+        measure = partial(work.measure, weights)
+        if settings.remeasure_train:
+            of_train = sum(shards.sum(measure) for shards in rounds)
+        epoch = _epoch(number, of_train, validation.sum(measure))
         history.append(epoch)
         log.info("%s", epoch)
 

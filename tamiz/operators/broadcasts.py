@@ -40,6 +40,16 @@ def measured_size(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
+def flat_size(n_rows: int, string_bytes: int, n_columns: int) -> int:
+    """The `measured_size` of a table without nested columns, from figures that are already known."""
+    return string_bytes + n_rows * (_ROW_OVERHEAD_BYTES + 8 * (n_columns + 1))
+
+
+def estimated_size(rows: DataFrame) -> int:
+    """What the optimizer expects a table's bytes to be. It costs no job, but is no ground for a broadcast."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether this many bytes may be sent to every executor."""
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tamiz.cluster import materialize
 from tamiz.functions import text
 from tamiz.functions.classes import class_name, class_of_rating
-from tamiz.operators.lookup import fits_broadcast, measured_size
+from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.settings import SPLITS
 
 PREPARED_SCHEMA = (
@@ -67,9 +67,7 @@ def upsert(tracked: DataFrame, lines: DataFrame) -> DataFrame:
     """
     newest = [F.max("line_id").alias("new_line_id"), F.max_by(F.struct(*_CONTENT), "line_id").alias("content")]
     changes = materialize(lines.groupBy("review_id").agg(*newest))
-    changed_ids = changes.drop("content")
-    if fits_broadcast(tracked.sparkSession, measured_size(changed_ids, "review_id")):
-        changed_ids = F.broadcast(changed_ids)
+    changed_ids = broadcast_if_small(changes.drop("content"))
 
     supersedes = F.expr("new_line_id IS NOT NULL AND (line_id IS NULL OR line_id < new_line_id)")
     unchanged = tracked.join(changed_ids, "review_id", "left").where(~supersedes).drop("new_line_id")

@@ -16,30 +16,26 @@ MODELS_AGREE = "✅ Modelos coinciden"
 LOW_CONFIDENCE = f"⚠️ Confianza baja (< {CONFIDENCE_THRESHOLD:.0%}) — resultado poco confiable"
 FAIR_CONFIDENCE = "✅ Confianza aceptable"
 
+# A record has these columns whichever classifier rivals Naive Bayes; those ending in `gru` hold the rival's view.
+RECORD_SCHEMA = """error STRING, sentimiento STRING, confianza DOUBLE, probabilidades MAP<STRING, DOUBLE>,
+    prediccion_nb STRING, prediccion_gru STRING, probs_nb MAP<STRING, DOUBLE>, probs_gru MAP<STRING, DOUBLE>,
+    champion STRING, tema_id INT, tema_nombre STRING, flag_duda BOOLEAN, flag_baja_confianza BOOLEAN"""
+
 
 def short_name(model: str) -> str:
     """A model's name as it appears in column names."""
     return "nb" if model == NAIVE_BAYES else model.lower()
 
 
-def record_schema(rival: str, with_topics: bool) -> str:
-    """The columns of a decision record, for reading stored ones."""
-    other, by_class = short_name(rival), "MAP<STRING, DOUBLE>"
-    topic = "tema_id INT, tema_nombre STRING," if with_topics else ""
-    return f"""error STRING, sentimiento STRING, confianza DOUBLE, probabilidades {by_class},
-        prediccion_nb STRING, prediccion_{other} STRING, probs_nb {by_class}, probs_{other} {by_class},
-        champion STRING, {topic} flag_duda BOOLEAN, flag_baja_confianza BOOLEAN"""
-
-
 def verdict(champion: str, rival: str) -> dict[str, Column]:
     """The champion's answer and both models' views, from the columns `p_<model>` and `<model>_id`."""
-    best, models = short_name(champion), ("nb", short_name(rival))
+    best, models = short_name(champion), {"nb": "nb", "gru": short_name(rival)}
     return {
         "sentimiento": class_name(f"{best}_id"),
         "confianza": F.round(F.array_max(f"p_{best}"), PUBLISHED_DECIMALS),
         "probabilidades": named_probabilities(f"p_{best}"),
-        **{f"prediccion_{model}": class_name(f"{model}_id") for model in models},
-        **{f"probs_{model}": named_probabilities(f"p_{model}") for model in models},
+        **{f"prediccion_{column}": class_name(f"{model}_id") for column, model in models.items()},
+        **{f"probs_{column}": named_probabilities(f"p_{model}") for column, model in models.items()},
         "champion": F.lit(champion),
     }
 
@@ -60,7 +56,7 @@ def _percent(probability: str) -> Column:
 def display(records: DataFrame, key: str, rival: str = GRU) -> DataFrame:
     """Each decision record as six texts. An error record shows its message in the first and no more."""
     class_lines = (F.concat(F.lit(f"  {name}: "), _percent(f"probabilidades['{name}']")) for name in CLASS_NAMES)
-    opinions = {NAIVE_BAYES: "prediccion_nb", rival: f"prediccion_{short_name(rival)}", "Champion": "champion"}
+    opinions = {NAIVE_BAYES: "prediccion_nb", rival: "prediccion_gru", "Champion": "champion"}
     model_lines = (F.concat(F.lit(f"{label}:".ljust(14)), column) for label, column in opinions.items())
     details = {
         "probs_txt": F.concat_ws("\n", *class_lines),
@@ -86,7 +82,8 @@ def review_queue(records: DataFrame) -> DataFrame:
         F.expr(reason).alias("reason"),
         "sentimiento",
         "confianza",
-        *(name for name in records.columns if name.startswith("prediccion_")),
+        "prediccion_nb",
+        "prediccion_gru",
     )
     urgency = F.expr("array_position(array('both', 'doubt', 'low_confidence'), reason)")
     order = [urgency, "confianza", "submission_id"]

@@ -4,14 +4,16 @@ Texts are shuffled as digests and grouped before any join, so a stock phrase pos
 costs one row per task.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions import text
+from tamiz.operators import bloom
 from tamiz.operators.lookup import Lookup
 
+# A held-out text with this many copies is listed even if it is not leaked, so that the join knows to split it.
+_MANY_COPIES = 1000
+
 
 def overlap(prepared: DataFrame) -> DataFrame:
     """One row: distinct texts of train and test, those in both, and the test reviews affected."""
@@ -30,26 +32,41 @@ def overlap(prepared: DataFrame) -> DataFrame:
 
 
 class Leaks:
-    """Finds which of the `held_out` reviews have a text that `train` has too. Null text matches nothing."""
+    """Which held-out reviews have a text that train has too. Null text matches nothing."""
 
-    def __init__(self, held_out: DataFrame, train: DataFrame, digest: Callable[[str], Column] = text.digest):
-        self._held_out = held_out.withColumn("digest", digest("text_raw"))
-        sightings = self._held_out.selectExpr("digest", "true AS held").unionByName(
-            train.select(digest("text_raw").alias("digest"), F.lit(False).alias("held"))
+    def __init__(self, held_out: DataFrame, per_text: DataFrame):
+        """`held_out` has a `digest`, and `per_text` tells for each digest its `held_copies` and `in_train`."""
+        self._held_out = held_out
+        listed = per_text.where(f"held_copies >= if(in_train, 1, {_MANY_COPIES})")
+        self._texts = Lookup.of(listed, "digest", uses="held_copies")
+
+    @classmethod
+    def exact(cls, held_out: DataFrame, train: DataFrame) -> "Leaks":
+        """Compare the texts' full digests."""
+        held_out = held_out.withColumn("digest", text.digest("text_raw"))
+        sightings = held_out.selectExpr("digest", "true AS held").unionByName(
+            train.select(text.digest("text_raw").alias("digest"), F.lit(False).alias("held"))
         )
         per_text = sightings.groupBy("digest").agg(
             F.expr("count(digest) FILTER (WHERE held) AS held_copies"), F.expr("bool_or(NOT held) AS in_train")
         )
-        self._shared = Lookup.of(per_text.where("in_train AND held_copies > 0").drop("in_train"), "digest")
+        return cls(held_out, per_text)
+
+    @classmethod
+    def screened(cls, held_out: DataFrame, train: DataFrame, n_reviews: int) -> "Leaks":
+        """Ask Bloom filters of train, sized for all `n_reviews`. None is missed, but a few are false alarms."""
+        held_out, train = (rows.withColumn("digest", text.short_digest("text_raw")) for rows in (held_out, train))
+        copies = held_out.where("digest IS NOT NULL").groupBy("digest").agg(F.count("*").alias("held_copies"))
+        return cls(held_out, bloom.screen(copies, train.where("digest IS NOT NULL"), n_reviews, "in_train"))
 
     def count(self) -> int:
         """How many held-out reviews are leaked."""
-        return self._shared.rows.agg(F.sum("held_copies")).first()[0] or 0
+        return self._texts.rows.where("in_train").agg(F.sum("held_copies")).first()[0] or 0
 
     def marked(self) -> DataFrame:
         """All held-out reviews, with a boolean column `leaked`."""
-        joined = self._shared.join(self._held_out)
-        return joined.withColumn("leaked", F.isnotnull("held_copies")).drop("digest", "held_copies")
+        joined = self._texts.join(self._held_out)
+        return joined.withColumn("leaked", F.expr("in_train IS TRUE")).drop(*self._texts.rows.columns)
 
     def removed(self) -> DataFrame:
         """The held-out reviews without the leaked ones."""

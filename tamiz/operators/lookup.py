@@ -3,51 +3,34 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
+from tamiz.operators.broadcasts import broadcast_if_small, estimated_size, fits_broadcast, measured_size
+from tamiz.operators.skew import HOT_NULL, HotKeys, hot_keys, salted_join
 from tamiz.settings import SEED
 
-BROADCAST_SETTING = "spark.tamiz.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
-
-_ROW_OVERHEAD_BYTES = 40
 _SAMPLE_FRACTION = 0.01
-_FEW_FACTS = 20_000_000
-_MAX_HOT_KEYS = 500_000
-_MAX_HOT_KEY_BYTES = 128
-
-
-def broadcast_size(n_rows: int, key_bytes: int, n_columns: int) -> int:
-    """The bytes needed to broadcast a table whose only variable-size column is its key."""
-    return key_bytes + n_rows * (_ROW_OVERHEAD_BYTES + 8 * n_columns)
-
-
-def measured_size(rows: DataFrame, key: str) -> int:
-    """The `broadcast_size` of a table, from one scan of its key."""
-    n_rows, key_bytes = rows.selectExpr("count(*)", f"sum(octet_length({key}))").first()
-    return broadcast_size(n_rows, key_bytes or 0, len(rows.columns))
-
-
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether this many bytes may be sent to every executor."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of a unique key and a few fixed-size columns, with its measured size."""
+    """A stored table with a unique key, and its measured size.
+
+    `uses` names a column that tells about how many facts have each key, if the table has one.
+    """
 
     rows: DataFrame
     key: str
     n_bytes: int
+    uses: str | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "Lookup":
+    def of(cls, rows: DataFrame, key: str, uses: str | None = None) -> "Lookup":
         """Compute `rows` once and measure them."""
         stored = materialize(rows)
-        return cls(stored, key, measured_size(stored, key))
+        return cls(stored, key, measured_size(stored), uses)
 
     @property
     def is_small(self) -> bool:
@@ -63,46 +46,31 @@ class Lookup:
     ) -> DataFrame:
         """`expand(facts)` joined to the table on its key; `how` is "left" or "inner".
 
-        There are three routes. A sample of the facts helps to choose, but never changes the result.
+        There are three routes, all with the same result.
 
         - A small table is broadcast.
-        - For few facts, such as a micro-batch, only the entries they need are broadcast.
-        - Otherwise rows with a hot key meet a bounded broadcast where they are, and only rows with
-          the remaining, rare keys are shuffled.
+        - For few facts, such as a micro-batch, the entries they need are broadcast if those are small.
+        - Otherwise the facts are expanded once and meet the table in one join, with hot keys salted.
 
         `expand` turns a fact into many keyed rows, such as a review into its terms. With `cluster_by`,
-        a partition count and a column, the result is partitioned that way, and facts are moved
-        before they are expanded.
+        a partition count and a column, the result is partitioned that way; for a broadcast, facts are
+        moved before they are expanded.
         """
 
         def clustered(rows: DataFrame) -> DataFrame:
             return rows.repartition(*cluster_by) if cluster_by else rows
 
-        keyed = expand(clustered(facts))
-        if self.is_small:
-            return keyed.join(F.broadcast(self.rows), self.key, how)
-
-        wanted = F.col(self.key).alias("wanted")
-        sampled = materialize(expand(facts.sample(_SAMPLE_FRACTION, SEED)).groupBy(wanted).count())
-        n_sampled = sampled.agg(F.sum("count")).first()[0] or 0
-        if n_sampled <= _FEW_FACTS * _SAMPLE_FRACTION:
-            needed = Lookup.of(expand(facts).select(wanted).distinct(), "wanted")
-            if needed.is_small:
-                return keyed.join(self._entries_for(needed.rows), self.key, how)
-
-        hot_keys = _hot_keys(sampled, n_sampled)
-        hot = self._among(keyed, hot_keys, "left_semi").join(self._entries_for(hot_keys), self.key, how)
-        rare = self._among(keyed, hot_keys, "left_anti").join(self.rows, self.key, how)
-        return hot.unionByName(clustered(rare))
-
-    def _among(self, rows: DataFrame, few_keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(few_keys), F.col(self.key).eqNullSafe(F.col("wanted")), how)
-
-    def _entries_for(self, few_keys: DataFrame) -> DataFrame:
-        return F.broadcast(self._among(self.rows, few_keys, "left_semi"))
-
-
-def _hot_keys(sampled: DataFrame, n_sampled: int) -> DataFrame:
-    """The short keys, null included, above a share of the sample that at most `_MAX_HOT_KEYS` can exceed."""
-    frequent = sampled.where(F.col("count") > max(n_sampled / _MAX_HOT_KEYS, 1))
-    return materialize(frequent.where(f"coalesce(octet_length(wanted), 0) <= {_MAX_HOT_KEY_BYTES}").select("wanted"))
+        table = self
+        if not self.is_small and fits_broadcast(facts.sparkSession, estimated_size(facts)):
+            needed = broadcast_if_small(materialize(expand(facts).select(self.key).distinct()))
+            table = Lookup.of(self.rows.join(needed, self.key, "left_semi"), self.key, self.uses)
+        if table.is_small:
+            return expand(clustered(facts)).join(F.broadcast(table.rows), self.key, how)
+        return clustered(salted_join(expand(facts), table.rows, self.key, table._hot_keys(facts, expand), how))
+
+    def _hot_keys(self, facts: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> HotKeys:
+        """From the table if it knows them, else from a sample. Spark's skew join splits any that both miss."""
+        if self.uses:
+            return HOT_NULL | hot_keys(self.rows, self.key, F.col(self.uses))
+        sampled = expand(facts.sample(_SAMPLE_FRACTION, SEED)).groupBy(self.key).count()
+        return hot_keys(sampled, self.key, F.col("count") / _SAMPLE_FRACTION)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.cluster import cached, task_count
@@ -15,7 +15,7 @@ from tamiz.settings import SEED
 
 FAN_IN = 32
 _MAX_ROWS_PER_SHARD = 500_000
-# A shard with fewer rows would take too few training steps per epoch, however many cores are free.
+# A shard with fewer rows costs more to start than it saves.
 _MIN_ROWS_PER_SHARD = 500
 
 Summary = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
@@ -42,11 +42,14 @@ class Shards:
         return _add_up(iter(collected.to_batches())) if len(collected) else summarise(iter(()))
 
 
+def busy_shard_count(spark: SparkSession, n_reviews: int) -> int:
+    """As many shards as keep the cores busy. Only for sums that do not depend on how their rows are grouped."""
+    return min(task_count(spark, n_reviews, _MAX_ROWS_PER_SHARD), max(n_reviews // _MIN_ROWS_PER_SHARD, 1))
+
+
 @contextmanager
-def shards_of(reviews: DataFrame, n_reviews: int) -> Iterator[Shards]:
-    """Deal about `n_reviews` rows into shards by `review_id`; a recomputed shard is the same shard."""
-    most_useful = max(n_reviews // _MIN_ROWS_PER_SHARD, 1)
-    count = min(task_count(reviews.sparkSession, n_reviews, _MAX_ROWS_PER_SHARD), most_useful)
+def shards_of(reviews: DataFrame, count: int) -> Iterator[Shards]:
+    """Deal reviews into `count` shards by `review_id`; a recomputed shard is the same shard."""
     dealt = reviews.repartition(count, "review_id").sortWithinPartitions(F.xxhash64(F.lit(SEED), "review_id"))
     with cached(dealt.drop("review_id")) as rows:
         yield Shards(rows, count)

@@ -13,6 +13,8 @@ _MAX_HOT_KEYS = 100_000
 
 # Into how many parts a key is split, by the key's digest.
 HotKeys = dict[int, int]
+# For rows without a key, which match nothing. The digest of null is the seed of the hash.
+HOT_NULL: HotKeys = {42: 10_000}
 
 
 def hot_keys(frequencies: DataFrame, key: str, n_rows: Column) -> HotKeys:

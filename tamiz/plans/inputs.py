@@ -20,7 +20,7 @@ from tamiz.operators import sampling
 from tamiz.operators.corpus import PREPARED_SCHEMA, prepare, track, upsert
 from tamiz.operators.leakage import Leaks
 from tamiz.settings import LONG_SEQUENCES, WORD_VECTOR_SIZE, SequenceSettings
-from tamiz.sources import deliveries
+from tamiz.sources import deliveries, files
 from tamiz.sources.tables import Tables, spread
 from tamiz.sources.tensors import collect_tensors
 from tamiz.sources.versions import Versions, read_table
@@ -28,6 +28,8 @@ from tamiz.sources.versions import Versions, read_table
 log = logging.getLogger(__name__)
 
 PREPARED_FOLDER = "prepared"
+# Beside a prepared table: the fingerprints of the tables it was made from.
+SOURCES_FILE = "sources.json"
 _IMPORTED = Gru(skip_padding=False)
 
 
@@ -43,9 +45,24 @@ class Inputs:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self._prepared = prepared
-        # Where `prepare_reviews` has published in the data folder, if it has. All steps read this one version.
-        versions = Versions(spark, f"{data_dir}/{PREPARED_FOLDER}").all()
-        self.published_path = f"{versions[-1]}/reviews" if versions else None
+
+    @cached_property
+    def _published(self) -> tuple[str | None, dict]:
+        version = Versions(self.spark, f"{self.tables.folder}/{PREPARED_FOLDER}").newest()
+        if not version:
+            return None, {}
+        recorded = f"{version}/{SOURCES_FILE}"
+        sources = files.read_json(self.spark, recorded) if files.exists(self.spark, recorded) else {}
+        if not sources or sources != self.tables.fingerprints(sources):
+            log.warning("%s is out of date, so reviews_raw is read instead; run prepare_reviews again", version)
+            return None, {}
+        log.info("reading %s, which was prepared from %s", version, " and ".join(sources))
+        return f"{version}/reviews", sources
+
+    @property
+    def published_path(self) -> str | None:
+        """Where `prepare_reviews` has published in the data folder, unless its sources have changed since."""
+        return self._published[0]
 
     def read_prepared(self, for_text_work: bool) -> DataFrame:
         """The valid reviews of all splits, cleaned and classed; spread over all cores `for_text_work`.
@@ -85,10 +102,20 @@ class Inputs:
         """The validation and test reviews."""
         return self.prepared.where("split IN ('validation', 'test')")
 
-    def merged_raw(self) -> DataFrame:
-        """The raw corpus with the good delivered lines applied."""
+    def merged(self) -> DataFrame:
+        """The raw corpus with the good delivered lines applied, and each review's `line_id` and `status`."""
         lines = deliveries.accepted(deliveries.parse(self.tables.read_spread("delivery_lines")))
-        return upsert(track(self.tables.read_spread("reviews_raw")), lines).drop("line_id", "status")
+        return upsert(track(self.tables.read_spread("reviews_raw")), lines)
+
+    def merged_raw(self) -> DataFrame:
+        """The merged corpus with the columns of `reviews_raw`."""
+        return self.merged().drop("line_id", "status")
+
+    def before_deliveries(self) -> "Inputs":
+        """The same inputs over `reviews_raw` alone, even if the published table includes the deliveries."""
+        if "delivery_lines" not in self._published[1]:
+            return self
+        return Inputs(self.spark, self.tables.folder, prepare(self.tables.read_spread("reviews_raw")))
 
     def after_deliveries(self) -> "Inputs":
         """The same inputs over the merged corpus."""
@@ -105,8 +132,9 @@ class Inputs:
 
     def leaks_into_test(self) -> Leaks:
         """Find the test reviews whose text is also in train, and report how many there are."""
-        leaks = Leaks(self.test, self.train)
-        log.info("%d test reviews have a train text and are left out of the leak-free test set", leaks.count())
+        leaks = Leaks.exact(self.test, self.train)
+        level = logging.WARNING if (n_leaked := leaks.count()) else logging.INFO
+        log.log(level, "%d test reviews have a train text and are left out of the leak-free test set", n_leaked)
         return leaks
 
     def leak_free_test(self) -> DataFrame:
@@ -117,7 +145,8 @@ class Inputs:
         """Each submission once, however often it was sent: its id, its text and the given columns."""
         # Joins add this filter to their own branch; stating it here lets the branches share one shuffle.
         sent = self.tables.read_spread("submissions").where("submission_id IS NOT NULL")
-        return sent.select("submission_id", "text", *columns).distinct()
+        # Copies are equal, so the id alone tells them apart. Scoring then reuses this partitioning.
+        return sent.select("submission_id", "text", *columns).dropDuplicates(["submission_id"])
 
     def readable_submissions(self, *columns: str) -> DataFrame:
         """The submissions whose text is neither null nor blank."""
@@ -139,9 +168,9 @@ class Inputs:
         """Fit the neural models' word index."""
         return WordIndex.of(word_counts(self.train), settings)
 
-    def indexed_vectors(self) -> tuple[WordIndex, Weights]:
+    def indexed_vectors(self, settings: SequenceSettings = LONG_SEQUENCES) -> tuple[WordIndex, Weights]:
         """Fit the word index and look up its pretrained vectors."""
-        index = self.word_index()
+        index = self.word_index(settings)
         vectors = embedding.pretrained(index, self.tables.read_spread("word_vector_lines"))
         log.info("%.1f%% of the indexed words have a pretrained vector", embedding.coverage_pct(vectors))
         return index, vectors
@@ -150,6 +179,6 @@ class Inputs:
         """The tensors of `network_weights`. Jobs call this first, so a bad network fails before any fit."""
         return collect_tensors(self.tables.read("network_weights"), _IMPORTED.shapes(WORD_VECTOR_SIZE))
 
-    def imported_gru(self, network: Weights) -> SequenceClassifier:
+    def imported_gru(self, network: Weights, settings: SequenceSettings = LONG_SEQUENCES) -> SequenceClassifier:
         """A network trained elsewhere, over this corpus's word index and vectors."""
-        return SequenceClassifier(_IMPORTED, *self.indexed_vectors(), network)
+        return SequenceClassifier(_IMPORTED, *self.indexed_vectors(settings), network)

@@ -8,7 +8,7 @@ from tamiz.functions.classes import likeliest
 from tamiz.models.naive_bayes import NaiveBayes
 from tamiz.models.topics import NO_TOPIC_ID, with_topic_words
 from tamiz.models.word_index import WordIndex, word_counts
-from tamiz.operators import index_coverage, insights, sketches
+from tamiz.operators import aspects, index_coverage, insights, sketches
 from tamiz.plans.inputs import Inputs
 from tamiz.settings import LONG_SEQUENCES
 
@@ -45,6 +45,17 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str, prior_days: int =
     return insights.daily_trend(_classified(Inputs(spark, data_dir), "submitted_at", "product_category"), prior_days)
 
 
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give new reviews a sentiment each for price, shipping and quality, so that a mixed one is not flattened.
+
+    Each clause that mentions an aspect is classified alone, and an aspect gets the mean of its clauses. A review
+    has a row only for the aspects it mentions.
+    """
+    inputs = Inputs(spark, data_dir)
+    clauses = aspects.clauses(inputs.submissions(), "submission_id")
+    return aspects.by_aspect(inputs.naive_bayes().classify_words(clauses), "submission_id")
+
+
 def topic_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross the topics of new reviews with their predicted sentiment, to show what draws the complaints."""
     inputs = Inputs(spark, data_dir)

@@ -5,23 +5,28 @@ from dataclasses import asdict
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.cluster import materialize, small_table, together
+from tamiz.cluster import small_table, together
+from tamiz.errors import InvalidInput
+from tamiz.functions.text import neural_tokens
 from tamiz.kernels.gru import Gru
 from tamiz.kernels.pooled import PooledLogistic
 from tamiz.models import embedding
 from tamiz.models.assessment import describe, predict
+from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.store import ModelStore
 from tamiz.models.training import Training, train_classifier
 from tamiz.plans.inputs import Inputs, model_store
 from tamiz.settings import (
     CHALLENGER_TRAINING,
     DIMENSION_DROPOUT,
+    GRU,
     GRU_TRAINING,
     INPUT_DROPOUT,
     LEARNED_EMBEDDING_SIZE,
     SEED,
     SHORT_SEQUENCES,
 )
+from tamiz.sources import metric_files
 
 _HISTORY_SCHEMA = (
     "epoch INT, train_loss DOUBLE, val_loss DOUBLE, train_accuracy DOUBLE, val_accuracy DOUBLE,"
@@ -55,15 +60,17 @@ RIVALS = {
 
 def _train_and_test(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame:
     training, test = together(inputs.spark, lambda: RIVALS[rival](inputs), inputs.leak_free_test)
-    saved = store.save_trained(training)
-    predicted = materialize(predict(saved.model, test))
-    details = {
-        "training_epochs": len(training.history),
-        "vector_coverage_pct": embedding.coverage_pct(saved.model.vectors),
-        **asdict(saved.model.index.settings),
-    }
-    store.attach_metrics(saved, describe(saved.model.name, predicted) | details)
-    return predicted
+
+    def attach_results(model: SequenceClassifier, path: str) -> None:
+        predict(model, test).write.parquet(f"{path}/test_predictions")
+        metrics = describe(model.name, inputs.spark.read.parquet(f"{path}/test_predictions"))
+        metrics |= {"training_epochs": len(training.history), **asdict(model.index.settings)}
+        if not model.architecture.learn_embedding:
+            metrics["vector_coverage_pct"] = embedding.coverage_pct(model.vectors)
+        metric_files.write_document(inputs.spark, path, metrics)
+
+    saved = store.save_trained(training, attach_results)
+    return inputs.spark.read.parquet(f"{store.folder}/{saved.version}/test_predictions")
 
 
 def _learning_curves(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame:
@@ -76,6 +83,14 @@ def _learning_curves(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame
     return small_table(inputs.spark, rows, _HISTORY_SCHEMA)
 
 
+def load_exported_gru(spark: SparkSession, model_dir: str) -> SequenceClassifier:
+    """The GRU in a model folder, with the word index, vectors and sequence settings it was exported with."""
+    model = SequenceClassifier.load(spark, model_dir)
+    if model.name != GRU:
+        raise InvalidInput(f"{model_dir} holds the {model.name}, not a GRU")
+    return model
+
+
 def gru_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the validation and test reviews with the imported GRU, giving each class's probability.
 
@@ -85,6 +100,20 @@ def gru_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(inputs.imported_gru(inputs.checked_network()), inputs.held_out, "split")
 
 
+def import_network_folder(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import and save a GRU with the word index and length it was exported with, and classify the test set.
+
+    `model_dir` is laid out as the training jobs here leave a model: `model.json`, `words` and
+    `network_weights`. Nothing is fitted, so a word that its index lacks is unknown, however common here.
+    """
+    model = model_store(spark, output_dir).save(load_exported_gru(spark, model_dir)).model
+    test = Inputs(spark, data_dir).leaks_into_test().removed()
+    predicted = predict(model, test.withColumn("ids", model.index.encode_padded(neural_tokens("text_raw"))), "ids")
+    return predicted.selectExpr("review_id", "sentiment_id", "* EXCEPT (review_id, sentiment_id)")
+
+
 def train_gru_frozen_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a GRU on frozen pretrained vectors, save it with its metrics, and classify the leak-free test set.
 
@@ -102,6 +131,15 @@ def train_gru_own_embeddings(spark: SparkSession, data_dir: str, output_dir: str
     return _train_and_test(Inputs(spark, data_dir), model_store(spark, output_dir), "gru_own_embeddings")
 
 
+def gru_training_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the GRU that learns its own vectors, save its best epoch, and return its learning curves.
+
+    The train figures are taken during each epoch, with dropout; the validation figures at its end, without.
+    Without both splits there are no rows.
+    """
+    return _learning_curves(Inputs(spark, data_dir), model_store(spark, output_dir), "gru_own_embeddings")
+
+
 def challenger_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the challenger, a logistic regression on pooled vectors, and classify all splits."""
     inputs = Inputs(spark, data_dir)

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.functions import text
 from tamiz.operators import audit, leakage, sketches
 from tamiz.plans.inputs import Inputs
 from tamiz.sources import deliveries
@@ -43,19 +42,23 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the corpus's 0-4 labels and the submissions' 1-5 stars, each with the class it maps to.
 
     A rating off its scale keeps its row, without a class, so that bad values show. `share` is within the
-    source.
+    source. Rows are sorted by source and rating.
     """
     tables = Tables(spark, data_dir)
     stars = tables.read("submissions").select("submission_id", "stars").distinct()
     of_corpus = audit.rating_distribution(tables.read("reviews_raw"), "label", lowest=0)
     of_submissions = audit.rating_distribution(stars, "stars", lowest=1)
-    return of_corpus.select(F.lit("reviews_raw").alias("source"), "*").unionByName(
+    both = of_corpus.select(F.lit("reviews_raw").alias("source"), "*").unionByName(
         of_submissions.withColumn("source", F.lit("submissions"))
     )
+    return both.orderBy("source", "label")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each split's class balance, and how far a class falls short of the balanced sample's needs."""
+    """Show each split's class balance, and how far a class falls short of the balanced sample's needs.
+
+    Rows come in the order train, validation, test, and by class within each.
+    """
     inputs = Inputs(spark, data_dir)
     return audit.class_balance(inputs.read_prepared(for_text_work=False), inputs.tables.sample_sizes())
 
@@ -95,11 +98,11 @@ def leakage_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag held-out reviews whose text may be in train, comparing 8-byte hashes instead of texts.
+    """Flag held-out reviews whose text may be in train, by Bloom filters instead of a comparison of all texts.
 
-    A shared text is never missed. A false alarm needs a hash collision: about one in twenty million
-    against a trillion train texts.
+    A shared text is never missed. Fewer than one in a thousand other texts is flagged too.
     """
     inputs = Inputs(spark, data_dir)
-    marked = leakage.Leaks(inputs.held_out, inputs.train, text.short_digest).marked()
+    n_reviews = inputs.read_prepared(for_text_work=False).count()
+    marked = leakage.Leaks.screened(inputs.held_out, inputs.train, n_reviews).marked()
     return marked.selectExpr("review_id", "split", "leaked AS maybe_leaked")

@@ -6,6 +6,8 @@ WITH questions AS (
     FROM prepared
     UNION
     SELECT 'whole', unnest([text, text_raw]) FROM submissions JOIN cleaned_texts USING (text)
+    UNION
+    SELECT 'merged', text FROM submissions
 ), idfs AS (
     SELECT *, ln((1 + n) / (1 + doc_freq)) + 1 AS idf FROM naive_bayes_fits
 ), evidence AS (

@@ -16,12 +16,15 @@ from tamiz.sources.tables import Tables
 from tamiz.streaming import deliveries, submissions
 
 
-def stream_score_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_submissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fit_if_missing: bool = False
+) -> DataFrame:
     """Score submissions as they arrive with the released models, keeping one decision record for each."""
-    inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
-    scorer, folder = released_scorer(inputs, store), f"{store.folder}/decision_stream"
+    inputs = Inputs(spark, data_dir)
+    scorer, artifacts = released_scorer(inputs, output_dir, fit_if_missing)
+    folder = f"{artifacts}/decision_stream"
     submissions.start_scoring(replay(inputs.tables, "submissions", folder), scorer, folder).awaitTermination()
-    return submissions.read_decisions(spark, scorer, folder)
+    return submissions.read_decisions(spark, folder)
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +33,8 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output_dir: str
     Hours are in UTC. `n_late` counts submissions that took more than an hour to arrive.
     """
     inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
-    model, folder = store.load_or_fit(NaiveBayes, NAIVE_BAYES, inputs.naive_bayes), f"{store.folder}/hourly_stream"
+    model = store.load_or_fit(NaiveBayes, NAIVE_BAYES, inputs.naive_bayes).model
+    folder = f"{store.folder}/hourly_stream"
     submissions.start_hourly_sentiment(replay(inputs.tables, "submissions", folder), model, folder).awaitTermination()
     return submissions.read_hourly_sentiment(spark, folder)
 
@@ -38,12 +42,12 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output_dir: str
 def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep both classifiers' running confusion matrices against the stars that customers give."""
     inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
-    models = together(
+    saved = together(
         spark,
         lambda: store.load_or_fit(NaiveBayes, NAIVE_BAYES, inputs.naive_bayes),
         lambda: store.load_or_fit(SequenceClassifier, GRU, lambda: inputs.imported_gru(inputs.checked_network())),
     )
-    folder = f"{store.folder}/confusion_stream"
+    models, folder = [model for model, _ in saved], f"{store.folder}/confusion_stream"
     submissions.start_live_confusion(replay(inputs.tables, "submissions", folder), *models, folder).awaitTermination()
     return submissions.read_live_confusion(spark, folder)
 
@@ -74,5 +78,5 @@ def stream_leakage_watch(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/leakage_stream"
     lines = replay(inputs.tables, "delivery_lines", folder)
-    deliveries.start_leakage_watch(lines, inputs.prepared, folder).awaitTermination()
+    deliveries.start_leakage_watch(lines, inputs.before_deliveries().prepared, folder).awaitTermination()
     return deliveries.read_alerts(spark, folder)

@@ -20,8 +20,7 @@ _CARRIED_NAME_SCHEMA = (
 def train_topic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the topic model, and list each topic's leading terms for a person to name it by.
 
-    `weight` is the term's probability within its topic. The saved `topic_names.json` holds provisional names to
-    edit.
+    `weight` is the term's probability within its topic. The saved `topic_names.json` holds provisional names.
     """
     model = model_store(spark, output_dir).save(Inputs(spark, data_dir).topic_model()).model
     return model.table(spark).where(f"term_rank <= {TOPICS.leading_terms}").drop("occurrences")
@@ -36,11 +35,12 @@ def topic_term_weights(spark: SparkSession, data_dir: str, output_dir: str | Non
 def topic_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each submission its topic mixture, its dominant topic and that topic's name from `topic_names`.
 
-    A text without content words gets topic -1.
+    It uses the newest topic model in `output_dir`, and fits one only if there is none. A text without
+    content words gets topic -1.
     """
-    inputs = Inputs(spark, data_dir)
-    model = model_store(spark, output_dir).save(inputs.topic_model()).model
-    assigned = model.named(inputs.tables.topic_names(model.n_topics)).assign(inputs.submissions(), "text")
+    inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
+    saved = store.load_or_fit(TopicModel, TopicModel.name, inputs.topic_model)
+    assigned = store.named_topics(saved, inputs.tables).assign(inputs.submissions(), "text")
     return assigned.select("submission_id", "known_terms", "tema_id", "tema_nombre", "topic_probs")
 
 
@@ -83,12 +83,15 @@ def topic_names_after_refit(spark: SparkSession, data_dir: str, output_dir: str
 
     The old topics are the newest saved in `output_dir`, or else those of the corpus before the
     deliveries. A topic without a close, named predecessor gets a provisional name and `needs_review`.
+    Scoring uses the new topics and their names from then on.
     """
     inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
+    fit_old = inputs.before_deliveries().topic_model
     old, merged = together(
-        spark, lambda: store.load_or_fit(TopicModel, TopicModel.name, inputs.topic_model), inputs.after_deliveries
+        spark, lambda: store.load_or_fit(TopicModel, TopicModel.name, fit_old), inputs.after_deliveries
     )
-    new = old.refit(merged.train)
-    carried = topic_quality.carry_names(old.named(inputs.tables.topic_names(old.n_topics)), new)
-    store.save(new.named({topic_key(row.topic_id): row.topic_name for row in carried}))
+    new = old.model.refit(merged.train)
+    carried = topic_quality.carry_names(store.named_topics(old, inputs.tables), new)
+    names, table = {topic_key(row.topic_id): row.topic_name for row in carried}, inputs.tables.topic_names(new.n_topics)
+    store.release_topics(store.save(new.named(names), lambda _, path: store.publish_names(path, names, table)))
     return small_table(spark, carried, _CARRIED_NAME_SCHEMA)

@@ -60,6 +60,10 @@ class TrainingSettings:
     Training stops after `patience` epochs without a lower validation loss; the learning rate is
     halved after two of them. With `remeasure_train` the train figures of an epoch come from an
     extra pass with its final weights; otherwise they are averaged over its mini-batches.
+
+    A copy of the weights takes about `steps_per_average` steps on its own shard of the reviews before
+    the copies are averaged. `copies_per_round` shards make a round, until an epoch has `max_rounds`
+    rounds; a larger corpus then adds copies. Cores and partitions play no part.
     """
 
     learning_rate: float
@@ -67,6 +71,9 @@ class TrainingSettings:
     max_epochs: int = 20
     patience: int = 3
     remeasure_train: bool = False
+    steps_per_average: int = 12
+    copies_per_round: int = 8
+    max_rounds: int = 64
 
 
 CLASSIC_PRUNING = Pruning(min_reviews=2, max_percent=95)
@@ -84,4 +91,4 @@ DIMENSION_DROPOUT = 0.2
 
 # Averaging the tasks' weights damps their noise, which allows far larger steps than on one machine.
 GRU_TRAINING = TrainingSettings(learning_rate=0.02)
-CHALLENGER_TRAINING = TrainingSettings(learning_rate=0.05, batch_size=64, remeasure_train=True)
+CHALLENGER_TRAINING = TrainingSettings(learning_rate=0.05, batch_size=64, remeasure_train=True, steps_per_average=128)

@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet`, in a data folder."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,6 @@ SCHEMAS = {
     "metric_files": "file_path STRING, body STRING",
 }
 
-MAX_STOP_WORDS = 50_000
-
 # With less input per core than the first size a scan leaves cores idle; with more than the second, never.
 _FEW_BYTES_PER_CORE = 2 * 2**20
 _AMPLE_BYTES_PER_CORE = 128 * 2**20
@@ -82,11 +81,17 @@ class Tables:
             raise InvalidInput(f"{name}: {'; '.join(problems)}")
 
     def stop_words(self) -> list[str]:
-        """The distinct stop words. They become part of query plans, so their number is checked."""
-        rows = self.read("stop_words").dropna().distinct().take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise InvalidInput(f"stop_words holds more than {MAX_STOP_WORDS} words")
-        return sorted(row.word for row in rows)
+        """The distinct stop words, which are saved with a topic model."""
+        return sorted(self.read("stop_words").dropna().distinct().toArrow()["word"].to_pylist())
+
+    def fingerprints(self, names: Iterable[str]) -> dict[str, int | None]:
+        """For each table a number that changes when one of its files does. No file is opened."""
+
+        def fingerprint(name: str) -> int | None:
+            listed = self.spark.read.load(self._existing_path(name), "binaryFile", recursiveFileLookup=True)
+            return listed.selectExpr("bit_xor(xxhash64(_metadata.file_name, length, modificationTime))").first()[0]
+
+        return {name: fingerprint(name) for name in names}
 
     def topic_names(self, n_topics: int) -> dict[str, str]:
         """The hand-given names of the first `n_topics` topics, by topic key."""

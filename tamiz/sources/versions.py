@@ -19,6 +19,8 @@ from tamiz.sources import files
 
 _MARKER = "_PUBLISHED"
 _DIGITS = 8
+# Later versions go into subfolders of this many, so that finding one never lists all of a long stream.
+_PER_SHELF = 1000
 
 
 def version_number(version: str) -> int:
@@ -33,31 +35,40 @@ class Versions:
     spark: SparkSession
     folder: str
 
-    def _matching(self, prefix: str) -> list[str]:
-        markers = files.find(self.spark, self.folder, f"{prefix}*/{_MARKER}")
-        return [f"{self.folder}/{marker.split('/')[-2]}" for marker in markers]
+    def _shelf(self, number: int) -> str:
+        return f"{self.folder}/from{number - number % _PER_SHELF:0{_DIGITS}d}" if number >= _PER_SHELF else self.folder
+
+    def _shelves(self) -> list[str]:
+        later = files.find(self.spark, self.folder, "from[0-9]*")
+        return [self.folder, *(f"{self.folder}/{posixpath.basename(shelf)}" for shelf in later)]
+
+    def _published(self, shelf: str, prefix: str = "v[0-9]") -> list[str]:
+        return [f"{shelf}/{marker.split('/')[-2]}" for marker in files.find(self.spark, shelf, f"{prefix}*/{_MARKER}")]
 
     def all(self) -> list[str]:
         """Every published version, oldest first."""
-        return self._matching("v[0-9]")
+        return [version for shelf in self._shelves() for version in self._published(shelf)]
 
     def numbered(self, number: int) -> str | None:
         """The version with this number, if it was published."""
-        return max(self._matching(f"v{number:0{_DIGITS}d}-"), default=None)
+        return max(self._published(self._shelf(number), f"v{number:0{_DIGITS}d}-"), default=None)
+
+    def newest(self) -> str | None:
+        """The newest published version, if there is any."""
+        return next((found[-1] for shelf in reversed(self._shelves()) if (found := self._published(shelf))), None)
 
     def latest(self) -> str:
-        """The newest published version."""
-        published = self.all()
-        if not published:
+        """The newest published version, which must exist."""
+        if not (version := self.newest()):
             raise MissingArtifact(f"nothing has been published in {self.folder}")
-        return published[-1]
+        return version
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a new path to write into, and publish it if the block ends without an error."""
         if number is None:
-            number = max(map(version_number, self.all()), default=-1) + 1
-        version = f"{self.folder}/v{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
+            number = version_number(previous) + 1 if (previous := self.newest()) else 0
+        version = f"{self._shelf(number)}/v{number:0{_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         yield version
         files.write_text(self.spark, f"{version}/{_MARKER}", "")
 

@@ -19,6 +19,9 @@ Trigger = Mapping[str, Any]
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a stream running.
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
+# After this many batches their appended rows are merged into one folder, and likewise this many such folders.
+MERGE_EVERY = 16
+
 _STARTING = threading.Lock()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
@@ -32,7 +35,9 @@ def published_batches(spark: SparkSession, folder: str) -> Versions:
     return Versions(spark, f"{folder}/batches")
 
 
-def start(stream: DataFrame, folder: str, write: Callable[[DataFrame, str], None], trigger: Trigger) -> StreamingQuery:
+def start(
+    stream: DataFrame, folder: str, write: Callable[[DataFrame, str], None], trigger: Trigger, mode: str = "append"
+) -> StreamingQuery:
     """Call `write(batch, path)` for each micro-batch and publish what it wrote. Progress is kept in `folder`.
 
     After a failure Spark offers the last batch again. If it was already published it is only read
@@ -51,7 +56,43 @@ def start(stream: DataFrame, folder: str, write: Callable[[DataFrame, str], None
     # State partitions are never merged at run time, and each has a fixed cost in every batch.
     one_per_core = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
     with _unless_configured(stream.sparkSession, _STATE_ON_DISK | one_per_core):
-        return writer.trigger(**trigger).start()
+        return writer.outputMode(mode).trigger(**trigger).start()
+
+
+def _batches_merged_by(number: int) -> int:
+    span = 1
+    while (number + 1) % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return span
+
+
+def _segments(output: Versions, table: str, first: int, last: int) -> Iterator[str]:
+    """The fewest folders that hold the appended rows of the batches `first` to `last`."""
+    while last >= first:
+        span = _batches_merged_by(last)
+        yield f"{output.numbered(last)}/{table if span == 1 else f'merged/{table}'}"
+        last -= span
+
+
+def append(rows: DataFrame, folder: str, path: str, table: str) -> None:
+    """Add the rows of the batch at `path` to a table of the stream, and merge earlier ones when it is their turn.
+
+    Which folders make up the table follows from the newest batch's number. A reader thus opens a
+    number of them that grows only with the logarithm of the batches, and lists no others.
+    """
+    rows.write.parquet(f"{path}/{table}")
+    spark, number = rows.sparkSession, version_number(path)
+    if (span := _batches_merged_by(number)) > 1:
+        earlier = _segments(published_batches(spark, folder), table, number - span + 1, number - 1)
+        merged = read_table(spark, rows.schema, f"{path}/{table}", *earlier)
+        merged.hint("rebalance").write.parquet(f"{path}/merged/{table}")
+
+
+def read_appended(spark: SparkSession, folder: str, schema: str, table: str) -> DataFrame:
+    """All rows that published batches have added to a table by `append`."""
+    output = published_batches(spark, folder)
+    newest = output.newest()
+    return read_table(spark, schema, *_segments(output, table, 0, version_number(newest) if newest else -1))
 
 
 def start_totals(
@@ -77,7 +118,7 @@ def start_totals(
 
 def read_totals(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The newest totals of `start_totals`; no rows before the first batch."""
-    return read_table(spark, schema, *published_batches(spark, folder).all()[-1:])
+    return read_table(spark, schema, *filter(None, [published_batches(spark, folder).newest()]))
 
 
 def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:

@@ -9,94 +9,77 @@ from pyspark.sql.streaming import StreamingQuery
 from tamiz.cluster import together
 from tamiz.functions import text
 from tamiz.operators import corpus
-from tamiz.operators.lookup import Lookup
-from tamiz.sources import deliveries, files
-from tamiz.sources.versions import Versions, read_table, version_number
-from tamiz.streaming.batches import CATCH_UP, Trigger, published_batches, start
+from tamiz.sources import deliveries
+from tamiz.sources.buckets import BucketedTable
+from tamiz.sources.versions import Versions
+from tamiz.streaming.batches import CATCH_UP, Trigger, append, first_sightings, published_batches, read_appended, start
 
 log = logging.getLogger(__name__)
 
-_SIGHTING_SCHEMA = "digest BINARY, is_train BOOLEAN, review_id BIGINT, is_stored BOOLEAN"
+_SIGHTING_SCHEMA = "digest BINARY, is_train BOOLEAN, review_id BIGINT"
 _ALERT_SCHEMA = "text_raw STRING, train_reviews BIGINT, test_reviews BIGINT"
 
 
-def _parts(spark: SparkSession, folder: str, name: str) -> list[str]:
-    return [f"{batch}/{name}" for batch in published_batches(spark, folder).all()]
+def _initial(spark: SparkSession, folder: str) -> Versions:
+    return Versions(spark, f"{folder}/initial")
 
 
-def _snapshots(spark: SparkSession, folder: str) -> Versions:
-    return Versions(spark, f"{folder}/snapshots")
-
-
-def _publish_snapshot(tracked: DataFrame, folder: str, next_batch: int) -> None:
-    with _snapshots(tracked.sparkSession, folder).publish() as path:
-        tracked.write.parquet(f"{path}/reviews")
-        files.write_json(tracked.sparkSession, f"{path}/snapshot.json", {"next_batch": next_batch})
+def _merged(spark: SparkSession, folder: str) -> BucketedTable:
+    version = published_batches(spark, folder).newest() or _initial(spark, folder).latest()
+    return BucketedTable.open(spark, folder, version)
 
 
 def start_merge(lines: DataFrame, initial: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Upsert delivered lines into a corpus that starts as `initial`, and quarantine the bad ones.
+    """Upsert delivered lines into a stored corpus that starts as `initial`, and quarantine the bad ones.
 
-    A batch stores only its own changes, so its cost does not grow with the corpus. Readers apply
-    them to the last snapshot, and `compact` folds them into a new one.
+    A batch rewrites the buckets of the reviews it changes, and publishes them together with its quarantine.
     """
     spark = lines.sparkSession
-    if not _snapshots(spark, folder).all():
-        _publish_snapshot(corpus.track(initial), folder, next_batch=0)
+    if not _initial(spark, folder).newest():
+        with _initial(spark, folder).publish() as path:
+            BucketedTable.create(corpus.track(initial), "review_id", folder, path)
 
     def write(parsed: DataFrame, path: str) -> None:
+        stored, changes = _merged(spark, folder), deliveries.accepted(parsed)
         together(
             spark,
-            lambda: deliveries.accepted(parsed).write.parquet(f"{path}/changes"),
-            lambda: deliveries.quarantined(parsed).write.parquet(f"{path}/quarantine"),
+            lambda: stored.write(corpus.upsert(stored.read_around(changes), changes), path),
+            lambda: append(deliveries.quarantined(parsed), folder, path, "quarantine"),
         )
 
     return start(deliveries.parse(lines), folder, write, trigger)
 
 
-def _current(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    snapshot = _snapshots(spark, folder).latest()
-    next_batch = files.read_json(spark, f"{snapshot}/snapshot.json")["next_batch"]
-    pending = [batch for batch in published_batches(spark, folder).all() if version_number(batch) >= next_batch]
-    changes = read_table(spark, deliveries.ACCEPTED_SCHEMA, *(f"{batch}/changes" for batch in pending))
-    stored = read_table(spark, corpus.TRACKED_SCHEMA, f"{snapshot}/reviews")
-    return corpus.upsert(stored, changes), next_batch + len(pending)
-
-
 def read_merged(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus of `start_merge` with every published batch applied."""
-    return _current(spark, folder)[0]
-
-
-def compact(spark: SparkSession, folder: str) -> None:
-    """Fold the published batches into a new snapshot, to keep reads cheap. Safe while the stream runs."""
-    tracked, next_batch = _current(spark, folder)
-    _publish_snapshot(tracked, folder, next_batch)
+    """The stored corpus of `start_merge` after its newest batch."""
+    return _merged(spark, folder).read()
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that `start_merge` has refused."""
-    return read_table(spark, deliveries.QUARANTINE_SCHEMA, *_parts(spark, folder, "quarantine"))
+    return read_appended(spark, folder, deliveries.QUARANTINE_SCHEMA, "quarantine")
 
 
-def _sightings(prepared: DataFrame, is_stored: bool) -> DataFrame:
-    return prepared.where("split IN ('train', 'test')").select(
-        text.digest("text_raw").alias("digest"),
-        F.expr("split = 'train' AS is_train"),
-        "review_id",
-        F.lit(is_stored).alias("is_stored"),
-        "text_raw",
+def _sightings(prepared: DataFrame) -> DataFrame:
+    return prepared.where("split IN ('train', 'test') AND text_raw IS NOT NULL").select(
+        text.digest("text_raw").alias("digest"), F.expr("split = 'train' AS is_train"), "review_id", "text_raw"
     )
 
 
-def _new_leaks(sightings: DataFrame) -> DataFrame:
-    reviews = sightings.groupBy("digest", "is_train", "review_id").agg(F.max("is_stored").alias("is_stored"))
-    texts = reviews.groupBy("digest").agg(
+def _new_leaks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """From two streams of sightings, a running aggregate: the texts that only the deliveries have made shared."""
+    keys = ("digest", "is_train", "review_id")
+    reviews = first_sightings(stored.unionByName(delivered.select(*keys)), *keys)
+    events = reviews.select("digest", "is_train")
+    for more in (stored.selectExpr("digest", "is_train AS stored_in_train"), delivered.select("digest", "text_raw")):
+        events = events.unionByName(more, allowMissingColumns=True)
+    texts = events.groupBy("digest").agg(
+        F.max("text_raw").alias("text_raw"),
         F.expr("count_if(is_train) AS train_reviews"),
         F.expr("count_if(NOT is_train) AS test_reviews"),
-        F.expr("bool_or(is_stored AND is_train) AND bool_or(is_stored AND NOT is_train) AS already_shared"),
+        F.expr("min(stored_in_train) <=> max(stored_in_train) AS was_apart"),
     )
-    return texts.where("train_reviews > 0 AND test_reviews > 0 AND NOT already_shared")
+    return texts.where("train_reviews > 0 AND test_reviews > 0 AND was_apart").drop("digest", "was_apart")
 
 
 def start_leakage_watch(
@@ -104,34 +87,27 @@ def start_leakage_watch(
 ) -> StreamingQuery:
     """Alert on each text that deliveries put into both train and test, given the `stored` prepared reviews.
 
-    Who has which text is kept as digests. A batch looks up only the texts it touches, and writes an
-    alert with the current counts for each of them that is now shared.
+    The first batch loads the stored reviews into the stream's state, which is keyed by digest. From
+    then on a batch touches only the state of its own texts, and writes an alert with the current
+    counts for each of them that is now shared.
     """
     spark = lines.sparkSession
     index = Versions(spark, f"{folder}/stored_sightings")
-    if not index.all():
+    if not index.newest():
         with index.publish() as path:
-            _sightings(stored, is_stored=True).drop("text_raw").write.parquet(path)
+            _sightings(stored).drop("text_raw").write.parquet(path)
 
-    def write(arrived: DataFrame, path: str) -> None:
-        touched, _ = together(
-            spark,
-            lambda: Lookup.of(arrived.select("digest").distinct(), "digest"),
-            lambda: arrived.drop("text_raw").write.parquet(f"{path}/sightings"),
-        )
-        delivered_so_far = [*_parts(spark, folder, "sightings"), f"{path}/sightings"]
-        known = read_table(spark, _SIGHTING_SCHEMA, index.latest(), *delivered_so_far)
-        texts = arrived.select("digest", "text_raw").distinct()
-        alerts = _new_leaks(touched.join(known, "inner")).join(texts, "digest")
-        alerts.select("text_raw", "train_reviews", "test_reviews").write.parquet(f"{path}/alerts")
-        if n_alerts := read_table(spark, _ALERT_SCHEMA, f"{path}/alerts").count():
+    def write(alerts: DataFrame, path: str) -> None:
+        append(alerts, folder, path, "alerts")
+        if n_alerts := alerts.count():
             log.warning("a delivery makes train and test share %d texts; see %s/alerts", n_alerts, path)
 
-    delivered = corpus.prepare(deliveries.accepted(deliveries.parse(lines)))
-    return start(_sightings(delivered, is_stored=False), folder, write, trigger)
+    known = spark.readStream.schema(_SIGHTING_SCHEMA).parquet(index.latest())
+    delivered = _sightings(corpus.prepare(deliveries.accepted(deliveries.parse(lines))))
+    return start(_new_leaks(known, delivered), folder, write, trigger, mode="update")
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per text that `start_leakage_watch` has reported, with its newest counts, which only grow."""
-    alerts = read_table(spark, _ALERT_SCHEMA, *_parts(spark, folder, "alerts"))
+    alerts = read_appended(spark, folder, _ALERT_SCHEMA, "alerts")
     return alerts.groupBy("text_raw").agg(*(F.max(name).alias(name) for name in ("train_reviews", "test_reviews")))

@@ -16,8 +16,9 @@ from tamiz.sources.versions import read_table
 from tamiz.streaming.batches import (
     CATCH_UP,
     Trigger,
+    append,
     first_sightings,
-    published_batches,
+    read_appended,
     read_totals,
     start,
     start_totals,
@@ -30,15 +31,14 @@ def start_scoring(submissions: DataFrame, scorer: Scorer, folder: str, trigger:
     """Write one decision record per submission, in the batch that first brings it."""
 
     def write(batch: DataFrame, path: str) -> None:
-        scorer.score(batch, _KEY).write.parquet(path)
+        append(scorer.score(batch, _KEY), folder, path, "decisions")
 
     return start(first_sightings(submissions.select(_KEY, "text"), _KEY), folder, write, trigger)
 
 
-def read_decisions(spark: SparkSession, scorer: Scorer, folder: str) -> DataFrame:
+def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """All records that `start_scoring` has published."""
-    schema = f"{_KEY} BIGINT, {decisions.record_schema(scorer.rival.name, scorer.topics is not None)}"
-    return read_table(spark, schema, *published_batches(spark, folder).all())
+    return read_appended(spark, folder, f"{_KEY} BIGINT, {decisions.RECORD_SCHEMA}", "decisions")
 
 
 def start_hourly_sentiment(

@@ -56,8 +56,17 @@ def test_jobs_read_a_corpus_that_was_prepared_into_the_data_folder(spark, data_w
     data_dir = data_with()
     datasets.prepare_reviews(spark, data_dir, output_dir=data_dir, with_deliveries=True)
     assert all("/prepared/" in path for path in Inputs(spark, data_dir).train.inputFiles())
-    refreshed = by_sql("naive_bayes_refresh", data_dir).drop_columns("is_new_term")
-    assert_same_rows(naive_bayes.naive_bayes_model(spark, data_dir), refreshed)
+    refreshed = by_sql("naive_bayes_refresh", data_dir)
+    assert_same_rows(naive_bayes.naive_bayes_model(spark, data_dir), refreshed.drop_columns("is_new_term"))
+    assert_same_rows(naive_bayes.naive_bayes_refresh(spark, data_dir), refreshed)
+
+
+def test_a_prepared_corpus_is_set_aside_once_the_raw_one_changes(spark, data_with, caplog):
+    data_dir = data_with()
+    datasets.prepare_reviews(spark, data_dir, output_dir=data_dir)
+    awkward_data.write(Path(data_dir), reviews_raw=awkward_data.reviews()[:100])
+    assert_same_rows(quality.audit_dataset(spark, data_dir), by_sql("audit_dataset", data_dir))
+    assert "is out of date" in caplog.text
 
 
 def test_a_corpus_with_the_wrong_columns_is_refused(spark, data_with):

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tamiz import cluster
 from tamiz.operators import shards
-from tamiz.operators.lookup import BROADCAST_SETTING, Lookup
+from tamiz.operators.broadcasts import BROADCAST_SETTING, flat_size, measured_size
+from tamiz.operators.lookup import Lookup
 from tamiz.operators.ranking import number_rows, number_within
+from tamiz.operators.skew import ROWS_PER_SALT_SETTING
 from tests.comparing import assert_same_rows
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -23,16 +25,20 @@ def largest_share_of_one_task(rows) -> float:
 
 @pytest.fixture
 def facts(spark):
-    """A quarter each: one key that the table has, one that it lacks, null, and rare keys."""
+    """A quarter each: one key that the table has, one of 200 bytes that it lacks, null, and rare keys."""
     return spark.range(0, 40_000, 1, 8).selectExpr(
-        "id", "array('10', 'unknown', NULL, string(id div 4))[id % 4] AS key"
+        "id", "array('10', repeat('x', 200), NULL, string(id div 4))[id % 4] AS key"
     )
 
 
+@pytest.fixture
+def table(spark):
+    return spark.range(0, 10_000, 2).selectExpr("string(id) AS key", "id AS value")
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_large_lookup_is_exact_and_spreads_its_hot_keys(spark, facts, configured, nothing_fits_a_broadcast, how):
-    table = spark.range(0, 10_000, 2).selectExpr("string(id) AS key", "id AS value")
-    with configured(UNMERGED_PARTITIONS):
+def test_a_large_lookup_is_exact_and_spreads_its_hot_keys(facts, table, configured, nothing_fits_a_broadcast, how):
+    with configured(UNMERGED_PARTITIONS | {ROWS_PER_SALT_SETTING: "20"}):
         lookup = Lookup.of(table, "key")
         assert not lookup.is_small
         assert_same_rows(lookup.join(facts, how), facts.join(table, "key", how))
@@ -40,17 +46,32 @@ def test_a_large_lookup_is_exact_and_spreads_its_hot_keys(spark, facts, configur
         assert largest_share_of_one_task(facts.join(table, "key", how)) > 0.25
 
 
-def test_few_facts_fetch_their_entries_instead_of_shuffling_a_large_table(spark, facts, configured, capsys):
-    table, few = spark.range(0, 10_000, 2).selectExpr("string(id) AS key", "id AS value"), facts.where("id < 400")
+def test_a_table_that_knows_its_hot_keys_needs_no_sample(spark, facts, configured, nothing_fits_a_broadcast):
+    counted = Lookup.of(facts.dropna().groupBy("key").count(), "key", uses="count")
+    facts.sample = None
+    with configured(UNMERGED_PARTITIONS | {ROWS_PER_SALT_SETTING: "20"}):
+        assert largest_share_of_one_task(counted.join(facts).where("count IS DISTINCT FROM 0")) < 0.15
+
+
+@pytest.mark.parametrize(("width", "is_shuffled"), [(1, False), (1000, True)])
+def test_few_facts_fetch_their_entries_unless_those_are_wide(spark, table, configured, capsys, width, is_shuffled):
+    table, few = table.withColumn("wide", F.repeat("key", width)), spark.range(100).selectExpr("string(id) AS key")
     with configured({BROADCAST_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         lookup = Lookup.of(table, "key")
         assert not lookup.is_small
         joined = lookup.join(few)
         joined.explain()
-    assert "hashpartitioning" not in capsys.readouterr().out
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == is_shuffled
     assert_same_rows(joined, few.join(table, "key", "left"))
 
 
+def test_a_table_is_measured_with_all_that_its_rows_hold(spark):
+    flat = spark.range(10).selectExpr("id", "'four' AS word")
+    nested = flat.selectExpr("*", "array_repeat(named_struct('inner', map(word, repeat('x', 1000))), 5) AS deep")
+    assert measured_size(flat) == flat_size(10, 40, 2)
+    assert 50_000 < measured_size(nested) < 55_000
+
+
 def test_numbering_equals_a_window_but_uses_many_tasks(spark, configured):
     rows = spark.range(30_000).selectExpr("id", "least(id % 10, 3) AS day", "xxhash64(id) AS score")
     with configured(UNMERGED_PARTITIONS):
@@ -63,10 +84,9 @@ def test_numbering_equals_a_window_but_uses_many_tasks(spark, configured):
 
 def test_shard_sums_go_through_a_tree_when_there_are_many(spark, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
-    with shards.shards_of(spark.range(1000).selectExpr("id AS review_id", "id"), n_reviews=4_000_000) as dealt:
+    with shards.shards_of(spark.range(1000).selectExpr("id AS review_id", "id"), count=9) as dealt:
         total = dealt.sum(lambda batches: np.array([1, sum(batch["id"].to_numpy().sum() for batch in batches)]))
-    assert dealt.count >= 8
-    assert total.tolist() == [dealt.count, sum(range(1000))]
+    assert total.tolist() == [9, sum(range(1000))]
 
 
 def test_a_lost_shard_comes_back_with_the_same_rows_in_the_same_order(spark):
@@ -75,7 +95,7 @@ def test_a_lost_shard_comes_back_with_the_same_rows_in_the_same_order(spark):
         return np.array([ids @ np.arange(len(ids))])
 
     in_any_order = spark.range(5000).selectExpr("id AS review_id", "id").repartition(7, F.rand())
-    with shards.shards_of(in_any_order, n_reviews=5000) as dealt:
+    with shards.shards_of(in_any_order, count=8) as dealt:
         before = dealt.sum(fingerprint)
         dealt.rows.unpersist(blocking=True)
         assert dealt.sum(fingerprint) == before

@@ -1,14 +1,17 @@
 """Training the sequence classifiers."""
 
 import json
+import shutil
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
-from tamiz.errors import InvalidInput
+from tamiz.errors import InvalidInput, MissingArtifact
 from tamiz.kernels.gru import Gru
 from tamiz.kernels.pooled import PooledLogistic
 from tamiz.models.sequence_classifier import SequenceClassifier
@@ -18,7 +21,7 @@ from tamiz.plans import neural
 from tamiz.plans.inputs import Inputs
 from tamiz.settings import CHALLENGER_TRAINING, GRU_TRAINING
 from tests import awkward_data
-from tests.comparing import by_sql, rows_of
+from tests.comparing import assert_same_rows, by_sql, rows_of
 
 PROBABILITIES = ["p_negativo", "p_neutro", "p_positivo"]
 TWO_EPOCHS = replace(GRU_TRAINING, max_epochs=2)
@@ -48,6 +51,11 @@ def test_a_trained_gru_beats_guessing_on_held_out_reviews(spark, corpus_dir, out
     assert metrics["accuracy"] == round((rows.predicted_id == rows.sentiment_id).mean(), 4)
     assert (metrics["max_vocab_size"], metrics["max_length"]) == settings
     assert metrics["training_epochs"] == len(history["epochs"]) == min(history["best_epoch"] + 3, 20)
+    assert ("vector_coverage_pct" in metrics) == (job is neural.train_gru_frozen_vectors)
+
+    imported = neural.import_network_folder(spark, corpus_dir, str(next(Path(out).glob("gru/*")))).toArrow()
+    assert set(map(len, imported["ids"])) == {settings[1]}
+    assert_same_rows(imported.drop_columns("ids"), pa.Table.from_pandas(rows))
 
 
 def test_the_challenger_beats_guessing_on_held_out_reviews(spark, corpus_dir):
@@ -75,17 +83,52 @@ def test_training_stops_early_and_saves_the_best_epoch(spark, data_with, out):
         assert best[f"{prefix}_accuracy"] == np.mean([np.argmax(row.probabilities) == row.sentiment_id for row in rows])
 
 
-def test_training_repeats_exactly_whatever_the_row_order_and_test_reviews(spark, awkward_dir, data_with):
-    def trained(data_dir: str):
+def test_training_repeats_exactly_whatever_the_cores_row_order_and_test_reviews(
+    spark, awkward_dir, data_with, configured, monkeypatch
+):
+    in_several_rounds = replace(TWO_EPOCHS, batch_size=16, steps_per_average=2, copies_per_round=3)
+
+    def trained(data_dir: str, cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         inputs = Inputs(spark, data_dir)
         index, vectors = inputs.indexed_vectors()
         before = vectors["embedding"].copy()
-        model = train_classifier(inputs.prepared, Gru(True, input_dropout=0.3), index, vectors, TWO_EPOCHS).model
-        np.testing.assert_array_equal(model.vectors["embedding"], before)
-        return model.tensors
+        with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": str(5 * cores)}):
+            training = train_classifier(inputs.prepared, Gru(True, 0.3), index, vectors, in_several_rounds)
+        np.testing.assert_array_equal(training.model.vectors["embedding"], before)
+        return training.model.tensors
 
     without_test = data_with(reviews_raw=[row for row in reversed(awkward_data.reviews()) if row[3] != "test"])
-    np.testing.assert_equal(trained(awkward_dir), trained(without_test))
+    np.testing.assert_equal(trained(awkward_dir, cores=2), trained(without_test, cores=64))
+
+
+def test_the_rounds_of_an_epoch_cover_every_train_review_once(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    settings = replace(CHALLENGER_TRAINING, max_epochs=1, batch_size=16, steps_per_average=1, max_rounds=2)
+    training = train_classifier(inputs.prepared, PooledLogistic(), *inputs.indexed_vectors(), settings)
+    of_truth = [row.probabilities[row.sentiment_id] for row in training.model.classify(inputs.train).collect()]
+    assert training.history[0].train_loss == pytest.approx(-np.log(of_truth).mean(), 1e-6)
+
+
+def test_the_curves_of_a_gru_are_returned_and_saved_with_its_best_epoch(spark, awkward_dir, out):
+    curves = neural.gru_training_history(spark, awkward_dir, out).collect()
+    (best,) = (epoch for epoch in curves if epoch.is_best)
+    assert [epoch.epoch for epoch in curves] == list(range(1, min(best.epoch + 3, 20) + 1))
+    assert best.val_loss == min(epoch.val_loss for epoch in curves)
+    assert saved_document(out, "gru/*/history.json")["best_epoch"] == best.epoch
+
+
+def test_an_export_with_a_missing_or_misshapen_part_is_refused(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    model = inputs.imported_gru(inputs.checked_network())
+    model.save(spark, f"{tmp_path}/whole")
+    for part in ("model.json", "words", "network_weights"):
+        partial = shutil.copytree(tmp_path / "whole", tmp_path / f"no_{part}", ignore=shutil.ignore_patterns(part))
+        with pytest.raises(MissingArtifact, match=f"{part} does not exist"):
+            neural.import_network_folder(spark, awkward_dir, str(partial))
+    replace(model, tensors=model.tensors | {"output_bias": np.zeros((1, 4), "f4")}).save(spark, f"{tmp_path}/bent")
+    with pytest.raises(InvalidInput, match="output_bias should hold 1 x 3"):
+        neural.import_network_folder(spark, awkward_dir, f"{tmp_path}/bent")
 
 
 @pytest.mark.parametrize("architecture", [Gru(skip_padding=True), Gru(skip_padding=False), PooledLogistic()])

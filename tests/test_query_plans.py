@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tamiz.plans.catalog import JOBS
+from tamiz.plans.inputs import Inputs
+from tamiz.plans.scoring import released_scorer
 from tamiz.sources import tables
 
 
@@ -54,3 +56,23 @@ def test_counting_classes_does_not_read_the_texts(plan_of):
 
 def test_each_delivered_line_is_parsed_once(plan_of):
     assert plan_of("delivery_quality").count("from_json") == 1
+
+
+@pytest.mark.parametrize("name", ["tfidf_weights", "naive_bayes_predictions"])
+def test_a_vocabulary_too_large_to_broadcast_takes_one_pass_over_the_texts(plan_of, nothing_fits_a_broadcast, name):
+    plan = plan_of(name)
+    assert plan.count("reviews_raw.parquet") == plan.count("posexplode") == 1
+
+
+def test_scoring_shuffles_submissions_by_their_id_alone(spark, small_dir, plan_of, capsys, request):
+    def shuffle_keys() -> list[str]:
+        scorer.score(inputs.submissions(), "submission_id").explain()
+        return re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+
+    inputs = Inputs(spark, small_dir)
+    scorer, _ = released_scorer(inputs, None, with_topics=False)
+    # Both branches start with the same shuffle, which runs once.
+    assert shuffle_keys() == ["submission_id"] * 2
+    request.getfixturevalue("nothing_fits_a_broadcast")
+    assert {key.partition(",")[0] for key in shuffle_keys()} == {"submission_id", "term"}
+    assert not any("text" in key for key in shuffle_keys())

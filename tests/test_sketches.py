@@ -6,9 +6,10 @@ from itertools import pairwise
 
 import pytest
 
+from tamiz.operators import bloom
 from tamiz.plans import features, insights, quality
 from tests import brute_force
-from tests.comparing import assert_same_rows, by_sql, rows_of
+from tests.comparing import by_sql, rows_of
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir", "empty_dir"])
@@ -58,11 +59,13 @@ def test_frequent_terms(spark, data_dir):
         assert (row.estimated_count, row.total_terms) == (pytest.approx(exact[row.term], abs=0.0001 * total), total)
 
 
-def test_leakage_screen(spark, data_dir, prepared):
+def test_leakage_screen(spark, data_dir, prepared, monkeypatch):
+    monkeypatch.setattr(bloom, "MEMBERS_PER_SHARD", 10_000)
     in_train = {review["text_raw"] for review in prepared if review["split"] == "train"} - {None}
-    expected = [
-        {"review_id": review["review_id"], "split": review["split"], "maybe_leaked": review["text_raw"] in in_train}
-        for review in prepared
-        if review["split"] != "train"
-    ]
-    assert_same_rows(quality.approx_leakage_screen(spark, data_dir), expected)
+    held_out = {review["review_id"]: review for review in prepared if review["split"] != "train"}
+    rows = quality.approx_leakage_screen(spark, data_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted((key, review["split"]) for key, review in held_out.items())
+    flagged, cleared = ({held_out[r.review_id]["text_raw"] for r in rows if r.maybe_leaked is v} for v in (True, False))
+    assert len(flagged) + len(cleared) == len({review["text_raw"] for review in held_out.values()})
+    assert not cleared & in_train and None not in flagged
+    assert len(flagged - in_train) <= len(cleared) / 1000

@@ -2,6 +2,7 @@
 
 import json
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tamiz.plans import scoring, streams
 from tamiz.plans.inputs import Inputs
+from tamiz.sources import versions
 from tamiz.sources.tables import SCHEMAS, Tables
 from tamiz.sources.versions import Versions
-from tamiz.streaming import deliveries
+from tamiz.streaming import batches, deliveries
 from tamiz.streaming.batches import published_batches
 from tests import awkward_data, brute_force
 from tests.comparing import assert_same_rows, by_sql
@@ -24,8 +26,8 @@ def after_two_crashes(spark, awkward_dir, out, monkeypatch):
     publish = Versions.publish
 
     @contextmanager
-    def crashing(versions: Versions, number: int | None = None):
-        with publish(versions, number) as path:
+    def crashing(output: Versions, number: int | None = None):
+        with publish(output, number) as path:
             yield path
             if number == 1:
                 raise OSError("crash")
@@ -51,17 +53,23 @@ def test_restarts_neither_lose_nor_repeat_input(after_two_crashes, awkward_dir,
     assert_same_rows(after_two_crashes(job), by_sql(job.__name__, awkward_dir))
 
 
-def test_a_restarted_merge_quarantines_each_bad_line_once(spark, after_two_crashes, awkward_dir, out):
+def stored_table(spark, folder: str):
+    """The files that the newest manifest lists, read without any help from the library."""
+    manifest = json.loads(Path(published_batches(spark, folder).latest(), "manifest.json").read_text("utf-8"))
+    return spark.read.parquet(*(f"{folder}/{home}/rows/bucket={bucket}" for bucket, home in manifest["homes"].items()))
+
+
+def test_a_restarted_merge_stores_every_change_and_each_bad_line_once(spark, after_two_crashes, awkward_dir, out):
     assert_same_rows(after_two_crashes(streams.stream_merge_deliveries), by_sql("stream_merge_deliveries", awkward_dir))
+    assert_same_rows(stored_table(spark, f"{out}/merge_stream"), by_sql("merge_deliveries", awkward_dir))
     refused = [row.line_id for row in deliveries.read_quarantine(spark, f"{out}/merge_stream").collect()]
     accepted = by_sql("ingest_split_files", awkward_dir)["line_id"].to_pylist()
     assert sorted(refused + accepted) == sorted(row[0] for row in awkward_data.delivery_lines())
 
 
 def test_restarted_scoring_keeps_one_record_per_submission(spark, after_two_crashes, awkward_dir, out):
-    assert_same_rows(
-        after_two_crashes(streams.stream_score_submissions), scoring.score_submissions(spark, awkward_dir, out)
-    )
+    streamed = after_two_crashes(partial(streams.stream_score_submissions, fit_if_missing=True))
+    assert_same_rows(streamed, scoring.score_submissions(spark, awkward_dir, out))
 
 
 def test_restarted_live_confusion(after_two_crashes, awkward_dir):
@@ -86,22 +94,37 @@ def arrivals(spark, tmp_path):
     return deliver
 
 
-def test_older_lines_that_arrive_after_a_compaction_do_not_win(spark, awkward_dir, arrivals, out):
+def test_older_lines_that_arrive_later_do_not_win(spark, awkward_dir, arrivals, out):
     lines, stored = sorted(awkward_data.delivery_lines()), Tables(spark, awkward_dir).read("reviews_raw")
-    deliveries.start_merge(arrivals(lines[30:]), stored, out).awaitTermination()
-    deliveries.compact(spark, out)
-    deliveries.start_merge(arrivals(lines[:30]), stored, out).awaitTermination()
-    assert_same_rows(deliveries.read_merged(spark, out), by_sql("merge_deliveries", awkward_dir))
+    for batch in (lines[30:], lines[1:30], lines[:1]):
+        deliveries.start_merge(arrivals(batch), stored, out).awaitTermination()
+    assert_same_rows(stored_table(spark, out), by_sql("merge_deliveries", awkward_dir))
+    assert len(list(Path(published_batches(spark, out).latest()).glob("rows/bucket=*"))) == 1
+
+
+def test_a_long_stream_is_read_from_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 3)
+    monkeypatch.setattr(versions, "_PER_SHELF", 4)
+    for number in range(13):
+        with published_batches(spark, out).publish(number) as path:
+            batches.append(spark.range(number, number + 1, 1, 1), out, path, "numbers")
+    rows = batches.read_appended(spark, out, "id BIGINT", "numbers")
+    assert sorted(row.id for row in rows.collect()) == list(range(13))
+    assert len(rows.inputFiles()) == 3 and len(published_batches(spark, out).all()) == 13
 
 
 def test_a_leak_is_reported_by_the_batch_that_completes_it(spark, awkward_dir, arrivals, out, caplog):
     def alerts_after(review_id: int, split: str) -> list:
         line = json.dumps({"review_id": review_id, "text": "texto nuevo", "label": 1})
         stream = arrivals([(review_id, f"{split}.jsonl", line)])
-        deliveries.start_leakage_watch(stream, Inputs(spark, awkward_dir).prepared, out).awaitTermination()
+        watch = deliveries.start_leakage_watch(stream, Inputs(spark, awkward_dir).prepared, out)
+        watch.awaitTermination()
+        rows_read.append(sum(progress.numInputRows for progress in watch.recentProgress))
         return deliveries.read_alerts(spark, out).collect()
 
+    rows_read = []
     assert alerts_after(1, "test") == []
     assert alerts_after(2, "train") == [("texto nuevo", 1, 1)]
     assert "share 1 texts" in caplog.text
     assert alerts_after(3, "train") == [("texto nuevo", 2, 1)]
+    assert rows_read[0] > 300 and max(rows_read[1:]) < 10

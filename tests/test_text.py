@@ -1,3 +1,4 @@
+import itertools
 import time
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tamiz.cluster import small_table
 from tamiz.functions import classes, text
 from tamiz.operators.terms import term_frequencies
+from tamiz.sources.tables import Tables
 from tests import brute_force
 
 # Made-up fragments that sit on the edges of the rules.
@@ -83,3 +85,10 @@ def test_ties_go_to_the_lowest_class_and_the_threshold_is_strict(spark):
     rows = small_table(spark, zip([[0.2, 0.4, 0.4], [0.59996, 0.4, 0.00004], [0.1, 0.3, 0.6]]), "p ARRAY<DOUBLE>")
     judged = rows.select(classes.likeliest("p"), classes.is_unsure("p"), classes.named_probabilities("p")["NEGATIVO"])
     assert list(map(tuple, judged.collect())) == [(1, True, 0.2), (0, True, 0.6), (2, False, 0.1)]
+
+
+def test_a_stop_list_of_any_length_is_applied(spark, data_with):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnop", repeat=4)][:60_000]
+    stop_words = Tables(spark, data_with(stop_words=[(word,) for word in [*words, "it's"]])).stop_words()
+    content = text.topic_words(F.lit(f"{words[0]} rueda {words[-1]}"), stop_words)
+    assert spark.range(1).select(content).first()[0] == ["rueda"]
