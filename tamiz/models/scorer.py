@@ -25,11 +25,12 @@ def classify_with_both(
     """Add each model's probabilities and class, such as `p_nb`, `nb_id`, `p_gru` and `gru_id`.
 
     `key` must be unique and filled. Both sides of the join grow with the data, so neither is broadcast.
+    It comes before any step in Python, after which Spark would no longer know the rows' partitioning.
     """
     other = decisions.short_name(rival.name)
     return (
-        reviews.withColumn(f"p_{other}", rival.probabilities(text))
-        .join(naive_bayes.classify(reviews.select(key, text), text, "p_nb").hint("merge"), key)
+        reviews.join(naive_bayes.classify(reviews.select(key, text), text, "p_nb").hint("merge"), key)
+        .withColumn(f"p_{other}", rival.probabilities(text))
         .withColumns({f"{model}_id": likeliest(f"p_{model}") for model in ("nb", other)})
     )
 
@@ -53,12 +54,12 @@ class Scorer:
         reviews = reviews.withColumn("error", F.when(~has_content(text), decisions.EMPTY_TEXT))
         if clean_first:
             reviews = reviews.withColumn(text, clean(text))
+        scored = classify_with_both(self.naive_bayes, self.rival, reviews, key, text)
         fields = decisions.verdict(self.champion, self.rival.name)
         if self.topics:
-            reviews = self.topics.assign(reviews, text)
+            scored = self.topics.assign(scored, text)
             fields |= {name: F.col(name) for name in ("tema_id", "tema_nombre")}
         fields |= decisions.flags(self.champion, self.rival.name)
-        scored = classify_with_both(self.naive_bayes, self.rival, reviews, key, text)
         is_scored = F.isnull("error")
         unless_error = (F.when(is_scored, value).alias(name) for name, value in fields.items())
         return scored.select(*carried, "error", *unless_error)
