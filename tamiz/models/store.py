@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.cluster import together
 from tamiz.errors import MissingArtifact
-from tamiz.models.assessment import Document, champion_record, evaluate
+from tamiz.models.assessment import champion_record, evaluate
 from tamiz.models.naive_bayes import NaiveBayes
 from tamiz.models.scorer import Scorer
 from tamiz.models.sequence_classifier import SequenceClassifier

@@ -12,7 +12,6 @@ from tamiz.models.scorer import Scorer, classify_with_both
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.operators import decisions, evaluation
 from tamiz.settings import GRU, NAIVE_BAYES
-from tamiz.sources.versions import read_table
 from tamiz.streaming.batches import (
     CATCH_UP,
     Trigger,
