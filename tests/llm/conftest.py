@@ -7,5 +7,6 @@ from tamiz.operators.skew import ROWS_PER_SALT_SETTING
 @pytest.fixture
 def as_if_huge(configured):
     """Nothing is broadcast, and a key with a few rows already counts as hot."""
-    with configured({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SALT_SETTING: "12"}):
+    no_broadcasts = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(no_broadcasts | {ROWS_PER_SALT_SETTING: "12"}):
         yield

@@ -48,7 +48,7 @@ ODD_ROWS = [
     (9006, prose(9016, 30)),
     (None, prose(9007, 25)),
     (None, None),
-    (-(2**63), "ÉCOLE İstanbul 漢字 \U0001f9ff a b c \x00 \x1f <|endoftext|> it's"),
+    (-(2**63), "ÉCOLE İstanbul 漢字 \U0001f9ff a\xa0b\u2028c \x00 \x1f <|endoftext|> it's"),
     (2**63 - 1, "x" * 70_000),
     (9010, prose(9010, 30_000)),
 ]

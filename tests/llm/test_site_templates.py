@@ -17,7 +17,7 @@ def plain_page(article: str, box: str = "") -> str:
 QUOTE, GIANT = "A much quoted line.", prose(0, 50_000)
 CASES = [
     *((f"https://A.example/{n}", plain_page(prose(n, 30), f"Offer {n % 5}"), prose(n, 30)) for n in range(20)),
-    *((f"http://u@a.example:80/q{n}", plain_page(f"{prose(n, 9)}<p>{QUOTE}"), f"{prose(n, 9)}\n{QUOTE}") for n in range(9)),
+    *((f"http://u@a.example:80/q{n}", plain_page(f"Post {n}<p>{QUOTE}"), f"Post {n}\n{QUOTE}") for n in range(9)),
     *((f"https://a.example/copy?{n}", plain_page(prose(99, 30), f"Offer {n % 5}"), prose(99, 30)) for n in range(40)),
     ("https://a.example/giant", plain_page(GIANT), GIANT),
     ("https://b.example/", plain_page("Alone."), "Home News\nAlone.\nSmall print"),

@@ -18,7 +18,8 @@ from tamiz.llm.token_counts import count_tokens
 from tamiz.llm.tokenizer_files import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, prose, table, tuples
 
-FRAGMENTS = [*"'' \n\t \x1c\x85s1٣.!é漢\U0001f9ff▁", "'ll", "'re", "the", "ing", " " * 19, "-" * 37, "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"'' \n\t\xa0\x1c\x85s1٣.!é漢\U0001f9ff▁", "'ll", "'re", "the", "ing"]
+FRAGMENTS += [" " * 19, "-" * 37, "<|endoftext|>", "<s>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=60).map("".join)
 HARD_ROWS = [
     *ODD_ROWS[:-2],
