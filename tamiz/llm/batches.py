@@ -16,6 +16,8 @@ SLICE_SIZE = 2**20
 ROW_KEY = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 CELLS = "cell BIGINT, value DOUBLE"
 
+# Spark's default of 64 MB is held several times over, outside the heap and again in each Python worker.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 _CHUNKS = "row_id BIGINT, doc_id BIGINT, chunk_no INT, before STRING, text STRING, after STRING"
 
 
@@ -40,11 +42,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZ
     for batch in filter(len, batches):
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         filled = np.cumsum(measure(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(filled // size)) + 1), len(batch)]
+        starts = np.append(0, filled[:-1])
+        cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 
 
+def _release_freed_memory() -> None:
+    """A worker is reused for other tasks, and would otherwise stay as large as its largest one made it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -52,12 +61,18 @@ def map_slices(
     column: str = "text",
     size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """Replace each slice of `rows` by the columns that `compute` returns for it, in the order of `schema`."""
+    """Replace each slice of `rows` by the columns that `compute` returns for it, in the order of `schema`.
+
+    A session that does not bound the bytes of an Arrow batch gets a small bound here, and keeps it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column, size):
             yield pa.record_batch(list(compute(part)) or [[]] * len(arrow_schema), schema=arrow_schema)
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -15,7 +15,7 @@ from tamiz.llm.kernels.pieces import PieceModel, overhangs, prepare
 
 CHUNK_CHARS = 2**16
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _TRANSFER = "ARRAY<STRUCT<entry: ARRAY<INT>, exit: ARRAY<INT>, score: DOUBLE>>"
 
 
