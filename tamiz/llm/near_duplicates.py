@@ -118,7 +118,8 @@ def _crowd_links(crowd: DataFrame, sets: DataFrame, similarity: Similarity, bloc
     the neighbourhood's most typical member, its hub, which joins any number of near copies in linear
     time. Only a document that does not reach the hub visits the other blocks that could hold a partner.
     """
-    members = _neighbourhoods(sets.join(crowd, "node", "left_semi"), _least_shared(similarity))
+    sets = materialize(sets.join(broadcast_if_small(crowd.select("node")), "node", "left_semi"))
+    members = _neighbourhoods(sets, _least_shared(similarity))
     largest_partner = F.floor(F.col("max_shared") * (100 + similarity.percent) / similarity.percent) - F.col("size")
     members = materialize(_in_blocks(materialize(members.withColumn("reach", largest_partner)), block_size))
     blocks = members.groupBy("leader", "block").agg(
@@ -164,7 +165,8 @@ def _links(texts: DataFrame, distinct: DataFrame, similarity: Similarity, block_
     members = materialize(_with_total_places(members, "leader").where("n_members > 1"))
     sets = materialize(_full_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
     is_crowd = F.col("places") > block_size
-    links = _compared(_seated(members.where(~is_crowd), "leader", "node", _RESIDENT).join(sets, "node"), similarity)
+    seats = broadcast_if_small(_seated(members.where(~is_crowd), "leader", "node", _RESIDENT))
+    links = _compared(sets.join(seats, "node"), similarity)
     if not members.where(is_crowd).isEmpty():
         links = links.union(_crowd_links(members.where(is_crowd), sets, similarity, block_size))
     return links.select("doc_id", "linked_id")
