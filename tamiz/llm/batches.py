@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tamiz.cluster import materialize
+from tamiz.llm.checkpoints import checkpointed
 
 SLICE_SIZE = 2**20
 ROW_KEY = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
@@ -108,5 +108,5 @@ def chunks_of(texts: DataFrame, chunk_chars: int, margin: int) -> DataFrame:
         return zip(*chunks)
 
     # Stored, so that no retried task can number a row differently.
-    numbered = materialize(texts.withColumn("row_id", F.monotonically_increasing_id()))
+    numbered = checkpointed(texts.withColumn("row_id", F.monotonically_increasing_id()))
     return map_slices(numbered, cut, _CHUNKS).repartition("row_id", "chunk_no")

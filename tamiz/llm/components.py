@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize, task_count
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.operators.skew import hot_keys, salted_join
 
-_EDGES_PER_TASK = 1_000_000
-
 
 def _downward(links: DataFrame) -> DataFrame:
     ends = links.columns
@@ -28,10 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     the parents of its two ends. No pass adds an edge, and even a long path shrinks to a star in a
     number of passes that grows with its logarithm.
     """
-    n_tasks = task_count(links.sparkSession, links.count(), _EDGES_PER_TASK)
     while True:
-        edges = materialize(_downward(links).coalesce(n_tasks))
-        nodes = materialize(_nodes(edges).coalesce(n_tasks))
+        edges = checkpointed(_downward(links))
+        nodes = checkpointed(_nodes(edges))
         if nodes.where("parent < node AND degree > 1").isEmpty():
             return edges.toDF("node", "component")
         hot = hot_keys(nodes, "node", F.col("degree"))

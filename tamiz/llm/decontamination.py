@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, text_or_empty, texts_of
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.kernels.arrays import as_lists, bounds_of, unroll
 from tamiz.llm.kernels.words import ALPHANUMERIC, Words, run_hashes, winnow
 from tamiz.operators.skew import counted_hot_keys, salted_join
@@ -159,8 +159,8 @@ def find_contamination(
     A null or empty text, on either side, hits nothing. An item with a null id hits but is not listed.
     Repeated documents each get their row, and repeated items count once.
     """
-    item_marks = materialize(_item_marks(benchmark, winnowing))
-    marked = materialize(_marked_documents(docs, item_marks, winnowing))
+    item_marks = checkpointed(_item_marks(benchmark, winnowing))
+    marked = checkpointed(_marked_documents(docs, item_marks, winnowing))
     found = _merged(_extended_hits(marked.where(F.size("marks") > 0).dropDuplicates(["row_key"]), item_marks))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return marked.drop("marks").join(found, "row_key", "left").select(

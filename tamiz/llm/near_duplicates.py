@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.components import connected_components
 from tamiz.llm.kernels.arrays import from_lists
 from tamiz.llm.kernels.similarity import Similarity
@@ -46,7 +46,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
         sets = similarity.shingle_sets(batch["text"])
         return [batch["node"], batch["doc_id"], list(map(len, sets)), sets]
 
-    chosen = texts.join(broadcast_if_small(materialize(wanted.select("row_key", "node"))), "row_key")
+    chosen = texts.join(broadcast_if_small(checkpointed(wanted.select("row_key", "node"))), "row_key")
     schema = "node BIGINT, doc_id BIGINT, size BIGINT, values ARRAY<BIGINT>"
     return map_slices(chosen.dropDuplicates(["node"]), shingle, schema)
 
@@ -61,7 +61,7 @@ def _neighbourhoods(sets: DataFrame, overlap: Column) -> DataFrame:
     """
     postings = sets.select("node", "size", F.explode("values").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
-    lists = materialize(lists.where("holders > 1"))
+    lists = checkpointed(lists.where("holders > 1"))
     shared = (
         salted_join(postings, lists, "value", hot_keys(lists, "value", F.col("holders")))
         .groupBy("node", "size")
@@ -80,7 +80,7 @@ def _places() -> Column:
 
 def _with_total_places(members: DataFrame, key: str) -> DataFrame:
     """Adds how many rows and how many places the members with the same `key` have together."""
-    totals = materialize(members.groupBy(key).agg(F.count("*").alias("n_members"), F.sum(_places()).alias("places")))
+    totals = checkpointed(members.groupBy(key).agg(F.count("*").alias("n_members"), F.sum(_places()).alias("places")))
     return salted_join(members, totals, key, hot_keys(totals, key, F.col("n_members")))
 
 
@@ -97,7 +97,7 @@ def _compared(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({name: tile[name] for name in ("tile", "node", "doc_id")} | found)
 
     schema = "tile BIGINT, node BIGINT, doc_id BIGINT, linked_id BIGINT, at_hub BOOLEAN"
-    return materialize(tiles.groupBy("tile").applyInArrow(link, schema))
+    return checkpointed(tiles.groupBy("tile").applyInArrow(link, schema))
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -105,7 +105,7 @@ def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
     banded = members.withColumn("band", F.struct("leader", "size"))
     bands = banded.groupBy("band").agg(F.sum(_places()).alias("places"))
     before = F.sum("places").over(Window.partitionBy("band.leader").orderBy("band.size")) - F.col("places")
-    bands = materialize(bands.withColumn("before", before))
+    bands = checkpointed(bands.withColumn("before", before))
     block_no = F.floor((F.col("before") + F.pmod(F.xxhash64("node"), "places")) / block_size)
     placed = salted_join(banded, bands, "band", hot_keys(bands, "band", F.col("places")))
     return placed.select(*members.columns, F.xxhash64("leader", block_no).alias("block"))
@@ -118,16 +118,16 @@ def _crowd_links(crowd: DataFrame, sets: DataFrame, similarity: Similarity, bloc
     the neighbourhood's most typical member, its hub, which joins any number of near copies in linear
     time. Only a document that does not reach the hub visits the other blocks that could hold a partner.
     """
-    sets = materialize(sets.join(broadcast_if_small(crowd.select("node")), "node", "left_semi"))
+    sets = checkpointed(sets.join(broadcast_if_small(crowd.select("node")), "node", "left_semi"))
     members = _neighbourhoods(sets, _least_shared(similarity))
     largest_partner = F.floor(F.col("max_shared") * (100 + similarity.percent) / similarity.percent) - F.col("size")
-    members = materialize(_in_blocks(materialize(members.withColumn("reach", largest_partner)), block_size))
+    members = checkpointed(_in_blocks(checkpointed(members.withColumn("reach", largest_partner)), block_size))
     blocks = members.groupBy("leader", "block").agg(
         F.min("size").alias("min_size"),
         F.max("reach").alias("max_reach"),
         F.max(F.struct("typicality", "node")).alias("most_typical"),
     )
-    blocks = materialize(blocks.withColumn("hub", F.max("most_typical").over(Window.partitionBy("leader"))["node"]))
+    blocks = checkpointed(blocks.withColumn("hub", F.max("most_typical").over(Window.partitionBy("leader"))["node"]))
 
     homes = _seated(members, "block", "node", _RESIDENT).union(_seated(blocks, "block", "hub", _HUB))
     at_home = _compared(salted_join(homes, sets, "node", counted_hot_keys(blocks, "hub")), similarity)
@@ -135,10 +135,10 @@ def _crowd_links(crowd: DataFrame, sets: DataFrame, similarity: Similarity, bloc
     strays = members.join(at_home.where("NOT at_hub").selectExpr("tile AS block", "node"), ["block", "node"], "semi")
     hot = hot_keys(blocks.groupBy("leader").count(), "leader", F.col("count") * block_size)
     visits = salted_join(strays.withColumnRenamed("block", "home"), blocks, "leader", hot)
-    visits = materialize(visits.where("block != home AND min_size <= reach AND size <= max_reach"))
+    visits = checkpointed(visits.where("block != home AND min_size <= reach AND size <= max_reach"))
     if visits.isEmpty():
         return at_home
-    tiles = materialize(_visiting_tiles(visits, members, block_size))
+    tiles = checkpointed(_visiting_tiles(visits, members, block_size))
     return at_home.union(_compared(salted_join(tiles, sets, "node", counted_hot_keys(tiles, "node")), similarity))
 
 
@@ -161,9 +161,9 @@ def _least_shared(similarity: Similarity) -> Column:
 def _links(texts: DataFrame, distinct: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Enough confirmed links between the `distinct` sets to connect all that are connected."""
     overlap = F.least(_least_shared(similarity), F.lit(similarity.least_sketch_overlap()))
-    members = materialize(_neighbourhoods(distinct, overlap).select("leader", "node", "size"))
-    members = materialize(_with_total_places(members, "leader").where("n_members > 1"))
-    sets = materialize(_full_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
+    members = checkpointed(_neighbourhoods(distinct, overlap).select("leader", "node", "size"))
+    members = checkpointed(_with_total_places(members, "leader").where("n_members > 1"))
+    sets = checkpointed(_full_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
     is_crowd = F.col("places") > block_size
     seats = broadcast_if_small(_seated(members.where(~is_crowd), "leader", "node", _RESIDENT))
     links = _compared(sets.join(seats, "node"), similarity)
@@ -187,11 +187,11 @@ def find_near_duplicates(
     repeated rows get equal results.
     """
     texts = texts_of(docs, row_key())
-    sketched = materialize(_sketched(texts, similarity))
+    sketched = checkpointed(_sketched(texts, similarity))
     linkable = F.expr("size > 0 AND row_key.doc_id IS NOT NULL")
     copies = sketched.where(linkable).groupBy("set_digest", "size")
     distinct = copies.agg(F.min("row_key").alias("row_key"), F.first("values").alias("values"), F.count("*").alias("n"))
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    distinct = checkpointed(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     components = connected_components(_links(texts, distinct, similarity, block_size)).toDF("first_id", "component")
     classes = distinct.selectExpr("set_digest", "row_key.doc_id AS first_id").join(components, "first_id", "left")

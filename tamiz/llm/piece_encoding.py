@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
 from tamiz.llm.batches import chunks_of, map_slices, texts_of
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.kernels.pieces import PieceModel, overhangs, prepare
 
 CHUNK_CHARS = 2**16
@@ -55,8 +55,8 @@ def _encode_in_chunks(texts: DataFrame, model: PieceModel, chunk_chars: int) ->
         decoded = model.decode(ids, batch["chunk_no"].to_numpy() == 0)
         return [batch["row_id"], batch["doc_id"], batch["chunk_no"], ids, list(map(str.__eq__, decoded, originals))]
 
-    chunks = materialize(chunks_of(texts, chunk_chars, margin=model.longest))
-    placed = chunks.join(materialize(_chunk_overhangs(chunks, model)), ["row_id", "chunk_no"])
+    chunks = checkpointed(chunks_of(texts, chunk_chars, margin=model.longest))
+    placed = chunks.join(checkpointed(_chunk_overhangs(chunks, model)), ["row_id", "chunk_no"])
     schema = "row_id BIGINT, doc_id BIGINT, chunk_no INT, ids ARRAY<INT>, round_trip BOOLEAN"
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))["ids"])
     parts = map_slices(placed, backtrace, schema, size=_SLICE_BYTES).groupBy("row_id", "doc_id")

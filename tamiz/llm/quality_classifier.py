@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
 from tamiz.llm.batches import CELLS, ROW_KEY, cells_of, map_slices, row_key, summed, texts_of
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.kernels.arrays import as_lists
 from tamiz.llm.kernels.statistics import N_STATISTICS, document_statistics
 
@@ -124,5 +124,5 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
     a null id is scored but not learnt from, and a label with a null is ignored. Without any labels
     every score is 0.5.
     """
-    described = materialize(describe(docs))
+    described = checkpointed(describe(docs))
     return Discriminant.fit(described, labels).score(described, threshold)

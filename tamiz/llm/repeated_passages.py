@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of
 from tamiz.llm.kernels.chaining import align, chains
 from tamiz.llm.kernels.words import BETWEEN_SPACES, Numbering, Words, run_hashes, winnow
@@ -67,7 +67,7 @@ def _coded(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         words = Words.of(batch["text"], BETWEEN_SPACES)
         return [batch["row_key"], as_binaries(words.hashes().astype(_CODE), words.bounds)]
 
-    chosen = texts.join(broadcast_if_small(materialize(wanted.distinct())), "row_key", "left_semi")
+    chosen = texts.join(broadcast_if_small(checkpointed(wanted.distinct())), "row_key", "left_semi")
     return map_slices(chosen, code, f"row_key {ROW_KEY}, codes BINARY").dropDuplicates(["row_key"])
 
 
@@ -75,7 +75,7 @@ def _anchors(seeded: DataFrame) -> DataFrame:
     """Every occurrence of a seed but the first: `row_key` and `place`, with the first as `source`, `source_place`."""
     seeds = seeded.select("row_key", F.inline("seeds"))
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("row_key", "place")).alias("first"), F.count("*").alias("n"))
-    firsts = materialize(firsts.where("n > 1"))
+    firsts = checkpointed(firsts.where("n > 1"))
     later = salted_join(seeds, firsts, "seed", hot_keys(firsts, "seed", F.col("n")))
     later = later.where(F.struct("row_key", "place") != F.col("first"))
     return later.selectExpr("row_key", "place", "first.row_key AS source", "first.place AS source_place")
@@ -184,12 +184,12 @@ def find_repeats(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     left alone, rows equal in id and text count as one document, and a null text has no passages.
     """
     texts = texts_of(docs, row_key())
-    seeded = materialize(_seeded(texts, seeding))
-    chained = materialize(_chained(_anchors(seeded)))
+    seeded = checkpointed(_seeded(texts, seeding))
+    chained = checkpointed(_chained(_anchors(seeded)))
     involved = chained.select(F.explode(F.array("row_key", "source")).alias("row_key"))
-    coded = materialize(_coded(texts, involved.union(seeded.where("periodic").select("row_key"))))
+    coded = checkpointed(_coded(texts, involved.union(seeded.where("periodic").select("row_key"))))
     excerpts = _with_excerpts(chained, coded, margin=2 * seeding.min_words)
-    aligned = materialize(_aligned(coded.join(excerpts, "row_key", "left"), seeding))
+    aligned = checkpointed(_aligned(coded.join(excerpts, "row_key", "left"), seeding))
     exact = _exact_passages(_anchors(aligned), seeding.min_words)
     passages = aligned.select("row_key", F.inline("passages")).unionByName(exact)
     in_order = F.sort_array(F.collect_list(F.struct(*passages.columns[1:])))
@@ -226,7 +226,7 @@ def remove_repeats(docs: DataFrame, seeding: Seeding = Seeding(), report_as: str
     A document without any is returned unchanged, a null text as null; a whole copy is left with an
     empty text. All other columns are kept, except one that is itself named `report_as`.
     """
-    found = broadcast_if_small(materialize(find_repeats(docs, seeding))).alias("found")
+    found = broadcast_if_small(checkpointed(find_repeats(docs, seeding))).alias("found")
     repeating = docs.alias("docs").join(found, row_key() == F.col("found.row_key"), "left")
     passages = F.col("found.passages")
     kept = [

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
 from tamiz.llm.batches import map_slices, text_or_empty
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.kernels.markup import read_page
 from tamiz.operators.broadcasts import fits_broadcast, measured_size
 from tamiz.operators.skew import hot_keys, salted_join
@@ -57,7 +57,7 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
     schema = "site BIGINT, article BIGINT, subtrees ARRAY<BIGINT>"
     hosted = _with_site(pages).where("site IS NOT NULL").select("site", "html")
     hashed = map_slices(hosted, lambda batch: zip(*subtrees(batch)), schema, "html")
-    articles = materialize(
+    articles = checkpointed(
         hashed.groupBy("site", "article").agg(F.min("subtrees").alias("subtrees"), F.count("*").alias("n_rows"))
     )
     sites = articles.groupBy("site").agg(F.count("*").alias("n_articles"), F.sum("n_rows").alias("n_rows"))
@@ -98,5 +98,5 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
             removed.append(n_removed)
         return [batch["page_id"], batch["url"], texts, removed]
 
-    matched = _with_template(_with_site(pages), materialize(learn_templates(pages, recurrence)))
+    matched = _with_template(_with_site(pages), checkpointed(learn_templates(pages, recurrence)))
     return map_slices(matched, extract, "page_id BIGINT, url STRING, text STRING, n_template_blocks BIGINT", "html")

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.kernels.arrays import as_lists, row_sums
 from tamiz.llm.kernels.words import BETWEEN_SPACES, Words
 from tamiz.operators.skew import hot_keys, salted_join
@@ -63,7 +63,7 @@ def fit_and_score(docs: DataFrame, is_training: Column, max_frequent_words: int
     in all and V distinct ones. A null or empty text has only its end. Repeated rows each count.
     `max_frequent_words` never changes the result.
     """
-    counts = materialize(count_words(docs.where(is_training)))
+    counts = checkpointed(count_words(docs.where(is_training)))
     octaves = counts.groupBy(F.floor(F.log2("n")).alias("octave")).agg(
         F.count("*").alias("n_distinct"),
         F.sum("n").alias("n_tokens"),
@@ -75,7 +75,7 @@ def fit_and_score(docs: DataFrame, is_training: Column, max_frequent_words: int
     is_frequent = F.floor(F.log2("n")).isin(fitting) & (F.length("word") <= _MAX_FREQUENT_WORD_BYTES)
 
     looked_up = _looked_up_in_tasks(docs, counts.where(is_frequent).toArrow())
-    looked_up = materialize(looked_up.withColumn("row_id", F.monotonically_increasing_id()))
+    looked_up = checkpointed(looked_up.withColumn("row_id", F.monotonically_increasing_id()))
     rare_words, rare_counts = looked_up.select("row_id", F.explode("rare").alias("word")), counts.where(~is_frequent)
     rare = salted_join(rare_words, rare_counts, "word", hot_keys(rare_counts, "word", F.col("n")))
     rare = rare.groupBy("row_id").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
