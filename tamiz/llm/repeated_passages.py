@@ -226,12 +226,7 @@ def remove_repeats(docs: DataFrame, seeding: Seeding = Seeding(), report_as: str
     A document without any is returned unchanged, a null text as null; a whole copy is left with an
     empty text. All other columns are kept, except one that is itself named `report_as`.
     """
-    found = broadcast_if_small(checkpointed(find_repeats(docs, seeding))).alias("found")
-    repeating = docs.alias("docs").join(found, row_key() == F.col("found.row_key"), "left")
-    passages = F.col("found.passages")
-    kept = [
-        _cut(F.col("text").cast("string"), passages).alias(name) if name == "text" else docs[index]
-        for index, name in enumerate(docs.columns)
-        if name != report_as
-    ]
-    return repeating.select(*kept, F.coalesce(passages, F.array()).alias(report_as))
+    found = broadcast_if_small(checkpointed(find_repeats(docs, seeding).withColumnRenamed("passages", report_as)))
+    reported = docs.drop(report_as).join(found, row_key() == found["row_key"], "left").drop(found["row_key"])
+    text = _cut(F.col("text").cast("string"), F.col(report_as))
+    return reported.withColumns({"text": text, report_as: F.coalesce(report_as, F.array())})

@@ -5,11 +5,11 @@ WITH texts AS (
     FROM (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark)
 ), item_windows AS (
     SELECT item_id::VARCHAR AS item_id, span,
-           unnest(list_transform(range(len(words) - span + 1), i -> array_to_string(words[i + 1:i + span], ' '))) AS run
+           unnest(list_transform(range(len(words) - span + 1), lambda i: array_to_string(words[i + 1:i + span], ' '))) AS run
     FROM (SELECT *, least(len(words), 13) AS span FROM texts WHERE doc_id IS NULL AND len(words) > 0)
 ), windows AS (
     SELECT doc_id, unnest(range(len(words) - span + 1)) AS place,
-           unnest(list_transform(range(len(words) - span + 1), i -> array_to_string(words[i + 1:i + span], ' '))) AS run
+           unnest(list_transform(range(len(words) - span + 1), lambda i: array_to_string(words[i + 1:i + span], ' '))) AS run
     FROM texts JOIN (SELECT DISTINCT span FROM item_windows) ON len(words) >= span
     WHERE doc_id IS NOT NULL
 ), hits AS (

@@ -5,7 +5,7 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))), i -> array_to_string(words[i + 1:i + 5], ' '))) AS own
+        range(greatest(len(words) - 4, least(len(words), 1))), lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS own
     FROM texts
 ), shingles AS (
     SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM sets

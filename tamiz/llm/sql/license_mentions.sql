@@ -7,7 +7,7 @@ WITH texts AS (
     VALUES ('gpl', ['gnu', 'general', 'public', 'license']), ('apache', ['apache', 'license']),
            ('cc-by', ['cc', 'by']), ('mit', ['mit', 'license'])
 ), mentions AS (
-    SELECT doc_id, label, unnest(list_filter(range(len(words)), i -> words[i + 1:i + len(phrase)] = phrase)) AS place
+    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS place
     FROM texts JOIN phrases ON list_has_all(words, phrase)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,

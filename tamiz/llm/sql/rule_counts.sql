@@ -1,10 +1,10 @@
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS place,
-           unnest(list_transform(range(1, len(words) - 6), i -> array_to_string(words[i:i + 7], ' '))) AS run
+           unnest(list_transform(range(1, len(words) - 6), lambda i: array_to_string(words[i:i + 7], ' '))) AS run
     FROM texts
 ), repeated AS (
     SELECT doc_id, count(DISTINCT word) AS n
