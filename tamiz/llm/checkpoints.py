@@ -1,13 +1,16 @@
 """Intermediate results in the shared folder, read back by no more tasks than their size calls for."""
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
+from tamiz.operators.broadcasts import fits_broadcast, measured_size
+from tamiz.operators.skew import HotKeys, salted_join
 from tamiz.sources import files
 
-_MIN_BYTES_PER_TASK = 4 * 2**20
+_BYTES_PER_TASK = 2 * 2**20
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -16,9 +19,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     A checkpoint has one file for each task that wrote it, however small. As a scan of a table would,
     this packs small files together, so a long chain of steps on little data starts few tasks.
     """
-    spark, stored = rows.sparkSession, materialize(rows)
-    written, cores = stored._jdf.queryExecution().analyzed().rdd(), spark.sparkContext.defaultParallelism
-    if written.getNumPartitions() <= cores:
-        return stored
-    n_bytes = files.size_in_bytes(spark, written.getCheckpointFile().get())
-    return stored.coalesce(max(math.ceil(n_bytes / _MIN_BYTES_PER_TASK), cores))
+    stored = materialize(rows)
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return stored.coalesce(files.size_in_bytes(rows.sparkSession, folder) // _BYTES_PER_TASK + 1)
+
+
+def join_stored(
+    rows: DataFrame, entries: DataFrame, key: str, find_hot: Callable[[], HotKeys], how: str = "inner"
+) -> DataFrame:
+    """Join to stored `entries` by broadcast if their measured size allows, and else with the hot keys salted."""
+    if fits_broadcast(rows.sparkSession, measured_size(entries)):
+        return rows.join(F.broadcast(entries), key, how)
+    return salted_join(rows, entries, key, find_hot(), how)

@@ -1,10 +1,12 @@
 """Connected components of a graph that is too large for one machine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.llm.checkpoints import checkpointed
-from tamiz.operators.skew import hot_keys, salted_join
+from tamiz.llm.checkpoints import checkpointed, join_stored
+from tamiz.operators.skew import hot_keys
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From a stored table of pairs of ids: each `node` that reaches a smaller id, and the smallest as `component`.
+    """From pairs of ids: each `node` that reaches a smaller id, and the smallest as `component`.
 
     In each pass a node's edge to its parent moves on to its grandparent, and any other edge moves to
     the parents of its two ends. No pass adds an edge, and even a long path shrinks to a star in a
@@ -31,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = checkpointed(_nodes(edges))
         if nodes.where("parent < node AND degree > 1").isEmpty():
             return edges.toDF("node", "component")
-        hot = hot_keys(nodes, "node", F.col("degree"))
+        hot = partial(hot_keys, nodes, "node", F.col("degree"))
         for end in ("high", "low"):
-            edges = salted_join(edges, nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end, hot)
+            edges = join_stored(edges, nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end, hot)
         links = edges.selectExpr("if(low = high_parent, high, high_parent) AS moved", "low_parent")

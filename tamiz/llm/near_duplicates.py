@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
-from tamiz.llm.checkpoints import checkpointed
+from tamiz.llm.checkpoints import checkpointed, join_stored
 from tamiz.llm.components import connected_components
 from tamiz.llm.kernels.arrays import from_lists
 from tamiz.llm.kernels.similarity import Similarity
@@ -46,9 +46,11 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
         sets = similarity.shingle_sets(batch["text"])
         return [batch["node"], batch["doc_id"], list(map(len, sets)), sets]
 
-    chosen = texts.join(broadcast_if_small(checkpointed(wanted.select("row_key", "node"))), "row_key")
+    wanted = checkpointed(wanted.select("row_key", "node"))
     schema = "node BIGINT, doc_id BIGINT, size BIGINT, values ARRAY<BIGINT>"
-    return map_slices(chosen.dropDuplicates(["node"]), shingle, schema)
+    sets = checkpointed(map_slices(texts.join(broadcast_if_small(wanted), "row_key"), shingle, schema))
+    has_repeated_rows = sets.count() > wanted.count()
+    return checkpointed(sets.dropDuplicates(["node"])) if has_repeated_rows else sets
 
 
 def _neighbourhoods(sets: DataFrame, overlap: Column) -> DataFrame:
@@ -81,7 +83,7 @@ def _places() -> Column:
 def _with_total_places(members: DataFrame, key: str) -> DataFrame:
     """Adds how many rows and how many places the members with the same `key` have together."""
     totals = checkpointed(members.groupBy(key).agg(F.count("*").alias("n_members"), F.sum(_places()).alias("places")))
-    return salted_join(members, totals, key, hot_keys(totals, key, F.col("n_members")))
+    return join_stored(members, totals, key, lambda: hot_keys(totals, key, F.col("n_members")))
 
 
 def _compared(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -97,7 +99,8 @@ def _compared(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({name: tile[name] for name in ("tile", "node", "doc_id")} | found)
 
     schema = "tile BIGINT, node BIGINT, doc_id BIGINT, linked_id BIGINT, at_hub BOOLEAN"
-    return checkpointed(tiles.groupBy("tile").applyInArrow(link, schema))
+    # Dealt out even if the tiles are listed by one task, since each of them is costly.
+    return checkpointed(tiles.repartition("tile").groupBy("tile").applyInArrow(link, schema))
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -107,7 +110,7 @@ def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
     before = F.sum("places").over(Window.partitionBy("band.leader").orderBy("band.size")) - F.col("places")
     bands = checkpointed(bands.withColumn("before", before))
     block_no = F.floor((F.col("before") + F.pmod(F.xxhash64("node"), "places")) / block_size)
-    placed = salted_join(banded, bands, "band", hot_keys(bands, "band", F.col("places")))
+    placed = join_stored(banded, bands, "band", lambda: hot_keys(bands, "band", F.col("places")))
     return placed.select(*members.columns, F.xxhash64("leader", block_no).alias("block"))
 
 
@@ -129,24 +132,23 @@ def _crowd_links(crowd: DataFrame, sets: DataFrame, similarity: Similarity, bloc
     )
     blocks = checkpointed(blocks.withColumn("hub", F.max("most_typical").over(Window.partitionBy("leader"))["node"]))
 
-    homes = _seated(members, "block", "node", _RESIDENT).union(_seated(blocks, "block", "hub", _HUB))
-    at_home = _compared(salted_join(homes, sets, "node", counted_hot_keys(blocks, "hub")), similarity)
+    def compared(seats: DataFrame) -> DataFrame:
+        seats = checkpointed(seats)
+        return _compared(join_stored(seats, sets, "node", lambda: counted_hot_keys(seats, "node")), similarity)
 
-    strays = members.join(at_home.where("NOT at_hub").selectExpr("tile AS block", "node"), ["block", "node"], "semi")
-    hot = hot_keys(blocks.groupBy("leader").count(), "leader", F.col("count") * block_size)
-    visits = salted_join(strays.withColumnRenamed("block", "home"), blocks, "leader", hot)
+    at_home = compared(_seated(members, "block", "node", _RESIDENT).union(_seated(blocks, "block", "hub", _HUB)))
+    unreached = broadcast_if_small(at_home.where("NOT at_hub").selectExpr("tile AS block", "node"))
+    strays = members.join(unreached, ["block", "node"], "left_semi").withColumnRenamed("block", "home")
+    visits = join_stored(strays, blocks, "leader", lambda: counted_hot_keys(strays, "leader"))
     visits = checkpointed(visits.where("block != home AND min_size <= reach AND size <= max_reach"))
-    if visits.isEmpty():
-        return at_home
-    tiles = checkpointed(_visiting_tiles(visits, members, block_size))
-    return at_home.union(_compared(salted_join(tiles, sets, "node", counted_hot_keys(tiles, "node")), similarity))
+    return at_home if visits.isEmpty() else at_home.union(compared(_visiting_tiles(visits, members, block_size)))
 
 
 def _visiting_tiles(visits: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
     """Each block's visitors in parties of about `block_size` places, and its residents once for each party."""
     party = F.pmod(F.xxhash64("node"), F.ceil(F.col("places") / block_size))
     parties = _with_total_places(visits, "block").select("block", "node", F.xxhash64("block", party).alias("tile"))
-    hosts = members.join(parties.select("block", "tile").distinct(), "block")
+    hosts = members.join(broadcast_if_small(checkpointed(parties.select("block", "tile").distinct())), "block")
     return _seated(parties, "tile", "node", _VISITOR).union(_seated(hosts, "tile", "node", _RESIDENT))
 
 
@@ -163,7 +165,7 @@ def _links(texts: DataFrame, distinct: DataFrame, similarity: Similarity, block_
     overlap = F.least(_least_shared(similarity), F.lit(similarity.least_sketch_overlap()))
     members = checkpointed(_neighbourhoods(distinct, overlap).select("leader", "node", "size"))
     members = checkpointed(_with_total_places(members, "leader").where("n_members > 1"))
-    sets = checkpointed(_full_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
+    sets = _full_sets(texts, distinct.join(broadcast_if_small(members.select("node")), "node", "left_semi"), similarity)
     is_crowd = F.col("places") > block_size
     seats = broadcast_if_small(_seated(members.where(~is_crowd), "leader", "node", _RESIDENT))
     links = _compared(sets.join(seats, "node"), similarity)
@@ -194,7 +196,8 @@ def find_near_duplicates(
     distinct = checkpointed(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     components = connected_components(_links(texts, distinct, similarity, block_size)).toDF("first_id", "component")
-    classes = distinct.selectExpr("set_digest", "row_key.doc_id AS first_id").join(components, "first_id", "left")
+    classes = distinct.selectExpr("set_digest", "row_key.doc_id AS first_id")
+    classes = classes.join(broadcast_if_small(components), "first_id", "left")
     hot = hot_keys(distinct, "set_digest", F.col("n"))
     rows = sketched.drop("values")
     grouped = salted_join(rows.where(linkable), classes, "set_digest", hot)
