@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL,
 )
+# No character has such a number, and Python refuses to read the longest of them.
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # HTML elements by the part they play in a page.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote caption figcaption".split())
@@ -35,6 +37,8 @@ _FURNITURE_NAMES = frozenset(
     " header masthead footer contentinfo sidebar complementary widget related share social newsletter"
     " cookie cookies consent notice popup modal comment comments".split()
 )
+# Furniture that holds articles of its own. Under any other, as in "has-sidebar", an article is the page's.
+_BESIDE_THE_ARTICLE = frozenset("aside nav footer related comment comments".split())
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""")
 
@@ -45,7 +49,7 @@ class Element:
 
     tag: str
     parent: "Element | None" = None
-    is_furniture: bool = False
+    furniture_names: frozenset[str] = frozenset()
     in_content: bool = False
     holds_content: bool = False
     digest: int = 0
@@ -69,7 +73,7 @@ class Page:
         for element in self.elements:
             is_prose = element.tag in _PROSE
             if not element.holds_content and not (element.in_content and is_prose):
-                dominates = 2 * element.n_chars > self.elements[0].n_chars and not element.is_furniture
+                dominates = 2 * element.n_chars > self.elements[0].n_chars and not element.furniture_names
                 keys[element] = element.digest & ~1 | (is_prose or element.in_content or dominates)
         return keys
 
@@ -84,7 +88,7 @@ class Page:
         for element in self.elements:
             if element.parent in templated or keys.get(element) in template:
                 templated.add(element)
-            if element.parent in furniture or (element.is_furniture and not element.holds_content):
+            if element.parent in furniture or (element.furniture_names and not element.holds_content):
                 furniture.add(element)
             for tag, members in inside.items():
                 if element.tag == tag or element.parent in members:
@@ -99,15 +103,15 @@ class Page:
         return xxhash.xxh3_64_intdigest("\n".join(self.main_blocks()[0]).encode()) >> 1
 
 
-def _is_furniture(tag: str, attributes: str, in_content: bool) -> bool:
-    """Whether markup alone says so. The header of an article holds its headline, and so is no furniture."""
-    names = {tag} & _FURNITURE
+def _furniture_names(tag: str, attributes: str, in_content: bool) -> frozenset[str]:
+    """What marks an element as furniture. The header of an article holds its headline, and so is none."""
+    names = _FURNITURE & {tag}
     if attributes and tag != "body":
         attributes = attributes.lower()
-        if _HIDDEN.search(attributes):
-            return True
         names |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", " ".join(_NAMING.findall(attributes))))
-    return bool(names - {"header"} if in_content else names)
+        if _HIDDEN.search(attributes):
+            names |= {"hidden"}
+    return names - {"header"} if in_content else names
 
 
 class _Reader:
@@ -133,8 +137,8 @@ class _Reader:
         while self.current.tag == "p" or (self.current.tag == tag and tag in _CLOSED_BY_SIBLING):
             self.close(self.current.tag)
         parent = self.current
-        is_furniture = _is_furniture(tag, attributes, parent.in_content)
-        self.current = Element(tag, parent, is_furniture, parent.in_content or tag in _CONTENT)
+        names = _furniture_names(tag, attributes, parent.in_content)
+        self.current = Element(tag, parent, names, parent.in_content or tag in _CONTENT)
         self.page.elements.append(self.current)
         self.n_open[tag] += 1
 
@@ -152,16 +156,14 @@ class _Reader:
 
 
 def _protect_content(page: Page) -> None:
-    """Mark the article and all that wraps it. One inside furniture, such as a comment, counts only if alone."""
-    furniture: set[Element] = set()
+    """Mark the article and all that wraps it. If every article seems to be furniture, the longest is not."""
+    names_around: dict[Element | None, frozenset[str]] = {None: frozenset()}
     for element in page.elements:
-        if element.is_furniture or element.parent in furniture:
-            furniture.add(element)
-    content = [element for element in page.elements if element.tag in _CONTENT]
-    if any(element not in furniture for element, _ in page.blocks) or not furniture.issuperset(content):
-        content = [element for element in content if element not in furniture]
-    else:
-        content = content[:1]
+        names_around[element] = names_around[element.parent] | element.furniture_names
+    marked = [e for e in page.elements if e.tag in _CONTENT and names_around[e].isdisjoint(_BESIDE_THE_ARTICLE)]
+    content = [element for element in marked if not names_around[element]]
+    if not any(element.tag == "article" for element in content):
+        content += sorted(marked, key=lambda element: (element.tag == "article", element.n_chars))[-1:]
     for element in content:
         while not element.holds_content:
             element.holds_content, element = True, element.parent
@@ -170,7 +172,7 @@ def _protect_content(page: Page) -> None:
 def read_page(source: str, seed: int = 0) -> Page:
     """Parse any string as HTML. Attributes do not enter the hashes, and `seed` sets those of a site apart."""
     reader = _Reader(seed)
-    parts = _MARKUP.split(source)
+    parts = _MARKUP.split(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
     skipped_until = None
     for text, closing, tag, attributes in zip(parts[::5], [*parts[2::5], "/"], [*parts[3::5], ""], [*parts[4::5], ""]):
         if text and not skipped_until:

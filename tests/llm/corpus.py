@@ -13,7 +13,7 @@ _SYLLABLES = "ta re mi no lu ka se di vo pe ñu ché".split()
 _FUNCTION_WORDS = "the of and to in is".split()
 
 # Names that the operators use themselves, and that an input table may have too.
-CLASHING_COLUMNS = ("row_key", "row_id", "score", "kept", "n_words", "ids", "passages", "count", "values", "site", "a.b")
+CLASHING_COLUMNS = "row_key row_id score kept n_words ids passages count values site a.b".split()
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -58,8 +58,10 @@ def test_no_pages_give_no_rows(spark):
         ("<form><div class='has-sidebar'><main>text<button>Go</button></main></div></form>", ["text"]),
         ("<div class='shadow read'>kept</div><div hidden>gone</div><p style='display: none'>gone", ["kept"]),
         ("<div>" * 5000 + "deep<script>never closed", ["deep"]),
+        ("<main><article class='post tag-social'>text</article></main><div>small print</div>", ["text"]),
+        ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup_alone_gives_the_main_text(html, blocks):
     assert read_page(html).main_blocks() == (blocks, 0)
