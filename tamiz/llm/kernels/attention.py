@@ -3,10 +3,11 @@
 The output layer is factored: attention predicts the class of the next token, and the token's share of
 its class comes from corpus counts. The probabilities of all tokens still add up to one.
 
-Arrays hold the positions of a batch along their last axis. The causal mask is a band, and only the
-scores inside the band are computed.
+A batch holds many short, overlapping windows, whose attention is one batched matrix product under a
+banded causal mask. Activations are laid out as (feature, window, position).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,8 +17,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tamiz.llm.kernels.arrays import row_sums
 
-_MAX_LOGIT = 30.0
+_LOG2_E = math.log2(math.e)
+_MAX_EXPONENT = 40.0
 _MAX_GRADIENT_NORM = 1.0
+_MAX_VECTOR_ENTRY = 2.0
+_STEPS_BETWEEN_CLIPS = 16
+# Keeps a position that sees nothing but padding from dividing by zero.
+_LEAST_ATTENTION = 1e-30
 
 
 @dataclass(frozen=True)
@@ -29,11 +35,15 @@ class Architecture:
 
     width: int = 8
     context: int = 8
-    stride: int = 248
+    stride: int = 24
     n_classes: int = 32
-    windows_per_batch: int = 24
+    windows_per_batch: int = 248
     learning_rate: float = 1.0
 
+    def __post_init__(self) -> None:
+        if self.width % 2:
+            raise ValueError("width must be even")
+
 
 class Weights(NamedTuple):
     """Views into one flat array. The key and value projections are folded into `query` and `output`."""
@@ -45,21 +55,28 @@ class Weights(NamedTuple):
 
 
 class _Forward(NamedTuple):
-    keys: np.ndarray
-    queries: np.ndarray
+    inputs: np.ndarray
     attention: np.ndarray
+    normaliser: np.ndarray
     hidden: np.ndarray
     class_weights: np.ndarray
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    """A cheap exponential that is linear between powers of two. Normalised, it still gives true probabilities."""
-    logits *= np.float32(2**23 / np.log(2))
-    if max(logits.max(), -logits.min()) > (limit := _MAX_LOGIT * 2**23 / np.log(2)):
-        np.clip(logits, -limit, limit, out=logits)
-    bits = logits.astype(np.int32)
-    bits += 127 * 2**23
-    return bits.view(np.float32)
+def _exp2(logits: np.ndarray) -> np.ndarray:
+    """Powers of two, which cost half as much as those of e. In place, and kept away from zero and infinity."""
+    if max(logits.max(), -logits.min()) > _MAX_EXPONENT:
+        np.clip(logits, -_MAX_EXPONENT, _MAX_EXPONENT, out=logits)
+    return np.exp2(logits, out=logits)
+
+
+def _flat(activations: np.ndarray) -> np.ndarray:
+    """One matrix of features by the positions of all windows."""
+    return activations.reshape(len(activations), -1)
+
+
+def _by_window(activations: np.ndarray) -> np.ndarray:
+    """For each window, a matrix of features by positions."""
+    return activations.swapaxes(0, 1)
 
 
 class AttentionModel:
@@ -81,6 +98,9 @@ class AttentionModel:
         self.parameters = np.random.default_rng(seed).normal(0, 0.1, sum(map(np.prod, self._shapes))).astype("f4")
         self.weights.position_bias[:, 0] = -np.abs(np.arange(shape.context)[::-1] - 1) / 2
         self.weights.output[:, -1] = np.log(class_shares)
+        # For each place in a context, the pairs of key and query in a window that stand so far apart.
+        length = shape.context + shape.stride
+        self._diagonals = _flat(np.stack([np.eye(length, shape.stride, -k, "f4") for k in range(shape.context)]))
 
     @property
     def weights(self) -> Weights:
@@ -95,81 +115,98 @@ class AttentionModel:
         """
         context, stride = self.shape.context, self.shape.stride
         scored_bounds = bounds + (context + 1) * np.arange(len(bounds))
-        stream = np.full(context + scored_bounds[-1] + -scored_bounds[-1] % stride, -1)
+        stream = np.full(context + scored_bounds[-1] + -scored_bounds[-1] % stride, -1, np.int32)
         starts, sizes = context + scored_bounds[:-1], np.diff(bounds)
-        stream[np.arange(len(tokens)) + np.repeat(starts - bounds[:-1], sizes)] = tokens
+        runs = np.column_stack([sizes, np.full(len(sizes), context + 1)]).ravel()
+        stream[context : context + scored_bounds[-1]][np.repeat(np.tile([True, False], len(sizes)), runs)] = tokens
         stream[starts - 1] = stream[starts + sizes] = self.end
         return sliding_window_view(stream, context + stride)[::stride], scored_bounds
 
     def _batches(self, windows: np.ndarray, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Windows laid end to end, and for each position after the first context whether it is scored."""
+        """Some windows at a time, and for each position after a window's first context whether it is scored."""
         context = self.shape.context
         for start in range(0, len(order), self.shape.windows_per_batch):
-            batch = windows[order[start : start + self.shape.windows_per_batch]]
-            is_scored = batch >= 0
-            is_scored[:, context:] &= batch[:, context - 1 : -1] >= 0
-            is_scored[:, :context] = False
-            yield batch.ravel(), is_scored.ravel()[context:]
+            batch = windows[order[start : start + self.shape.windows_per_batch]].astype(np.intp)
+            is_token = batch >= 0
+            yield batch, (is_token[:, context:] & is_token[:, context - 1 : -1]).ravel()
 
     def _forward(self, weights: Weights, batch: np.ndarray) -> _Forward:
-        width, n = self.shape.width, len(batch) - self.shape.context
-        keys = sliding_window_view(weights.embedding.take(batch[:-1], axis=0).T.copy(), n, axis=1)
-        hidden = np.empty((2 * width + 1, n), np.float32)
-        hidden[:width], hidden[-1] = keys[:, -1], 1
-        queries = weights.query @ hidden[:width]
-        scores = np.einsum("dn,dkn->kn", queries, keys)
-        scores += weights.position_bias
-        attention = _exp(scores)
-        attention[:-1] *= sliding_window_view((batch[:-2] >= 0).astype(np.float32), n)
-        attention *= 1 / attention.sum(axis=0)
-        np.einsum("kn,dkn->dn", attention, keys, out=hidden[width:-1])
-        return _Forward(keys, queries, attention, hidden, _exp(weights.output @ hidden))
-
-    def _cells_of_targets(self, batch: np.ndarray) -> np.ndarray:
-        targets = batch[self.shape.context :]
-        return self.classes.take(targets) * len(targets) + np.arange(len(targets))
+        width = self.shape.width
+        # The last feature is 1, so that attending to it sums the weights. Padding is all zeros and adds nothing.
+        inputs = np.empty((width + 1, *batch.shape), np.float32)
+        inputs[:-1], inputs[-1] = weights.embedding.take(batch, axis=0).transpose(2, 0, 1), 1
+        _flat(inputs)[:, np.flatnonzero(batch < 0)] = 0
+        hidden = np.empty((2 * width + 1, len(batch), self.shape.stride), np.float32)
+        hidden[:width] = inputs[:-1, :, self.shape.context - 1 : -1]
+        queries = (_LOG2_E * weights.query @ _flat(hidden[:width])).reshape(width, len(batch), -1)
+        attention = _exp2(_by_window(inputs[:-1]).mT @ _by_window(queries))
+        attention *= (_exp2(_LOG2_E * weights.position_bias.T) @ self._diagonals).reshape(attention.shape[1:])
+        np.matmul(_by_window(inputs), attention, out=_by_window(hidden[width:]))
+        normaliser = 1 / (hidden[-1] + _LEAST_ATTENTION)
+        hidden[width:] *= normaliser
+        return _Forward(inputs, attention, normaliser, hidden, _exp2(_LOG2_E * weights.output @ _flat(hidden)))
+
+    def _targets(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens to predict, and where their classes stand in a flat matrix of classes by positions."""
+        targets = batch[:, self.shape.context :].ravel()
+        return targets, self.classes.take(targets) * len(targets) + np.arange(len(targets))
 
     def log10_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Of each text with its end. Every token is scored once, with its full context."""
-        (windows, scored_bounds), weights, context = self.windows(tokens, bounds), self.weights, self.shape.context
-        logs = []
+        (windows, scored_bounds), weights, logs = self.windows(tokens, bounds), self.weights, []
         for batch, is_scored in self._batches(windows, np.arange(len(windows))):
-            class_weights = self._forward(weights, batch).class_weights
-            of_class = class_weights.take(self._cells_of_targets(batch)) / class_weights.sum(axis=0)
-            own = np.zeros(len(batch), np.float32)
-            np.log10(of_class * self.share_of_class.take(batch[context:]), out=own[context:], where=is_scored)
-            logs.append(own.reshape(-1, windows.shape[1])[:, context:].ravel())
+            class_weights, (targets, cells) = self._forward(weights, batch).class_weights, self._targets(batch)
+            of_class = class_weights.take(cells) / class_weights.sum(axis=0)
+            logs.append(np.log10(of_class * self.share_of_class.take(targets)) * is_scored)
         return row_sums(np.concatenate(logs), scored_bounds)
 
     def train(self, tokens: np.ndarray, bounds: np.ndarray, seed: int) -> None:
-        """One pass of mini-batch gradient descent over all windows of the texts, in random order."""
+        """One pass of mini-batch gradient descent over all windows of the texts, in random order.
+
+        Token vectors are kept within a box. Left to grow, they saturate the attention and training diverges.
+        """
         (windows, _), weights = self.windows(tokens, bounds), self.weights
         batch_tokens = self.shape.windows_per_batch * self.shape.stride
         # Each token's vector moves by about the mean of its gradients in a batch, however common the token is.
-        token_rates = (1 / (4 + batch_tokens * self.frequencies)).astype(np.float32)
-        for batch, is_scored in self._batches(windows, np.random.default_rng(seed).permutation(len(windows))):
+        token_rates = np.outer(1 / (4 + batch_tokens * self.frequencies), np.ones(self.shape.width)).astype(np.float32)
+        batches = self._batches(windows, np.random.default_rng(seed).permutation(len(windows)))
+        for step, (batch, is_scored) in enumerate(batches):
             to_inputs, *dense = self.gradients(weights, batch, is_scored)
             norm = float(np.sqrt(sum(np.vdot(gradient, gradient) for gradient in dense))) / batch_tokens
             rate = self.shape.learning_rate / max(norm / _MAX_GRADIENT_NORM, 1)
             for weight, gradient in zip(weights[1:], dense):
                 weight -= rate / batch_tokens * gradient
-            to_inputs *= -rate * token_rates.take(batch[:-1])
-            for column, steps in zip(weights.embedding.T, to_inputs):
-                np.add.at(column, batch[:-1], steps)
+            to_inputs *= token_rates.take(batch.ravel(), axis=0)
+            to_inputs *= -rate
+            # Viewed as complex numbers, two features are added at a time.
+            for column, moves in zip(weights.embedding.view(np.complex64).T, to_inputs.view(np.complex64).T):
+                np.add.at(column, batch.ravel(), moves)
+            if step % _STEPS_BETWEEN_CLIPS == 0:
+                np.clip(weights.embedding, -_MAX_VECTOR_ENTRY, _MAX_VECTOR_ENTRY, out=weights.embedding)
 
     def gradients(self, weights: Weights, batch: np.ndarray, is_scored: np.ndarray) -> Weights:
-        """Of the summed natural-log loss. That of `embedding` is given per input position."""
-        keys, queries, attention, hidden, to_logits = self._forward(weights, batch)
-        width, n = self.shape.width, len(is_scored)
+        """Of the summed natural-log loss. That of `embedding` is given per position of the batch."""
+        inputs, attention, normaliser, hidden, to_logits = self._forward(weights, batch)
+        width = self.shape.width
         to_logits *= is_scored / to_logits.sum(axis=0)
-        to_logits.ravel()[self._cells_of_targets(batch)] -= is_scored
-        to_hidden = weights.output[:, :-1].T @ to_logits
-        to_scores = np.einsum("dn,dkn->kn", to_hidden[width:], keys)
-        to_scores -= np.einsum("kn,kn->n", to_scores, attention)
+        to_logits.ravel()[self._targets(batch)[1]] -= is_scored
+        to_hidden = (weights.output.T @ to_logits).reshape(hidden.shape)
+        to_last, to_sums = to_hidden[:width], to_hidden[width:]
+        to_sums[-1] = -(to_sums[:-1] * hidden[width:-1]).sum(axis=0)
+        to_sums *= normaliser
+        to_scores = _by_window(inputs).mT @ _by_window(to_sums)
         to_scores *= attention
-        to_queries = np.einsum("kn,dkn->dn", to_scores, keys)
-        to_inputs = np.zeros((width, len(batch) - 1), np.float32)
-        to_inputs[:, -n:] = to_hidden[:width] + weights.query.T @ to_queries
-        for offset, (as_value, as_key) in enumerate(zip(attention, to_scores)):
-            to_inputs[:, offset : offset + n] += as_value * to_hidden[width:] + as_key * queries
-        return Weights(to_inputs, to_queries @ hidden[:width].T, to_scores.sum(axis=1)[:, None], to_logits @ hidden.T)
+        to_queries = np.empty_like(to_last)
+        np.matmul(_by_window(inputs[:-1]), to_scores, out=_by_window(to_queries))
+        to_last += (weights.query.T @ _flat(to_queries)).reshape(to_last.shape)
+        queries = (_flat(hidden[:width]).T @ weights.query.T).reshape(len(batch), -1, width)
+        to_inputs = attention @ np.ascontiguousarray(to_sums[:-1].transpose(1, 2, 0))
+        to_inputs += to_scores @ queries
+        to_inputs[:, self.shape.context - 1 : -1] += np.ascontiguousarray(to_last.transpose(1, 2, 0))
+        to_inputs[batch < 0] = 0
+        return Weights(
+            to_inputs.reshape(-1, width),
+            _flat(to_queries) @ _flat(hidden[:width]).T,
+            self._diagonals @ to_scores.sum(axis=0).reshape(-1, 1),
+            to_logits @ _flat(hidden).T,
+        )
