@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import xxhash
@@ -29,15 +30,21 @@ _BLOCKS = (
     | frozenset("body div section ul ol dl table figure address details summary fieldset center hgroup".split())
 )
 _INLINE_FURNITURE = frozenset({"button", "select", "svg"})
+_INLINE_WRAPPERS = frozenset({"span", "ins"})
 _CLOSED_BY_SIBLING = frozenset("li dt dd td th tr".split())
 
 # The words by which a class, id or role marks an element as furniture.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs"
+_ADVERT_NAMES = frozenset("ad ads advert advertisement sponsored promo".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    "banner nav navbar navigation menu breadcrumb breadcrumbs"
     " header masthead footer contentinfo sidebar complementary widget related share social newsletter"
     " cookie cookies consent notice popup modal comment comments".split()
 )
-# Furniture that holds articles of its own. Under any other, as in "has-sidebar", an article is the page's.
+# Names that say what an element has or is about, not what it is.
+_DESCRIBING = re.compile(
+    r"(?<![\w-])(?:(?:has|no|with|without|tag|category)[-_][\w-]*|comments[-_](?:open|closed|enabled|disabled))"
+)
+# Furniture that holds articles of its own. Under any other, as in "sidebar-layout", an article is the page's.
 _BESIDE_THE_ARTICLE = frozenset("aside nav footer related comment comments".split())
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""")
@@ -108,12 +115,40 @@ def _furniture_names(tag: str, attributes: str, in_content: bool) -> frozenset[s
     names = _FURNITURE & {tag}
     if attributes and tag != "body":
         attributes = attributes.lower()
-        names |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", " ".join(_NAMING.findall(attributes))))
+        own_names = _DESCRIBING.sub("", " ".join(_NAMING.findall(attributes)))
+        names |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", own_names))
         if _HIDDEN.search(attributes):
             names |= {"hidden"}
     return names - {"header"} if in_content else names
 
 
+def _is_inline_furniture(tag: str, attributes: str) -> bool:
+    """Controls, drawings, adverts and hidden text. Other names, such as "comment" in a code listing, mark none."""
+    if tag in _INLINE_WRAPPERS:
+        names = _furniture_names(tag, attributes, in_content=True)
+        return "hidden" in names or not names.isdisjoint(_ADVERT_NAMES)
+    return tag in _INLINE_FURNITURE
+
+
+@dataclass
+class _Skipped:
+    """An inline element that is left out, and the tags that are open from it inwards."""
+
+    tag: str
+    n_open: Counter[str] = field(default_factory=Counter)
+
+    def swallows(self, tag: str, closing: bool, around: "_Reader") -> bool:
+        """Whether the element goes on past this tag. One that is never closed ends with the block around it."""
+        if tag != self.tag and tag not in _BLOCKS:
+            return True
+        if closing and not self.n_open[tag]:
+            return not around.n_open[tag]
+        if not closing and tag != self.tag and around.is_ended_by(tag):
+            return False
+        self.n_open[tag] += -1 if closing else 1
+        return self.n_open[self.tag] > 0
+
+
 class _Reader:
     """Builds a `Page` from tags and text, closing what a browser would close and ignoring stray end tags."""
 
@@ -132,9 +167,13 @@ class _Reader:
                 self.page.blocks.append((self.current, text))
             self.pending = []
 
+    def is_ended_by(self, tag: str) -> bool:
+        """Whether the current element ends where a block with this tag starts."""
+        return self.current.tag == "p" or (self.current.tag == tag and tag in _CLOSED_BY_SIBLING)
+
     def open(self, tag: str, attributes: str) -> None:
         self.end_block()
-        while self.current.tag == "p" or (self.current.tag == tag and tag in _CLOSED_BY_SIBLING):
+        while self.is_ended_by(tag):
             self.close(self.current.tag)
         parent = self.current
         names = _furniture_names(tag, attributes, parent.in_content)
@@ -173,26 +212,27 @@ def read_page(source: str, seed: int = 0) -> Page:
     """Parse any string as HTML. Attributes do not enter the hashes, and `seed` sets those of a site apart."""
     reader = _Reader(seed)
     parts = _MARKUP.split(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
-    skipped_until = None
+    skipped = None
     for text, closing, tag, attributes in zip(parts[::5], [*parts[2::5], "/"], [*parts[3::5], ""], [*parts[4::5], ""]):
-        if text and not skipped_until:
+        if text and not skipped:
             reader.pending.append(html.unescape(text))
         if not tag:
             continue
         tag = tag.lower()
-        if tag in _INLINE_FURNITURE:
-            if skipped_until in (None, tag):
-                skipped_until = None if closing or attributes.endswith("/") else tag
-        elif tag in _BLOCKS:
+        if skipped and skipped.swallows(tag, bool(closing), reader):
+            continue
+        skipped = None
+        if tag in _BLOCKS:
             if not closing:
                 reader.open(tag, attributes)
             elif reader.n_open[tag]:
                 reader.close(tag)
-                skipped_until = None
         elif tag == "br":
             reader.pending.append(" ")
         elif tag == "hr":
             reader.end_block()
+        elif not closing and not attributes.endswith("/") and _is_inline_furniture(tag, attributes):
+            skipped = _Skipped(tag, Counter([tag]))
     reader.close("")
     _protect_content(reader.page)
     return reader.page

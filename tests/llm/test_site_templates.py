@@ -60,13 +60,23 @@ def test_no_pages_give_no_rows(spark):
         ("<div>" * 5000 + "deep<script>never closed", ["deep"]),
         ("<main><article class='post tag-social'>text</article></main><div>small print</div>", ["text"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
+        ("<div class='page has-sidebar'><p>text</p><div class='left-sidebar'>links</div></div>", ["text"]),
+        ("<article class='post comments-open'>text<div class=comments>First!</div></article>", ["text"]),
+        ("<div class='post category-social no_ads'>text</div>", ["text"]),
+        ("<p>one <span hidden>not <span>this</span> either</span>two <span class=x>three</span>", ["one two three"]),
+        ("<p>one <ins class='advert'>buy</ins> two <span class=comment># code</span>", ["one two # code"]),
+        ("<p>one <span class=ad>never closed<p>two", ["one", "two"]),
+        ("<div>one <button><div>Go</div> now</button> two</div>", ["one two"]),
     ],
-    ids=range(11),
+    ids=range(18),
 )
 def test_markup_alone_gives_the_main_text(html, blocks):
     assert read_page(html).main_blocks() == (blocks, 0)
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= x&", "<p", "<div", "</div>", "<!--", "<article>", "<li>", "<svg>"])))
+FRAGMENTS = ["<p", "<div", "</div>", "<!--", "<article>", "<li>", "<svg>", "</svg>", "<span hidden>", "</span>"]
+
+
+@given(st.lists(st.sampled_from([*"<>/\"'= x&", *FRAGMENTS])))
 def test_broken_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) != "" for block in read_page("".join(parts)).main_blocks()[0])
