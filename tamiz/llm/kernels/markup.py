@@ -138,12 +138,12 @@ class _Skipped:
     n_open: Counter[str] = field(default_factory=Counter)
 
     def swallows(self, tag: str, closing: bool, around: "_Reader") -> bool:
-        """Whether the element goes on past this tag. One that is never closed ends with the block around it."""
+        """Whether the element goes on past this tag. If never closed, it ends with its block or at an article."""
         if tag != self.tag and tag not in _BLOCKS:
             return True
         if closing and not self.n_open[tag]:
             return not around.n_open[tag]
-        if not closing and tag != self.tag and around.is_ended_by(tag):
+        if not closing and tag != self.tag and (tag in _CONTENT or around.is_ended_by(tag)):
             return False
         self.n_open[tag] += -1 if closing else 1
         return self.n_open[self.tag] > 0

@@ -67,8 +67,9 @@ def test_no_pages_give_no_rows(spark):
         ("<p>one <ins class='advert'>buy</ins> two <span class=comment># code</span>", ["one two # code"]),
         ("<p>one <span class=ad>never closed<p>two", ["one", "two"]),
         ("<div>one <button><div>Go</div> now</button> two</div>", ["one two"]),
+        ("<body><span class=ad>never closed<article>text</article>", ["text"]),
     ],
-    ids=range(18),
+    ids=range(19),
 )
 def test_markup_alone_gives_the_main_text(html, blocks):
     assert read_page(html).main_blocks() == (blocks, 0)
