@@ -11,6 +11,8 @@ _SEED_WORTH = 150
 _EDIT_COST = 5
 _MAX_DROP = 2 * _EDIT_COST
 _MAX_BRIDGED_WORDS = 12
+# Only a run of this many equal words earns more than an edit costs, so an alignment starts and ends with one.
+INTACT_WORDS = _EDIT_COST
 
 Anchor = tuple[int, int]
 
@@ -35,6 +37,30 @@ class _PrefixMaxima:
         return greatest
 
 
+def most_edits[T](n_words: T) -> T:
+    """How many edits a part of an alignment can hold, since its score may drop at either end and recover later."""
+    return (n_words + 2 * _MAX_DROP) // _EDIT_COST
+
+
+def shared_runs(text: Sequence[int], source: Sequence[int]) -> list[Anchor]:
+    """Sorted anchors at both ends of every run of at least `INTACT_WORDS` that the two have in common."""
+
+    def seeds(words: Sequence[int], side: int) -> Iterator[tuple[int, tuple]]:
+        neighbours = [None, *words] if side < 0 else [*words[INTACT_WORDS:], None]
+        return enumerate(zip(zip(*(words[skip:] for skip in range(INTACT_WORDS))), neighbours))
+
+    anchors = set()
+    for side in (-1, 1):
+        held: dict[tuple, dict[int | None, list[int]]] = {}
+        for place, (seed, neighbour) in seeds(source, side):
+            held.setdefault(seed, {}).setdefault(neighbour, []).append(place)
+        for place, (seed, neighbour) in seeds(text, side):
+            for source_neighbour, source_places in held.get(seed, {}).items():
+                if neighbour is None or neighbour != source_neighbour:
+                    anchors.update((place, source_place) for source_place in source_places)
+    return sorted(anchors)
+
+
 def chains(anchors: list[Anchor]) -> Iterator[list[Anchor]]:
     """Split anchors (place in the text, place in the source), sorted by place, into chains that rise in both.
 
@@ -133,6 +159,6 @@ def align(text: Sequence[int], source: Sequence[int], chain: list[Anchor], min_w
         )
         if found and (joined := _bridged(text, source, found[-1], grown)):
             found[-1] = joined
-        else:
+        elif not found or grown.start < found[-1].start or grown.end > found[-1].end:
             found.append(grown)
     return [alignment for alignment in found if alignment.end - alignment.start >= min_words]

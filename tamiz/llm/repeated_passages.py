@@ -1,11 +1,12 @@
 """Removing passages that a document shares, exactly or nearly, with an earlier one.
 
-Each document offers a sample of its k-mers as seeds. Every later occurrence of a seed is anchored to
-its first, so a passage in a million documents makes a million anchors and not all their pairs. The
-anchors between two documents are chained, and the words along each chain are aligned.
+A first, cheap pass takes out the bulk. Each document offers a sample of its k-mers as seeds. Every later
+occurrence of a seed is anchored to its first, so a passage in a million documents makes a million
+anchors and not all their pairs. The anchors between two documents are chained, and the words along each
+chain are aligned. Runs of the least length that this can miss are matched whole in a second join.
 
-A stretch whose seeds all occur earlier, but scattered, cannot be found as a source that way. All its
-runs of the least length are therefore matched whole in a second join, and no exact repeat escapes.
+Edits can spoil every seed of a sample. What is still uncut is therefore searched again with every k-mer
+as a seed (`shared_stretches`), and chained and aligned in the same way.
 """
 
 import itertools
@@ -18,21 +19,23 @@ from pyspark.sql import functions as F
 
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
 from tamiz.llm.checkpoints import checkpointed
-from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of
-from tamiz.llm.kernels.chaining import align, chains
+from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_binaries
+from tamiz.llm.kernels.chaining import align, chains, shared_runs
+from tamiz.llm.kernels.stretches import CODE
 from tamiz.llm.kernels.words import BETWEEN_SPACES, Numbering, Words, run_hashes, winnow
+from tamiz.llm.shared_stretches import anchors_to, first_holders, stretch_ends
 from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import counted_hot_keys, hot_keys, salted_join
 
-# Alignment compares words by two bytes of their hash. One edit in 65,536 goes unnoticed, among many allowed.
-_CODE = np.dtype("<u2")
+# So many least passage lengths around an anchor hold its square and the stretches that start there.
+_REACH = 3
 _SEEDS = "ARRAY<STRUCT<seed: BIGINT, place: INT>>"
 _PASSAGES = "ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT, source_start: INT, edits: INT>>"
 
 
 @dataclass(frozen=True)
 class Seeding:
-    """A passage has at least `min_words`. Of every `span` words, the smallest hash of `gram` words is a seed."""
+    """A passage has at least `min_words`. The first pass seeds the smallest hash of `gram` words in every `span`."""
 
     min_words: int = 50
     gram: int = 6
@@ -49,26 +52,31 @@ class Seeding:
         return grams.view(np.int64), np.where(first == last, last, -1)
 
 
-def _seeded(texts: DataFrame, seeding: Seeding) -> DataFrame:
-    def seed(batch: pa.RecordBatch) -> list:
+def _coded(texts: DataFrame) -> DataFrame:
+    def code(batch: pa.RecordBatch) -> list:
         words = Words.of(batch["text"], BETWEEN_SPACES)
-        grams, choices = seeding.choices(words.hashes().astype(_CODE), words)
+        return [batch["row_key"], as_binaries(words.hashes().astype(CODE), words.bounds)]
+
+    return map_slices(texts, code, f"row_key {ROW_KEY}, codes BINARY")
+
+
+def _among(coded: DataFrame, wanted: DataFrame) -> DataFrame:
+    chosen = coded.join(broadcast_if_small(checkpointed(wanted.distinct())), "row_key", "left_semi")
+    return chosen.dropDuplicates(["row_key"])
+
+
+def _seeded(coded: DataFrame, seeding: Seeding) -> DataFrame:
+    def seed(batch: pa.RecordBatch) -> list:
+        codes, bounds = from_binaries(batch["codes"], CODE)
+        words = Numbering(bounds)
+        grams, choices = seeding.choices(codes, words)
         chosen = winnow(choices)
         seeds = pa.record_batch({"seed": grams[chosen], "place": words.place_of(chosen)}).to_struct_array()
         periodic = np.zeros(len(batch), bool)
         periodic[words.text_of(np.flatnonzero(words.starts_run(seeding.span) & (choices < 0)))] = True
         return [batch["row_key"], periodic, as_lists(seeds, np.searchsorted(chosen, words.bounds))]
 
-    return map_slices(texts, seed, f"row_key {ROW_KEY}, periodic BOOLEAN, seeds {_SEEDS}")
-
-
-def _coded(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    def code(batch: pa.RecordBatch) -> list:
-        words = Words.of(batch["text"], BETWEEN_SPACES)
-        return [batch["row_key"], as_binaries(words.hashes().astype(_CODE), words.bounds)]
-
-    chosen = texts.join(broadcast_if_small(checkpointed(wanted.distinct())), "row_key", "left_semi")
-    return map_slices(chosen, code, f"row_key {ROW_KEY}, codes BINARY").dropDuplicates(["row_key"])
+    return map_slices(coded, seed, f"row_key {ROW_KEY}, periodic BOOLEAN, seeds {_SEEDS}", "codes", 2**18)
 
 
 def _anchors(seeded: DataFrame) -> DataFrame:
@@ -99,7 +107,7 @@ def _with_excerpts(chained: DataFrame, coded: DataFrame, margin: int) -> DataFra
     hot = counted_hot_keys(chained, "source")
     offset = F.greatest(F.array_min("source_places") - margin, F.lit(0))
     length = F.array_max("source_places") + margin - offset
-    excerpt = F.substring("codes", offset * _CODE.itemsize + 1, length * _CODE.itemsize)
+    excerpt = F.substring("codes", offset * CODE.itemsize + 1, length * CODE.itemsize)
     chain = F.struct(
         "places",
         "source_places",
@@ -119,7 +127,7 @@ def _aligned_passages(codes: np.ndarray, found_chains: list[dict], min_words: in
         if chain["excerpt"] is None or covered[max(places[0] - min_words, 0) : places[-1] + min_words].all():
             continue
         anchors = [(place, source_place - offset) for place, source_place in zip(places, chain["source_places"])]
-        for match in align(text, np.frombuffer(chain["excerpt"], _CODE).tolist(), anchors, min_words):
+        for match in align(text, np.frombuffer(chain["excerpt"], CODE).tolist(), anchors, min_words):
             if not covered[match.start : match.end].all():
                 covered[match.start : match.end] = True
                 passages.append((match.start, match.end, chain["source_id"], match.source_start + offset, match.edits))
@@ -146,7 +154,7 @@ def _aligned(documents: DataFrame, seeding: Seeding) -> DataFrame:
 
     def align_all(batch: pa.RecordBatch) -> list:
         passages, starts = [], []
-        codes = [np.frombuffer(coded, _CODE) for coded in batch["codes"].to_pylist()]
+        codes = [np.frombuffer(coded, CODE) for coded in batch["codes"].to_pylist()]
         for own_codes, found_chains in zip(codes, batch["chains"].to_pylist()):
             own_passages, covered = _aligned_passages(own_codes, found_chains or [], seeding.min_words)
             anchored = [place for chain in found_chains or [] for place in chain["places"]]
@@ -172,6 +180,65 @@ def _exact_passages(anchors: DataFrame, min_words: int) -> DataFrame:
     ).selectExpr("row_key", "start", "end", "source.doc_id AS source_id", "source_start", "0 AS edits")
 
 
+def _sampled_repeats(coded: DataFrame, seeding: Seeding) -> DataFrame:
+    """The `passages` per `row_key` that a sample of the seeds leads to, and all exact ones."""
+    seeded = _seeded(coded, seeding)
+    chained = checkpointed(_chained(_anchors(seeded)))
+    involved = chained.select(F.explode(F.array("row_key", "source")).alias("row_key"))
+    coded = _among(coded, involved.union(seeded.where("periodic").select("row_key")))
+    excerpts = _with_excerpts(chained, coded, margin=2 * seeding.min_words)
+    aligned = checkpointed(_aligned(coded.join(excerpts, "row_key", "left"), seeding))
+    exact = _exact_passages(_anchors(aligned), seeding.min_words)
+    passages = aligned.select("row_key", F.inline("passages")).unionByName(exact)
+    in_order = F.sort_array(F.collect_list(F.struct(*passages.columns[1:])))
+    return passages.groupBy("row_key").agg(in_order.alias("passages"))
+
+
+def _completed_passages(codes: np.ndarray, known: list[dict], found_chains: list[dict], min_words: int) -> list[tuple]:
+    """The `known` passages of one document, and those along all the runs that it shares with each chain's excerpt."""
+    text, covered = codes.tolist(), np.zeros(len(codes), bool)
+    passages = [tuple(passage.values()) for passage in known]
+    for start, end, *_ in passages:
+        covered[start:end] = True
+    for chain in sorted(found_chains, key=lambda chain: -len(chain["places"])):
+        places, offset = chain["places"], chain["offset"]
+        if covered[max(places[0] - min_words, 0) : places[-1] + 2 * min_words].all():
+            continue
+        source, skipped = np.frombuffer(chain["excerpt"], CODE).tolist(), max(places[0] - _REACH * min_words, 0)
+        shared = shared_runs(text[skipped : places[-1] + _REACH * min_words], source)
+        given = [(place, source_place - offset) for place, source_place in zip(places, chain["source_places"])]
+        for anchors in (*chains([(place + skipped, source_place) for place, source_place in shared]), given):
+            for start, end, source_start, _, edits in align(text, source, anchors, min_words):
+                if not covered[start:end].all():
+                    covered[start:end] = True
+                    passages = [passage for passage in passages if passage[0] < start or passage[1] > end]
+                    passages.append((start, end, chain["source_id"], source_start + offset, edits))
+    return passages
+
+
+def _completed(found: DataFrame, anchors: DataFrame, coded: DataFrame, min_words: int) -> DataFrame:
+    """The stored repeats `found`, with the passages that these anchors lead to."""
+
+    def align_all(batch: pa.RecordBatch) -> list:
+        passages = [
+            _completed_passages(np.frombuffer(row["codes"], CODE), row["passages"] or [], row["chains"], min_words)
+            for row in batch.to_pylist()
+        ]
+        return [batch["row_key"], passages]
+
+    chained = checkpointed(_chained(anchors))
+    if chained.isEmpty():
+        return found
+    coded = _among(coded, chained.select(F.explode(F.array("row_key", "source")).alias("row_key")))
+    excerpts = _with_excerpts(chained, coded, margin=_REACH * min_words)
+    documents = excerpts.join(coded, "row_key").join(found, "row_key", "left")
+    # Few bytes take long to align here, so the number of tasks must not follow from their size.
+    documents = documents.repartition(int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_key")
+    aligned = map_slices(documents, align_all, f"row_key {ROW_KEY}, completed {_PASSAGES}", "codes", 2**17)
+    passages = F.coalesce(F.sort_array("completed"), "passages").alias("passages")
+    return checkpointed(found.join(aligned, "row_key", "full").select("row_key", passages).where("size(passages) > 0"))
+
+
 def find_repeats(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """One row per document that repeats an earlier one in part or whole: its `row_key` and its `passages`.
 
@@ -180,20 +247,13 @@ def find_repeats(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     to `end` (from 0, end excluded), `source_id`, `source_start` and `edits`, at most one per five words.
 
     Once the passages are cut, no run of `min_words` of the input is left intact in two documents.
-    An inexact repeat is found if one of its seeds survived the edits. Repeats within one document are
-    left alone, rows equal in id and text count as one document, and a null text has no passages.
+    An inexact repeat is compared with the first document that shares the seeds at its ends. Repeats within one
+    document are left alone, rows equal in id and text count as one document, and a null text has no passages.
     """
-    texts = texts_of(docs, row_key())
-    seeded = checkpointed(_seeded(texts, seeding))
-    chained = checkpointed(_chained(_anchors(seeded)))
-    involved = chained.select(F.explode(F.array("row_key", "source")).alias("row_key"))
-    coded = checkpointed(_coded(texts, involved.union(seeded.where("periodic").select("row_key"))))
-    excerpts = _with_excerpts(chained, coded, margin=2 * seeding.min_words)
-    aligned = checkpointed(_aligned(coded.join(excerpts, "row_key", "left"), seeding))
-    exact = _exact_passages(_anchors(aligned), seeding.min_words)
-    passages = aligned.select("row_key", F.inline("passages")).unionByName(exact)
-    in_order = F.sort_array(F.collect_list(F.struct(*passages.columns[1:])))
-    return passages.groupBy("row_key").agg(in_order.alias("passages"))
+    coded, min_words = checkpointed(_coded(texts_of(docs, row_key()))), seeding.min_words
+    found = checkpointed(_sampled_repeats(coded, seeding))
+    ends = checkpointed(stretch_ends(coded.join(broadcast_if_small(found), "row_key", "left"), min_words))
+    return _completed(found, anchors_to(ends, first_holders(ends), min_words), coded, min_words)
 
 
 def _remainder(text: pa.Array, passages: list[dict]) -> str:

@@ -89,6 +89,48 @@ def test_shuffled_and_salted_joins_give_the_same_texts(spark, result, as_if_huge
     assert sorted(map(repr, remove_repeats(table(spark, ROWS[::-1])).collect())) == sorted(map(repr, result))
 
 
+def words_aligned_by_brute_force(text: list[str], source: list[str]) -> set[int]:
+    """The words of a text that align with a source, starting from every five words that are equal in both."""
+    places = itertools.product(range(len(text) - 4), range(len(source) - 4))
+    anchors = [(x, y) for x, y in places if text[x : x + 5] == source[y : y + 5]]
+    matches = (match for chain in chains(anchors) for match in align(text, source, chain, 50))
+    return {word for match in matches for word in range(match.start, match.end)}
+
+
+def words_cut(spark, rows: list[tuple]) -> dict[int, set[int]]:
+    found = remove_repeats(table(spark, rows)).collect()
+    return {row.doc_id: {word for cut in row.passages for word in range(cut.start, cut.end)} for row in found}
+
+
+def edited_copies() -> list[tuple[str, str]]:
+    """Sources and copies that share 50 to 100 words, 5 to 15% of them edited."""
+    pairs = []
+    for n, (n_words, percent, _) in enumerate(itertools.product((50, 55, 60, 75, 100), (5, 10, 15), range(20))):
+        passage = own(f"v{n}x", n_words)
+        copy = edited(passage, n, round(n_words * percent / 100))
+        around = [own(f"{tag}{n}x", 30) for tag in "abcd"]
+        pairs.append((f"{around[0]} {passage} {around[1]}", f"{around[2]} {copy} {around[3]}"))
+    return pairs
+
+
+def missed_copies(spark, pairs: list[tuple[str, str]], earlier: list[str]) -> list[int]:
+    """The copies that are not cut as brute force would cut them. No source may be cut at all."""
+    cut = words_cut(spark, list(enumerate([*earlier, *itertools.chain(*pairs)], start=-len(earlier))))
+    expected = [words_aligned_by_brute_force(copy.split(), source.split()) for source, copy in pairs]
+    assert sum(map(bool, expected)) > len(pairs) / 2 and not any(cut[2 * n] for n in range(len(pairs)))
+    return [n for n, words in enumerate(expected) if cut[2 * n + 1] != words]
+
+
+def test_short_edited_passages_are_cut_as_by_brute_force(spark):
+    assert missed_copies(spark, edited_copies(), earlier=[]) == []
+
+
+def test_five_intact_words_between_edits_are_enough(spark):
+    source = own("w", 59).split()
+    copy = [f"other{n}" if n % 6 == 5 else word for n, word in enumerate(source)]
+    assert words_cut(spark, [(None, " ".join(source)), (1, " ".join(copy))]) == {None: set(), 1: set(range(59))}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).count() == 0
 
