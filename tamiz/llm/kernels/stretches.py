@@ -15,6 +15,7 @@ CODE = np.dtype("<u2")
 SIGNATURE_PARTS = 4
 # Stands for the neighbours of a seed that is needed whatever they are elsewhere.
 VARIED = 0
+_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -78,13 +79,23 @@ class Block(Numbering):
         lengths = ends - starts
         return (self.min_words <= lengths) & (lengths <= self.longest) & self.has_uncut(starts, ends)
 
+    def context_digests(self, seeds: np.ndarray) -> np.ndarray:
+        """For each of these seeds, a hash of all the words on both sides that a stretch can reach from it."""
+        texts, reach = self.texts[seeds], self.longest + most_edits(self.longest)
+        starts = np.maximum(seeds + INTACT_WORDS - reach, self.bounds[texts])
+        ends = np.minimum(seeds + reach, self.bounds[texts + 1])
+        powers, inverses = (np.full(len(self.codes), pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+        totals = np.cumulative_sum(mix(self.codes.astype(np.uint64) + 1) * powers, include_initial=True)
+        return ((totals[ends] - totals[starts]) * inverses[seeds]).view(np.int64)
+
     def describe(self, seeds: np.ndarray, backwards: np.ndarray, seeks: np.ndarray) -> list:
         """Columns that describe `min_words` from each seed on, forwards (0) or backwards (1), and a margin for edits.
 
         The first tells whether the seed stutters: it is one word repeated, which also stands on its outer side.
-        The others hold a hash of seed and direction, the seed's place, an outline with one ASCII character per
-        word, the seeds in it that have an uncut word if it `seeks` a source, and its signatures without and
-        with the margin. Two outlines are no more edits apart than their words.
+        The others hold a hash of seed and direction, the seed's place, the step from word to word, a digest of
+        the context, an outline with one ASCII character per word, the seeds in it that have an uncut word if it
+        `seeks` a source, and its signatures without and with the margin. Two outlines are no more edits apart
+        than their words.
         """
         texts, origins = self.texts[seeds], seeds + backwards * (INTACT_WORDS - 1)
         room = np.where(backwards, origins + 1 - self.bounds[texts], self.bounds[texts + 1] - origins)
@@ -101,6 +112,8 @@ class Block(Numbering):
             (outer != seeds) & (self.seeds[outer] == self.seeds[seeds]),
             self.seeds[seeds].view(np.int64) ^ backwards,
             seeds - self.bounds[texts],
+            1 - 2 * backwards,
+            self.context_digests(seeds),
             as_binaries((codes >> 9).astype(np.uint8), bounds).cast(pa.string()),
             as_lists(steps[is_uncut].astype(np.int32), bounds_of(is_uncut)[bounds]),
             *_signatures(codes[is_near], rows[is_near], len(seeds)),

@@ -6,7 +6,9 @@ anchors and not all their pairs. The anchors between two documents are chained,
 chain are aligned. Runs of the least length that this can miss are matched whole in a second join.
 
 Edits can spoil every seed of a sample. What is still uncut is therefore searched again with every k-mer
-as a seed (`shared_stretches`), and chained and aligned in the same way.
+as a seed (`shared_stretches`), and chained and aligned in the same way. The first holder of a seed settles
+crowds of copies. It may only quote a passage, so what remains goes on to all earlier holders, of which those
+with equal words count as one.
 """
 
 import itertools
@@ -23,7 +25,7 @@ from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_bina
 from tamiz.llm.kernels.chaining import align, chains, shared_runs
 from tamiz.llm.kernels.stretches import CODE
 from tamiz.llm.kernels.words import BETWEEN_SPACES, Numbering, Words, run_hashes, winnow
-from tamiz.llm.shared_stretches import anchors_to, first_holders, stretch_ends
+from tamiz.llm.shared_stretches import anchors_to, first_holders, still_uncut, stretch_ends
 from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import counted_hot_keys, hot_keys, salted_join
 
@@ -247,13 +249,17 @@ def find_repeats(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     to `end` (from 0, end excluded), `source_id`, `source_start` and `edits`, at most one per five words.
 
     Once the passages are cut, no run of `min_words` of the input is left intact in two documents.
-    An inexact repeat is compared with the first document that shares the seeds at its ends. Repeats within one
-    document are left alone, rows equal in id and text count as one document, and a null text has no passages.
+    An inexact repeat is sought in every earlier document, wherever else its seeds occur. It needs five
+    intact words in a row at both ends and in every `min_words`, as fewer edits than one in five leave. Words
+    between two cuts stay if no five in a row tie them to a source. Repeats within one document are
+    left alone, rows equal in id and text count as one document, and a null text has no passages.
     """
     coded, min_words = checkpointed(_coded(texts_of(docs, row_key()))), seeding.min_words
     found = checkpointed(_sampled_repeats(coded, seeding))
     ends = checkpointed(stretch_ends(coded.join(broadcast_if_small(found), "row_key", "left"), min_words))
-    return _completed(found, anchors_to(ends, first_holders(ends), min_words), coded, min_words)
+    found = _completed(found, anchors_to(ends, first_holders(ends), min_words), coded, min_words)
+    further = anchors_to(still_uncut(ends, found), first_holders(ends, "digest"), min_words)
+    return _completed(found, further, coded, min_words)
 
 
 def _remainder(text: pa.Array, passages: list[dict]) -> str:

@@ -177,7 +177,7 @@ def stretch_ends(documents: DataFrame, min_words: int) -> DataFrame:
     seeded = blocks.join(_sifted(blocks, min_words, all_seeds, n_buckets, "seeds"), "block")
     paired = seeded.join(_sifted(seeded, min_words, all_pairs, n_buckets, "pairs"), "block")
     schema = f"row_key {ROW_KEY}, held ARRAY<SHORT>, sought ARRAY<SHORT>, stutters BOOLEAN"
-    schema += ", seed BIGINT, place INT, outline STRING, uncut ARRAY<INT>"
+    schema += ", seed BIGINT, place INT, step INT, digest BIGINT, outline STRING, uncut ARRAY<INT>"
     schema += "".join(f", {side}_{bits} BIGINT" for side in ("sought", "held") for bits in _BITS)
     return _map_blocks(paired, min_words, describe, schema)
 
@@ -189,6 +189,14 @@ def first_holders(ends: DataFrame, *equal_in: str) -> DataFrame:
     return ends.groupBy("seed", *equal_in).agg(earliest).select("seed", "holder")
 
 
+def still_uncut(ends: DataFrame, found: DataFrame) -> DataFrame:
+    """The stretch ends that seek a source, less those `uncut` seeds that lie in the stored `passages` of `found`."""
+    is_inside = f"place + step * at BETWEEN cut.start AND cut.end - {INTACT_WORDS}"
+    uncut = F.expr(f"filter(uncut, at -> exists(passages, cut -> {is_inside}) IS NOT TRUE)")
+    seeking = ends.where("size(uncut) > 0").join(broadcast_if_small(found), "row_key", "left")
+    return seeking.withColumn("uncut", uncut).drop("passages")
+
+
 def anchors_to(ends: DataFrame, holders: DataFrame, min_words: int) -> DataFrame:
     """Stretch ends anchored to each earlier holder that is few enough edits away and has one of their uncut seeds.
 

@@ -131,6 +131,21 @@ def test_five_intact_words_between_edits_are_enough(spark):
     assert words_cut(spark, [(None, " ".join(source)), (1, " ".join(copy))]) == {None: set(), 1: set(range(59))}
 
 
+def test_an_edited_passage_is_cut_although_its_seeds_first_occur_in_quotes(spark):
+    copy = [*SCATTERED[:35], "changed", *SCATTERED[36:], own("r", 10)]
+    rows = [*(row for row in ROWS if row[0] in (20, 21, 22, 23, 30)), (31, " ".join(copy))]
+    assert {doc_id: cut for doc_id, cut in words_cut(spark, rows).items() if cut} == {31: set(range(70))}
+
+
+def test_sources_are_found_behind_documents_that_quote_all_their_parts(spark):
+    pairs, quoting = edited_copies()[::5], []
+    for n, (source, _) in enumerate(pairs):
+        words = source.split()
+        quotes = (f"{' '.join(words[at : at + 20])} {own(f'e{n}x{at}x', 20)}" for at in range(0, len(words), 15))
+        quoting.append(" ".join(quotes))
+    assert missed_copies(spark, pairs, earlier=quoting) == []
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).count() == 0
 
