@@ -74,14 +74,13 @@ class Page:
     def subtrees(self) -> dict[Element, int]:
         """A key for each element that could be part of a template: odd if it looks like text, even if like layout.
 
-        A marked article and its plain paragraphs never could, however often they recur.
+        A marked article and what wraps it never could. Everything inside it counts as text.
         """
         keys = {}
         for element in self.elements:
-            is_prose = element.tag in _PROSE
-            if not element.holds_content and not (element.in_content and is_prose):
+            if not element.holds_content:
                 dominates = 2 * element.n_chars > self.elements[0].n_chars and not element.furniture_names
-                keys[element] = element.digest & ~1 | (is_prose or element.in_content or dominates)
+                keys[element] = element.digest & ~1 | (element.tag in _PROSE or element.in_content or dominates)
         return keys
 
     def main_blocks(self, template: frozenset[int] = frozenset()) -> tuple[list[str], int]:

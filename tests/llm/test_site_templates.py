@@ -42,6 +42,19 @@ def test_a_hot_host_is_split_when_templates_cannot_be_broadcast(spark, as_if_hug
     check_cases(spark)
 
 
+def test_prose_inside_an_article_goes_from_the_text_threshold_up(spark):
+    pages, expected = [], []
+    for wrapper, tag in (("article", "p"), ("article", "h2"), ("main", "li"), ("main", "td")):
+        for n in range(10):
+            own = [f"Post {n}", *[QUOTE] * (n < 5)]
+            notices = ["Subscribe to our newsletter", *["Follow us"] * (n < 6)]
+            blocks = "".join(f"<{tag}>{text}</{tag}>" for text in own + notices)
+            expected.append((len(pages), "\n".join(own), len(notices)))
+            pages.append((len(pages), f"https://{tag}.example/{n}", f"<{wrapper}>{blocks}</{wrapper}>"))
+    extracted = extract_main_text(table(spark, pages, "page_id url html"))
+    assert tuples(extracted, "page_id", "text", "n_template_blocks") == tuples(expected)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, [], "page_id url html")).count() == 0
 
