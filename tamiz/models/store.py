@@ -10,7 +10,7 @@ a refit or a change in the data folder's `topic_names` table can each publish ne
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +75,12 @@ class ModelStore:
         return Saved(loaded, path.removeprefix(f"{self.folder}/"))
 
     def save_trained(self, training: Training, *attachments: Attach) -> Saved[SequenceClassifier]:
-        """Publish the best epoch of a training run, with the run's learning curves next to it."""
+        """Publish the best epoch of a training run, with the run's schedule and learning curves next to it."""
 
         def attach_history(_: SequenceClassifier, path: str) -> None:
-            history = {"best_epoch": training.best_epoch, "epochs": [epoch._asdict() for epoch in training.history]}
+            history = {"best_epoch": training.best_epoch, "steps": training.steps, **asdict(training.schedule)}
+            history |= {"train_reviews": training.train_reviews, "val_reviews": training.val_reviews}
+            history["epochs"] = [epoch._asdict() for epoch in training.history]
             files.write_json(self.spark, f"{path}/history.json", history)
 
         return self.save(training.model, attach_history, *attachments)

@@ -2,22 +2,22 @@
 
 The train reviews are dealt into shards of a few mini-batches each, and the shards into rounds. In a
 round every shard starts from the same weights and runs Adam in its own task; the results are
-averaged, weighted by shard size. An epoch runs all rounds, and so reads every review once. Shards
-follow from review ids and settings alone, so the same data gives the same model on any cluster.
+averaged, weighted by shard size. An epoch runs all rounds, and so reads every review once; four times
+the reviews give it twice the steps. Shards and rounds follow from review ids and settings alone, so the
+same data gives the same model on any cluster.
 """
 
 import copy
 import logging
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,8 @@ from tamiz.kernels.batches import as_padded
 from tamiz.kernels.descent import TALLY_SIZE, Adam, Architecture, Weights, tally
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.word_index import WordIndex
-from tamiz.operators.shards import Shards, shards_of
+from tamiz.operators.rounds import Rounds, Schedule, shards_in, stored_rounds
+from tamiz.operators.shards import Shards
 from tamiz.settings import SEED, TrainingSettings
 
 log = logging.getLogger(__name__)
@@ -48,13 +49,15 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """The outcome of a training run. `model` has the weights of `best_epoch`."""
+    """The outcome of a training run. `model` has the weights of `best_epoch`, which took `steps` in sequence."""
 
     model: SequenceClassifier
     history: list[Epoch]
     best_epoch: int
     train_reviews: int
     val_reviews: int
+    schedule: Schedule
+    steps: int
 
 
 class _Progress(NamedTuple):
@@ -67,7 +70,7 @@ class _Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class _ShardWork:
-    """What a task does with its shard: learn from it, or measure it."""
+    """What a task does with its shards: learn from each, or measure them."""
 
     architecture: Architecture
     frozen: Broadcast
@@ -78,23 +81,25 @@ class _ShardWork:
         return as_padded(batch["ids"], self.length), batch["sentiment_id"].to_numpy()
 
     def learn(self, start: _Progress, learning_rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The shard's running tally, followed by its steps, weights and squares, each times its row count."""
-        random = np.random.default_rng([SEED, start.steps, TaskContext.get().partitionId()])
-        own = copy.deepcopy(start)
+        """Summed over the shards: the running tally, followed by steps, weights and squares, each times the rows."""
+        return sum((self._learn_from(start, learning_rate, *shard) for shard in shards_in(batches)), np.zeros(1))
+
+    def _learn_from(self, start: _Progress, learning_rate: float, number: int, shard: pa.RecordBatch) -> np.ndarray:
+        random, own = np.random.default_rng([SEED, start.steps, number]), copy.deepcopy(start)
         optimiser, running = Adam(own.weights, learning_rate, own.squares, own.steps), np.zeros(TALLY_SIZE)
-        if shard := list(batches):
-            (ids, labels), weights = self._examples(pa.concat_batches(shard)), self.frozen.value | own.weights
-            for rows in np.array_split(random.permutation(len(ids)), math.ceil(len(ids) / self.batch_size)):
-                probabilities, gradients = self.architecture.gradients(weights, ids[rows], labels[rows], random)
-                optimiser.step(gradients)
-                running += tally(probabilities, labels[rows])
+        (ids, labels), weights = self._examples(shard), self.frozen.value | own.weights
+        for rows in np.array_split(random.permutation(len(ids)), math.ceil(len(ids) / self.batch_size)):
+            probabilities, gradients = self.architecture.gradients(weights, ids[rows], labels[rows], random)
+            optimiser.step(gradients)
+            running += tally(probabilities, labels[rows])
         learnt = ([optimiser.steps], *own.weights.values(), *own.squares.values())
         return np.concatenate([running, *(running[0] * np.ravel(values) for values in learnt)])
 
     def measure(self, trained: Weights, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The tally of the shard's rows."""
+        """The tally of the shards' rows."""
         weights, total = self.frozen.value | trained, np.zeros(TALLY_SIZE)
-        for ids, labels in map(self._examples, batches):
+        for _, shard in shards_in(batches):
+            ids, labels = self._examples(shard)
             total += tally(self.architecture.probabilities(weights, ids), labels)
         return total
 
@@ -117,54 +122,48 @@ def train_classifier(
     frozen = {name: matrix for name, matrix in vectors.items() if name not in initial}
     shared = prepared.sparkSession.sparkContext.broadcast(frozen)
     work = _ShardWork(architecture, shared, index.settings.max_length, settings.batch_size)
-    with ExitStack() as cache:
-
-        def dealt(rows: DataFrame, n_rows: float) -> Shards:
-            return cache.enter_context(shards_of(rows, max(math.ceil(n_rows / _shard_rows(settings)), 1)))
-
-        n_rounds = min(math.ceil(n_train / _shard_rows(settings) / settings.copies_per_round), settings.max_rounds)
-        turns = (examples.where(f"is_train AND pmod(xxhash64(review_id), {n_rounds}) = {n}") for n in range(n_rounds))
-        rounds = [dealt(rows, n_train / n_rounds) for rows in turns]
-        validation = dealt(examples.where("NOT is_train"), n_validation)
-        history, best, weights = _run_epochs(rounds, validation, work, initial, settings)
+    shard_rows = settings.steps_per_average * settings.batch_size
+    schedule = Schedule.of(n_train, shard_rows, settings.rounds_per_copy)
+    train, held_out = (examples.where(split).drop("is_train") for split in ("is_train", "NOT is_train"))
+    with (
+        stored_rounds(train, "review_id", schedule) as rounds,
+        stored_rounds(held_out, "review_id", Schedule.of(n_validation, shard_rows, rounds_per_copy=0)) as validation,
+    ):
+        history, best, (weights, _, steps) = _run_epochs(rounds, validation.at_once, work, initial, settings)
     shared.unpersist()
 
     learnt_vectors = {name: weights.pop(name) for name in vectors if name in weights}
     model = SequenceClassifier(architecture, index, vectors | learnt_vectors, weights)
-    return Training(model, history, best.epoch, n_train, n_validation)
-
-
-def _shard_rows(settings: TrainingSettings) -> int:
-    return settings.steps_per_average * settings.batch_size
+    return Training(model, history, best.epoch, n_train, n_validation, schedule, steps)
 
 
 def _run_epochs(
-    rounds: list[Shards], validation: Shards, work: _ShardWork, weights: Weights, settings: TrainingSettings
-) -> tuple[list[Epoch], Epoch, Weights]:
-    """All epochs that were run, the best of them, and its weights."""
+    rounds: Rounds, validation: Shards, work: _ShardWork, weights: Weights, settings: TrainingSettings
+) -> tuple[list[Epoch], Epoch, _Progress]:
+    """All epochs that were run, the best of them, and where it ended."""
     progress = _Progress(weights, {name: np.zeros_like(matrix) for name, matrix in weights.items()}, 0)
-    history, best, best_weights, learning_rate = [], None, weights, settings.learning_rate
+    history, best, best_progress, learning_rate = [], None, progress, settings.learning_rate
     for number in range(1, settings.max_epochs + 1):
         of_train = np.zeros(TALLY_SIZE)
-        for shards in rounds:
+        for shards in rounds.in_turn:
             running, summed = np.split(shards.sum(partial(work.learn, progress, learning_rate)), [TALLY_SIZE])
             weights, squares = (_shaped_like(weights, flat) for flat in np.split(summed[1:] / running[0], 2))
             progress = _Progress(weights, squares, progress.steps + round(summed[0] / running[0]))
             of_train += running
         measure = partial(work.measure, weights)
         if settings.remeasure_train:
-            of_train = sum(shards.sum(measure) for shards in rounds)
+            of_train = rounds.at_once.sum(measure)
         epoch = _epoch(number, of_train, validation.sum(measure))
         history.append(epoch)
         log.info("%s", epoch)
 
         if best is None or epoch.val_loss is None or epoch.val_loss < best.val_loss:
-            best, best_weights = epoch, weights
+            best, best_progress = epoch, progress
         elif number - best.epoch == settings.patience:
             break
         elif number - best.epoch == _STALE_EPOCHS_TO_SLOW_DOWN:
             learning_rate /= 2
-    return history, best, best_weights
+    return history, best, best_progress
 
 
 def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:

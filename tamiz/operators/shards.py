@@ -23,13 +23,13 @@ Summary = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
 @dataclass(frozen=True)
 class Shards:
-    """Reviews dealt into even, randomly ordered partitions that stay cached on the executors."""
+    """Rows that are cached or stored for many passes, in at most `count` even partitions."""
 
     rows: DataFrame
     count: int
 
     def sum(self, summarise: Summary) -> np.ndarray:
-        """Apply `summarise` to every shard and add up the flat arrays it returns.
+        """Apply `summarise` to every partition and add up the flat arrays it returns.
 
         They are added in a tree on the executors, so at most `FAN_IN` arrays are ever collected.
         """

@@ -62,8 +62,8 @@ class TrainingSettings:
     extra pass with its final weights; otherwise they are averaged over its mini-batches.
 
     A copy of the weights takes about `steps_per_average` steps on its own shard of the reviews before
-    the copies are averaged. `copies_per_round` shards make a round, until an epoch has `max_rounds`
-    rounds; a larger corpus then adds copies. Cores and partitions play no part.
+    the copies of a round are averaged. The rounds of an epoch and the copies in a round both grow with
+    the square root of the corpus, in the ratio `rounds_per_copy`. Cores and partitions play no part.
     """
 
     learning_rate: float
@@ -72,8 +72,7 @@ class TrainingSettings:
     patience: int = 3
     remeasure_train: bool = False
     steps_per_average: int = 12
-    copies_per_round: int = 8
-    max_rounds: int = 64
+    rounds_per_copy: float = 1.0
 
 
 CLASSIC_PRUNING = Pruning(min_reviews=2, max_percent=95)

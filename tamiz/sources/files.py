@@ -2,6 +2,9 @@
 
 import json
 import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
@@ -9,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from tamiz.errors import MissingArtifact
 
+_COPY_BUFFER_BYTES = 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -51,6 +56,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Create one file from the bytes of several, which are streamed and never held in memory."""
+    system, location = _locate_editable(spark, path)
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(system.create(location, False)) as whole:
+        for part in parts:
+            source_system, source = _locate(spark, part)
+            with closing(source_system.open(source)) as stream:
+                copy(stream, whole, _COPY_BUFFER_BYTES)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under `parent` for the block, and then remove that folder."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create an indented JSON file with accents unescaped, for people to read and edit."""
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")

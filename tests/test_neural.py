@@ -1,5 +1,6 @@
 """Training the sequence classifiers."""
 
+import itertools
 import json
 import shutil
 from collections import Counter
@@ -86,7 +87,7 @@ def test_training_stops_early_and_saves_the_best_epoch(spark, data_with, out):
 def test_training_repeats_exactly_whatever_the_cores_row_order_and_test_reviews(
     spark, awkward_dir, data_with, configured, monkeypatch
 ):
-    in_several_rounds = replace(TWO_EPOCHS, batch_size=16, steps_per_average=2, copies_per_round=3)
+    in_several_rounds = replace(TWO_EPOCHS, batch_size=16, steps_per_average=2)
 
     def trained(data_dir: str, cores: int):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
@@ -104,12 +105,22 @@ def test_training_repeats_exactly_whatever_the_cores_row_order_and_test_reviews(
 
 def test_the_rounds_of_an_epoch_cover_every_train_review_once(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    settings = replace(CHALLENGER_TRAINING, max_epochs=1, batch_size=16, steps_per_average=1, max_rounds=2)
+    settings = replace(CHALLENGER_TRAINING, max_epochs=1, batch_size=16, steps_per_average=1)
     training = train_classifier(inputs.prepared, PooledLogistic(), *inputs.indexed_vectors(), settings)
     of_truth = [row.probabilities[row.sentiment_id] for row in training.model.classify(inputs.train).collect()]
     assert training.history[0].train_loss == pytest.approx(-np.log(of_truth).mean(), 1e-6)
 
 
+def test_four_times_the_reviews_give_an_epoch_twice_the_steps_and_a_lower_loss(spark, corpus_dir):
+    inputs = Inputs(spark, corpus_dir)
+    settings, words = replace(CHALLENGER_TRAINING, max_epochs=1, steps_per_average=2), inputs.indexed_vectors()
+    parts = (inputs.prepared.where(f"split != 'train' OR pmod(hash(review_id), {n}) = 0") for n in (16, 4, 1))
+    runs = [train_classifier(part, PooledLogistic(), *words, replace(settings, batch_size=8)) for part in parts]
+    for smaller, larger in itertools.pairwise(runs):
+        assert 1.6 < larger.steps / smaller.steps < 2.5 and larger.schedule.copies > smaller.schedule.copies
+        assert larger.history[0].val_loss < smaller.history[0].val_loss
+
+
 def test_the_curves_of_a_gru_are_returned_and_saved_with_its_best_epoch(spark, awkward_dir, out):
     curves = neural.gru_training_history(spark, awkward_dir, out).collect()
     (best,) = (epoch for epoch in curves if epoch.is_best)
