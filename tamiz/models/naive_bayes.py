@@ -140,11 +140,10 @@ class NaiveBayes:
     def _classify_words(models: Mapping[str, "NaiveBayes"], reviews: DataFrame) -> DataFrame:
         fits = {model.column: model.totals for model in models.values()}
         terms = next(iter(models.values())).terms.dropna("all", subset=list(fits))
-        doc_freq = F.coalesce(*(f"{column}.doc_freq" for column in fits)).alias("doc_freq")
-        entries = terms.select("term", doc_freq, *(entry for name in models for entry in models[name]._entries(name)))
+        entries = terms.select("term", *(entry for name in models for entry in models[name]._entries(name)))
         n_bytes = sum(flat_size(fit.n_terms, fit.term_bytes, len(entries.columns)) for fit in fits.values())
         return (
-            Lookup(entries, "term", n_bytes, uses="doc_freq")
+            Lookup(entries, "term", n_bytes)
             .join(reviews, expand=partial(term_frequencies, keep_empty=True))
             .groupBy(*(column for column in reviews.columns if column != "words"))
             .agg(*(model._scores(name).alias(name) for name, model in models.items()))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_SETTING = "spark.tamiz.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 
+# Spark's driver builds all broadcasts of a plan at once. They share this part of its heap, and no plan has more.
+_HEAP_SHARE = 0.25
+_BROADCASTS_PER_PLAN = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -50,9 +53,17 @@ def estimated_size(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of the largest table to broadcast: as configured, or else what the heap of Spark's driver allows."""
+    if (configured := spark.conf.get(BROADCAST_SETTING, None)) is not None:
+        return int(configured)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(int(heap * _HEAP_SHARE / _BROADCASTS_PER_PLAN), MAX_BROADCAST_BYTES)
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether this many bytes may be sent to every executor."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return n_bytes <= broadcast_limit(spark)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

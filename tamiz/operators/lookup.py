@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
 from tamiz.operators.broadcasts import broadcast_if_small, estimated_size, fits_broadcast, measured_size
-from tamiz.operators.skew import HOT_NULL, HotKeys, hot_keys, salted_join
-from tamiz.settings import SEED
-
-_SAMPLE_FRACTION = 0.01
+from tamiz.operators.skew import HOT_NULL, HotKeys, hot_keys, salted_join, sampled_hot_keys
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with a unique key, and its measured size.
 
-    `uses` names a column that tells about how many facts have each key, if the table has one.
+    `uses` names a column with the number of facts that have each key. It suits only a table that was
+    counted from the very facts it is joined to, and that lists all their frequent keys.
     """
 
     rows: DataFrame
@@ -50,7 +48,8 @@ class Lookup:
 
         - A small table is broadcast.
         - For few facts, such as a micro-batch, the entries they need are broadcast if those are small.
-        - Otherwise the facts are expanded once and meet the table in one join, with hot keys salted.
+        - Otherwise the facts are expanded once and meet the table in one join. The keys that are hot
+          among these facts are salted, whether the table has them or not.
 
         `expand` turns a fact into many keyed rows, such as a review into its terms. With `cluster_by`,
         a partition count and a column, the result is partitioned that way; for a broadcast, facts are
@@ -69,8 +68,7 @@ class Lookup:
         return clustered(salted_join(expand(facts), table.rows, self.key, table._hot_keys(facts, expand), how))
 
     def _hot_keys(self, facts: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> HotKeys:
-        """From the table if it knows them, else from a sample. Spark's skew join splits any that both miss."""
+        """How common a key was when the table was fitted says nothing: it may be pruned, new, or on a surge."""
         if self.uses:
             return HOT_NULL | hot_keys(self.rows, self.key, F.col(self.uses))
-        sampled = expand(facts.sample(_SAMPLE_FRACTION, SEED)).groupBy(self.key).count()
-        return hot_keys(sampled, self.key, F.col("count") / _SAMPLE_FRACTION)
+        return sampled_hot_keys(facts, self.key, expand)

@@ -1,15 +1,22 @@
 """Joins whose tasks stay even when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.cluster import small_table
+from tamiz.settings import SEED
 
 ROWS_PER_SALT_SETTING = "spark.tamiz.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 10_000
 
 # Sixteen bytes each. A key that is not among them holds less than one row in this many.
 _MAX_HOT_KEYS = 100_000
+# A key's entry is repeated for each salt, and more salts than a shuffle has partitions spread nothing further.
+_MAX_SALTS = 200_000
+# A sample is drawn in which a key that just fills one salt shows up this often, give or take a tenth.
+_SIGHTINGS_PER_SALT = 100
 
 # Into how many parts a key is split, by the key's digest.
 HotKeys = dict[int, int]
@@ -17,14 +24,18 @@ HotKeys = dict[int, int]
 HOT_NULL: HotKeys = {42: 10_000}
 
 
+def _rows_per_salt(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
 def hot_keys(frequencies: DataFrame, key: str, n_rows: Column) -> HotKeys:
     """The keys with too many rows for one task, from a table with one row per key.
 
     A key is named by its digest, so the result has a fixed size bound however long the keys are.
     """
-    rows_per_salt = int(frequencies.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    rows_per_salt = _rows_per_salt(frequencies.sparkSession)
     hot = frequencies.where(n_rows > rows_per_salt).select(F.xxhash64(key), F.ceil(n_rows / rows_per_salt).alias("n"))
-    return dict(hot.orderBy(F.desc("n")).take(_MAX_HOT_KEYS))
+    return {digest: min(n_salts, _MAX_SALTS) for digest, n_salts in hot.orderBy(F.desc("n")).take(_MAX_HOT_KEYS)}
 
 
 def counted_hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -32,6 +43,15 @@ def counted_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return hot_keys(rows.groupBy(key).count(), key, F.col("count"))
 
 
+def sampled_hot_keys(facts: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame]) -> HotKeys:
+    """The `hot_keys` of `expand(facts)`, for which only a sample of the facts is expanded: by default one in 100.
+
+    A key in twice as many facts as one salt should hold is overlooked with a chance below 1e-14.
+    """
+    fraction = min(_SIGHTINGS_PER_SALT / _rows_per_salt(facts.sparkSession), 1.0)
+    return hot_keys(expand(facts.sample(fraction, SEED)).groupBy(key).count(), key, F.col("count") / fraction)
+
+
 def salted_join(rows: DataFrame, entries: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
     """`rows` joined to `entries` on `key`; `how` is "inner" or "left".
 

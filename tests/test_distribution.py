@@ -1,5 +1,6 @@
 """The building blocks that keep work spread out: lookups, numbering, shards and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tamiz import cluster
 from tamiz.operators import shards
-from tamiz.operators.broadcasts import BROADCAST_SETTING, flat_size, measured_size
+from tamiz.operators.broadcasts import BROADCAST_SETTING, broadcast_limit, flat_size, measured_size
 from tamiz.operators.lookup import Lookup
 from tamiz.operators.ranking import number_rows, number_within
+from tamiz.operators.rounds import Schedule, stored_rounds
 from tamiz.operators.skew import ROWS_PER_SALT_SETTING
 from tests.comparing import assert_same_rows
 
@@ -72,6 +74,13 @@ def test_a_table_is_measured_with_all_that_its_rows_hold(spark):
     assert 50_000 < measured_size(nested) < 55_000
 
 
+@pytest.mark.parametrize(("heap_mb", "limit_mb"), [(768, 24), (65536, 128)])
+def test_broadcasts_are_bounded_by_the_heap_that_builds_them(heap_mb, limit_mb):
+    runtime = SimpleNamespace(getRuntime=lambda: SimpleNamespace(maxMemory=lambda: heap_mb * 2**20))
+    session = SimpleNamespace(conf={}, _jvm=SimpleNamespace(**{"java.lang.Runtime": runtime}))
+    assert broadcast_limit(session) == limit_mb * 2**20
+
+
 def test_numbering_equals_a_window_but_uses_many_tasks(spark, configured):
     rows = spark.range(30_000).selectExpr("id", "least(id % 10, 3) AS day", "xxhash64(id) AS score")
     with configured(UNMERGED_PARTITIONS):
@@ -101,6 +110,26 @@ def test_a_lost_shard_comes_back_with_the_same_rows_in_the_same_order(spark):
         assert dealt.sum(fingerprint) == before
 
 
+def test_rounds_and_copies_grow_alike_without_a_ceiling():
+    assert [(plan.rounds, plan.copies) for plan in (Schedule.of(10 * 4**n, 10) for n in range(16))] == [
+        (2**n, 2**n) for n in range(16)
+    ]
+    rounds = [Schedule.of(n_rows, 10).rounds for n_rows in range(5000)]
+    assert rounds == sorted(rounds) and rounds[0] == 1
+
+
+def test_each_stored_round_reads_only_its_own_rows_and_nothing_is_left_behind(spark):
+    def ids(part) -> list[int]:
+        return [row.id for shard in part.rows.collect() for row in shard.rows]
+
+    with stored_rounds(spark.range(900).selectExpr("id AS key", "id"), "key", Schedule.of(900, 100)) as rounds:
+        stored = [path for part in rounds.in_turn for path in part.rows.inputFiles()]
+        assert [part.rows.count() for part in rounds.in_turn] == [3, 3, 3]
+        assert sorted(stored) == sorted(rounds.at_once.rows.inputFiles())
+        assert sorted(n for part in rounds.in_turn for n in ids(part)) == sorted(ids(rounds.at_once)) == list(range(900))
+    assert not any(Path(path.removeprefix("file://")).exists() for path in stored)
+
+
 def test_outputs_go_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get(cluster.SHARED_FOLDER_SETTING, None) or cluster.shared_folder(spark)
     assert named.rstrip("/") in cluster.output_folder(spark, None)

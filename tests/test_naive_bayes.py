@@ -1,7 +1,12 @@
 """Naive Bayes on a case worked by hand, and the jobs that keep or split up its scores."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tamiz.models.naive_bayes import NaiveBayes
+from tamiz.models.tfidf import Tfidf, with_words
+from tamiz.operators import lookup, skew
+from tamiz.operators.broadcasts import BROADCAST_SETTING
 from tamiz.plans import features, insights, naive_bayes
 from tamiz.sources.versions import Versions
 from tests import awkward_data
@@ -48,3 +53,36 @@ def test_a_rescoring_that_stops_midway_leaves_the_old_scores_and_can_be_rerun(sp
     assert stored.where("old_confidence = new_confidence").count() == len(expected)
     for _ in range(2):
         assert_same_rows(naive_bayes.rescore_after_refresh(spark, awkward_dir, out), expected)
+
+
+UNAIDED = {
+    BROADCAST_SETTING: "0",
+    skew.ROWS_PER_SALT_SETTING: "200",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("word", ["siempre", "novedad", "wab"], ids=["pruned", "unseen", "rare_in_train"])
+def test_a_word_in_every_review_is_spread_over_the_tasks(spark, configured, monkeypatch, word):
+    def reviews(n_rows: int, first_word: str):
+        text = f"concat('{first_word} w', translate(lpad(id % 97, 2, '0'), '0123456789', 'abcdefghij')) AS text_raw"
+        return spark.range(n_rows).selectExpr("id AS review_id", "int(id % 3) AS sentiment_id", text)
+
+    def watched_join(rows, entries, key, hot, how):
+        joins.append(skew.salted_join(rows, entries, key, hot, "left"))
+        return skew.salted_join(rows, entries, key, hot, how)
+
+    def results() -> list:
+        return [model.classify(new).toArrow(), tfidf.weigh(with_words(new)).toArrow()]
+
+    train, new, joins = reviews(300, "siempre"), reviews(16_000, word), []
+    model, tfidf = NaiveBayes.fit(train), Tfidf.fit(with_words(train), [300])
+    by_broadcast = results()
+    monkeypatch.setattr(lookup, "salted_join", watched_join)
+    with configured(UNAIDED):
+        for shuffled, expected, join in zip(results(), by_broadcast, joins, strict=True):
+            assert_same_rows(shuffled, expected)
+            per_task = join.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("term") == word)).collect()
+            assert 0 < max(n for _, n in per_task) < 16_000 / 4
