@@ -1,6 +1,7 @@
 """Text cleaning, and the three ways a review is cut into words: classic, topic and neural."""
 
 import re
+import string
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -33,8 +34,9 @@ _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 _LIKE_A_NEGATION = "".join(f"[{''.join(word[place] for word in NEGATIONS)}]" for place in (0, 1))
 _NEGATION = f"(?={_LIKE_A_NEGATION})(?<!{_WORD_CHARACTER})(?:{'|'.join(NEGATIONS)})(?!{_WORD_CHARACTER})"
 
-# Anything but space, tab, line feed and ASCII punctuation; the apostrophe belongs to its word.
-_NEURAL_TOKEN = r"""[^ \t\n!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~]+"""
+# What separates neural tokens besides the space: ASCII punctuation but the apostrophe, tab and line feed.
+NEURAL_FILTERS = string.punctuation.replace("'", "") + "\t\n"
+_NEURAL_TOKEN = f"[^ {re.escape(NEURAL_FILTERS)}]+"
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -1,12 +1,13 @@
 """Applying both classifiers and the topic model to the same texts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize, small_table
+from tamiz.errors import InvalidInput
 from tamiz.functions.classes import likeliest
 from tamiz.functions.text import clean, has_content
 from tamiz.models.naive_bayes import NaiveBayes
@@ -35,42 +36,69 @@ def classify_with_both(
     )
 
 
+def _position(names: Sequence[str], wanted: str) -> int:
+    """Where a column stands. As in Spark, case does not matter."""
+    found = [place for place, name in enumerate(names) if name.lower() == wanted.lower()]
+    if len(found) != 1:
+        raise InvalidInput(f"the table should have one column {wanted}, but has the columns {', '.join(names)}")
+    return found[0]
+
+
 @dataclass(frozen=True)
 class Scorer:
-    """Fitted models and their champion, ready to score any number of tables. It never refits."""
+    """Fitted models and their champion, ready to score any number of tables. It never refits.
+
+    While a table is scored its columns go by their position, so they may have any name. Only one that
+    the decision record has too is refused, before any work is done; a `prefix` for the record avoids that.
+    """
 
     naive_bayes: NaiveBayes
     rival: SequenceClassifier
     champion: str
     topics: TopicModel | None = None
 
-    def score(self, reviews: DataFrame, key: str, text: str = "text", clean_first: bool = False) -> DataFrame:
+    def _record(self) -> dict[str, Column]:
+        fields = decisions.verdict(self.champion, self.rival.name)
+        if self.topics:
+            fields |= {name: F.col(name) for name in ("tema_id", "tema_nombre")}
+        fields |= decisions.flags(self.champion, self.rival.name)
+        return {"error": F.col("error")} | {name: F.when(F.isnull("error"), value) for name, value in fields.items()}
+
+    def _result_names(self, kept: Sequence[str], prefix: str) -> list[str]:
+        record = [prefix + name for name in self._record()]
+        if clashing := [name for name in kept if name.lower() in map(str.lower, record)]:
+            raise InvalidInput(f"both the table and the decision record have {', '.join(clashing)}; choose a prefix")
+        return [*kept, *record]
+
+    def score(
+        self, reviews: DataFrame, key: str, text: str = "text", clean_first: bool = False, prefix: str = ""
+    ) -> DataFrame:
         """Replace each row's text by its decision record. `key` must be unique and filled.
 
         Null or blank text gives a record with only an `error`. Text is scored as sent unless
         `clean_first`, which gives it the markup cleaning that training texts get.
         """
-        carried = [name for name in reviews.columns if name != text]
-        reviews = reviews.withColumn("error", F.when(~has_content(text), decisions.EMPTY_TEXT))
+        own = [f"own_{place}" for place in range(len(reviews.columns))]
+        own[_position(reviews.columns, key)], own[_position(reviews.columns, text)] = "submission_id", "text"
+        kept = {inner: name for inner, name in zip(own, reviews.columns) if inner != "text"}
+        names = self._result_names(list(kept.values()), prefix)
+        reviews = reviews.toDF(*own).withColumn("error", F.when(~has_content("text"), decisions.EMPTY_TEXT))
         if clean_first:
-            reviews = reviews.withColumn(text, clean(text))
-        scored = classify_with_both(self.naive_bayes, self.rival, reviews, key, text)
-        fields = decisions.verdict(self.champion, self.rival.name)
+            reviews = reviews.withColumn("text", clean("text"))
+        scored = classify_with_both(self.naive_bayes, self.rival, reviews, "submission_id", "text")
         if self.topics:
-            scored = self.topics.assign(scored, text)
-            fields |= {name: F.col(name) for name in ("tema_id", "tema_nombre")}
-        fields |= decisions.flags(self.champion, self.rival.name)
-        is_scored = F.isnull("error")
-        unless_error = (F.when(is_scored, value).alias(name) for name, value in fields.items())
-        return scored.select(*carried, "error", *unless_error)
+            scored = self.topics.assign(scored, "text")
+        return scored.select(*kept, *self._record().values()).toDF(*names)
 
-    def annotate(self, rows: DataFrame, text: str = "text", clean_first: bool = False) -> DataFrame:
+    def annotate(self, rows: DataFrame, text: str = "text", clean_first: bool = False, prefix: str = "") -> DataFrame:
         """Every row with all its columns, followed by its decision record. No key is needed."""
+        own = [f"own_{place}" for place in range(len(rows.columns))]
+        names, scored_text = self._result_names(rows.columns, prefix), own[_position(rows.columns, text)]
         # Generated keys are stored first, or a recomputed partition could number its rows differently.
-        keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
+        keyed = materialize(rows.toDF(*own).withColumn("row_key", F.monotonically_increasing_id()))
         tasks = max(keyed.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-        texts = keyed.select("row_key", F.col(text).alias("text")).repartition(tasks, "row_key")
-        return keyed.join(self.score(texts, "row_key", clean_first=clean_first), "row_key").drop("row_key")
+        texts = keyed.select("row_key", scored_text).repartition(tasks, "row_key")
+        return keyed.join(self.score(texts, "row_key", scored_text, clean_first), "row_key").drop("row_key").toDF(*names)
 
     def score_texts(self, spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
         """Decision records for a few texts at hand, each with its `position` and `text`."""

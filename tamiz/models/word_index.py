@@ -3,18 +3,25 @@
 Id 0 is padding and id 1 stands for every word that is unseen or too rare.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tamiz.errors import InvalidInput
 from tamiz.functions.text import neural_tokens
 from tamiz.kernels.batches import PADDING_ID, UNKNOWN_ID, word_ids
+from tamiz.operators.broadcasts import measured_size
+from tamiz.operators.lookup import Lookup
 from tamiz.operators.ranking import number_rows
 from tamiz.settings import SequenceSettings
+from tamiz.sources import files
+from tamiz.sources.versions import read_table
 
 UNKNOWN_WORD = "<OOV>"
+# Every task holds the words in use, as it holds a network's vector for each of them.
+MAX_WORDS_IN_USE = 2_000_000
 
 
 def word_counts(train: DataFrame) -> DataFrame:
@@ -25,6 +32,12 @@ def word_counts(train: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count("*").alias("cnt"), F.min(place).alias("first_seen"))
 
 
+def review_counts(train: DataFrame) -> DataFrame:
+    """Each distinct token as `word`, and the `n_reviews` that have it."""
+    tokens = train.select(F.explode(F.array_distinct(neural_tokens("text_raw"))).alias("word"))
+    return tokens.groupBy("word").agg(F.count("*").alias("n_reviews"))
+
+
 def _by_frequency() -> list[Column]:
     return [F.desc("cnt"), F.col("first_seen")]
 
@@ -73,3 +86,48 @@ class WordIndex:
         """Tokens as exactly `max_length` ids, cut or padded at the end."""
         length = self.settings.max_length
         return F.slice(F.concat(self.encode(tokens), F.array_repeat(F.lit(PADDING_ID), length)), 1, length)
+
+
+@dataclass(frozen=True)
+class SavedIndex:
+    """A whole index in a folder, fitted here or imported: a table of `word` and `idx`, and its settings."""
+
+    words: DataFrame
+    settings: SequenceSettings
+
+    @classmethod
+    def save(cls, words: DataFrame, settings: SequenceSettings, folder: str) -> "SavedIndex":
+        """Write the words, with any further columns, and the settings into a new folder, and open it."""
+        words.write.parquet(f"{folder}/words")
+        files.write_json(words.sparkSession, f"{folder}/sequences.json", asdict(settings))
+        return cls.load(words.sparkSession, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SavedIndex":
+        """Open a saved index."""
+        settings = SequenceSettings(**files.read_json(spark, f"{folder}/sequences.json"))
+        return cls(read_table(spark, "word STRING, idx INT", f"{folder}/words"), settings)
+
+    def head(self) -> WordIndex:
+        """The part that a network needs."""
+        in_use = self.words.where(F.col("idx") <= min(self.settings.max_vocab_size, MAX_WORDS_IN_USE + 1)).toArrow()
+        if len(in_use) > MAX_WORDS_IN_USE:
+            raise InvalidInput(f"a vocabulary limit may leave at most {MAX_WORDS_IN_USE:,} words in use")
+        return WordIndex(in_use.sort_by("idx")["word"].combine_chunks(), self.settings)
+
+    def encode(self, reviews: DataFrame, key: str, text: str) -> DataFrame:
+        """Per unique `key`: the text's padded `ids`, its `n_tokens`, and the `unseen_tokens` that the index lacks.
+
+        Both counts are of the whole text. A word beyond the vocabulary limit is unknown, but not unseen.
+        """
+
+        def each_token(rows: DataFrame) -> DataFrame:
+            return rows.select(key, F.posexplode_outer(neural_tokens(text)).alias("position", "word"))
+
+        texts = reviews.select(key, text)
+        found = Lookup(self.words, "word", measured_size(self.words)).join(texts, expand=each_token)
+        counts = found.groupBy(key).agg(
+            F.expr("int(count(word)) AS n_tokens"), F.expr("int(count(word) - count(idx)) AS unseen_tokens")
+        )
+        ids = self.head().encode_padded(neural_tokens(text)).alias("ids")
+        return texts.join(counts.hint("merge"), key).select(key, ids, "n_tokens", "unseen_tokens")

@@ -119,14 +119,14 @@ def length_histogram(prepared: DataFrame) -> DataFrame:
     return bins.where("n_reviews > 0").withColumn("cumulative_share", up_to_here / F.sum("n_reviews").over(split))
 
 
-def delivery_quality(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+def delivery_quality(parsed: DataFrame, stored: DataFrame, lowest_label: int = 0) -> DataFrame:
     """Per delivered file: good, bad, mislabelled and blank lines, and reviews that `stored` has."""
     good = F.isnull("reason")
     line_counts = {
         "n_lines": F.count("*"),
         "good_lines": F.count_if(good),
         "bad_lines": F.count_if(~good),
-        "bad_labels": F.count_if(good & class_of_rating("label", 0).isNull()),
+        "bad_labels": F.count_if(good & class_of_rating("label", lowest_label).isNull()),
         "blank_texts": F.count_if(good & (F.coalesce(text.clean("text"), F.lit("")) == "")),
     }
     # Bad lines and repeats of a review collapse to one row per file here, so no id is hot in the join.

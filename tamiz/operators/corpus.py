@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize
+from tamiz.errors import InvalidInput
 from tamiz.functions import text
 from tamiz.functions.classes import class_name, class_of_rating
 from tamiz.operators.broadcasts import broadcast_if_small
@@ -28,6 +29,8 @@ def _known_split() -> Column:
 
 
 def _known_label(lowest_label: int) -> Column:
+    if lowest_label not in (0, 1):
+        raise InvalidInput(f"ratings start at 0 or at 1, not at {lowest_label!r}")
     return F.col("label").between(lowest_label, lowest_label + 4)
 
 
@@ -36,9 +39,9 @@ def prepare(raw: DataFrame, lowest_label: int = 0) -> DataFrame:
 
     Ratings run from `lowest_label` in five steps: 0 for a 0-4 scale, 1 for a 1-5 scale.
     """
+    valid = raw.where(_known_split() & _known_label(lowest_label))
     sentiment = class_of_rating("label", lowest_label)
     derived = {"text_raw": text.clean("text"), "sentiment_id": sentiment, "sentiment_label": class_name(sentiment)}
-    valid = raw.where(_known_split() & _known_label(lowest_label))
     return valid.withColumns(derived).withColumnRenamed("label", "label_original").drop("text")
 
 

@@ -1,7 +1,6 @@
 """Jobs that expose each step from raw text to model input, for inspection and for other tools."""
 
 import logging
-from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +11,12 @@ from tamiz.functions import text
 from tamiz.models import embedding
 from tamiz.models.tfidf import with_words
 from tamiz.models.topics import TopicVocabulary, total_count, with_topic_words
-from tamiz.models.word_index import WordIndex, full_index, word_counts
+from tamiz.models.word_index import UNKNOWN_WORD, SavedIndex, WordIndex, full_index, review_counts, word_counts
 from tamiz.operators import index_coverage, sketches, terms
 from tamiz.operators.ranking import number_rows
-from tamiz.plans.inputs import Inputs
-from tamiz.settings import CLASSIC_PRUNING, LONG_SEQUENCES, SHORT_SEQUENCES, TOPIC_PRUNING, Pruning
-from tamiz.sources import files, word_vectors
+from tamiz.plans.inputs import INDEX_FOLDER, Inputs
+from tamiz.settings import CLASSIC_PRUNING, LONG_SEQUENCES, SHORT_SEQUENCES, TOPIC_PRUNING, Pruning, SequenceSettings
+from tamiz.sources import tokenizer_json, word_vectors
 from tamiz.sources.tables import Tables
 from tamiz.sources.versions import Versions, publish_table, read_table
 
@@ -137,12 +136,43 @@ def token_index(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     first. Only words that are `in_use` keep their own id in sequences.
     """
     index = full_index(word_counts(Inputs(spark, data_dir).train), LONG_SEQUENCES)
-    with Versions(spark, f"{output_folder(spark, output_dir)}/token_index").publish() as version:
-        index.write.parquet(f"{version}/words")
-        files.write_json(spark, f"{version}/sequences.json", asdict(LONG_SEQUENCES))
+    with Versions(spark, f"{output_folder(spark, output_dir)}/{INDEX_FOLDER}").publish() as version:
+        SavedIndex.save(index, LONG_SEQUENCES, version)
     return read_table(spark, index.schema, f"{version}/words")
 
 
+def import_tokenizer_json(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str,
+    output_dir: str | None = None,
+    max_length: int = SHORT_SEQUENCES.max_length,
+) -> DataFrame:
+    """Import and save the word index of a `tokenizer.json`, and encode the submissions by it.
+
+    Nothing is fitted, and texts are read as sent. `unseen_tokens` are those that the file does not list.
+    A file that is cut off, lacks its index or cuts texts by other rules is refused. To score with the saved
+    index, pass this job's `output_dir` to `gru_predictions` as `index_dir`.
+    """
+    tokenizer = tokenizer_json.read(spark, tokenizer_file)
+    with Versions(spark, f"{output_folder(spark, output_dir)}/{INDEX_FOLDER}").publish() as version:
+        index = SavedIndex.save(tokenizer.words, SequenceSettings(tokenizer.max_vocab_size, max_length), version)
+        return index.encode(Inputs(spark, data_dir).submissions(), "submission_id", "text")
+
+
+def tokenizer_json_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the whole word index as `tokenizer.json`, import that file, and encode the submissions by it.
+
+    The file lists every train word with its counts, and has the short sequences' vocabulary limit.
+    """
+    train, folder = Inputs(spark, data_dir).train, output_folder(spark, output_dir)
+    index = materialize(full_index(word_counts(train), SHORT_SEQUENCES).join(review_counts(train), "word", "left"))
+    with Versions(spark, f"{folder}/tokenizer").publish() as version:
+        exported = f"{version}/tokenizer.json"
+        tokenizer_json.write(index, exported, SHORT_SEQUENCES.max_vocab_size, UNKNOWN_WORD, train.count())
+    return import_tokenizer_json(spark, data_dir, exported, folder)
+
+
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every review as a fixed number of word ids, with unknown words marked.
 

@@ -27,9 +27,12 @@ from tamiz.sources.versions import Versions, read_table
 
 log = logging.getLogger(__name__)
 
+INDEX_FOLDER = "token_index"
 PREPARED_FOLDER = "prepared"
 # Beside a prepared table: the fingerprints of the tables it was made from.
 SOURCES_FILE = "sources.json"
+# Also beside it: the lowest of the five ratings in those tables.
+RATINGS_FILE = "ratings.json"
 _IMPORTED = Gru(skip_padding=False)
 
 
@@ -46,13 +49,24 @@ class Inputs:
         self.tables = Tables(spark, data_dir)
         self._prepared = prepared
 
+    @cached_property
+    def _prepared_version(self) -> str | None:
+        return Versions(self.spark, f"{self.tables.folder}/{PREPARED_FOLDER}").newest()
+
+    def _recorded(self, name: str) -> dict:
+        path = f"{self._prepared_version}/{name}"
+        return files.read_json(self.spark, path) if self._prepared_version and files.exists(self.spark, path) else {}
+
+    @cached_property
+    def lowest_label(self) -> int:
+        """0, unless the folder's corpus was last prepared as rated 1-5. That holds even once it is out of date."""
+        return self._recorded(RATINGS_FILE).get("lowest_label", 0)
+
     @cached_property
     def _published(self) -> tuple[str | None, dict]:
-        version = Versions(self.spark, f"{self.tables.folder}/{PREPARED_FOLDER}").newest()
-        if not version:
+        if not (version := self._prepared_version):
             return None, {}
-        recorded = f"{version}/{SOURCES_FILE}"
-        sources = files.read_json(self.spark, recorded) if files.exists(self.spark, recorded) else {}
+        sources = self._recorded(SOURCES_FILE)
         if not sources or sources != self.tables.fingerprints(sources):
             log.warning("%s is out of date, so reviews_raw is read instead; run prepare_reviews again", version)
             return None, {}
@@ -75,7 +89,8 @@ class Inputs:
         if path := self.published_path:
             stored = read_table(self.spark, PREPARED_SCHEMA, path)
             return spread(stored, path) if for_text_work else stored
-        return prepare(self.tables.read_spread("reviews_raw") if for_text_work else self.tables.read("reviews_raw"))
+        read = self.tables.read_spread if for_text_work else self.tables.read
+        return prepare(read("reviews_raw"), self.lowest_label)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -115,11 +130,14 @@ class Inputs:
         """The same inputs over `reviews_raw` alone, even if the published table includes the deliveries."""
         if "delivery_lines" not in self._published[1]:
             return self
-        return Inputs(self.spark, self.tables.folder, prepare(self.tables.read_spread("reviews_raw")))
+        return self._over(self.tables.read_spread("reviews_raw"))
 
     def after_deliveries(self) -> "Inputs":
         """The same inputs over the merged corpus."""
-        return Inputs(self.spark, self.tables.folder, prepare(self.merged_raw()))
+        return self._over(self.merged_raw())
+
+    def _over(self, raw: DataFrame) -> "Inputs":
+        return Inputs(self.spark, self.tables.folder, prepare(raw, self.lowest_label))
 
     def balanced_sample(self) -> sampling.Sample:
         """Draw the class-balanced sample that `sample_sizes` asks for."""
@@ -170,7 +188,9 @@ class Inputs:
 
     def indexed_vectors(self, settings: SequenceSettings = LONG_SEQUENCES) -> tuple[WordIndex, Weights]:
         """Fit the word index and look up its pretrained vectors."""
-        index = self.word_index(settings)
+        return self._with_vectors(self.word_index(settings))
+
+    def _with_vectors(self, index: WordIndex) -> tuple[WordIndex, Weights]:
         vectors = embedding.pretrained(index, self.tables.read_spread("word_vector_lines"))
         log.info("%.1f%% of the indexed words have a pretrained vector", embedding.coverage_pct(vectors))
         return index, vectors
@@ -181,4 +201,8 @@ class Inputs:
 
     def imported_gru(self, network: Weights, settings: SequenceSettings = LONG_SEQUENCES) -> SequenceClassifier:
         """A network trained elsewhere, over this corpus's word index and vectors."""
-        return SequenceClassifier(_IMPORTED, *self.indexed_vectors(settings), network)
+        return self.imported_gru_over(network, self.word_index(settings))
+
+    def imported_gru_over(self, network: Weights, index: WordIndex) -> SequenceClassifier:
+        """A network trained elsewhere, over a given word index and the pretrained vectors of its words."""
+        return SequenceClassifier(_IMPORTED, *self._with_vectors(index), network)

@@ -15,7 +15,8 @@ from tamiz.models.assessment import describe, predict
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.store import ModelStore
 from tamiz.models.training import Training, train_classifier
-from tamiz.plans.inputs import Inputs, model_store
+from tamiz.models.word_index import SavedIndex
+from tamiz.plans.inputs import INDEX_FOLDER, Inputs, model_store
 from tamiz.settings import (
     CHALLENGER_TRAINING,
     DIMENSION_DROPOUT,
@@ -27,6 +28,7 @@ from tamiz.settings import (
     SHORT_SEQUENCES,
 )
 from tamiz.sources import metric_files
+from tamiz.sources.versions import Versions
 
 _HISTORY_SCHEMA = (
     "epoch INT, train_loss DOUBLE, val_loss DOUBLE, train_accuracy DOUBLE, val_accuracy DOUBLE,"
@@ -91,13 +93,19 @@ def load_exported_gru(spark: SparkSession, model_dir: str) -> SequenceClassifier
     return model
 
 
-def gru_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gru_predictions(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Classify the validation and test reviews with the imported GRU, giving each class's probability.
 
-    The network comes from `network_weights` and is refused if a tensor is missing or misshapen.
+    The network comes from `network_weights` and is refused if a tensor is missing or misshapen. Its word
+    index is fitted on train, unless `index_dir` is where `token_index` or `import_tokenizer_json` saved one.
     """
     inputs = Inputs(spark, data_dir)
-    return predict(inputs.imported_gru(inputs.checked_network()), inputs.held_out, "split")
+    network = inputs.checked_network()
+    if index_dir:
+        index = SavedIndex.load(spark, Versions(spark, f"{index_dir}/{INDEX_FOLDER}").latest()).head()
+    else:
+        index = inputs.word_index()
+    return predict(inputs.imported_gru_over(network, index), inputs.held_out, "split")
 
 
 def import_network_folder(

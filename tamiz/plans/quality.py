@@ -46,7 +46,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     stars = tables.read("submissions").select("submission_id", "stars").distinct()
-    of_corpus = audit.rating_distribution(tables.read("reviews_raw"), "label", lowest=0)
+    of_corpus = audit.rating_distribution(tables.read("reviews_raw"), "label", Inputs(spark, data_dir).lowest_label)
     of_submissions = audit.rating_distribution(stars, "stars", lowest=1)
     both = of_corpus.select(F.lit("reviews_raw").alias("source"), "*").unionByName(
         of_submissions.withColumn("source", F.lit("submissions"))
@@ -85,8 +85,9 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run it before a merge. `known_reviews` are ids that the corpus already has, which the merge would overwrite.
     """
-    tables = Tables(spark, data_dir)
-    return audit.delivery_quality(deliveries.parse(tables.read_spread("delivery_lines")), tables.read("reviews_raw"))
+    inputs = Inputs(spark, data_dir)
+    parsed = deliveries.parse(inputs.tables.read_spread("delivery_lines"))
+    return audit.delivery_quality(parsed, inputs.tables.read("reviews_raw"), inputs.lowest_label)
 
 
 def leakage_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,45 @@ def test_a_prepared_corpus_is_set_aside_once_the_raw_one_changes(spark, data_wit
     assert "is out of date" in caplog.text
 
 
+def test_a_corpus_rated_from_one_to_five_gets_the_same_classes(spark, awkward_dir, data_with):
+    shifted = [(*row[:2], row[2] + 1 if row[2] in range(5) else 0, *row[3:]) for row in awkward_data.reviews()]
+    data_dir, plain = data_with(reviews_raw=shifted), rows_of(by_sql("prepare_reviews", awkward_dir))
+    expected = [row | {"label_original": row["label_original"] + 1} for row in plain]
+    assert_same_rows(datasets.prepare_reviews(spark, data_dir, data_dir, lowest_label=1), expected)
+
+    # The folder keeps its scale after the prepared table has gone out of date.
+    awkward_data.write(Path(data_dir), reviews_raw=shifted[::-1])
+    assert Inputs(spark, data_dir).published_path is None
+    assert_same_rows(quality.class_distribution(spark, data_dir), by_sql("class_distribution", awkward_dir))
+    assert_same_rows(datasets.prepare_reviews(spark, data_dir), expected)
+    with pytest.raises(InvalidInput, match="ratings start at 0 or at 1"):
+        datasets.prepare_reviews(spark, data_dir, lowest_label=2)
+
+
+def test_rated_submissions_join_train_unless_their_stars_or_their_text_forbid_it(spark, data_with, out):
+    stored = [(1, "Muy  bien", 4, "test"), (2, "", 0, "test"), (3, None, 2, "test"), (4, "x", 5, "train")]
+    sent = [(1, "<b>Muy</b> bien", 5), (2, "muy bien", 5), (3, " ", 1), (4, None, 3), (5, "mal", 0), (6, "mal", None)]
+    rest = awkward_data.submissions()[0][3:]
+    data_dir = data_with(
+        reviews_raw=[(*row, None, None) for row in stored], submissions=[(*row, *rest) for row in sent * 2]
+    )
+    for _ in range(2):
+        extended = datasets.add_rated_submissions(spark, data_dir, out)
+    assert sorted(extended.where("split = 'train'").collect()) == [
+        ("submissions", 2, "train", "muy bien", 5, 2, "POSITIVO"),
+        ("submissions", 4, "train", None, 3, 1, "NEUTRO"),
+    ]
+    assert extended.count() == 5 and (latest(spark, out, "extended") / "reviews" / "split=test").is_dir()
+    quarantine = spark.read.parquet(str(latest(spark, out, "extended") / "quarantine"))
+    assert sorted(quarantine.select("source", "source_id", "text", "reason").collect()) == [
+        ("reviews_raw", 4, "x", "unknown_label"),
+        ("submissions", 1, "<b>Muy</b> bien", "text_in_test"),
+        ("submissions", 3, " ", "text_in_test"),
+        ("submissions", 5, "mal", "unknown_label"),
+        ("submissions", 6, "mal", "unknown_label"),
+    ]
+
+
 def test_a_corpus_with_the_wrong_columns_is_refused(spark, data_with):
     path = f"{data_with()}/reviews_raw.parquet"
     reviews = pq.read_table(path).drop_columns("split")
