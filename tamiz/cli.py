@@ -20,6 +20,7 @@ from tamiz.sources.csv_files import read_foreign_csv
 from tamiz.sources.external import READERS
 from tamiz.sources.tables import SCHEMAS, Tables, topic_key
 from tamiz.streaming.batches import CATCH_UP
+from tamiz.streaming.state import StateSize
 from tamiz.streaming.submissions import start_scoring
 
 FAILED_CHECK = 1
@@ -101,7 +102,7 @@ def _score(arguments: argparse.Namespace) -> int:
     scorer = _scorer(spark, arguments)
     is_csv = arguments.input.lower().endswith(".csv")
     rows = read_foreign_csv(spark, arguments.input) if is_csv else spark.read.parquet(arguments.input)
-    scorer.annotate(rows, arguments.column, arguments.clean_first).write.parquet(arguments.save)
+    scorer.annotate(rows, arguments.column, arguments.clean_first, arguments.prefix).write.parquet(arguments.save)
     return 0
 
 
@@ -111,7 +112,7 @@ def _watch(arguments: argparse.Namespace) -> int:
     scorer = _scorer(spark, arguments)
     arrivals = spark.readStream.schema(SCHEMAS["submissions"]).parquet(arguments.incoming)
     trigger = {"processingTime": arguments.every} if arguments.every else CATCH_UP
-    start_scoring(arrivals, scorer, arguments.output, trigger).awaitTermination()
+    start_scoring(arrivals, scorer, arguments.output, trigger, StateSize(arguments.expected_keys)).awaitTermination()
     return 0
 
 
@@ -144,10 +145,12 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("input")
     score.add_argument("--column", default="text", help="the column that holds the reviews")
     score.add_argument("--clean-first", action="store_true", help="strip markup before scoring")
+    score.add_argument("--prefix", default="", help="put this before the name of every column that scoring adds")
     score.add_argument("--save", required=True, help="the new Parquet folder to write")
     watch.add_argument("--incoming", required=True, help="the folder that files arrive in")
     watch.add_argument("--output", required=True, help="where records and progress are kept")
     watch.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    watch.add_argument("--expected-keys", type=int, default=0, help="how many submissions the stream will ever see")
     return parser
 
 

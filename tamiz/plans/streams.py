@@ -1,6 +1,7 @@
 """Jobs that run a stream over a stored table until it has caught up, and return the stream's table.
 
-Run again with the same `output_dir`, a job resumes where it stopped.
+Run again with the same `output_dir`, a job resumes where it stopped. A stream with state lays it out at
+its first start for `expected_keys` reviews, by default ten times those that it starts with.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,33 @@ from tamiz.settings import GRU, NAIVE_BAYES
 from tamiz.sources.replay import replay
 from tamiz.sources.tables import Tables
 from tamiz.streaming import deliveries, submissions
+from tamiz.streaming.state import StateSize
+
+
+def _arrivals(tables: Tables, folder: str, expected_keys: int | None) -> tuple[DataFrame, StateSize]:
+    state = StateSize.of_backlog(tables.read("submissions"), expected_keys=expected_keys)
+    return replay(tables, "submissions", folder), state
 
 
 def stream_score_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fit_if_missing: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fit_if_missing: bool = False,
+    expected_keys: int | None = None,
 ) -> DataFrame:
     """Score submissions as they arrive with the released models, keeping one decision record for each."""
     inputs = Inputs(spark, data_dir)
     scorer, artifacts = released_scorer(inputs, output_dir, fit_if_missing)
     folder = f"{artifacts}/decision_stream"
-    submissions.start_scoring(replay(inputs.tables, "submissions", folder), scorer, folder).awaitTermination()
+    arrivals, state = _arrivals(inputs.tables, folder, expected_keys)
+    submissions.start_scoring(arrivals, scorer, folder, state=state).awaitTermination()
     return submissions.read_decisions(spark, folder)
 
 
-def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, expected_keys: int | None = None
+) -> DataFrame:
     """Keep hourly counts of predicted sentiment, correcting past hours when late reviews come in.
 
     Hours are in UTC. `n_late` counts submissions that took more than an hour to arrive.
@@ -35,11 +49,14 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output_dir: str
     inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
     model = store.load_or_fit(NaiveBayes, NAIVE_BAYES, inputs.naive_bayes).model
     folder = f"{store.folder}/hourly_stream"
-    submissions.start_hourly_sentiment(replay(inputs.tables, "submissions", folder), model, folder).awaitTermination()
+    arrivals, state = _arrivals(inputs.tables, folder, expected_keys)
+    submissions.start_hourly_sentiment(arrivals, model, folder, state=state).awaitTermination()
     return submissions.read_hourly_sentiment(spark, folder)
 
 
-def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_confusion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, expected_keys: int | None = None
+) -> DataFrame:
     """Keep both classifiers' running confusion matrices against the stars that customers give."""
     inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
     saved = together(
@@ -48,18 +65,22 @@ def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: store.load_or_fit(SequenceClassifier, GRU, lambda: inputs.imported_gru(inputs.checked_network())),
     )
     models, folder = [model for model, _ in saved], f"{store.folder}/confusion_stream"
-    submissions.start_live_confusion(replay(inputs.tables, "submissions", folder), *models, folder).awaitTermination()
+    arrivals, state = _arrivals(inputs.tables, folder, expected_keys)
+    submissions.start_live_confusion(arrivals, *models, folder, state=state).awaitTermination()
     return submissions.read_live_confusion(spark, folder)
 
 
-def stream_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, expected_keys: int | None = None
+) -> DataFrame:
     """Audit arriving reviews day by day: resends, missing and repeated texts, bad ratings and lengths.
 
     `n_rows` includes resends and `n_submissions` does not. `duplicates` are submissions that repeat a text of
     the same day.
     """
     folder = f"{output_folder(spark, output_dir)}/audit_stream"
-    submissions.start_audit(replay(Tables(spark, data_dir), "submissions", folder), folder).awaitTermination()
+    arrivals, state = _arrivals(Tables(spark, data_dir), folder, expected_keys)
+    submissions.start_audit(arrivals, folder, state=state).awaitTermination()
     return submissions.read_audit(spark, folder)
 
 
@@ -71,12 +92,18 @@ def stream_merge_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     return deliveries.read_merged(spark, folder).drop("status")
 
 
-def stream_leakage_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_leakage_watch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, expected_keys: int | None = None
+) -> DataFrame:
     """Raise an alert as soon as a delivery makes train and test share a text that they did not share.
 
     A correction does not withdraw an alert, as a model may already have been trained on the earlier version.
     """
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/leakage_stream"
     lines = replay(inputs.tables, "delivery_lines", folder)
-    deliveries.start_leakage_watch(lines, inputs.before_deliveries().prepared, folder).awaitTermination()
+    backlog = map(inputs.tables.read, ("reviews_raw", "delivery_lines"))
+    state = StateSize.of_backlog(*backlog, expected_keys=expected_keys)
+    stored = inputs.before_deliveries().prepared
+    watch = deliveries.start_leakage_watch(lines, stored, folder, state=state, lowest_label=inputs.lowest_label)
+    watch.awaitTermination()
     return deliveries.read_alerts(spark, folder)

@@ -1,11 +1,14 @@
-"""A table that is updated by key without rewriting all of it.
+"""A table that takes keyed changes at a cost that follows the changes, not the table.
 
-Rows are spread over buckets by a hash of their key. A version holds only the buckets that it
-changed, and a manifest that says which version holds each of the others.
+Rows are spread over buckets by a hash of their key. A bucket is a base and a few small deltas that hold
+the changes since. A version writes only deltas, and a manifest that says which version holds each part.
+Readers merge the deltas in; once they pass a share of their bucket, a new base absorbs them.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,50 +18,120 @@ from tamiz.sources.versions import read_table
 
 MIN_BUCKETS = 8
 ROWS_PER_BUCKET = 1_000_000
+# Buckets fill at the same pace. Each has its own limit, from this share to twice it, so that they take turns.
+DELTA_SHARE = 0.2
+
+# From some rows and all changes to their buckets, in any order, to the rows that result.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class Part(NamedTuple):
+    """A base or a delta of one bucket: the version that wrote it, as a path relative to the root, and its size."""
+
+    version: str
+    n_rows: int
+
+
+def _deltas_to_keep(deltas: list[Part], n_new: int) -> int:
+    """A new delta absorbs the newest ones until the one before it is over twice its size.
+
+    A bucket thus has few deltas, and a change is copied only a logarithmic number of times.
+    """
+    n_kept = len(deltas)
+    while n_kept and deltas[n_kept - 1].n_rows <= 2 * n_new:
+        n_kept -= 1
+        n_new += deltas[n_kept].n_rows
+    return n_kept
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """One state of the table. `homes` gives each filled bucket's version, as a path relative to `root`."""
+    """One state of the table. `bases` and `deltas`, oldest first, list the parts of the buckets that have any."""
 
     spark: SparkSession
     root: str
-    schema: str
     key: str
     n_buckets: int
-    homes: dict[str, str]
+    schema: str
+    change_schema: str | None
+    bases: dict[int, Part]
+    deltas: dict[int, list[Part]]
 
     @classmethod
     def create(cls, rows: DataFrame, key: str, root: str, version: str) -> None:
         """Write the first version, with as many buckets as the number of rows calls for."""
         n_buckets = max(math.ceil(rows.count() / ROWS_PER_BUCKET), MIN_BUCKETS)
-        cls(rows.sparkSession, root, rows.schema.toNullable().toDDL(), key, n_buckets, {}).write(rows, version)
+        empty = cls(rows.sparkSession, root, key, n_buckets, rows.schema.toNullable().toDDL(), None, {}, {})
+        replace(empty, bases=empty._write_bases(rows, version))._write_manifest(version)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, version: str) -> "BucketedTable":
         """The table as that version left it."""
-        return cls(spark, root, **files.read_json(spark, f"{version}/manifest.json"))
+        manifest = files.read_json(spark, f"{version}/manifest.json")
+        bases = {int(bucket): Part(*part) for bucket, part in manifest.pop("bases").items()}
+        deltas = {int(bucket): [Part(*part) for part in parts] for bucket, parts in manifest.pop("deltas").items()}
+        return cls(spark, root, **manifest, bases=bases, deltas=deltas)
+
+    def read(self, merge: Merge) -> DataFrame:
+        """All rows, with all changes."""
+        rows = self._read_bases(self.bases)
+        return merge(rows, self._read("deltas", self.change_schema, self.deltas)) if self.deltas else rows
+
+    def write(self, changes: DataFrame, merge: Merge, version: str) -> None:
+        """Write a new version that includes `changes`. They are read more than once, so should be cached."""
+        arriving = dict(changes.groupBy(self._bucket()).count().collect())
+        due = [bucket for bucket, n_new in arriving.items() if self._is_due(bucket, n_new)]
+        table = replace(self, change_schema=changes.schema.toNullable().toDDL())
+        if due:
+            table = table._compacted(changes.where(self._bucket().isin(due)), due, merge, version)
+        if pending := {bucket: arriving[bucket] for bucket in arriving.keys() - due}:
+            table = table._extended(changes.where(~self._bucket().isin(due)), pending, version)
+        table._write_manifest(version)
+
+    def _is_due(self, bucket: int, n_new: int) -> bool:
+        n_changes = n_new + sum(delta.n_rows for delta in self.deltas.get(bucket, ()))
+        n_stored = self.bases[bucket].n_rows if bucket in self.bases else 0
+        return n_changes > DELTA_SHARE * (1 + bucket / self.n_buckets) * n_stored
+
+    def _compacted(self, changes: DataFrame, buckets: list[int], merge: Merge, version: str) -> "BucketedTable":
+        deltas = dict(self.deltas)
+        earlier = self._read("deltas", self.change_schema, {bucket: deltas.pop(bucket, []) for bucket in buckets})
+        merged = merge(self._read_bases(buckets), changes.unionByName(earlier))
+        return replace(self, bases=self.bases | self._write_bases(merged, version), deltas=deltas)
+
+    def _extended(self, changes: DataFrame, arriving: Mapping[int, int], version: str) -> "BucketedTable":
+        deltas, absorbed = dict(self.deltas), {}
+        for bucket, n_new in arriving.items():
+            parts = deltas.get(bucket, [])
+            n_kept = _deltas_to_keep(parts, n_new)
+            absorbed[bucket] = parts[n_kept:]
+            n_rows = n_new + sum(part.n_rows for part in absorbed[bucket])
+            deltas[bucket] = [*parts[:n_kept], self._part(version, n_rows)]
+        self._write(changes.unionByName(self._read("deltas", self.change_schema, absorbed)), f"{version}/deltas")
+        return replace(self, deltas=deltas)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), self.n_buckets)
 
-    def _read(self, buckets: set[str]) -> DataFrame:
-        paths = (f"{self.root}/{home}/rows/bucket={bucket}" for bucket, home in self.homes.items() if bucket in buckets)
-        return read_table(self.spark, self.schema, *paths)
-
-    def read(self) -> DataFrame:
-        """All rows, by a plain scan."""
-        return self._read(set(self.homes))
-
-    def read_around(self, changes: DataFrame) -> DataFrame:
-        """All rows of the buckets that the keys of `changes` fall into."""
-        return self._read({str(bucket) for (bucket,) in changes.select(self._bucket()).distinct().collect()})
-
-    def write(self, rows: DataFrame, version: str) -> None:
-        """Write a new version in which `rows` replace the buckets that they fall into."""
-        bucketed = rows.withColumn("bucket", self._bucket()).repartition("bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{version}/rows")
-        written = (path.rpartition("=")[2] for path in files.find(self.spark, f"{version}/rows", "bucket=*"))
-        homes = self.homes | dict.fromkeys(written, version.removeprefix(f"{self.root}/"))
-        manifest = {"schema": self.schema, "key": self.key, "n_buckets": self.n_buckets, "homes": homes}
+    def _part(self, version: str, n_rows: int) -> Part:
+        return Part(version.removeprefix(f"{self.root}/"), n_rows)
+
+    def _read(self, kind: str, schema: str, parts: Mapping[int, list[Part]]) -> DataFrame:
+        paths = (f"{self.root}/{part.version}/{kind}/bucket={bucket}" for bucket in parts for part in parts[bucket])
+        return read_table(self.spark, schema, *paths)
+
+    def _read_bases(self, buckets: Iterable[int]) -> DataFrame:
+        return self._read("bases", self.schema, {bucket: [self.bases[bucket]] for bucket in self.bases.keys() & buckets})
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Rebalancing gives a bucket one file, unless it has grown too large for one task."""
+        rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+
+    def _write_bases(self, rows: DataFrame, version: str) -> dict[int, Part]:
+        self._write(rows, f"{version}/bases")
+        written = read_table(self.spark, f"{self.schema}, bucket BIGINT", f"{version}/bases")
+        return {bucket: self._part(version, n_rows) for bucket, n_rows in written.groupBy("bucket").count().collect()}
+
+    def _write_manifest(self, version: str) -> None:
+        manifest = {name: value for name, value in vars(self).items() if name not in ("spark", "root")}
         files.write_json(self.spark, f"{version}/manifest.json", manifest)

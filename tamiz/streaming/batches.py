@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tamiz.cluster import cached
 from tamiz.sources.versions import Versions, read_table, version_number
+from tamiz.streaming.state import STATE_ON_DISK, StateSize
 
 Trigger = Mapping[str, Any]
 
@@ -23,11 +24,7 @@ CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 MERGE_EVERY = 16
 
 _STARTING = threading.Lock()
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def published_batches(spark: SparkSession, folder: str) -> Versions:
@@ -36,16 +33,25 @@ def published_batches(spark: SparkSession, folder: str) -> Versions:
 
 
 def start(
-    stream: DataFrame, folder: str, write: Callable[[DataFrame, str], None], trigger: Trigger, mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    write: Callable[[DataFrame, str], None],
+    trigger: Trigger,
+    state: StateSize | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call `write(batch, path)` for each micro-batch and publish what it wrote. Progress is kept in `folder`.
 
     After a failure Spark offers the last batch again. If it was already published it is only read
-    through, which brings the stream's state up to date.
+    through, which brings the stream's state up to date. `state` is None for a stream that keeps none.
+    It counts at the first start; from then on the stream keeps its partitions, and warns if it outgrows them.
     """
-    output = published_batches(stream.sparkSession, folder)
+    spark, query = stream.sparkSession, None
+    output = published_batches(spark, folder)
 
     def publish_once(batch: DataFrame, number: int) -> None:
+        if state and query:
+            state.warn_if_outgrown(query.lastProgress, folder)
         with cached(batch):
             batch.count()
             if not output.numbered(number):
@@ -53,10 +59,10 @@ def start(
                     write(batch, path)
 
     writer = stream.writeStream.foreachBatch(publish_once).option("checkpointLocation", f"{folder}/progress")
-    # State partitions are never merged at run time, and each has a fixed cost in every batch.
-    one_per_core = {"spark.sql.shuffle.partitions": str(stream.sparkSession.sparkContext.defaultParallelism)}
-    with _unless_configured(stream.sparkSession, _STATE_ON_DISK | one_per_core):
-        return writer.outputMode(mode).trigger(**trigger).start()
+    defaults = STATE_ON_DISK | {_PARTITIONS: spark.sparkContext.defaultParallelism}
+    with _lent(spark, defaults, overrides={_PARTITIONS: state.partitions} if state else {}):
+        query = writer.outputMode(mode).trigger(**trigger).start()
+    return query
 
 
 def _batches_merged_by(number: int) -> int:
@@ -101,6 +107,7 @@ def start_totals(
     tally: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     trigger: Trigger,
+    state: StateSize,
     maxima: Collection[str] = (),
 ) -> StreamingQuery:
     """Keep running totals per key: each batch's `tally` rows are added to the previous batch's totals."""
@@ -113,7 +120,7 @@ def start_totals(
         figures = ((F.max if name in maxima else F.sum)(name).alias(name) for name in rows.columns if name not in keys)
         rows.groupBy(*keys).agg(*figures).write.parquet(path)
 
-    return start(stream, folder, write, trigger)
+    return start(stream, folder, write, trigger, state)
 
 
 def read_totals(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -136,14 +143,18 @@ def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings it lacks. A stream copies them when it starts."""
+def _lent(spark: SparkSession, defaults: Mapping[str, Any], overrides: Mapping[str, Any]) -> Iterator[None]:
+    """Lend the session the `defaults` that it lacks, and all `overrides`. A stream copies them when it starts."""
     with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *overrides)}
+        lent = {**{key: value for key, value in defaults.items() if before[key] is None}, **overrides}
+        for key, value in lent.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key in lent:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

@@ -13,6 +13,7 @@ from tamiz.sources import deliveries
 from tamiz.sources.buckets import BucketedTable
 from tamiz.sources.versions import Versions
 from tamiz.streaming.batches import CATCH_UP, Trigger, append, first_sightings, published_batches, read_appended, start
+from tamiz.streaming.state import StateSize
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,8 @@ def _merged(spark: SparkSession, folder: str) -> BucketedTable:
 def start_merge(lines: DataFrame, initial: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Upsert delivered lines into a stored corpus that starts as `initial`, and quarantine the bad ones.
 
-    A batch rewrites the buckets of the reviews it changes, and publishes them together with its quarantine.
+    A batch publishes its good lines as deltas of the corpus, together with its quarantine. It reads and
+    rewrites stored reviews only in the buckets whose deltas have piled up.
     """
     spark = lines.sparkSession
     if not _initial(spark, folder).newest():
@@ -43,16 +45,16 @@ def start_merge(lines: DataFrame, initial: DataFrame, folder: str, trigger: Trig
         stored, changes = _merged(spark, folder), deliveries.accepted(parsed)
         together(
             spark,
-            lambda: stored.write(corpus.upsert(stored.read_around(changes), changes), path),
+            lambda: stored.write(changes, corpus.upsert, path),
             lambda: append(deliveries.quarantined(parsed), folder, path, "quarantine"),
         )
 
-    return start(deliveries.parse(lines), folder, write, trigger)
+    return start(deliveries.parse(lines), folder, write, trigger, state=None)
 
 
 def read_merged(spark: SparkSession, folder: str) -> DataFrame:
     """The stored corpus of `start_merge` after its newest batch."""
-    return _merged(spark, folder).read()
+    return _merged(spark, folder).read(corpus.upsert)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +85,12 @@ def _new_leaks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def start_leakage_watch(
-    lines: DataFrame, stored: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+    lines: DataFrame,
+    stored: DataFrame,
+    folder: str,
+    trigger: Trigger = CATCH_UP,
+    state: StateSize = StateSize(),
+    lowest_label: int = 0,
 ) -> StreamingQuery:
     """Alert on each text that deliveries put into both train and test, given the `stored` prepared reviews.
 
@@ -103,8 +110,8 @@ def start_leakage_watch(
             log.warning("a delivery makes train and test share %d texts; see %s/alerts", n_alerts, path)
 
     known = spark.readStream.schema(_SIGHTING_SCHEMA).parquet(index.latest())
-    delivered = _sightings(corpus.prepare(deliveries.accepted(deliveries.parse(lines))))
-    return start(_new_leaks(known, delivered), folder, write, trigger, mode="update")
+    delivered = _sightings(corpus.prepare(deliveries.accepted(deliveries.parse(lines)), lowest_label))
+    return start(_new_leaks(known, delivered), folder, write, trigger, state, mode="update")
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,17 +22,26 @@ from tamiz.streaming.batches import (
     start,
     start_totals,
 )
+from tamiz.streaming.state import StateSize
 
 _KEY = "submission_id"
 
 
-def start_scoring(submissions: DataFrame, scorer: Scorer, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def _on_all_cores(batch: DataFrame, state: StateSize) -> DataFrame:
+    """A batch comes in the partitions of the state, which may be too few to keep the cluster busy with scoring."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores, _KEY) if cores > state.partitions else batch
+
+
+def start_scoring(
+    submissions: DataFrame, scorer: Scorer, folder: str, trigger: Trigger = CATCH_UP, state: StateSize = StateSize()
+) -> StreamingQuery:
     """Write one decision record per submission, in the batch that first brings it."""
 
     def write(batch: DataFrame, path: str) -> None:
-        append(scorer.score(batch, _KEY), folder, path, "decisions")
+        append(scorer.score(_on_all_cores(batch, state), _KEY), folder, path, "decisions")
 
-    return start(first_sightings(submissions.select(_KEY, "text"), _KEY), folder, write, trigger)
+    return start(first_sightings(submissions.select(_KEY, "text"), _KEY), folder, write, trigger, state)
 
 
 def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +50,10 @@ def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_hourly_sentiment(
-    submissions: DataFrame, model: NaiveBayes, folder: str, trigger: Trigger = CATCH_UP
+    submissions: DataFrame, model: NaiveBayes, folder: str, trigger: Trigger = CATCH_UP, state: StateSize = StateSize()
 ) -> StreamingQuery:
     """Count predicted classes by the hour submitted. A late arrival corrects its own, past hour."""
+    hour = ["submitted_day", "submitted_hour"]
     timed = submissions.where(text.has_content("text") & F.isnotnull("submitted_at")).select(
         _KEY,
         "text",
@@ -56,9 +66,9 @@ def start_hourly_sentiment(
         events = {name: likeliest("probabilities") == c for c, name in enumerate(per_class("n"))}
         events |= {"n_low_confidence": is_unsure("probabilities"), "n_late": F.col("is_late")}
         counted = (happened.cast("long").alias(name) for name, happened in events.items())
-        return model.classify(batch, "text").select("submitted_day", "submitted_hour", *counted)
+        return model.classify(_on_all_cores(batch, state), "text").select(*hour, *counted)
 
-    return start_totals(first_sightings(timed, _KEY), folder, tally, ["submitted_day", "submitted_hour"], trigger)
+    return start_totals(first_sightings(timed, _KEY), folder, tally, hour, trigger, state)
 
 
 def read_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +78,12 @@ def read_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_live_confusion(
-    submissions: DataFrame, naive_bayes: NaiveBayes, gru: SequenceClassifier, folder: str, trigger: Trigger = CATCH_UP
+    submissions: DataFrame,
+    naive_bayes: NaiveBayes,
+    gru: SequenceClassifier,
+    folder: str,
+    trigger: Trigger = CATCH_UP,
+    state: StateSize = StateSize(),
 ) -> StreamingQuery:
     """Count both models' predictions against the class of the stars that the customer gave."""
     rated = submissions.select(_KEY, "text", class_of_rating("stars", 1).alias("sentiment_id"))
@@ -76,9 +91,10 @@ def start_live_confusion(
     outcome = ["sentiment_id", "nb_id", "gru_id"]
 
     def tally(batch: DataFrame) -> DataFrame:
-        return classify_with_both(naive_bayes, gru, batch, _KEY, "text").selectExpr(*outcome, "1L AS n_reviews")
+        classified = classify_with_both(naive_bayes, gru, _on_all_cores(batch, state), _KEY, "text")
+        return classified.selectExpr(*outcome, "1L AS n_reviews")
 
-    return start_totals(first_sightings(usable, _KEY), folder, tally, outcome, trigger)
+    return start_totals(first_sightings(usable, _KEY), folder, tally, outcome, trigger, state)
 
 
 def read_live_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +103,9 @@ def read_live_confusion(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.cells(evaluation.matrices(totals, {NAIVE_BAYES: "nb_id", GRU: "gru_id"}, count="n_reviews"))
 
 
-def start_audit(submissions: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_audit(
+    submissions: DataFrame, folder: str, trigger: Trigger = CATCH_UP, state: StateSize = StateSize()
+) -> StreamingQuery:
     """Audit each day's arrivals: every row, the first copy of each submission, the first of each text."""
     arrivals = submissions.withColumns({"received_day": utc_day("received_at"), "text": text.clean("text")})
     rows = arrivals.selectExpr("received_day", "1L AS n_rows")
@@ -105,7 +123,7 @@ def start_audit(submissions: DataFrame, folder: str, trigger: Trigger = CATCH_UP
     new_texts = first_sightings(digests, "received_day", "digest").selectExpr("received_day", "1L AS distinct_texts")
     events = rows.unionByName(new_submissions, allowMissingColumns=True)
     events = events.unionByName(new_texts, allowMissingColumns=True)
-    return start_totals(events, folder, lambda batch: batch, ["received_day"], trigger, maxima=["words_max"])
+    return start_totals(events, folder, lambda batch: batch, ["received_day"], trigger, state, maxima=["words_max"])
 
 
 def read_audit(spark: SparkSession, folder: str) -> DataFrame:

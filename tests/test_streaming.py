@@ -7,15 +7,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 
 from tamiz.plans import scoring, streams
 from tamiz.plans.inputs import Inputs
 from tamiz.sources import versions
+from tamiz.sources.replay import replay
 from tamiz.sources.tables import SCHEMAS, Tables
 from tamiz.sources.versions import Versions
-from tamiz.streaming import batches, deliveries
+from tamiz.streaming import batches, deliveries, submissions
 from tamiz.streaming.batches import published_batches
+from tamiz.streaming.state import StateSize
 from tests import awkward_data, brute_force
 from tests.comparing import assert_same_rows, by_sql
 
@@ -53,10 +56,26 @@ def test_restarts_neither_lose_nor_repeat_input(after_two_crashes, awkward_dir,
     assert_same_rows(after_two_crashes(job), by_sql(job.__name__, awkward_dir))
 
 
-def stored_table(spark, folder: str):
-    """The files that the newest manifest lists, read without any help from the library."""
-    manifest = json.loads(Path(published_batches(spark, folder).latest(), "manifest.json").read_text("utf-8"))
-    return spark.read.parquet(*(f"{folder}/{home}/rows/bucket={bucket}" for bucket, home in manifest["homes"].items()))
+def manifest_of(spark, folder: str) -> dict:
+    return json.loads(Path(published_batches(spark, folder).latest(), "manifest.json").read_text("utf-8"))
+
+
+def stored_table(spark, folder: str) -> list[dict]:
+    """The files that the newest manifest lists, read and merged without any help from the library."""
+
+    def rows(kind: str, bucket: str, version: str, n_rows: int) -> list[dict]:
+        part = pq.read_table(f"{folder}/{version}/{kind}/bucket={bucket}", partitioning=None)
+        assert len(part) == n_rows
+        return part.to_pylist()
+
+    manifest = manifest_of(spark, folder)
+    table = {row["review_id"]: row for bucket, part in manifest["bases"].items() for row in rows("bases", bucket, *part)}
+    for bucket, parts in manifest["deltas"].items():
+        for line in (row for part in parts for row in rows("deltas", bucket, *part)):
+            old = table.get(line["review_id"], dict.fromkeys(next(iter(table.values()))) | {"status": "inserted"})
+            if old["line_id"] is None or old["line_id"] < line["line_id"]:
+                table[line["review_id"]] = old | line | {"status": old["status"].replace("kept", "updated")}
+    return list(table.values())
 
 
 def test_a_restarted_merge_stores_every_change_and_each_bad_line_once(spark, after_two_crashes, awkward_dir, out):
@@ -99,7 +118,53 @@ def test_older_lines_that_arrive_later_do_not_win(spark, awkward_dir, arrivals,
     for batch in (lines[30:], lines[1:30], lines[:1]):
         deliveries.start_merge(arrivals(batch), stored, out).awaitTermination()
     assert_same_rows(stored_table(spark, out), by_sql("merge_deliveries", awkward_dir))
-    assert len(list(Path(published_batches(spark, out).latest()).glob("rows/bucket=*"))) == 1
+    assert len(list(Path(published_batches(spark, out).latest()).glob("*/bucket=*"))) == 1
+
+
+def test_a_batch_writes_in_proportion_to_its_lines_until_a_bucket_is_due(spark, arrivals, data_with, out):
+    def rows_written(n_corrections: int) -> int:
+        first = len(lines)
+        for line_id in range(first, first + n_corrections):
+            line = json.dumps({"review_id": line_id * 7919 % 41_000, "text": f"corregida {line_id}", "label": 1})
+            lines.append((line_id, "train.jsonl", line))
+        deliveries.start_merge(arrivals(lines[first:]), stored, out).awaitTermination()
+        written = Path(published_batches(spark, out).latest()).glob("*/bucket=*/*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    reviews, lines = [(n, "texto", 4, "train", None, None) for n in range(40_000)], []
+    stored = Tables(spark, data_with(reviews_raw=reviews)).read("reviews_raw")
+    small_batches = [rows_written(100) for _ in range(5)]
+    assert small_batches[0] == 100 and sum(small_batches) < 3 * 500
+    assert max(map(len, manifest_of(spark, out)["deltas"].values())) <= 3
+
+    assert rows_written(11_000) < 40_000
+    assert 0 < len(manifest_of(spark, out)["deltas"]) < manifest_of(spark, out)["n_buckets"]
+    expected = by_sql("merge_deliveries", data_with(reviews_raw=reviews, delivery_lines=lines))
+    assert_same_rows(stored_table(spark, out), expected)
+    assert_same_rows(deliveries.read_merged(spark, out), expected)
+
+
+def state_partitions(folder: str) -> int:
+    return len(list(Path(folder).glob("*_stream/progress/state/0/[0-9]*")))
+
+
+@pytest.mark.parametrize("cores", [2, 64])
+def test_state_partitions_follow_the_expected_keys_and_not_the_cores(spark, awkward_dir, out, monkeypatch, cores):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    hours = streams.stream_hourly_sentiment(spark, awkward_dir, out, expected_keys=52_000_000)
+    assert state_partitions(out) == 11 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_same_rows(hours, by_sql("stream_hourly_sentiment", awkward_dir))
+
+
+def test_a_backlog_gets_room_to_grow(spark):
+    assert StateSize.of_backlog(spark.range(0)).partitions == 8
+    assert StateSize.of_backlog(spark.range(9_000_000), spark.range(1_000_000)).partitions == 20
+
+
+def test_a_stream_that_outgrows_its_partitions_says_so(spark, awkward_dir, out, caplog):
+    stream = replay(Tables(spark, awkward_dir), "submissions", out)
+    submissions.start_audit(stream, out, state=StateSize(keys_per_partition=1)).awaitTermination()
+    assert "keys in 8 partitions; replay it into a new folder" in caplog.text
 
 
 def test_a_long_stream_is_read_from_few_folders(spark, out, monkeypatch):
