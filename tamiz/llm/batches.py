@@ -1,6 +1,7 @@
 """How texts reach Python: in slices of bounded size, and giant ones cut into chunks for several tasks."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tamiz.llm.checkpoints import checkpointed
+from tamiz.llm.kernels.arrays import run_starts
 
 SLICE_SIZE = 2**20
 ROW_KEY = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
@@ -54,29 +56,57 @@ def _release_freed_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def map_slices(
+def arrow_schema(schema: str) -> pa.Schema:
+    """A schema in Spark's notation as Arrow's."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def as_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
+    """These columns with the types of `schema`. No columns at all give no rows."""
+    return pa.record_batch(list(columns) or [[]] * len(schema), schema=schema)
+
+
+def _map_parts(
     rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Sequence],
+    cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    compute: Callable[[pa.RecordBatch], Iterable],
     schema: str,
-    column: str = "text",
-    size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """Replace each slice of `rows` by the columns that `compute` returns for it, in the order of `schema`.
-
-    A session that does not bound the bytes of an Arrow batch gets a small bound here, and keeps it.
-    """
+    """A session that does not bound the bytes of an Arrow batch gets a small bound here, and keeps it."""
     if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    declared = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column, size):
-            yield pa.record_batch(list(compute(part)) or [[]] * len(arrow_schema), schema=arrow_schema)
+        for part in cut(batches):
+            yield as_batch(compute(part), declared)
         _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable],
+    schema: str,
+    column: str = "text",
+    size: int = SLICE_SIZE,
+) -> DataFrame:
+    """Replace each slice of `rows` by the columns that `compute` returns for it, in the order of `schema`."""
+    return _map_parts(rows, lambda batches: slices(batches, column, size), compute, schema)
+
+
+def map_runs(rows: DataFrame, column: str, compute: Callable[[pa.RecordBatch], Iterable], schema: str) -> DataFrame:
+    """Like `map_slices`, for runs of neighbouring rows that are equal in `column`. A run may come in parts."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in itertools.pairwise([*run_starts(batch[column].to_numpy()), len(batch)]):
+                yield batch.slice(start, end - start)
+
+    return _map_parts(rows, runs, compute, schema)
+
+
 def summed(cells: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
     """Add up rows of `CELLS` in Spark; only the resulting array of this shape is collected."""
     totals = cells.groupBy("cell").sum("value").toArrow()

@@ -17,9 +17,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, where the loss of an executor cannot touch them.
 
     A checkpoint has one file for each task that wrote it, however small. As a scan of a table would,
-    this packs small files together, so a long chain of steps on little data starts few tasks.
+    this packs small files together, so a long chain of steps on little data starts few tasks. The
+    shuffles behind the rows are released at once; Spark would keep them until its next garbage collection.
     """
     stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     return stored.coalesce(files.size_in_bytes(rows.sparkSession, folder) // _BYTES_PER_TASK + 1)
 

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tamiz.llm import (
     decontamination,
+    fill_in_middle,
     licenses,
     lm_scoring,
     near_duplicates,
     piece_encoding,
     quality_classifier,
     quality_rules,
+    repeated_bytes,
     repeated_passages,
     site_templates,
+    spelling_variants,
     token_counts,
     word_frequencies,
 )
@@ -33,7 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the data folder that is about to get costly work on every row."""
     return spread(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
@@ -61,7 +65,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     notices, common = F.col("notices"), [notice.phrase for notice in licenses.COMMON_NOTICES]
     base = F.filter(notices, lambda notice: (notice["edits"] == 0) & notice["phrase"].isin(common))
     likeness = F.transform(notices, lambda notice: 1 - notice["edits"] / F.length(notice["phrase"]))
-    return licenses.find_notices(_texts(spark, data_dir)).select(
+    return licenses.find_notices(read_spread(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -77,7 +81,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quality rules each document fails. `base_failed` marks the too short and the repetitive ones."""
     basic = F.array(F.lit(quality_rules.TOO_SHORT.name), F.lit(quality_rules.REPEATED_PASSAGES.name))
-    return quality_rules.apply_rules(_texts(spark, data_dir)).select(
+    return quality_rules.apply_rules(read_spread(spark, data_dir)).select(
         *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split(),
         F.arrays_overlap("failed_rules", basic).alias("base_failed"),
         "kept",
@@ -90,7 +94,7 @@ def document_lengths(
 ) -> DataFrame:
     """The bytes and the byte-level BPE tokens of each document, and whether it has more than `max_tokens`."""
     transducer = CountingTransducer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    counted = token_counts.count_tokens(_texts(spark, data_dir), transducer)
+    counted = token_counts.count_tokens(read_spread(spark, data_dir), transducer)
     return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
 
 
@@ -99,7 +103,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
     Both learn from all documents but a held-out seventh.
     """
-    docs, is_training = _texts(spark, data_dir), ~_held_out(7)
+    docs, is_training = read_spread(spark, data_dir), ~_held_out(7)
     subwords = Subwords(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     by_words = word_frequencies.fit_and_score(docs, is_training).withColumnRenamed("score", "base_score")
     by_attention = lm_scoring.fit_and_score(docs, subwords, is_training).drop("doc_id").dropDuplicates(["row_key"])
@@ -110,7 +114,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, with a digest of the items they come from."""
-    found = decontamination.find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    found = decontamination.find_contamination(read_spread(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -123,7 +127,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document less the passages of 50 words or more that an earlier one has, and which documents those are."""
-    docs = _texts(spark, data_dir).select("doc_id", "text", F.length("text").alias("chars_before"))
+    docs = read_spread(spark, data_dir).select("doc_id", "text", F.length("text").alias("chars_before"))
     return repeated_passages.remove_repeats(docs).select(
         "doc_id",
         "text",
@@ -136,23 +140,52 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
     """For each document, the smallest id among those that chains of near copies connect it with."""
-    return near_duplicates.find_near_duplicates(_texts(spark, data_dir), Similarity(percent)).drop("row_key")
+    return near_duplicates.find_near_duplicates(read_spread(spark, data_dir), Similarity(percent)).drop("row_key")
 
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
-    return piece_encoding.encode(_texts(spark, data_dir), piece_model(tokenizer_dir))
+    return piece_encoding.encode(read_spread(spark, data_dir), piece_model(tokenizer_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, by a classifier that has not seen the labels of the held-out quarter."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out(4))
-    scored = quality_classifier.classify(_texts(spark, data_dir), labels)
+    scored = quality_classifier.classify(read_spread(spark, data_dir), labels)
     return scored.select("doc_id", _held_out(4), "score", "predicted")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and how many of its blocks belonged to its site's template."""
-    extracted = site_templates.extract_main_text(_texts(spark, data_dir, "pages"))
+    extracted = site_templates.extract_main_text(read_spread(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the commoner word that it may misspell, and the root of its group."""
+    return spelling_variants.group_variants(spelling_variants.letter_runs(read_spread(spark, data_dir)))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and of the text restored from it."""
+    return fill_in_middle.rearrange(read_spread(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def bytes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice, with a digest of the rest."""
+    return repeated_bytes.remove_repeated_bytes(read_spread(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -17,6 +17,15 @@ def unroll(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - bounds_of(sizes)[rows]
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all these columns starts."""
+    is_start = np.zeros(len(columns[0]), bool)
+    is_start[:1] = True
+    for column in columns:
+        is_start[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_start)
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     sums = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)

@@ -41,6 +41,19 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(combined)
 
 
+def byte_run_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of `length` bytes. Runs start as eight bytes and double, so long ones cost little more."""
+    width, padded = min(length, 8), np.append(data, np.zeros(8, np.uint8))
+    hashes = np.ndarray(max(len(data) - width + 1, 0), "<u8", padded, strides=(1,)) & _FIRST_BYTES[width]
+    while width < length:
+        step = min(width, length - width)
+        scrambled = hashes[:-step] * _ODD_MULTIPLIER
+        scrambled ^= scrambled >> np.uint64(29)
+        scrambled += hashes[step:]
+        hashes, width = scrambled, width + step
+    return mix(hashes)
+
+
 @dataclass(frozen=True)
 class Numbering:
     """The words of some texts, numbered in one sequence. `bounds` tells where each text's words start."""
