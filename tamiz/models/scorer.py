@@ -98,7 +98,8 @@ class Scorer:
         keyed = materialize(rows.toDF(*own).withColumn("row_key", F.monotonically_increasing_id()))
         tasks = max(keyed.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
         texts = keyed.select("row_key", scored_text).repartition(tasks, "row_key")
-        return keyed.join(self.score(texts, "row_key", scored_text, clean_first), "row_key").drop("row_key").toDF(*names)
+        records = self.score(texts, "row_key", scored_text, clean_first)
+        return keyed.join(records, "row_key").drop("row_key").toDF(*names)
 
     def score_texts(self, spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
         """Decision records for a few texts at hand, each with its `position` and `text`."""

@@ -121,11 +121,13 @@ class BucketedTable:
         return read_table(self.spark, schema, *paths)
 
     def _read_bases(self, buckets: Iterable[int]) -> DataFrame:
-        return self._read("bases", self.schema, {bucket: [self.bases[bucket]] for bucket in self.bases.keys() & buckets})
+        parts = {bucket: [self.bases[bucket]] for bucket in self.bases.keys() & buckets}
+        return self._read("bases", self.schema, parts)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         """Rebalancing gives a bucket one file, unless it has grown too large for one task."""
-        rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(folder)
 
     def _write_bases(self, rows: DataFrame, version: str) -> dict[int, Part]:
         self._write(rows, f"{version}/bases")

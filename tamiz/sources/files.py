@@ -15,34 +15,35 @@ from tamiz.errors import MissingArtifact
 _COPY_BUFFER_BYTES = 2**20
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _locate_editable(spark: SparkSession, path: str):
     """On a local disk Hadoop keeps a checksum beside each file, which an edit by hand would break."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     has_checksums = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
     return system.getRawFileSystem() if has_checksums else system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern, sorted."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    system, location = locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
@@ -62,7 +63,7 @@ def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
     copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
     with closing(system.create(location, False)) as whole:
         for part in parts:
-            source_system, source = _locate(spark, part)
+            source_system, source = locate(spark, part)
             with closing(source_system.open(source)) as stream:
                 copy(stream, whole, _COPY_BUFFER_BYTES)
 
@@ -71,7 +72,7 @@ def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent` for the block, and then remove that folder."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
     try:
         yield folder

@@ -49,7 +49,7 @@ class StateSize:
         for operator in progress.stateOperators if progress else ():
             if operator.numRowsTotal > operator.numShufflePartitions * self.keys_per_partition:
                 log.warning(
-                    "the stream in %s holds %d keys in %d partitions; replay it into a new folder with more expected keys",
+                    "%s holds %d keys in %d partitions; replay it into a new folder with more expected keys",
                     folder,
                     operator.numRowsTotal,
                     operator.numShufflePartitions,

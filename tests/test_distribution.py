@@ -126,7 +126,7 @@ def test_each_stored_round_reads_only_its_own_rows_and_nothing_is_left_behind(sp
         stored = [path for part in rounds.in_turn for path in part.rows.inputFiles()]
         assert [part.rows.count() for part in rounds.in_turn] == [3, 3, 3]
         assert sorted(stored) == sorted(rounds.at_once.rows.inputFiles())
-        assert sorted(n for part in rounds.in_turn for n in ids(part)) == sorted(ids(rounds.at_once)) == list(range(900))
+        assert sorted(n for part in rounds.in_turn for n in ids(part)) == sorted(ids(rounds.at_once)) == [*range(900)]
     assert not any(Path(path.removeprefix("file://")).exists() for path in stored)
 
 

@@ -69,7 +69,8 @@ def stored_table(spark, folder: str) -> list[dict]:
         return part.to_pylist()
 
     manifest = manifest_of(spark, folder)
-    table = {row["review_id"]: row for bucket, part in manifest["bases"].items() for row in rows("bases", bucket, *part)}
+    bases = (row for bucket, part in manifest["bases"].items() for row in rows("bases", bucket, *part))
+    table = {row["review_id"]: row for row in bases}
     for bucket, parts in manifest["deltas"].items():
         for line in (row for part in parts for row in rows("deltas", bucket, *part)):
             old = table.get(line["review_id"], dict.fromkeys(next(iter(table.values()))) | {"status": "inserted"})
