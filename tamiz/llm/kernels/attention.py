@@ -1,7 +1,7 @@
 """A one-layer causal self-attention language model, small enough to train on and score a whole corpus on CPUs.
 
-The output layer is factored: attention predicts the class of the next token, and the token's share of
-its class comes from corpus counts. The probabilities of all tokens still add up to one.
+The output layer is a hierarchical softmax: the context decides every choice on the way down a tree whose
+leaves are the tokens. The probabilities of all tokens add up to one.
 
 A batch holds many short, overlapping windows, whose attention is one batched matrix product under a
 banded causal mask. Activations are laid out as (feature, window, position).
@@ -15,13 +15,16 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tamiz.llm.kernels.arrays import row_sums
+from tamiz.llm.kernels.arrays import row_sums, run_starts
+from tamiz.llm.kernels.token_tree import Choices, TokenTree
 
 _LOG2_E = math.log2(math.e)
 _MAX_EXPONENT = 40.0
 _MAX_GRADIENT_NORM = 1.0
 _MAX_VECTOR_ENTRY = 2.0
 _STEPS_BETWEEN_CLIPS = 16
+# A node that a batch passes fewer times than this takes smaller steps.
+_NODE_DAMPING = 16
 # Keeps a position that sees nothing but padding from dividing by zero.
 _LEAST_ATTENTION = 1e-30
 
@@ -30,14 +33,15 @@ _LEAST_ATTENTION = 1e-30
 class Architecture:
     """A token is predicted from the `context` tokens before it.
 
-    A window scores `stride` tokens, and overlaps the window before by the context of its first one.
+    A window scores `stride` tokens, and overlaps the window before by the context of its first one. A node
+    of the output tree has `fan_out` branches.
     """
 
     width: int = 8
     context: int = 8
     stride: int = 24
-    n_classes: int = 32
-    windows_per_batch: int = 248
+    fan_out: int = 16
+    windows_per_batch: int = 400
     learning_rate: float = 1.0
 
     def __post_init__(self) -> None:
@@ -59,16 +63,42 @@ class _Forward(NamedTuple):
     attention: np.ndarray
     normaliser: np.ndarray
     hidden: np.ndarray
-    class_weights: np.ndarray
+
+
+class _Softmaxes:
+    """The odds of all branches at some choices, from the `features` of the positions that make them."""
+
+    def __init__(self, output: np.ndarray, choices: Choices, features: np.ndarray) -> None:
+        self.nodes, self.weights, self.features = choices.nodes, output[choices.nodes], features
+        self.odds, fan_out = _exp2(features @ (_LOG2_E * self.weights).mT), output.shape[1]
+        self.totals = self.odds.reshape(-1, fan_out) @ np.ones(fan_out, np.float32)
+        self.taken = np.arange(0, self.odds.size, fan_out) + choices.branches.ravel()
+
+    def log10_probabilities(self) -> np.ndarray:
+        """Of the branch taken at each choice."""
+        return np.log10(self.odds.take(self.taken) / self.totals)
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of the natural-log loss: for each choice's features but the constant one, and for each distinct node."""
+        to_logits = self.odds * (1 / self.totals).reshape(*self.odds.shape[:2], 1)
+        to_logits.ravel()[self.taken] -= 1
+        to_features, to_tiles = to_logits @ self.weights[..., :-1], to_logits.mT @ self.features
+        return to_features.reshape(-1, to_features.shape[-1]), np.add.reduceat(to_tiles, run_starts(self.nodes))
 
 
 def _exp2(logits: np.ndarray) -> np.ndarray:
     """Powers of two, which cost half as much as those of e. In place, and kept away from zero and infinity."""
-    if max(logits.max(), -logits.min()) > _MAX_EXPONENT:
+    if max(logits.max(initial=0), -logits.min(initial=0)) > _MAX_EXPONENT:
         np.clip(logits, -_MAX_EXPONENT, _MAX_EXPONENT, out=logits)
     return np.exp2(logits, out=logits)
 
 
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
+    """Add to rows that may repeat. Viewed as complex numbers, two features are added at a time."""
+    for column, of_column in zip(matrix.view(np.complex64).T, moves.view(np.complex64).T):
+        np.add.at(column, rows, of_column)
+
+
 def _flat(activations: np.ndarray) -> np.ndarray:
     """One matrix of features by the positions of all windows."""
     return activations.reshape(len(activations), -1)
@@ -83,21 +113,16 @@ class AttentionModel:
     """Tokens are ids below `len(token_counts)`. The last id ends a text, and also stands before its start."""
 
     def __init__(self, shape: Architecture, token_counts: np.ndarray, token_groups: np.ndarray, seed: int) -> None:
-        """An untrained model. A class holds tokens of like frequency, and of one group as far as possible."""
+        """An untrained model, which knows the tokens' frequencies. Its first choice is among their groups."""
         self.shape, self.end = shape, len(token_counts) - 1
         self.frequencies = (token_counts + 1) / (token_counts + 1).sum()
-        order = np.lexsort((-token_counts, token_groups))
-        bins = np.empty(len(order), int)
-        bins[order] = (np.cumsum(self.frequencies[order]) - self.frequencies[order]) * shape.n_classes
-        self.classes = np.unique(bins, return_inverse=True)[1]
-        class_shares = np.bincount(self.classes, self.frequencies)
-        self.share_of_class = (self.frequencies / class_shares[self.classes]).astype(np.float32)
-
-        width = shape.width
-        self._shapes = [(len(order), width), (width, width), (shape.context, 1), (len(class_shares), 2 * width + 1)]
+        self.tree = TokenTree(self.frequencies, token_groups, shape.fan_out)
+
+        width, masses = shape.width, self.tree.masses
+        self._shapes = [(len(token_counts), width), (width, width), (shape.context, 1), (*masses.shape, 2 * width + 1)]
         self.parameters = np.random.default_rng(seed).normal(0, 0.1, sum(map(np.prod, self._shapes))).astype("f4")
         self.weights.position_bias[:, 0] = -np.abs(np.arange(shape.context)[::-1] - 1) / 2
-        self.weights.output[:, -1] = np.log(class_shares)
+        self.weights.output[..., -1] = np.log(masses / masses.sum(axis=1, keepdims=True) + _LEAST_ATTENTION)
         # For each place in a context, the pairs of key and query in a window that stand so far apart.
         length = shape.context + shape.stride
         self._diagonals = _flat(np.stack([np.eye(length, shape.stride, -k, "f4") for k in range(shape.context)]))
@@ -144,53 +169,71 @@ class AttentionModel:
         np.matmul(_by_window(inputs), attention, out=_by_window(hidden[width:]))
         normaliser = 1 / (hidden[-1] + _LEAST_ATTENTION)
         hidden[width:] *= normaliser
-        return _Forward(inputs, attention, normaliser, hidden, _exp2(_LOG2_E * weights.output @ _flat(hidden)))
+        return _Forward(inputs, attention, normaliser, hidden)
+
+    def _softmaxes(
+        self, weights: Weights, hidden: np.ndarray, batch: np.ndarray, is_scored: np.ndarray
+    ) -> tuple[_Softmaxes, _Softmaxes, np.ndarray]:
+        """At the root for every position; below it for the scored ones; and the position of each of the latter.
 
-    def _targets(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens to predict, and where their classes stand in a flat matrix of classes by positions."""
-        targets = batch[:, self.shape.context :].ravel()
-        return targets, self.classes.take(targets) * len(targets) + np.arange(len(targets))
+        A position that is not scored has no features. Tiles are padded with one more such position.
+        """
+        targets, scored = batch[:, self.shape.context :].ravel(), np.flatnonzero(is_scored)
+        features = np.zeros((len(targets) + 1, len(hidden)), np.float32)
+        features[:-1] = (_flat(hidden) * is_scored).T
+        later = self.tree.later_choices(targets.take(scored))
+        positions = np.append(scored, len(targets)).take(later.tokens)
+        at_root = _Softmaxes(weights.output, self.tree.first_choices(targets), features[None, :-1])
+        return at_root, _Softmaxes(weights.output, later, features.take(positions, axis=0)), positions.ravel()
 
     def log10_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Of each text with its end. Every token is scored once, with its full context."""
         (windows, scored_bounds), weights, logs = self.windows(tokens, bounds), self.weights, []
         for batch, is_scored in self._batches(windows, np.arange(len(windows))):
-            class_weights, (targets, cells) = self._forward(weights, batch).class_weights, self._targets(batch)
-            of_class = class_weights.take(cells) / class_weights.sum(axis=0)
-            logs.append(np.log10(of_class * self.share_of_class.take(targets)) * is_scored)
+            at_root, below, positions = self._softmaxes(weights, self._forward(weights, batch).hidden, batch, is_scored)
+            of_later = np.bincount(positions, below.log10_probabilities(), len(is_scored) + 1)[:-1]
+            logs.append(at_root.log10_probabilities() * is_scored + of_later)
         return row_sums(np.concatenate(logs), scored_bounds)
 
-    def train(self, tokens: np.ndarray, bounds: np.ndarray, seed: int) -> None:
+    def train(self, tokens: np.ndarray, bounds: np.ndarray, seed: int, rates: tuple[float, float] = (1.0, 0.0)) -> None:
         """One pass of mini-batch gradient descent over all windows of the texts, in random order.
 
+        The learning rate goes evenly from the first of `rates` to the second, as shares of the full one.
         Token vectors are kept within a box. Left to grow, they saturate the attention and training diverges.
         """
         (windows, _), weights = self.windows(tokens, bounds), self.weights
         batch_tokens = self.shape.windows_per_batch * self.shape.stride
-        # Each token's vector moves by about the mean of its gradients in a batch, however common the token is.
+        # Each token's vector and each node moves by about the mean of its gradients in a batch, however common it is.
         token_rates = np.outer(1 / (4 + batch_tokens * self.frequencies), np.ones(self.shape.width)).astype(np.float32)
+        node_rates = (1 / (_NODE_DAMPING + batch_tokens * self.tree.masses.sum(axis=1))).astype(np.float32)
         batches = self._batches(windows, np.random.default_rng(seed).permutation(len(windows)))
-        for step, (batch, is_scored) in enumerate(batches):
-            to_inputs, *dense = self.gradients(weights, batch, is_scored)
-            norm = float(np.sqrt(sum(np.vdot(gradient, gradient) for gradient in dense))) / batch_tokens
-            rate = self.shape.learning_rate / max(norm / _MAX_GRADIENT_NORM, 1)
-            for weight, gradient in zip(weights[1:], dense):
-                weight -= rate / batch_tokens * gradient
+        n_steps = math.ceil(len(windows) / self.shape.windows_per_batch)
+        for step, (share, (batch, is_scored)) in enumerate(zip(np.linspace(*rates, n_steps, False).tolist(), batches)):
+            (to_inputs, *dense, to_nodes), nodes = self.gradients(weights, batch, is_scored)
+            rate = share * self.shape.learning_rate
+            norm = float(np.sqrt(sum(np.vdot(gradient, gradient) for gradient in dense)))
+            for weight, gradient in zip((weights.query, weights.position_bias), dense):
+                weight -= rate / max(norm / _MAX_GRADIENT_NORM, batch_tokens) * gradient
+            norms = np.sqrt(np.einsum("nbf,nbf->n", to_nodes, to_nodes)) * node_rates[nodes]
+            to_nodes *= (rate * node_rates[nodes] / np.maximum(norms / _MAX_GRADIENT_NORM, 1))[:, None, None]
+            weights.output[nodes] -= to_nodes
             to_inputs *= token_rates.take(batch.ravel(), axis=0)
             to_inputs *= -rate
-            # Viewed as complex numbers, two features are added at a time.
-            for column, moves in zip(weights.embedding.view(np.complex64).T, to_inputs.view(np.complex64).T):
-                np.add.at(column, batch.ravel(), moves)
+            _add_rows(weights.embedding, batch.ravel(), to_inputs)
             if step % _STEPS_BETWEEN_CLIPS == 0:
                 np.clip(weights.embedding, -_MAX_VECTOR_ENTRY, _MAX_VECTOR_ENTRY, out=weights.embedding)
 
-    def gradients(self, weights: Weights, batch: np.ndarray, is_scored: np.ndarray) -> Weights:
-        """Of the summed natural-log loss. That of `embedding` is given per position of the batch."""
-        inputs, attention, normaliser, hidden, to_logits = self._forward(weights, batch)
-        width = self.shape.width
-        to_logits *= is_scored / to_logits.sum(axis=0)
-        to_logits.ravel()[self._targets(batch)[1]] -= is_scored
-        to_hidden = (weights.output.T @ to_logits).reshape(hidden.shape)
+    def gradients(self, weights: Weights, batch: np.ndarray, is_scored: np.ndarray) -> tuple[Weights, np.ndarray]:
+        """Of the summed natural-log loss, and the nodes that were passed.
+
+        That of `embedding` is given per position of the batch, and that of `output` for those nodes.
+        """
+        (inputs, attention, normaliser, hidden), width = self._forward(weights, batch), self.shape.width
+        at_root, below, positions = self._softmaxes(weights, hidden, batch, is_scored)
+        to_hidden = np.zeros((len(is_scored) + 1, 2 * width + 2), np.float32)
+        (to_hidden[:-1, :-2], to_root), (to_features, to_nodes) = at_root.gradients(), below.gradients()
+        _add_rows(to_hidden, positions, to_features)
+        to_hidden = (np.ascontiguousarray(to_hidden[:-1, :-1].T) * is_scored).reshape(hidden.shape)
         to_last, to_sums = to_hidden[:width], to_hidden[width:]
         to_sums[-1] = -(to_sums[:-1] * hidden[width:-1]).sum(axis=0)
         to_sums *= normaliser
@@ -204,9 +247,10 @@ class AttentionModel:
         to_inputs += to_scores @ queries
         to_inputs[:, self.shape.context - 1 : -1] += np.ascontiguousarray(to_last.transpose(1, 2, 0))
         to_inputs[batch < 0] = 0
-        return Weights(
+        gradients = Weights(
             to_inputs.reshape(-1, width),
             _flat(to_queries) @ _flat(hidden[:width]).T,
             self._diagonals @ to_scores.sum(axis=0).reshape(-1, 1),
-            to_logits @ _flat(hidden).T,
+            np.concatenate([to_nodes, to_root]),
         )
+        return gradients, np.append(np.unique(below.nodes), at_root.nodes)

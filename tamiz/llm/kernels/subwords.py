@@ -21,8 +21,7 @@ class Subwords:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         if sorted(ranks.values()) != list(range(min(len(ranks), np.iinfo(ID_TYPE).max))):
             raise ValueError(f"{rank_file} must number fewer than 65,536 tokens without gaps")
-        # A very long word is merged in parts, which keeps the time linear.
-        self.encoding = tiktoken.Encoding("words", pat_str=" ?[^ ]{1,64}", mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
         self.starts_word = np.array([token.startswith(b" ") for token in sorted(ranks, key=ranks.get)])
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
