@@ -1,5 +1,6 @@
 """Reading a web page into blocks of text, each tied to the hashes of the element subtrees around it."""
 
+import functools
 import html
 import re
 from collections import Counter
@@ -7,6 +8,8 @@ from dataclasses import dataclass, field
 
 import xxhash
 
+from tamiz.llm.kernels.pages import CONTENT, HEADINGS, PROSE, STORY, Block, Element, Page
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Splits a page at its markup. Comments, declarations and elements that hold no visible text match no group.
 _MARKUP = re.compile(
@@ -16,21 +19,21 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL,
 )
-# No character has such a number, and Python refuses to read the longest of them.
-_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
+# Python refuses to read a number of very many digits. Leading zeros mean nothing, and eight digits name no character.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none")
 
 # HTML elements by the part they play in a page.
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote caption figcaption".split())
 _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
-_CONTENT = frozenset({"article", "main"})
 _BLOCKS = (
-    _PROSE
+    PROSE
     | _FURNITURE
-    | _CONTENT
+    | CONTENT
     | frozenset("body div section ul ol dl table figure address details summary fieldset center hgroup".split())
 )
 _INLINE_FURNITURE = frozenset({"button", "select", "svg"})
-_INLINE_WRAPPERS = frozenset({"span", "ins"})
+_INLINE_WRAPPERS = frozenset("span ins a b i em strong small font label".split())
 _CLOSED_BY_SIBLING = frozenset("li dt dd td th tr".split())
 
 # The words by which a class, id or role marks an element as furniture.
@@ -40,91 +43,47 @@ _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     " header masthead footer contentinfo sidebar complementary widget related share social newsletter"
     " cookie cookies consent notice popup modal comment comments".split()
 )
-# Names that say what an element has or is about, not what it is.
-_DESCRIBING = re.compile(
-    r"(?<![\w-])(?:(?:has|no|with|without|tag|category)[-_][\w-]*|comments[-_](?:open|closed|enabled|disabled))"
+# Words for a shape, a side or a collection, which leave a name's meaning to the word before: "sidebar-right".
+_QUALIFIERS = frozenset(
+    "area bar block body bottom box button buttons container content form icons inner item items left links list"
+    " main media page panel posts articles stories primary right secondary section signup site slot top unit"
+    " wrap wrapper".split()
 )
-# Furniture that holds articles of its own. Under any other, as in "sidebar-layout", an article is the page's.
-_BESIDE_THE_ARTICLE = frozenset("aside nav footer related comment comments".split())
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""")
+# Names that say what an element has or is about, not what it is.
+_DESCRIBING = frozenset("has no with without tag category".split())
+_STORY_NAMES = frozenset("article content entry layout main page post story wrapper".split())
 
 
-@dataclass(eq=False, slots=True)
-class Element:
-    """A block-level element. `digest` hashes its tag and text with those of all elements inside it."""
+def _meaning(attribute: str, name: str) -> frozenset[str]:
+    """The furniture words of one class, id or role, if its last telling word is one: "related-work" has none.
 
-    tag: str
-    parent: "Element | None" = None
-    furniture_names: frozenset[str] = frozenset()
-    in_content: bool = False
-    holds_content: bool = False
-    digest: int = 0
-    n_chars: int = 0
-    parts: list[str] = field(default_factory=list)
+    An id is often made from a heading, and so counts only if all its telling words are.
+    """
+    words = [word for word in re.findall("[a-z]{2,}", name) if word not in _QUALIFIERS]
+    if not words or words[0] in _DESCRIBING:
+        return frozenset()
+    is_furniture = _FURNITURE_NAMES.issuperset(words if attribute == "id" else words[-1:])
+    return _FURNITURE_NAMES.intersection(words) if is_furniture else frozenset()
 
 
-@dataclass
-class Page:
-    """The elements of a page in opening order, and its blocks of text with the element that holds each."""
-
-    elements: list[Element]
-    blocks: list[tuple[Element, str]]
-
-    def subtrees(self) -> dict[Element, int]:
-        """A key for each element that could be part of a template: odd if it looks like text, even if like layout.
-
-        A marked article and what wraps it never could. Everything inside it counts as text.
-        """
-        keys = {}
-        for element in self.elements:
-            if not element.holds_content:
-                dominates = 2 * element.n_chars > self.elements[0].n_chars and not element.furniture_names
-                keys[element] = element.digest & ~1 | (element.tag in _PROSE or element.in_content or dominates)
-        return keys
-
-    def main_blocks(self, template: frozenset[int] = frozenset()) -> tuple[list[str], int]:
-        """The main text, and the number of blocks that lay in a subtree of `template`.
-
-        Furniture that recurs too seldom to be in the template is known by its markup. If the page
-        marks its content, by `article` or else by `main`, what lies outside is left out too.
-        """
-        templated, furniture, inside = set(), set(), {tag: set() for tag in ("article", "main")}
-        keys = self.subtrees() if template else {}
-        for element in self.elements:
-            if element.parent in templated or keys.get(element) in template:
-                templated.add(element)
-            if element.parent in furniture or (element.furniture_names and not element.holds_content):
-                furniture.add(element)
-            for tag, members in inside.items():
-                if element.tag == tag or element.parent in members:
-                    members.add(element)
-        remaining = [block for block in self.blocks if block[0] not in templated]
-        n_templated = len(self.blocks) - len(remaining)
-        scope = inside["article"] - furniture or inside["main"] - furniture or set(self.elements) - furniture
-        return [text for element, text in remaining if element in scope], n_templated
-
-    def digest_of_main_text(self) -> int:
-        """The same for all copies of an article, whatever adverts they came with."""
-        return xxhash.xxh3_64_intdigest("\n".join(self.main_blocks()[0]).encode()) >> 1
-
-
-def _furniture_names(tag: str, attributes: str, in_content: bool) -> frozenset[str]:
-    """What marks an element as furniture. The header of an article holds its headline, and so is none."""
-    names = _FURNITURE & {tag}
-    if attributes and tag != "body":
-        attributes = attributes.lower()
-        own_names = _DESCRIBING.sub("", " ".join(_NAMING.findall(attributes)))
-        names |= _FURNITURE_NAMES.intersection(re.findall("[a-z]+", own_names))
-        if _HIDDEN.search(attributes):
-            names |= {"hidden"}
-    return names - {"header"} if in_content else names
+@functools.lru_cache(maxsize=1024)
+def _furniture_names(tag: str, attributes: str) -> frozenset[str]:
+    """What marks an element as furniture, with `STORY` if another of its names speaks against that."""
+    names, is_story = _FURNITURE & {tag}, False
+    for attribute, value in _ATTRIBUTE.findall(attributes.lower() if tag != "body" else ""):
+        if attribute in ("class", "role") or (attribute == "id" and tag not in HEADINGS):
+            own = value.strip("\"'").split()
+            names = names.union(*(_meaning(attribute, name) for name in own))
+            is_story |= tag not in _FURNITURE and not _STORY_NAMES.isdisjoint(own)
+        elif attribute == "hidden" or (attribute == "style" and _NOT_DISPLAYED.search(value)):
+            return frozenset({"hidden"})
+    return names | {STORY} if names and is_story else names
 
 
 def _is_inline_furniture(tag: str, attributes: str) -> bool:
     """Controls, drawings, adverts and hidden text. Other names, such as "comment" in a code listing, mark none."""
-    if tag in _INLINE_WRAPPERS:
-        names = _furniture_names(tag, attributes, in_content=True)
+    if attributes and tag in _INLINE_WRAPPERS:
+        names = _furniture_names(tag, attributes)
         return "hidden" in names or not names.isdisjoint(_ADVERT_NAMES)
     return tag in _INLINE_FURNITURE
 
@@ -142,7 +101,7 @@ class _Skipped:
             return True
         if closing and not self.n_open[tag]:
             return not around.n_open[tag]
-        if not closing and tag != self.tag and (tag in _CONTENT or around.is_ended_by(tag)):
+        if not closing and tag != self.tag and (tag in CONTENT or around.is_ended_by(tag)):
             return False
         self.n_open[tag] += -1 if closing else 1
         return self.n_open[self.tag] > 0
@@ -153,18 +112,24 @@ class _Reader:
 
     def __init__(self, seed: int) -> None:
         self.seed = seed
-        self.current = Element("", holds_content=True)
+        self.current = Element("")
         self.page = Page([self.current], [])
         self.pending: list[str] = []
+        self.n_plain, self.in_link = 0, False
         self.n_open = dict.fromkeys(_BLOCKS, 0)
 
+    def add_text(self, text: str) -> None:
+        self.pending.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+        if not self.in_link:
+            self.n_plain += len(text.strip())
+
     def end_block(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
                 self.current.parts.append(text)
                 self.current.n_chars += len(text)
-                self.page.blocks.append((self.current, text))
-            self.pending = []
+                self.page.blocks.append(Block(self.current, text, min(self.n_plain, len(text))))
+            self.pending, self.n_plain = [], 0
 
     def is_ended_by(self, tag: str) -> bool:
         """Whether the current element ends where a block with this tag starts."""
@@ -174,15 +139,18 @@ class _Reader:
         self.end_block()
         while self.is_ended_by(tag):
             self.close(self.current.tag)
-        parent = self.current
-        names = _furniture_names(tag, attributes, parent.in_content)
-        self.current = Element(tag, parent, names, parent.in_content or tag in _CONTENT)
+        parent, names = self.current, _furniture_names(tag, attributes)
+        if parent.in_content and "header" in names:
+            names = frozenset()
+        self.current = Element(tag, parent, len(self.page.blocks), names, parent.in_content or tag in CONTENT)
         self.page.elements.append(self.current)
         self.n_open[tag] += 1
 
     def close(self, tag: str) -> None:
         self.end_block()
+        self.in_link, self.page.elements[0].end = False, len(self.page.blocks)
         while (closed := self.current).parent:
+            closed.end = len(self.page.blocks)
             content = "\0".join([closed.tag, *closed.parts]).encode()
             closed.digest = xxhash.xxh3_64_intdigest(content, self.seed) >> 1
             self.current = closed.parent
@@ -193,28 +161,14 @@ class _Reader:
                 break
 
 
-def _protect_content(page: Page) -> None:
-    """Mark the article and all that wraps it. If every article seems to be furniture, the longest is not."""
-    names_around: dict[Element | None, frozenset[str]] = {None: frozenset()}
-    for element in page.elements:
-        names_around[element] = names_around[element.parent] | element.furniture_names
-    marked = [e for e in page.elements if e.tag in _CONTENT and names_around[e].isdisjoint(_BESIDE_THE_ARTICLE)]
-    content = [element for element in marked if not names_around[element]]
-    if not any(element.tag == "article" for element in content):
-        content += sorted(marked, key=lambda element: (element.tag == "article", element.n_chars))[-1:]
-    for element in content:
-        while not element.holds_content:
-            element.holds_content, element = True, element.parent
-
-
 def read_page(source: str, seed: int = 0) -> Page:
     """Parse any string as HTML. Attributes do not enter the hashes, and `seed` sets those of a site apart."""
     reader = _Reader(seed)
-    parts = _MARKUP.split(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+    parts = _MARKUP.split(source)
     skipped = None
     for text, closing, tag, attributes in zip(parts[::5], [*parts[2::5], "/"], [*parts[3::5], ""], [*parts[4::5], ""]):
         if text and not skipped:
-            reader.pending.append(html.unescape(text))
+            reader.add_text(text)
         if not tag:
             continue
         tag = tag.lower()
@@ -232,6 +186,7 @@ def read_page(source: str, seed: int = 0) -> Page:
             reader.end_block()
         elif not closing and not attributes.endswith("/") and _is_inline_furniture(tag, attributes):
             skipped = _Skipped(tag, Counter([tag]))
+        elif tag == "a":
+            reader.in_link = not closing
     reader.close("")
-    _protect_content(reader.page)
     return reader.page

@@ -84,10 +84,12 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     """One row per row of `pages` (`page_id`, `url`, `html`): those two, `text` and `n_template_blocks`.
 
     The text holds the remaining blocks in page order, one per line, with character references decoded
-    and white space collapsed. What a site does not repeat, such as changing adverts and reader
-    comments, is recognised by its markup. So is everything on a page without a host or with too few
-    siblings. A null or empty page gives an empty text, broken markup is read as far as it goes, and
-    repeated rows and null ids are kept.
+    and white space collapsed. A recurring heading or list item stays where it belongs to the page's
+    own section or list. What a site does not repeat, such as changing adverts and reader comments, is
+    recognised by its markup. So is everything on a page without a host or with too few siblings.
+
+    A null or empty page gives an empty text, broken markup is read as far as it goes, and repeated
+    rows and null ids are kept. A very long or deeply nested page is read whole, by one task.
     """
 
     def extract(batch: pa.RecordBatch) -> list:

@@ -1,5 +1,8 @@
 """All pages and addresses here are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,7 +17,7 @@ def plain_page(article: str, box: str = "") -> str:
     return f"<div><a>Home</a> <a>News</a></div><div>{box}</div><div><p>{article}</div><p>Small print"
 
 
-QUOTE, GIANT = "A much quoted line.", prose(0, 50_000)
+QUOTE, STORY, GIANT = "A much quoted line.", prose(1000, 40), prose(0, 50_000)
 CASES = [
     *((f"https://A.example/{n}", plain_page(prose(n, 30), f"Offer {n % 5}"), prose(n, 30)) for n in range(20)),
     *((f"http://u@a.example:80/q{n}", plain_page(f"Post {n}<p>{QUOTE}"), f"Post {n}\n{QUOTE}") for n in range(9)),
@@ -55,6 +58,46 @@ def test_prose_inside_an_article_goes_from_the_text_threshold_up(spark):
     assert tuples(extracted, "page_id", "text", "n_template_blocks") == tuples(expected)
 
 
+def test_recipes_keep_their_shared_headings_and_items_but_not_their_notices(spark):
+    def recipe(n: int) -> str:
+        return (
+            f"<h1>My kitchen</h1><ul><li><a>Home</a></ul><div><h1>Dish {n}</h1><h2>Ingredients</h2>"
+            f"<ul><li>salt<li>{n} eggs<li>oil</ul><h2>Method</h2><p>{prose(n, 20)}<h2>Follow us</h2><p>Subscribe!</div>"
+        )
+
+    pages = table(spark, [(n, f"https://cook.example/{n}", recipe(n)) for n in range(5)], "page_id url html")
+    expected = [(n, f"Dish {n}\nIngredients\nsalt\n{n} eggs\noil\nMethod\n{prose(n, 20)}", 4) for n in range(5)]
+    assert tuples(extract_main_text(pages), "page_id", "text", "n_template_blocks") == expected
+
+
+def test_pages_without_telling_markup_match_an_independent_count_of_subtrees(spark):
+    """A page is a tree of tuples here: a tuple is a div, and a string a paragraph."""
+
+    def rendered(node) -> str:
+        return f"<p>{node}</p>" if isinstance(node, str) else f"<div class=c>{''.join(map(rendered, node))}</div>"
+
+    def nodes(node) -> set:
+        return {node} if isinstance(node, str) else {node}.union(*map(nodes, node))
+
+    def remaining(node, counts: Counter, n_pages: int) -> list[str]:
+        if counts[node] >= 3 and 100 * counts[node] >= (60 if isinstance(node, str) else 1) * n_pages:
+            return []
+        return [node] if isinstance(node, str) else [text for part in node for text in remaining(part, counts, n_pages)]
+
+    def page(seed: int) -> tuple:
+        story = (prose(seed, 40), *["Share this"] * (rng.random() < 0.6), prose(-seed, 9))
+        return ("Home", "News"), ((f"Offer {rng.randrange(12)}",), story), (("Imprint",), f"Visitor {seed}")
+
+    rng, pages, expected = random.Random(0), [], []
+    for host, n_pages in enumerate([1, 2, 3, 4, 5, 8, 13, 21, 34, 400] * 2):
+        trees = [page(1000 * host + n + 1) for n in range(n_pages)]
+        counts = Counter(node for tree in trees for node in nodes(tree))
+        for tree in trees:
+            expected.append((len(pages), "\n".join(remaining(tree, counts, n_pages))))
+            pages.append((len(pages), f"https://h{host}.example/", rendered(tree)))
+    assert tuples(extract_main_text(table(spark, pages, "page_id url html")), "page_id", "text") == tuples(expected)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, [], "page_id url html")).count() == 0
 
@@ -81,8 +124,21 @@ def test_no_pages_give_no_rows(spark):
         ("<p>one <span class=ad>never closed<p>two", ["one", "two"]),
         ("<div>one <button><div>Go</div> now</button> two</div>", ["one two"]),
         ("<body><span class=ad>never closed<article>text</article>", ["text"]),
+        (f"<div class='layout sidebar-right'><p>{STORY}</p><div class=sidebar>links</div></div>", [STORY]),
+        (f"<form><nav>n</nav><div><p>{STORY}</div><form>Search</form></form>", [STORY]),
+        (f"<main><p>{STORY}</main><article>Teaser</article>", [STORY]),
+        (f"<main><h1>T</h1><p>{STORY}</p><article><h2>Teaser</h2></article></main>", ["T", STORY]),
+        (f"<article>{STORY}<section id=related-work>a</section><h2 id='social-impact'>b</h2>", [STORY, "a", "b"]),
+        (f"<article>{STORY}<h2 id=comments>a</h2><section id=informed-consent>b</section>", [STORY, "a", "b"]),
+        (f"<header><h1><a>Site</a></h1></header><div class=post><header><h1>T</h1></header>{STORY}", ["T", STORY]),
+        ("<p title='use display:none here' data-x=\"class='ad' hidden\">kept", ["kept"]),
+        (f"<article><p>{STORY} <a class='ad' href=x>Buy</a></p><article><p>First!</article></article>", [STORY]),
+        (f"<article><h1>T</h1>short<article>{STORY}</article></article>", ["T", "short"]),
+        (f"<div>short</div><div class=user-comments>{STORY}</div><div class=related-posts>{STORY}</div>", ["short"]),
+        ("<nav><a>Home</a></nav><div class=ad>Buy</div><footer>Small print</footer>", []),
+        ("&#" + "0" * 5000 + "233; &#0; &#1114112;", ["é \N{REPLACEMENT CHARACTER} \N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(19),
+    ids=range(32),
 )
 def test_markup_alone_gives_the_main_text(html, blocks):
     assert read_page(html).main_blocks() == (blocks, 0)
