@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,6 +73,41 @@ class Similarity:
                 labels[np.isin(labels, labels[linked])] = labels[probe]
         return labels
 
+    def screen(
+        self, visitors: list[bytes], visitor_sizes: np.ndarray, residents: list[bytes], resident_sizes: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Visitors with those residents whose `parities` do not rule out a link. No link is ever ruled out."""
+        for (visiting, own), (residing, others) in itertools.product(_by_width(visitors), _by_width(residents)):
+            own, others = (_folded(bitmaps, min(len(own), len(others))) for bitmaps in (own, others))
+            sizes = resident_sizes[residing]
+            for visitor, bitmap in zip(visiting, own.T):
+                differences = np.bitwise_count(others ^ bitmap[:, None]).sum(axis=0, dtype=np.int32)
+                allowed = (sizes + visitor_sizes[visitor]) * (100 - self.percent) // (100 + self.percent)
+                if len(close := residing[differences <= allowed]):
+                    yield visitor, close
+
+
+def parities(values: np.ndarray) -> bytes:
+    """A set hashed into four to eight bits per member, each of which tells whether an odd number fell there.
+
+    Common members cancel out, so two bitmaps differ in no more bits than their sets do in members
+    (Sandes et al., 2020).
+    """
+    n_bits = max(1 << (4 * len(values) - 1).bit_length(), 64)
+    return np.packbits(np.bincount(values & (n_bits - 1), minlength=n_bits) & 1).tobytes()
+
+
+def _folded(bitmaps: np.ndarray, width: int) -> np.ndarray:
+    """Bitmaps, one per column, as they would be with this many 64-bit words."""
+    return np.bitwise_xor.reduce(bitmaps.reshape(-1, width, bitmaps.shape[1]))
+
+
+def _by_width(bitmaps: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of bitmap: which have it, and those as the columns of a matrix."""
+    lengths = np.array(list(map(len, bitmaps)))
+    for members in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+        yield members, np.column_stack([np.frombuffer(bitmaps[member], np.uint64) for member in members])
+
 
 def _union_sketch_counts(sketch: np.ndarray, others: np.ndarray, absent: int) -> tuple[np.ndarray, np.ndarray]:
     """Of the sketch of each union: the values in both sets, and all values. Their ratio estimates Jaccard."""

@@ -8,6 +8,8 @@
 Pairs are never listed. A task gets a block of bounded size and returns at most one link per document.
 """
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -18,7 +20,7 @@ from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
 from tamiz.llm.checkpoints import checkpointed, join_stored
 from tamiz.llm.components import connected_components
 from tamiz.llm.kernels.arrays import from_lists
-from tamiz.llm.kernels.similarity import Similarity
+from tamiz.llm.kernels.similarity import Similarity, parities
 from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import counted_hot_keys, hot_keys, salted_join
 
@@ -26,6 +28,8 @@ BLOCK_SIZE = 256
 
 # A document counts once towards the size of a block for each this many shingles, which bounds a task's memory.
 _SHINGLES_PER_PLACE = 2048
+# A bitmap is up to sixteen times smaller than its set, so a task can screen as many blocks at once.
+_BLOCKS_PER_DISTRICT = 16
 # Why a document is in a tile, the unit of work of a task.
 _RESIDENT, _HUB, _VISITOR = range(3)
 
@@ -104,14 +108,41 @@ def _compared(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each neighbourhood into blocks of about `block_size` places, sets of like size together."""
+    """Deal each neighbourhood into blocks of about `block_size` places, by size, and those into districts."""
     banded = members.withColumn("band", F.struct("leader", "size"))
     bands = banded.groupBy("band").agg(F.sum(_places()).alias("places"))
     before = F.sum("places").over(Window.partitionBy("band.leader").orderBy("band.size")) - F.col("places")
     bands = checkpointed(bands.withColumn("before", before))
     block_no = F.floor((F.col("before") + F.pmod(F.xxhash64("node"), "places")) / block_size)
     placed = join_stored(banded, bands, "band", lambda: hot_keys(bands, "band", F.col("places")))
-    return placed.select(*members.columns, F.xxhash64("leader", block_no).alias("block"))
+    district = F.xxhash64("leader", F.floor(block_no / _BLOCKS_PER_DISTRICT)).alias("district")
+    return placed.select(*members.columns, F.xxhash64("leader", block_no).alias("block"), district)
+
+
+def _screened(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Who must meet with full sets: each visitor with the other blocks that may hold a partner, and those partners."""
+
+    def summarise(batch: pa.RecordBatch) -> list:
+        values, bounds = from_lists(batch["values"])
+        return [batch["node"], batch["size"], list(map(parities, np.split(values, bounds[1:-1])))]
+
+    def screen(tile: pa.Table) -> pa.Table:
+        nodes, roles, blocks, sizes = (tile[name].to_numpy() for name in ("node", "role", "block", "size"))
+        visitors, residents = np.flatnonzero(roles == _VISITOR), np.flatnonzero(roles == _RESIDENT)
+        sides = ((tile["parities"].take(side).to_pylist(), sizes[side]) for side in (visitors, residents))
+        visits, is_host = [], np.zeros(len(tile), bool)
+        for visitor, close in similarity.screen(*itertools.chain(*sides)):
+            partners = residents[close][blocks[residents[close]] != blocks[visitors[visitor]]]
+            is_host[partners] = True
+            visits += [(visitors[visitor], block) for block in np.unique(blocks[partners])]
+        rows, met_in = np.array([*visits, *zip(np.flatnonzero(is_host), blocks[is_host])], np.int64).reshape(-1, 2).T
+        return pa.table({"node": nodes[rows], "role": roles[rows], "block": met_in, "size": sizes[rows]})
+
+    tiles = checkpointed(tiles)
+    bitmaps = checkpointed(map_slices(sets, summarise, "node BIGINT, size BIGINT, parities BINARY", "values"))
+    seated = join_stored(tiles, bitmaps, "node", lambda: counted_hot_keys(tiles, "node")).repartition("tile")
+    met = seated.groupBy("tile").applyInArrow(screen, "node BIGINT, role INT, block BIGINT, size BIGINT")
+    return checkpointed(met.distinct())
 
 
 def _crowd_links(crowd: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -119,13 +150,14 @@ def _crowd_links(crowd: DataFrame, sets: DataFrame, similarity: Similarity, bloc
 
     Their full sets narrow the neighbourhoods down. Then each block is compared within itself and with
     the neighbourhood's most typical member, its hub, which joins any number of near copies in linear
-    time. Only a document that does not reach the hub visits the other blocks that could hold a partner.
+    time. A document that does not reach the hub sends a small bitmap to the districts that could hold a
+    partner. Full sets travel again only where the bitmaps cannot rule a link out.
     """
     sets = checkpointed(sets.join(broadcast_if_small(crowd.select("node")), "node", "left_semi"))
     members = _neighbourhoods(sets, _least_shared(similarity))
     largest_partner = F.floor(F.col("max_shared") * (100 + similarity.percent) / similarity.percent) - F.col("size")
     members = checkpointed(_in_blocks(checkpointed(members.withColumn("reach", largest_partner)), block_size))
-    blocks = members.groupBy("leader", "block").agg(
+    blocks = members.groupBy("leader", "district", "block").agg(
         F.min("size").alias("min_size"),
         F.max("reach").alias("max_reach"),
         F.max(F.struct("typicality", "node")).alias("most_typical"),
@@ -138,22 +170,35 @@ def _crowd_links(crowd: DataFrame, sets: DataFrame, similarity: Similarity, bloc
 
     at_home = compared(_seated(members, "block", "node", _RESIDENT).union(_seated(blocks, "block", "hub", _HUB)))
     unreached = broadcast_if_small(at_home.where("NOT at_hub").selectExpr("tile AS block", "node"))
-    strays = members.join(unreached, ["block", "node"], "left_semi").withColumnRenamed("block", "home")
-    visits = join_stored(strays, blocks, "leader", lambda: counted_hot_keys(strays, "leader"))
-    visits = checkpointed(visits.where("block != home AND min_size <= reach AND size <= max_reach"))
-    return at_home if visits.isEmpty() else at_home.union(compared(_visiting_tiles(visits, members, block_size)))
+    visits = _district_visits(members.join(unreached, ["block", "node"], "left_semi"), blocks)
+    if visits.isEmpty():
+        return at_home
+    met = _screened(_visiting_tiles(visits, members, "district", block_size * _BLOCKS_PER_DISTRICT), sets, similarity)
+    if met.isEmpty():
+        return at_home
+    visitors, hosts = (met.where(F.col("role") == role) for role in (_VISITOR, _RESIDENT))
+    return at_home.union(compared(_visiting_tiles(visitors, hosts, "block", block_size)))
+
+
+def _district_visits(strays: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each stray with every `district` of its neighbourhood that has other blocks than its own, and sets that fit."""
+    districts = blocks.groupBy("leader", "district").agg(
+        F.min("min_size").alias("min_size"), F.max("max_reach").alias("max_reach"), F.collect_list("block").alias("all")
+    )
+    visits = join_stored(strays.drop("district"), districts, "leader", lambda: counted_hot_keys(strays, "leader"))
+    return checkpointed(visits.where("all != array(block) AND min_size <= reach AND size <= max_reach").drop("all"))
 
 
-def _visiting_tiles(visits: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
-    """Each block's visitors in parties of about `block_size` places, and its residents once for each party."""
-    party = F.pmod(F.xxhash64("node"), F.ceil(F.col("places") / block_size))
-    parties = _with_total_places(visits, "block").select("block", "node", F.xxhash64("block", party).alias("tile"))
-    hosts = members.join(broadcast_if_small(checkpointed(parties.select("block", "tile").distinct())), "block")
-    return _seated(parties, "tile", "node", _VISITOR).union(_seated(hosts, "tile", "node", _RESIDENT))
+def _visiting_tiles(visitors: DataFrame, residents: DataFrame, place: str, capacity: int) -> DataFrame:
+    """The visitors of each block or district in parties of about `capacity`, and its residents once for each party."""
+    party = F.pmod(F.xxhash64("node"), F.ceil(F.col("places") / capacity))
+    parties = _with_total_places(visitors, place).withColumn("tile", F.xxhash64(place, party))
+    hosts = residents.join(broadcast_if_small(checkpointed(parties.select(place, "tile").distinct())), place)
+    return _seated(parties, "tile", "node", _VISITOR, "block").union(_seated(hosts, "tile", "node", _RESIDENT, "block"))
 
 
-def _seated(rows: DataFrame, tile: str, node: str, role: int) -> DataFrame:
-    return rows.select(F.col(tile).alias("tile"), F.col(node).alias("node"), F.lit(role).alias("role"))
+def _seated(rows: DataFrame, tile: str, node: str, role: int, *more: str) -> DataFrame:
+    return rows.select(F.col(tile).alias("tile"), F.col(node).alias("node"), F.lit(role).alias("role"), *more)
 
 
 def _least_shared(similarity: Similarity) -> Column:
@@ -186,7 +231,7 @@ def find_near_duplicates(
 
     A text without words, null included, is linked with nothing. So is a row with a null id, which is
     kept with a null component. Rows that share an id count as one document with several texts, and
-    repeated rows get equal results.
+    repeated rows get equal results. A very long text is shingled whole, and takes up more of a block.
     """
     texts = texts_of(docs, row_key())
     sketched = checkpointed(_sketched(texts, similarity))

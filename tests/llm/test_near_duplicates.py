@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tamiz.llm import near_duplicates
 from tamiz.llm.components import connected_components
 from tamiz.llm.kernels.arrays import bounds_of
-from tamiz.llm.kernels.similarity import Similarity
+from tamiz.llm.kernels.similarity import Similarity, parities
 from tamiz.llm.near_duplicates import find_near_duplicates
 from tests.llm.corpus import ODD_ROWS, edited, prose, spaced_words, table, tuples
 
@@ -57,6 +58,31 @@ def test_crowds_larger_than_a_block_lose_no_link(spark, as_if_huge):
     assert found(table(spark, rows), block_size=6) == by_all_pairs(rows)
 
 
+def test_templated_texts_send_few_full_sets_beyond_their_blocks_and_lose_no_link(spark, monkeypatch):
+    def counted(tiles, similarity):
+        shipped.append(tiles.count())
+        return compared(tiles, similarity)
+
+    rng, compared, shipped = random.Random(0), near_duplicates._compared, []
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    rows = [(n, " ".join(f"w{at}" + rng.choice("abc") * (at % 10 == 5) for at in range(200))) for n in range(1000)]
+    groups = found(table(spark, rows), block_size=32)
+    assert groups == by_all_pairs(rows) and not all(kept for *_, kept in groups)
+    _, at_home, on_visits = shipped
+    assert at_home < 10 * len(rows) and on_visits < len(rows) / 3
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_bitmaps_of_any_width_pass_every_link_and_little_else(percent):
+    rng, common = np.random.default_rng(0), np.random.default_rng(1).integers(-(2**63), 2**63, 200)
+    sets = [{*common[: rng.integers(1, 200)], *rng.integers(0, 2**63, rng.integers(60))} for _ in range(150)]
+    bitmaps, sizes = [parities(np.array(list(own))) for own in sets], np.array(list(map(len, sets)))
+    passed = {(one, other) for one, close in Similarity(percent).screen(*[bitmaps, sizes] * 2) for other in close}
+    pairs = itertools.product(enumerate(sets), repeat=2)
+    links = {(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b)}
+    assert links <= passed and len(passed) < 2 * len(links)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert found(table(spark, [])) == []
 
