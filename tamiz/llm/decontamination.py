@@ -157,7 +157,8 @@ def find_contamination(
     excluded), the `item_ids` as sorted strings, and `contaminated` from `percent` of the words up.
 
     A null or empty text, on either side, hits nothing. An item with a null id hits but is not listed.
-    Repeated documents each get their row, and repeated items count once.
+    Repeated documents each get their row, and repeated items count once. A very long text, on either
+    side, is searched whole, in memory of some tens of bytes per byte.
     """
     item_marks = checkpointed(_item_marks(benchmark, winnowing))
     marked = checkpointed(_marked_documents(docs, item_marks, winnowing))

@@ -59,7 +59,7 @@ class Infilling:
             raise ValueError(f"the unit must be one of {', '.join(UNITS)}")
         insides = "".join(sentinel[1:] for sentinel in self.sentinels)
         if any(one[:1] in insides or sum(one in other for other in self.sentinels) > 1 for one in self.sentinels):
-            raise ValueError("sentinels must differ and start with a character that is inside none, or cuts could forge one")
+            raise ValueError("cuts could forge a sentinel, unless they differ and none starts inside another")
 
 
 def unit_boundaries(text: bytes, unit: str) -> RoaringSet:

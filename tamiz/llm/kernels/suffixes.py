@@ -36,7 +36,7 @@ class _Grouping:
         self.before, self.after = np.arange(-1, n - 1), np.arange(1, n + 1)
 
     def independent_groups(self, lowest: int, top: int) -> int:
-        """The first slot of the greatest groups, from `lowest` up to `top`, of which no two have neighbouring members."""
+        """The first slot of the greatest groups, from `lowest` to `top`, of which no two have adjacent members."""
         lowest = self.groups[self.order[lowest]]
         members = self.order[lowest:top]
         own, left = self.groups[members], self.groups[self.before[members]]
@@ -85,7 +85,7 @@ class _Grouping:
         np.maximum.at(self.ends, starts, targets + 1)
 
     def emit(self, done: int) -> np.ndarray:
-        """Order each finished group above the slot `done` by the suffixes after its prefix, which lie in lower groups."""
+        """Order each finished group above the slot `done` by the suffixes after its prefix, which lie lower."""
         awaited = np.maximum.accumulate(self.slots[self.after[self.order[done:]]])
         first_slots = np.minimum.accumulate(self.groups[self.order][::-1])[::-1]
         base, n = done, len(self.order)

@@ -144,6 +144,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
 
     A null or empty text has no words and no notices. Of overlapping inexact matches of one phrase,
     the one with the fewest edits is reported, then the earliest. Repeated rows and null ids are kept.
+    A very long text is scanned whole, by one task, and all its notices are reported.
     """
     if not notices:
         raise ValueError("there are no notices to search for")

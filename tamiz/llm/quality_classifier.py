@@ -122,7 +122,7 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
 
     Only the text enters a score, so equal texts tie. A null text scores as an empty one, a row with
     a null id is scored but not learnt from, and a label with a null is ignored. Without any labels
-    every score is 0.5.
+    every score is 0.5. A very long text is measured whole, in memory of some tens of bytes per byte.
     """
     described = checkpointed(describe(docs))
     return Discriminant.fit(described, labels).score(described, threshold)

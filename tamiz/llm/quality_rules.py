@@ -130,7 +130,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequ
     `n_dup_lines` counts lines equal to an earlier one; `n_repeat_words` counts the words inside any
     eight-word window that the text holds twice or more. A rule can test any count or ratio.
 
-    A null or empty text has 0 for every count and ratio. Repeated rows and null ids are kept.
+    A null or empty text has 0 for every count and ratio. Repeated rows and null ids are kept. A very
+    long text is counted whole; its words and their windows must fit one task's memory.
     """
 
     def judged(counts: Column) -> Column:

@@ -32,6 +32,7 @@ from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import hot_keys, salted_join
 
 _SLICE_BYTES = 2**17
+_ANCHORS = "ARRAY<STRUCT<anchor: BIGINT, n: BIGINT, start: INT, end: INT>>"
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def _anchors(pieces: DataFrame, length: int, gram: int) -> DataFrame:
         found = pa.record_batch({"anchor": anchors[firsts], "n": n * batch["copies"].to_numpy()[owners]} | ranges)
         return [batch["piece"], as_lists(found.to_struct_array(), owners.searchsorted(np.arange(len(bounds))))]
 
-    schema = f"piece {dict(pieces.dtypes)['piece']}, anchors ARRAY<STRUCT<anchor: BIGINT, n: BIGINT, start: INT, end: INT>>"
+    schema = f"piece {dict(pieces.dtypes)['piece']}, anchors {_ANCHORS}"
     return checkpointed(map_slices(pieces, anchor, schema, "data", _SLICE_BYTES)).select("piece", F.inline("anchors"))
 
 
@@ -122,14 +123,15 @@ def _searched(excerpts: DataFrame, length: int, n_arrays: int) -> DataFrame:
         return pa.table([array["excerpt"].take(owners), *ranges], ["excerpt", "start", "end"])
 
     n_salts = F.coalesce("n_arrays", F.lit(1))
-    salts = F.when(F.col("leads"), F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(F.pmod(F.xxhash64("excerpt"), n_salts)))
-    array_no = (F.pmod(F.xxhash64("leader"), n_arrays) + F.col("salt")) % n_arrays
-    dealt = excerpts.withColumn("salt", F.explode(salts)).select(array_no.alias("array_no"), "excerpt", "data", "copies")
+    own_salt = F.pmod(F.xxhash64("excerpt"), n_salts)
+    salts = F.when(F.col("leads"), F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(own_salt))
+    array_no = ((F.pmod(F.xxhash64("leader"), n_arrays) + F.col("salt")) % n_arrays).alias("array_no")
+    dealt = excerpts.withColumn("salt", F.explode(salts)).select(array_no, "excerpt", "data", "copies")
     return dealt.groupBy("array_no").applyInArrow(search, "excerpt BINARY, start INT, end INT")
 
 
 def _repeats(pieces: DataFrame, windows: Windows, grams: list[int]) -> DataFrame:
-    """For rows of `piece`, `data` and `copies`: the ranges of windows, `start` to `end`, that occur twice among them."""
+    """For rows of `piece`, `data` and `copies`: the windows, `start` to `end`, that occur twice among them."""
     gram, *longer = grams
     excerpts = _excerpts(pieces, windows.length, gram)
     distinct = excerpts.groupBy("excerpt", "leader").agg(

@@ -31,7 +31,7 @@ _WORDS_PER_TASK = 2**15
 
 @dataclass(frozen=True)
 class Variants:
-    """Words have `min_length` letters and `min_count` occurrences. A form is `dominance` times as common as its variant.
+    """Words have `min_length` letters and `min_count` occurrences. A form has `dominance` times its variant's count.
 
     `signatures` and `frame_size` shape the search and never change the result.
     """
@@ -70,13 +70,14 @@ def _framed(vocabulary: DataFrame, frame_size: int) -> tuple[DataFrame, int]:
         crowds = checkpointed(rows.where("end - start > 1").groupBy("frame").count().where(F.col("count") > frame_size))
         if not (n_crowded := crowds.agg(F.sum("count")).first()[0]):
             return reduce(DataFrame.unionByName, settled, rows), n_rows
-        rows = checkpointed(join_stored(rows, crowds, "frame", partial(hot_keys, crowds, "frame", F.col("count")), "left"))
+        hot = partial(hot_keys, crowds, "frame", F.col("count"))
+        rows = checkpointed(join_stored(rows, crowds, "frame", hot, "left"))
         settled.append(rows.where("count IS NULL").drop("count"))
         rows, n_rows = rows.where("count IS NOT NULL").selectExpr("word", "n", "size", halves), n_rows + n_crowded
 
 
 def _near_words(frames: pa.Table, signatures: PartEnum) -> pa.Table:
-    """For each row with near words in its frame: their number, and the commonest. A pair counts where it first differs."""
+    """Per row with near words in its frame: their number and the commonest. A pair counts where it first differs."""
     frames = frames.sort_by([("n", "descending"), ("word", "ascending")])
     frame, size, start, end = (frames[name].to_numpy() for name in ("frame", "size", "start", "end"))
     words, links = Spellings.of(frames["word"]), [np.empty(0, np.intp)]
@@ -93,7 +94,8 @@ def _near_words(frames: pa.Table, signatures: PartEnum) -> pa.Table:
     np.minimum.at(commonest, np.concatenate(ends), np.concatenate(ends[::-1]))
     linked = np.flatnonzero(n_near)
     own, best = frames.take(linked), frames.take(commonest[linked])
-    return pa.table([own["word"], own["n"], n_near[linked], best["word"], best["n"]], "word n n_near best best_n".split())
+    columns = [own["word"], own["n"], n_near[linked], best["word"], best["n"]]
+    return pa.table(columns, ["word", "n", "n_near", "best", "best_n"])
 
 
 def _with_forms(vocabulary: DataFrame, variants: Variants) -> DataFrame:

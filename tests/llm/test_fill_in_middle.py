@@ -15,7 +15,8 @@ ROWS = [*enumerate(TEXTS * 8), *((100 + n, prose(n, n).replace(". ", ".\n")) for
 
 def by_slicing(doc_id: int | None, text: str, infilling: Infilling) -> tuple:
     digits = hashlib.sha256(f"{infilling.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
-    draws, units = [int(digits[at : at + 8], 16) for at in range(0, 32, 8)], re.findall(UNIT_PATTERNS[infilling.unit], text)
+    draws = [int(digits[at : at + 8], 16) for at in range(0, 32, 8)]
+    units = re.findall(UNIT_PATTERNS[infilling.unit], text)
     if not text or any(mark in text for mark in infilling.sentinels) or draws[2] % 100 >= infilling.percent:
         return doc_id, len(units), "plain", None, None, text, text
     low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
@@ -54,7 +55,11 @@ def test_every_kind_of_container_selects_every_member():
 
 @pytest.mark.parametrize(
     ("text", "unit", "kind"),
-    [("ascii " * 999, "character", RunContainer), ("漢" * 9000, "character", BitmapContainer), ("a\nb ", "line", ArrayContainer)],
+    [
+        ("ascii " * 999, "character", RunContainer),
+        ("漢" * 9000, "character", BitmapContainer),
+        ("a\nb ", "line", ArrayContainer),
+    ],
     ids=["ascii", "dense", "lines"],
 )
 def test_boundaries_get_the_container_that_suits_them(text, unit, kind):

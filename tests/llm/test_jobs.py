@@ -1,16 +1,24 @@
 """The jobs on whole tables, against their SQL where there is some."""
 
+import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
+from tokenizers import Tokenizer
 
 from tamiz.llm import jobs
 from tamiz.llm.sql import definition
+from tamiz.llm.tokenizer_files import tokenizer_file
 from tests.comparing import assert_same_rows
+from tests.llm.corpus import spaced_words, tuples
+from tests.llm.test_repeated_bytes import by_counting_windows
+from tests.llm.test_spelling_variants import by_every_edit, words_of
 
 
 def by_sql(name: str, data_dir: str, **parameters):
@@ -27,6 +35,7 @@ def by_sql(name: str, data_dir: str, **parameters):
         (jobs.rule_verdicts, "rule_counts"),
         (jobs.benchmark_contamination, "benchmark_contamination"),
         (jobs.duplicate_groups, "duplicate_groups"),
+        (jobs.infilling_examples, "infilling_examples"),
     ],
 )
 def test_a_job_returns_what_its_sql_states(spark, corpus_dir, job, name):
@@ -57,3 +66,48 @@ def test_page_texts_are_the_articles(spark, corpus_dir):
     extracted = jobs.page_texts(spark, corpus_dir).collect()
     assert {row.page_id: row.text for row in extracted} == {page["page_id"]: article(page["html"]) for page in pages}
     assert all(row.n_chars == len(row.text) for row in extracted) and any(row.n_template_blocks for row in extracted)
+
+
+def documents_in(data_dir: str) -> list[tuple[int, str]]:
+    return [(row["doc_id"], row["text"] or "") for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()]
+
+
+def test_document_lengths_are_those_of_the_tokenizer(spark, small_dir):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    sizes = [(n, len(text.encode()), len(tokenizer.encode(text))) for n, text in documents_in(small_dir)]
+    for limit, options in ((512, {}), (sizes[0][2], {"max_tokens": sizes[0][2]})):
+        lengths = jobs.document_lengths(spark, small_dir, **options)
+        found = tuples(lengths, "doc_id", "n_bytes", "n_tokens", "over_limit")
+        assert found == tuples((*row, row[2] > limit) for row in sizes)
+
+
+def test_piece_ids_are_those_of_the_tokenizer(spark, small_dir):
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    encoded = [(n, text, tokenizer.encode(text)) for n, text in documents_in(small_dir)]
+    expected = [(n, ids, tokenizer.decode(ids) == text) for n, text, ids in encoded]
+    assert tuples(jobs.piece_ids(spark, small_dir), "doc_id", "ids", "round_trip") == tuples(expected)
+
+
+def test_texts_without_repeats_share_no_long_run_and_name_earlier_sources(spark, corpus_dir):
+    before, runs = dict(documents_in(corpus_dir)), Counter()
+    rows = jobs.texts_without_repeats(spark, corpus_dir).fillna("").collect()
+    for row in rows:
+        words = spaced_words(row.text)
+        runs.update({" ".join(words[at : at + 50]) for at in range(len(words) - 49)})
+        assert row.n_removed_chars == len(before[row.doc_id]) - len(row.text)
+        assert row.has_repeats == (row.text != before[row.doc_id]) == bool(row.source_ids)
+        assert all(source_id < row.doc_id for source_id in row.source_ids)
+    assert len(rows) == len(before) and max(runs.values()) == 1
+
+
+def test_bytes_without_repeats_are_those_of_counting_all_windows(spark, small_dir):
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, n_bytes, spans, kept in by_counting_windows(documents_in(small_dir), 400)
+    ]
+    assert tuples(jobs.bytes_without_repeats(spark, small_dir).collect()) == tuples(expected)
+
+
+def test_spelling_groups_are_those_of_trying_every_edit(spark, small_dir):
+    expected = by_every_edit(words_of(documents_in(small_dir)))
+    assert tuples(jobs.spelling_groups(spark, small_dir).collect()) == tuples(expected)

@@ -29,6 +29,25 @@ def test_scores_equal_the_textbook_discriminant(spark):
     assert all(row.predicted == (row.score >= 0.7) for row in scored)
 
 
+def test_the_statistics_equal_those_counted_by_hand():
+    def log_odds(part: int, whole: int) -> float:
+        return np.log((part + 0.5) / (whole - part + 0.5))
+
+    text = "Buy buy it now!\nBuy buy it now!\n\nOnly $25, café | ok."
+    n_words, n_bytes = 13, 54
+    short, doubled, repeated, in_repeated_triples = 8, 2, 5, 2
+    capitals, digits, stops, commas, exclamations, symbols, bars, line_feeds = 3, 2, 1, 1, 2, 1, 1, 3
+    assert document_statistics(pa.array([text]))[0] == pytest.approx(
+        [
+            np.log(1 + n_words),
+            np.log((41 + 1) / (n_words + 1)),
+            *(log_odds(n, n_words) for n in (short, doubled, repeated, in_repeated_triples)),
+            log_odds(1, 3),
+            *(log_odds(n, n_bytes) for n in (capitals, digits, stops, commas, exclamations, symbols, bars, line_feeds)),
+        ]
+    )
+
+
 def test_the_statistics_of_a_text_do_not_depend_on_its_neighbours():
     texts = [text or "" for _, text in ODD_ROWS] + ["same same\nsame same", "same"]
     alone = np.vstack([document_statistics(pa.array([text])) for text in texts])

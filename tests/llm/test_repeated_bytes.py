@@ -13,7 +13,8 @@ from tamiz.llm.kernels.suffixes import repeated_windows, suffix_array
 from tamiz.llm.repeated_bytes import Windows, remove_repeated_bytes
 from tests.llm.corpus import ODD_ROWS, edited, prose, table, tuples
 
-TEXTS = st.lists(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"aab", b"\xff"]), max_size=40).map(b"".join), max_size=4)
+FRAGMENTS = st.sampled_from([b"\0", b"a", b"ab", b"aab", b"\xff"])
+TEXTS = st.lists(st.lists(FRAGMENTS, max_size=40).map(b"".join), max_size=4)
 
 
 def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
@@ -43,7 +44,7 @@ def letters(seed: int, n_bytes: int) -> str:
 def test_removal_equals_counting_all_windows_on_odd_rows(spark):
     texts = [f"1{letters(1, 400)}1", f"2{letters(1, 400)}2", f"1{letters(2, 399)}1", f"2{letters(2, 399)}2"]
     texts += [f"{letters(3, 500)}|{letters(3, 500)}", "y" * 400, "z" * 401, "ab" * 200 + "a", "cd" * 201]
-    texts += [letters(4, 500), letters(4, 500)[:250], letters(4, 500)[250:], f"{letters(5, 400)}é", f"{letters(5, 400)}è"]
+    texts += [letters(4, 500), letters(4, 500)[:250], letters(4, 500)[250:], *(letters(5, 400) + end for end in "éè")]
     texts += [letters(1, 400) + letters(3, 400), edited(ODD_ROWS[-1][1], 1, 200)]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = removed(spark, rows, Windows())
