@@ -5,6 +5,8 @@ import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # A seed that is worth this much pays for a gap of as many words, counted in both texts together.
 _SEED_WORTH = 150
 # An alignment scores 1 per word and loses this much per edit, so at most a fifth of its words are edited.
@@ -162,3 +164,39 @@ def align(text: Sequence[int], source: Sequence[int], chain: list[Anchor], min_w
         elif not found or grown.start < found[-1].start or grown.end > found[-1].end:
             found.append(grown)
     return [alignment for alignment in found if alignment.end - alignment.start >= min_words]
+
+
+def _best_scores(texts: np.ndarray, sources: np.ndarray, drift: int) -> tuple[np.ndarray, np.ndarray]:
+    """Banded alignment of the words that lead away from many anchors, one anchor to a column.
+
+    After each number of words from none on: the best score, and whether an intact run ends there.
+    """
+    loss, n_words = _EDIT_COST - 1, len(texts) - drift
+    shifts = np.abs(np.arange(-drift, drift + 1, dtype=np.int16))[:, None].repeat(texts.shape[1], axis=1)
+    scores, runs = -loss * shifts, (shifts == 0) * np.int16(INTACT_WORDS)
+    best, longest = np.zeros((2, n_words + 1, texts.shape[1]), np.int16)
+    sources, longest[0] = np.pad(sources, ((drift, 0), (0, 0))), INTACT_WORDS
+    for n in range(n_words):
+        is_equal = (sources[n : n + len(scores)] == texts[n]).astype(np.int16)
+        edited = scores - loss
+        scores, runs = edited + _EDIT_COST * is_equal, (runs + 1) * is_equal
+        np.maximum(scores[:-1], edited[1:], out=scores[:-1])
+        for skipped in (1 << power for power in range(_MAX_BRIDGED_WORDS.bit_length())):
+            np.maximum(scores[skipped:], scores[:-skipped] - loss * skipped, out=scores[skipped:])
+        best[n + 1], longest[n + 1] = scores.max(axis=0), runs.max(axis=0)
+    return best, longest >= INTACT_WORDS
+
+
+def may_extend(texts: np.ndarray, sources: np.ndarray, drift: int, min_words: int) -> np.ndarray:
+    """For rows of words with a shared seed in their middle: false if `align` cannot put that seed in a passage.
+
+    It costs a hundredth of an alignment. Going outwards, a passage loses little more than it gained on the
+    other side, and it ends with an intact run.
+    """
+    side = (texts.shape[1] - INTACT_WORDS) // 2
+    outwards = (np.vstack([words[:, side - 1 :: -1], words[:, -side:]]).T.copy() for words in (texts, sources))
+    scores, is_intact = _best_scores(*outwards, drift)
+    gained_opposite = np.roll(scores.max(axis=0), len(texts)) + INTACT_WORDS
+    is_alive = np.logical_and.accumulate(scores >= -_MAX_DROP - np.maximum(gained_opposite, _MAX_DROP))
+    furthest = len(scores) - 1 - (is_alive & is_intact)[::-1].argmax(axis=0)
+    return furthest.reshape(2, -1).sum(axis=0) + INTACT_WORDS >= min_words

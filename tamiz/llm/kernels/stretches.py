@@ -1,30 +1,68 @@
-"""Stretches of text between two seeds, and what tells cheaply that two of them are not alike."""
+"""The seeds of a block of documents, and the stretches between those that other documents hold too."""
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 
-from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, unroll
+from tamiz.llm.kernels.arrays import bounds_of, run_starts, unroll
 from tamiz.llm.kernels.chaining import INTACT_WORDS, most_edits
+from tamiz.llm.kernels.entries import SOUGHT, VARIED, Entries
 from tamiz.llm.kernels.words import Numbering, mix, run_hashes, winnow
 
-# Alignment compares words by two bytes of their hash. One edit in 65,536 goes unnoticed, among many allowed.
+# Words are stored as two bytes of their hash. One edit in 65,536 goes unnoticed, among many allowed.
 CODE = np.dtype("<u2")
-SIGNATURE_PARTS = 4
-# Stands for the neighbours of a seed that is needed whatever they are elsewhere.
-VARIED = 0
-_BASE = 0x9E3779B97F4A7C15
+# A seed at which a shared run may end. A centre is one that some later document has uncut.
+MARK = np.dtype([("text", "<i4"), ("place", "<i4"), ("seed", "<u4"), ("is_uncut", "?"), ("is_centre", "?")])
+STRETCHES_PER_PART = 2**18
+
+
+@dataclass(frozen=True)
+class Spans:
+    """The distances in words that follow from the least length of a passage, which is also that of a cell."""
+
+    min_words: int
+
+    @property
+    def far(self) -> int:
+        """Two seeds this far apart span a passage."""
+        return max(self.min_words - INTACT_WORDS, 1)
+
+    @property
+    def drift(self) -> int:
+        """How much edits can change the distance from a seed to the nearest far one, which is at most twice far."""
+        return most_edits(2 * self.far + INTACT_WORDS)
+
+    @property
+    def reach(self) -> int:
+        """The greatest such distance, in a source."""
+        return 2 * self.far + self.drift
+
+    @property
+    def margin(self) -> int:
+        """What an excerpt has on each side of its cell."""
+        return self.reach + INTACT_WORDS
+
+    @property
+    def width(self) -> int:
+        """The words of an excerpt."""
+        return self.min_words + 2 * self.margin
 
 
 @dataclass(frozen=True)
 class Block(Numbering):
-    """Consecutive documents: the `codes` of their words, and for each word whether it `is_cut` already."""
+    """Documents of at least one seed: the `codes` of their words, and for each word whether it `is_cut` already."""
 
     codes: np.ndarray
     is_cut: np.ndarray
-    min_words: int
+    spans: Spans
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The words at which a seed starts."""
+        return np.flatnonzero(self.starts_run(INTACT_WORDS))
 
     @cached_property
     def seeds(self) -> np.ndarray:
@@ -32,97 +70,75 @@ class Block(Numbering):
         return run_hashes(self.codes.astype(np.uint64), INTACT_WORDS)
 
     @cached_property
-    def texts(self) -> np.ndarray:
-        """The text of each word."""
-        return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
-
-    @property
-    def longest(self) -> int:
-        """Stretches up to this length cover a passage that has a seed in every `min_words` of its words."""
-        return max(2 * self.min_words - INTACT_WORDS, INTACT_WORDS)
+    def is_uncut(self) -> np.ndarray:
+        """Whether each of those runs has a word that is not cut."""
+        totals = bounds_of(~self.is_cut)
+        return totals[INTACT_WORDS:] > totals[:-INTACT_WORDS]
 
-    def neighbours(self) -> np.ndarray:
-        """For each seed, a hash of the words before and after it, or `VARIED`.
+    def entries(self) -> tuple[Entries, np.ndarray]:
+        """Every seed, tagged with the words before and after it, and its text.
 
-        A seed with the same neighbours everywhere lies inside a longer shared run, which is found by its
-        ends. To span a long run, the smallest seed of every `min_words` counts as varied too.
+        A seed with the same neighbours everywhere lies inside a longer shared run, which is found by its ends.
+        Some count as varied anyway: those at a text's ends and after a cut, and the smallest of every passage length.
         """
-        around = np.full(len(self.codes), VARIED, CODE)
-        inner = np.flatnonzero(self.starts_run(INTACT_WORDS + 2))
-        around[inner + 1] = 3 * self.codes[inner] + self.codes[inner + INTACT_WORDS + 1]
-        around[winnow(self.window_minima(self.seeds, INTACT_WORDS, max(self.min_words, INTACT_WORDS)))] = VARIED
-        return around
-
-    def has_uncut(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Whether each of these ranges holds a word that is not cut."""
-        totals = bounds_of(~self.is_cut)
-        return totals[ends] > totals[starts]
-
-    def reaches_uncut(self, seeds: np.ndarray) -> np.ndarray:
-        """Whether a stretch that starts or ends with the seed at each of these words can hold an uncut word."""
-        texts = self.texts[seeds]
-        starts = np.maximum(seeds + INTACT_WORDS - self.longest, self.bounds[texts])
-        return self.has_uncut(starts, np.minimum(seeds + self.longest, self.bounds[texts + 1]))
-
-    def stretches(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All stretches between these seeds that could need or be a source: starts, ends, and a hash of both seeds."""
-        shortest = max(self.min_words - most_edits(self.min_words), INTACT_WORDS)
-        furthest = np.minimum(seeds + self.longest + most_edits(self.longest), self.bounds[self.texts[seeds] + 1])
-        ends, hashes = seeds + INTACT_WORDS, self.seeds[seeds]
-        nearest = np.searchsorted(ends, seeds + shortest)
-        first, last = unroll(np.maximum(np.searchsorted(ends, furthest, "right") - nearest, 0))
-        last += nearest[first]
-        return seeds[first], ends[last], mix(hashes)[first] + hashes[last]
-
-    def needs_source(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Whether a source is to be sought for each of these stretches."""
-        lengths = ends - starts
-        return (self.min_words <= lengths) & (lengths <= self.longest) & self.has_uncut(starts, ends)
-
-    def context_digests(self, seeds: np.ndarray) -> np.ndarray:
-        """For each of these seeds, a hash of all the words on both sides that a stretch can reach from it."""
-        texts, reach = self.texts[seeds], self.longest + most_edits(self.longest)
-        starts = np.maximum(seeds + INTACT_WORDS - reach, self.bounds[texts])
-        ends = np.minimum(seeds + reach, self.bounds[texts + 1])
-        powers, inverses = (np.full(len(self.codes), pow(_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
-        totals = np.cumulative_sum(mix(self.codes.astype(np.uint64) + 1) * powers, include_initial=True)
-        return ((totals[ends] - totals[starts]) * inverses[seeds]).view(np.int64)
-
-    def describe(self, seeds: np.ndarray, backwards: np.ndarray, seeks: np.ndarray) -> list:
-        """Columns that describe `min_words` from each seed on, forwards (0) or backwards (1), and a margin for edits.
-
-        The first tells whether the seed stutters: it is one word repeated, which also stands on its outer side.
-        The others hold a hash of seed and direction, the seed's place, the step from word to word, a digest of
-        the context, an outline with one ASCII character per word, the seeds in it that have an uncut word if it
-        `seeks` a source, and its signatures without and with the margin. Two outlines are no more edits apart
-        than their words.
+        smallest = winnow(self.window_minima(self.seeds, INTACT_WORDS, self.spans.far + INTACT_WORDS))
+        after_cuts = np.flatnonzero(self.is_uncut[1:] & ~self.is_uncut[:-1]) + 1
+        flags, around = SOUGHT * self.is_uncut, np.pad(self.codes, 1)
+        flags[np.concatenate([self.bounds[:-1], self.bounds[1:] - INTACT_WORDS, after_cuts, smallest])] |= VARIED
+        neighbours = 3 * around[: -INTACT_WORDS - 1] + around[INTACT_WORDS + 1 :]
+        texts = np.repeat(np.arange(len(self.counts)), self.counts - INTACT_WORDS + 1)
+        return Entries(self.seeds, flags, neighbours).take(self.starts), texts
+
+    def marks(self, starts: np.ndarray, is_centre: np.ndarray) -> "Marks":
+        """The seeds at these words. Of those that repeat within a cell, the first and the last stand for all."""
+        columns = self.text_of(starts), self.place_of(starts), self.seeds[starts], self.is_uncut[starts], is_centre
+        marks = Marks(np.asarray(np.rec.fromarrays(columns, MARK)), self.spans)
+        kinds = self.seeds[starts] + 2 * mix(marks.cells.view(np.uint64)) + self.is_uncut[starts]
+        firsts, lasts = (np.unique(ordered, return_index=True)[1] for ordered in (kinds, kinds[::-1]))
+        return Marks(marks.rows[np.union1d(firsts, len(kinds) - 1 - lasts)], self.spans)
+
+
+@dataclass(frozen=True)
+class Marks:
+    """Rows of `MARK` in the order of their texts. A stretch leads from a centre to a mark within its reach."""
+
+    rows: np.ndarray
+    spans: Spans
+
+    @cached_property
+    def positions(self) -> np.ndarray:
+        """Ascending numbers by which the marks of different texts are out of each other's reach."""
+        return self.rows["text"].astype(np.int64) << 32 | self.rows["place"]
+
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """The position at which the cell of each mark starts."""
+        return self.positions - self.rows["place"] % self.spans.min_words
+
+    def _within_reach(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        centres, at, reach = np.flatnonzero(self.rows["is_centre"]), self.positions, self.spans.reach
+        return centres, at.searchsorted(at[centres] - reach), at.searchsorted(at[centres] + reach, "right")
+
+    def in_parts(self) -> Iterator[tuple[bytes, int]]:
+        """Rows that each give about `STRETCHES_PER_PART` at most, and how many. Every cell is central to one part."""
+        centres, lows, highs = self._within_reach()
+        totals, cells = bounds_of(highs - lows), run_starts(self.cells[centres])
+        for first, end in itertools.pairwise([*cells[run_starts(totals[cells] // STRETCHES_PER_PART)], len(centres)]):
+            part = self.rows[lows[first] : highs[end - 1]].copy()
+            part["is_centre"] = False
+            part["is_centre"][centres[first:end] - lows[first]] = True
+            yield part.tobytes(), int(totals[end] - totals[first])
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each stretch: its centre, a hash of its direction and both seeds, and whether it seeks a source.
+
+        An uncut seed of a passage has another one far away. If not, both ends of the passage are near, and
+        either an uncut end finds it from there or they are cut.
         """
-        texts, origins = self.texts[seeds], seeds + backwards * (INTACT_WORDS - 1)
-        room = np.where(backwards, origins + 1 - self.bounds[texts], self.bounds[texts + 1] - origins)
-        sizes = np.minimum(room, self.min_words + most_edits(self.min_words))
-        (rows, steps), bounds = unroll(sizes), bounds_of(sizes)
-        shifts = steps * (1 - 2 * backwards)[rows]
-        codes = self.codes[origins[rows] + shifts]
-        is_uncut = seeks[rows] & (steps <= self.min_words - INTACT_WORDS)
-        inner = seeds[rows[is_uncut]] + shifts[is_uncut]
-        is_uncut[np.flatnonzero(is_uncut)] = self.has_uncut(inner, inner + INTACT_WORDS)
-        is_near = steps < self.min_words
-        outer = np.clip(seeds + 2 * backwards - 1, self.bounds[texts], self.bounds[texts + 1] - INTACT_WORDS)
-        return [
-            (outer != seeds) & (self.seeds[outer] == self.seeds[seeds]),
-            self.seeds[seeds].view(np.int64) ^ backwards,
-            seeds - self.bounds[texts],
-            1 - 2 * backwards,
-            self.context_digests(seeds),
-            as_binaries((codes >> 9).astype(np.uint8), bounds).cast(pa.string()),
-            as_lists(steps[is_uncut].astype(np.int32), bounds_of(is_uncut)[bounds]),
-            *_signatures(codes[is_near], rows[is_near], len(seeds)),
-            *_signatures(codes, rows, len(seeds)),
-        ]
-
-
-def _signatures(codes: np.ndarray, rows: np.ndarray, n_rows: int) -> list[np.ndarray]:
-    """The words of each row as a set of bits, in 64-bit parts. Each bit that another set lacks takes an edit."""
-    present = np.zeros((n_rows, 64 * SIGNATURE_PARTS), bool)
-    present[rows, codes % present.shape[1]] = True
-    return list(np.packbits(present, axis=1).view(np.int64).T.copy())
+        centres, lows, highs = self._within_reach()
+        which, steps = unroll(highs - lows)
+        centres, others = centres[which], lows[which] + steps
+        seeds, is_uncut = self.rows["seed"].astype(np.uint64), self.rows["is_uncut"]
+        hashes = mix(mix(seeds[centres] << 32 | seeds[others]) + np.sign(others - centres).view(np.uint64))
+        is_far = np.abs(self.positions[others] - self.positions[centres]) >= self.spans.far
+        return centres, hashes, is_uncut[centres] & (is_far | ~is_uncut[others])

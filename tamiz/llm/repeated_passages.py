@@ -6,9 +6,8 @@ anchors and not all their pairs. The anchors between two documents are chained,
 chain are aligned. Runs of the least length that this can miss are matched whole in a second join.
 
 Edits can spoil every seed of a sample. What is still uncut is therefore searched again with every k-mer
-as a seed (`shared_stretches`), and chained and aligned in the same way. The first holder of a seed settles
-crowds of copies. It may only quote a passage, so what remains goes on to all earlier holders, of which those
-with equal words count as one.
+as a seed. Documents that share two seeds a passage apart are gathered into crowds (`shared_stretches`), and
+chained and aligned within those (`crowd_alignment`).
 """
 
 import itertools
@@ -21,27 +20,29 @@ from pyspark.sql import functions as F
 
 from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
 from tamiz.llm.checkpoints import checkpointed
+from tamiz.llm.crowd_alignment import PASSAGES, edited_passages
 from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_binaries
-from tamiz.llm.kernels.chaining import align, chains, shared_runs
-from tamiz.llm.kernels.stretches import CODE
+from tamiz.llm.kernels.chaining import align, chains
+from tamiz.llm.kernels.stretches import CODE, Spans
 from tamiz.llm.kernels.words import BETWEEN_SPACES, Numbering, Words, run_hashes, winnow
-from tamiz.llm.shared_stretches import anchors_to, first_holders, still_uncut, stretch_ends
+from tamiz.llm.shared_stretches import crowd_seats
 from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import counted_hot_keys, hot_keys, salted_join
 
-# So many least passage lengths around an anchor hold its square and the stretches that start there.
-_REACH = 3
 _SEEDS = "ARRAY<STRUCT<seed: BIGINT, place: INT>>"
-_PASSAGES = "ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT, source_start: INT, edits: INT>>"
 
 
 @dataclass(frozen=True)
 class Seeding:
-    """A passage has at least `min_words`. The first pass seeds the smallest hash of `gram` words in every `span`."""
+    """A passage has at least `min_words`. The first pass seeds the smallest hash of `gram` words in every `span`.
+
+    The second pass deals a crowd into blocks of about `block_size`.
+    """
 
     min_words: int = 50
     gram: int = 6
     span: int = 30
+    block_size: int = 128
 
     def __post_init__(self) -> None:
         if not 1 <= self.gram <= self.span <= self.min_words:
@@ -168,7 +169,7 @@ def _aligned(documents: DataFrame, seeding: Seeding) -> DataFrame:
         seeds = pa.record_batch({"seed": runs, "place": places}).to_struct_array()
         return [batch["row_key"], passages, as_lists(seeds, bounds_of(counts))]
 
-    return map_slices(documents, align_all, f"row_key {ROW_KEY}, passages {_PASSAGES}, seeds {_SEEDS}", "codes", 2**17)
+    return map_slices(documents, align_all, f"row_key {ROW_KEY}, passages {PASSAGES}, seeds {_SEEDS}", "codes", 2**17)
 
 
 def _exact_passages(anchors: DataFrame, min_words: int) -> DataFrame:
@@ -196,49 +197,14 @@ def _sampled_repeats(coded: DataFrame, seeding: Seeding) -> DataFrame:
     return passages.groupBy("row_key").agg(in_order.alias("passages"))
 
 
-def _completed_passages(codes: np.ndarray, known: list[dict], found_chains: list[dict], min_words: int) -> list[tuple]:
-    """The `known` passages of one document, and those along all the runs that it shares with each chain's excerpt."""
-    text, covered = codes.tolist(), np.zeros(len(codes), bool)
-    passages = [tuple(passage.values()) for passage in known]
-    for start, end, *_ in passages:
-        covered[start:end] = True
-    for chain in sorted(found_chains, key=lambda chain: -len(chain["places"])):
-        places, offset = chain["places"], chain["offset"]
-        if covered[max(places[0] - min_words, 0) : places[-1] + 2 * min_words].all():
-            continue
-        source, skipped = np.frombuffer(chain["excerpt"], CODE).tolist(), max(places[0] - _REACH * min_words, 0)
-        shared = shared_runs(text[skipped : places[-1] + _REACH * min_words], source)
-        given = [(place, source_place - offset) for place, source_place in zip(places, chain["source_places"])]
-        for anchors in (*chains([(place + skipped, source_place) for place, source_place in shared]), given):
-            for start, end, source_start, _, edits in align(text, source, anchors, min_words):
-                if not covered[start:end].all():
-                    covered[start:end] = True
-                    passages = [passage for passage in passages if passage[0] < start or passage[1] > end]
-                    passages.append((start, end, chain["source_id"], source_start + offset, edits))
-    return passages
-
-
-def _completed(found: DataFrame, anchors: DataFrame, coded: DataFrame, min_words: int) -> DataFrame:
-    """The stored repeats `found`, with the passages that these anchors lead to."""
-
-    def align_all(batch: pa.RecordBatch) -> list:
-        passages = [
-            _completed_passages(np.frombuffer(row["codes"], CODE), row["passages"] or [], row["chains"], min_words)
-            for row in batch.to_pylist()
-        ]
-        return [batch["row_key"], passages]
-
-    chained = checkpointed(_chained(anchors))
-    if chained.isEmpty():
-        return found
-    coded = _among(coded, chained.select(F.explode(F.array("row_key", "source")).alias("row_key")))
-    excerpts = _with_excerpts(chained, coded, margin=_REACH * min_words)
-    documents = excerpts.join(coded, "row_key").join(found, "row_key", "left")
-    # Few bytes take long to align here, so the number of tasks must not follow from their size.
-    documents = documents.repartition(int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_key")
-    aligned = map_slices(documents, align_all, f"row_key {ROW_KEY}, completed {_PASSAGES}", "codes", 2**17)
-    passages = F.coalesce(F.sort_array("completed"), "passages").alias("passages")
-    return checkpointed(found.join(aligned, "row_key", "full").select("row_key", passages).where("size(passages) > 0"))
+def _outermost(repeats: DataFrame) -> DataFrame:
+    """One row per `row_key`, with those of its `passages` that lie in no other. The earliest source wins a tie."""
+    origin = F.min(F.struct("source_id", "source_start", "edits")).alias("origin")
+    extents = repeats.select("row_key", F.inline("passages")).groupBy("row_key", "start", "end").agg(origin)
+    before = Window.partitionBy("row_key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    outermost = extents.withColumn("reached", F.max("end").over(before)).where("end > coalesce(reached, 0)")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "origin.*")))
+    return outermost.groupBy("row_key").agg(in_order.alias("passages"))
 
 
 def find_repeats(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
@@ -251,15 +217,17 @@ def find_repeats(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     Once the passages are cut, no run of `min_words` of the input is left intact in two documents.
     An inexact repeat is sought in every earlier document, wherever else its seeds occur. It needs five
     intact words in a row at both ends and in every `min_words`, as fewer edits than one in five leave. Words
-    between two cuts stay if no five in a row tie them to a source. Repeats within one document are
-    left alone, rows equal in id and text count as one document, and a null text has no passages.
+    between two cuts that are fewer than a passage may stay. Repeats within one document are left alone,
+    rows equal in id and text count as one document, and a null text has no passages. A very long text is
+    searched from end to end, in memory of some tens of times its size.
     """
-    coded, min_words = checkpointed(_coded(texts_of(docs, row_key()))), seeding.min_words
+    texts, spans = texts_of(docs, row_key()), Spans(seeding.min_words)
+    coded = checkpointed(_coded(texts))
     found = checkpointed(_sampled_repeats(coded, seeding))
-    ends = checkpointed(stretch_ends(coded.join(broadcast_if_small(found), "row_key", "left"), min_words))
-    found = _completed(found, anchors_to(ends, first_holders(ends), min_words), coded, min_words)
-    further = anchors_to(still_uncut(ends, found), first_holders(ends, "digest"), min_words)
-    return _completed(found, further, coded, min_words)
+    seats = checkpointed(crowd_seats(coded.join(broadcast_if_small(found), "row_key", "left"), spans))
+    if seats.isEmpty():
+        return _outermost(found)
+    return _outermost(found.union(edited_passages(seats, texts, spans, seeding.block_size)))
 
 
 def _remainder(text: pa.Array, passages: list[dict]) -> str:

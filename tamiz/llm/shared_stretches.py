@@ -1,45 +1,36 @@
-"""Finding the stretches of text that an earlier document may have with edits.
+"""Gathering the places at which documents may share an edited passage.
 
 An aligned passage starts and ends with an intact run of a few words, so every such run is a seed. Stock
 phrases make single seeds too common to follow up, but seldom bring two at a passage's distance. A
-stretch is therefore known by the seeds at both its ends.
+stretch is therefore known by the seeds at both its ends, of which one is not cut yet.
 
-Seeds, and then stretches, are sifted as packed hashes. Only the ends of stretches that recur become
-rows, each with the words that follow it inwards, by which most wrong sources are ruled out in a join.
+Seeds, and then stretches, are sifted as packed hashes. The first holder of a stretch leads a crowd of all
+its holders, and stretches with one leader share their crowd.
 """
 
-import functools
-import operator
-from collections.abc import Callable, Iterable
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.batches import ROW_KEY, map_slices
 from tamiz.llm.checkpoints import checkpointed
-from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_binaries
-from tamiz.llm.kernels.chaining import INTACT_WORDS, most_edits
-from tamiz.llm.kernels.stretches import CODE, SIGNATURE_PARTS, VARIED, Block
-from tamiz.operators.broadcasts import broadcast_if_small
-from tamiz.operators.skew import counted_hot_keys, salted_join
+from tamiz.llm.kernels.arrays import as_lists, bounds_of, from_binaries, run_starts
+from tamiz.llm.kernels.chaining import INTACT_WORDS
+from tamiz.llm.kernels.entries import HAS_EARLIER, SHARED, SOUGHT, VARIED, Entries
+from tamiz.llm.kernels.stretches import CODE, MARK, Block, Marks, Spans
+from tamiz.llm.kernels.words import mix
+from tamiz.llm.sieve import Sieve, map_blocks
 
 _BLOCK_BYTES = 2**18
-_KEYS_PER_BUCKET = 2**20
-# A key is a bucket and this many bits of a hash. Keys that collide only let more through the sieve.
-_KEY_BITS = 30
-# Two more bits tell whether a block seeks a key, and whether it does so after a document of its own that holds it.
-_SOUGHT, _SOUGHT_AFTER_HOLDER = 1, 2
-_BITS = [f"bits{part}" for part in range(SIGNATURE_PARTS)]
-
-# For a block and its row: hashes, their neighbours, the text that holds each, and whether it seeks an earlier holder.
-_Offer = Callable[[Block, pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+_BLOCK = f"block BIGINT, row_keys ARRAY<{ROW_KEY}>"
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
-    """Consecutive documents packed into rows, each named `block` after its first, so that blocks are in order too."""
+    """The documents in order, packed into rows. Their ranks count up from the number of their `block`.
+
+    One that is an exact part of an earlier document has nothing to seek or to offer.
+    """
 
     def pack(batch: pa.RecordBatch) -> list:
         codes, bounds = from_binaries(batch["codes"], CODE)
@@ -47,174 +38,69 @@ def _blocks(documents: DataFrame) -> DataFrame:
         for offset, passages in zip(bounds, batch["passages"].to_pylist()):
             for passage in passages or []:
                 is_cut[offset + passage["start"] : offset + passage["end"]] = True
-        keys = batch["row_key"]
-        return [keys[:1], [keys.to_pylist()], [bounds.tobytes()], [codes.tobytes()], [np.packbits(is_cut).tobytes()]]
-
-    schema = f"block {ROW_KEY}, row_keys ARRAY<{ROW_KEY}>, bounds BINARY, codes BINARY, is_cut BINARY"
-    worded = documents.where(F.length("codes") >= INTACT_WORDS * CODE.itemsize)
-    in_order = worded.repartitionByRange("row_key").dropDuplicates(["row_key"]).sortWithinPartitions("row_key")
-    return map_slices(in_order, pack, schema, "codes", _BLOCK_BYTES)
-
-
-def _map_blocks(
-    blocks: DataFrame, min_words: int, compute: Callable[[Block, pa.RecordBatch], Iterable], schema: str
-) -> DataFrame:
-    def unpacked(row: pa.RecordBatch) -> Iterable:
-        (bounds, _), (codes, _) = from_binaries(row["bounds"], np.int64), from_binaries(row["codes"], CODE)
-        is_cut = np.unpackbits(from_binaries(row["is_cut"])[0], count=len(codes)).view(bool)
-        return compute(Block(bounds, codes, is_cut, min_words), row)
+        packed = ([part.tobytes()] for part in (bounds, codes, np.packbits(is_cut)))
+        return [batch["rank"][:1], as_lists(batch["row_key"], np.array([0, len(batch)])), *packed]
 
-    return map_slices(blocks, unpacked, schema, "codes", size=1)
+    n_words = f"length(codes) / {CODE.itemsize}"
+    is_copy = f"exists(passages, cut -> cut.edits = 0 AND cut.end - cut.start = {n_words})"
+    needed = documents.where(f"{n_words} >= {INTACT_WORDS} AND {is_copy} IS NOT TRUE")
+    in_order = needed.repartitionByRange("row_key").dropDuplicates(["row_key"]).sortWithinPartitions("row_key")
+    ranked = in_order.withColumn("rank", F.monotonically_increasing_id())
+    schema = f"{_BLOCK}, bounds BINARY, codes BINARY, is_cut BINARY"
+    return checkpointed(map_slices(ranked, pack, schema, "codes", _BLOCK_BYTES))
 
 
-def _keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (hashes % np.uint64(n_buckets << _KEY_BITS)).view(np.int64)
-
+def _marked(blocks: DataFrame, spans: Spans) -> DataFrame:
+    """Per `block` and `part`, as `marks`, the seeds that two documents hold with different neighbours."""
+    n_words = (blocks.agg(F.sum(F.length("codes"))).first()[0] or 0) // CODE.itemsize
+    sieve = Sieve(n_words, CODE.str, SHARED | VARIED)
 
-def _group_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
+    def unpacked(row: pa.RecordBatch) -> Block:
+        (bounds, _), (codes, _) = from_binaries(row["bounds"], np.int64), from_binaries(row["codes"], CODE)
+        return Block(bounds, codes, np.unpackbits(from_binaries(row["is_cut"])[0], count=len(codes)).view(bool), spans)
 
+    def mark(row: pa.RecordBatch) -> list:
+        block = unpacked(row)
+        passed, entries = sieve.look_up(block.seeds[block.starts], row)
+        parts = list(block.marks(block.starts[passed], entries.flags & HAS_EARLIER > 0).in_parts())
+        names = row.select(["block", "row_keys"]).take(np.zeros(len(parts), int))
+        return parts and [*names.columns, np.arange(len(parts)), *zip(*parts)]
 
-def _agreed(neighbours: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The neighbours that all members of each group have, or `VARIED`."""
-    least = np.minimum.reduceat(neighbours, starts)
-    return np.where(least == np.maximum.reduceat(neighbours, starts), least, VARIED)
+    answered = sieve.answered(blocks, ["block"], lambda row: unpacked(row).entries())
+    return checkpointed(map_blocks(answered, mark, f"{_BLOCK}, part BIGINT, marks BINARY, n_stretches BIGINT"))
 
 
-def _sifted(blocks: DataFrame, min_words: int, offer: _Offer, n_buckets: int, name: str) -> DataFrame:
-    """Per `block`, in the column `name`, those of its keys that one document seeks and an earlier one holds.
+def crowd_seats(documents: DataFrame, spans: Spans) -> DataFrame:
+    """One row for each `cell` of a document and each `crowd` in which it seeks or holds a stretch.
 
-    A key whose neighbours never vary is left out. A block sends each key once, so however common a key
-    is, the buckets stay about even.
-    """
-
-    def send(block: Block, row: pa.RecordBatch) -> list:
-        hashes, neighbours, texts, seeks = offer(block, row)
-        if not len(hashes):
-            return []
-        keys = _keys(hashes, n_buckets)
-        order = np.argsort(keys)
-        keys, texts, seeks = keys[order], texts[order], seeks[order]
-        starts = _group_starts(keys)
-        holder, seeker = np.minimum.reduceat(texts, starts), np.maximum.reduceat(np.where(seeks, texts, -1), starts)
-        keys = keys[starts]
-        entries = (keys << 2 | _SOUGHT * (seeker >= 0) | _SOUGHT_AFTER_HOLDER * (seeker > holder)).astype(np.uint32)
-        cuts = _group_starts(keys >> _KEY_BITS)
-        parts = entries, _agreed(neighbours[order], starts)
-        packets = [as_binaries(part, np.append(cuts, len(keys))) for part in parts]
-        return [row["block"].take(np.zeros_like(cuts)), keys[cuts] >> _KEY_BITS, *packets]
-
-    def answer(packets: pa.Table) -> pa.Table:
-        fields = [("block.doc_id", "ascending"), ("block.text_hash", "ascending")]
-        has_id = packets.flatten()["block.doc_id"].is_valid()
-        ranked = packets.flatten().append_column("has_id", has_id)
-        packets = packets.take(pc.sort_indices(ranked, [("has_id", "ascending"), *fields]))
-        entries, bounds = from_binaries(packets["entries"].combine_chunks(), np.uint32)
-        ordered = np.sort((entries >> 2).astype(np.int64) << 32 | np.arange(len(entries)))
-        starts, order = _group_starts(ordered >> 32), ordered & (2**32 - 1)
-        has_earlier = (entries[order] & _SOUGHT) > 0
-        has_earlier[starts] = (entries[order[starts]] & _SOUGHT_AFTER_HOLDER) > 0
-        neighbours, _ = from_binaries(packets["neighbours"].combine_chunks(), CODE)
-        passes = np.logical_or.reduceat(has_earlier, starts) & (_agreed(neighbours[order], starts) == VARIED)
-        passed = np.empty(len(entries), bool)
-        passed[order] = np.repeat(passes, np.diff(starts, append=len(order)))
-        keys = (entries[passed] >> 2).astype(np.int64) | packets["bucket"][0].as_py() << _KEY_BITS
-        return pa.table({"block": packets["block"], "keys": as_binaries(keys, bounds_of(passed)[bounds])})
-
-    sent = _map_blocks(blocks, min_words, send, f"block {ROW_KEY}, bucket BIGINT, entries BINARY, neighbours BINARY")
-    answers = sent.groupBy("bucket").applyInArrow(answer, f"block {ROW_KEY}, keys BINARY")
-    by_block = answers.where("length(keys) > 0").groupBy("block").agg(F.collect_list("keys").alias(name))
-    return broadcast_if_small(checkpointed(by_block))
-
-
-def _passed(hashes: np.ndarray, answers: pa.ListArray, n_buckets: int) -> np.ndarray:
-    keys, _ = from_binaries(answers.flatten(), np.int64)
-    return pc.is_in(_keys(hashes, n_buckets), pa.array(keys)).to_numpy(zero_copy_only=False)
-
-
-def _partners(block: Block, marks: np.ndarray, distinct: np.ndarray) -> pa.ListArray:
-    """For each of the `distinct` marks, short hashes of the seeds that the two rows of `marks` pair it with."""
-    links = np.sort((marks << 16 | block.seeds[marks[::-1] >> 1].astype(np.uint16)).ravel())
-    links = links[_group_starts(links)]
-    return as_lists(links.astype(np.int16), np.append(np.searchsorted(links, distinct << 16), len(links)))
-
-
-def stretch_ends(documents: DataFrame, min_words: int) -> DataFrame:
-    """The ends of each stretch that is not cut out whole and shares both seeds with an earlier one, and of all those.
-
-    `documents` has `row_key`, `codes` and the `passages` found so far, or null. A row of the result has
-    `row_key` and what `Block.describe` tells of one end. `held` lists the seeds at the other end of its
-    stretches, and `sought` those of the stretches that need a source.
-    """
-    blocks = checkpointed(_blocks(documents))
-    n_words = (blocks.agg(F.sum(F.length("codes"))).first()[0] or 0) // CODE.itemsize
-    n_buckets = n_words // _KEYS_PER_BUCKET + 1
-
-    def all_seeds(block: Block, _: pa.RecordBatch) -> tuple:
-        starts = np.flatnonzero(block.starts_run(INTACT_WORDS))
-        return block.seeds[starts], block.neighbours()[starts], block.texts[starts], block.reaches_uncut(starts)
-
-    def between_seeds(block: Block, row: pa.RecordBatch) -> tuple:
-        starts = np.flatnonzero(block.starts_run(INTACT_WORDS))
-        return block.stretches(starts[_passed(block.seeds[starts], row["seeds"], n_buckets)])
-
-    def all_pairs(block: Block, row: pa.RecordBatch) -> tuple:
-        starts, ends, pairs = between_seeds(block, row)
-        return pairs, np.full(len(pairs), VARIED, CODE), block.texts[starts], block.needs_source(starts, ends)
-
-    def describe(block: Block, row: pa.RecordBatch) -> list:
-        starts, ends, pairs = between_seeds(block, row)
-        kept = _passed(pairs, row["pairs"], n_buckets)
-        starts, ends = starts[kept], ends[kept]
-        # Even numbers stand for seeds that start a stretch, odd ones for those that end one.
-        marks = np.stack([2 * starts, 2 * (ends - INTACT_WORDS) + 1])
-        distinct = np.flatnonzero(np.bincount(marks.ravel()))
-        held, sought = (_partners(block, of, distinct) for of in (marks, marks[:, block.needs_source(starts, ends)]))
-        seeds, backwards = np.divmod(distinct, 2)
-        description = block.describe(seeds, backwards, sought.value_lengths().to_numpy() > 0)
-        return [row["row_keys"].flatten().take(block.texts[seeds]), held, sought, *description]
-
-    seeded = blocks.join(_sifted(blocks, min_words, all_seeds, n_buckets, "seeds"), "block")
-    paired = seeded.join(_sifted(seeded, min_words, all_pairs, n_buckets, "pairs"), "block")
-    schema = f"row_key {ROW_KEY}, held ARRAY<SHORT>, sought ARRAY<SHORT>, stutters BOOLEAN"
-    schema += ", seed BIGINT, place INT, step INT, digest BIGINT, outline STRING, uncut ARRAY<INT>"
-    schema += "".join(f", {side}_{bits} BIGINT" for side in ("sought", "held") for bits in _BITS)
-    return _map_blocks(paired, min_words, describe, schema)
-
-
-def first_holders(ends: DataFrame, *equal_in: str) -> DataFrame:
-    """Per `seed`, and per value of these further columns, the earliest of the stretch ends as a `holder`."""
-    holder = F.struct("row_key", "place", "stutters", "held", "outline", *(f"held_{bits}" for bits in _BITS))
-    earliest = F.min_by(holder, F.struct("row_key", "place")).alias("holder")
-    return ends.groupBy("seed", *equal_in).agg(earliest).select("seed", "holder")
-
-
-def still_uncut(ends: DataFrame, found: DataFrame) -> DataFrame:
-    """The stretch ends that seek a source, less those `uncut` seeds that lie in the stored `passages` of `found`."""
-    is_inside = f"place + step * at BETWEEN cut.start AND cut.end - {INTACT_WORDS}"
-    uncut = F.expr(f"filter(uncut, at -> exists(passages, cut -> {is_inside}) IS NOT TRUE)")
-    seeking = ends.where("size(uncut) > 0").join(broadcast_if_small(found), "row_key", "left")
-    return seeking.withColumn("uncut", uncut).drop("passages")
-
-
-def anchors_to(ends: DataFrame, holders: DataFrame, min_words: int) -> DataFrame:
-    """Stretch ends anchored to each earlier holder that is few enough edits away and has one of their uncut seeds.
-
-    Of the anchors in a square of `min_words` in both texts one is given, which is enough to find the others.
+    `documents` has `row_key`, `codes` and the `passages` found so far, or null. A cell is named by its first
+    word, and `sought` lists the places in it of the seeds that need a source. An earlier document has a lower
+    `rank`, and the first cell of a crowd `leads` it.
     """
-    seeking, edits = ends.where("size(uncut) > 0"), most_edits(min_words)
-    lacking = (F.expr(f"bit_count(sought_{bits} & ~holder.held_{bits})") for bits in _BITS)
-    is_close = (
-        # Where both stutter, the shared run goes on outwards and is anchored there.
-        F.expr("NOT (stutters AND holder.stutters)")
-        & (functools.reduce(operator.add, lacking) <= edits)
-        & F.expr("holder.row_key < row_key AND arrays_overlap(sought, holder.held)")
-        & F.expr(f"exists(uncut, at -> contains(holder.outline, substring(outline, at + 1, {INTACT_WORDS})))")
-        # Between texts of one length, an added or dropped word costs a second edit at the far end.
-        & F.expr(f"levenshtein(left(outline, {min_words}), left(holder.outline, {min_words}), {2 * edits}) >= 0")
-    )
-    close = salted_join(seeking.drop("held"), holders, "seed", counted_hot_keys(seeking, "seed")).where(is_close)
-    square = F.expr(f"array(place DIV {min_words}, holder.place DIV {min_words})")
-    anchor = F.min(F.struct("place", F.col("holder.place").alias("source_place"))).alias("anchor")
-    squares = close.groupBy("row_key", F.col("holder.row_key").alias("source"), square)
-    return squares.agg(anchor).select("row_key", "source", "anchor.*")
+    marked = _marked(_blocks(documents), spans)
+    sieve = Sieve(marked.agg(F.sum("n_stretches")).first()[0] or 0, "<i8", HAS_EARLIER)
+
+    def unpacked(row: pa.RecordBatch) -> tuple[Marks, np.ndarray, np.ndarray]:
+        marks = Marks(from_binaries(row["marks"], MARK)[0], spans)
+        ranks = row["block"].to_numpy() + marks.rows["text"]
+        return marks, ranks, mix(ranks.view(np.uint64)).view(np.int64) + marks.rows["place"] // spans.min_words
+
+    def offer(row: pa.RecordBatch) -> tuple[Entries, np.ndarray]:
+        marks, ranks, cell_ids = unpacked(row)
+        centres, hashes, seeks = marks.stretches()
+        return Entries(hashes, SOUGHT * seeks, cell_ids[centres]), ranks[centres]
+
+    def seat(row: pa.RecordBatch) -> list:
+        marks, ranks, cell_ids = unpacked(row)
+        centres, hashes, seeks = marks.stretches()
+        passed, entries = sieve.look_up(hashes, row)
+        order = np.lexsort((~seeks[passed], centres[passed], entries.tags))
+        order = order[run_starts(entries.tags[order], centres[passed[order]])]
+        crowds, centres, seeks = entries.tags[order], centres[passed[order]], seeks[passed[order]]
+        starts, places = run_starts(crowds, cell_ids[centres]), marks.rows["place"] % spans.min_words
+        sought, firsts = as_lists(places[centres[seeks]], bounds_of(seeks)[[*starts, -1]]), centres[starts]
+        row_keys, cells = row["row_keys"].flatten().take(marks.rows["text"][firsts]), marks.rows["place"] - places
+        return [row_keys, ranks[firsts], cells[firsts], crowds[starts], crowds[starts] == cell_ids[firsts], sought]
+
+    schema = f"row_key {ROW_KEY}, rank BIGINT, cell INT, crowd BIGINT, leads BOOLEAN, sought ARRAY<INT>"
+    return map_blocks(sieve.answered(marked, ["block", "part"], offer), seat, schema)

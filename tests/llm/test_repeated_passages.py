@@ -1,12 +1,18 @@
 import itertools
+import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tamiz.llm.kernels.chaining import align, chains
-from tamiz.llm.repeated_passages import remove_repeats
+from tamiz.llm import crowd_alignment
+from tamiz.llm.kernels.chaining import align, chains, may_extend, shared_runs
+from tamiz.llm.kernels.entries import HAS_EARLIER, SHARED, SOUGHT, VARIED, Entries
+from tamiz.llm.kernels.stretches import CODE, MARK, STRETCHES_PER_PART, Block, Marks, Spans
+from tamiz.llm.repeated_passages import Seeding, remove_repeats
 from tests.llm.corpus import ODD_ROWS, edit_distance, edited, prose, spaced_words, table
 
 
@@ -97,8 +103,8 @@ def words_aligned_by_brute_force(text: list[str], source: list[str]) -> set[int]
     return {word for match in matches for word in range(match.start, match.end)}
 
 
-def words_cut(spark, rows: list[tuple]) -> dict[int, set[int]]:
-    found = remove_repeats(table(spark, rows)).collect()
+def words_cut(spark, rows: list[tuple], seeding: Seeding = Seeding()) -> dict[int, set[int]]:
+    found = remove_repeats(table(spark, rows), seeding).select("doc_id", "passages").collect()
     return {row.doc_id: {word for cut in row.passages for word in range(cut.start, cut.end)} for row in found}
 
 
@@ -125,6 +131,29 @@ def test_short_edited_passages_are_cut_as_by_brute_force(spark):
     assert missed_copies(spark, edited_copies(), earlier=[]) == []
 
 
+def best_local_alignment(text: list[str], source: list[str]) -> range:
+    """The words of the text in the best alignment by Smith and Waterman, where a match earns 1 and an edit loses 4."""
+    best, above = (0, 0, 0), [(0, 0)] * (len(source) + 1)
+    for end, word in enumerate(text, start=1):
+        row = [(0, end)]
+        for (diagonal, straight), other in zip(itertools.pairwise(above), source):
+            steps = (diagonal, 1 if word == other else -4), (straight, -4), (row[-1], -4)
+            row.append(max((0, end), *((score + gain, start) for (score, start), gain in steps)))
+        best, above = max(best, (*max(row), -end)), row
+    return range(best[1], -best[2])
+
+
+def test_recall_and_precision_against_dynamic_programming(spark):
+    pairs = edited_copies()
+    cut = words_cut(spark, list(enumerate(itertools.chain(*pairs))))
+    aligned = {2 * n + 1: best_local_alignment(copy.split(), source.split()) for n, (source, copy) in enumerate(pairs)}
+    passages = {doc_id: set(words) for doc_id, words in aligned.items() if len(words) >= 50}
+    n_found = sum(len(cut[doc_id] & words) >= 0.9 * len(words) for doc_id, words in passages.items())
+    n_right = sum(len(cut[doc_id] & words) for doc_id, words in passages.items())
+    assert len(passages) > 200 and n_found >= 0.95 * len(passages)
+    assert n_right >= 0.9 * sum(map(len, cut.values()))
+
+
 def test_five_intact_words_between_edits_are_enough(spark):
     source = own("w", 59).split()
     copy = [f"other{n}" if n % 6 == 5 else word for n, word in enumerate(source)]
@@ -146,6 +175,120 @@ def test_sources_are_found_behind_documents_that_quote_all_their_parts(spark):
     assert missed_copies(spark, pairs, earlier=quoting) == []
 
 
+def form_letter(n: int, filling: list[str]) -> str:
+    """Two runs that every letter has, around a filling, amid words of its own."""
+    return " ".join([own(f"a{n}x", n % 70), own("dear", 25), *filling, own("yours", 25), own(f"z{n}x", 20)])
+
+
+@pytest.fixture
+def pairs_met(monkeypatch) -> list[int]:
+    """For each search of tiles, the number of seekers times holders in them."""
+    counts, search = [], crowd_alignment._searched
+
+    def counting(tiles, *more):
+        sides = tiles.selectExpr("tile", "int(size(sought) > 0) AS seeks", "int(holds) AS holds")
+        counts.append(sum(row[1] * row[2] for row in sides.groupBy("tile").sum("seeks", "holds").collect()))
+        return search(tiles, *more)
+
+    monkeypatch.setattr(crowd_alignment, "_searched", counting)
+    return counts
+
+
+def test_twice_the_form_letters_meet_in_about_twice_the_pairs(spark, pairs_met):
+    for n_letters in (400, 800):
+        letters = [(n, form_letter(n, own(f"f{n}x", 7 + n % 8).split())) for n in range(n_letters)]
+        assert not any(words_cut(spark, letters, Seeding(block_size=8)).values())
+    fewer, more = pairs_met
+    assert more < 2.2 * fewer
+
+
+def test_a_source_is_found_in_another_block_of_a_crowd(spark):
+    rng = random.Random(0)
+    fillings = [[f"common{rng.randrange(40)}" for _ in range(13)] for _ in range(150)]
+    fillings += [["changed" if n % 4 == 0 else word for n, word in enumerate(words)] for words in fillings[:30]]
+    letters = [form_letter(n, filling) for n, filling in enumerate(fillings)]
+    cut = words_cut(spark, list(enumerate(letters)), Seeding(block_size=4))
+    expected = {n: set(range(n % 70, n % 70 + 63)) for n in range(150, 180)}
+    assert {doc_id: words for doc_id, words in cut.items() if words} == expected
+
+
+def test_edited_periodic_text_and_words_between_two_cuts_are_found(spark):
+    stutter, words = ["spam"] * 30, own("t", 120).split()
+    rows = [
+        (1, " ".join([*stutter, "one", *stutter])),
+        (2, " ".join([own("a", 7), *stutter[3:], "two", *stutter[2:]])),
+        (3, " ".join(words[:55])),
+        (4, " ".join(words[65:])),
+        (5, " ".join(f"other{n}" if n % 6 == 5 else word for n, word in enumerate(words[30:89]))),
+        (6, " ".join(words)),
+    ]
+    cut = words_cut(spark, rows)
+    assert {doc_id: words for doc_id, words in cut.items() if words} == {2: set(range(7, 63)), 6: set(range(120))}
+
+
+def test_a_text_of_a_million_words_is_searched_to_its_end(spark):
+    words = own("m", 1_000_000).split()
+    copy = [f"other{n}" if n % 6 == 5 else word for n, word in enumerate(words[-599:])]
+    assert words_cut(spark, [(1, " ".join(copy)), (2, " ".join(words))]) == {1: set(), 2: set(range(999_401, 10**6))}
+
+
+def test_a_million_seeds_that_all_recur_give_their_stretches_in_bounded_parts():
+    codes = np.random.default_rng(0).integers(2**16, size=10**6).astype(CODE)
+    block = Block(np.array([0, len(codes)]), codes, np.zeros(len(codes), bool), Spans(50))
+    tracemalloc.start()
+    parts, sizes = zip(*block.marks(block.starts, np.ones(len(block.starts), bool)).in_parts())
+    centres, _, _ = Marks(np.frombuffer(parts[1], MARK), block.spans).stretches()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(centres) == sizes[1] and max(sizes) < 1.1 * STRETCHES_PER_PART and sum(sizes) > 200 * len(codes)
+    assert peak < 150 * len(codes)
+
+
+@given(st.lists(st.tuples(*(st.integers(0, most) for most in (5, 3, 1, 1))), min_size=1), st.integers(1, 3))
+def test_entries_merge_alike_at_once_and_in_parts(rows, per_part):
+    holders, keys, flags, tags = np.array(sorted(rows, key=lambda row: row[0]), np.uint8).T
+    entries, expected = Entries(keys, flags, tags), []
+    for key in np.unique(keys):
+        own_holders, seeks, own_tags = (column[keys == key] for column in (holders, flags, tags))
+        is_later = own_holders > own_holders[0]
+        facts = seeks.any(), len(set(own_tags)) > 1, is_later.any(), seeks[is_later].any()
+        expected.append((key, sum(itertools.compress((SOUGHT, VARIED, SHARED, HAS_EARLIER), facts)), own_tags[0]))
+    members = (holders // per_part == part for part in np.unique(holders // per_part))
+    parts = [entries.take(is_member).merged(holders[is_member])[0] for is_member in members]
+    senders = np.repeat(np.arange(len(parts)), [len(part.keys) for part in parts])
+    for merged, _ in (entries.merged(holders), Entries(*map(np.concatenate, zip(*parts))).merged(senders)):
+        assert list(zip(*merged)) == expected
+
+
+def screened(text: list[int], source: list[int], anchors: list[tuple[int, int]]) -> np.ndarray:
+    spans = Spans(50)
+    padded = (np.pad(words, spans.reach, constant_values=filler) for words, filler in ((text, -1), (source, -2)))
+    around = (words[np.add.outer(at, np.arange(2 * spans.reach + 5))] for words, at in zip(padded, zip(*anchors)))
+    return may_extend(*around, spans.drift, spans.min_words)
+
+
+def test_the_screen_passes_every_seed_of_a_passage():
+    rng, n_seeds = random.Random(0), 0
+    for _ in range(400):
+        source = list(range(rng.randrange(50, 220)))
+        text = source.copy()
+        for edit in range(rng.randrange(1, len(source) // 6)):
+            place, (n_out, n_in) = rng.randrange(len(text)), rng.choices([0, 1, 2, 6, 12], [10, 25, 3, 1, 1], k=2)
+            text[place : place + n_out] = range(1000 + 20 * edit, 1000 + 20 * edit + n_in)
+        anchors = shared_runs(text, source)
+        matches = [match for chain in chains(anchors) for match in align(text, source, chain, 50)]
+        if inside := [at for at in anchors if any(match.start <= at[0] <= match.end - 5 for match in matches)]:
+            n_seeds += len(inside)
+            assert screened(text, source, inside).all()
+    assert n_seeds > 2000
+
+
+def test_the_screen_stops_short_runs_and_form_letters():
+    source = list(range(63))
+    for text in (source[:49], [*source[:25], *range(100, 113), *source[38:]]):
+        assert not screened(text, source, shared_runs(text, source)).any()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).count() == 0
 
