@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.cluster import cached, materialize
@@ -136,16 +136,60 @@ class NaiveBayes:
         """Like `classify`, with one output column per named model. All come from one `fit_many`."""
         return NaiveBayes._classify_words(models, with_words(reviews, text))
 
+    def explain(self, reviews: DataFrame, k: int, text: str = "text_raw") -> DataFrame:
+        """Replace the text by its class, the runner-up, and the `k` `terms` that add most to the `margin` between them.
+
+        The margin is a difference of log scores: `prior_margin` plus one contribution from each known term. Only
+        terms that speak for the class are listed, ties in their own order. A model of one class has no runner-up.
+        The other columns are the key, as for `classify`.
+        """
+        reviews, weight = with_words(reviews, text), raw_weight("own_idf")
+        evidence = F.struct("term", class_array(lambda c: f"{weight} * own_{c}").alias("parts"))
+        summed = self._with_entries({"own": self}, reviews).agg(
+            self._scores("own").alias("scores"),
+            F.expr(f"sqrt(sum({weight} * {weight})) AS length"),
+            F.collect_list(F.when(F.isnotnull("own_idf"), evidence)).alias("evidence"),
+            F.count("term").alias("n_terms"),
+        )
+        standings = ", ".join(f"struct(-scores[{c}] AS cost, {c} AS id)" for c in self._trained_classes())
+        ranked = summed.selectExpr("*", f"sort_array(array({standings})).id AS ids").withColumns(
+            {"predicted_id": F.get("ids", 0), "runner_up_id": F.get("ids", 1), "priors": class_array(self._log_prior)}
+        )
+
+        def lead(per_class: Column | str) -> Column:
+            return F.get(per_class, "predicted_id") - F.get(per_class, "runner_up_id")
+
+        def contribution(known: Column) -> Column:
+            gain = lead(known["parts"]) / F.col("length")
+            return F.struct((-F.round(gain, 9)).alias("cost"), known["term"].alias("term"), gain.alias("gain"))
+
+        in_favour = F.filter(F.transform("evidence", contribution), lambda reason: reason["cost"] < 0)
+        return ranked.withColumn("reasons", F.slice(F.sort_array(in_favour), 1, k)).select(
+            *reviews.drop("words").columns,
+            "predicted_id",
+            "runner_up_id",
+            lead("scores").alias("margin"),
+            lead("priors").alias("prior_margin"),
+            F.size("evidence").alias("known_terms"),
+            F.expr("int(n_terms) - size(evidence) AS unknown_terms"),
+            F.col("reasons.term").alias("terms"),
+            F.col("reasons.gain").alias("contributions"),
+        )
+
     @staticmethod
-    def _classify_words(models: Mapping[str, "NaiveBayes"], reviews: DataFrame) -> DataFrame:
+    def _with_entries(models: Mapping[str, "NaiveBayes"], reviews: DataFrame) -> GroupedData:
+        """The terms of the reviews with each model's `_entries`, grouped by review."""
         fits = {model.column: model.totals for model in models.values()}
         terms = next(iter(models.values())).terms.dropna("all", subset=list(fits))
         entries = terms.select("term", *(entry for name in models for entry in models[name]._entries(name)))
         n_bytes = sum(flat_size(fit.n_terms, fit.term_bytes, len(entries.columns)) for fit in fits.values())
+        joined = Lookup(entries, "term", n_bytes).join(reviews, expand=partial(term_frequencies, keep_empty=True))
+        return joined.groupBy(*(column for column in reviews.columns if column != "words"))
+
+    @staticmethod
+    def _classify_words(models: Mapping[str, "NaiveBayes"], reviews: DataFrame) -> DataFrame:
         return (
-            Lookup(entries, "term", n_bytes)
-            .join(reviews, expand=partial(term_frequencies, keep_empty=True))
-            .groupBy(*(column for column in reviews.columns if column != "words"))
+            NaiveBayes._with_entries(models, reviews)
             .agg(*(model._scores(name).alias(name) for name, model in models.items()))
             .withColumns({name: odds(name) for name in models})
             .withColumns({name: normalised(name) for name in models})

@@ -52,3 +52,19 @@ def pruning_report(statistics: DataFrame, pruning: Pruning, n_reviews: int) -> D
     eligible = F.expr("n_seen - n_rare - n_common")
     kept = eligible if pruning.max_terms is None else F.least(eligible, F.lit(pruning.max_terms))
     return counts.withColumns({"n_over_limit": eligible - kept, "n_kept": kept})
+
+
+def ignored_terms(train: DataFrame, others: DataFrame, pruning: Pruning) -> DataFrame:
+    """The terms of `others` that a vocabulary fitted on `train` lacks: the `reason`, `train_reviews` and `n_others`.
+
+    Both sides are counted in one aggregation, so a term that every review has is summed before it is shuffled.
+    """
+    sides = train.selectExpr("words", "true AS in_train").union(others.selectExpr("words", "false"))
+    counts = F.count_if("in_train").alias("train_reviews"), F.count_if(~F.col("in_train")).alias("n_others")
+    reason = (
+        F.when(F.col("train_reviews") == 0, "unseen")
+        .when(F.col("train_reviews") < pruning.min_reviews, "rare")
+        .when(F.col("train_reviews") > pruning.max_reviews(train.count()), "common")
+    )
+    counted = distinct_terms(sides).groupBy("term").agg(*counts).withColumn("reason", reason)
+    return counted.where("n_others > 0 AND reason IS NOT NULL").select("term", "reason", "train_reviews", "n_others")

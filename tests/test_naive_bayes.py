@@ -38,6 +38,30 @@ def test_weights_and_probabilities_worked_by_hand(spark, tiny_dir):
     assert predicted[1][-4:] == (0, 0.5, 0, 0.5)
 
 
+def test_an_explanation_worked_by_hand(spark, tiny_dir, out):
+    # "caro" weighs 0.8610 and adds ln(0.6667 / 0.4259) of it for the positive class; "roto" takes 0.2765 away.
+    mixed, unknown = sorted(naive_bayes.naive_bayes_explanations(spark, tiny_dir, out).collect())
+    assert (mixed.predicted_id, mixed.runner_up_id, mixed.known_terms, mixed.terms) == (2, 0, 2, ["caro"])
+    assert (mixed.margin, mixed.prior_margin, *mixed.contributions) == pytest.approx((0.1093, 0, 0.3858), abs=1e-4)
+    assert unknown[1:] == (0, 2, 0, 0, 0, 1, [], [])
+    naive_bayes.naive_bayes_explanations(spark, tiny_dir, out)
+    assert len(Versions(spark, f"{out}/naive_bayes").all()) == 1
+
+
+def test_ignored_terms_come_with_their_reason(spark, data_with):
+    train, arrival = ["siempre bien", "siempre bien", "siempre raro"], awkward_data.submissions()[0][-1]
+    sent = ["siempre", "raro", "nuevo", "bien"] * 2 + ["único", None]
+    data_dir = data_with(
+        reviews_raw=[(number, text, 0, "train", None, None) for number, text in enumerate(train)],
+        submissions=[(number, text, None, None, None, None, arrival) for number, text in enumerate(sent)] * 2,
+    )
+    assert sorted(naive_bayes.naive_bayes_ignored_terms(spark, data_dir).collect()) == [
+        ("nuevo", "unseen", 0, 2, 0.2),
+        ("raro", "rare", 1, 2, 0.2),
+        ("siempre", "common", 3, 2, 0.2),
+    ]
+
+
 def test_each_aspect_gets_the_mean_of_its_own_clauses(spark, tiny_dir):
     # "caro" has 0.4259 among the negative reviews and 2 / 3 among the positive, so it is negative by 0.3898.
     rows = insights.aspect_sentiment(spark, tiny_dir).selectExpr("aspect", "n_clauses", "round(p_negativo, 4)")
