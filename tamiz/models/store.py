@@ -62,6 +62,11 @@ class ModelStore:
         """The published releases."""
         return Versions(self.spark, f"{self.folder}/releases")
 
+    @property
+    def runs_dir(self) -> str:
+        """Where long training runs leave their snapshots."""
+        return f"{self.folder}/runs"
+
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/{model_slug(name)}")
 

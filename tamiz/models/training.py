@@ -4,11 +4,10 @@ The train reviews are dealt into shards of a few mini-batches each, and the shar
 round every shard starts from the same weights and runs Adam in its own task; the results are
 averaged, weighted by shard size. An epoch runs all rounds, and so reads every review once; four times
 the reviews give it twice the steps. Shards and rounds follow from review ids and settings alone, so the
-same data gives the same model on any cluster.
+same data gives the same model on any cluster, however often the run is stopped and started again.
 """
 
 import copy
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,31 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.cluster import materialize
+from tamiz.cluster import materialize, output_folder
 from tamiz.errors import InvalidInput
 from tamiz.functions.text import neural_tokens
 from tamiz.kernels.batches import as_padded
 from tamiz.kernels.descent import TALLY_SIZE, Adam, Architecture, Weights, tally
+from tamiz.models.runs import Epoch, Run, Snapshots
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.word_index import WordIndex
 from tamiz.operators.rounds import Rounds, Schedule, shards_in, stored_rounds
 from tamiz.operators.shards import Shards
 from tamiz.settings import SEED, TrainingSettings
 
-log = logging.getLogger(__name__)
-
-_STALE_EPOCHS_TO_SLOW_DOWN = 2
-
-
-class Epoch(NamedTuple):
-    """Mean log loss and accuracy after one epoch; the validation figures are None without reviews."""
-
-    epoch: int
-    train_loss: float
-    val_loss: float | None
-    train_accuracy: float
-    val_accuracy: float | None
-
 
 @dataclass(frozen=True)
 class Training:
@@ -59,6 +45,11 @@ class Training:
     schedule: Schedule
     steps: int
 
+    @property
+    def best(self) -> Epoch:
+        """The figures of the epoch that was kept."""
+        return next(epoch for epoch in self.history if epoch.epoch == self.best_epoch)
+
 
 class _Progress(NamedTuple):
     """What a round hands to the next: averaged weights, Adam's averaged squares, and the steps behind them."""
@@ -105,22 +96,51 @@ class _ShardWork:
 
 
 def train_classifier(
-    prepared: DataFrame, architecture: Architecture, index: WordIndex, vectors: Weights, settings: TrainingSettings
+    prepared: DataFrame,
+    architecture: Architecture,
+    index: WordIndex,
+    vectors: Weights,
+    settings: TrainingSettings,
+    runs_dir: str | None = None,
 ) -> Training:
     """Train on the train reviews, stop early on the validation reviews, and never read the test reviews.
 
-    Without validation reviews all epochs are run and the last is kept.
+    Without validation reviews all epochs are run and the last is kept. A long run leaves snapshots in
+    `runs_dir`; called again with the same reviews, model and settings, it goes on from the newest.
     """
+    return _trained(prepared, SequenceClassifier(architecture, index, vectors, {}), settings, runs_dir)
+
+
+def continue_training(
+    prepared: DataFrame, model: SequenceClassifier, settings: TrainingSettings, runs_dir: str | None = None
+) -> Training:
+    """Like `train_classifier`, from the weights of a trained model and with its word index.
+
+    The model as it came is epoch 0, and stays the best unless an epoch lowers its validation loss.
+    """
+    return _trained(prepared, model, settings, runs_dir)
+
+
+def _trained(
+    prepared: DataFrame, start: SequenceClassifier, settings: TrainingSettings, runs_dir: str | None
+) -> Training:
+    """A `start` without tensors is an untrained model."""
+    spark, architecture, index, vectors = prepared.sparkSession, start.architecture, start.index, start.vectors
     ids, is_train = index.encode(neural_tokens("text_raw")).alias("ids"), F.expr("split = 'train' AS is_train")
     examples = prepared.where("split IN ('train', 'validation')").select("review_id", "sentiment_id", ids, is_train)
     examples = materialize(examples)
-    n_train, n_validation = examples.selectExpr("count_if(is_train)", "count_if(NOT is_train)").first()
+    totals = examples.selectExpr("count_if(is_train)", "count_if(NOT is_train)", "bit_xor(xxhash64(*))").first()
+    n_train, n_validation, _ = totals
     if not n_train:
         raise InvalidInput("there are no train reviews to train a classifier on")
 
-    initial = architecture.initial_weights(vectors, np.random.default_rng(SEED))
+    initial = architecture.initial_weights(vectors, np.random.default_rng(SEED)) | start.tensors
     frozen = {name: matrix for name, matrix in vectors.items() if name not in initial}
-    shared = prepared.sparkSession.sparkContext.broadcast(frozen)
+    description = (*totals, architecture, index.settings, settings)
+    snapshots = Snapshots(spark, output_folder(spark, runs_dir), description, initial | frozen)
+    run = snapshots.newest() or Run.starting_from(initial, settings.learning_rate, epoch=0 if start.tensors else 1)
+
+    shared = spark.sparkContext.broadcast(frozen)
     work = _ShardWork(architecture, shared, index.settings.max_length, settings.batch_size)
     shard_rows = settings.steps_per_average * settings.batch_size
     schedule = Schedule.of(n_train, shard_rows, settings.rounds_per_copy)
@@ -129,49 +149,24 @@ def train_classifier(
         stored_rounds(train, "review_id", schedule) as rounds,
         stored_rounds(held_out, "review_id", Schedule.of(n_validation, shard_rows, rounds_per_copy=0)) as validation,
     ):
-        history, best, (weights, _, steps) = _run_epochs(rounds, validation.at_once, work, initial, settings)
+        while not run.is_over(settings):
+            _finish_epoch(run, rounds, validation.at_once, work, snapshots, settings.remeasure_train)
     shared.unpersist()
 
-    learnt_vectors = {name: weights.pop(name) for name in vectors if name in weights}
-    model = SequenceClassifier(architecture, index, vectors | learnt_vectors, weights)
-    return Training(model, history, best.epoch, n_train, n_validation, schedule, steps)
-
-
-def _run_epochs(
-    rounds: Rounds, validation: Shards, work: _ShardWork, weights: Weights, settings: TrainingSettings
-) -> tuple[list[Epoch], Epoch, _Progress]:
-    """All epochs that were run, the best of them, and where it ended."""
-    progress = _Progress(weights, {name: np.zeros_like(matrix) for name, matrix in weights.items()}, 0)
-    history, best, best_progress, learning_rate = [], None, progress, settings.learning_rate
-    for number in range(1, settings.max_epochs + 1):
-        of_train = np.zeros(TALLY_SIZE)
-        for shards in rounds.in_turn:
-            running, summed = np.split(shards.sum(partial(work.learn, progress, learning_rate)), [TALLY_SIZE])
-            weights, squares = (_shaped_like(weights, flat) for flat in np.split(summed[1:] / running[0], 2))
-            progress = _Progress(weights, squares, progress.steps + round(summed[0] / running[0]))
-            of_train += running
-        measure = partial(work.measure, weights)
-        if settings.remeasure_train:
-            of_train = rounds.at_once.sum(measure)
-        epoch = _epoch(number, of_train, validation.sum(measure))
-        history.append(epoch)
-        log.info("%s", epoch)
-
-        if best is None or epoch.val_loss is None or epoch.val_loss < best.val_loss:
-            best, best_progress = epoch, progress
-        elif number - best.epoch == settings.patience:
-            break
-        elif number - best.epoch == _STALE_EPOCHS_TO_SLOW_DOWN:
-            learning_rate /= 2
-    return history, best, best_progress
-
-
-def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
-    pieces = np.split(flat.astype(np.float32), np.cumsum([matrix.size for matrix in weights.values()]))
-    return {name: piece.reshape(matrix.shape) for (name, matrix), piece in zip(weights.items(), pieces)}
-
-
-def _epoch(number: int, train: np.ndarray, validation: np.ndarray) -> Epoch:
-    train_loss, train_accuracy = (train[1:] / train[0]).tolist()
-    val_loss, val_accuracy = (validation[1:] / validation[0]).tolist() if validation[0] else (None, None)
-    return Epoch(number, train_loss, val_loss, train_accuracy, val_accuracy)
+    tensors = {name: matrix for name, matrix in run.best_weights.items() if name not in vectors}
+    learnt_vectors = {name: run.best_weights.get(name, matrix) for name, matrix in vectors.items()}
+    model = SequenceClassifier(architecture, index, learnt_vectors, tensors)
+    return Training(model, run.history, run.best.epoch, n_train, n_validation, schedule, run.best_steps)
+
+
+def _finish_epoch(
+    run: Run, rounds: Rounds, validation: Shards, work: _ShardWork, snapshots: Snapshots, remeasure_train: bool
+) -> None:
+    """Run the rounds that the current epoch still lacks, and measure it. Epoch 0 has none."""
+    for shards in rounds.in_turn[run.rounds_done :] if run.epoch else ():
+        progress = _Progress(run.weights, run.squares, run.steps)
+        run.end_round(shards.sum(partial(work.learn, progress, run.learning_rate)))
+        snapshots.take_if_due(run)
+    measure = partial(work.measure, run.weights)
+    of_train = rounds.at_once.sum(measure) if remeasure_train or not run.epoch else np.array(run.running)
+    run.end_epoch(of_train, validation.sum(measure))

@@ -50,6 +50,11 @@ def _last_lot(wanted: int, size: int, surplus: float) -> int:
     return min(int(share * 2**64) - 2**63, 2**63 - 1)
 
 
+def one_in(n: int) -> Column:
+    """True for about one review in `n`, by its id. One that is drawn for a multiple of `n` is drawn for `n` too."""
+    return F.conv(F.substring(F.md5(F.col("review_id").cast("string")), 1, 8), 16, 10).cast("long") % n == 0
+
+
 def draw(prepared: DataFrame, wanted: Mapping[tuple[str, int], int], seed: int = SEED, surplus: float = 6.0) -> Sample:
     """Draw without replacement: every review gets a lot, a seeded hash of its id, and the least win.
 

@@ -4,6 +4,7 @@ import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamiz.cluster import materialize, output_folder
 from tamiz.functions.text import has_content
@@ -148,6 +149,11 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         return Inputs(self.spark, self.tables.folder, self.balanced_sample().reviews.repartition(cores, "review_id"))
 
+    def with_less_train(self, one_in: int) -> "Inputs":
+        """The same inputs with only a share of the train reviews."""
+        kept = (F.col("split") != "train") | sampling.one_in(one_in)
+        return Inputs(self.spark, self.tables.folder, self.prepared.where(kept))
+
     def leaks_into_test(self) -> Leaks:
         """Find the test reviews whose text is also in train, and report how many there are."""
         leaks = Leaks.exact(self.test, self.train)

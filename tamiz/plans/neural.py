@@ -1,6 +1,8 @@
 """Jobs that train or run the classifiers over word vectors: the GRU and the pooled challenger."""
 
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,14 @@ from tamiz.models import embedding
 from tamiz.models.assessment import describe, predict
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.store import ModelStore
-from tamiz.models.training import Training, train_classifier
+from tamiz.models.training import Training, continue_training, train_classifier
 from tamiz.models.word_index import SavedIndex
 from tamiz.plans.inputs import INDEX_FOLDER, Inputs, model_store
 from tamiz.settings import (
     CHALLENGER_TRAINING,
     DIMENSION_DROPOUT,
     GRU,
+    GRU_REFRESH,
     GRU_TRAINING,
     INPUT_DROPOUT,
     LEARNED_EMBEDDING_SIZE,
@@ -34,34 +37,49 @@ _HISTORY_SCHEMA = (
     "epoch INT, train_loss DOUBLE, val_loss DOUBLE, train_accuracy DOUBLE, val_accuracy DOUBLE,"
     " is_best BOOLEAN, train_reviews BIGINT, val_reviews BIGINT"
 )
+_CURVE_SCHEMA = (
+    "one_in INT, train_reviews BIGINT, val_reviews BIGINT, rounds INT, copies INT,"
+    " best_epoch INT, steps BIGINT, val_loss DOUBLE, val_accuracy DOUBLE"
+)
+_CURVE_STEP = 4
+
+Trainer = Callable[[Inputs, ModelStore], Training]
 
 
-def _train_challenger(inputs: Inputs) -> Training:
-    return train_classifier(inputs.prepared, PooledLogistic(), *inputs.indexed_vectors(), CHALLENGER_TRAINING)
+def _train_challenger(inputs: Inputs, store: ModelStore) -> Training:
+    index, vectors = inputs.indexed_vectors()
+    return train_classifier(inputs.prepared, PooledLogistic(), index, vectors, CHALLENGER_TRAINING, store.runs_dir)
 
 
-def _train_frozen_gru(inputs: Inputs) -> Training:
+def _train_frozen_gru(inputs: Inputs, store: ModelStore) -> Training:
     network = Gru(skip_padding=True, input_dropout=INPUT_DROPOUT, dimension_dropout=DIMENSION_DROPOUT)
-    return train_classifier(inputs.prepared, network, *inputs.indexed_vectors(), GRU_TRAINING)
+    return train_classifier(inputs.prepared, network, *inputs.indexed_vectors(), GRU_TRAINING, store.runs_dir)
 
 
-def _train_own_gru(inputs: Inputs) -> Training:
+def _train_own_gru(inputs: Inputs, store: ModelStore) -> Training:
     index = inputs.word_index(SHORT_SEQUENCES)
     vectors = embedding.untrained(index, LEARNED_EMBEDDING_SIZE, np.random.default_rng(SEED))
     network = Gru(skip_padding=True, input_dropout=INPUT_DROPOUT, learn_embedding=True)
-    return train_classifier(inputs.prepared, network, index, vectors, GRU_TRAINING)
+    return train_classifier(inputs.prepared, network, index, vectors, GRU_TRAINING, store.runs_dir)
 
 
 # The classifiers that can be trained to rival Naive Bayes.
-RIVALS = {
+RIVALS: dict[str, Trainer] = {
     "challenger": _train_challenger,
     "gru_frozen_vectors": _train_frozen_gru,
     "gru_own_embeddings": _train_own_gru,
 }
 
 
+def trainer(rival: str) -> Trainer:
+    """How the rival with this name is trained."""
+    if rival not in RIVALS:
+        raise InvalidInput(f"unknown rival {rival!r}; choose one of {', '.join(RIVALS)}")
+    return RIVALS[rival]
+
+
 def _train_and_test(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame:
-    training, test = together(inputs.spark, lambda: RIVALS[rival](inputs), inputs.leak_free_test)
+    training, test = together(inputs.spark, lambda: RIVALS[rival](inputs, store), inputs.leak_free_test)
 
     def attach_results(model: SequenceClassifier, path: str) -> None:
         predict(model, test).write.parquet(f"{path}/test_predictions")
@@ -75,14 +93,17 @@ def _train_and_test(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame:
     return inputs.spark.read.parquet(f"{store.folder}/{saved.version}/test_predictions")
 
 
-def _learning_curves(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame:
-    if any(together(inputs.spark, inputs.train.isEmpty, inputs.validation.isEmpty)):
-        return small_table(inputs.spark, [], _HISTORY_SCHEMA)
-    training = RIVALS[rival](inputs)
+def _saved_history(store: ModelStore, training: Training) -> DataFrame:
     store.save_trained(training)
     sizes = (training.train_reviews, training.val_reviews)
     rows = [(*epoch, epoch.epoch == training.best_epoch, *sizes) for epoch in training.history]
-    return small_table(inputs.spark, rows, _HISTORY_SCHEMA)
+    return small_table(store.spark, rows, _HISTORY_SCHEMA)
+
+
+def _learning_curves(inputs: Inputs, store: ModelStore, rival: str) -> DataFrame:
+    if any(together(inputs.spark, inputs.train.isEmpty, inputs.validation.isEmpty)):
+        return small_table(inputs.spark, [], _HISTORY_SCHEMA)
+    return _saved_history(store, RIVALS[rival](inputs, store))
 
 
 def load_exported_gru(spark: SparkSession, model_dir: str) -> SequenceClassifier:
@@ -148,11 +169,24 @@ def gru_training_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return _learning_curves(Inputs(spark, data_dir), model_store(spark, output_dir), "gru_own_embeddings")
 
 
+def gru_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go on training the saved GRU on the corpus as the deliveries leave it, and return its learning curves.
+
+    Without a saved GRU it starts from `network_weights`. Epoch 0 is the network as it was, measured on the merged
+    corpus. At most three epochs follow, while they lower the validation loss, and the best is saved. The word
+    index stays, so new words need a full training. Scoring switches with the next `release_saved_models`.
+    """
+    inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
+    before = inputs.before_deliveries()
+    model = store.load_or_fit(SequenceClassifier, GRU, lambda: before.imported_gru(before.checked_network())).model
+    merged = inputs.after_deliveries().prepared
+    return _saved_history(store, continue_training(merged, model, GRU_REFRESH, store.runs_dir))
+
+
 def challenger_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the challenger, a logistic regression on pooled vectors, and classify all splits."""
-    inputs = Inputs(spark, data_dir)
-    saved = model_store(spark, output_dir).save_trained(_train_challenger(inputs))
-    return predict(saved.model, inputs.prepared, "split")
+    inputs, store = Inputs(spark, data_dir), model_store(spark, output_dir)
+    return predict(store.save_trained(_train_challenger(inputs, store)).model, inputs.prepared, "split")
 
 
 def challenger_training_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -161,3 +195,24 @@ def challenger_training_history(spark: SparkSession, data_dir: str, output_dir:
     A growing gap between train and validation loss shows overfitting. Without both splits there are no rows.
     """
     return _learning_curves(Inputs(spark, data_dir), model_store(spark, output_dir), "challenger")
+
+
+def training_size_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rival: str = "challenger", n_sizes: int = 3
+) -> DataFrame:
+    """Train a classifier on all train reviews, a quarter, a sixteenth and so on, to see what more labels would buy.
+
+    Each share holds the smaller ones and gets its own word index; one without reviews has no row. All are judged
+    on the whole validation split. An epoch has `rounds` of `copies`, and `steps` in sequence led to the best one.
+    """
+    train, inputs, store = trainer(rival), Inputs(spark, data_dir), model_store(spark, output_dir)
+
+    def point(one_in: int) -> tuple | None:
+        if (share := inputs.with_less_train(one_in)).train.isEmpty():
+            return None
+        run = train(share, store)
+        sizes = run.train_reviews, run.val_reviews, run.schedule.rounds, run.schedule.copies
+        return one_in, *sizes, run.best_epoch, run.steps, run.best.val_loss, run.best.val_accuracy
+
+    points = together(spark, *(partial(point, _CURVE_STEP**power) for power in range(n_sizes)))
+    return small_table(spark, filter(None, points), _CURVE_SCHEMA)

@@ -90,4 +90,6 @@ DIMENSION_DROPOUT = 0.2
 
 # Averaging the tasks' weights damps their noise, which allows far larger steps than on one machine.
 GRU_TRAINING = TrainingSettings(learning_rate=0.02)
+# A trained network needs only a few small steps to take in new reviews.
+GRU_REFRESH = TrainingSettings(learning_rate=0.002, max_epochs=3, patience=1)
 CHALLENGER_TRAINING = TrainingSettings(learning_rate=0.05, batch_size=64, remeasure_train=True, steps_per_average=128)

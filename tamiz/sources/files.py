@@ -47,14 +47,25 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. An existing file is an error, never replaced."""
+    system, location = _locate_editable(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file. An existing file is an error, never replaced."""
+    """Create a UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     system, location = _locate_editable(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    if not system.exists(location):
+        raise MissingArtifact(f"{path} does not exist")
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes()
 
 
 def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
@@ -87,11 +98,4 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
-    system, location = _locate_editable(spark, path)
-    if not system.exists(location):
-        raise MissingArtifact(f"{path} does not exist")
-    stream = system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))

@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from tamiz.errors import InvalidInput, MissingArtifact
 from tamiz.kernels.gru import Gru
 from tamiz.kernels.pooled import PooledLogistic
+from tamiz.models.runs import SNAPSHOT_SETTING, Run
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.store import ModelStore
 from tamiz.models.training import train_classifier
@@ -121,6 +122,66 @@ def test_four_times_the_reviews_give_an_epoch_twice_the_steps_and_a_lower_loss(s
         assert larger.history[0].val_loss < smaller.history[0].val_loss
 
 
+def test_more_train_reviews_give_a_lower_validation_loss(spark, corpus_dir):
+    curve, sizes = neural.training_size_curve(spark, corpus_dir), by_sql("training_sizes", corpus_dir)
+    assert_same_rows(curve.select(*sizes.column_names), sizes)
+    whole, quarter, sixteenth = sorted(curve.collect())
+    assert whole.val_loss < quarter.val_loss < sixteenth.val_loss and whole.val_accuracy > sixteenth.val_accuracy
+
+
+@pytest.fixture
+def rounds_left(monkeypatch) -> list[int]:
+    """Counts down the rounds that training may still finish before it is stopped."""
+    left, end_round = [1000], Run.end_round
+
+    def counted(run: Run, summed: np.ndarray) -> None:
+        if not left[0]:
+            raise ConnectionError("stopped by the test")
+        left[0] -= 1
+        end_round(run, summed)
+
+    monkeypatch.setattr(Run, "end_round", counted)
+    return left
+
+
+def test_a_stopped_run_goes_on_to_the_same_model_unless_its_reviews_changed(
+    spark, awkward_dir, out, configured, rounds_left
+):
+    inputs, network = Inputs(spark, awkward_dir), Gru(True, 0.3, learn_embedding=True)
+    model = network, *inputs.indexed_vectors(), replace(TWO_EPOCHS, batch_size=16, steps_per_average=2)
+    unbroken = train_classifier(inputs.prepared, *model, out)
+    n_rounds = unbroken.schedule.rounds
+    assert n_rounds > 1 and not Path(out).exists()
+
+    with configured({SNAPSHOT_SETTING: "0"}):
+        for rounds_left[0] in (n_rounds, 1):
+            with pytest.raises(ConnectionError):
+                train_classifier(inputs.prepared, *model, out)
+        rounds_left[0] = n_rounds - 1
+        resumed = train_classifier(inputs.prepared, *model, out)
+        with pytest.raises(ConnectionError):
+            train_classifier(inputs.prepared.replace(0, 1, "sentiment_id"), *model, out)
+    assert replace(resumed, model=None) == replace(unbroken, model=None)
+    np.testing.assert_equal(*(run.model.tensors | run.model.vectors for run in (resumed, unbroken)))
+
+
+def test_a_refresh_starts_from_the_saved_network_and_never_saves_a_worse_one(spark, small_dir, out):
+    def validation_loss(model: SequenceClassifier) -> float:
+        rows = model.classify(inputs.after_deliveries().validation).collect()
+        return -np.log([row.probabilities[row.sentiment_id] for row in rows]).mean()
+
+    inputs = Inputs(spark, small_dir)
+    loss = validation_loss(inputs.imported_gru(inputs.checked_network()))
+    for _ in range(2):
+        curves = neural.gru_refresh(spark, small_dir, out).collect()
+        (best,) = (epoch for epoch in curves if epoch.is_best)
+        assert [epoch.epoch for epoch in curves] == list(range(min(best.epoch + 1, 3) + 1))
+        assert curves[0].val_loss == pytest.approx(loss, 1e-5) and best.val_loss == min(e.val_loss for e in curves)
+        loss = validation_loss(ModelStore(spark, out).latest(SequenceClassifier, "GRU").model)
+        assert best.val_loss == pytest.approx(loss, 1e-5)
+    assert best.train_reviews == inputs.after_deliveries().train.count() > inputs.train.count()
+
+
 def test_the_curves_of_a_gru_are_returned_and_saved_with_its_best_epoch(spark, awkward_dir, out):
     curves = neural.gru_training_history(spark, awkward_dir, out).collect()
     (best,) = (epoch for epoch in curves if epoch.is_best)
@@ -159,3 +220,4 @@ def test_without_train_reviews_there_is_no_model_and_no_history(spark, empty_dir
     with pytest.raises(InvalidInput, match="no train reviews"):
         train_classifier(inputs.prepared, PooledLogistic(), *inputs.indexed_vectors(), CHALLENGER_TRAINING)
     assert neural.challenger_training_history(spark, empty_dir).isEmpty()
+    assert neural.training_size_curve(spark, empty_dir).isEmpty()
