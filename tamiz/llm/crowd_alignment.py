@@ -49,7 +49,7 @@ def _matrix(excerpts: pa.Array, spans: Spans) -> np.ndarray:
 
 
 def _searched(tiles: DataFrame, n_tasks: int, spans: Spans) -> DataFrame:
-    """For each seeker of each `tile`: the `passages` it has from a member that `holds`, and the seeds still `sought`."""
+    """For each seeker of each `tile`: its `passages` from any member that `holds`, and the seeds still `sought`."""
     schema = f"crowd BIGINT, rank BIGINT, cell INT, row_key {ROW_KEY}, passages {PASSAGES}, sought ARRAY<INT>"
     declared = arrow_schema(schema)
 

@@ -26,6 +26,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def is_first(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from all before it."""
+    flags = np.zeros(values.shape, bool)
+    flags.flat[np.unique(values, return_index=True)[1]] = True
+    return flags
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     sums = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)

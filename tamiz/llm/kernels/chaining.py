@@ -46,21 +46,13 @@ def most_edits[T](n_words: T) -> T:
 
 def shared_runs(text: Sequence[int], source: Sequence[int]) -> list[Anchor]:
     """Sorted anchors at both ends of every run of at least `INTACT_WORDS` that the two have in common."""
-
-    def seeds(words: Sequence[int], side: int) -> Iterator[tuple[int, tuple]]:
-        neighbours = [None, *words] if side < 0 else [*words[INTACT_WORDS:], None]
-        return enumerate(zip(zip(*(words[skip:] for skip in range(INTACT_WORDS))), neighbours))
-
-    anchors = set()
-    for side in (-1, 1):
-        held: dict[tuple, dict[int | None, list[int]]] = {}
-        for place, (seed, neighbour) in seeds(source, side):
-            held.setdefault(seed, {}).setdefault(neighbour, []).append(place)
-        for place, (seed, neighbour) in seeds(text, side):
-            for source_neighbour, source_places in held.get(seed, {}).items():
-                if neighbour is None or neighbour != source_neighbour:
-                    anchors.update((place, source_place) for source_place in source_places)
-    return sorted(anchors)
+    is_equal = np.pad(np.equal.outer(text, source), (1, INTACT_WORDS))
+    is_seed, n_rows, n_columns = True, len(text) + 2, len(source) + 2
+    for skip in range(INTACT_WORDS):
+        is_seed = is_seed & is_equal[skip : skip + n_rows, skip : skip + n_columns]
+    x, y = np.divmod(np.flatnonzero(is_seed), n_columns)
+    is_end = ~(is_seed[x - 1, y - 1] & is_seed[x + 1, y + 1])
+    return list(zip((x[is_end] - 1).tolist(), (y[is_end] - 1).tolist()))
 
 
 def chains(anchors: list[Anchor]) -> Iterator[list[Anchor]]:
@@ -190,7 +182,7 @@ def _best_scores(texts: np.ndarray, sources: np.ndarray, drift: int) -> tuple[np
 def may_extend(texts: np.ndarray, sources: np.ndarray, drift: int, min_words: int) -> np.ndarray:
     """For rows of words with a shared seed in their middle: false if `align` cannot put that seed in a passage.
 
-    It costs a hundredth of an alignment. Going outwards, a passage loses little more than it gained on the
+    It costs far less than aligning. Going outwards, a passage loses little more than it gained on the
     other side, and it ends with an intact run.
     """
     side = (texts.shape[1] - INTACT_WORDS) // 2

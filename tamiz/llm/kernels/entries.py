@@ -8,6 +8,8 @@ from tamiz.llm.kernels.arrays import run_starts
 
 # Some holder seeks an earlier one; the tags differ; there are two holders; a seeker has an earlier holder.
 SOUGHT, VARIED, SHARED, HAS_EARLIER = map(np.uint8, (1, 2, 4, 8))
+# Said of one entry and not of its key: no other comes before it.
+FIRST = np.uint8(16)
 
 
 class Entries(NamedTuple):

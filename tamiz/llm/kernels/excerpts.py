@@ -9,7 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tamiz.llm.kernels.chaining import INTACT_WORDS, Alignment, align, chains, may_extend, shared_runs
+from tamiz.llm.kernels.arrays import is_first
+from tamiz.llm.kernels.chaining import INTACT_WORDS, Alignment, Anchor, align, chains, may_extend, shared_runs
 from tamiz.llm.kernels.stretches import Spans
 from tamiz.llm.kernels.words import mix, run_hashes
 
@@ -59,12 +60,17 @@ class Search:
     """Excerpts that meet those with the same one of `tiles`. `is_open` marks the seeds of their cells still sought."""
 
     def __init__(self, excerpts: np.ndarray, tiles: np.ndarray, sought: tuple[np.ndarray, ...], spans: Spans) -> None:
-        """`sought` has rows and places in their cells. A seed is sought at its other places in the cell too."""
+        """`sought` has rows and places in their cells. A seed is sought at its other places in the cell too.
+
+        Where it repeats there with the same neighbours, as in periodic text, the first stands for all.
+        """
         self.spans, self.sources, self.texts = spans, excerpts, _as_text(excerpts)
-        cells = excerpts[:, spans.margin : spans.margin + spans.min_words + INTACT_WORDS]
-        self.seeds = _seeds(cells)[:, : spans.min_words] ^ tiles.view(np.uint64)[:, None]
-        in_own_row = mix(self.seeds) + np.arange(len(excerpts), dtype=np.uint64)[:, None]
-        self.is_open = np.isin(in_own_row, in_own_row[sought])
+        cells = excerpts[:, spans.margin - 1 : spans.margin + spans.min_words + INTACT_WORDS].astype(np.uint64)
+        self.seeds = _seeds(cells[:, 1:])[:, : spans.min_words] ^ tiles.view(np.uint64)[:, None]
+        in_own_row = mix(self.seeds + np.arange(len(excerpts), dtype=np.uint64)[:, None])
+        self.is_anchor = is_first(in_own_row ^ cells[:, : spans.min_words] << 32 ^ cells[:, -spans.min_words :])
+        self.is_open = np.isin(in_own_row, in_own_row[sought]) & self.is_anchor
+        self._unaligned: dict[tuple[int, int], list[list[Anchor]]] = {}
 
     def _around(self, excerpts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         rows, places = np.divmod(seeds, self.spans.min_words)
@@ -74,7 +80,7 @@ class Search:
         """Each open seed with its first earlier holder, then with its second, and so on while it stays open."""
         keys, order = (np.unique(values, return_inverse=True)[1] for values in (self.seeds, ranks))
         ranked = (keys << 32 | order[:, None]).ravel()
-        held, sought = np.flatnonzero(np.repeat(holds, self.spans.min_words)), np.flatnonzero(self.is_open)
+        held, sought = np.flatnonzero(self.is_anchor & holds[:, None]), np.flatnonzero(self.is_open)
         held = held[np.argsort(ranked[held], kind="stable")]
         firsts, ends = (ranked[held].searchsorted(limit) for limit in (keys.ravel()[sought] << 32, ranked[sought]))
         n_tried = 0
@@ -85,20 +91,27 @@ class Search:
             yield from np.array_split(anchors, max(len(turn) // _ANCHORS_PER_SCREEN, 1), axis=1)
             n_tried += len(turns)
 
+    def _chains_along(self, row: int, source: int, shift: int) -> list[list[Anchor]]:
+        """The chains between two rows that have an anchor on this diagonal. Each chain is given only once."""
+        if (row, source) not in self._unaligned:
+            self._unaligned[row, source] = list(chains(shared_runs(self.texts[row], self.sources[source])))
+        along, others = [], []
+        for chain in self._unaligned[row, source]:
+            (along if any(y - x == shift for x, y in chain) else others).append(chain)
+        self._unaligned[row, source] = others
+        return along
+
     def passages(self, ranks: np.ndarray, holds: np.ndarray) -> Iterator[tuple[int, int, Alignment]]:
         """A row, a row of lower rank that `holds`, and an alignment of the two that closes an open seed."""
-        min_words, margin, aligned = self.spans.min_words, self.spans.margin, set()
+        min_words, margin = self.spans.min_words, self.spans.margin
         for sought, held in self._anchors(ranks, holds):
             around = self._around(self.texts, sought), self._around(self.sources, held)
             is_close = may_extend(*around, self.spans.drift, min_words)
-            for seed, source in zip(sought[is_close].tolist(), (held[is_close] // min_words).tolist()):
-                row, place = divmod(seed, min_words)
-                if not self.is_open[row, place] or (row, source) in aligned:
-                    continue
-                aligned.add((row, source))
-                text, words = self.texts[row].tolist(), self.sources[source].tolist()
-                for chain in chains(shared_runs(text, words)):
-                    for match in align(text, words, chain, min_words) if self.is_open[row].any() else ():
+            anchors = np.column_stack([*np.divmod(sought[is_close], min_words), *np.divmod(held[is_close], min_words)])
+            self._unaligned.clear()
+            for row, place, source, source_place in anchors.tolist():
+                for chain in self._chains_along(row, source, source_place - place) if self.is_open[row, place] else ():
+                    for match in align(self.texts[row].tolist(), self.sources[source].tolist(), chain, min_words):
                         first, end = max(match.start - margin, 0), max(match.end - INTACT_WORDS + 1 - margin, 0)
                         if self.is_open[row, first:end].any():
                             self.is_open[row, first:end] = False

@@ -7,14 +7,14 @@ from functools import cached_property
 
 import numpy as np
 
-from tamiz.llm.kernels.arrays import bounds_of, run_starts, unroll
+from tamiz.llm.kernels.arrays import bounds_of, is_first, run_starts, unroll
 from tamiz.llm.kernels.chaining import INTACT_WORDS, most_edits
-from tamiz.llm.kernels.entries import SOUGHT, VARIED, Entries
+from tamiz.llm.kernels.entries import FIRST, HAS_EARLIER, SOUGHT, VARIED, Entries
 from tamiz.llm.kernels.words import Numbering, mix, run_hashes, winnow
 
 # Words are stored as two bytes of their hash. One edit in 65,536 goes unnoticed, among many allowed.
 CODE = np.dtype("<u2")
-# A seed at which a shared run may end. A centre is one that some later document has uncut.
+# A seed at which a shared run may end. A centre is uncut or the first of its kind, and sought somewhere.
 MARK = np.dtype([("text", "<i4"), ("place", "<i4"), ("seed", "<u4"), ("is_uncut", "?"), ("is_centre", "?")])
 STRETCHES_PER_PART = 2**18
 
@@ -89,13 +89,14 @@ class Block(Numbering):
         texts = np.repeat(np.arange(len(self.counts)), self.counts - INTACT_WORDS + 1)
         return Entries(self.seeds, flags, neighbours).take(self.starts), texts
 
-    def marks(self, starts: np.ndarray, is_centre: np.ndarray) -> "Marks":
-        """The seeds at these words. Of those that repeat within a cell, the first and the last stand for all."""
-        columns = self.text_of(starts), self.place_of(starts), self.seeds[starts], self.is_uncut[starts], is_centre
+    def marks(self, starts: np.ndarray, flags: np.ndarray) -> "Marks":
+        """The seeds at these words, given their flags. Of those that repeat in a cell, the first and the last stay."""
+        seeds, is_uncut = self.seeds[starts], self.is_uncut[starts]
+        is_centre = (flags & HAS_EARLIER > 0) & (is_uncut | (flags & FIRST > 0))
+        columns = self.text_of(starts), self.place_of(starts), seeds, is_uncut, is_centre
         marks = Marks(np.asarray(np.rec.fromarrays(columns, MARK)), self.spans)
-        kinds = self.seeds[starts] + 2 * mix(marks.cells.view(np.uint64)) + self.is_uncut[starts]
-        firsts, lasts = (np.unique(ordered, return_index=True)[1] for ordered in (kinds, kinds[::-1]))
-        return Marks(marks.rows[np.union1d(firsts, len(kinds) - 1 - lasts)], self.spans)
+        kinds = seeds + 2 * mix(marks.cells.view(np.uint64)) + is_uncut
+        return Marks(marks.rows[is_first(kinds) | is_first(kinds[::-1])[::-1]], self.spans)
 
 
 @dataclass(frozen=True)
@@ -129,16 +130,27 @@ class Marks:
             part["is_centre"][centres[first:end] - lows[first]] = True
             yield part.tobytes(), int(totals[end] - totals[first])
 
+    def _lies_between_cuts(self) -> np.ndarray:
+        cuts, far = self.positions[~self.rows["is_uncut"]], self.spans.far
+        before, here, after = (cuts.searchsorted(self.positions + shift) for shift in (-far, 0, far))
+        return (before < here) & (here < after)
+
     def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each stretch: its centre, a hash of its direction and both seeds, and whether it seeks a source.
+        """Of each stretch, in order: its centre, a hash, and whether it seeks a source.
 
         An uncut seed of a passage has another one far away. If not, both ends of the passage are near, and
-        either an uncut end finds it from there or they are cut.
+        either an uncut end finds it from there or the seed lies between cuts. The hash covers both seeds, the
+        direction, and whether edits could have made the stretch of a far one; a near seeker asks for both.
         """
         centres, lows, highs = self._within_reach()
         which, steps = unroll(highs - lows)
         centres, others = centres[which], lows[which] + steps
         seeds, is_uncut = self.rows["seed"].astype(np.uint64), self.rows["is_uncut"]
-        hashes = mix(mix(seeds[centres] << 32 | seeds[others]) + np.sign(others - centres).view(np.uint64))
-        is_far = np.abs(self.positions[others] - self.positions[centres]) >= self.spans.far
-        return centres, hashes, is_uncut[centres] & (is_far | ~is_uncut[others])
+        offsets, far = self.positions[others] - self.positions[centres], self.spans.far
+        hashes = mix(mix(seeds[centres] << 32 | seeds[others]) + np.sign(offsets).view(np.uint64))
+        hashes ^= np.abs(offsets) >= far - most_edits(self.spans.min_words)
+        is_far = np.abs(offsets) >= far
+        seeks = is_uncut[centres] & (is_far | self._lies_between_cuts()[centres] & ~is_uncut[others])
+        near = np.flatnonzero(seeks & ~is_far)
+        again = centres[near], hashes[near] ^ 1, True
+        return tuple(np.insert(column, near, more) for column, more in zip((centres, hashes, seeks), again))

@@ -215,11 +215,12 @@ def find_repeats(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     to `end` (from 0, end excluded), `source_id`, `source_start` and `edits`, at most one per five words.
 
     Once the passages are cut, no run of `min_words` of the input is left intact in two documents.
-    An inexact repeat is sought in every earlier document, wherever else its seeds occur. It needs five
-    intact words in a row at both ends and in every `min_words`, as fewer edits than one in five leave. Words
-    between two cuts that are fewer than a passage may stay. Repeats within one document are left alone,
-    rows equal in id and text count as one document, and a null text has no passages. A very long text is
-    searched from end to end, in memory of some tens of times its size.
+    An inexact repeat is sought in every earlier document, wherever else its seeds occur; only what is cut
+    there itself counts just for the seeds that it was the first to have. A repeat needs five intact words in
+    a row at both ends and in every `min_words`, as fewer edits than one in five leave. Words between two cuts
+    may stay if they are too few for a passage. Repeats within one document are left alone, rows equal in id
+    and text count as one document, and a null text has no passages. A very long text is searched from end to
+    end, in memory of some tens of times its size.
     """
     texts, spans = texts_of(docs, row_key()), Spans(seeding.min_words)
     coded = checkpointed(_coded(texts))

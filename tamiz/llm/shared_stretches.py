@@ -2,7 +2,8 @@
 
 An aligned passage starts and ends with an intact run of a few words, so every such run is a seed. Stock
 phrases make single seeds too common to follow up, but seldom bring two at a passage's distance. A
-stretch is therefore known by the seeds at both its ends, of which one is not cut yet.
+stretch is therefore known by the seeds at both its ends, of which one is not cut yet. In a source that
+one may be cut only where it first occurs: text that is gone for repeating other text is represented by it.
 
 Seeds, and then stretches, are sifted as packed hashes. The first holder of a stretch leads a crowd of all
 its holders, and stretches with one leader share their crowd.
@@ -62,7 +63,7 @@ def _marked(blocks: DataFrame, spans: Spans) -> DataFrame:
     def mark(row: pa.RecordBatch) -> list:
         block = unpacked(row)
         passed, entries = sieve.look_up(block.seeds[block.starts], row)
-        parts = list(block.marks(block.starts[passed], entries.flags & HAS_EARLIER > 0).in_parts())
+        parts = list(block.marks(block.starts[passed], entries.flags).in_parts())
         names = row.select(["block", "row_keys"]).take(np.zeros(len(parts), int))
         return parts and [*names.columns, np.arange(len(parts)), *zip(*parts)]
 

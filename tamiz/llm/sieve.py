@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.batches import map_slices
-from tamiz.llm.kernels.arrays import as_binaries, from_binaries, run_starts, unroll
-from tamiz.llm.kernels.entries import Entries
+from tamiz.llm.kernels.arrays import as_binaries, from_binaries, is_first, run_starts, unroll
+from tamiz.llm.kernels.entries import FIRST, Entries
 
 _KEYS_PER_BUCKET = 2**20
 
@@ -63,6 +63,7 @@ class Sieve:
             passed = np.flatnonzero((merged.flags & self.wanted == self.wanted)[numbers])
             answers = np.rec.fromarrays(merged.take(numbers[passed]), self._answer)
             answers["keys"] |= packets["bucket"][0].as_py() << 32
+            answers["flags"] |= FIRST * is_first(answers["keys"])
             return packets.select(order).append_column("answer", as_binaries(answers, passed.searchsorted(bounds)))
 
         names = "".join(f"{name} BIGINT, " for name in order)
@@ -77,7 +78,9 @@ class Sieve:
         answers, _ = from_binaries(block["answers"].flatten(), self._answer)
         entries = Entries(*(np.ascontiguousarray(answers[name]) for name in Entries._fields))
         found = pc.index_in(self._keys(hashes), pa.array(entries.keys)).fill_null(-1).to_numpy()
-        return np.flatnonzero(found >= 0), entries.take(found[found >= 0])
+        entries = entries.take(found[found >= 0])
+        entries.flags[~is_first(entries.keys)] &= ~FIRST
+        return np.flatnonzero(found >= 0), entries
 
 
 def map_blocks(blocks: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:

@@ -226,6 +226,14 @@ def test_edited_periodic_text_and_words_between_two_cuts_are_found(spark):
     assert {doc_id: words for doc_id, words in cut.items() if words} == {2: set(range(7, 63)), 6: set(range(120))}
 
 
+def test_a_copy_of_an_edited_copy_is_cut_although_it_is_far_from_the_original(spark):
+    original = own("o", 77).split()
+    copy = [f"first{n}" if n % 6 == 2 and 5 < n < 70 else word for n, word in enumerate(original)]
+    second = [f"second{n}" if n % 6 == 5 else word for n, word in enumerate(copy)]
+    cut = words_cut(spark, [(n, " ".join(words)) for n, words in enumerate([original, copy, second])])
+    assert cut == {0: set(), 1: set(range(77)), 2: set(range(77))}
+
+
 def test_a_text_of_a_million_words_is_searched_to_its_end(spark):
     words = own("m", 1_000_000).split()
     copy = [f"other{n}" if n % 6 == 5 else word for n, word in enumerate(words[-599:])]
@@ -236,7 +244,7 @@ def test_a_million_seeds_that_all_recur_give_their_stretches_in_bounded_parts():
     codes = np.random.default_rng(0).integers(2**16, size=10**6).astype(CODE)
     block = Block(np.array([0, len(codes)]), codes, np.zeros(len(codes), bool), Spans(50))
     tracemalloc.start()
-    parts, sizes = zip(*block.marks(block.starts, np.ones(len(block.starts), bool)).in_parts())
+    parts, sizes = zip(*block.marks(block.starts, np.full(len(block.starts), HAS_EARLIER)).in_parts())
     centres, _, _ = Marks(np.frombuffer(parts[1], MARK), block.spans).stretches()
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
