@@ -46,11 +46,10 @@ def most_edits[T](n_words: T) -> T:
 
 def shared_runs(text: Sequence[int], source: Sequence[int]) -> list[Anchor]:
     """Sorted anchors at both ends of every run of at least `INTACT_WORDS` that the two have in common."""
-    is_equal = np.pad(np.equal.outer(text, source), (1, INTACT_WORDS))
-    is_seed, n_rows, n_columns = True, len(text) + 2, len(source) + 2
-    for skip in range(INTACT_WORDS):
-        is_seed = is_seed & is_equal[skip : skip + n_rows, skip : skip + n_columns]
-    x, y = np.divmod(np.flatnonzero(is_seed), n_columns)
+    is_seed = np.pad(np.equal.outer(text, source), (1, INTACT_WORDS))
+    for _ in range(INTACT_WORDS - 1):
+        is_seed = is_seed[:-1, :-1] & is_seed[1:, 1:]
+    x, y = np.divmod(np.flatnonzero(is_seed), is_seed.shape[1])
     is_end = ~(is_seed[x - 1, y - 1] & is_seed[x + 1, y + 1])
     return list(zip((x[is_end] - 1).tolist(), (y[is_end] - 1).tolist()))
 
@@ -96,6 +95,12 @@ class Alignment(NamedTuple):
         return self.end - self.start - _EDIT_COST * self.edits
 
 
+def _next_few(words: Sequence[int], start: int, n_passed: int, step: int) -> Sequence[int]:
+    """The words that an extension can look at before it gives up, if it finds no equal ones among them."""
+    first, n_more = start + step * n_passed, _MAX_DROP // (_EDIT_COST - 1) + 1
+    return words[first : first + n_more + 1] if step > 0 else words[max(first - n_more, 0) : first + 1]
+
+
 def _extension(text: Sequence[int], source: Sequence[int], anchor: Anchor, step: int) -> tuple[int, int, int]:
     """The best way on from an anchor, forwards (1) or backwards (-1): words of text and source, and edits.
 
@@ -106,6 +111,8 @@ def _extension(text: Sequence[int], source: Sequence[int], anchor: Anchor, step:
     text_room, source_room = (len(text) - x, len(source) - y) if step > 0 else anchor
     best, best_score, front, edits = (0, 0, 0), 0, {0: 0}, 0
     while front:
+        if edits == 1 and set(_next_few(text, x, best[0], step)).isdisjoint(_next_few(source, y, best[0], step)):
+            break
         reached: dict[int, int] = {}
         for shift, entered in front.items():
             n, room = entered, min(text_room, source_room - shift)
@@ -158,37 +165,61 @@ def align(text: Sequence[int], source: Sequence[int], chain: list[Anchor], min_w
     return [alignment for alignment in found if alignment.end - alignment.start >= min_words]
 
 
-def _best_scores(texts: np.ndarray, sources: np.ndarray, drift: int) -> tuple[np.ndarray, np.ndarray]:
-    """Banded alignment of the words that lead away from many anchors, one anchor to a column.
+def _all_of(flags: np.ndarray, length: int) -> np.ndarray:
+    """Whether `length` rows from each on are all true."""
+    width = 1
+    while width < length:
+        step = min(width, length - width)
+        flags, width = flags[:-step] & flags[step:], width + step
+    return flags
 
-    After each number of words from none on: the best score, and whether an intact run ends there.
-    """
-    loss, n_words = _EDIT_COST - 1, len(texts) - drift
-    shifts = np.abs(np.arange(-drift, drift + 1, dtype=np.int16))[:, None].repeat(texts.shape[1], axis=1)
-    scores, runs = -loss * shifts, (shifts == 0) * np.int16(INTACT_WORDS)
-    best, longest = np.zeros((2, n_words + 1, texts.shape[1]), np.int16)
-    sources, longest[0] = np.pad(sources, ((drift, 0), (0, 0))), INTACT_WORDS
-    for n in range(n_words):
-        is_equal = (sources[n : n + len(scores)] == texts[n]).astype(np.int16)
+
+def _seeds_in_reach(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Whether the source has the seed at each word, on any diagonal, before any gap too long to bridge."""
+    has_pair, has_seed = (np.zeros_like(texts[length - 1 :], bool) for length in (2, INTACT_WORDS))
+    for diagonal in range(len(sources) - len(texts) + 1):
+        pairs = _all_of(sources[diagonal : diagonal + len(texts)] == texts, 2)
+        has_pair |= pairs
+        has_seed |= _all_of(pairs, INTACT_WORDS - 1)
+    is_gap = _all_of(np.pad(~has_pair, ((0, _MAX_BRIDGED_WORDS), (0, 0))), _MAX_BRIDGED_WORDS + 2)
+    return has_seed & ~np.logical_or.accumulate(is_gap[: len(has_seed)])
+
+
+def _best_scores(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """The best score of a banded alignment up to the end of the seed at each word."""
+    loss, drift = _EDIT_COST - 1, (len(sources) - len(texts)) // 2
+    scores, best = -loss * np.abs(np.arange(-drift, drift + 1, dtype=np.int16))[:, None], []
+    for n, words in enumerate(texts):
         edited = scores - loss
-        scores, runs = edited + _EDIT_COST * is_equal, (runs + 1) * is_equal
+        scores = edited + np.int16(_EDIT_COST) * (sources[n : n + len(scores)] == words)
         np.maximum(scores[:-1], edited[1:], out=scores[:-1])
         for skipped in (1 << power for power in range(_MAX_BRIDGED_WORDS.bit_length())):
             np.maximum(scores[skipped:], scores[:-skipped] - loss * skipped, out=scores[skipped:])
-        best[n + 1], longest[n + 1] = scores.max(axis=0), runs.max(axis=0)
-    return best, longest >= INTACT_WORDS
+        best.append(scores.max(axis=0))
+    return np.array(best[INTACT_WORDS - 1 :])
 
 
 def may_extend(texts: np.ndarray, sources: np.ndarray, drift: int, min_words: int) -> np.ndarray:
     """For rows of words with a shared seed in their middle: false if `align` cannot put that seed in a passage.
 
-    It costs far less than aligning. Going outwards, a passage loses little more than it gained on the
-    other side, and it ends with an intact run.
+    It costs far less than aligning. Going outwards, a passage ends with a seed, at a score that is not far below
+    zero, and on the way loses little more than it gained on the other side. Each side of each row is a column here.
     """
-    side = (texts.shape[1] - INTACT_WORDS) // 2
-    outwards = (np.vstack([words[:, side - 1 :: -1], words[:, -side:]]).T.copy() for words in (texts, sources))
-    scores, is_intact = _best_scores(*outwards, drift)
-    gained_opposite = np.roll(scores.max(axis=0), len(texts)) + INTACT_WORDS
-    is_alive = np.logical_and.accumulate(scores >= -_MAX_DROP - np.maximum(gained_opposite, _MAX_DROP))
-    furthest = len(scores) - 1 - (is_alive & is_intact)[::-1].argmax(axis=0)
-    return furthest.reshape(2, -1).sum(axis=0) + INTACT_WORDS >= min_words
+
+    def outwards(words: np.ndarray) -> np.ndarray:
+        side = (words.shape[1] + INTACT_WORDS) // 2
+        return np.vstack([words[:, side - 1 :: -1], words[:, -side:]]).T.astype(np.uint16, order="C")
+
+    def spans_a_passage(is_end: np.ndarray) -> np.ndarray:
+        furthest = (is_end * np.arange(len(is_end), dtype=np.int16)[:, None]).max(axis=0)
+        return furthest.reshape(2, -1).sum(axis=0) + INTACT_WORDS >= min_words
+
+    texts, sources = outwards(texts)[:-drift], np.pad(outwards(sources), ((drift, 0), (0, 0)))
+    has_seed = _seeds_in_reach(texts, sources)
+    if (passes := spans_a_passage(has_seed)).any():
+        texts, sources, has_seed = (rows.compress(np.tile(passes, 2), axis=1) for rows in (texts, sources, has_seed))
+        scores = _best_scores(texts, sources)
+        gained_opposite = np.maximum(np.roll(scores.max(axis=0), passes.sum()), _MAX_DROP)
+        is_alive = np.logical_and.accumulate(scores - INTACT_WORDS >= -_MAX_DROP - gained_opposite)
+        passes[passes.copy()] = spans_a_passage(has_seed & is_alive & (scores >= -_MAX_DROP))
+    return passes

@@ -77,7 +77,12 @@ class Search:
         return sliding_window_view(excerpts, 2 * self.spans.margin - INTACT_WORDS, 1)[rows, places + INTACT_WORDS]
 
     def _anchors(self, ranks: np.ndarray, holds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each open seed with its first earlier holder, then with its second, and so on while it stays open."""
+        """Each open seed with its first earlier holder, then with its second, and so on while it stays open.
+
+        Of equal excerpts in a tile, only the first needs to hold.
+        """
+        digests = mix(self.sources | np.arange(self.spans.width, dtype=np.uint64) << 32).sum(axis=1)
+        holds = holds & is_first(digests + self.seeds[:, 0] + holds)
         keys, order = (np.unique(values, return_inverse=True)[1] for values in (self.seeds, ranks))
         ranked = (keys << 32 | order[:, None]).ravel()
         held, sought = np.flatnonzero(self.is_anchor & holds[:, None]), np.flatnonzero(self.is_open)
@@ -102,7 +107,7 @@ class Search:
         return along
 
     def passages(self, ranks: np.ndarray, holds: np.ndarray) -> Iterator[tuple[int, int, Alignment]]:
-        """A row, a row of lower rank that `holds`, and an alignment of the two that closes an open seed."""
+        """For rows by rank: one, one of lower rank that `holds`, and an alignment of them that closes an open seed."""
         min_words, margin = self.spans.min_words, self.spans.margin
         for sought, held in self._anchors(ranks, holds):
             around = self._around(self.texts, sought), self._around(self.sources, held)

@@ -138,9 +138,9 @@ class Marks:
     def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each stretch, in order: its centre, a hash, and whether it seeks a source.
 
-        An uncut seed of a passage has another one far away. If not, both ends of the passage are near, and
-        either an uncut end finds it from there or the seed lies between cuts. The hash covers both seeds, the
-        direction, and whether edits could have made the stretch of a far one; a near seeker asks for both.
+        An uncut seed of a passage has another one far away, and no long gap between the marks up to there. If not,
+        both ends of the passage are near, and either an uncut end finds it or the seed lies between cuts. The hash
+        covers both seeds, the direction, and whether edits could make the stretch far; a near seeker asks for both.
         """
         centres, lows, highs = self._within_reach()
         which, steps = unroll(highs - lows)
@@ -151,6 +151,8 @@ class Marks:
         hashes ^= np.abs(offsets) >= far - most_edits(self.spans.min_words)
         is_far = np.abs(offsets) >= far
         seeks = is_uncut[centres] & (is_far | self._lies_between_cuts()[centres] & ~is_uncut[others])
+        n_gaps = np.cumsum(np.diff(self.positions, prepend=0) >= self.spans.min_words)
+        seeks &= n_gaps[centres] == n_gaps[others]
         near = np.flatnonzero(seeks & ~is_far)
         again = centres[near], hashes[near] ^ 1, True
         return tuple(np.insert(column, near, more) for column, more in zip((centres, hashes, seeks), again))

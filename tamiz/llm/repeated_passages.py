@@ -137,39 +137,40 @@ def _aligned_passages(codes: np.ndarray, found_chains: list[dict], min_words: in
     return passages, covered
 
 
-def _unseeded_runs(codes: np.ndarray, anchored: list[int], covered: np.ndarray, seeding: Seeding) -> np.ndarray:
+def _unseeded_runs(
+    codes: np.ndarray, words: Numbering, anchored: list[int], covered: np.ndarray, seeding: Seeding
+) -> np.ndarray:
     """Where runs of `min_words` start that are not cut out whole, and hold no seed that is the first of its kind."""
 
     def in_each_run(flags: np.ndarray, length: int) -> np.ndarray:
         totals = bounds_of(flags)
-        return totals[length : length + n_runs] - totals[:n_runs]
+        return totals[length : length + n_runs] > totals[:n_runs]
 
     n_runs = max(len(codes) - seeding.min_words + 1, 0)
-    _, choices = seeding.choices(codes, Numbering(bounds_of([len(codes)])))
+    _, choices = seeding.choices(codes, words)
     is_first = np.ones(len(codes), bool)
     is_first[anchored] = False
-    own_seeds = in_each_run((choices >= 0) & is_first[choices], seeding.min_words - seeding.span + 1)
-    return np.flatnonzero((own_seeds == 0) & (in_each_run(~covered, seeding.min_words) > 0))
+    has_own_seed = in_each_run((choices >= 0) & is_first[choices], seeding.min_words - seeding.span + 1)
+    is_run = words.starts_run(seeding.min_words)[:n_runs]
+    return np.flatnonzero(is_run & ~has_own_seed & in_each_run(~covered, seeding.min_words))
 
 
 def _aligned(documents: DataFrame, seeding: Seeding) -> DataFrame:
     """Per document: its aligned `passages`, and as `seeds` the whole runs that are left to the second join."""
 
     def align_all(batch: pa.RecordBatch) -> list:
-        passages, starts = [], []
-        codes = [np.frombuffer(coded, CODE) for coded in batch["codes"].to_pylist()]
-        for own_codes, found_chains in zip(codes, batch["chains"].to_pylist()):
-            own_passages, covered = _aligned_passages(own_codes, found_chains or [], seeding.min_words)
-            anchored = [place for chain in found_chains or [] for place in chain["places"]]
-            passages.append(own_passages)
-            starts.append(_unseeded_runs(own_codes, anchored, covered, seeding))
-        counts, places = list(map(len, starts)), np.concatenate(starts)
-        runs = run_hashes(np.concatenate(codes).astype(np.uint64), seeding.min_words).view(np.int64)
-        runs = runs[np.repeat(bounds_of(list(map(len, codes)))[:-1], counts) + places]
-        seeds = pa.record_batch({"seed": runs, "place": places}).to_struct_array()
-        return [batch["row_key"], passages, as_lists(seeds, bounds_of(counts))]
-
-    return map_slices(documents, align_all, f"row_key {ROW_KEY}, passages {PASSAGES}, seeds {_SEEDS}", "codes", 2**17)
+        codes, bounds = from_binaries(batch["codes"], CODE)
+        words, passages, anchored, covered = Numbering(bounds), [], [], np.empty(len(codes), bool)
+        for (start, end), found_chains in zip(itertools.pairwise(bounds.tolist()), batch["chains"].to_pylist()):
+            own, covered[start:end] = _aligned_passages(codes[start:end], found_chains or [], seeding.min_words)
+            passages.append(own)
+            anchored += [start + place for chain in found_chains or [] for place in chain["places"]]
+        starts = _unseeded_runs(codes, words, anchored, covered, seeding)
+        runs = run_hashes(codes.astype(np.uint64), seeding.min_words).view(np.int64)[starts]
+        seeds = pa.record_batch({"seed": runs, "place": words.place_of(starts)}).to_struct_array()
+        return [batch["row_key"], passages, as_lists(seeds, starts.searchsorted(bounds))]
+
+    return map_slices(documents, align_all, f"row_key {ROW_KEY}, passages {PASSAGES}, seeds {_SEEDS}", "codes", 2**16)
 
 
 def _exact_passages(anchors: DataFrame, min_words: int) -> DataFrame:
