@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tamiz.cluster import task_count
 from tamiz.llm.batches import ROW_KEY, arrow_schema, as_batch, map_slices
 from tamiz.llm.checkpoints import checkpointed, join_stored
-from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_binaries, from_lists, unroll
+from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_binaries, from_lists, is_first, unroll
 from tamiz.llm.kernels.excerpts import WIDE_CODE, Search, excerpts_at, features, may_have_source
 from tamiz.llm.kernels.stretches import Spans
-from tamiz.llm.kernels.words import BETWEEN_SPACES, Words
+from tamiz.llm.kernels.words import BETWEEN_SPACES, Words, mix
 from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import hot_keys
 
@@ -76,9 +76,11 @@ def _searched(tiles: DataFrame, n_tasks: int, spans: Spans) -> DataFrame:
 def _hopeful(strays: DataFrame, members: DataFrame, spans: Spans) -> DataFrame:
     """The `strays` that could align with a source that had every word of the earlier `members` of their crowd."""
 
-    def list_features(batch: pa.RecordBatch) -> list:
+    def first_features(batch: pa.RecordBatch) -> list:
         values = features(_matrix(batch["excerpt"], spans))
-        return [*batch.columns[:3], as_lists(values[values != 0], bounds_of(np.count_nonzero(values, axis=1)))]
+        crowds = mix(batch["crowd"].to_numpy().view(np.uint64)).view(np.int64)
+        rows, places = np.nonzero(is_first(values ^ crowds[:, None]) & (values != 0))
+        return [*batch.drop_columns(["excerpt"]).take(rows).columns, values[rows, places]]
 
     def keep_hopeful(batch: pa.RecordBatch) -> list:
         new, bounds = from_lists(batch["new"])
@@ -86,9 +88,9 @@ def _hopeful(strays: DataFrame, members: DataFrame, spans: Spans) -> DataFrame:
         return batch.select(names).filter([may_have_source(*row, spans) for row in rows]).columns
 
     section, names = F.floor(F.col("cell") / _SECTION_WORDS).alias("section"), strays.columns
-    schema = "crowd BIGINT, rank BIGINT, section BIGINT, features ARRAY<BIGINT>"
-    listed = map_slices(members.select("crowd", "rank", section, "excerpt"), list_features, schema, "excerpt")
-    by_feature = listed.withColumn("feature", F.explode("features")).groupBy("crowd", "feature")
+    in_order = members.select("crowd", "rank", section, "excerpt").sortWithinPartitions("crowd", "rank", "section")
+    schema = "crowd BIGINT, rank BIGINT, section BIGINT, feature BIGINT"
+    by_feature = map_slices(in_order, first_features, schema, "excerpt").groupBy("crowd", "feature")
     firsts = by_feature.agg(F.min("rank").alias("rank"), F.min_by("section", "rank").alias("section"))
     new = firsts.groupBy("crowd", "rank", "section").agg(F.collect_list("feature").alias("new"))
     informed = strays.select("*", section).join(new, ["crowd", "rank", "section"], "left")
