@@ -15,6 +15,7 @@ _MAX_DROP = 2 * _EDIT_COST
 _MAX_BRIDGED_WORDS = 12
 # Only a run of this many equal words earns more than an edit costs, so an alignment starts and ends with one.
 INTACT_WORDS = _EDIT_COST
+_ODD_MULTIPLIER = np.uint16(0x9E37)
 
 Anchor = tuple[int, int]
 
@@ -151,9 +152,13 @@ def _bridged(text: Sequence[int], source: Sequence[int], left: Alignment, right:
 def align(text: Sequence[int], source: Sequence[int], chain: list[Anchor], min_words: int) -> list[Alignment]:
     """The stretches of at least `min_words` along a chain in which the text follows the source closely."""
     found: list[Alignment] = []
+    extended = 0, 0
     for place, source_place in chain:
-        if found and place < found[-1].end and found[-1].end - found[-1].start >= min_words:
-            continue
+        if found and place < found[-1].end:
+            is_passage = found[-1].end - found[-1].start >= min_words
+            if is_passage or text[extended[0] : place] == source[extended[1] : source_place]:
+                continue
+        extended = place, source_place
         back, ahead = (_extension(text, source, (place, source_place), step) for step in (-1, 1))
         grown = Alignment(
             place - back[0], place + ahead[0], source_place - back[1], source_place + ahead[1], back[2] + ahead[2]
@@ -175,12 +180,12 @@ def _all_of(flags: np.ndarray, length: int) -> np.ndarray:
 
 
 def _seeds_in_reach(texts: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """Whether the source has the seed at each word, on any diagonal, before any gap too long to bridge."""
-    has_pair, has_seed = (np.zeros_like(texts[length - 1 :], bool) for length in (2, INTACT_WORDS))
+    """Whether the source has all word pairs of the seed at each word nearby, before any gap too long to bridge."""
+    pairs, source_pairs = (_ODD_MULTIPLIER * words[:-1] + words[1:] for words in (texts, sources))
+    has_pair = np.zeros(pairs.shape, bool)
     for diagonal in range(len(sources) - len(texts) + 1):
-        pairs = _all_of(sources[diagonal : diagonal + len(texts)] == texts, 2)
-        has_pair |= pairs
-        has_seed |= _all_of(pairs, INTACT_WORDS - 1)
+        has_pair |= source_pairs[diagonal : diagonal + len(pairs)] == pairs
+    has_seed = _all_of(has_pair, INTACT_WORDS - 1)
     is_gap = _all_of(np.pad(~has_pair, ((0, _MAX_BRIDGED_WORDS), (0, 0))), _MAX_BRIDGED_WORDS + 2)
     return has_seed & ~np.logical_or.accumulate(is_gap[: len(has_seed)])
 

@@ -11,6 +11,8 @@ chained and aligned within those (`crowd_alignment`).
 """
 
 import itertools
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +24,17 @@ from tamiz.llm.batches import ROW_KEY, map_slices, row_key, texts_of
 from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.crowd_alignment import PASSAGES, edited_passages
 from tamiz.llm.kernels.arrays import as_binaries, as_lists, bounds_of, from_binaries
-from tamiz.llm.kernels.chaining import align, chains
+from tamiz.llm.kernels.chaining import INTACT_WORDS, align, chains
+from tamiz.llm.kernels.entries import FIRST, VARIED, Entries
 from tamiz.llm.kernels.stretches import CODE, Spans
 from tamiz.llm.kernels.words import BETWEEN_SPACES, Numbering, Words, run_hashes, winnow
-from tamiz.llm.shared_stretches import crowd_seats
+from tamiz.llm.shared_stretches import block_of, crowd_seats, in_blocks
+from tamiz.llm.sieve import Sieve, map_blocks
 from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import counted_hot_keys, hot_keys, salted_join
 
 _SEEDS = "ARRAY<STRUCT<seed: BIGINT, place: INT>>"
+_ORIGIN = np.dtype([("has_id", "?"), ("doc_id", "<i8"), ("text_hash", "<i8"), ("place", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,8 @@ class Seeding:
     block_size: int = 128
 
     def __post_init__(self) -> None:
-        if not 1 <= self.gram <= self.span <= self.min_words:
-            raise ValueError("gram, span and min_words must not decrease")
+        if not 1 <= self.gram <= self.span <= self.min_words or self.min_words < INTACT_WORDS:
+            raise ValueError(f"gram, span and min_words must not decrease, and a passage needs {INTACT_WORDS} words")
 
     def choices(self, codes: np.ndarray, words: Numbering) -> tuple[np.ndarray, np.ndarray]:
         """All k-mer hashes, and the seed that each span chooses. A periodic span, whose smallest ties, has none."""
@@ -68,18 +73,40 @@ def _among(coded: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.dropDuplicates(["row_key"])
 
 
-def _seeded(coded: DataFrame, seeding: Seeding) -> DataFrame:
-    def seed(batch: pa.RecordBatch) -> list:
-        codes, bounds = from_binaries(batch["codes"], CODE)
-        words = Numbering(bounds)
-        grams, choices = seeding.choices(codes, words)
-        chosen = winnow(choices)
-        seeds = pa.record_batch({"seed": grams[chosen], "place": words.place_of(chosen)}).to_struct_array()
-        periodic = np.zeros(len(batch), bool)
-        periodic[words.text_of(np.flatnonzero(words.starts_run(seeding.span) & (choices < 0)))] = True
-        return [batch["row_key"], periodic, as_lists(seeds, np.searchsorted(chosen, words.bounds))]
+def _sampled_seeds(row: pa.RecordBatch, seeding: Seeding) -> tuple[Entries, np.ndarray, np.ndarray]:
+    """The seeds that a block's spans choose, tagged with their origin; the text of each; and the periodic texts."""
+    block, keys = block_of(row, Spans(seeding.min_words)), row["row_keys"].flatten()
+    grams, choices = seeding.choices(block.codes, block)
+    chosen, periodic = winnow(choices), np.flatnonzero(block.starts_run(seeding.span) & (choices < 0))
+    texts = block.text_of(chosen)
+    doc_ids, text_hashes = keys.take(texts).flatten()
+    origins = [*map(np.asarray, (doc_ids.is_valid(), doc_ids.fill_null(0), text_hashes)), chosen - block.bounds[texts]]
+    seeds = Entries(grams[chosen].view(np.uint64), np.zeros(len(chosen), np.uint8), np.rec.fromarrays(origins, _ORIGIN))
+    return seeds, texts, np.unique(block.text_of(periodic))
+
+
+def _chained(coded: DataFrame, seeding: Seeding) -> DataFrame:
+    """One row per chain: `row_key`, `source`, and the `places` and `source_places` of its anchors.
 
-    return map_slices(coded, seed, f"row_key {ROW_KEY}, periodic BOOLEAN, seeds {_SEEDS}", "codes", 2**18)
+    A document with a periodic span, which has no seed, gets an empty chain to itself.
+    """
+    blocks, n_words = in_blocks(coded.withColumn("passages", F.lit(None).cast(PASSAGES)))
+    # Winnowing keeps two seeds for each window and a word. The origins of a seed vary if it occurs twice.
+    sieve = Sieve(2 * n_words // (seeding.span - seeding.gram + 2), _ORIGIN, VARIED)
+
+    def chain(row: pa.RecordBatch) -> Iterable:
+        seeds, texts, periodic = _sampled_seeds(row, seeding)
+        passed, firsts = sieve.look_up(seeds.keys, row)
+        later = (part[firsts.flags & FIRST == 0] for part in (texts[passed], seeds.tags["place"][passed], firsts.tags))
+        keys, anchors = [tuple(key.values()) for key in row["row_keys"][0].as_py()], defaultdict(list)
+        for text, place, (has_id, doc_id, text_hash, source_place) in zip(*(part.tolist() for part in later)):
+            anchors[keys[text], (doc_id if has_id else None, text_hash)].append((place, source_place))
+        found = [(*pair, *zip(*chain)) for pair, shared in anchors.items() for chain in chains(shared)]
+        return zip(*found, *((keys[text], keys[text], (), ()) for text in periodic))
+
+    answered = sieve.answered(blocks, ["block"], lambda row: _sampled_seeds(row, seeding)[:2])
+    schema = f"row_key {ROW_KEY}, source {ROW_KEY}, places ARRAY<INT>, source_places ARRAY<INT>"
+    return map_blocks(answered, chain, schema)
 
 
 def _anchors(seeded: DataFrame) -> DataFrame:
@@ -92,19 +119,6 @@ def _anchors(seeded: DataFrame) -> DataFrame:
     return later.selectExpr("row_key", "place", "first.row_key AS source", "first.place AS source_place")
 
 
-def _chained(anchors: DataFrame) -> DataFrame:
-    """One row per chain: `row_key`, `source`, and the `places` and `source_places` of its anchors."""
-
-    def chain(batch: pa.RecordBatch) -> list:
-        found = [(pair, *zip(*c)) for pair, shared in enumerate(batch["anchors"].to_pylist()) for c in chains(shared)]
-        pairs, places, source_places = zip(*found)
-        return [batch["row_key"].take(list(pairs)), batch["source"].take(list(pairs)), places, source_places]
-
-    in_order = F.sort_array(F.collect_set(F.array("place", "source_place"))).alias("anchors")
-    schema = f"row_key {ROW_KEY}, source {ROW_KEY}, places ARRAY<INT>, source_places ARRAY<INT>"
-    return map_slices(anchors.groupBy("row_key", "source").agg(in_order), chain, schema, "anchors", size=2**16)
-
-
 def _with_excerpts(chained: DataFrame, coded: DataFrame, margin: int) -> DataFrame:
     """Per document, its chains, each with only that part of its source which its alignment can reach."""
     hot = counted_hot_keys(chained, "source")
@@ -186,10 +200,8 @@ def _exact_passages(anchors: DataFrame, min_words: int) -> DataFrame:
 
 def _sampled_repeats(coded: DataFrame, seeding: Seeding) -> DataFrame:
     """The `passages` per `row_key` that a sample of the seeds leads to, and all exact ones."""
-    seeded = _seeded(coded, seeding)
-    chained = checkpointed(_chained(_anchors(seeded)))
-    involved = chained.select(F.explode(F.array("row_key", "source")).alias("row_key"))
-    coded = _among(coded, involved.union(seeded.where("periodic").select("row_key")))
+    chained = checkpointed(_chained(coded, seeding))
+    coded = _among(coded, chained.select(F.explode(F.array("row_key", "source")).alias("row_key")))
     excerpts = _with_excerpts(chained, coded, margin=2 * seeding.min_words)
     aligned = checkpointed(_aligned(coded.join(excerpts, "row_key", "left"), seeding))
     exact = _exact_passages(_anchors(aligned), seeding.min_words)

@@ -27,10 +27,11 @@ _BLOCK_BYTES = 2**18
 _BLOCK = f"block BIGINT, row_keys ARRAY<{ROW_KEY}>"
 
 
-def _blocks(documents: DataFrame) -> DataFrame:
-    """The documents in order, packed into rows. Their ranks count up from the number of their `block`.
+def in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
+    """The documents in order, packed into stored rows, and the number of their words.
 
-    One that is an exact part of an earlier document has nothing to seek or to offer.
+    Their ranks count up from the number of their `block`. One that its `passages` show to be an exact part of an
+    earlier document has nothing to seek or to offer.
     """
 
     def pack(batch: pa.RecordBatch) -> list:
@@ -48,26 +49,28 @@ def _blocks(documents: DataFrame) -> DataFrame:
     in_order = needed.repartitionByRange("row_key").dropDuplicates(["row_key"]).sortWithinPartitions("row_key")
     ranked = in_order.withColumn("rank", F.monotonically_increasing_id())
     schema = f"{_BLOCK}, bounds BINARY, codes BINARY, is_cut BINARY"
-    return checkpointed(map_slices(ranked, pack, schema, "codes", _BLOCK_BYTES))
+    blocks = checkpointed(map_slices(ranked, pack, schema, "codes", _BLOCK_BYTES))
+    return blocks, (blocks.agg(F.sum(F.length("codes"))).first()[0] or 0) // CODE.itemsize
 
 
-def _marked(blocks: DataFrame, spans: Spans) -> DataFrame:
-    """Per `block` and `part`, as `marks`, the seeds that two documents hold with different neighbours."""
-    n_words = (blocks.agg(F.sum(F.length("codes"))).first()[0] or 0) // CODE.itemsize
-    sieve = Sieve(n_words, CODE.str, SHARED | VARIED)
+def block_of(row: pa.RecordBatch, spans: Spans) -> Block:
+    """One row of `in_blocks`, unpacked."""
+    (bounds, _), (codes, _) = from_binaries(row["bounds"], np.int64), from_binaries(row["codes"], CODE)
+    return Block(bounds, codes, np.unpackbits(from_binaries(row["is_cut"])[0], count=len(codes)).view(bool), spans)
+
 
-    def unpacked(row: pa.RecordBatch) -> Block:
-        (bounds, _), (codes, _) = from_binaries(row["bounds"], np.int64), from_binaries(row["codes"], CODE)
-        return Block(bounds, codes, np.unpackbits(from_binaries(row["is_cut"])[0], count=len(codes)).view(bool), spans)
+def _marked(blocks: DataFrame, n_words: int, spans: Spans) -> DataFrame:
+    """Per `block` and `part`, as `marks`, the seeds that two documents hold with different neighbours."""
+    sieve = Sieve(n_words, CODE, SHARED | VARIED)
 
     def mark(row: pa.RecordBatch) -> list:
-        block = unpacked(row)
+        block = block_of(row, spans)
         passed, entries = sieve.look_up(block.seeds[block.starts], row)
         parts = list(block.marks(block.starts[passed], entries.flags).in_parts())
         names = row.select(["block", "row_keys"]).take(np.zeros(len(parts), int))
         return parts and [*names.columns, np.arange(len(parts)), *zip(*parts)]
 
-    answered = sieve.answered(blocks, ["block"], lambda row: unpacked(row).entries())
+    answered = sieve.answered(blocks, ["block"], lambda row: block_of(row, spans).entries()).dropna()
     return checkpointed(map_blocks(answered, mark, f"{_BLOCK}, part BIGINT, marks BINARY, n_stretches BIGINT"))
 
 
@@ -78,8 +81,8 @@ def crowd_seats(documents: DataFrame, spans: Spans) -> DataFrame:
     word, and `sought` lists the places in it of the seeds that need a source. An earlier document has a lower
     `rank`, and the first cell of a crowd `leads` it.
     """
-    marked = _marked(_blocks(documents), spans)
-    sieve = Sieve(marked.agg(F.sum("n_stretches")).first()[0] or 0, "<i8", HAS_EARLIER)
+    marked = _marked(*in_blocks(documents), spans)
+    sieve = Sieve(marked.agg(F.sum("n_stretches")).first()[0] or 0, np.dtype("<i8"), HAS_EARLIER)
 
     def unpacked(row: pa.RecordBatch) -> tuple[Marks, np.ndarray, np.ndarray]:
         marks = Marks(from_binaries(row["marks"], MARK)[0], spans)
@@ -104,4 +107,4 @@ def crowd_seats(documents: DataFrame, spans: Spans) -> DataFrame:
         return [row_keys, ranks[firsts], cells[firsts], crowds[starts], crowds[starts] == cell_ids[firsts], sought]
 
     schema = f"row_key {ROW_KEY}, rank BIGINT, cell INT, crowd BIGINT, leads BOOLEAN, sought ARRAY<INT>"
-    return map_blocks(sieve.answered(marked, ["block", "part"], offer), seat, schema)
+    return map_blocks(sieve.answered(marked, ["block", "part"], offer).dropna(), seat, schema)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.batches import map_slices
+from tamiz.llm.checkpoints import checkpointed
 from tamiz.llm.kernels.arrays import as_binaries, from_binaries, is_first, run_starts, unroll
 from tamiz.llm.kernels.entries import FIRST, Entries
 
@@ -28,7 +29,7 @@ class Sieve:
     """
 
     n_keys: int
-    tag_type: str
+    tag_type: np.dtype
     wanted: int
 
     @property
@@ -41,7 +42,7 @@ class Sieve:
     def answered(
         self, blocks: DataFrame, order: list[str], offer: Callable[[pa.RecordBatch], tuple[Entries, np.ndarray]]
     ) -> DataFrame:
-        """The stored `blocks` of which some key passed, with a further column of `answers` for `look_up`.
+        """The stored `blocks` with a further column of `answers` for `look_up`.
 
         The integer columns `order` name a block and put the blocks in order. `offer` gives the entries of one
         block, in order too, and the document that holds each.
@@ -69,9 +70,9 @@ class Sieve:
         names = "".join(f"{name} BIGINT, " for name in order)
         sent = map_blocks(blocks, send, f"{names}bucket BIGINT, keys BINARY, flags BINARY, tags BINARY")
         answers = sent.groupBy("bucket").applyInArrow(answer, f"{names}answer BINARY").where("length(answer) > 0")
-        by_block = answers.groupBy(*order).agg(F.collect_list("answer").alias("answers"))
+        by_block = checkpointed(answers.groupBy(*order).agg(F.collect_list("answer").alias("answers")))
         # Each list serves one block, so it is never broadcast.
-        return blocks.join(by_block.hint("merge"), order)
+        return blocks.join(by_block.hint("merge"), order, "left")
 
     def look_up(self, hashes: np.ndarray, block: pa.RecordBatch) -> tuple[np.ndarray, Entries]:
         """Which of the hashes that a block offered have passed, and for each of those the merged entry of its key."""
