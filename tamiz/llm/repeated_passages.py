@@ -33,7 +33,7 @@ from tamiz.llm.sieve import Sieve, map_blocks
 from tamiz.operators.broadcasts import broadcast_if_small
 from tamiz.operators.skew import counted_hot_keys, hot_keys, salted_join
 
-_SEEDS = "ARRAY<STRUCT<seed: BIGINT, place: INT>>"
+_SEEDS = "ARRAY<STRUCT<seed: BIGINT, place: INT, end: INT>>"
 _ORIGIN = np.dtype([("has_id", "?"), ("doc_id", "<i8"), ("text_hash", "<i8"), ("place", "<i4")])
 
 
@@ -116,7 +116,7 @@ def _anchors(seeded: DataFrame) -> DataFrame:
     firsts = checkpointed(firsts.where("n > 1"))
     later = salted_join(seeds, firsts, "seed", hot_keys(firsts, "seed", F.col("n")))
     later = later.where(F.struct("row_key", "place") != F.col("first"))
-    return later.selectExpr("row_key", "place", "first.row_key AS source", "first.place AS source_place")
+    return later.selectExpr("row_key", "place", "end", "first.row_key AS source", "first.place AS source_place")
 
 
 def _with_excerpts(chained: DataFrame, coded: DataFrame, margin: int) -> DataFrame:
@@ -169,6 +169,15 @@ def _unseeded_runs(
     return np.flatnonzero(is_run & ~has_own_seed & in_each_run(~covered, seeding.min_words))
 
 
+def _overlapping_repeats(runs: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each series of equal runs that overlap, in order. Periodic text has few series."""
+    order = np.argsort(runs, kind="stable")
+    is_edge = np.ones(len(runs) + 1, bool)
+    is_edge[1:-1] = (np.diff(runs[order]) != 0) | (np.diff(starts[order]) >= length)
+    firsts, lasts = order[is_edge[:-1]], order[is_edge[1:]]
+    return np.sort(firsts), lasts[np.argsort(firsts)]
+
+
 def _aligned(documents: DataFrame, seeding: Seeding) -> DataFrame:
     """Per document: its aligned `passages`, and as `seeds` the whole runs that are left to the second join."""
 
@@ -181,19 +190,21 @@ def _aligned(documents: DataFrame, seeding: Seeding) -> DataFrame:
             anchored += [start + place for chain in found_chains or [] for place in chain["places"]]
         starts = _unseeded_runs(codes, words, anchored, covered, seeding)
         runs = run_hashes(codes.astype(np.uint64), seeding.min_words).view(np.int64)[starts]
-        seeds = pa.record_batch({"seed": runs, "place": words.place_of(starts)}).to_struct_array()
-        return [batch["row_key"], passages, as_lists(seeds, starts.searchsorted(bounds))]
+        firsts, lasts = _overlapping_repeats(runs, starts, seeding.min_words)
+        extents = {"place": words.place_of(starts[firsts]), "end": words.place_of(starts[lasts]) + seeding.min_words}
+        seeds = pa.record_batch({"seed": runs[firsts]} | extents).to_struct_array()
+        return [batch["row_key"], passages, as_lists(seeds, starts[firsts].searchsorted(bounds))]
 
     return map_slices(documents, align_all, f"row_key {ROW_KEY}, passages {PASSAGES}, seeds {_SEEDS}", "codes", 2**16)
 
 
-def _exact_passages(anchors: DataFrame, min_words: int) -> DataFrame:
+def _exact_passages(anchors: DataFrame) -> DataFrame:
     """Anchors of whole runs, merged into one passage for as long as they follow each other."""
     streak = F.col("place") - F.row_number().over(Window.partitionBy("row_key", "source").orderBy("place"))
     streaks = anchors.where("row_key != source").withColumn("streak", streak).groupBy("row_key", "source", "streak")
     return streaks.agg(
         F.min("place").alias("start"),
-        (F.max("place") + min_words).alias("end"),
+        F.max("end").alias("end"),
         F.min_by("source_place", "place").alias("source_start"),
     ).selectExpr("row_key", "start", "end", "source.doc_id AS source_id", "source_start", "0 AS edits")
 
@@ -204,7 +215,7 @@ def _sampled_repeats(coded: DataFrame, seeding: Seeding) -> DataFrame:
     coded = _among(coded, chained.select(F.explode(F.array("row_key", "source")).alias("row_key")))
     excerpts = _with_excerpts(chained, coded, margin=2 * seeding.min_words)
     aligned = checkpointed(_aligned(coded.join(excerpts, "row_key", "left"), seeding))
-    exact = _exact_passages(_anchors(aligned), seeding.min_words)
+    exact = _exact_passages(_anchors(aligned))
     passages = aligned.select("row_key", F.inline("passages")).unionByName(exact)
     in_order = F.sort_array(F.collect_list(F.struct(*passages.columns[1:])))
     return passages.groupBy("row_key").agg(in_order.alias("passages"))
