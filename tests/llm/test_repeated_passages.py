@@ -2,13 +2,15 @@ import itertools
 import random
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tamiz.llm import crowd_alignment
+from tamiz.cluster import materialize, shared_folder
+from tamiz.llm import checkpoints, crowd_alignment
 from tamiz.llm.kernels.chaining import align, chains, may_extend, shared_runs
 from tamiz.llm.kernels.entries import HAS_EARLIER, SHARED, SOUGHT, VARIED, Entries
 from tamiz.llm.kernels.stretches import CODE, MARK, STRETCHES_PER_PART, Block, Marks, Spans
@@ -240,6 +242,25 @@ def test_a_text_of_a_million_words_is_searched_to_its_end(spark):
     assert words_cut(spark, [(1, " ".join(copy)), (2, " ".join(words))]) == {1: set(), 2: set(range(999_401, 10**6))}
 
 
+def test_copies_of_the_words_do_not_pile_up_on_disk(spark, monkeypatch):
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in set(folder.glob("rdd-*/part-*")) - older)
+
+    def watched(rows):
+        stored = materialize(rows)
+        sizes.append(stored_bytes())
+        return stored
+
+    shared_folder(spark)
+    folder, sizes = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")), []
+    older = set(folder.glob("rdd-*/part-*"))
+    monkeypatch.setattr(checkpoints, "materialize", watched)
+    rows = [(n, own(f"d{n}x", 10_000)) for n in range(20)]
+    assert words_cut(spark, [*rows, (20, own("d0x", 60))])[20] == set(range(60))
+    one_copy = sizes[0]
+    assert max(sizes) < 2.5 * one_copy and stored_bytes() < 0.5 * one_copy
+
+
 def test_a_million_seeds_that_all_recur_give_their_stretches_in_bounded_parts():
     codes = np.random.default_rng(0).integers(2**16, size=10**6).astype(CODE)
     block = Block(np.array([0, len(codes)]), codes, np.zeros(len(codes), bool), Spans(50))
