@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from tamiz.cluster import materialize, shared_folder
 from tamiz.llm import checkpoints, crowd_alignment
-from tamiz.llm.kernels.chaining import align, chains, may_extend, shared_runs
+from tamiz.llm.kernels import excerpts
+from tamiz.llm.kernels.chaining import align, chains, impassable_gaps, in_long_stretch, may_extend, shared_runs
 from tamiz.llm.kernels.entries import HAS_EARLIER, SHARED, SOUGHT, VARIED, Entries
 from tamiz.llm.kernels.stretches import CODE, MARK, STRETCHES_PER_PART, Block, Marks, Spans
 from tamiz.llm.repeated_passages import Seeding, remove_repeats
@@ -204,6 +205,47 @@ def test_twice_the_form_letters_meet_in_about_twice_the_pairs(spark, pairs_met):
     assert more < 2.2 * fewer
 
 
+def test_form_letters_filled_with_common_words_do_not_visit_their_crowd(spark, pairs_met, monkeypatch):
+    rng = random.Random(0)
+    monkeypatch.setattr(crowd_alignment, "_MEMBERS_PER_BUCKET", 100)
+    letters = [(n, form_letter(n, [f"common{rng.randrange(400)}" for _ in range(25)])) for n in range(400)]
+    assert not any(words_cut(spark, letters, Seeding(block_size=8)).values())
+    assert len(pairs_met) == 1
+
+
+def test_a_tile_of_stuttering_texts_is_not_screened_pair_by_pair(monkeypatch):
+    def counting(texts, *more):
+        screened.append(len(texts))
+        return may_extend(texts, *more)
+
+    spans, ranks, screened = Spans(50), np.arange(200), []
+    stutters = [2 * np.repeat([1, 10 + 2 * n, 2, 11 + 2 * n, 3], 15) for n in [*ranks[:-1], 130]]
+    rows = np.vstack([excerpts.excerpts_at(words, np.array([0]), spans) for words in stutters])
+    monkeypatch.setattr(excerpts, "may_extend", counting)
+    found = excerpts.Search(rows, 0 * ranks, (ranks, 0 * ranks), spans).passages(ranks, ranks >= 0)
+    assert [(row, source, match.end - match.start) for row, source, match in found] == [(199, 130, 75)]
+    assert sum(screened) < len(rows)
+
+
+def test_neither_word_pairs_nor_triples_rule_out_a_passage():
+    def held(length: int) -> np.ndarray:
+        runs = {tuple(source[at : at + length]) for at in range(len(source))}
+        return np.array([tuple(text[at : at + length]) in runs for at in range(len(text))])
+
+    rng, source, n_passages = random.Random(0), list(range(120)), 0
+    for _ in range(400):
+        text, start = list(source), rng.randrange(70)
+        for place in reversed(range(start, start + rng.randrange(45), rng.randint(1, 5))):
+            text[place : place + 1] = rng.choice([[-1], [-1], [-1], [], [place, -1]])
+        seeds, passes = np.flatnonzero(held(5)[:-4]), in_long_stretch(held(2)[:-1, None], 50)
+        gaps = seeds[:-1][impassable_gaps(seeds, held(3))]
+        for match in (match for chain in chains(shared_runs(text, source)) for match in align(text, source, chain, 50)):
+            n_passages += 1
+            assert passes[match.start : match.end - 4].all()
+            assert not any(match.start <= gap < match.end - 5 for gap in gaps)
+    assert n_passages > 300
+
+
 def test_a_source_is_found_in_another_block_of_a_crowd(spark):
     rng = random.Random(0)
     fillings = [[f"common{rng.randrange(40)}" for _ in range(13)] for _ in range(150)]
