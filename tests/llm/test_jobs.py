@@ -51,6 +51,12 @@ def test_language_models_hold_out_a_seventh(spark, corpus_dir):
     assert scored.to_pandas().query("held_out").perplexity.median() < 300
 
 
+def test_attention_beats_word_frequencies_on_held_out_documents(spark, corpus_dir):
+    held_out = jobs.language_model_scores(spark, corpus_dir).where("held_out").toArrow().to_pandas()
+    assert held_out.score.between(1.2 * held_out.base_score, 0).all()
+    assert held_out.score.sum() > held_out.base_score.sum()
+
+
 def test_the_classifier_is_right_about_held_out_documents(spark, corpus_dir):
     judged = jobs.quality_scores(spark, corpus_dir).join(jobs.read_table(spark, corpus_dir, "labels"), "doc_id")
     accepted = dict(judged.where("held_out").groupBy("quality").avg("predicted").collect())
