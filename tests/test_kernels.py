@@ -55,6 +55,23 @@ def test_gradients_equal_finite_differences(architecture):
         assert (values * direction[rows]).sum() == pytest.approx(rise, 1e-5)
 
 
+def test_padding_without_a_vector_is_left_out_of_the_input_products():
+    class Watched(np.ndarray):
+        def __rmatmul__(self, vectors):
+            multiplied.append(len(vectors))
+            return vectors @ np.asarray(self)
+
+    weights, multiplied = random_weights(Gru(skip_padding=False)), []
+    weights["embedding"][batches.PADDING_ID] = 0
+    expected, in_full = Gru(False, learn_embedding=True).gradients(weights, IDS, LABELS, np.random.default_rng(0))
+    weights["input_kernel"] = weights["input_kernel"].view(Watched)
+    probabilities, gradients = Gru(False).gradients(weights, IDS, LABELS, np.random.default_rng(0))
+    assert multiplied == [np.count_nonzero(IDS)]
+    np.testing.assert_allclose(probabilities, expected)
+    for name, gradient in gradients.items():
+        np.testing.assert_allclose(gradient.values, in_full[name].values)
+
+
 def test_the_challenger_is_a_linear_model_of_the_pooled_vectors():
     weights = random_weights(PooledLogistic())
     expected = softmax(mean_vectors(weights, IDS)[1] @ weights["output_kernel"] + weights["output_bias"])
