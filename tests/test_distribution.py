@@ -48,6 +48,13 @@ def test_a_large_lookup_is_exact_and_spreads_its_hot_keys(facts, table, configur
         assert largest_share_of_one_task(facts.join(table, "key", how)) > 0.25
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_split_by_frequency_is_exact(facts, table, configured, how):
+    table = table.withColumn("seen", F.expr("nullif(100000 DIV (value + 1), 10)"))
+    with configured({BROADCAST_SETTING: "20000"}):
+        assert_same_rows(Lookup.of(table, "key", frequency="seen").join(facts, how), facts.join(table, "key", how))
+
+
 def test_a_table_that_knows_its_hot_keys_needs_no_sample(spark, facts, configured, nothing_fits_a_broadcast):
     counted = Lookup.of(facts.dropna().groupBy("key").count(), "key", uses="count")
     facts.sample = None

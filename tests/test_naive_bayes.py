@@ -110,3 +110,29 @@ def test_a_word_in_every_review_is_spread_over_the_tasks(spark, configured, monk
             assert_same_rows(shuffled, expected)
             per_task = join.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("term") == word)).collect()
             assert 0 < max(n for _, n in per_task) < 16_000 / 4
+
+
+@pytest.fixture
+def long_tailed(spark):
+    """Reviews with a few words that half of them have, and one that only two have."""
+    common = "if(id % 2 = 0, 'muy muy buen precio y envío rápido', 'llegó roto y tarde, mala compra')"
+    text = f"concat({common}, ' w', translate(string(id % 1000), '0123456789', 'abcdefghij'))"
+    columns = "id AS review_id", "int(id % 3) AS sentiment_id", f"if(id = 7, NULL, {text}) AS text_raw"
+    return spark.range(2000).selectExpr(*columns)
+
+
+def test_only_rare_terms_are_shuffled_to_a_large_vocabulary(long_tailed, configured, monkeypatch):
+    def watched_join(rows, *more):
+        shuffled.append(rows.count())
+        return skew.salted_join(rows, *more)
+
+    def results() -> list:
+        model = NaiveBayes.fit(long_tailed)
+        return [model.table().toArrow(), model.classify(long_tailed).toArrow()]
+
+    by_broadcast, shuffled = results(), []
+    monkeypatch.setattr(lookup, "salted_join", watched_join)
+    with configured({BROADCAST_SETTING: "10000"}):
+        for split, expected in zip(results(), by_broadcast):
+            assert_same_rows(split, expected)
+    assert len(shuffled) == 2 and max(shuffled) <= 2 * 2000
