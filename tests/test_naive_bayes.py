@@ -136,3 +136,14 @@ def test_only_rare_terms_are_shuffled_to_a_large_vocabulary(long_tailed, configu
         for split, expected in zip(results(), by_broadcast):
             assert_same_rows(split, expected)
     assert len(shuffled) == 2 and max(shuffled) <= 2 * 2000
+
+
+def test_explanations_gather_their_evidence_without_shuffling_it(long_tailed, configured, capsys):
+    model = NaiveBayes.fit(long_tailed)
+    expected = model.explain(long_tailed, 3).toArrow()
+    with configured({BROADCAST_SETTING: "10000"}):
+        explained = model.explain(long_tailed, 3)
+        explained.explain()
+        above, union, _ = capsys.readouterr().out.partition("Union")
+        assert union and "Exchange" not in above
+        assert_same_rows(explained, expected)
