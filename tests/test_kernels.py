@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 
 from tamiz.kernels import batches, lda
 from tamiz.kernels.descent import softmax, tally
-from tamiz.kernels.gru import Gru
+from tamiz.kernels.gru import Gru, _Cell
 from tamiz.kernels.pooled import PooledLogistic, mean_vectors
 from tests import brute_force
 
@@ -110,3 +111,21 @@ def test_chunked_topic_inference_equals_one_review_at_a_time():
     np.testing.assert_allclose(lda.mixtures(affinities, *columns, 7), mixtures)
     np.testing.assert_allclose(expected, shared_out)
     assert expected.sum() == pytest.approx(np.concatenate(counts).sum())
+
+
+def test_a_time_step_of_the_gru_allocates_no_array():
+    cell = _Cell(random_weights(Gru(True)), 512, float)
+    projected, record = np.ones((3, *cell.state.shape)), np.empty((5, *cell.state.shape))
+    tracemalloc.start()
+    try:
+        cell.advance(projected, record)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert cell.state.all() and peak < cell.state.nbytes / 10
+
+
+def test_a_batch_without_words_moves_only_the_output_bias():
+    gru = Gru(skip_padding=True, learn_embedding=True)
+    gradients = gru.gradients(random_weights(gru), 0 * IDS, LABELS, np.random.default_rng(0))[1]
+    assert [name for name, gradient in gradients.items() if gradient.values.any()] == ["output_bias"]
