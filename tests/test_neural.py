@@ -19,6 +19,7 @@ from tamiz.models.runs import SNAPSHOT_SETTING, Run
 from tamiz.models.sequence_classifier import SequenceClassifier
 from tamiz.models.store import ModelStore
 from tamiz.models.training import train_classifier
+from tamiz.operators import shards
 from tamiz.plans import neural
 from tamiz.plans.inputs import Inputs
 from tamiz.settings import CHALLENGER_TRAINING, GRU_TRAINING
@@ -221,3 +222,18 @@ def test_without_train_reviews_there_is_no_model_and_no_history(spark, empty_dir
         train_classifier(inputs.prepared, PooledLogistic(), *inputs.indexed_vectors(), CHALLENGER_TRAINING)
     assert neural.challenger_training_history(spark, empty_dir).isEmpty()
     assert neural.training_size_curve(spark, empty_dir).isEmpty()
+
+
+def test_a_task_sends_back_only_the_vectors_of_its_own_words(spark, awkward_dir, monkeypatch):
+    def watched(rows, summarise):
+        arrays = one_array_per_task(rows, summarise)
+        sent.extend(len(row["values"]) for row in arrays.collect())
+        return arrays
+
+    inputs, one_array_per_task, sent = Inputs(spark, awkward_dir), shards._one_array_per_task, []
+    index, start = inputs.word_index(), np.random.default_rng(0).normal(size=(20_000, 50)).astype(np.float32)
+    vectors, network = {"embedding": start, "found": np.ones(len(start), bool)}, Gru(True, learn_embedding=True)
+    monkeypatch.setattr(shards, "_one_array_per_task", watched)
+    learnt = train_classifier(inputs.prepared, network, index, vectors, TWO_EPOCHS).model.vectors["embedding"]
+    assert 0 < np.flatnonzero((learnt != start).any(axis=1)).max() <= len(index.words)
+    assert max(sent) < start.nbytes
