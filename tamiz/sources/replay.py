@@ -18,6 +18,12 @@ def _files_for(n_bytes: float, cores: int) -> int:
     return max(min(cores, math.ceil(n_bytes / _MIN_FILE_BYTES)), math.ceil(n_bytes / _MAX_FILE_BYTES))
 
 
+def _files_per_batch(n_files: int, n_batches: int) -> int:
+    """Round up, unless that makes too few batches. Left-over files would cost a pass over a model of their own."""
+    share = math.ceil(n_files / n_batches)
+    return max(share if share * (n_batches - 1) < n_files else share - 1, 1)
+
+
 def replay(tables: Tables, name: str, stream_folder: str, min_batches: int = 3) -> DataFrame:
     """Stream every row of a table, in micro-batches of a size that the cluster handles with ease.
 
@@ -36,5 +42,5 @@ def replay(tables: Tables, name: str, stream_folder: str, min_batches: int = 3)
         n_files = len(files.find(spark, path, "*.parquet"))
 
     n_batches = max(min_batches, math.ceil(n_bytes / cores / _MAX_BATCH_BYTES_PER_CORE))
-    files_per_batch = max(n_files // n_batches, 1)
+    files_per_batch = _files_per_batch(n_files, n_batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
