@@ -68,3 +68,12 @@ def test_a_fit_is_the_same_behind_a_filter(spark, only_filters_fit, shuffled):
     with only_filters_fit():
         assert_same_rows(NaiveBayes.fit(reviews(spark, 2000)).table(), expected)
     assert [n_unmatched(*sides) < 20 for sides in shuffled] == [True]
+
+
+def test_many_reviews_are_scored_in_blocks_even_if_the_vocabulary_may_be_broadcast(spark, monkeypatch, capsys):
+    model, new = NaiveBayes.fit(reviews(spark, 2000)), reviews(spark, 3000, 300)
+    expected = model.classify(new).toArrow()
+    monkeypatch.setattr(naive_bayes, "_BYTES_WORTH_BLOCKS", 1000)
+    model.classify(new).explain()
+    assert "FlatMapCoGroupsInArrow" in capsys.readouterr().out
+    assert_same_rows(model.classify(new), expected)
