@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 
 from tamiz.models import experiments, naive_bayes
 from tamiz.models.naive_bayes import NaiveBayes
-from tamiz.operators import bloom, lookup, skew
+from tamiz.models.tfidf import with_words
+from tamiz.operators import bloom, lookup, skew, terms
 from tamiz.operators.broadcasts import BROADCAST_SETTING
 from tests.comparing import assert_same_rows
 
@@ -77,3 +78,11 @@ def test_many_reviews_are_scored_in_blocks_even_if_the_vocabulary_may_be_broadca
     model.classify(new).explain()
     assert "FlatMapCoGroupsInArrow" in capsys.readouterr().out
     assert_same_rows(model.classify(new), expected)
+
+
+def test_many_blocks_share_tasks_so_that_their_sums_are_added_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(terms, "_WORDS_PER_BLOCK", 30)
+    blocks = terms.ReviewBlocks.of(with_words(reviews(spark, 160 * spark.sparkContext.defaultParallelism)))
+    table = lookup.Lookup.of(blocks.counts([]), "term")
+    slots = blocks.with_entries(table, lambda _, known: known.select(["slot"]), "slot INT")
+    assert slots.rdd.getNumPartitions() < blocks.rows.count() / 2
