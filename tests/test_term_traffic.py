@@ -86,3 +86,12 @@ def test_many_blocks_share_tasks_so_that_their_sums_are_added_before_the_shuffle
     table = lookup.Lookup.of(blocks.counts([]), "term")
     slots = blocks.with_entries(table, lambda _, known: known.select(["slot"]), "slot INT")
     assert slots.rdd.getNumPartitions() < blocks.rows.count() / 2
+
+
+def test_more_smoothings_do_not_widen_what_tuning_shuffles(spark, only_filters_fit, shuffled):
+    train, validation = reviews(spark, 2000), reviews(spark, 600, 300)
+    with only_filters_fit():
+        found = experiments.tune(train, validation, [2], [1, 10, 100]).toArrow()
+        experiments.tune(train, validation, [2], [100])
+    assert len(shuffled) == 4 and shuffled[1][1].columns == shuffled[3][1].columns
+    assert_same_rows(experiments.tune(train, validation, [2], [1, 10, 100]), found)
