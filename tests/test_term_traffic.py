@@ -95,3 +95,12 @@ def test_more_smoothings_do_not_widen_what_tuning_shuffles(spark, only_filters_f
         experiments.tune(train, validation, [2], [100])
     assert len(shuffled) == 4 and shuffled[1][1].columns == shuffled[3][1].columns
     assert_same_rows(experiments.tune(train, validation, [2], [1, 10, 100]), found)
+
+
+def test_a_batch_shuffles_only_the_entries_that_it_needs(spark, only_filters_fit, shuffled):
+    model, batch = NaiveBayes.fit(reviews(spark, 6000, 3000)), reviews(spark, 100)
+    with only_filters_fit():
+        found = model.classify(batch).toArrow()
+    ((_, entries),) = shuffled
+    assert model.totals.n_terms == 3000 and 100 <= entries.count() < 120
+    assert_same_rows(model.classify(batch), found)
